@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from passagemill.defaults import CHUNK_SENTENCES, MIN_SENTENCE_CHARS
 
-# Regex class members. White space is Unicode White_Space plus U+001C to U+001F, 29 code points:
-# the plain space, the line breaks and the other blanks.
-LINE_BREAKS = r"\n-\r\x1c-\x1e\x85\x{2028}\x{2029}"
-BLANKS = r"\t\x1f\xa0\x{1680}\x{2000}-\x{200a}\x{202f}\x{205f}\x{3000}"
-WHITE_SPACE = f" {LINE_BREAKS}{BLANKS}"
+# Regex class members. White space is Unicode White_Space plus U+001C to U+001F, 29 code points.
+# Java tests a class one member at a time, so a named property is much faster than a list of ranges.
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+LINE_BREAKS = r"\v\x1c-\x1e"
 
 # Any run of white space other than one plain space, which needs no replacing.
 _UNTIDY_SPACE = f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))"

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from passagemill.defaults import ANSWER_ERROR, JUDGE_ERROR, OVERALL
 from passagemill.functions.binding import let
-from passagemill.functions.text import BLANKS, LINE_BREAKS, or_empty
+from passagemill.functions.text import LINE_BREAKS, WHITE_SPACE, or_empty
 
 # A score line starts "- Metric: D/5" after any indentation. The rest of the line is ignored.
-_LINE_START = f"(?:^|[{LINE_BREAKS}])[ {BLANKS}]*+"
+_LINE_START = f"(?:^|[{LINE_BREAKS}])[{WHITE_SPACE}&&[^{LINE_BREAKS}]]*+"
 _SCORE_LINE = _LINE_START + r"- ([\p{L}\p{N}_]++: [0-9])/5"
 _OVERALL_LINE = _LINE_START + f"- {OVERALL}: ([0-9])/5"
 

@@ -6,30 +6,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagemill.defaults import (
-    ARMS,
-    BATCH_CONTEXT_CHARS,
-    CATEGORY,
-    DIMENSION,
-    INTERACTIVE_CONTEXT_CHARS,
-    TOP_K,
-)
+from passagemill.defaults import ARMS, BATCH_CONTEXT_CHARS, CATEGORY, INTERACTIVE_CONTEXT_CHARS
 from passagemill.functions.binding import let
-from passagemill.functions.text import or_empty
 from passagemill.functions.verdicts import compare_verdicts, overall_score, verdict_scores
 from passagemill.jobs.calls import Models, save_answers, save_verdicts
 from passagemill.jobs.loading import index_corpus
+from passagemill.jobs.retriever import Retriever
 from passagemill.models.encoders import Encoder
-from passagemill.operators.embedding import embed_questions, valid_questions
-from passagemill.operators.hits import drop_empty_hits, with_context, with_passages, with_references
-from passagemill.operators.inference import expand_arms
-from passagemill.operators.neighbours import nearest
-from passagemill.operators.points import flatten_points
-from passagemill.operators.results import assemble_results, parse_reports, summarize_reports
-from passagemill.operators.scores import parse_scores, score_summary
+from passagemill.operators.embedding import valid_questions
+from passagemill.operators.hits import build_context, with_context, with_references
+from passagemill.operators.inference import expand_arms, with_prompt
+from passagemill.operators.results import (
+    assemble_results,
+    owed_calls,
+    parse_reports,
+    summarize_reports,
+)
+from passagemill.operators.scores import latest_answers, parse_scores, score_summary
 from passagemill.plans.scratch import materialize, scratch_path
 from passagemill.sources import files
-from passagemill.sources.collection import Collection, create_collection
+from passagemill.sources.collection import create_collection
 from passagemill.sources.jsonl import write_jsonl
 from passagemill.sources.reports import load_questions, write_report
 from passagemill.sources.tables import write_table
@@ -39,39 +35,11 @@ log = logging.getLogger(__name__)
 Questions = DataFrame | str | Sequence[str]
 
 
-def retrieve(
-    questions: DataFrame,
-    collection: Collection | DataFrame,
-    encoder: Encoder | None = None,
-    k: int = TOP_K,
-    key: str = "question_id",
-    fields: Sequence[str] = (),
-    ties: Sequence[str] = ("point_id",),
-) -> DataFrame:
-    """Add ``passages``: those of a question's ``k`` nearest points that have text, best first.
-
-    ``collection`` may also be a plain table of points. With an ``encoder``, which must be the
-    collection's own, questions are encoded from their text; otherwise they need a ``query_vector``.
-    """
-    points, dim = collection, encoder.dim if encoder else DIMENSION
-    if isinstance(collection, Collection):
-        if encoder:
-            collection.require_space(encoder.dim, encoder.name)
-        points, dim = collection.points(), collection.settings.dim
-    if not encoder and "query_vector" not in questions.columns:
-        raise ValueError("Questions without a query_vector need an encoder")
-    queries = embed_questions(questions, encoder) if encoder else questions
-    hits = nearest(queries, flatten_points(points, *fields), k, query_key=[key], point_key=ties, dim=dim)
-    return with_passages(questions.drop("query_vector"), drop_empty_hits(hits), key)
-
-
 def ask(
     spark: SparkSession,
     questions: Questions,
-    collection: Collection | DataFrame,
+    retriever: Retriever,
     models: Models,
-    encoder: Encoder | None = None,
-    k: int = TOP_K,
     max_chars: int = INTERACTIVE_CONTEXT_CHARS,
 ) -> DataFrame:
     """For one question or many: both answers, their verdicts, a score comparison and citations.
@@ -80,7 +48,7 @@ def ask(
     """
     if isinstance(questions, str) and not questions.strip():
         raise ValueError("The question is blank")
-    found = retrieve(valid_questions(load_questions(spark, questions)), collection, encoder, k)
+    found = retriever.retrieve(valid_questions(load_questions(spark, questions)))
     contexts = with_references(with_context(found, max_chars))
     shown = contexts.select("question_id", "question", "context", "citations")
     results = _answer_and_judge(shown, models, scratch_path(spark, "ask"))
@@ -91,11 +59,9 @@ def ask(
 def evaluate_batch(
     spark: SparkSession,
     questions: Questions,
-    collection: Collection | DataFrame,
+    retriever: Retriever,
     models: Models,
     report_path: str,
-    encoder: Encoder | None = None,
-    k: int = TOP_K,
     max_chars: int = BATCH_CONTEXT_CHARS,
     calls_dir: str | None = None,
 ) -> DataFrame:
@@ -104,8 +70,8 @@ def evaluate_batch(
     Answers and verdicts are kept in ``calls_dir``, by default beside the report. A run over the
     same folder makes only the calls that are missing; use a new one to sample fresh answers.
     """
-    asked = load_questions(spark, questions).withColumn("question", or_empty("question"))
-    found = retrieve(asked, collection, encoder, k, fields=["chunk"])
+    asked = load_questions(spark, questions).fillna("", ["question"])
+    found = retriever.retrieve(asked, fields=["chunk"])
     contexts = with_context(found, max_chars).select("question_id", "question", "context")
     calls_dir = calls_dir or f"{report_path.rstrip('/')}.calls"
     return write_report(_answer_and_judge(contexts, models, calls_dir), report_path)
@@ -126,14 +92,18 @@ def evaluate_corpus(
     starting again with the same folder skips the stages that have finished.
     """
     collection = create_collection(spark, f"{run_dir}/collection", encoder.dim, encoder.name)
+    retriever = Retriever(collection, encoder)
+
+    def index_papers() -> None:
+        index_corpus(spark, papers, collection.path, encoder, category)
 
     def find_contexts() -> None:
-        asked = load_questions(spark, questions).select("question_id", or_empty("question").alias("question"))
-        found = retrieve(asked, collection, encoder, fields=["chunk"], ties=["chunk", "point_id"])
+        asked = load_questions(spark, questions).select("question_id", "question").fillna("")
+        found = retriever.retrieve(asked, fields=["chunk"], ties=["chunk", "point_id"])
         facts = {"n_hits": F.size("passages"), "top_score": F.array_max("passages.score")}
         write_table(with_context(found.withColumns(facts)).drop("passages"), f"{run_dir}/contexts")
 
-    _run_once(spark, run_dir, "index", lambda: index_corpus(spark, papers, collection.path, encoder, category))
+    _run_once(spark, run_dir, "index", index_papers)
     _run_once(spark, run_dir, "contexts", find_contexts)
     results = _answer_and_judge(spark.read.parquet(f"{run_dir}/contexts"), models, run_dir)
     report = write_report(results, f"{run_dir}/report")
@@ -144,6 +114,25 @@ def evaluate_corpus(
     return report.select("question_id", "n_hits", "top_score", "context", *overalls)
 
 
+def finish_evaluation(
+    asks: DataFrame, judged: DataFrame, hits: DataFrame, models: Models, calls_dir: str
+) -> DataFrame:
+    """Make the calls that a log of judged answers still owes, and return the finished rows.
+
+    A stored answer that lacks only its verdict is judged as it stands.
+    """
+    keys = ["ask_id", "arm"]
+    owed = owed_calls(asks, judged).join(latest_answers(judged, "answer"), keys, "left")
+    contexts = build_context(asks, hits, "ask_id").select("ask_id", "question", "context")
+    work = materialize(owed.join(contexts, "ask_id"))
+
+    needs_answer = F.col("next_call") == "answer"
+    prompts = with_prompt(work.where(needs_answer).drop("answer"), models.template)
+    answers = save_answers(prompts, models, f"{calls_dir}/answers").drop("error")
+    verdicts = save_verdicts(answers.unionByName(work.where(~needs_answer)), models, f"{calls_dir}/verdicts")
+    return verdicts.select(*keys, "reason", "answer", "evaluation")
+
+
 def summarize_report_files(report_files: DataFrame, unreadable_path: str) -> DataFrame:
     """The chart numbers of all readable reports. The others are listed at ``unreadable_path``."""
     reports = materialize(parse_reports(report_files))

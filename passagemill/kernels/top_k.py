@@ -54,15 +54,17 @@ def best_matches(
     if not len(points):
         return found[0]
     ties = np.arange(len(points)) if ties is None else ties
+    floors = np.full(len(queries), -np.inf, np.float32) if floors is None else floors
+    lanes = _lane_starts(k, len(points), groups)
     directions = points.unit(np.float32).T
     slack = len(directions) * np.finfo(np.float32).eps + 2 * 10.0**-SCORE_DECIMALS
     step = max(1, _SCORES_AT_ONCE // len(points))
     for start in range(0, len(queries), step):
         part = slice(start, start + step)
         rough = queries[part].unit(np.float32) @ directions
-        floor = _score_reached_by(k, rough, groups)
-        if floors is not None:
-            floor = floors[part] = np.maximum(floor, floors[part])
+        floor = np.maximum(_score_reached_by(k, rough, lanes), floors[part])
+        if len(lanes) >= k:
+            floors[part] = floor
         query, point = np.divmod(np.flatnonzero(rough >= (floor - slack)[:, None]), len(points))
         score = _exact_scores(queries[part], query, points, point)
         keep = _first_k(k, query, score, ties[point], None if groups is None else groups[point])
@@ -75,9 +77,10 @@ def scan_points(
 ) -> Iterator[pa.RecordBatch]:
     """Each query's best points among all batches: query key, score and the point's other columns.
 
-    Only k rows per query are held between batches.
+    Only k rows per query are held between batches, and repeated queries are scored once.
     """
-    queries = Vectors.usable(query_rows["query_vector"], search.dim)
+    asked = Vectors.usable(query_rows["query_vector"], search.dim)
+    queries, asked_as = _without_repeats(asked, query_rows["cells"] if search.by_cell else None)
     probers = _probers(query_rows["cells"].take(queries.rows)) if search.by_cell else None
     floors = np.full(len(queries), -np.inf, np.float32)
     query, score, held = np.empty(0, int), np.empty(0), []
@@ -88,13 +91,25 @@ def scan_points(
         keep = _first_k(search.k, query, score, *_ties_and_groups(rows, search))
         query, score, held = query[keep], score[keep], [rows.take(keep)]
     if len(query):
-        hits = query_rows.select(search.query_key).take(queries.rows[query])
-        hits = hits.append_column("score", pa.array(score))
+        first, end = (np.searchsorted(query, asked_as, side) for side in ("left", "right"))
+        asker, place = np.nonzero(np.arange((end - first).max()) < (end - first)[:, None])
+        hit = first[asker] + place
+        hits = query_rows.select(search.query_key).take(asked.rows[asker])
+        hits = hits.append_column("score", pa.array(score[hit]))
         for field, column in zip(held[0].schema, held[0].columns):
-            hits = hits.append_column(field, column)
+            hits = hits.append_column(field, column.take(hit))
         yield from hits.to_batches()
 
 
+def _without_repeats(queries: Vectors, cells: pa.ChunkedArray | None) -> tuple[Vectors, np.ndarray]:
+    """The queries that differ in vector or cells, and which of them each given query equals."""
+    probed = [()] * len(queries) if cells is None else cells.take(queries.rows).to_pylist()
+    numbers: dict[tuple, int] = {}
+    keys = ((vector.tobytes(), *(own or ())) for vector, own in zip(queries.values, probed))
+    equals = np.array([numbers.setdefault(key, len(numbers)) for key in keys], int)
+    return queries[np.unique(equals, return_index=True)[1]], equals
+
+
 def _match_batch(
     queries: Vectors,
     probers: dict[int, np.ndarray] | None,
@@ -126,16 +141,18 @@ def _match_batch(
     return _concatenate(found)
 
 
-def _score_reached_by(k: int, scores: np.ndarray, groups: np.ndarray | None) -> np.ndarray:
-    """Per row, a score that k different groups reach, or that all do if there are fewer.
+def _lane_starts(k: int, n_points: int, groups: np.ndarray | None) -> np.ndarray:
+    """Cut the points into runs of whole groups: one per group, or several times k if that is less.
 
-    Columns are folded into lanes of whole groups first, which is far cheaper than selecting
-    among all columns and gives nearly the same bound.
+    Selecting among the lanes' best scores is far cheaper than among all, and nearly as sharp.
     """
-    width = scores.shape[1]
-    starts = np.arange(width) if groups is None else np.flatnonzero(np.diff(groups, prepend=-1))
-    lanes = starts[:: max(1, len(starts) // (_LANES_PER_HIT * k))]
-    tops = scores if len(lanes) == width else np.maximum.reduceat(scores, lanes, axis=1)
+    starts = np.arange(n_points) if groups is None else np.flatnonzero(np.diff(groups, prepend=-1))
+    return starts[:: max(1, len(starts) // (_LANES_PER_HIT * k))]
+
+
+def _score_reached_by(k: int, scores: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    """Per row, a score that k lanes reach, or that all do if there are fewer."""
+    tops = scores if len(lanes) == scores.shape[1] else np.maximum.reduceat(scores, lanes, axis=1)
     place = -min(k, len(lanes))
     return np.partition(tops, place, axis=1)[:, place]
 

@@ -3,12 +3,13 @@
 import hashlib
 import re
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 
 _WORD = re.compile(r"[^\W_]+")
-_REMEMBERED_WORDS = 1 << 19
+_HASH_BYTES = 4
+_REMEMBERED_TOKENS = 1 << 19
+_LONGEST_REMEMBERED_TOKEN = 48
 
 
 def words(text: str) -> list[str]:
@@ -17,18 +18,23 @@ def words(text: str) -> list[str]:
 
 
 class WordHashes(dict):
-    """Maps a word to the first eight hex digits of its MD5, remembering recent words."""
+    """Hashes each word to the first eight hex digits of its MD5.
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        digest = hashlib.md5(word.encode(), usedforsecurity=False).digest()
-        self[word] = value = int.from_bytes(digest[:4], "big")
-        return value
+    Texts are cut at white space, and the packed hashes of recent tokens are remembered, so most
+    words cost one dictionary lookup.
+    """
 
     def of_texts(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For every word of every text, in order: the text's position and the word's hash."""
-        split = [words(text) for text in texts]
-        owners = np.repeat(np.arange(len(texts)), [len(found) for found in split])
-        hashes = map(self.__getitem__, chain.from_iterable(split))
-        return owners, np.fromiter(hashes, np.int64, len(owners))
+        packed = [b"".join(map(self.__getitem__, text.split())) for text in texts]
+        owners = np.repeat(np.arange(len(texts)), [len(one) // _HASH_BYTES for one in packed])
+        return owners, np.frombuffer(b"".join(packed), ">u4").astype(np.int64)
+
+    def __missing__(self, token: str) -> bytes:
+        digests = (hashlib.md5(word.encode(), usedforsecurity=False) for word in words(token))
+        packed = b"".join(digest.digest()[:_HASH_BYTES] for digest in digests)
+        if len(self) >= _REMEMBERED_TOKENS:
+            self.clear()
+        if len(token) <= _LONGEST_REMEMBERED_TOKEN:
+            self[token] = packed
+        return packed

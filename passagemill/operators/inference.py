@@ -102,11 +102,15 @@ def guarded_inference(
     return called.withColumns({output: F.col("_call.reply"), "error": F.col("_call.error")}).drop("_call")
 
 
-def expand_arms(contexts: DataFrame, template: str = ANSWER_TEMPLATE) -> DataFrame:
-    """Two rows per question, with its ``arm`` and ``prompt``: bare, and grounded in ``context``."""
+def with_prompt(rows: DataFrame, template: str = ANSWER_TEMPLATE) -> DataFrame:
+    """Add the ``prompt`` of each row's ``arm``: the bare question, or the filled template."""
     bare = F.when(F.col("arm") == NO_CONTEXT, or_empty("question"))
-    arms = contexts.withColumn("arm", F.explode(F.lit(list(ARMS))))
-    return arms.withColumn("prompt", bare.otherwise(rag_prompt("context", "question", template)))
+    return rows.withColumn("prompt", bare.otherwise(rag_prompt("context", "question", template)))
+
+
+def expand_arms(contexts: DataFrame, template: str = ANSWER_TEMPLATE) -> DataFrame:
+    """Two rows per ``question`` and ``context``, each with its ``arm`` and ``prompt``."""
+    return with_prompt(contexts.withColumn("arm", F.explode(F.lit(list(ARMS)))), template)
 
 
 def generate_answers(

@@ -75,6 +75,9 @@ def nearest(
     else:
         candidates = _score_in_place(held, scanned, search, schema.toNullable())
 
+    if one_per is not None:
+        by_query = candidates.repartition(*query_key)
+        candidates = rank_hits(by_query, 1, [*query_key, one_per], point_key).drop("rank")
     hits = rank_hits(candidates, k, query_key, point_key)
     return lookup(hits, points.select(*point_key, *deferred), *point_key) if deferred else hits
 

@@ -5,11 +5,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.defaults import DIMENSION
+from passagemill.defaults import DIMENSION, TOP_K
+from passagemill.functions.vectors import cosine_similarity
 from passagemill.kernels.vectors import Vectors, scatter, to_lists
 from passagemill.models.codec import Codec
 from passagemill.operators.clustering import draw_directions
+from passagemill.operators.hits import rank_hits
+from passagemill.operators.neighbours import nearest
 from passagemill.plans.sizing import share
+from passagemill.plans.skew import fetch
 from passagemill.plans.training import TrainingSet
 
 VALUES_PER_BYTE = 4
@@ -62,6 +66,24 @@ def decode_vectors(coded: DataFrame, codec: Codec, output: str = "decoded") -> D
     return coded.withColumn(output, decode("code"))
 
 
+def search_codes(
+    questions: DataFrame,
+    codes: DataFrame,
+    codec: Codec,
+    points: DataFrame,
+    k: int = TOP_K,
+    shortlist: int = 5 * TOP_K,
+) -> DataFrame:
+    """Nearly each question's ``k`` nearest points: a shortlist by code, ranked by true cosine."""
+    decoded = decode_vectors(codes, codec, "vector").select("point_id", "vector")
+    near = nearest(questions, decoded, shortlist, dim=codec.dim).select("question_id", "point_id")
+    pairs = fetch(near, points.select("point_id", "vector"), "point_id")
+    pairs = pairs.join(questions.select("question_id", "query_vector"), "question_id")
+    score = cosine_similarity("query_vector", "vector", codec.dim).alias("score")
+    hits = rank_hits(pairs.select("question_id", "point_id", score), k)
+    return hits.select("question_id", "rank", "point_id", "score")
+
+
 def _improve(codec: Codec, data: TrainingSet) -> Codec:
     """Move each byte's values to the mean of the pieces that it encodes, if there are any."""
     shared_codec = share(data.rows.sparkSession, codec)

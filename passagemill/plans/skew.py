@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagemill.plans.scratch import materialize
-from passagemill.plans.sizing import WINDOW_ROWS, has_at_most, size_limit
+from passagemill.plans.sizing import WINDOW_ROWS, broadcast_if_small, has_at_most, size_limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -21,6 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def fetch(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner ``lookup`` in a table that may be far larger than ``rows``.
+
+    The rows are computed and counted first. If they are few, the table is scanned but not shuffled.
+    """
+    rows = materialize(rows)
+    return lookup(broadcast_if_small(rows, rows.count()), table, key, how="inner")
+
+
 def with_row_number(
     rows: DataFrame, key: str, order: Sequence[Column | str], output: str
 ) -> DataFrame:

@@ -8,26 +8,30 @@ from passagemill.functions.verdicts import overall_score, verdict_scores
 from passagemill.jobs import evaluation
 from passagemill.jobs.calls import Models, save_answers, save_verdicts
 from passagemill.jobs.configured import configured_models
+from passagemill.jobs.indexes import build_ann_index
+from passagemill.jobs.retriever import Retriever
 from passagemill.models.chat import EchoModel
 from passagemill.models.encoders import HashingEncoder
+from passagemill.operators.cells import Cells
 from passagemill.operators.hits import build_context, retrieved_passages
 from passagemill.operators.inference import answers_to_judge, expand_arms
 from passagemill.plans.scratch import scratch_path
 from passagemill.plans.sizing import spread
+from passagemill.sources.cell_index import CellIndex
 from passagemill.sources.tables import read_tables
 
 
 def ask_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each standing question: both answers, their verdicts, the comparison and citations."""
     questions, points = read_tables(spark, tables_dir, "questions", "points")
-    return evaluation.ask(spark, questions, points, Models())
+    return evaluation.ask(spark, questions, Retriever(points), Models())
 
 
 def evaluate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved report of answering and judging every standing question in both arms."""
     questions, points = read_tables(spark, tables_dir, "questions", "points")
     report = scratch_path(spark, "report")
-    return evaluation.evaluate_batch(spark, questions, points, Models(), report)
+    return evaluation.evaluate_batch(spark, questions, Retriever(points), Models(), report)
 
 
 def evaluate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +41,23 @@ def evaluate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.evaluate_corpus(spark, spread(papers), questions, run_dir, HashingEncoder(), Models())
 
 
+def evaluate_through_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report for the whole question log, with passages found through a stored cell index."""
+    asks, points, centres = read_tables(spark, tables_dir, "question_log", "points", "index_cells")
+    path, report = scratch_path(spark, "index"), scratch_path(spark, "report")
+    build_ann_index(spread(points), Cells(centres), path)
+    retriever = Retriever(points, index=CellIndex.open(spark, path))
+    questions = asks.withColumnRenamed("ask_id", "question_id")
+    return evaluation.evaluate_batch(spark, questions, retriever, Models(), report)
+
+
+def finish_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answers and verdicts that the log still lacks, made without repeating any good call."""
+    judged, asks, passages = _answers_asks_and_passages(spark, tables_dir)
+    calls_dir = scratch_path(spark, "calls")
+    return evaluation.finish_evaluation(asks, judged, passages, Models(), calls_dir)
+
+
 def generate_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both arms of every logged ask, answered by a model that fails on long prompts."""
     models = Models(EchoModel(), template="{context}\n\n{question}")
@@ -87,7 +108,11 @@ def _answer_logged_asks(spark: SparkSession, tables_dir: str, models: Models) ->
 
 
 def _judge_stored_answers(spark: SparkSession, tables_dir: str, models: Models) -> DataFrame:
+    answers = answers_to_judge(*_answers_asks_and_passages(spark, tables_dir))
+    return save_verdicts(spread(answers), models, scratch_path(spark, "verdicts"))
+
+
+def _answers_asks_and_passages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
     names = ("judged_answers", "question_log", "search_hits", "points")
     judged, asks, candidates, points = read_tables(spark, tables_dir, *names)
-    answers = answers_to_judge(judged, asks, retrieved_passages(candidates, points))
-    return save_verdicts(spread(answers), models, scratch_path(spark, "verdicts"))
+    return judged, asks, retrieved_passages(candidates, points)

@@ -7,7 +7,7 @@ from passagemill.jobs import indexes
 from passagemill.operators import cells as cell_search
 from passagemill.operators import clustering
 from passagemill.operators.cells import Cells
-from passagemill.operators.quantization import decode_vectors
+from passagemill.operators.quantization import decode_vectors, search_codes
 from passagemill.plans.scratch import scratch_path
 from passagemill.plans.sizing import spread
 from passagemill.plans.skew import lookup
@@ -77,6 +77,13 @@ def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_vectors(codes, codec).select("point_id", "code", "decoded", "squared_error")
 
 
+def search_compressed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearly every standing question's nearest points, shortlisted by their short codes."""
+    questions, points = read_table(spark, tables_dir, "questions"), _vectors(spark, tables_dir)
+    codec, codes = indexes.compress_vectors(points, scratch_path(spark, "codes"))
+    return search_codes(questions, codes, codec, points)
+
+
 def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "points").select("point_id", "vector"))
 

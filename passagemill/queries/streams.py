@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from passagemill import schemas
 from passagemill.jobs.calls import Models
 from passagemill.jobs.loading import copy_points
+from passagemill.jobs.retriever import Retriever
 from passagemill.models.encoders import HashingEncoder
 from passagemill.plans.scratch import scratch_path
 from passagemill.plans.sizing import spread
@@ -42,9 +43,10 @@ def stream_upsert_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One grounded answer for each question of a stream."""
     asks = stream_table(spark, tables_dir, "question_log")
-    points = spread(read_table(spark, tables_dir, "points"))
+    retriever = Retriever(spread(read_table(spark, tables_dir, "points")))
     answers = serving.answers_table(spark, scratch_path(spark, "answers"))
-    serving.answer_questions_stream(asks, points, Models(), answers, _run(spark)).awaitTermination()
+    stream = serving.answer_questions_stream(asks, retriever, Models(), answers, _run(spark))
+    stream.awaitTermination()
     return answers.read()
 
 

@@ -23,6 +23,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The zero-byte data files that a path or pattern covers. Spark's readers pass over them."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location) or []
+    found = (
+        status
+        for match in matches
+        for status in (system.listStatus(match.getPath()) if match.isDirectory() else [match])
+    )
+    paths = (status.getPath() for status in found if status.getLen() == 0 and status.isFile())
+    return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     system, location = _locate(spark, path)

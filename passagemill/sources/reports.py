@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagemill.sources.files import empty_files
 from passagemill.sources.jsonl import read_jsonl, write_jsonl
 
 
@@ -27,8 +28,11 @@ def write_report(results: DataFrame, path: str, key: str = "question_id") -> Dat
 
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Reports saved as one multi-line JSON array per file. A file's path is its ``report_id``."""
-    return spark.read.text(path, wholetext=True).select(
+    filled = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("report_id"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("body"),
     )
+    empty = [(name, "") for name in empty_files(spark, path)]
+    unseen = spark.createDataFrame(empty, "report_id string, body string")
+    return filled.unionByName(unseen, allowMissingColumns=True)

@@ -7,13 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from passagemill.defaults import DIMENSION, INTERACTIVE_CONTEXT_CHARS, TOP_K
 from passagemill.functions.prompts import rag_prompt
 from passagemill.jobs.calls import Models
-from passagemill.jobs.evaluation import retrieve
-from passagemill.models.encoders import Encoder
+from passagemill.jobs.retriever import Retriever
 from passagemill.operators.embedding import valid_questions
 from passagemill.operators.hits import rank_hits, with_context
 from passagemill.operators.inference import generate_answers
 from passagemill.operators.retrieval import knn_join
-from passagemill.sources.collection import Collection
 from passagemill.sources.keyed_table import KeyedTable
 from passagemill.streaming.runner import Run
 
@@ -26,11 +24,10 @@ def answers_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def answer_questions_stream(
     asks: DataFrame,
-    collection: Collection | DataFrame,
+    retriever: Retriever,
     models: Models,
     answers: KeyedTable,
     run: Run,
-    encoder: Encoder | None = None,
     max_chars: int = INTERACTIVE_CONTEXT_CHARS,
 ) -> StreamingQuery:
     """Answer each arriving question that is not blank from its retrieved context, once."""
@@ -42,7 +39,7 @@ def answer_questions_stream(
         # The id range lets Parquet skip the files of earlier batches.
         answered = answers.read().where(F.col("ask_id").between(first, last))
         fresh = batch.join(answered, "ask_id", "anti")
-        found = retrieve(fresh, collection, encoder, key="ask_id", fields=["chunk"])
+        found = retriever.retrieve(fresh, "ask_id", fields=["chunk"])
         prompts = with_context(found, max_chars).select(
             "ask_id",
             F.col("passages.point_id").alias("point_ids"),

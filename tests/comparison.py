@@ -1,4 +1,4 @@
-"""Comparing DataFrames with DuckDB's results, whatever the row order."""
+"""Reading DataFrames out, and comparing them with DuckDB's results whatever the row order."""
 
 import math
 from datetime import datetime
@@ -23,15 +23,29 @@ def assert_matches_sql(frame, sql: str, tables_dir: str) -> None:
     assert_same_rows(frame.select(*expected.column_names).toArrow(), expected)
 
 
+def column(frame, name: str) -> list:
+    return frame.select(name).toArrow().column(0).to_pylist()
+
+
+def rows_of(frame) -> list[tuple]:
+    return sorted((tuple(row) for row in frame.collect()), key=repr)
+
+
+def evaluate(spark, function, values: list, data_type: str = "string") -> list:
+    """A column function's result for each value, in order."""
+    frame = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
+    return [row[0] for row in frame.select(function("value")).collect()]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     ordered = (sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected))
     for got, wanted in zip(*ordered):
-        for column, value in wanted.items():
-            if isinstance(value, float) and got[column] is not None:
-                assert math.isclose(got[column], value, abs_tol=1e-9), (column, got, wanted)
+        for name, value in wanted.items():
+            if isinstance(value, float) and got[name] is not None:
+                assert math.isclose(got[name], value, abs_tol=1e-9), (name, got, wanted)
             else:
-                assert got[column] == value or repr(got[column]) == repr(value), (column, wanted)
+                assert got[name] == value or repr(got[name]) == repr(value), (name, got, wanted)
 
 
 def _sort_key(row: dict) -> tuple[str, list[float]]:

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS, WINDOW_ROWS
 from passagemill.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,16 @@ def tables_dir(data_dir):
     return f"{data_dir}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["tables_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
@@ -48,3 +60,19 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def nothing_fits(configure):
+    """Lowers every size limit, so that small tables take the paths meant for large ones."""
+    configure(
+        {
+            BROADCAST_BYTES: 0,
+            TILE_ROWS: 32,
+            WINDOW_ROWS: 0,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 9,
+            "spark.sql.shuffle.partitions": 4,
+        }
+    )

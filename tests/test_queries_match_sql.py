@@ -99,6 +99,8 @@ EXPECTED = {
     streams.stream_failure_bursts: streams_sql.FAILURE_BURSTS,
     streams.stream_unanswered_questions: streams_sql.UNANSWERED_ASKS,
 }
+# The streams meet the odd rows in their own tests, batch by batch.
+BATCH_QUERIES = [query for query in EXPECTED if query.__module__ != streams.__name__]
 
 
 def name_of(query):
@@ -108,3 +110,9 @@ def name_of(query):
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
 def test_on_the_sample_tables(spark, tables_dir, query):
     assert_matches_sql(query(spark, tables_dir), EXPECTED[query], tables_dir)
+
+
+@pytest.mark.usefixtures("nothing_fits")
+@pytest.mark.parametrize("query", BATCH_QUERIES, ids=name_of)
+def test_on_odd_rows_when_nothing_fits(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), EXPECTED[query], odd_dir)
