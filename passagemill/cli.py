@@ -15,13 +15,14 @@ from passagemill.operators.cells import DEFAULT_PROBES, Cells
 from passagemill.operators.clustering import train_cells
 from passagemill.operators.points import describe_points
 from passagemill.operators.topics import distinct_texts
-from passagemill.queries.catalog import all_queries
+from passagemill.queries.catalog import all_queries, batch_queries, stream_queries
 from passagemill.session import build_session
 from passagemill.sources.cell_index import CellIndex
 from passagemill.sources.collection import Collection
 from passagemill.sources.jsonl import encode_records, read_chunks, read_embedded, write_jsonl
 from passagemill.sources.reports import load_questions, read_report_files
 from passagemill.sources.tables import write_table
+from passagemill.streaming.runner import Run
 
 Handler = Callable[[SparkSession, Namespace], dict | DataFrame]
 
@@ -38,14 +39,26 @@ _ARGUMENTS = {
     "papers": {"help": "a JSON Lines dump, or with --parquet a table of papers"},
     "writes": {"help": "a Parquet table of point writes"},
     "reports": {"help": "files that each hold one JSON array of results"},
-    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "%(choices)s"},
-    "--category": {"default": CATEGORY},
-    "--parquet": {"action": "store_true"},
+    "collection": {"help": "the folder of a collection"},
+    "index": {"help": "the folder of a cell index"},
+    "tables": {"help": "a folder of Parquet tables, each named TABLE.parquet"},
+    "output": {"help": "the folder to write"},
+    "query": {"choices": batch_queries(), "metavar": "query", "help": "see the command 'list'"},
+    "stream": {"choices": stream_queries(), "metavar": "stream", "help": "%(choices)s"},
+    "--category": {"default": CATEGORY, "help": "a substring of categories (%(default)s)"},
+    "--only": {"metavar": "CATEGORY", "help": "keep only this category's papers"},
+    "--schema": {"help": "the columns, as in 'id string, title string'; by default inferred"},
+    "--parquet": {"action": "store_true", "help": "the papers are a Parquet table"},
+    "--interval": {"help": "keep running and look for files this often, as in '1 minute'"},
+    "--max-lateness": {"help": "bound the state by dropping later verdicts, as in '7 days'"},
     "--replace": {"action": "store_true", "help": "replace the output of an earlier export"},
     "--rejects": {"help": "save bad records here instead of stopping at the first"},
     "--batch-size": {"type": int, "default": EMBED_BATCH},
     "--encoder": {"help": "onnx:FOLDER, sentence-transformers[:MODEL], fitted:PATH or hashing"},
     "--chat-url": {"help": "base URL of a chat-completions endpoint; without it, stand-ins run"},
+    "--answer-model": {"help": "the endpoint's name for the model that answers"},
+    "--judge-model": {"help": "the endpoint's name for the model that judges"},
+    "--calls-per-minute": {"help": "the endpoint's rate limit, kept by the whole cluster"},
     "--question": {"action": "append", "help": "a question; may be given many times"},
     "--questions": {"help": "a Parquet table with question_id and question"},
     "--index": {"help": "search through this cell index instead of exactly"},
@@ -58,12 +71,16 @@ _SEARCH = ("--encoder", "-k", "--index", "--probes")
 _CHAT = ("--chat-url", "--answer-model", "--judge-model", "--calls-per-minute")
 _QUESTIONS = ("--question", "--questions")
 _PAPERS = ("--parquet", "--category", "--encoder")
+_TRIGGER = ("--interval", "--max-lateness")
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
+    if args.handler is _list_queries:
+        _list_queries()
+        return
     logging.basicConfig(format="%(levelname)s %(message)s")
     settings = dict(setting.split("=", 1) for setting in args.conf)
     for option, setting in _MODEL_SETTINGS.items():
@@ -80,6 +97,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="passagemill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("list", help=_list_queries.__doc__).set_defaults(handler=_list_queries)
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
@@ -103,6 +121,12 @@ def _filter(spark: SparkSession, args: Namespace) -> dict:
     return ingest.filter_dump(spark, args.source, args.output, args.category)
 
 
+@_command("convert", "source", "output", "--only", "--schema")
+def _convert(spark: SparkSession, args: Namespace) -> dict:
+    """Save a dump's papers as a Parquet table."""
+    return ingest.convert_dump(spark, args.source, args.output, args.only, args.schema)
+
+
 @_command("chunk", "source", "output")
 def _chunk(spark: SparkSession, args: Namespace) -> dict:
     """Cut a dump's abstracts into passages."""
@@ -183,6 +207,13 @@ def _train_index(spark: SparkSession, args: Namespace) -> dict:
     return indexes.build_ann_index(points, cells, args.output)
 
 
+@_command("sync-index", "collection", "index")
+def _sync_index(spark: SparkSession, args: Namespace) -> dict:
+    """Bring a cell index up to date after loads or a compaction."""
+    points = Collection.open(spark, args.collection).points()
+    return indexes.sync_ann_index(CellIndex.open(spark, args.index), points)
+
+
 @_command("fit-encoder", "source", "output", "--seed")
 def _fit_encoder(spark: SparkSession, args: Namespace) -> dict:
     """Learn and store a text encoder from passages."""
@@ -229,10 +260,24 @@ def _summarize(spark: SparkSession, args: Namespace) -> dict:
     return {"scores": write_jsonl(scores, f"{args.output}/scores", replace=True)}
 
 
-@_command("query", "name", "tables", "output")
+@_command("query", "query", "tables", "output", "--encoder", *_CHAT)
 def _query(spark: SparkSession, args: Namespace) -> dict:
     """Run a named query on a folder of Parquet tables and save its result."""
-    return {"rows": write_table(all_queries()[args.name](spark, args.tables), args.output).count()}
+    result = batch_queries()[args.query](spark, args.tables)
+    return {"rows": write_table(result, args.output).count()}
+
+
+@_command("stream", "stream", "tables", "output", *_TRIGGER, "--encoder", *_CHAT)
+def _stream(spark: SparkSession, args: Namespace) -> dict:
+    """Keep OUTPUT/table up to date with arriving files, going on from the last run."""
+    run = Run(args.output, args.interval, args.max_lateness)
+    return {"rows": stream_queries()[args.stream](spark, args.tables, run).count()}
+
+
+def _list_queries() -> None:
+    """Show every query and stream with its purpose."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
 def _papers(spark: SparkSession, args: Namespace) -> DataFrame | str:

@@ -1,5 +1,7 @@
 """Strict JSON parsing that keeps each value's type, and JSON encoding of rows."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ _JSON_TYPES = {
     "OBJECT": "object",
     "VOID": "null",
 }
+# Arrow's spellings of the floats that a JSON reader would lose, with the ones that Spark reads.
+_SPECIAL_FLOATS = {"-0": "-0.0", "nan": '"NaN"', "inf": '"Infinity"', "-inf": '"-Infinity"'}
 
 
 def with_json(rows: DataFrame, text: str, output: str) -> DataFrame:
@@ -76,6 +80,28 @@ def encode_record(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def encode_embedded_record(*columns: str) -> Column:
+    """``encode_record`` for columns of which the last is a vector, whose text is most of the line.
+
+    Arrow spells a batch's distinct values once each, several times faster than the JVM does.
+    """
+
+    @F.arrow_udf("string")
+    def spell(vectors: pa.Array) -> pa.Array:
+        values = vectors.values.dictionary_encode()
+        spelled = values.dictionary.cast(pa.string())
+        for plain, special in _SPECIAL_FLOATS.items():
+            spelled = pc.if_else(pc.equal(spelled, plain), special, spelled)
+        texts = spelled.take(values.indices).fill_null("null")
+        return pc.binary_join(pa.ListArray.from_arrays(vectors.offsets, texts), ",")
+
+    *fields, vector = columns
+    unclosed = F.regexp_replace(encode_record(*fields), r"\}\z", "")
+    array = F.concat(F.lit("["), spell(vector), F.lit("]"))
+    value = F.when(F.isnull(vector), "null").otherwise(array)
+    return F.concat(unclosed, F.lit(f',"{vector}":'), value, F.lit("}"))
+
+
 def digest(*columns: Column | str) -> Column:
     """SHA-256 of the columns' names and values, as a narrow key in place of wide ones."""
     return F.sha2(encode_record(*columns), 256)

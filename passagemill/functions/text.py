@@ -10,8 +10,10 @@ from passagemill.defaults import CHUNK_SENTENCES, MIN_SENTENCE_CHARS
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 LINE_BREAKS = r"\v\x1c-\x1e"
 
+# The first test turns printable ASCII, which is most of any text, away cheaply.
+_SPACE = f"[[^!-~]&&[{WHITE_SPACE}]]"
 # Any run of white space other than one plain space, which needs no replacing.
-_UNTIDY_SPACE = f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))"
+_UNTIDY_SPACE = f"{_SPACE}(?:{_SPACE}++|(?<! ))"
 _SENTENCE_GAP = " (?<=[.!?] )"
 _WORD = r"[\p{L}\p{N}]+"
 _WHITE_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))

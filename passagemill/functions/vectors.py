@@ -32,6 +32,16 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
+def vector_hash(vector: Column | str, *others: Column | str) -> Column:
+    """128 bits of hash over a vector and any other columns, as a narrow key in their place.
+
+    NaN hashes as NaN and -0 as 0. Null values are passed over.
+    """
+    first = F.xxhash64(vector, *others)
+    second = F.xxhash64(F.size(vector), vector, *others)
+    return F.struct(first.alias("first"), second.alias("second"))
+
+
 def cosine_similarity(
     left: Column | str, right: Column | str, dim: int = DIMENSION, rounded: bool = True
 ) -> Column:

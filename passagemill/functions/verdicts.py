@@ -8,7 +8,7 @@ from passagemill.functions.binding import let
 from passagemill.functions.text import LINE_BREAKS, WHITE_SPACE, or_empty
 
 # A score line starts "- Metric: D/5" after any indentation. The rest of the line is ignored.
-_LINE_START = f"(?:^|[{LINE_BREAKS}])[{WHITE_SPACE}&&[^{LINE_BREAKS}]]*+"
+_LINE_START = f"[{LINE_BREAKS}][{WHITE_SPACE}&&[^{LINE_BREAKS}]]*+"
 _SCORE_LINE = _LINE_START + r"- ([\p{L}\p{N}_]++: [0-9])/5"
 _OVERALL_LINE = _LINE_START + f"- {OVERALL}: ([0-9])/5"
 
@@ -25,13 +25,12 @@ def verdict_scores(evaluation: Column | str) -> Column:
         metrics = F.array_distinct(F.transform(lines, lambda line: F.substring_index(line, ":", 1)))
         return F.map_from_entries(F.transform(metrics, entry))
 
-    return let(F.regexp_extract_all(or_empty(evaluation), F.lit(_SCORE_LINE), 1), by_metric)
+    return let(_find_lines(evaluation, _SCORE_LINE), by_metric)
 
 
 def overall_score(evaluation: Column | str) -> Column:
     """The score on the verdict's last Overall line, or null."""
-    digits = F.regexp_extract_all(evaluation, F.lit(_OVERALL_LINE), 1)
-    return F.try_element_at(digits, F.lit(-1)).cast("int")
+    return F.try_element_at(_find_lines(evaluation, _OVERALL_LINE), F.lit(-1)).cast("int")
 
 
 def compare_verdicts(no_context: Column, with_context: Column) -> Column:
@@ -58,3 +57,8 @@ def answer_failed(answer: Column | str) -> Column:
 def verdict_failed(evaluation: Column | str) -> Column:
     """Whether the verdict is the text that a failed call leaves."""
     return or_empty(evaluation).startswith(JUDGE_ERROR)
+
+
+def _find_lines(evaluation: Column | str, pattern: str) -> Column:
+    """What the pattern captures in each line. A break is put first, so all lines begin alike."""
+    return F.regexp_extract_all(F.concat(F.lit("\n"), or_empty(evaluation)), F.lit(pattern), 1)

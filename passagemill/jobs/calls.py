@@ -45,7 +45,10 @@ class Models:
 
 
 def save_answers(prompts: DataFrame, models: Models, path: str) -> DataFrame:
-    """Answer each distinct row's ``prompt``; returns the saved rows with ``answer`` and ``error``."""
+    """Answer each distinct row's ``prompt``.
+
+    Returns the saved rows with ``answer`` and the model's ``error``.
+    """
     keyed = _keyed(prompts, f"{models.answerer.name} {models.max_tokens} {models.temperature}")
     pacing = models.pacing or Pacing.default_for(models.answerer)
     return _call_once(keyed, models.answer, path, pacing.calls_per_save, models.retry_failed)

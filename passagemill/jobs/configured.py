@@ -28,7 +28,7 @@ CONCURRENCY = "spark.passagemill.chat.concurrency"
 
 
 def configured_encoder(spark: SparkSession) -> Encoder:
-    """The encoder set as 'onnx:FOLDER', 'sentence-transformers[:MODEL]', 'fitted:PATH' or 'hashing'."""
+    """The encoder: 'onnx:FOLDER', 'sentence-transformers[:MODEL]', 'fitted:PATH' or 'hashing'."""
     choice = spark.conf.get(ENCODER, None)
     dim = int(spark.conf.get(ENCODER_DIMENSION, str(DIMENSION)))
     if choice is None:

@@ -53,7 +53,8 @@ def ask(
     shown = contexts.select("question_id", "question", "context", "citations")
     results = _answer_and_judge(shown, models, scratch_path(spark, "ask"))
     bare, grounded = (verdict_scores(f"{arm}.evaluation") for arm in ARMS)
-    return results.withColumn("comparison", let(grounded, lambda scores: compare_verdicts(bare, scores)))
+    comparison = let(grounded, lambda scores: compare_verdicts(bare, scores))
+    return results.withColumn("comparison", comparison)
 
 
 def evaluate_batch(
@@ -129,7 +130,8 @@ def finish_evaluation(
     needs_answer = F.col("next_call") == "answer"
     prompts = with_prompt(work.where(needs_answer).drop("answer"), models.template)
     answers = save_answers(prompts, models, f"{calls_dir}/answers").drop("error")
-    verdicts = save_verdicts(answers.unionByName(work.where(~needs_answer)), models, f"{calls_dir}/verdicts")
+    to_judge = answers.unionByName(work.where(~needs_answer))
+    verdicts = save_verdicts(to_judge, models, f"{calls_dir}/verdicts")
     return verdicts.select(*keys, "reason", "answer", "evaluation")
 
 

@@ -1,11 +1,13 @@
 """Jobs that build and update a cell index, and that learn codecs and encoders."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.defaults import DIMENSION
+from passagemill.functions.vectors import vector_hash
 from passagemill.models.codec import Codec
 from passagemill.models.topic_encoder import TopicEncoder
 from passagemill.operators.cells import Cells
@@ -14,12 +16,16 @@ from passagemill.operators.topics import fit_topic_encoder
 from passagemill.operators.writes import unapplied_writes, winning_writes
 from passagemill.plans.counting import RowCounts
 from passagemill.plans.scratch import materialize
+from passagemill.plans.sizing import broadcast_if_small, core_count
 from passagemill.sources import fitted
 from passagemill.sources.cell_index import CellIndex
 from passagemill.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+_FEWEST_ENTRIES_PER_TASK = 1000
+_MOST_ENTRIES_PER_TASK = 500_000
+
 
 def build_ann_index(points: DataFrame, cells: Cells, path: str) -> dict[str, int]:
     """Store the points by cell. An index is never rebuilt in place, as it may be in use."""
@@ -28,8 +34,8 @@ def build_ann_index(points: DataFrame, cells: Cells, path: str) -> dict[str, int
         raise FileExistsError(f"There is already an index at {path}")
     index, rows = CellIndex(spark, path, cells.dim), RowCounts()
     index.centres.overwrite(cells.centres)
-    entries = rows.watch(_by_cell(cells.assign(points.drop("payload"))), "left_out", F.isnull("cell_id"))
-    stored = index.table.overwrite(entries)
+    entries = _by_cell(materialize(cells.assign(points.drop("payload"))))
+    stored = index.table.overwrite(rows.watch(entries, "left_out", F.isnull("cell_id")))
     index.publish()
     counts = {"indexed": stored - rows.result()["left_out"], **rows.result()}
     log.info("Built the index at %s: %s", path, counts)
@@ -63,6 +69,26 @@ def update_ann_index(index: CellIndex, writes: DataFrame) -> DataFrame:
     )
 
 
+def sync_ann_index(index: CellIndex, points: DataFrame) -> dict[str, int]:
+    """Make an index match its collection again after loads, revisions or a compaction.
+
+    The two are compared by ids and hashes, and only new and changed vectors are assigned.
+    """
+    wanted = points.select("point_id", vector_hash("vector").alias("wanted"))
+    held = index.table.read().select("point_id", vector_hash("vector").alias("held"))
+    compared = wanted.join(held, "point_id", "full")
+    changes = compared.where(~F.col("wanted").eqNullSafe(F.col("held")))
+    changes = materialize(changes.select("point_id", F.isnull("wanted").alias("gone")))
+    n_changes, n_gone = changes.agg(F.count("*"), F.count_if("gone")).first()
+
+    fresh = points.drop("payload").join(broadcast_if_small(changes, n_changes), "point_id", "semi")
+    entries = materialize(index_cells(index).assign(fresh))
+    index.table.merge(_by_cell(entries), deleted=changes.where("gone"))
+    counts = {"assigned": n_changes - n_gone, "removed": n_gone}
+    log.info("Synchronised the index at %s: %s", index.path, counts)
+    return counts
+
+
 def compress_vectors(
     points: DataFrame, path: str, seed: int = 0, dim: int = DIMENSION
 ) -> tuple[Codec, DataFrame]:
@@ -73,7 +99,9 @@ def compress_vectors(
     return codec, write_table(encode_vectors(points, codec), f"{path}/codes")
 
 
-def fit_text_encoder(texts: DataFrame, path: str, seed: int = 0, dim: int = DIMENSION) -> TopicEncoder:
+def fit_text_encoder(
+    texts: DataFrame, path: str, seed: int = 0, dim: int = DIMENSION
+) -> TopicEncoder:
     """Learn an encoder from the texts in column ``chunk`` and store it at ``path``."""
     encoder = fit_topic_encoder(texts, seed=seed, dim=dim)
     fitted.save_topic_encoder(texts.sparkSession, encoder, path)
@@ -82,5 +110,12 @@ def fit_text_encoder(texts: DataFrame, path: str, seed: int = 0, dim: int = DIME
 
 
 def _by_cell(entries: DataFrame) -> DataFrame:
-    """Gather a small cell into one file, and split a large one over many tasks."""
-    return entries.hint("rebalance", "cell_id")
+    """Gather a small cell into one file, and split a large one over many tasks.
+
+    The ranges are even in rows, not in shuffled bytes: a cell full of copies compresses to almost
+    nothing but takes as long to write as any other.
+    """
+    count = entries.count()
+    busy = min(core_count(entries.sparkSession), count // _FEWEST_ENTRIES_PER_TASK)
+    tasks = max(1, busy, math.ceil(count / _MOST_ENTRIES_PER_TASK))
+    return entries.repartitionByRange(tasks, "cell_id", "point_id")

@@ -9,10 +9,11 @@ from passagemill.defaults import CATEGORY, DIMENSION, EMBED_BATCH
 from passagemill.models.encoders import Encoder
 from passagemill.operators.categories import count_by_category, match_all_categories
 from passagemill.operators.corpus import chunk_papers, filter_category
-from passagemill.operators.dump import audit_lines
+from passagemill.operators.dump import audit_lines, dump_records, lines_that_may_name
 from passagemill.operators.embedding import embed_chunks, pending_chunks
 from passagemill.plans.counting import RowCounts
 from passagemill.plans.scratch import materialize
+from passagemill.plans.sizing import core_count
 from passagemill.schemas import PAYLOAD_FIELDS
 from passagemill.sources import jsonl
 from passagemill.sources.files import require_apart
@@ -26,12 +27,29 @@ def filter_dump(
 ) -> dict[str, int]:
     """Save one category's records from a JSON Lines dump, unchanged, in place of earlier output."""
     require_apart(spark, source, output)
-    kept = filter_category(jsonl.read_corpus(spark, source), category)
+    lines = lines_that_may_name(jsonl.read_lines(spark, source), category)
+    kept = filter_category(dump_records(lines), category)
     counts = {"papers": jsonl.write_lines(kept, output, replace=True)}
     log.info("Filtered %s into %s: %s", source, output, counts)
     return counts
 
 
+def convert_dump(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    category: str | None = None,
+    schema: str | None = None,
+) -> dict[str, int]:
+    """Save a dump's papers, or one category's, as Parquet of the given or an inferred schema."""
+    require_apart(spark, source, output)
+    papers = jsonl.read_corpus(spark, source, schema)
+    kept = papers if category is None else filter_category(papers, category)
+    counts = {"papers": write_table(kept, output).count()}
+    log.info("Converted %s into %s: %s", source, output, counts)
+    return counts
+
+
 def chunk_dump(spark: SparkSession, source: str, output: str) -> dict[str, int]:
     """Save a dump's passages as JSON Lines, skipping bad lines. The output must not exist yet."""
     chunks = chunk_papers(jsonl.read_papers_lenient(spark, source))
@@ -47,7 +65,8 @@ def embed_chunk_files(
     require_apart(spark, source, output)
     rows, batches = RowCounts(), spark.sparkContext.accumulator(0)
     chunks = rows.watch(jsonl.read_chunks(spark, source), "chunks")
-    saved = jsonl.write_jsonl(embed_chunks(chunks, encoder, batch_size, batches), output, replace=True)
+    embedded = embed_chunks(chunks, encoder, batch_size, batches)
+    saved = jsonl.write_jsonl(embedded, output, replace=True)
     counts = {**rows.result(), "batches": batches.value, "embeddings": saved}
     log.info("Embedded %s into %s: %s", source, output, counts)
     return counts
@@ -88,8 +107,7 @@ def _repeat(rows: DataFrame, times: str, run: int = 10_000) -> DataFrame:
     count = F.col(times)
     runs = rows.withColumn("_run", F.explode(F.array_repeat(F.lit(run), (count / run).cast("int"))))
     rest = rows.withColumn("_run", (count % run).cast("int"))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    parts = runs.repartition(cores).unionByName(rest)
+    parts = runs.repartition(core_count(rows.sparkSession)).unionByName(rest)
     return parts.withColumn("_run", F.explode(F.array_repeat(F.lit(0), "_run"))).drop("_run")
 
 

@@ -32,7 +32,7 @@ def load_collection(
     A new collection takes its dimension from the first embedding. Bad records are saved under
     ``rejects``. Without that folder the load is strict: one of them stops it before any write.
     """
-    records = jsonl.read_embedded(spark, source)
+    records = materialize(jsonl.read_embedded(spark, source))
     known = Collection.exists(spark, path)
     dim = Collection.open(spark, path).settings.dim if known else first_dimension(records)
     checked = with_faults(records, dim)
@@ -86,8 +86,10 @@ def index_corpus(
     rows = RowCounts()
     filtered = rows.watch(filter_category(rows.watch(papers, "papers"), category), "filtered")
     chunks = materialize(rows.watch(chunk_papers(filtered), "chunks"))
-    added = _encode_absent(collection, passage_points(chunks.distinct()), encoder, points_per_save)
-    counts = {**rows.result(), "embedded": added, "points": collection.size()}
+    counts = rows.result()
+    points = passage_points(chunks.distinct())
+    added = _encode_absent(collection, points, counts["chunks"], encoder, points_per_save)
+    counts.update(embedded=added, points=collection.size())
     log.info("Indexed papers into %s: %s", path, counts)
     return counts
 
@@ -98,15 +100,17 @@ def reembed_collection(
     """Encode the points that have text afresh into another collection, under the same ids."""
     collection = create_collection(points.sparkSession, path, encoder.dim, encoder.name)
     texts = points.where(has_text("payload.chunk")).drop("vector")
-    added = _encode_absent(collection, texts, encoder, points_per_save)
+    added = _encode_absent(collection, texts, points.count(), encoder, points_per_save)
     log.info("Encoded %d points into %s with %s", added, path, encoder.name)
     return collection
 
 
 def _encode_absent(
-    collection: Collection, points: DataFrame, encoder: Encoder, points_per_save: int
+    collection: Collection, points: DataFrame, at_most: int, encoder: Encoder, points_per_save: int
 ) -> int:
     """Give vectors to the points that the collection lacks and add them, in instalments."""
     absent = points.join(collection.points(), "point_id", "anti")
-    parts = instalments(absent, "point_id", points_per_save)
-    return sum(collection.add(embed_points(spread(part), encoder)) for part in parts)
+    return sum(
+        collection.add(embed_points(spread(part, for_model=True), encoder))
+        for part in instalments(absent, "point_id", points_per_save, at_most)
+    )

@@ -1,4 +1,4 @@
-"""The exact best matches between a block of queries and a batch of points.
+"""The exact best matches between two matrices of vectors.
 
 A single-precision matrix product rules out nearly all pairs. The few that could still be among
 the best are scored again in double precision, so the result is that of exact arithmetic.
@@ -6,139 +6,113 @@ the best are scored again in double precision, so the result is that of exact ar
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from passagemill.defaults import SCORE_DECIMALS
 from passagemill.kernels.vectors import Vectors, paired_cosines, round_scores
 
 _SCORES_AT_ONCE = 1 << 22
-_LANES_PER_HIT = 8
+_SCORE_STEP = 10.0**-SCORE_DECIMALS
+_LANES_PER_HIT = 4
 # Beyond this share of pairs, a second matrix product is cheaper than scoring pair by pair.
 _DENSE_SHARE = 1 / 32
 
-Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+class Matches(NamedTuple):
+    """Pairs as parallel arrays: a query's position, a point's position and their rounded cosine."""
 
-@dataclass(frozen=True)
-class Search:
-    """What a neighbour search returns; ``operators.neighbours.nearest`` explains the fields."""
+    query: np.ndarray = np.empty(0, int)
+    point: np.ndarray = np.empty(0, int)
+    score: np.ndarray = np.empty(0)
 
-    k: int
-    dim: int
-    query_key: tuple[str, ...]
-    point_key: tuple[str, ...]
-    one_per: str | None = None
-    by_cell: bool = False
+    @staticmethod
+    def joined(parts: Sequence[Matches]) -> Matches:
+        """The pairs of all parts."""
+        return Matches(*map(np.concatenate, zip(*parts, strict=True)))
 
+    def best(self, k: int, ties: np.ndarray, groups: np.ndarray | None = None) -> Matches:
+        """Each query's ``k`` best pairs, by query and then rank.
 
-def best_matches(
-    queries: Vectors,
-    points: Vectors,
-    k: int,
-    ties: np.ndarray | None = None,
-    groups: np.ndarray | None = None,
-    floors: np.ndarray | None = None,
-) -> Matches:
-    """Each query's best ``k`` points as (query, point, rounded score), by query and then rank.
+        ``ties`` and ``groups`` hold a small whole number per point. The lower tie wins on equal
+        scores, and only a group's best point counts.
+        """
+        shortfall = np.rint((1 - self.score) / _SCORE_STEP).astype(int)
+        keys = (self.query, shortfall, ties[self.point])
+        order = np.argsort(np.ravel_multi_index(keys, [key.max(initial=0) + 1 for key in keys]))
+        kept = first_k(k, order, self.query, None if groups is None else groups[self.point])
+        return Matches(*(values[kept] for values in self))
 
-    The lower of ``ties``, or else the earlier point, wins on equal scores. With ``groups``, which
-    must be sorted, only a group's best point counts. ``floors`` holds a score per query that k
-    other points are known to reach; it is raised in place.
+
+class Sieve:
+    """Finds the points that contend for a place among some queries' ``k`` best.
+
+    ``floors`` holds a score per query that k points are known to reach. It rises with every call,
+    so that ever fewer pairs pass.
     """
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if not len(points):
-        return found[0]
-    ties = np.arange(len(points)) if ties is None else ties
-    floors = np.full(len(queries), -np.inf, np.float32) if floors is None else floors
-    lanes = _lane_starts(k, len(points), groups)
-    directions = points.unit(np.float32).T
-    slack = len(directions) * np.finfo(np.float32).eps + 2 * 10.0**-SCORE_DECIMALS
-    step = max(1, _SCORES_AT_ONCE // len(points))
-    for start in range(0, len(queries), step):
-        part = slice(start, start + step)
-        rough = queries[part].unit(np.float32) @ directions
-        floor = np.maximum(_score_reached_by(k, rough, lanes), floors[part])
-        if len(lanes) >= k:
-            floors[part] = floor
-        query, point = np.divmod(np.flatnonzero(rough >= (floor - slack)[:, None]), len(points))
-        score = _exact_scores(queries[part], query, points, point)
-        keep = _first_k(k, query, score, ties[point], None if groups is None else groups[point])
-        found.append((query[keep] + start, point[keep], score[keep]))
-    return _concatenate(found)
-
-
-def scan_points(
-    query_rows: pa.Table, batches: Iterable[pa.RecordBatch], search: Search
-) -> Iterator[pa.RecordBatch]:
-    """Each query's best points among all batches: query key, score and the point's other columns.
-
-    Only k rows per query are held between batches, and repeated queries are scored once.
+
+    def __init__(self, queries: Vectors, k: int):
+        self.queries = queries
+        self.k = k
+        self.floors = np.full(len(queries), -np.inf, np.float32)
+        self._directions = queries.unit(np.float32)
+        # The most by which two rough scores can misjudge their exact, rounded order.
+        self._slack = self._directions.shape[1] * np.finfo(np.float32).eps + 2 * _SCORE_STEP
+
+    def contenders(
+        self, asking: np.ndarray, points: Vectors, groups: np.ndarray | None = None
+    ) -> Matches:
+        """The exactly scored pairs that pass, for the queries at ``asking``.
+
+        With ``groups``, a sorted number per point, a floor must be reached by k different groups.
+        """
+        if not len(points):
+            return Matches()
+        lanes = _lane_starts(self.k, len(points), groups)
+        directions = points.unit(np.float32).T
+        step = max(1, _SCORES_AT_ONCE // len(points))
+        found = []
+        for start in range(0, len(asking), step):
+            part = asking[start : start + step]
+            rough = self._directions[part] @ directions
+            floors = np.maximum(_score_reached_by(self.k, rough, lanes), self.floors[part])
+            if len(lanes) >= self.k:
+                self.floors[part] = floors
+            passing = np.flatnonzero(rough >= (floors - self._slack)[:, None])
+            row, point = np.divmod(passing, len(points))
+            if len(passing) > _DENSE_SHARE * rough.size:
+                cosines = _all_cosines(self.queries[part], points)[row, point]
+            else:
+                cosines = paired_cosines(self.queries, part[row], points, point)
+            found.append(Matches(part[row], point, round_scores(cosines)))
+        return Matches.joined(found)
+
+    def raise_floors(self, best: Matches) -> None:
+        """Take each query's k-th score in a result of ``Matches.best`` as its floor."""
+        counts = np.bincount(best.query, minlength=len(self.floors))
+        full = counts == self.k
+        self.floors[full] = best.score[np.cumsum(counts)[full] - 1]
+
+
+def best_matches(queries: Vectors, points: Vectors, k: int) -> Matches:
+    """Each query's best ``k`` points, by query and then rank. The earlier point wins a tie."""
+    contenders = Sieve(queries, k).contenders(np.arange(len(queries)), points)
+    return contenders.best(k, np.arange(len(points)))
+
+
+def first_k(k: int, order: np.ndarray, owners: np.ndarray, groups: np.ndarray | None) -> np.ndarray:
+    """Of an ``order`` that keeps each owner's items together, every owner's first ``k``.
+
+    With ``groups``, an owner's later items of the same group are passed over.
     """
-    asked = Vectors.usable(query_rows["query_vector"], search.dim)
-    queries, asked_as = _without_repeats(asked, query_rows["cells"] if search.by_cell else None)
-    probers = _probers(query_rows["cells"].take(queries.rows)) if search.by_cell else None
-    floors = np.full(len(queries), -np.inf, np.float32)
-    query, score, held = np.empty(0, int), np.empty(0), []
-    for batch in batches:
-        new_query, row, new_score = _match_batch(queries, probers, floors, batch, search)
-        rows = pa.concat_tables([*held, pa.table(batch).drop_columns("vector").take(row)])
-        query, score = np.append(query, new_query), np.append(score, new_score)
-        keep = _first_k(search.k, query, score, *_ties_and_groups(rows, search))
-        query, score, held = query[keep], score[keep], [rows.take(keep)]
-    if len(query):
-        first, end = (np.searchsorted(query, asked_as, side) for side in ("left", "right"))
-        asker, place = np.nonzero(np.arange((end - first).max()) < (end - first)[:, None])
-        hit = first[asker] + place
-        hits = query_rows.select(search.query_key).take(asked.rows[asker])
-        hits = hits.append_column("score", pa.array(score[hit]))
-        for field, column in zip(held[0].schema, held[0].columns):
-            hits = hits.append_column(field, column.take(hit))
-        yield from hits.to_batches()
-
-
-def _without_repeats(queries: Vectors, cells: pa.ChunkedArray | None) -> tuple[Vectors, np.ndarray]:
-    """The queries that differ in vector or cells, and which of them each given query equals."""
-    probed = [()] * len(queries) if cells is None else cells.take(queries.rows).to_pylist()
-    numbers: dict[tuple, int] = {}
-    keys = ((vector.tobytes(), *(own or ())) for vector, own in zip(queries.values, probed))
-    equals = np.array([numbers.setdefault(key, len(numbers)) for key in keys], int)
-    return queries[np.unique(equals, return_index=True)[1]], equals
-
-
-def _match_batch(
-    queries: Vectors,
-    probers: dict[int, np.ndarray] | None,
-    floors: np.ndarray,
-    batch: pa.RecordBatch,
-    search: Search,
-) -> Matches:
-    """The best matches within one batch, as (query, batch row, score)."""
-    points = Vectors.usable(batch["vector"], search.dim)
-    ties, groups = _ties_and_groups(batch, search)
     if groups is not None:
-        points = points[np.argsort(groups[points.rows], kind="stable")]
-    if probers is None:
-        meetings = [(slice(None), points)]
-    else:
-        cells = _positions(np.asarray(batch["cell_id"])[points.rows])
-        meetings = [(probers[cell], points[at]) for cell, at in cells.items() if cell in probers]
-
-    numbers = np.arange(len(queries))
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for asking, among in meetings:
-        reached = floors[asking]
-        their_groups = None if groups is None else groups[among.rows]
-        query, point, score = best_matches(
-            queries[asking], among, search.k, ties[among.rows], their_groups, reached
-        )
-        floors[asking] = reached
-        found.append((numbers[asking][query], among.rows[point], score))
-    return _concatenate(found)
+        pairs = owners[order] * (groups.max(initial=0) + 1) + groups[order]
+        order = order[np.sort(np.unique(pairs, return_index=True)[1])]
+    early = np.ones(len(order), bool)
+    early[k:] = owners[order[k:]] != owners[order[:-k]]
+    return order[early]
 
 
 def _lane_starts(k: int, n_points: int, groups: np.ndarray | None) -> np.ndarray:
@@ -157,49 +131,6 @@ def _score_reached_by(k: int, scores: np.ndarray, lanes: np.ndarray) -> np.ndarr
     return np.partition(tops, place, axis=1)[:, place]
 
 
-def _exact_scores(
-    queries: Vectors, query: np.ndarray, points: Vectors, point: np.ndarray
-) -> np.ndarray:
-    if len(query) <= _DENSE_SHARE * len(queries) * len(points):
-        return round_scores(paired_cosines(queries, query, points, point))
-    dots = np.matmul(queries.values, points.values.T, dtype=np.float64)[query, point]
-    return round_scores(dots / np.sqrt(queries.squares[query] * points.squares[point]))
-
-
-def _first_k(
-    k: int, query: np.ndarray, score: np.ndarray, ties: np.ndarray, groups: np.ndarray | None
-) -> np.ndarray:
-    """The positions of each query's k best candidates, by query and then rank."""
-    order = np.lexsort((ties, -score, query))
-    if groups is not None:
-        pair = query[order] * (groups.max(initial=0) + 1) + groups[order]
-        order = order[np.sort(np.unique(pair, return_index=True)[1])]
-    ranked = query[order]
-    return order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
-
-
-def _ties_and_groups(
-    rows: pa.Table | pa.RecordBatch, search: Search
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """Integers that order the rows as the point key does, and that tell their groups apart."""
-    ties = np.argsort(pc.sort_indices(rows, [(name, "ascending") for name in search.point_key]))
-    if search.one_per is None:
-        return ties, None
-    return ties, np.asarray(pc.rank(rows[search.one_per], tiebreaker="dense"), dtype=int)
-
-
-def _probers(cells: pa.ChunkedArray) -> dict[int, np.ndarray]:
-    """For each cell, the queries that list it."""
-    owner = np.asarray(pc.list_parent_indices(cells))
-    return {cell: owner[at] for cell, at in _positions(np.asarray(pc.list_flatten(cells))).items()}
-
-
-def _positions(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
-
-
-def _concatenate(found: list[Matches]) -> Matches:
-    query, point, score = (np.concatenate(parts) for parts in zip(*found))
-    return query, point, score
+def _all_cosines(queries: Vectors, points: Vectors) -> np.ndarray:
+    dots = np.matmul(queries.values, points.values.T, dtype=np.float64)
+    return dots / np.sqrt(np.outer(queries.squares, points.squares))

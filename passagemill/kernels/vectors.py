@@ -43,6 +43,13 @@ class Vectors:
         scale = 1 / np.sqrt(self.squares)[:, None]
         return np.multiply(self.values, scale, out=np.empty(self.values.shape, dtype))
 
+    def copy_numbers(self) -> np.ndarray:
+        """A number per vector that its exact copies, and only they, share."""
+        as_bytes = pa.binary(self.values.shape[1] * self.values.itemsize)
+        buffers = [None, pa.py_buffer(np.ascontiguousarray(self.values))]
+        numbered = pa.Array.from_buffers(as_bytes, len(self), buffers).dictionary_encode()
+        return np.asarray(numbered.indices, dtype=int)
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """A column of lists of ``dim`` values as a matrix, with NaN for null values."""
@@ -70,12 +77,17 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """For each distinct value, the ascending positions at which it stands."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts)[1:], strict=True))
+
+
 def add_rows(totals: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> None:
     """Add each of ``rows`` to the row of ``totals`` that ``groups`` names."""
-    present, group = np.unique(groups, return_inverse=True)
-    width = rows.shape[1]
-    places = group[:, None] * width + np.arange(width)
-    totals[present] += np.bincount(places.ravel(), rows.ravel()).reshape(-1, width)
+    for group, members in positions_by_value(groups).items():
+        totals[group] += rows[members].sum(axis=0)
 
 
 def paired_cosines(a: Vectors, in_a: np.ndarray, b: Vectors, in_b: np.ndarray) -> np.ndarray:

@@ -153,7 +153,7 @@ class OverlapJudge:
         )
         lines = [
             f"- {metric}: {1 + 4 * part // whole}/5"
-            for metric, (part, whole) in zip(METRICS, shares)
+            for metric, (part, whole) in zip(METRICS, shares, strict=True)
         ]
         explanation = f"Explanation: {supported} of {len(said)} words occur in the context."
         return "\n".join([*lines, "", explanation])

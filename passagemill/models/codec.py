@@ -25,7 +25,7 @@ class Codec:
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and part, the byte whose values are nearest."""
-        # With a 1 appended to each piece, one product gives x.c - |c|²/2, which the nearest maximises.
+        # The nearest c maximises x.c - |c|²/2, which is one product once x has a 1 appended.
         halves = (self.codebooks**2).sum(axis=2, keepdims=True) / 2
         books = np.concatenate([self.codebooks, -halves], axis=2).transpose(0, 2, 1).copy()
         codes = np.empty((len(vectors), self.parts), np.uint8)

@@ -94,7 +94,7 @@ class OnnxEncoder:
         ]
         totals = np.zeros((len(texts), self.dim))
         for start in range(0, len(windows), len(texts)):
-            owners, token_ids = zip(*windows[start : start + len(texts)])
+            owners, token_ids = zip(*windows[start : start + len(texts)], strict=True)
             np.add.at(totals, list(owners), self._sum_token_vectors(session, token_ids))
         return unit_rows(totals)
 

@@ -23,18 +23,24 @@ class TermWeights:
     terms: np.ndarray
     weights: np.ndarray
 
-    def dot(self, topic: np.ndarray) -> np.ndarray:
-        """Each text's product with a vector that has one value per term."""
-        return np.bincount(self.texts, self.weights * topic[self.terms], self.n_texts)
-
-
-def weigh_terms(n_texts: int, owners: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> TermWeights:
+    def project(self, topics: np.ndarray) -> np.ndarray:
+        """For each topic, which has one value per term, its product with every text."""
+        worded, starts = np.unique(self.texts, return_index=True)
+        products = np.zeros((len(topics), self.n_texts), np.float32)
+        for row, topic in zip(products, topics, strict=True):
+            row[worded] = np.add.reduceat(self.weights * topic.take(self.terms), starts)
+        return products
+
+
+def weigh_terms(
+    n_texts: int, owners: np.ndarray, terms: np.ndarray, idf: np.ndarray
+) -> TermWeights:
     """Weigh word occurrences, given as the text and the term number of each."""
     pairs, counts = np.unique(owners * len(idf) + terms, return_counts=True)
     texts, terms = np.divmod(pairs, len(idf))
     weights = np.log1p(counts) * idf[terms]
     lengths = np.sqrt(np.bincount(texts, weights**2, n_texts))
-    return TermWeights(n_texts, texts, terms, weights / lengths[texts])
+    return TermWeights(n_texts, texts, terms, (weights / lengths[texts]).astype(np.float32))
 
 
 class TopicEncoder:
@@ -56,7 +62,7 @@ class TopicEncoder:
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         owners, hashes = self._hashes.of_texts(texts)
         matrix = weigh_terms(len(texts), owners, hashes % len(self.idf), self.idf)
-        topical = np.column_stack([matrix.dot(topic) for topic in self.topics])
+        topical = np.ascontiguousarray(matrix.project(self.topics).T, np.float64)
         wording = self._hash_terms(matrix, self.dim - len(self.topics))
         return unit_rows(np.hstack([unit_rows(topical), _WORDING_WEIGHT * unit_rows(wording)]))
 

@@ -22,8 +22,9 @@ def match_all_categories(papers: DataFrame) -> DataFrame:
     """
     texts = papers.select("categories").distinct()
     listings = materialize(texts.withColumn("code", F.explode(category_codes("categories"))))
+    contained = _codes_within_codes(listings.select("code").distinct())
     matches = (
-        lookup(listings, _codes_within_codes(listings.select("code").distinct()), "code", how="inner")
+        lookup(listings, contained, "code", how="inner")
         .groupBy("categories", "category")
         .agg(F.bool_or(F.col("code") == F.col("category")).alias("listed"))
     )

@@ -37,11 +37,14 @@ class Cells:
         self.centres = centres.select("cell_id", "centre")
         self.dim = dim
         held = collect_vectors_if_small(self.centres, "centre", dim)
-        self._shared = None if held is None else share(centres.sparkSession, held.sort_by("cell_id"))
+        self._shared = None
+        if held is not None:
+            self._shared = share(centres.sparkSession, held.sort_by("cell_id"))
 
     def assign(self, rows: DataFrame, key: str = "point_id", vector: str = "vector") -> DataFrame:
         """Add each row's ``cell_id`` and its ``similarity`` to the centre; null if it has none."""
-        closest = self._with_closest(rows, key, vector, 1).withColumn("_closest", F.get("_closest", 0))
+        ranked = self._with_closest(rows, key, vector, 1)
+        closest = ranked.withColumn("_closest", F.get("_closest", 0))
         return closest.select(*rows.columns, "_closest.cell_id", "_closest.similarity")
 
     def probe(self, queries: DataFrame, key: str, n_probe: int) -> DataFrame:
@@ -56,7 +59,9 @@ class Cells:
             return rows.withColumn("_closest", self._closest_shared(vector, count))
         queries = rows.select(key, F.col(vector).alias("query_vector"))
         centres = self.centres.withColumnRenamed("centre", "vector")
-        hits = nearest(queries, centres, count, query_key=[key], point_key=["cell_id"], dim=self.dim)
+        hits = nearest(
+            queries, centres, count, query_key=[key], point_key=["cell_id"], dim=self.dim
+        )
         cell = F.struct("rank", "cell_id", F.col("score").alias("similarity"))
         closest = hits.groupBy(key).agg(F.sort_array(F.collect_list(cell)).alias("_closest"))
         return rows.join(closest, key, "left")
@@ -115,7 +120,8 @@ def ann_join(
     """
     n_probe = probes_for_recall(queries, entries, cells, key, k, recall)
     if n_probe is None:
-        hits = nearest(queries, entries.select("point_id", "vector"), k, query_key=[key], dim=cells.dim)
+        points = entries.select("point_id", "vector")
+        hits = nearest(queries, points, k, query_key=[key], dim=cells.dim)
     else:
         hits = probe_search(queries, entries, cells, key, k, max(k, n_probe))
     return hits.select(key, "rank", "point_id", "score")
@@ -151,8 +157,9 @@ def recall_by_probes(
     probing = cells.probe(queries.select(key, "query_vector"), key, max(probe_counts))
     probing = materialize(probing.where(F.size("cells") > 0))
     sizes = materialize(cell_sizes(entries))
-    visits = probing.select(F.posexplode("cells").alias("place", "cell_id"))
-    visits = lookup(visits, sizes, "cell_id").select((F.col("place") + 1).alias("depth"), "cell_size")
+    places = probing.select(F.posexplode("cells").alias("place", "cell_id"))
+    depth = (F.col("place") + 1).alias("depth")
+    visits = lookup(places, sizes, "cell_id").select(depth, "cell_size")
     neighbours = _true_neighbour_depths(probing, entries, key, k, cells.dim).select("depth", "rank")
 
     reached = F.col("depth") <= F.col("n_probe")

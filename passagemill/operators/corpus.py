@@ -69,7 +69,9 @@ def chunk_sentences(rows: DataFrame, size: int = CHUNK_SENTENCES) -> DataFrame:
     return grouped.withColumn("chunk", F.array_join("chunk", " "))
 
 
-def chunk_papers(papers: DataFrame, size: int = CHUNK_SENTENCES, keep: Sequence[str] = ()) -> DataFrame:
+def chunk_papers(
+    papers: DataFrame, size: int = CHUNK_SENTENCES, keep: Sequence[str] = ()
+) -> DataFrame:
     """The passages of each raw paper, with its cleaned metadata and the columns in ``keep``."""
     tidy = normalize_papers(require_sentences(with_sentences(papers)))
     return chunk_sentences(tidy.select(*keep, "id", "title", "authors", "year", "sentences"), size)

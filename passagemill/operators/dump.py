@@ -1,5 +1,6 @@
 """Papers out of raw JSON Lines. Each function takes a column ``line`` and survives any line."""
 
+import re
 from functools import reduce
 from operator import and_
 
@@ -22,6 +23,15 @@ from passagemill.plans.scratch import materialize
 from passagemill.schemas import PAPER_FIELDS
 
 _TEXT_FIELDS = tuple(field for field in PAPER_FIELDS if field != "id")
+# JSON can spell such a code only as it stands or with escapes that start '\u00'.
+_PLAIN_CATEGORY = re.compile(r"[a-z]+[.-][A-Za-z.-]+")
+
+
+def lines_that_may_name(lines: DataFrame, category: str) -> DataFrame:
+    """Spare the parser the lines whose raw text shows that they lack the category."""
+    if not _PLAIN_CATEGORY.fullmatch(category):
+        return lines
+    return lines.where(F.col("line").contains(category) | F.col("line").contains("\\u00"))
 
 
 def dump_records(lines: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def with_embedding(
 ) -> DataFrame:
     """Add the vector of ``text``, or null for a row that the encoder fails on.
 
-    Only the text crosses to Python, and each worker loads the encoder once.
+    Only the text crosses to Python, and each worker loads the encoder once. A text that repeats
+    within an Arrow batch, as a notice shared by many papers does, is encoded once.
     """
     shared_encoder = share(rows.sparkSession, encoder)
 
@@ -39,7 +40,8 @@ def with_embedding(
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared_encoder()
         for column in columns:
-            texts = column.to_pylist()
+            distinct = column.dictionary_encode()
+            texts = distinct.dictionary.to_pylist()
             vectors = np.empty((len(texts), model.dim), np.float32)
             for start in range(0, len(texts), batch_size):
                 batch = slice(start, start + batch_size)
@@ -47,7 +49,7 @@ def with_embedding(
             if batch_counter is not None:
                 batch_counter.add(math.ceil(len(texts) / batch_size))
             done = np.flatnonzero(np.isfinite(vectors).all(axis=1))
-            yield scatter(to_lists(vectors[done]), done, len(texts))
+            yield scatter(to_lists(vectors[done]), done, len(texts)).take(distinct.indices)
 
     # Catalyst would copy a deterministic call into each later filter on its result.
     return rows.withColumn(output, encode.asNondeterministic()(or_empty(text)))
@@ -88,7 +90,8 @@ def embed_questions(questions: DataFrame, encoder: Encoder) -> DataFrame:
 
 def pending_chunks(chunks: DataFrame, embedded: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """The passages that are wanted more often than they have a valid embedding, with the counts."""
-    done = embedded.where(is_valid("embedding", dim)).select(*PAYLOAD_FIELDS, F.lit(True).alias("done"))
+    valid = embedded.where(is_valid("embedding", dim))
+    done = valid.select(*PAYLOAD_FIELDS, F.lit(True).alias("done"))
     wanted = chunks.select(*PAYLOAD_FIELDS, F.lit(False).alias("done"))
     return (
         prepare_chunks(wanted.unionByName(done))

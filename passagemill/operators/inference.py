@@ -51,7 +51,9 @@ class Pacing:
         return Pacing(concurrency, 60 * concurrency / calls, concurrency * _CALLS_PER_SAVE_AND_TASK)
 
     @staticmethod
-    def per_question(seconds: float = HOSTED_PAUSE_PER_QUESTION, concurrency: int = HOSTED_CONCURRENCY) -> Pacing:
+    def per_question(
+        seconds: float = HOSTED_PAUSE_PER_QUESTION, concurrency: int = HOSTED_CONCURRENCY
+    ) -> Pacing:
         """Pause ``seconds`` for each question, shared among its two answers and two verdicts."""
         pause = seconds / _CALLS_PER_QUESTION
         return Pacing(concurrency, pause, concurrency * _CALLS_PER_SAVE_AND_TASK)
@@ -92,14 +94,15 @@ def guarded_inference(
     def infer(*columns: pa.Array) -> pa.Array:
         # A model that cannot be unpickled must stop the job, not turn into error text.
         shared_call()
-        outcomes = map(attempt, zip(*(column.to_pylist() for column in columns)))
+        outcomes = map(attempt, zip(*(column.to_pylist() for column in columns), strict=True))
         encoded = [{k: v.encode(errors="replace") for k, v in one.items()} for one in outcomes]
         return pa.array(encoded, pa.struct({"reply": pa.string(), "error": pa.string()}))
 
     if pacing.concurrency is not None:
         requests = requests.repartition(pacing.concurrency)
     called = requests.withColumn("_call", infer.asNondeterministic()(*map(or_empty, inputs)))
-    return called.withColumns({output: F.col("_call.reply"), "error": F.col("_call.error")}).drop("_call")
+    outcome = {output: F.col("_call.reply"), "error": F.col("_call.error")}
+    return called.withColumns(outcome).drop("_call")
 
 
 def with_prompt(rows: DataFrame, template: str = ANSWER_TEMPLATE) -> DataFrame:
@@ -126,14 +129,15 @@ def generate_answers(
         return model.complete(prompt, max_tokens, temperature)
 
     pacing = pacing or Pacing.default_for(model)
-    return guarded_inference(prompts, call, ["prompt"], "answer", ANSWER_ERROR, pacing).drop("prompt")
+    answered = guarded_inference(prompts, call, ["prompt"], "answer", ANSWER_ERROR, pacing)
+    return answered.drop("prompt")
 
 
 def judge_answers(answers: DataFrame, judge: Judge, pacing: Pacing | None = None) -> DataFrame:
     """Add the judge's ``evaluation`` of each ``question``, ``context`` and ``answer``."""
-    inputs = ["question", "context", "answer"]
+    inputs, error_prefix = ["question", "context", "answer"], f"{JUDGE_ERROR}\n"
     pacing = pacing or Pacing.default_for(judge)
-    return guarded_inference(answers, judge.assess, inputs, "evaluation", f"{JUDGE_ERROR}\n", pacing)
+    return guarded_inference(answers, judge.assess, inputs, "evaluation", error_prefix, pacing)
 
 
 def answers_to_judge(
@@ -144,7 +148,8 @@ def answers_to_judge(
     Both arms get the same context, also the one that answered without it.
     """
     answers = judged.select("answer_id", "ask_id", "arm", "answer").distinct()
-    asked = judged.select("ask_id").distinct().join(asks.select("ask_id", "question"), "ask_id", "left")
+    questions = asks.select("ask_id", "question")
+    asked = judged.select("ask_id").distinct().join(questions, "ask_id", "left")
     contexts = build_context(asked, hits, "ask_id", max_chars)
     per_ask = contexts.select("ask_id", or_empty("question").alias("question"), "context")
     return lookup(answers, per_ask, "ask_id")

@@ -4,33 +4,33 @@ Pairs are scored by matrix products inside tasks and never become rows: a task e
 hits per query, and a window merges the tasks' hits.
 """
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from passagemill.defaults import DIMENSION, TOP_K
-from passagemill.kernels.top_k import Search, scan_points
+from passagemill.functions.vectors import vector_hash
+from passagemill.kernels.scan import Search, scan_points
 from passagemill.operators.hits import rank_hits
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import (
-    TILE_ROWS,
     bound_tasks,
-    broadcast_if_small,
     collect_vectors_if_small,
+    has_at_most,
     share,
-    size_limit,
+    vector_room,
 )
 from passagemill.plans.skew import lookup
+from passagemill.plans.tiles import choose_layout, score_tiles
 
-# Up to this many hits per task carry their payload along, which saves a second scan and a join.
-# With more, the scoring costs far more than that join does.
-_MOST_CARRIED_HITS = 20_000
-_TILE = ("_tile_cell", "_query_block", "_point_block")
+# A search with no more hits than this runs as a single scan. With more, the scoring costs so much
+# that it pays to leave repeated queries and the points' payload out of it and join them afterwards.
+_MOST_HITS_IN_ONE_STEP = 20_000
 
 
 def nearest(
@@ -62,24 +62,48 @@ def nearest(
     queries = queries.select(*query_key, "query_vector", *(["cells"] if by_cell else []))
     if by_cell:
         points = points.where(F.isnotnull("cell_id"))
-    needed = {*point_key, "vector", one_per, "cell_id" if by_cell else None}
-    payload = [name for name in points.columns if name not in needed]
-
-    held = collect_vectors_if_small(queries, "query_vector", dim)
-    deferred = payload if held is None or len(held) * k > _MOST_CARRIED_HITS else []
-    scanned = points.drop(*deferred)
-    keys = [queries.schema[name] for name in query_key]
-    schema = StructType([*keys, StructField("score", DoubleType()), *scanned.drop("vector").schema])
+    few = min(_MOST_HITS_IN_ONE_STEP // k, vector_room(points.sparkSession, dim))
+    if has_at_most(queries, few):
+        hits = _search(queries, few, points, search)
+    else:
+        hits = _search_distinct_vectors(queries, points, search)
+    return hits.select(*query_key, "score", *points.drop("vector").columns, "rank")
+
+
+def _search_distinct_vectors(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
+    """Search once per distinct query, however often it is asked, and hand each asker the hits."""
+    content = queries.drop(*search.query_key).columns
+    sized = queries.where(F.size("query_vector") == search.dim)
+    askers = materialize(sized.withColumn("_query", vector_hash(*content)))
+    distinct = askers.select("_query", *content).dropDuplicates(["_query"])
+
+    scored = {*search.point_key, "vector", search.one_per, "cell_id" if search.by_cell else None}
+    payload = [name for name in points.columns if name not in scored]
+    by_hash = replace(search, query_key=("_query",))
+    hits = _search(distinct, distinct.count(), points.drop(*payload), by_hash)
+    if payload:
+        hits = lookup(hits, points.select(*search.point_key, *payload), *search.point_key)
+    return lookup(askers.drop(*content), hits, "_query", how="inner")
+
+
+def _search(queries: DataFrame, n_queries: int, points: DataFrame, search: Search) -> DataFrame:
+    """The ranked hits of at most ``n_queries`` queries."""
+    keys = [queries.schema[name] for name in search.query_key]
+    fields = [*keys, StructField("score", DoubleType()), *points.drop("vector").schema]
+    schema = StructType(fields).toNullable()
+
+    held = collect_vectors_if_small(queries, "query_vector", search.dim, n_queries)
     if held is None:
-        candidates = _score_tiles(queries, scanned, search, schema.toNullable())
+        layout = choose_layout(queries, n_queries, points, search.by_cell)
+        candidates = score_tiles(layout, search, schema)
     else:
-        candidates = _score_in_place(held, scanned, search, schema.toNullable())
+        candidates = _score_in_place(held, points, search, schema)
 
-    if one_per is not None:
-        by_query = candidates.repartition(*query_key)
-        candidates = rank_hits(by_query, 1, [*query_key, one_per], point_key).drop("rank")
-    hits = rank_hits(candidates, k, query_key, point_key)
-    return lookup(hits, points.select(*point_key, *deferred), *point_key) if deferred else hits
+    if search.one_per is not None:
+        by_query = candidates.repartition(*search.query_key)
+        group_key = [*search.query_key, search.one_per]
+        candidates = rank_hits(by_query, 1, group_key, search.point_key).drop("rank")
+    return rank_hits(candidates, search.k, search.query_key, search.point_key)
 
 
 def _score_in_place(
@@ -92,67 +116,6 @@ def _score_in_place(
 
     if search.by_cell:
         # On a stored index this prunes the folders of the cells that no query probes.
-        probed = queries["cells"].combine_chunks().flatten().unique().to_pylist()
-        points = points.where(f"cell_id in ({', '.join(map(str, probed))})" if probed else "false")
+        probed = ", ".join(map(str, pc.list_flatten(queries["cells"]).unique().to_pylist()))
+        points = points.where(f"cell_id in ({probed})" if probed else "false")
     return bound_tasks(points).mapInArrow(score, schema)
-
-
-def _score_tiles(
-    queries: DataFrame, points: DataFrame, search: Search, schema: StructType
-) -> DataFrame:
-    """Hash both sides into blocks by their unique keys, so no vector or cell can overfill a tile."""
-    block_rows = size_limit(points.sparkSession, TILE_ROWS)
-    queries = materialize(queries)
-    queries, points = (_grid_per_cell if search.by_cell else _one_grid)(queries, points, block_rows)
-    arrow_schema = to_arrow_schema(schema)
-
-    def own_block(key: Sequence[str], blocks: str) -> Column:
-        return F.pmod(F.xxhash64(*key), F.col(blocks))
-
-    def every_block(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-    def score(query_block: pa.Table, point_block: pa.Table) -> pa.Table:
-        batches = point_block.drop_columns(list(_TILE)).to_batches()
-        hits = [found.cast(arrow_schema) for found in scan_points(query_block, batches, search)]
-        return pa.Table.from_batches(hits, arrow_schema)
-
-    query_tiles = (
-        queries.withColumn("_query_block", own_block(search.query_key, "_query_blocks"))
-        .withColumn("_point_block", every_block("_point_blocks"))
-        .drop("_query_blocks", "_point_blocks")
-    )
-    point_tiles = (
-        points.withColumn("_point_block", own_block(search.point_key, "_point_blocks"))
-        .withColumn("_query_block", every_block("_query_blocks"))
-        .drop("_query_blocks", "_point_blocks")
-    )
-    tiles = query_tiles.groupBy(*_TILE).cogroup(point_tiles.groupBy(*_TILE))
-    return tiles.applyInArrow(score, schema)
-
-
-def _one_grid(queries: DataFrame, points: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides with the number of blocks that each needs."""
-    grid = {
-        name: F.lit(max(1, math.ceil(side.count() / block_rows))).cast("bigint")
-        for name, side in (("_query_blocks", queries), ("_point_blocks", points))
-    }
-    grid["_tile_cell"] = F.lit(0)
-    return queries.withColumns(grid), points.withColumns(grid)
-
-
-def _grid_per_cell(
-    queries: DataFrame, points: DataFrame, block_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides by cell, each cell with as many blocks as its own sizes need."""
-    probes = queries.withColumn("_tile_cell", F.explode("cells"))
-    probes = probes.withColumn("cells", F.array("_tile_cell"))
-    members = points.withColumn("_tile_cell", F.col("cell_id"))
-
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("_tile_cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-    grid = blocks(probes, "_query_blocks").join(blocks(members, "_point_blocks"), "_tile_cell")
-    grid = materialize(grid)
-    grid = broadcast_if_small(grid, grid.count())
-    return probes.join(grid, "_tile_cell"), members.join(grid, "_tile_cell")

@@ -58,7 +58,7 @@ def vector_dimension(points: DataFrame) -> int | None:
 
 
 def with_faults(embedded: DataFrame, dim: int | None) -> DataFrame:
-    """Add why a record cannot be loaded (``reason``, null if it can), ``missing`` and ``n_values``."""
+    """Add the ``reason``, if any, why a record cannot be loaded, ``missing`` and ``n_values``."""
     absent = (F.when(F.isnull(field), field) for field in (*PAYLOAD_FIELDS, "embedding"))
     reason = (
         F.when(F.size("missing") > 0, "missing_field")

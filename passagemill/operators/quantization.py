@@ -26,7 +26,8 @@ def fit_codec(points: DataFrame, rounds: int = 4, seed: int = 0, dim: int = DIME
         raise ValueError(f"The dimension must be a multiple of {VALUES_PER_BYTE}, not {dim}")
     with TrainingSet(points.select("vector")) as data:
         drawn = draw_directions(data.rows, _BYTE_VALUES, seed, dim).toArrow().sort_by("number")
-        start = np.resize(Vectors.usable(drawn["vector"], dim).unit(np.float32), (_BYTE_VALUES, dim))
+        directions = Vectors.usable(drawn["vector"], dim).unit(np.float32)
+        start = np.resize(directions, (_BYTE_VALUES, dim))
         codec = Codec(start.reshape(_BYTE_VALUES, -1, VALUES_PER_BYTE).swapaxes(0, 1).copy())
         for _ in range(rounds):
             codec = _improve(codec, data)
@@ -92,7 +93,7 @@ def _improve(codec: Codec, data: TrainingSet) -> Codec:
         model = shared_codec()
         unit = Vectors.usable(batch["vector"], model.dim).unit(np.float32)
         entries = (model.encode(unit) + np.arange(model.parts) * _BYTE_VALUES).ravel()
-        for sums, weights in zip(total, [*unit.reshape(-1, VALUES_PER_BYTE).T, None]):
+        for sums, weights in zip(total, [*unit.reshape(-1, VALUES_PER_BYTE).T, None], strict=True):
             sums += np.bincount(entries, weights, len(sums))
 
     tally = data.add_up(add, (VALUES_PER_BYTE + 1, codec.parts * _BYTE_VALUES))

@@ -40,7 +40,7 @@ def needed_answers(asks: DataFrame) -> DataFrame:
 
 
 def owed_calls(asks: DataFrame, judged: DataFrame) -> DataFrame:
-    """The asks and arms whose latest row is unfinished, with the ``reason`` and the ``next_call``."""
+    """The asks and arms whose latest row is unfinished, with the ``reason`` and ``next_call``."""
     state = (
         F.when(answer_failed("answer"), "answer_failed")
         .when(or_empty("evaluation") == "", "no_verdict")
@@ -63,7 +63,8 @@ def attribute_answers(judged: DataFrame, hits: DataFrame) -> DataFrame:
     """How many of each latest answer's words its ask's hits contain, and which hit has the most."""
     answers = latest_answers(judged, "answer").where(~answer_failed("answer"))
     texts = drop_empty_hits(hits).select("ask_id", "rank", "point_id", "chunk")
-    gathered = answers.groupBy("ask_id").agg(F.collect_list(F.struct("arm", "answer")).alias("arms"))
+    arms = F.collect_list(F.struct("arm", "answer"))
+    gathered = answers.groupBy("ask_id").agg(arms.alias("arms"))
     counts = F.transform("shared", F.size)
     n_best = F.coalesce(F.array_max(counts), F.lit(0))
     best = F.get("passages.point_id", F.array_position(counts, n_best).cast("int") - 1)

@@ -32,7 +32,9 @@ def knn_join(
     return hits.select(*leading, *(name for name in hits.columns if name not in leading))
 
 
-def search(points: DataFrame, vector: Sequence[float], k: int = TOP_K, dim: int = DIMENSION) -> DataFrame:
+def search(
+    points: DataFrame, vector: Sequence[float], k: int = TOP_K, dim: int = DIMENSION
+) -> DataFrame:
     """The ``k`` points of the whole collection nearest to one vector, with their payloads."""
     vectors = pa.array([list(vector)], pa.list_(pa.float64()))
     query = points.sparkSession.createDataFrame(pa.table({"query": [1], "query_vector": vectors}))
@@ -74,7 +76,7 @@ def replay_searches(
 def rescore_hits(
     logged: DataFrame, asks: DataFrame, points: DataFrame, dim: int = DIMENSION
 ) -> DataFrame:
-    """Every logged candidate with its true cosine and its rank by that; null where there is none."""
+    """Every logged candidate with its true cosine and its rank by that, or null without one."""
     pairs = best_scores(logged).withColumnRenamed("score", "logged_score")
     pairs = lookup(pairs, points.select("point_id", "vector"), "point_id")
     pairs = lookup(pairs, asks.select("ask_id", "query_vector"), "ask_id")
@@ -111,7 +113,8 @@ def retrieval_drift(
     states = F.create_map(
         F.lit("before"), F.array(unchanged, replaced), F.lit("after"), F.array(unchanged, written)
     )
-    queries = questions.select("question_id", "query_vector", F.explode(states).alias("state", "cells"))
+    each_state = F.explode(states).alias("state", "cells")
+    queries = questions.select("question_id", "query_vector", each_state)
     hits = nearest(queries, vectors, k, query_key=["question_id", "state"], by_cell=True, dim=dim)
 
     def ids(state: str) -> Column:

@@ -31,14 +31,13 @@ def latest_answers(judged: DataFrame, *values: Column | str) -> DataFrame:
 def latest_by_arm(judged: DataFrame, value: Column) -> DataFrame:
     """Per ``ask_id``, a column for each arm with ``value`` from its latest row, or null."""
     narrow = judged.select("ask_id", "arm", "answer_id", value.alias("value"))
-    latest = (
-        F.max_by("value", F.when(F.col("arm") == arm, F.col("answer_id"))).alias(arm) for arm in ARMS
-    )
+    own_id = {arm: F.when(F.col("arm") == arm, F.col("answer_id")) for arm in ARMS}
+    latest = (F.max_by("value", own_id[arm]).alias(arm) for arm in ARMS)
     return narrow.groupBy("ask_id").agg(*latest)
 
 
 def parse_scores(verdicts: DataFrame) -> DataFrame:
-    """Replace ``evaluation`` with one row per scored ``metric``, with ``metric_pos`` and ``score``."""
+    """Replace ``evaluation`` with a row per scored ``metric``, its ``metric_pos`` and ``score``."""
     lines = F.posexplode(verdict_scores("evaluation")).alias("metric_pos", "metric", "score")
     parsed = verdicts.select("*", lines).drop("evaluation")
     return parsed.withColumn("metric_pos", F.col("metric_pos") + 1)
@@ -116,7 +115,7 @@ def win_rates(judged: DataFrame) -> DataFrame:
 
 
 def audit_verdicts(judged: DataFrame) -> DataFrame:
-    """The verdicts that break the requested format, with the ``fault`` and the ``missing`` metrics."""
+    """The verdicts that break the requested format, their ``fault`` and ``missing`` metrics."""
     expected = F.lit(list(METRICS))
     scores = F.col("scores")
     fault = (

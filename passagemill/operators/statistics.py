@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from passagemill.plans.scratch import materialize
 
 def repeated_question_spread(asks: DataFrame, judged: DataFrame) -> DataFrame:
     """How the Overall score varies per arm among asks of one question, where it has two or more."""
-    questions = valid_questions(asks).select("ask_id", canonical_question("question").alias("question"))
+    question = canonical_question("question").alias("question")
+    questions = valid_questions(asks).select("ask_id", question)
     scores = latest_answers(judged, overall_score("evaluation").alias("overall"))
     return (
         scores.join(questions, "ask_id")
@@ -100,9 +102,12 @@ def fit_judge_weights(judged: DataFrame) -> DataFrame:
     weights, rmse = [None] * len(terms), None
     if (solution := _eliminate(moments)) is not None:
         weights, rmse = map(float, solution[:-1]), math.sqrt(solution[-1] / n_verdicts)
-    rows = [(term, weight, n_verdicts, rmse) for term, weight in zip(terms, weights)]
+    rows = [
+        {"term": term, "weight": weight, "n_verdicts": n_verdicts, "rmse": rmse}
+        for term, weight in zip(terms, weights, strict=True)
+    ]
     schema = "term string, weight double, n_verdicts bigint, rmse double"
-    return judged.sparkSession.createDataFrame(rows, schema)
+    return judged.sparkSession.createDataFrame(pa.Table.from_pylist(rows), schema)
 
 
 def calibrate_context_benefit(candidates: DataFrame, judged: DataFrame) -> DataFrame:
@@ -116,7 +121,10 @@ def calibrate_context_benefit(candidates: DataFrame, judged: DataFrame) -> DataF
         .withColumn("win_share", F.col("n_wins") / F.col("n_asks"))
     )
     regression = IsotonicRegression(
-        featuresCol="top_score", labelCol="win_share", weightCol="n_asks", predictionCol="win_chance"
+        featuresCol="top_score",
+        labelCol="win_share",
+        weightCol="n_asks",
+        predictionCol="win_chance",
     )
     return regression.fit(outcomes).transform(outcomes).drop("win_share")
 

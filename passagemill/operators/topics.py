@@ -35,8 +35,8 @@ def fit_topic_encoder(
     @F.arrow_udf("array<int>")
     def to_terms(column: pa.Array) -> pa.Array:
         owners, hashes = WordHashes().of_texts(column.to_pylist())
-        offsets = np.searchsorted(owners, np.arange(len(column) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), (hashes % _TERMS).astype(np.int32))
+        offsets = np.searchsorted(owners, np.arange(len(column) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, (hashes % _TERMS).astype(np.int32))
 
     with TrainingSet(texts.select(to_terms("chunk").alias("terms"))) as data:
         idf = _inverse_frequencies(data)
@@ -68,9 +68,8 @@ def _amplify(data: TrainingSet, idf: np.ndarray, topics: np.ndarray) -> np.ndarr
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         term_idf, directions = shared()
         matrix = weigh_terms(len(batch), *_occurrences(batch), term_idf)
-        for sums, topic in zip(total, directions):
-            pull = matrix.dot(topic)[matrix.texts] * matrix.weights
-            sums += np.bincount(matrix.terms, pull, _TERMS)
+        for sums, products in zip(total, matrix.project(directions), strict=True):
+            sums += np.bincount(matrix.terms, products.take(matrix.texts) * matrix.weights, _TERMS)
 
     return data.add_up(add, topics.shape, np.float32)
 

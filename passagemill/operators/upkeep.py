@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from passagemill.defaults import CATEGORY, DIMENSION
 from passagemill.functions.json_values import digest
 from passagemill.functions.text import or_empty
-from passagemill.functions.vectors import is_finite
+from passagemill.functions.vectors import is_finite, vector_hash
 from passagemill.operators.corpus import chunk_papers, current_records, filter_category
 from passagemill.operators.points import flatten_points, with_faults
 from passagemill.plans.skew import lookup
@@ -77,10 +77,9 @@ def fingerprint_points(points: DataFrame) -> DataFrame:
 
     Copies have equal payload fields and equal vectors, where NaN equals NaN and -0 equals 0.
     """
-    # The hashes pass over null values, so the places of those are recorded beside them.
+    # The hash passes over null values, so the places of those are recorded beside it.
     gaps = F.when(~is_finite("vector"), F.transform("vector", F.isnull))
-    vector = F.struct(F.xxhash64("vector"), F.xxhash64(F.size("vector"), "vector"), gaps)
-    fingerprint = digest(*PAYLOAD_FIELDS, vector.alias("vector"))
+    fingerprint = digest(*PAYLOAD_FIELDS, vector_hash("vector").alias("vector"), gaps.alias("gaps"))
     return flatten_points(points).select("point_id", fingerprint.alias("fingerprint"))
 
 
@@ -100,9 +99,10 @@ def list_copies(survivors: DataFrame, removed: DataFrame) -> DataFrame:
     per copy and so suits groups of any size.
     """
     copies = removed.select(F.col("survivor").alias("point_id"), F.col("point_id").alias("copy"))
+    removed_ids = F.sort_array(F.collect_list("copy"))
     return (
         survivors.select("point_id")
         .unionByName(copies, allowMissingColumns=True)
         .groupBy("point_id")
-        .agg(F.count("*").alias("n_copies"), F.sort_array(F.collect_list("copy")).alias("removed_ids"))
+        .agg(F.count("*").alias("n_copies"), removed_ids.alias("removed_ids"))
     )

@@ -42,7 +42,8 @@ def sum_unit_vectors(rows: DataFrame, key: str, dim: int = DIMENSION) -> DataFra
 
 
 def _sums(key: str, keys: pa.Array, totals: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([keys, to_lists(totals), counts.astype(np.int64)], [key, "total", "n_points"])
+    columns = {key: keys, "total": to_lists(totals), "n_points": counts.astype(np.int64)}
+    return pa.record_batch(columns)
 
 
 def _add_equal_keys(batch: pa.RecordBatch, key: str, dim: int) -> pa.RecordBatch:

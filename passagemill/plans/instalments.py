@@ -11,13 +11,17 @@ from passagemill.plans.scratch import scratch_path
 _MOST_INSTALMENTS = 1024
 
 
-def instalments(rows: DataFrame, key: str, size: int | None) -> Iterator[DataFrame]:
+def instalments(
+    rows: DataFrame, key: str, size: int | None, at_most: float = math.inf
+) -> Iterator[DataFrame]:
     """Disjoint parts that together are all the rows, of about ``size`` rows each.
 
     Parts grow beyond ``size`` rather than become so many that starting them costs more than
-    they save. Without a size, the rows are one part and are not counted.
+    they save. Without a size, or if the known bound ``at_most`` fits it, the rows are one part
+    and are not counted.
     """
-    count = 1 if size is None else min(_MOST_INSTALMENTS, math.ceil(rows.count() / size))
+    fits = size is None or at_most <= size
+    count = 1 if fits else min(_MOST_INSTALMENTS, math.ceil(rows.count() / size))
     if count == 1:
         yield rows
     elif count > 1:

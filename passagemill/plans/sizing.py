@@ -15,12 +15,15 @@ T = TypeVar("T")
 BROADCAST_BYTES = "spark.passagemill.broadcastBytes"
 TILE_ROWS = "spark.passagemill.tileRows"
 WINDOW_ROWS = "spark.passagemill.windowRows"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 128 << 20, TILE_ROWS: 32_768, WINDOW_ROWS: 2_000_000}
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 128 << 20, TILE_ROWS: 65_536, WINDOW_ROWS: 2_000_000}
 
-# The room that one row of ids takes in a broadcast.
+# The room that one row of ids, and one value of a vector, take in a broadcast.
 _ID_ROW_BYTES = 128
+_VALUE_BYTES = 8
 
 _SMALLEST_TASK_BYTES = 128 << 10
+# Spark cuts files into splits of 4 MB or more, so half that per core leaves half the cores idle.
+_HALF_SPLIT_BYTES = 2 << 20
 _ROW_GROUP_BYTES = 128 << 20
 _SUMMARY_TASKS = 4096
 _SUMMARY_TASKS_PER_CORE = 4
@@ -31,6 +34,16 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism
+
+
+def vector_room(spark: SparkSession, dim: int) -> int:
+    """How many vectors of ``dim`` values may be broadcast."""
+    return size_limit(spark, BROADCAST_BYTES) // (_VALUE_BYTES * dim)
+
+
 def has_at_most(rows: DataFrame, count: int) -> bool:
     """Whether there are ``count`` rows or fewer. Reads no column and stops at the next row."""
     return rows.select().offset(count).isEmpty()
@@ -49,7 +62,7 @@ def collect_vectors_if_small(
 
     ``count`` is an upper bound on the rows, if the caller already has one.
     """
-    room = size_limit(rows.sparkSession, BROADCAST_BYTES) // (8 * dim)
+    room = vector_room(rows.sparkSession, dim)
     fits = has_at_most(rows, room) if count is None else count <= room
     return rows.where(F.size(vector) == dim).toArrow() if fits else None
 
@@ -67,19 +80,26 @@ def share(spark: SparkSession, value: T) -> Callable[[], T]:
     return shared
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before work that costs far more than a shuffle.
+def spread(rows: DataFrame, for_model: bool = False) -> DataFrame:
+    """Deal out an input that is too small to occupy the cores; return any other as it is.
 
-    A large input has enough row groups to fill the cluster and is returned as it is.
+    Running a model costs so much more than a shuffle that, ``for_model``, an input is also dealt
+    out if it has enough splits but perhaps too few row groups to fill them.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    cores = core_count(rows.sparkSession)
+    size = _input_bytes(rows)
     tasks = min(cores, math.ceil(size / _SMALLEST_TASK_BYTES))
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    enough = cores * (_ROW_GROUP_BYTES if for_model else _HALF_SPLIT_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < enough else rows
 
 
 def bound_tasks(rows: DataFrame) -> DataFrame:
     """Let each task read many splits, where every task emits a summary that must be merged."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(_SUMMARY_TASKS, _SUMMARY_TASKS_PER_CORE * cores))
+    per_cores = _SUMMARY_TASKS_PER_CORE * core_count(rows.sparkSession)
+    return rows.coalesce(max(_SUMMARY_TASKS, per_cores))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of all tables that the rows come from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))

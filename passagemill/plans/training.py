@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from passagemill.plans.sizing import BROADCAST_BYTES, bound_tasks, size_limit
 
+_MOST_COLLECTED_BYTES = 32 << 20
 _PIECE_VALUES = 1 << 16
 _PIECES = "start bigint, data binary"
 
@@ -52,7 +53,7 @@ class TrainingSet:
 
         result = np.zeros(shape, dtype)
         pieces = self.rows.mapInArrow(add_batches, _PIECES)
-        room = size_limit(self.rows.sparkSession, BROADCAST_BYTES)
+        room = min(_MOST_COLLECTED_BYTES, size_limit(self.rows.sparkSession, BROADCAST_BYTES))
         if self.rows.rdd.getNumPartitions() * result.nbytes > room:
             pieces = pieces.repartition("start").mapInArrow(add_pieces, _PIECES)
         for start, values in _sum_pieces(pieces.toArrow().to_batches(), dtype).items():
@@ -67,6 +68,6 @@ def _piece(start: int, values: np.ndarray) -> pa.RecordBatch:
 def _sum_pieces(batches: Iterable[pa.RecordBatch], dtype: type) -> dict[int, np.ndarray]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for start, data in zip(batch["start"].to_pylist(), batch["data"]):
+        for start, data in zip(batch["start"].to_pylist(), batch["data"], strict=True):
             sums[start] = sums.get(start, 0) + np.frombuffer(data.as_buffer(), dtype)
     return sums

@@ -37,8 +37,8 @@ def evaluate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole system in one run, from raw papers to each question's two Overall scores."""
     papers, questions = read_tables(spark, tables_dir, "papers", "questions")
-    run_dir = scratch_path(spark, "evaluation")
-    return evaluation.evaluate_corpus(spark, spread(papers), questions, run_dir, HashingEncoder(), Models())
+    run_dir, encoder = scratch_path(spark, "evaluation"), HashingEncoder()
+    return evaluation.evaluate_corpus(spark, spread(papers), questions, run_dir, encoder, Models())
 
 
 def evaluate_through_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def judge_answers_hosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _answer_logged_asks(spark: SparkSession, tables_dir: str, models: Models) -> DataFrame:
-    asks, candidates, points = read_tables(spark, tables_dir, "question_log", "search_hits", "points")
+    names = ("question_log", "search_hits", "points")
+    asks, candidates, points = read_tables(spark, tables_dir, *names)
     contexts = build_context(asks, retrieved_passages(candidates, points), "ask_id")
     prompts = expand_arms(contexts, models.template).select("ask_id", "arm", "prompt")
     return save_answers(prompts, models, scratch_path(spark, "answers"))

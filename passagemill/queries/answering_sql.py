@@ -57,6 +57,7 @@ select answer_id,
     (1 + 4 * len(list_intersect(said, known)) // nullif(len(said), 0))::int as overall,
     len(said) = 0 as failed
 from (
-    select answer_id, list_distinct({words("answer")}) as said, {words(cut("joined", 4000))} as known
+    select answer_id, list_distinct({words("answer")}) as said,
+        {words(cut("joined", 4000))} as known
     from ({DISTINCT_ANSWERS}) left join ({LOGGED_CONTEXTS}) using (ask_id)
 )"""

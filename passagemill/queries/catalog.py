@@ -2,8 +2,9 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from passagemill.queries import (
     answering,
@@ -19,14 +20,30 @@ from passagemill.queries import (
 )
 
 _INDEXING = (dump, corpus, embedding, collection, indexes)
-_SERVING = (search, contexts, answering, scores, streams)
+_SERVING = (search, contexts, answering, scores)
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules."""
+def batch_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries that read their tables once."""
+    return _public_functions(*_INDEXING, *_SERVING)
+
+
+def stream_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries that follow a table as it grows."""
+    return _public_functions(streams)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query, as a function of a session and a folder of tables."""
+    return {**batch_queries(), **stream_queries()}
+
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in (*_INDEXING, *_SERVING)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
     }

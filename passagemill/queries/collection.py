@@ -31,8 +31,9 @@ def index_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "collection")
     papers = spread(read_table(spark, tables_dir, "papers"))
     loading.index_corpus(spark, papers, path, HashingEncoder())
-    points = Collection.open(spark, path).points().select("*", "payload.*")
-    return points.select("point_id", "id", "title", "authors", "year", "chunk_idx", "chunk", "vector")
+    points = Collection.open(spark, path).points()
+    paper = ("payload.id", "payload.title", "payload.authors", "payload.year")
+    return points.select("point_id", *paper, "chunk_idx", "payload.chunk", "vector")
 
 
 def describe_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +64,8 @@ def reload_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the collection without its copies, and list the ids that each survivor replaces."""
-    target = _empty_collection(spark)
-    removed = maintenance.compact_collection(spread(read_table(spark, tables_dir, "points")), target)
+    points, target = spread(read_table(spark, tables_dir, "points")), _empty_collection(spark)
+    removed = maintenance.compact_collection(points, target)
     return upkeep.list_copies(target.points(), removed)
 
 
@@ -73,7 +74,8 @@ def export_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = scratch_path(spark, "export")
     maintenance.export_collection(spread(read_table(spark, tables_dir, "points")), output)
     values = F.from_json("line", f"point_id string, {schemas.EMBEDDED}", {"mode": "FAILFAST"})
-    records = jsonl.read_lines(spark, output).select(F.col("line").alias("record"), F.inline(F.array(values)))
+    lines = jsonl.read_lines(spark, output)
+    records = lines.select(F.col("line").alias("record"), F.inline(F.array(values)))
     return records.select("point_id", "record", *schemas.PAYLOAD_FIELDS, "embedding")
 
 

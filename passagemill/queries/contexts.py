@@ -34,7 +34,7 @@ def collect_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def context_cut_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The passages that are cited although a length limit kept some of their text from the model."""
+    """The passages that are cited although a length limit kept some of them from the model."""
     passages = hits.retrieved_passages(*read_tables(spark, tables_dir, "search_hits", "points"))
     return hits.cut_passages(passages, "ask_id")
 
@@ -66,5 +66,6 @@ def approx_frequent_questions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _asks_and_passages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    asks, candidates, points = read_tables(spark, tables_dir, "question_log", "search_hits", "points")
+    names = ("question_log", "search_hits", "points")
+    asks, candidates, points = read_tables(spark, tables_dir, *names)
     return asks, hits.retrieved_passages(candidates, points)

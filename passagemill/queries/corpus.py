@@ -37,7 +37,8 @@ def chunk_size_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_corpus_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one corpus per category, and show where substring matching takes extra papers."""
-    return split_by_category(read_table(spark, tables_dir, "papers"), scratch_path(spark, "corpora"))
+    papers = read_table(spark, tables_dir, "papers")
+    return split_by_category(papers, scratch_path(spark, "corpora"))
 
 
 def approx_chunk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passagemill import schemas
 from passagemill.jobs import ingest
-from passagemill.operators.dump import profile_keys
+from passagemill.operators.dump import dump_records, profile_keys
 from passagemill.plans.scratch import scratch_path
 from passagemill.plans.sizing import spread
 from passagemill.sources import jsonl
@@ -15,7 +15,7 @@ def filter_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default category's papers, selected from the dump's files and read back as saved."""
     output = scratch_path(spark, "filtered")
     ingest.filter_dump(spark, _dump_files(spark, tables_dir), output)
-    return jsonl.read_corpus(spark, output).drop("line")
+    return dump_records(jsonl.read_lines(spark, output)).drop("line")
 
 
 def chunk_dump(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def embed_chunks_neural(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .withColumn("encoder", F.lit(encoder.name))
     )
-    return write_table(with_embedding(spread(texts), "text", encoder), scratch_path(spark, "vectors"))
+    encoded = with_embedding(spread(texts), "text", encoder)
+    return write_table(encoded, scratch_path(spark, "vectors"))
 
 
 def pending_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:

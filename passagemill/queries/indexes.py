@@ -26,7 +26,8 @@ def build_ann_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def probe_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged ask's nearest points within its few nearest cells."""
     asks, cells = read_table(spark, tables_dir, "question_log"), _given_cells(spark, tables_dir)
-    return cell_search.probe_search(asks, cells.assign(_vectors(spark, tables_dir)), cells, "ask_id")
+    entries = cells.assign(_vectors(spark, tables_dir))
+    return cell_search.probe_search(spread(asks), entries, cells, "ask_id")
 
 
 def ann_recall_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +63,9 @@ def train_ann_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ann_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearly every logged ask's nearest points, through a learned and stored index."""
     asks, points = read_table(spark, tables_dir, "question_log"), _vectors(spark, tables_dir)
-    cells = Cells(clustering.train_cells(points))
-    return cell_search.ann_join(asks, _stored_index(points, cells).entries(), cells, "ask_id")
+    cells = Cells(clustering.train_cells(points, settled=clustering.ROUGHLY_SETTLED_SHARE))
+    entries = _stored_index(points, cells).entries()
+    return cell_search.ann_join(spread(asks), entries, cells, "ask_id")
 
 
 def related_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +75,8 @@ def related_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each point's stored code, a sixteenth of its vector's size, and what it decodes to."""
-    codec, codes = indexes.compress_vectors(_vectors(spark, tables_dir), scratch_path(spark, "codes"))
+    points = _vectors(spark, tables_dir)
+    codec, codes = indexes.compress_vectors(points, scratch_path(spark, "codes"))
     return decode_vectors(codes, codec).select("point_id", "code", "decoded", "squared_error")
 
 

@@ -101,7 +101,7 @@ def nearest(
     k: int = 7,
     ties: str = "point_id",
 ) -> str:
-    """Brute force: each query's key with the ``score``, ``ties`` and ``rank`` of its best points."""
+    """By brute force, each query's key with the ``score``, ``ties`` and ``rank`` of its hits."""
     return f"""
     from (
         select *, row_number() over (partition by {key} order by score desc, {ties})::int as rank
@@ -170,8 +170,12 @@ def scores(verdicts: str) -> str:
         select * exclude (line), regexp_extract(line, {pattern}, 1) as metric,
             regexp_extract(line, {pattern}, 2) as digit
         from (
-            select * exclude (lines), unnest(lines) as line, generate_subscripts(lines, 1) as line_at
-            from (select *, regexp_split_to_array(evaluation, '{LINE_BREAK}') as lines from ({verdicts}))
+            select * exclude (lines), unnest(lines) as line,
+                generate_subscripts(lines, 1) as line_at
+            from (
+                select *, regexp_split_to_array(evaluation, '{LINE_BREAK}') as lines
+                from ({verdicts})
+            )
         )
         where regexp_matches(line, {pattern})
     )

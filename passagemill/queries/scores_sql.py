@@ -88,7 +88,9 @@ select metric, count(*) as n_pairs, count(*) filter (lift > 0) as wins,
 from ({score_pairs(_SUCCESSFUL_ANSWERS)}) group by metric"""
 
 NESTED_RESULTS = f"""
-with latest as (select ask_id, arm, struct_pack(answer, evaluation) as result from ({LATEST_ANSWERS}))
+with latest as (
+    select ask_id, arm, struct_pack(answer, evaluation) as result from ({LATEST_ANSWERS})
+)
 select ask_id, question, bare.result as no_context, grounded.result as with_context
 from question_log
 left join (from latest where arm = 'no_context') bare using (ask_id)

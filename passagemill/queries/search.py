@@ -37,7 +37,7 @@ def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunk and encode long texts, and find the best passages for each benchmark text."""
     documents, items = read_tables(spark, tables_dir, "documents", "benchmark")
     encoder = HashingEncoder()
-    chunks = chunk_texts(spread(documents.select("doc_id", "text")), "text")
+    chunks = chunk_texts(spread(documents, for_model=True), "text")
     hits = nearest(
         with_embedding(items, "text", encoder, "query_vector"),
         with_embedding(chunks, "chunk", encoder, "vector"),

@@ -54,7 +54,9 @@ with best as (
     from (select question_id, {direction("query_vector")} as v from questions) q,
         (select point_id, payload, {direction("vector")} as v from points) p
     where payload.id <> '' and score is not null
-    qualify row_number() over (partition by question_id, payload.id order by score desc, point_id) = 1
+    qualify row_number() over (
+        partition by question_id, payload.id order by score desc, point_id
+    ) = 1
 )
 select question_id,
     row_number() over (partition by question_id order by score desc, point_id)::int as rank,

@@ -1,12 +1,14 @@
-"""Each streaming job run over a table's files until they are used up, and the table it leaves."""
+"""The streaming jobs, fed with the files that arrive in a table's folder.
+
+Each works through those files and returns the table that it keeps under ``table`` in the run's
+folder. Given the ``run`` of an earlier call, it goes on from where that one stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from passagemill import schemas
-from passagemill.jobs.calls import Models
-from passagemill.jobs.loading import copy_points
+from passagemill.jobs.configured import configured_encoder, configured_models
 from passagemill.jobs.retriever import Retriever
-from passagemill.models.encoders import HashingEncoder
 from passagemill.plans.scratch import scratch_path
 from passagemill.plans.sizing import spread
 from passagemill.sources.collection import create_collection
@@ -15,83 +17,101 @@ from passagemill.streaming import ingest, monitoring, serving
 from passagemill.streaming.runner import Run
 
 
-def stream_chunk_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_chunk_dump(spark: SparkSession, tables_dir: str, run: Run | None = None) -> DataFrame:
     """The default category's passages, appended as dump lines arrive."""
-    lines, output = stream_table(spark, tables_dir, "dump_lines"), scratch_path(spark, "chunks")
-    ingest.chunk_dump_stream(lines, output, _run(spark)).awaitTermination()
+    run, output = _run_and_output(spark, run)
+    lines = stream_table(spark, tables_dir, "dump_lines")
+    ingest.chunk_dump_stream(lines, output, run).awaitTermination()
     chunks = spark.read.schema(f"line_no bigint, {schemas.NUMBERED_CHUNK}").parquet(output)
     return chunks.select("line_no", "chunk_idx", *schemas.PAYLOAD_FIELDS)
 
 
-def stream_index_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_index_papers(spark: SparkSession, tables_dir: str, run: Run | None = None) -> DataFrame:
     """A collection that holds the passages of each paper's newest revision."""
-    papers, encoder = stream_table(spark, tables_dir, "papers"), HashingEncoder()
-    collection = create_collection(spark, scratch_path(spark, "collection"), encoder.dim, encoder.name)
-    ingest.index_papers_stream(papers, collection, encoder, _run(spark)).awaitTermination()
+    run, output = _run_and_output(spark, run)
+    papers, encoder = stream_table(spark, tables_dir, "papers"), configured_encoder(spark)
+    collection = create_collection(spark, output, encoder.dim, encoder.name)
+    ingest.index_papers_stream(papers, collection, encoder, run).awaitTermination()
     points = collection.points().select("chunk_idx", "payload.*")
     return points.select("id", "chunk_idx", "title", "year", "chunk")
 
 
-def stream_upsert_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_upsert_points(spark: SparkSession, tables_dir: str, run: Run | None = None) -> DataFrame:
     """A stored copy of the collection after a stream of late and repeated writes."""
+    run, output = _run_and_output(spark, run)
+    collection = create_collection(spark, output)
+    if not collection.table.exists():
+        collection.restore(spread(read_table(spark, tables_dir, "points")))
     writes = stream_table(spark, tables_dir, "point_writes")
-    collection = copy_points(read_table(spark, tables_dir, "points"), scratch_path(spark, "collection"))
-    ingest.upsert_points_stream(writes, collection, _run(spark)).awaitTermination()
+    ingest.upsert_points_stream(writes, collection, run).awaitTermination()
     return collection.points().select("point_id", "vector", "payload.*", "write_id")
 
 
-def stream_answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_answer_questions(
+    spark: SparkSession, tables_dir: str, run: Run | None = None
+) -> DataFrame:
     """One grounded answer for each question of a stream."""
+    run, output = _run_and_output(spark, run)
     asks = stream_table(spark, tables_dir, "question_log")
     retriever = Retriever(spread(read_table(spark, tables_dir, "points")))
-    answers = serving.answers_table(spark, scratch_path(spark, "answers"))
-    stream = serving.answer_questions_stream(asks, retriever, Models(), answers, _run(spark))
-    stream.awaitTermination()
+    models, answers = configured_models(spark), serving.answers_table(spark, output)
+    serving.answer_questions_stream(asks, retriever, models, answers, run).awaitTermination()
     return answers.read()
 
 
-def stream_standing_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_standing_questions(
+    spark: SparkSession, tables_dir: str, run: Run | None = None
+) -> DataFrame:
     """Each standing question's best passages among the points that have streamed in."""
+    run, output = _run_and_output(spark, run)
     points = stream_table(spark, tables_dir, "points")
     questions = read_table(spark, tables_dir, "questions")
-    best = serving.best_passages_table(spark, scratch_path(spark, "best-passages"))
-    serving.standing_questions_stream(points, questions, best, _run(spark)).awaitTermination()
+    best = serving.best_passages_table(spark, output)
+    serving.standing_questions_stream(points, questions, best, run).awaitTermination()
     return best.read()
 
 
-def stream_pair_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_pair_verdicts(spark: SparkSession, tables_dir: str, run: Run | None = None) -> DataFrame:
     """Each ask's current winner, from verdicts that arrive one arm at a time."""
-    pairs = monitoring.pairs_table(spark, scratch_path(spark, "pairs"))
-    monitoring.pair_verdicts_stream(_judged(spark, tables_dir), pairs, _run(spark)).awaitTermination()
+    run, output = _run_and_output(spark, run)
+    judged = stream_table(spark, tables_dir, "judged_answers")
+    pairs = monitoring.pairs_table(spark, output)
+    monitoring.pair_verdicts_stream(judged, pairs, run).awaitTermination()
     return pairs.read()
 
 
-def stream_daily_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_scores(spark: SparkSession, tables_dir: str, run: Run | None = None) -> DataFrame:
     """Each arm's mean score per metric and day."""
-    daily = monitoring.daily_scores_table(spark, scratch_path(spark, "daily-scores"))
-    monitoring.daily_scores_stream(_judged(spark, tables_dir), daily, _run(spark)).awaitTermination()
+    run, output = _run_and_output(spark, run)
+    judged = stream_table(spark, tables_dir, "judged_answers")
+    daily = monitoring.daily_scores_table(spark, output)
+    monitoring.daily_scores_stream(judged, daily, run).awaitTermination()
     return daily.read()
 
 
-def stream_failure_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_failure_bursts(
+    spark: SparkSession, tables_dir: str, run: Run | None = None
+) -> DataFrame:
     """Model outages, seen as bursts of failed answer or judge calls."""
-    judged = _judged(spark, tables_dir)
-    bursts = monitoring.bursts_table(spark, scratch_path(spark, "bursts"))
-    monitoring.failure_bursts_stream(judged, bursts, _run(spark)).awaitTermination()
+    run, output = _run_and_output(spark, run)
+    judged = stream_table(spark, tables_dir, "judged_answers")
+    bursts = monitoring.bursts_table(spark, output)
+    monitoring.failure_bursts_stream(judged, bursts, run).awaitTermination()
     return bursts.read()
 
 
-def stream_unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_unanswered_questions(
+    spark: SparkSession, tables_dir: str, run: Run | None = None
+) -> DataFrame:
     """The asks and arms that got no good answer within ten minutes."""
-    asks, judged = stream_table(spark, tables_dir, "question_log"), _judged(spark, tables_dir)
-    flagged = monitoring.unanswered_table(spark, scratch_path(spark, "unanswered"))
-    monitoring.unanswered_questions_stream(asks, judged, flagged, _run(spark)).awaitTermination()
+    run, output = _run_and_output(spark, run)
+    asks = stream_table(spark, tables_dir, "question_log")
+    judged = stream_table(spark, tables_dir, "judged_answers")
+    flagged = monitoring.unanswered_table(spark, output)
+    monitoring.unanswered_questions_stream(asks, judged, flagged, run).awaitTermination()
     return flagged.read()
 
 
-def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "judged_answers")
-
-
-def _run(spark: SparkSession) -> Run:
-    return Run(scratch_path(spark, "stream"))
+def _run_and_output(spark: SparkSession, run: Run | None) -> tuple[Run, str]:
+    run = run or Run(scratch_path(spark, "stream"))
+    return run, f"{run.folder}/table"

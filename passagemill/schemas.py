@@ -11,5 +11,25 @@ EMBEDDED = f"{CHUNK}, embedding array<float>"
 POINT = f"point_id string, vector array<float>, payload struct<{CHUNK}>"
 POINT_WRITE = f"write_id bigint, {POINT}, sent_at timestamp"
 
-ARM_RESULT = "struct<answer string, evaluation string>"
-RESULT = f"question string, no_context {ARM_RESULT}, with_context {ARM_RESULT}"
+_QUESTION = "question string, query_vector array<float>"
+
+# The tables that the queries read, by name.
+TABLES = {
+    "dump_lines": "line_no bigint, line string",
+    "papers": PAPER,
+    "chunks": CHUNK,
+    "embedded_chunks": f"line_no bigint, {EMBEDDED}",
+    "points": POINT,
+    "point_writes": POINT_WRITE,
+    "index_cells": "cell_id bigint, centre array<float>",
+    "questions": f"question_id bigint, {_QUESTION}",
+    "question_log": f"ask_id bigint, asked_at timestamp, {_QUESTION}",
+    "search_hits": "ask_id bigint, shard int, point_id string, score double",
+    "judged_answers": (
+        "answer_id bigint, ask_id bigint, arm string, answer_model string, "
+        "answer string, evaluation string, judged_at timestamp"
+    ),
+    "report_files": "report_id bigint, saved_at timestamp, body string",
+    "documents": "doc_id bigint, text string",
+    "benchmark": "item_id bigint, text string",
+}

@@ -2,7 +2,11 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Data files, markers, checksums and partition folders, as Spark's writers name them.
@@ -44,15 +48,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"Could not create {path}")
+    _rename(spark, draft, path)
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:
@@ -65,24 +68,43 @@ def read_small_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Fail unless the folder is absent or holds only what an earlier write left there."""
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Gives an unused path to write to, whose content ends up at ``folder``.
+
+    Earlier output stays readable until the new one is whole. It is then kept beside it as
+    ``_NAME.TIME.replaced``, never deleted. A folder that holds anything else is refused.
+    """
+    if not exists(spark, folder):
+        yield folder
+        return
     foreign = [name for name in list_names(spark, folder) if not _WRITER_OUTPUT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"Will not replace {folder}: {foreign[0]} is no job's output")
+    parent, _, name = _qualified(spark, folder).rpartition("/")
+    beside = f"{parent}/_{name}.{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    yield f"{beside}.draft"
+    _rename(spark, folder, f"{beside}.replaced")
+    _rename(spark, f"{beside}.draft", folder)
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
-    """Fail if replacing ``output`` would destroy ``source``."""
+    """Fail if replacing ``output`` would take ``source`` with it."""
+    if f"{_qualified(spark, source)}/".startswith(f"{_qualified(spark, output)}/"):
+        raise ValueError(f"The output {output} must not contain the input {source}")
 
-    def qualified(path: str) -> str:
-        system, location = _locate(spark, path)
-        return system.makeQualified(location).toString().rstrip("/") + "/"
 
-    if qualified(source).startswith(qualified(output)):
-        raise ValueError(f"The output {output} must not contain the input {source}")
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,14 +1,16 @@
 """JSON Lines files: raw dumps, chunks and embedded records."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagemill import schemas
-from passagemill.functions.json_values import encode_record
+from passagemill.functions.json_values import encode_embedded_record, encode_record
 from passagemill.operators.dump import dump_records, well_typed_papers
 from passagemill.plans.counting import RowCounts
-from passagemill.sources.files import require_replaceable
+from passagemill.sources.files import replacing
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -16,9 +18,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Every JSON object of a dump, as ``operators.dump.dump_records`` gives it."""
-    return dump_records(read_lines(spark, path))
+def read_corpus(
+    spark: SparkSession, path: str, schema: str | StructType | None = None
+) -> DataFrame:
+    """A dump's JSON objects as a table of the given schema, or of an inferred one with every key.
+
+    Inference costs a pass of its own. A value that does not suit its column becomes null.
+    """
+    schema = schema or spark.read.json(path, mode="DROPMALFORMED").schema
+    objects = dump_records(read_lines(spark, path))
+    return objects.select(F.inline(F.array(F.from_json("line", schema))))
 
 
 def read_papers_lenient(spark: SparkSession, path: str) -> DataFrame:
@@ -38,13 +47,18 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 
 def read_embedded(spark: SparkSession, path: str) -> DataFrame:
     """Embedded passages. Those without a ``line_no`` of their own are numbered as they are read."""
-    records = read_jsonl(spark, path, f"line_no bigint, {schemas.EMBEDDED}")
+    records = read_jsonl(spark, path, schemas.TABLES["embedded_chunks"])
     return records.withColumn("line_no", F.coalesce("line_no", F.monotonically_increasing_id()))
 
 
 def encode_records(rows: DataFrame) -> DataFrame:
     """Each row as one ``line`` of JSON, with nulls written out."""
-    return rows.select(encode_record("*").alias("line"))
+    *fields, (last, last_type) = rows.dtypes
+    if fields and (last, last_type) == ("embedding", "array<float>"):
+        line = encode_embedded_record(*rows.columns)
+    else:
+        line = encode_record("*")
+    return rows.select(line.alias("line"))
 
 
 def write_lines(lines: DataFrame, path: str, replace: bool = False) -> int:
@@ -53,11 +67,9 @@ def write_lines(lines: DataFrame, path: str, replace: bool = False) -> int:
     If the folder exists, the write fails and changes nothing, unless ``replace`` is set and the
     folder is the output of an earlier write.
     """
-    if replace:
-        require_replaceable(lines.sparkSession, path)
     counts = RowCounts()
-    writer = counts.watch(lines.select("line"), "lines").write
-    writer.mode("overwrite" if replace else "errorifexists").text(path)
+    with replacing(lines.sparkSession, path) if replace else nullcontext(path) as folder:
+        counts.watch(lines.select("line"), "lines").write.text(folder)
     return counts.result()["lines"]
 
 

@@ -128,7 +128,7 @@ class KeyedTable:
         schema = self._stored_schema().add("version", "long")
         folders = [self._folder(version.number) for version in versions if version.rows]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.range(0).select().to(schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _stored_schema(self) -> StructType:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ def load_questions(spark: SparkSession, source: DataFrame | str | Sequence[str])
     if isinstance(source, DataFrame):
         return source
     texts = [source] if isinstance(source, str) else source
-    return spark.createDataFrame(list(enumerate(texts, 1)), "question_id bigint, question string")
+    numbers = pa.array(range(1, len(texts) + 1), pa.int64())
+    questions = {"question_id": numbers, "question": pa.array(texts, pa.string())}
+    return spark.createDataFrame(pa.table(questions))
 
 
 def write_report(results: DataFrame, path: str, key: str = "question_id") -> DataFrame:

@@ -4,14 +4,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from passagemill.sources.files import require_replaceable
+from passagemill.schemas import TABLES
+from passagemill.sources.files import replacing
 
 _BYTES_PER_TRIGGER = 64 << 30
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table stored as ``name.parquet``, a file or a folder, in ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -21,17 +22,15 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its files, in batches of bounded size."""
-    schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_TRIGGER)
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _BYTES_PER_TRIGGER)
     # A stream cannot be pointed at a single file, but it takes a pattern that matches one.
     return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Save the rows in place of earlier output and return them as read back."""
-    require_replaceable(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    with replacing(rows.sparkSession, path) as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

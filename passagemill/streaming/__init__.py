@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each takes a streaming DataFrame and a checkpoint folder and returns the started query. None sets
-a watermark: a row counts however late it is, and the stored result depends on neither arrival
-order nor batch boundaries. Every sink is idempotent, so replaying a batch after a stop is safe.
+Each takes a streaming DataFrame and a ``Run`` and returns the started query. By default a row
+counts however late it is, and the stored result depends on neither arrival order nor batch
+boundaries. Every sink is idempotent, so replaying a batch after a stop is safe.
 """

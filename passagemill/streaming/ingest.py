@@ -7,7 +7,7 @@ from passagemill.defaults import CATEGORY
 from passagemill.jobs.maintenance import replace_papers, upsert_points
 from passagemill.models.encoders import Encoder
 from passagemill.operators.corpus import chunk_papers, current_records, filter_category
-from passagemill.operators.dump import well_typed_papers
+from passagemill.operators.dump import lines_that_may_name, well_typed_papers
 from passagemill.sources.collection import Collection
 from passagemill.streaming.runner import Run
 
@@ -19,7 +19,7 @@ def chunk_dump_stream(
 
     Columns other than ``line`` are carried over to each passage.
     """
-    papers = filter_category(well_typed_papers(lines), category)
+    papers = filter_category(well_typed_papers(lines_that_may_name(lines, category)), category)
     chunks = chunk_papers(papers, keep=lines.drop("line").columns)
     return run.writer(chunks).format("parquet").start(output)
 

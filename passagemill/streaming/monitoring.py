@@ -64,10 +64,11 @@ def daily_scores_table(spark: SparkSession, path: str) -> KeyedTable:
 def daily_scores_stream(judged: DataFrame, daily: KeyedTable, run: Run) -> StreamingQuery:
     """Keep the mean score per UTC day, arm and metric, counting each answer once."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("judged_at") / _SECONDS_PER_DAY).cast("int"))
+    scores = verdict_scores("evaluation").alias("scores")
+    verdicts = judged.select("answer_id", "judged_at", "arm", scores)
     figures = (
-        judged.select("answer_id", day.alias("day"), "arm", verdict_scores("evaluation").alias("scores"))
-        .dropDuplicates(["answer_id"])
-        .select("day", "arm", F.explode("scores").alias("metric", "score"))
+        run.drop_repeats(verdicts, ["answer_id"], "judged_at")
+        .select(day.alias("day"), "arm", F.explode("scores").alias("metric", "score"))
         .groupBy("day", "arm", "metric")
         .agg(F.count("*").alias("n_scores"), F.avg("score").alias("mean_score"))
     )
@@ -76,7 +77,10 @@ def daily_scores_stream(judged: DataFrame, daily: KeyedTable, run: Run) -> Strea
 
 def bursts_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``failure_bursts_stream`` keeps."""
-    schema = "answer_model string, stage string, first_at timestamp, last_at timestamp, n_failures bigint"
+    schema = (
+        "answer_model string, stage string, "
+        "first_at timestamp, last_at timestamp, n_failures bigint"
+    )
     return KeyedTable(spark, path, schema, ["answer_model", "stage", "first_at"])
 
 
@@ -89,10 +93,12 @@ def failure_bursts_stream(
     They are counted per time slot of one gap instead: a slot's failures surely share a burst, and
     the slots, a few dozen a day, are cheap to chain again when a late row arrives.
     """
-    stages = F.array(F.when(answer_failed("answer"), "answer"), F.when(verdict_failed("evaluation"), "judge"))
+    answer_stage = F.when(answer_failed("answer"), "answer")
+    judge_stage = F.when(verdict_failed("evaluation"), "judge")
+    stage = F.explode(F.array_compact(F.array(answer_stage, judge_stage))).alias("stage")
+    failures = judged.select("answer_id", "answer_model", "judged_at", stage)
     slots = (
-        judged.select("answer_id", "answer_model", "judged_at", F.explode(F.array_compact(stages)).alias("stage"))
-        .dropDuplicates(["answer_id", "stage"])
+        run.drop_repeats(failures, ["answer_id", "stage"], "judged_at")
         .groupBy("answer_model", "stage", F.window("judged_at", f"{gap_minutes} minutes"))
         .agg(
             F.min("judged_at").alias("first_at"),
@@ -116,11 +122,12 @@ def unanswered_questions_stream(
     """Keep the asks and arms that have no successful answer within ``within_minutes`` of the ask.
 
     An ask is flagged when it arrives and cleared when a timely answer does. An answer may come
-    first, so the times of all good answers are kept in a table beside the checkpoint.
+    first, so the times of all good answers are kept in a table in the run's folder.
     """
     patience = within_minutes * _MICROS_PER_MINUTE
     schema = "ask_id bigint, arm string, answered bigint"
-    seen = KeyedTable(asks.sparkSession, f"{run.checkpoint}/answers", schema, [*_ASK_AND_ARM, "answered"])
+    key = [*_ASK_AND_ARM, "answered"]
+    seen = KeyedTable(asks.sparkSession, f"{run.folder}/answers", schema, key)
 
     def served(waiting: DataFrame, answers: DataFrame) -> DataFrame:
         delay = F.col("answered") - F.unix_micros("asked_at")

@@ -1,6 +1,6 @@
 """How the streaming jobs are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,19 +9,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 @dataclass(frozen=True)
 class Run:
-    """Where a stream keeps its progress, and when it looks for new rows.
+    """The ``folder`` in which a stream keeps its progress, and when it looks for new rows.
 
     With an ``interval`` such as '1 minute' it runs until stopped. Without one it works through
     what has arrived and ends, which suits a scheduled job.
+
+    A stream that must notice repeated deliveries remembers every id. With a ``max_lateness`` such
+    as '7 days' it forgets older ids, at the price of dropping rows that come later than that.
     """
 
-    checkpoint: str
+    folder: str
     interval: str | None = None
+    max_lateness: str | None = None
 
     def writer(self, stream: DataFrame, mode: str = "append") -> DataStreamWriter:
         """A writer for the stream that only lacks its sink."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.outputMode(mode).trigger(**trigger)
 
     def for_each_batch(
@@ -29,3 +33,10 @@ class Run:
     ) -> StreamingQuery:
         """Start the stream with an idempotent batch function as its sink."""
         return self.writer(stream, mode).foreachBatch(lambda batch, _: handle(batch)).start()
+
+    def drop_repeats(self, stream: DataFrame, key: Sequence[str], event_time: str) -> DataFrame:
+        """The first delivery of each ``key``."""
+        if self.max_lateness is None:
+            return stream.dropDuplicates(list(key))
+        bounded = stream.withWatermark(event_time, self.max_lateness)
+        return bounded.dropDuplicates([*key, event_time])

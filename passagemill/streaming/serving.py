@@ -10,7 +10,6 @@ from passagemill.jobs.calls import Models
 from passagemill.jobs.retriever import Retriever
 from passagemill.operators.embedding import valid_questions
 from passagemill.operators.hits import rank_hits, with_context
-from passagemill.operators.inference import generate_answers
 from passagemill.operators.retrieval import knn_join
 from passagemill.sources.keyed_table import KeyedTable
 from passagemill.streaming.runner import Run

@@ -40,7 +40,7 @@ def evaluate(spark, function, values: list, data_type: str = "string") -> list:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows
     ordered = (sorted(table.to_pylist(), key=_sort_key) for table in (actual, expected))
-    for got, wanted in zip(*ordered):
+    for got, wanted in zip(*ordered, strict=True):
         for name, value in wanted.items():
             if isinstance(value, float) and got[name] is not None:
                 assert math.isclose(got[name], value, abs_tol=1e-9), (name, got, wanted)

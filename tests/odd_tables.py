@@ -83,7 +83,9 @@ class OddRows:
         self._passages = [self._passage() for _ in range(40)]
 
     def dump_lines(self):
-        records = [{**self._paper(), self._pick(["Id", "é"]): self._pick([1.5, None])} for _ in range(50)]
+        records = [
+            {**self._paper(), self._pick(["Id", "é"]): self._pick([1.5, None])} for _ in range(50)
+        ]
         for record in records[:30]:
             record[self._pick(PAPER_FIELDS)] = self._pick(WRONG_VALUES)
             record.pop(self._pick(PAPER_FIELDS))
@@ -99,7 +101,8 @@ class OddRows:
 
     def embedded_chunks(self):
         vectors = [None, [], self._hot_vector, *(self._vector(None) for _ in range(60))]
-        return [(2 * n, *self._mostly_first(self._passages), v) for n, v in enumerate(vectors)][::-1]
+        rows = [(2 * n, *self._mostly_first(self._passages), v) for n, v in enumerate(vectors)]
+        return rows[::-1]
 
     def points(self):
         rows = [(f"p{n}", self._vector(), self._payload()) for n in range(110)]
@@ -111,23 +114,27 @@ class OddRows:
             (n, self._mostly_first(ids), self._vector(None), self._payload(), self._moment(3))
             for n in self._random.sample(range(70), 70)
         ]
-        zeroed = [(70 + n, key, BAD_VECTORS[2], None, START) for n, key in enumerate(["p1", "bad0"])]
+        zero = [0.0] * DIMENSION
+        zeroed = [(70, "p1", zero, None, START), (71, "bad0", zero, None, START)]
         return rows + rows[:10] + zeroed
 
     def index_cells(self):
-        centres = [*self._topics, self._topics[0], *(self._noise(4) for _ in range(4)), *BAD_VECTORS]
+        far_off = [self._noise(4) for _ in range(4)]
+        centres = [*self._topics, self._topics[0], *far_off, *BAD_VECTORS]
         return [(40 - 7 * n, centre) for n, centre in enumerate(centres)]
 
     def questions(self):
-        return [(0, "first", None)] + [(n, self._question(), self._vector(None)) for n in range(1, 30)]
+        later = [(n, self._question(), self._vector(None)) for n in range(1, 30)]
+        return [(0, "first", None), *later]
 
     def question_log(self):
         return [(n, self._moment(4), self._question(), self._vector(None)) for n in range(40)]
 
     def search_hits(self):
         asks, points = range(5, 44), [f"p{n}" for n in range(120)]
+        scores = [step / 20 for step in range(-3, 20)]
         return [
-            (self._mostly_first(asks), n % 2, self._mostly_first(points), self._pick(range(-3, 20)) / 20)
+            (self._mostly_first(asks), n % 2, self._mostly_first(points), self._pick(scores))
             for n in range(700)
         ]
 
@@ -148,7 +155,9 @@ class OddRows:
 
     def report_files(self):
         def result():
-            arms = {arm: self._pick([{"evaluation": self._verdict()}] * 9 + [7, {}]) for arm in ARMS}
+            arms = {
+                arm: self._pick([{"evaluation": self._verdict()}] * 9 + [7, {}]) for arm in ARMS
+            }
             whole = {"question": self._pick(["same", "same", "Same", "", None, 7]), **arms}
             return self._pick([whole] * 9 + [None, [whole], json.dumps(whole)])
 
@@ -173,7 +182,7 @@ class OddRows:
         return [float(self._random.randint(-reach, reach)) for _ in range(DIMENSION)]
 
     def _vector(self, *other_faults):
-        near_topic = [a + b for a, b in zip(self._pick(self._topics), self._noise(5))]
+        near_topic = [a + b for a, b in zip(self._pick(self._topics), self._noise(5), strict=True)]
         faulty = self._pick([*BAD_VECTORS, *other_faults])
         scaled = [4 * value for value in self._hot_vector]
         return self._pick([near_topic] * 7 + [self._hot_vector] * 4 + [scaled, faulty, faulty])
@@ -187,11 +196,13 @@ class OddRows:
         return self._pick([text] * 10 + ["", None])
 
     def _question(self):
-        return self._pick([self._sentence()] * 5 + ["Why trees?", " why\tTREES? ", "???", " ", None])
+        odd = ["Why trees?", " why\tTREES? ", "???", " ", None]
+        return self._pick([self._sentence()] * 5 + odd)
 
     def _verdict(self):
         lines = [f"- {metric}: {self._random.randint(1, 5)}/5  " for metric in METRICS]
-        lines = lines[: self._pick([5, 5, 5, 4])] + self._random.sample(ODD_SCORE_LINES, self._pick([0, 1, 2]))
+        lines = lines[: self._pick([5, 5, 5, 4])]
+        lines += self._random.sample(ODD_SCORE_LINES, self._pick([0, 1, 2]))
         text = self._pick(["\n", "\n", "\r\n", "\x1c", "\x85", LINE_SEPARATOR, "\x1f"]).join(lines)
         return self._pick([text] * 12 + [None, "", "No scores.", "Evaluation error:\ntimeout"])
 
@@ -201,7 +212,8 @@ class OddRows:
     def _paper(self):
         names = [self._pick([self._sentence(), self._sentence(), "", None]) for _ in range(2)]
         values = (self._paper_id(), names[0], self._abstract(), names[1])
-        return dict(zip(PAPER_FIELDS, (*values, self._pick(CATEGORIES), self._pick(DATES))))
+        values += (self._pick(CATEGORIES), self._pick(DATES))
+        return dict(zip(PAPER_FIELDS, values, strict=True))
 
     def _passage(self):
         long = "😀 proof " * self._pick([150, 250, 500])
@@ -210,7 +222,8 @@ class OddRows:
         return (self._paper_id(), *names, self._pick(YEARS), chunk)
 
     def _payload(self):
-        return self._pick([dict(zip(PAYLOAD_FIELDS, self._pick(self._passages[10:])))] * 12 + [None])
+        payload = dict(zip(PAYLOAD_FIELDS, self._pick(self._passages[10:]), strict=True))
+        return self._pick([payload] * 12 + [None])
 
 
 def to_table(name: str, rows: list[tuple]) -> pa.Table:

@@ -1,9 +1,12 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from passagemill.cli import main
 from passagemill.jobs import configured
+from passagemill.queries.catalog import all_queries
+from tests.odd_tables import to_table
 
 QUESTION = "Why do deep trees overfit?"
 # Made-up papers.
@@ -17,7 +20,9 @@ ABSTRACTS = [
 def run(spark, capsys, configure, tmp_path):
     """Runs a command in which '@name' is a path in the test's folder; gives the printed rows."""
     configure({configured.ENCODER: "hashing"})
-    papers = [{"id": n, "categories": "cs.AI", "abstract": text} for n, text in enumerate(ABSTRACTS)]
+    papers = [
+        {"id": n, "categories": "cs.AI", "abstract": text} for n, text in enumerate(ABSTRACTS)
+    ]
     (tmp_path / "dump").write_text("\n".join([*map(json.dumps, papers), '{"categories": "math"}']))
 
     def run_command(command, *texts):
@@ -29,6 +34,7 @@ def run(spark, capsys, configure, tmp_path):
 
 def test_the_stages_one_by_one_from_dump_to_report(run):
     assert run("filter @dump @filtered") == [{"papers": 2}]
+    assert run("convert @dump @table --only math") == [{"papers": 1}]
     assert run("chunk @filtered @chunks") == [{"chunks": 2}]
     assert run("embed @chunks @embedded") == [{"chunks": 2, "batches": 1, "embeddings": 2}]
     assert run("load @embedded @papers") == run("load @embedded @papers")
@@ -37,7 +43,8 @@ def test_the_stages_one_by_one_from_dump_to_report(run):
     assert run("reload @backup @papers") == [{"action": "present", "count": 2}]
     assert run("describe @papers")[0]["n_points"] == 2
     assert run("ask @papers", QUESTION)[0]["with_context"]["answer"] == ABSTRACTS[0]
-    assert run("evaluate @papers @report --question Agents? --question", QUESTION) == [{"results": 2}]
+    [counts] = run("evaluate @papers @report --question Agents? --question", QUESTION)
+    assert counts == {"results": 2}
 
 
 def test_searching_a_learned_index_with_a_learned_encoder(run):
@@ -46,9 +53,24 @@ def test_searching_a_learned_index_with_a_learned_encoder(run):
     run("fit-encoder @chunks @encoder")
     assert run("reembed @papers @moved --encoder fitted:@encoder") == [{"points": 2}]
     assert run("train-index @moved @index") == [{"indexed": 2, "left_out": 0}]
+    assert run("sync-index @moved @index") == [{"assigned": 0, "removed": 0}]
     hits = run("search --encoder fitted:@encoder --index @index --probes 1 @moved", QUESTION)
     assert [hit["chunk"] for hit in hits] == ABSTRACTS[:1]
 
 
 def test_a_named_query_saves_its_result(run, data_dir):
     assert run(f"query stage_counts {data_dir}/sf0.001 @counts") == [{"rows": 6}]
+
+
+def test_a_stream_goes_on_from_its_last_run(run, tmp_path):
+    (tmp_path / "dump_lines.parquet").mkdir()
+    for number, line in enumerate((tmp_path / "dump").read_text().splitlines()[:2], 1):
+        arrival = tmp_path / "dump_lines.parquet" / f"{number}.parquet"
+        pq.write_table(to_table("dump_lines", [(number, line)]), arrival)
+        assert run("stream stream_chunk_dump @ @run") == [{"rows": number}]
+
+
+def test_the_list_gives_every_query_a_purpose(capsys):
+    main(["list"])
+    purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert purposes.keys() == all_queries().keys() and all(purposes.values())

@@ -37,7 +37,10 @@ def points_of(spark, **vectors):
 
 
 def writes_of(spark, *writes):
-    rows = [(n, key, vector, None, datetime(2025, 3, day, tzinfo=UTC)) for n, key, vector, day in writes]
+    rows = [
+        (write_id, point_id, vector, None, datetime(2025, 3, day, tzinfo=UTC))
+        for write_id, point_id, vector, day in writes
+    ]
     return spark.createDataFrame(rows, schemas.POINT_WRITE)
 
 
@@ -52,7 +55,8 @@ def test_loading_creates_the_collection_once_and_keeps_its_points(spark, tmp_pat
 
 
 @pytest.mark.parametrize(
-    ("embedding", "reason"), [(None, "missing_field"), ([1], "wrong_dimension"), ([1, None], "not_finite")]
+    ("embedding", "reason"),
+    [(None, "missing_field"), ([1], "wrong_dimension"), ([1, None], "not_finite")],
 )
 def test_a_strict_load_stops_before_any_write(spark, tmp_path, path, embedding, reason):
     with pytest.raises(ValueError, match=reason):
@@ -62,10 +66,10 @@ def test_a_strict_load_stops_before_any_write(spark, tmp_path, path, embedding,
 
 def test_a_lenient_load_sets_aside_what_does_not_suit_the_collection(spark, tmp_path, path):
     create_collection(spark, path, dim=3)
-    rejects = str(tmp_path / "rejects")
-    counts = loading.load_collection(spark, write_records(tmp_path, [1, 0], [1, 2, 3]), path, rejects)
-    assert counts == {"points": 1, "rejected": 1}
-    assert rows_of(spark.read.json(rejects).select("embedding", "reason")) == [([1, 0], "wrong_dimension")]
+    source, rejects = write_records(tmp_path, [1, 0], [1, 2, 3]), str(tmp_path / "rejects")
+    assert loading.load_collection(spark, source, path, rejects) == {"points": 1, "rejected": 1}
+    set_aside = spark.read.json(rejects).select("embedding", "reason")
+    assert rows_of(set_aside) == [([1, 0], "wrong_dimension")]
 
 
 def test_vectors_of_different_lengths_are_refused(spark, path):
@@ -80,13 +84,15 @@ def test_vectors_of_different_lengths_are_refused(spark, path):
 
 
 def test_indexing_again_encodes_and_changes_nothing(spark, odd_dir, tmp_path, path):
-    papers, encoder = read_table(spark, odd_dir, "papers"), FussyEncoder(CallLog(tmp_path / "calls"))
+    papers = read_table(spark, odd_dir, "papers")
+    encoder = FussyEncoder(CallLog(tmp_path / "calls"))
     first = loading.index_corpus(spark, papers, path, encoder)
     points, calls = rows_of(Collection.open(spark, path).points()), len(encoder.log)
     assert first["papers"] == papers.count() > first["filtered"] > 0
     assert first["chunks"] > first["embedded"] == first["points"] == len(points)
 
-    assert loading.index_corpus(spark, papers.repartition(3), path, encoder) == {**first, "embedded": 0}
+    second = loading.index_corpus(spark, papers.repartition(3), path, encoder)
+    assert second == {**first, "embedded": 0}
     assert rows_of(Collection.open(spark, path).points()) == points
     assert len(encoder.log) == calls
 
@@ -99,8 +105,8 @@ def test_a_collection_refuses_another_encoder(spark, odd_dir, path):
 
 def test_encoding_resumes_after_a_stop_without_repeating_saved_work(spark, tmp_path, path):
     points = points_of(spark, **{f"p{n}": [] for n in range(30)})
-    in_last_instalment = points.where(F.pmod(F.hash("point_id"), F.lit(3)) == 2).first().payload.chunk
-    stopping = FussyEncoder(CallLog(tmp_path / "first"), fatal=in_last_instalment)
+    in_last_instalment = points.where(F.pmod(F.hash("point_id"), F.lit(3)) == 2).first()
+    stopping = FussyEncoder(CallLog(tmp_path / "first"), fatal=in_last_instalment.payload.chunk)
     with pytest.raises(Exception, match="the model went away"):
         loading.reembed_collection(points, path, stopping, points_per_save=10)
     saved = Collection.open(spark, path).size()
@@ -124,7 +130,11 @@ def test_repeated_and_late_older_writes_change_nothing(spark, path):
     maintenance.upsert_points(collection, writes_of(spark, (9, "a", [9.0], 4), (4, "c", [4.0], 5)))
 
     after = with_action(collection.points(), before).select("point_id", "vector", "action")
-    assert rows_of(after) == [("a", [2], "untouched"), ("b", [1], "untouched"), ("c", [4], "replaced")]
+    assert rows_of(after) == [
+        ("a", [2], "untouched"),
+        ("b", [1], "untouched"),
+        ("c", [4], "replaced"),
+    ]
     assert column(maintenance.rejected_writes(spark, path).read(), "write_id") == [3]
 
 

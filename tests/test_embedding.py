@@ -70,14 +70,23 @@ def test_a_failing_text_is_skipped_and_the_rest_of_its_batch_is_kept(spark, tmp_
     texts = [f"text {n}" for n in range(130)]
     lines = [json.dumps({"chunk": text.replace("text 70", "poison")}) for text in texts]
     log, output = CallLog(tmp_path / "calls"), str(tmp_path / "embedded")
+    source = write_chunks(tmp_path, *lines, "", "  ")
 
-    counts = embed_chunk_files(spark, write_chunks(tmp_path, *lines, "", "  "), output, FussyEncoder(log))
+    counts = embed_chunk_files(spark, source, output, FussyEncoder(log))
 
     assert counts == {"chunks": 130, "batches": 3, "embeddings": 129}
     assert set(texts) - set(column(read_embedded(spark, output), "chunk")) == {"text 70"}
     assert max(len(call["texts"]) for call in log.calls()) == 64
 
 
+def test_a_repeated_text_is_encoded_once_and_keeps_all_its_rows(spark, tmp_path):
+    lines = [json.dumps({"chunk": text}) for text in ["notice", "own words", "notice "] * 50]
+    log, output = CallLog(tmp_path / "calls"), str(tmp_path / "embedded")
+    counts = embed_chunk_files(spark, write_chunks(tmp_path, *lines), output, FussyEncoder(log))
+    assert counts["embeddings"] == 150
+    assert [call["texts"] for call in log.calls()] == [["notice", "own words"]]
+
+
 def test_broken_json_stops_the_embedding_job(spark, tmp_path):
     source = write_chunks(tmp_path, '{"chunk": "fine"}', '{"chunk": "cut off')
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
@@ -110,7 +119,7 @@ def test_the_configured_pretrained_model_encodes_all_texts(spark, odd_dir, onnx_
         ("passage", "one-hot"),
         ("question", "one-hot"),
     ]
-    texts, vectors = zip(*rows_of(encoded.select("text", "embedding")))
+    texts, vectors = zip(*rows_of(encoded.select("text", "embedding")), strict=True)
     assert np.allclose(vectors, OnnxEncoder(onnx_folder, dim=4).encode(texts))
 
 
@@ -125,7 +134,8 @@ def test_a_sentence_transformer_is_loaded_once_and_never_pickled(monkeypatch):
         loaded.append(name)
         return SimpleNamespace(encode=lambda texts, **_: np.ones((len(texts), 384)))
 
-    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=load))
+    package = SimpleNamespace(SentenceTransformer=load)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
     encoder = SentenceTransformerEncoder()
     assert [encoder.encode(["a", "b"]).shape for _ in range(2)] == [(2, 384)] * 2
     assert loaded == [encoder.name]

@@ -71,17 +71,21 @@ def test_a_search_with_another_encoder_is_refused(retriever):
         Retriever(retriever.collection, other)
 
 
-def test_a_batch_makes_four_calls_per_question_and_judges_failures(spark, retriever, models, tmp_path):
+def test_a_batch_makes_four_calls_per_question_and_judges_failures(
+    spark, retriever, models, tmp_path
+):
     questions, report = ["Deep trees?", "An agent?", "Deep trees?", ""], tmp_path / "report"
 
     evaluation.evaluate_batch(spark, questions, retriever, models, str(report))
 
     assert len(models.answerer.log) == len(models.judge.log) == 8
     judged_against = [(call["question"], call["context"]) for call in models.judge.log.calls()]
-    assert sorted(judged_against) == sorted([*zip(questions, [TREES, AGENTS, TREES, ""])] * 2)
+    retrieved = list(zip(questions, [TREES, AGENTS, TREES, ""], strict=True))
+    assert sorted(judged_against) == sorted(retrieved * 2)
     lines = "".join(path.read_text() for path in sorted(report.glob("part-*"))).splitlines()
     results = [json.loads(line) for line in lines]
-    assert [(one["question_id"], one["question"]) for one in results] == list(enumerate(questions, 1))
+    numbered = [(one["question_id"], one["question"]) for one in results]
+    assert numbered == list(enumerate(questions, 1))
     assert results[1]["with_context"] == {"answer": "Error: boom", "evaluation": "- Overall: 4/5"}
 
     again = evaluation.evaluate_batch(spark, questions[:1], retriever, models, str(report))
@@ -92,7 +96,8 @@ def test_a_batch_makes_four_calls_per_question_and_judges_failures(spark, retrie
 def test_stand_in_verdicts_keep_the_requested_format(spark, odd_dir):
     results = answering.evaluate_batch(spark, odd_dir).collect()
     verdicts = [result[arm].evaluation for result in results for arm in ARMS]
-    assert all(VERDICT.fullmatch(text) or text.startswith("Evaluation error:\n") for text in verdicts)
+    for text in verdicts:
+        assert VERDICT.fullmatch(text) or text.startswith("Evaluation error:\n")
     assert len({result.no_context.answer for result in results}) == 1
 
 
@@ -124,13 +129,15 @@ def test_finishing_makes_exactly_the_owed_calls(spark, odd_dir, models, tmp_path
 
 
 def test_report_files_are_read_whole_and_unreadable_ones_listed(spark, tmp_path):
-    body = json.dumps([{"question": "Why?", "no_context": {"evaluation": "- Overall: 2/5"}}], indent=2)
+    result = {"question": "Why?", "no_context": {"evaluation": "- Overall: 2/5"}}
+    body = json.dumps([result], indent=2)
     (tmp_path / "good.json").write_text(body)
     (tmp_path / "cut.json").write_text(body[:-1])
     (tmp_path / "empty.json").touch()
     unreadable = str(tmp_path / "unreadable")
 
-    scores = evaluation.summarize_report_files(read_report_files(spark, f"{tmp_path}/*.json"), unreadable)
+    reports = read_report_files(spark, f"{tmp_path}/*.json")
+    scores = evaluation.summarize_report_files(reports, unreadable)
 
     assert rows_of(scores.drop("report_id")) == [(1, "Overall", "Why?", 2, None, 2.0, None)]
     listed = column(spark.read.json(unreadable), "report_id")

@@ -6,11 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from passagemill.jobs import indexes as jobs
 from passagemill.jobs.loading import copy_points
-from passagemill.jobs.maintenance import upsert_points
+from passagemill.jobs.maintenance import compact_collection, upsert_points
 from passagemill.models.words import words
 from passagemill.operators import vector_sums
 from passagemill.operators.cells import Cells, ann_join, probe_search
@@ -34,7 +33,8 @@ def units(folder, name="points", key="point_id", vector="vector"):
 
 
 def vector_table(spark, matrix, schema="point_id string, vector array<float>"):
-    return spark.createDataFrame([(f"{n:04d}", row) for n, row in enumerate(matrix.tolist())], schema)
+    rows = [(f"{n:04d}", row) for n, row in enumerate(matrix.tolist())]
+    return spark.createDataFrame(rows, schema)
 
 
 def assert_nearly_nearest(hits, queries, points, others_only=False):
@@ -115,14 +115,16 @@ def test_the_approximate_join_finds_nearly_all_neighbours(spark, any_dir):
 
 
 def test_the_approximate_join_probes_further_where_vectors_have_no_clusters(spark):
-    stored, asked = np.split(np.random.default_rng(0).standard_normal((2200, 48), np.float32), [1500])
+    vectors = np.random.default_rng(0).standard_normal((2200, 48), np.float32)
+    stored, asked = np.split(vectors, [1500])
     points = vector_table(spark, stored)
     queries = vector_table(spark, asked, "query string, query_vector array<float>")
     cells = Cells(train_cells(points, dim=48), dim=48)
 
     hits = ann_join(queries, cells.assign(points), cells, "query")
 
-    assert_nearly_nearest(hits, *(unit_vectors(dict(side.collect()), 48) for side in (queries, points)))
+    sides = (unit_vectors(dict(side.collect()), 48) for side in (queries, points))
+    assert_nearly_nearest(hits, *sides)
 
 
 def test_related_papers_are_nearly_the_most_similar_others(spark, any_dir):
@@ -137,14 +139,16 @@ def test_related_papers_are_nearly_the_most_similar_others(spark, any_dir):
 def test_vector_sums_are_whole_when_keys_outnumber_what_a_task_holds(spark, monkeypatch, configure):
     monkeypatch.setattr(vector_sums, "_MOST_KEYS_HELD", 2)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
-    rows = spark.range(0, 400, 1, 4).select((F.col("id") % 20).alias("key"), F.lit([0.0, 3.0]).alias("vector"))
-    assert sorted(rows_of(vector_sums.sum_unit_vectors(rows, "key", 2))) == [(n, [0, 20], 20) for n in range(20)]
+    rows = spark.range(0, 400, 1, 4).selectExpr("id % 20 as key", "array(0d, 3d) as vector")
+    sums = vector_sums.sum_unit_vectors(rows, "key", 2)
+    assert sorted(rows_of(sums)) == [(n, [0, 20], 20) for n in range(20)]
 
 
 def test_probing_every_cell_equals_the_exact_search(spark, odd_dir):
     questions, points, centres = read_tables(spark, odd_dir, "questions", "points", "index_cells")
     cells = Cells(centres)
-    probed = probe_search(questions, cells.assign(points), cells, "question_id", n_probe=99).drop("cell_id")
+    hits = probe_search(questions, cells.assign(points), cells, "question_id", n_probe=99)
+    probed = hits.drop("cell_id")
     assert rows_of(probed) == rows_of(knn_join(questions, points).select(probed.columns))
 
 
@@ -155,7 +159,8 @@ def test_an_updated_index_equals_one_built_from_the_merged_collection(spark, odd
     updated, rebuilt = str(tmp_path / "updated"), str(tmp_path / "rebuilt")
     jobs.build_ann_index(collection.points(), Cells(centres), rebuilt)
     counts = jobs.build_ann_index(points, Cells(centres), updated)
-    assert counts == {"indexed": len(units(odd_dir)), "left_out": points.count() - len(units(odd_dir))}
+    n_usable = len(units(odd_dir))
+    assert counts == {"indexed": n_usable, "left_out": points.count() - n_usable}
 
     index = CellIndex.open(spark, updated)
     jobs.update_ann_index(index, writes.where("write_id >= 35"))
@@ -167,6 +172,23 @@ def test_an_updated_index_equals_one_built_from_the_merged_collection(spark, odd
         jobs.build_ann_index(points, Cells(centres), updated)
 
 
+def test_a_synchronised_index_equals_one_built_afresh(spark, odd_dir, tmp_path):
+    points, writes, centres = read_tables(spark, odd_dir, "points", "point_writes", "index_cells")
+    synced, rebuilt = str(tmp_path / "synced"), str(tmp_path / "rebuilt")
+    jobs.build_ann_index(points, Cells(centres), synced)
+    collection = copy_points(points, str(tmp_path / "collection"))
+    upsert_points(collection, writes)
+    compact_collection(collection.points(), collection)
+    jobs.build_ann_index(collection.points(), Cells(centres), rebuilt)
+
+    index = CellIndex.open(spark, synced)
+    counts = jobs.sync_ann_index(index, collection.points())
+
+    assert 0 < counts["assigned"] < collection.size() and counts["removed"] > 0
+    assert rows_of(index.entries()) == rows_of(CellIndex.open(spark, rebuilt).entries())
+    assert jobs.sync_ann_index(index, collection.points()) == {"assigned": 0, "removed": 0}
+
+
 def test_codes_are_short_and_decode_closely(spark, any_dir):
     points = units(any_dir)
     rows = sorted(indexes.compress_vectors(spark, any_dir).collect())
@@ -211,7 +233,7 @@ def test_the_learned_encoder_puts_passages_of_one_title_together(spark, tables_d
 
 
 def test_every_distinct_text_with_a_word_gets_a_unit_vector(spark, odd_dir):
-    texts, vectors = zip(*fit_text_encoder(spark, odd_dir).collect())
+    texts, vectors = zip(*fit_text_encoder(spark, odd_dir).collect(), strict=True)
     given = {(row["chunk"] or "").strip() for row in table_rows(odd_dir, "chunks")}
     assert sorted(texts) == sorted(filter(words, given))
     assert np.shape(vectors)[1] == 384 and np.allclose(np.linalg.norm(vectors, axis=1), 1)

@@ -9,7 +9,7 @@ from passagemill import schemas
 from passagemill.jobs import ingest
 from passagemill.operators.corpus import filter_category
 from passagemill.operators.dump import audit_lines, dump_records, profile_keys, well_typed_papers
-from passagemill.sources.jsonl import read_chunks, read_lines
+from passagemill.sources.jsonl import read_chunks, read_corpus, read_lines
 from passagemill.sources.tables import read_table
 from tests.comparison import column, rows_of
 
@@ -53,7 +53,9 @@ def test_only_exactly_one_json_value_is_accepted(spark):
 
 
 def test_a_repeated_key_takes_its_last_value(spark):
-    line = '{"id": "a", "title": [1], "x": 1, "y": {"k": 1, "k": 2}, "id": 7, "title": "T", "x": null}'
+    line = (
+        '{"id": "a", "title": [1], "x": 1, "y": {"k": 1, "k": 2}, "id": 7, "title": "T", "x": null}'
+    )
     lines = lines_of(spark, line)
     assert rows_of(well_typed_papers(lines).select("id", "title")) == [("7", "T")]
     assert column(dump_records(lines), "other_keys") == [["y"]]
@@ -80,6 +82,21 @@ def test_filtering_saves_records_unchanged_and_replaces_its_earlier_output(spark
     assert column(read_lines(spark, output), "line") == [paper(extra={"a": [1.50]})]
 
 
+@pytest.mark.parametrize("category", ["cs.AI", "a/b"])
+def test_filtering_finds_a_category_that_is_spelled_with_escapes(spark, tmp_path, category):
+    lines = [r'{"categories": "cs\u002eAI a\/b"}', '{"title": "cs.AI a/b", "categories": "math"}']
+    (tmp_path / "dump").write_text("\n".join(lines))
+    ingest.filter_dump(spark, str(tmp_path / "dump"), str(tmp_path / "filtered"), category)
+    assert column(read_lines(spark, str(tmp_path / "filtered")), "line") == lines[:1]
+
+
+def test_a_dump_is_read_with_an_inferred_or_a_given_schema(spark, dump):
+    inferred = read_corpus(spark, dump)
+    assert inferred.columns == ["abstract", "categories", "extra", "id"]
+    assert rows_of(inferred.select("categories", "extra.a")) == [("cs.AI", [1.5]), ("math", None)]
+    assert rows_of(read_corpus(spark, dump, "id string, categories int")) == [("1", None)] * 2
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, dump, tmp_path):
     notes = tmp_path / "precious" / "notes.txt"
     notes.parent.mkdir()

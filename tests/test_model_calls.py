@@ -132,9 +132,11 @@ def test_an_error_in_a_successful_response_is_a_failed_call():
 def test_the_hosted_queries_call_the_configured_models(spark, odd_dir, configure, monkeypatch):
     def transport(url, headers, body, timeout):
         judging = json.loads(body)["model"] == "strict"
-        return reply_with("- Clarity: 2/5\n- Overall: 3/5\nExplanation: Thin." if judging else " Yes. ")
+        verdict = "- Clarity: 2/5\n- Overall: 3/5\nExplanation: Thin."
+        return reply_with(verdict if judging else " Yes. ")
 
-    monkeypatch.setattr(configured, "HostedChatModel", partial(HostedChatModel, transport=transport))
+    offline_model = partial(HostedChatModel, transport=transport)
+    monkeypatch.setattr(configured, "HostedChatModel", offline_model)
     configure(
         {
             configured.CHAT_URL: ENDPOINT,

@@ -63,7 +63,7 @@ def test_few_questions_are_searched_without_moving_a_point(spark, tables_dir):
 @pytest.mark.usefixtures("nothing_fits")
 def test_many_questions_are_searched_in_tiles_without_a_broadcast(spark, odd_dir):
     plan = plan_of(search.replay_logged_searches(spark, odd_dir))
-    assert "FlatMapCoGroupsInArrow" in plan
+    assert "_point_block" in plan and "Exchange" in plan.split("MapInArrow")[1]
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
@@ -71,7 +71,8 @@ def test_payload_filters_and_pruning_reach_the_scan(spark, tables_dir):
     recent = plan_of(search.search_recent_papers(spark, tables_dir))
     assert "GreaterThanOrEqual(payload.year,2022)" in recent
     assert "payload:struct<id:string,year:string>" in recent
-    assert "struct<point_id:string,payload:struct<chunk:string>>" in plan_of(contexts.build_contexts(spark, tables_dir))
+    texts = plan_of(contexts.build_contexts(spark, tables_dir))
+    assert "struct<point_id:string,payload:struct<chunk:string>>" in texts
 
 
 def test_a_probe_reads_only_the_folder_of_its_cell(spark, odd_dir, tmp_path):

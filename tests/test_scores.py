@@ -60,9 +60,12 @@ def test_judge_weights_equal_a_direct_least_squares_fit(spark, any_dir):
 
 @pytest.mark.parametrize("n_verdicts", [0, 20])
 def test_judge_weights_are_null_when_the_fit_is_not_unique(spark, n_verdicts):
-    rows = [(n, "\n".join(f"- {metric}: {n % 5}/5" for metric in METRICS)) for n in range(n_verdicts)]
+    rows = [
+        (n, "\n".join(f"- {metric}: {n % 5}/5" for metric in METRICS)) for n in range(n_verdicts)
+    ]
     judged = spark.createDataFrame(rows, "answer_id bigint, evaluation string")
-    assert rows_of(statistics.fit_judge_weights(judged).drop("term")) == [(None, n_verdicts, None)] * 5
+    fitted = statistics.fit_judge_weights(judged).drop("term")
+    assert rows_of(fitted) == [(None, n_verdicts, None)] * 5
 
 
 def test_the_bootstrap_interval_agrees_with_resampling_the_pairs(spark, any_dir):
@@ -99,11 +102,13 @@ def test_the_chunk_profile_is_close_to_exact_counts(spark, any_dir):
         lengths = own["chunk"].str.len()
         for share, estimate in ((0.5, row.median_chars), (0.99, row.p99_chars)):
             assert estimate in set(lengths)
-            assert (lengths < estimate).mean() - 0.01 <= share <= (lengths <= estimate).mean() + 0.01
+            assert (lengths < estimate).mean() - 0.01 <= share
+            assert share <= (lengths <= estimate).mean() + 0.01
 
 
 def test_distinct_estimates_hold_beyond_the_size_of_the_sketch(spark):
-    chunks = spark.range(400_000).selectExpr("string(id div 4) as id", "string(id) as chunk", "'' as year")
+    columns = ("string(id div 4) as id", "string(id) as chunk", "'' as year")
+    chunks = spark.range(400_000).selectExpr(*columns)
     [row] = profile_chunks(chunks).collect()
     assert [row.n_papers, row.n_texts] == pytest.approx([100_000, 400_000], rel=0.05)
 
@@ -119,6 +124,7 @@ def test_frequent_questions_ignore_case_and_spacing(spark, any_dir):
 def test_frequent_questions_stand_out_among_more_texts_than_the_sketch_holds(spark):
     slot = F.col("id") % 1000
     question = F.when(slot < 5, "just enough").when(slot < 8, "too rare").when(slot < 341, "hot")
-    asks = spark.range(300_000).select(question.otherwise(F.col("id").cast("string")).alias("question"))
+    unique = F.col("id").cast("string")
+    asks = spark.range(300_000).select(question.otherwise(unique).alias("question"))
     found = {row.question: row.n_asks for row in frequent_questions(asks).collect()}
     assert found == pytest.approx({"just enough": 1500, "hot": 99_900}, abs=300)

@@ -20,7 +20,8 @@ def plane(spark):
 
 def test_search_ranks_by_cosine_then_id_and_leaves_out_unusable_points(plane):
     hits = search(plane, [1, 0], dim=2).select("rank", "point_id", "score")
-    assert rows_of(hits) == [(1, "a", 1), (2, "b", 1), (3, "c", 0.707107), (4, "d", 0), (5, "e", -1)]
+    expected = [(1, "a", 1), (2, "b", 1), (3, "c", 0.707107), (4, "d", 0), (5, "e", -1)]
+    assert rows_of(hits) == expected
 
 
 @pytest.mark.parametrize("vector", [[], [0, 0], [1, float("nan")]])
@@ -30,7 +31,7 @@ def test_an_unusable_query_finds_nothing(plane, vector):
 
 @pytest.mark.usefixtures("nothing_fits")
 def test_a_table_can_be_joined_with_itself(plane):
-    queries = plane.select(F.col("point_id").alias("question_id"), F.col("vector").alias("query_vector"))
+    queries = plane.withColumnsRenamed({"point_id": "question_id", "vector": "query_vector"})
     hits = nearest(queries, plane, k=1, dim=2).select("question_id", "point_id")
     assert dict(rows_of(hits)) == {"a": "a", "b": "a", "c": "c", "d": "d", "e": "e"}
 
@@ -55,7 +56,7 @@ def test_vector_checks_never_give_null(spark):
     def checks(vector):
         return F.array(is_finite(vector), is_valid(vector, 2), is_usable(vector, 2))
 
-    vectors, expected = map(list, zip(*cases))
+    vectors, expected = map(list, zip(*cases, strict=True))
     assert evaluate(spark, checks, vectors, "array<float>") == expected
 
 
@@ -64,12 +65,14 @@ def test_the_cosine_is_null_unless_both_vectors_are_usable(spark):
         return cosine_similarity(vector, F.lit([2.0, 2.0]), dim=2)
 
     vectors = [None, [3.0, 0.0], [0.0, 0.0], [1.0], [-1.0, -1.0]]
-    assert evaluate(spark, with_diagonal, vectors, "array<float>") == [None, 0.707107, None, None, -1]
+    cosines = evaluate(spark, with_diagonal, vectors, "array<float>")
+    assert cosines == [None, 0.707107, None, None, -1]
 
 
 def test_empty_hits_are_dropped_but_blank_ones_stay(spark):
     questions = spark.createDataFrame([(1,), (2,)], "question_id int")
-    ranked = [(1, rank, "7", None, "", "2020", text) for rank, text in enumerate(["A", "", " ", None, "B"])]
+    texts = ["A", "", " ", None, "B"]
+    ranked = [(1, rank, "7", None, "", "2020", text) for rank, text in enumerate(texts)]
     hits = spark.createDataFrame(ranked[::-1], f"question_id int, rank int, {schemas.CHUNK}")
 
     contexts = build_context(questions, hits, "question_id").select("question_id", "context")

@@ -3,6 +3,8 @@
 The table that it leaves must equal what one batch of SQL gives for all the rows.
 """
 
+from datetime import timedelta
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -13,15 +15,16 @@ from passagemill.jobs.loading import copy_points
 from passagemill.jobs.maintenance import rejected_writes
 from passagemill.jobs.retriever import Retriever
 from passagemill.models.encoders import HashingEncoder
-from passagemill.queries import streams_sql
+from passagemill.queries import streams, streams_sql
 from passagemill.queries.collection_sql import POINTS_AFTER_WRITES
 from passagemill.queries.rules_sql import valid
 from passagemill.sources.collection import create_collection
 from passagemill.sources.tables import read_table, stream_table
 from passagemill.streaming import ingest, monitoring, serving
 from passagemill.streaming.runner import Run
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, column
 from tests.fakes import CallLog, RecordingModel
+from tests.odd_tables import START, to_table
 
 BATCHES = 3
 
@@ -50,15 +53,15 @@ def feed(spark, odd_dir, tmp_path, configure):
         pq.write_table(rows.take(order[batch::BATCHES]), folder / f"{batch}.parquet")
 
     def run_batches(start, *names, stop_in=1):
-        checkpoint = str(tmp_path / "checkpoint")
+        folder = str(tmp_path / "run")
         for batch in range(BATCHES):
             for name in names:
                 deliver(name, batch)
-            streams = [stream_table(spark, str(tmp_path), name) for name in names]
+            sources = [stream_table(spark, str(tmp_path), name) for name in names]
             if batch == stop_in:
                 with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-                    start(*streams, StoppingRun(checkpoint)).awaitTermination()
-            start(*streams, Run(checkpoint)).awaitTermination()
+                    start(*sources, StoppingRun(folder)).awaitTermination()
+            start(*sources, Run(folder)).awaitTermination()
 
     return run_batches
 
@@ -69,7 +72,10 @@ def output(tmp_path):
 
 
 def test_chunks_are_appended_once(spark, feed, odd_dir, output):
-    feed(lambda lines, run: ingest.chunk_dump_stream(lines, output, run), "dump_lines", stop_in=None)
+    def start(lines, run):
+        return ingest.chunk_dump_stream(lines, output, run)
+
+    feed(start, "dump_lines", stop_in=None)
     assert_matches_sql(spark.read.parquet(output), streams_sql.CHUNKS_BY_LINE, odd_dir)
 
 
@@ -79,7 +85,7 @@ def test_revisions_replace_a_papers_points(spark, feed, odd_dir, output):
     feed(lambda papers, run: ingest.index_papers_stream(papers, collection, encoder, run), "papers")
     points = collection.points().select("*", "payload.*")
     assert_matches_sql(points, streams_sql.NEWEST_PASSAGES, odd_dir)
-    texts, vectors = zip(*points.select("chunk", "vector").collect())
+    texts, vectors = zip(*points.select("chunk", "vector").collect(), strict=True)
     assert np.array_equal(vectors, encoder.encode(texts))
 
 
@@ -106,8 +112,13 @@ def test_each_question_is_answered_once(spark, feed, odd_dir, output, tmp_path):
 
 
 def test_standing_questions_keep_their_best_points(spark, feed, odd_dir, output):
-    questions, best = read_table(spark, odd_dir, "questions"), serving.best_passages_table(spark, output)
-    feed(lambda points, run: serving.standing_questions_stream(points, questions, best, run), "points")
+    questions = read_table(spark, odd_dir, "questions")
+    best = serving.best_passages_table(spark, output)
+
+    def start(points, run):
+        return serving.standing_questions_stream(points, questions, best, run)
+
+    feed(start, "points")
     assert_matches_sql(best.read(), streams_sql.BEST_PASSAGES, odd_dir)
 
 
@@ -120,7 +131,9 @@ def test_standing_questions_keep_their_best_points(spark, feed, odd_dir, output)
     ],
     ids=["pairs", "daily_scores", "failure_bursts"],
 )
-def test_late_and_repeated_verdicts_count_once(spark, feed, odd_dir, output, stream, open_table, sql):
+def test_late_and_repeated_verdicts_count_once(
+    spark, feed, odd_dir, output, stream, open_table, sql
+):
     table = open_table(spark, output)
     feed(lambda judged, run: stream(judged, table, run), "judged_answers")
     assert_matches_sql(table.read(), sql, odd_dir)
@@ -134,3 +147,24 @@ def test_answers_serve_their_ask_whichever_arrives_first(spark, feed, odd_dir, o
 
     feed(start, "question_log", "judged_answers")
     assert_matches_sql(flagged.read(), streams_sql.UNANSWERED_ASKS, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "counted"),
+    [(streams.stream_daily_scores, "n_scores"), (streams.stream_failure_bursts, "n_failures")],
+    ids=["daily_scores", "failure_bursts"],
+)
+def test_a_lateness_bound_drops_only_rows_beyond_it(spark, tmp_path, configure, query, counted):
+    configure({"spark.sql.shuffle.partitions": 2})
+    run = Run(str(tmp_path / "run"), max_lateness="2 days")
+    (tmp_path / "judged_answers.parquet").mkdir()
+
+    def deliver(*days):
+        verdict = ("no_context", "small", "Error: timeout", "- Overall: 3/5")
+        rows = [(day, day, *verdict, START + timedelta(days=day)) for day in days]
+        path = tmp_path / "judged_answers.parquet" / f"{days[0]}.parquet"
+        pq.write_table(to_table("judged_answers", rows), path)
+        return sum(column(query(spark, str(tmp_path), run), counted))
+
+    assert deliver(10) == 1
+    assert deliver(9, 10, 1) == 2

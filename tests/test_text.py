@@ -95,7 +95,8 @@ def test_the_category_is_a_literal_case_sensitive_substring(spark):
 
 
 def test_a_context_is_cut_by_code_points_only_above_the_limit(spark):
-    cut = evaluate(spark, lambda text: truncate_context(text, 5), ["abcde", "abcdef", "abcd😀", None])
+    contexts = ["abcde", "abcdef", "abcd😀", None]
+    cut = evaluate(spark, lambda text: truncate_context(text, 5), contexts)
     assert cut == ["abcde", "abcde...", "abcd😀", ""]
 
 

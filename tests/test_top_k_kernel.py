@@ -5,14 +5,15 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from passagemill.kernels.top_k import Search, scan_points
+from passagemill.kernels.scan import Search, scan_points
 from passagemill.kernels.vectors import Vectors, round_scores
 from tests.brute_force import ranked
 
 DIM = 3
 VECTOR = pa.list_(pa.float32())
-POINTS = pa.schema({"point_id": pa.string(), "vector": VECTOR, "id": pa.string(), "cell_id": pa.int64()})
-QUERIES = pa.schema({"question_id": pa.int64(), "query_vector": VECTOR, "cells": pa.list_(pa.int64())})
+TEXT, LONG = pa.string(), pa.int64()
+POINTS = pa.schema({"point_id": TEXT, "vector": VECTOR, "id": TEXT, "cell_id": LONG})
+QUERIES = pa.schema({"question_id": LONG, "query_vector": VECTOR, "cells": pa.list_(LONG)})
 
 # Few different values, so that ties and copies are the rule.
 good = st.lists(st.sampled_from([-2.0, -1.0, 0.0, 1.0, 2.0]), min_size=DIM, max_size=DIM)
@@ -45,8 +46,8 @@ def search_batches(queries, points, search, batch_rows):
     by_cell=st.booleans(),
 )
 def test_any_batching_gives_the_brute_force_result(asked, stored, k, batch_rows, distinct, by_cell):
-    queries = [dict(zip(QUERIES.names, (n, *query))) for n, query in enumerate(asked)]
-    points = [dict(zip(POINTS.names, (key, *point))) for key, point in stored.items()]
+    queries = [dict(zip(QUERIES.names, (n, *query), strict=True)) for n, query in enumerate(asked)]
+    points = [dict(zip(POINTS.names, (key, *point), strict=True)) for key, point in stored.items()]
     search = Search(k, DIM, ("question_id",), ("point_id",), "id" if distinct else None, by_cell)
 
     found = search_batches(queries, points, search, batch_rows)
