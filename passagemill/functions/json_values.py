@@ -1,5 +1,7 @@
 """Strict JSON parsing that keeps each value's type, and JSON encoding of rows."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -80,26 +82,30 @@ def encode_record(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def encode_embedded_record(*columns: str) -> Column:
-    """``encode_record`` for columns of which the last is a vector, whose text is most of the line.
+def encode_vector(vector: Column | str) -> Column:
+    """A vector as a JSON array, or null.
 
-    Arrow spells a batch's distinct values once each, several times faster than the JVM does.
+    Arrow spells each of a batch's distinct values once, several times faster than ``to_json``.
     """
 
     @F.arrow_udf("string")
     def spell(vectors: pa.Array) -> pa.Array:
-        values = vectors.values.dictionary_encode()
-        spelled = values.dictionary.cast(pa.string())
+        values = vectors.values.dictionary_encode(null_encoding="encode")
+        spelled = values.dictionary.cast(pa.string()).fill_null("null")
         for plain, special in _SPECIAL_FLOATS.items():
             spelled = pc.if_else(pc.equal(spelled, plain), special, spelled)
-        texts = spelled.take(values.indices).fill_null("null")
-        return pc.binary_join(pa.ListArray.from_arrays(vectors.offsets, texts), ",")
-
-    *fields, vector = columns
-    unclosed = F.regexp_replace(encode_record(*fields), r"\}\z", "")
-    array = F.concat(F.lit("["), spell(vector), F.lit("]"))
-    value = F.when(F.isnull(vector), "null").otherwise(array)
-    return F.concat(unclosed, F.lit(f',"{vector}":'), value, F.lit("}"))
+        lists = pa.ListArray.from_arrays(vectors.offsets, spelled.take(values.indices))
+        opening = pc.if_else(vectors.is_valid(), "[", None)
+        return pc.binary_join_element_wise(opening, pc.binary_join(lists, ","), "]", "")
+
+    return spell(vector)
+
+
+def encode_record_with(columns: Sequence[str], key: str, json_text: Column | str) -> Column:
+    """``encode_record`` of the columns, followed by a ``key`` whose value is JSON already."""
+    ending_in_null = encode_record(*columns, F.lit(None).alias(key))
+    opening = F.rtrim(ending_in_null, F.lit("null}"))
+    return F.concat(opening, F.coalesce(json_text, F.lit("null")), F.lit("}"))
 
 
 def digest(*columns: Column | str) -> Column:

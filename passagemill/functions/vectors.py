@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from passagemill.defaults import DIMENSION
-from passagemill.kernels.vectors import Vectors, paired_cosines, round_scores, scatter
+from passagemill.kernels.vectors import Vectors, lengths, paired_cosines, round_scores, scatter
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -28,8 +28,16 @@ def is_usable(vector: Column | str, dim: int = DIMENSION) -> Column:
 
 
 def norm(vector: Column | str) -> Column:
-    """The Euclidean length, in double precision."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    """The Euclidean length in double precision: NaN if a value is null, 0 without values.
+
+    Spark interprets ``aggregate`` value by value, which takes longer than the trip through Arrow.
+    """
+
+    @F.arrow_udf("double")
+    def length(vectors: pa.Array) -> pa.Array:
+        return pa.array(lengths(vectors))
+
+    return length(vector)
 
 
 def vector_hash(vector: Column | str, *others: Column | str) -> Column:
@@ -37,9 +45,8 @@ def vector_hash(vector: Column | str, *others: Column | str) -> Column:
 
     NaN hashes as NaN and -0 as 0. Null values are passed over.
     """
-    first = F.xxhash64(vector, *others)
-    second = F.xxhash64(F.size(vector), vector, *others)
-    return F.struct(first.alias("first"), second.alias("second"))
+    halves = F.xxhash64(vector, *others), F.xxhash64(F.size(vector), vector, *others)
+    return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))
 
 
 def cosine_similarity(

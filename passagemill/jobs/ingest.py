@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill.defaults import CATEGORY, DIMENSION, EMBED_BATCH
+from passagemill.functions.text import has_text
 from passagemill.models.encoders import Encoder
 from passagemill.operators.categories import count_by_category, match_all_categories
 from passagemill.operators.corpus import chunk_papers, filter_category
 from passagemill.operators.dump import audit_lines, dump_records, lines_that_may_name
-from passagemill.operators.embedding import embed_chunks, pending_chunks
+from passagemill.operators.embedding import (
+    embed_chunks_as_lines,
+    embed_questions,
+    pending_chunks,
+    valid_questions,
+)
 from passagemill.plans.counting import RowCounts
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import core_count
@@ -65,13 +71,20 @@ def embed_chunk_files(
     require_apart(spark, source, output)
     rows, batches = RowCounts(), spark.sparkContext.accumulator(0)
     chunks = rows.watch(jsonl.read_chunks(spark, source), "chunks")
-    embedded = embed_chunks(chunks, encoder, batch_size, batches)
-    saved = jsonl.write_jsonl(embedded, output, replace=True)
+    lines = embed_chunks_as_lines(chunks, encoder, batch_size, batches)
+    saved = jsonl.write_lines(lines, output, replace=True)
     counts = {**rows.result(), "batches": batches.value, "embeddings": saved}
     log.info("Embedded %s into %s: %s", source, output, counts)
     return counts
 
 
+def embed_valid_questions(questions: DataFrame, encoder: Encoder) -> tuple[DataFrame, int]:
+    """The questions that are not blank with their ``query_vector``, and how many were rejected."""
+    rejected = questions.where(~has_text("question")).count()
+    log.info("Rejected %d blank questions", rejected)
+    return embed_questions(valid_questions(questions), encoder), rejected
+
+
 def audit_dump(lines: DataFrame, dropped_path: str) -> DataFrame:
     """Account for every line, and save those that chunking drops with their outcome."""
     dropped = F.col("outcome") != "chunked"

@@ -14,6 +14,7 @@ import numpy as np
 from passagemill.defaults import SCORE_DECIMALS
 from passagemill.kernels.vectors import Vectors, paired_cosines, round_scores
 
+_QUERIES_AT_ONCE = 1024
 _SCORES_AT_ONCE = 1 << 22
 _SCORE_STEP = 10.0**-SCORE_DECIMALS
 _LANES_PER_HIT = 4
@@ -57,9 +58,8 @@ class Sieve:
         self.queries = queries
         self.k = k
         self.floors = np.full(len(queries), -np.inf, np.float32)
-        self._directions = queries.unit(np.float32)
         # The most by which two rough scores can misjudge their exact, rounded order.
-        self._slack = self._directions.shape[1] * np.finfo(np.float32).eps + 2 * _SCORE_STEP
+        self._slack = queries.values.shape[1] * np.finfo(np.float32).eps + 2 * _SCORE_STEP
 
     def contenders(
         self, asking: np.ndarray, points: Vectors, groups: np.ndarray | None = None
@@ -72,20 +72,21 @@ class Sieve:
             return Matches()
         lanes = _lane_starts(self.k, len(points), groups)
         directions = points.unit(np.float32).T
-        step = max(1, _SCORES_AT_ONCE // len(points))
+        step = min(_QUERIES_AT_ONCE, max(1, _SCORES_AT_ONCE // len(points)))
         found = []
         for start in range(0, len(asking), step):
             part = asking[start : start + step]
-            rough = self._directions[part] @ directions
+            queries = self.queries[part]
+            rough = queries.unit(np.float32) @ directions
             floors = np.maximum(_score_reached_by(self.k, rough, lanes), self.floors[part])
             if len(lanes) >= self.k:
                 self.floors[part] = floors
             passing = np.flatnonzero(rough >= (floors - self._slack)[:, None])
             row, point = np.divmod(passing, len(points))
             if len(passing) > _DENSE_SHARE * rough.size:
-                cosines = _all_cosines(self.queries[part], points)[row, point]
+                cosines = _all_cosines(queries, points)[row, point]
             else:
-                cosines = paired_cosines(self.queries, part[row], points, point)
+                cosines = paired_cosines(queries, row, points, point)
             found.append(Matches(part[row], point, round_scores(cosines)))
         return Matches.joined(found)
 

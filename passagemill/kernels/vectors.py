@@ -27,7 +27,7 @@ class Vectors:
         rows = np.flatnonzero(np.asarray(pc.list_value_length(column).fill_null(0)) == dim)
         sized = column if len(rows) == len(column) else column.take(rows)
         values = to_matrix(sized, dim)
-        squares = np.einsum("ij,ij->i", values, values, dtype=np.float64)
+        squares = _squared_lengths(values)
         vectors = Vectors(rows, values, squares)
         keep = np.isfinite(squares) & (squares > 0)
         return vectors if keep.all() else vectors[keep]
@@ -41,6 +41,9 @@ class Vectors:
     def unit(self, dtype: type = np.float64) -> np.ndarray:
         """The vectors scaled to length 1."""
         scale = 1 / np.sqrt(self.squares)[:, None]
+        limits = np.finfo(dtype)
+        if ((scale > limits.tiny) & (scale < limits.max)).all():
+            scale = scale.astype(dtype)
         return np.multiply(self.values, scale, out=np.empty(self.values.shape, dtype))
 
     def copy_numbers(self) -> np.ndarray:
@@ -62,6 +65,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
 
 
+def lengths(column: pa.Array) -> np.ndarray:
+    """The Euclidean length of each list, whatever its size."""
+    sizes = np.asarray(pc.list_value_length(column).fill_null(0))
+    squares = np.zeros(len(column))
+    for size, rows in positions_by_value(sizes).items():
+        if size:
+            squares[rows] = _squared_lengths(to_matrix(column.take(rows), size))
+    return np.sqrt(squares)
+
+
 def scatter(values: pa.Array, rows: np.ndarray, length: int) -> pa.Array:
     """A column of ``length`` rows with ``values`` at the ascending ``rows`` and null elsewhere."""
     if len(rows) == length:
@@ -73,8 +86,8 @@ def scatter(values: pa.Array, rows: np.ndarray, length: int) -> pa.Array:
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1; zero rows stay zero."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(norms > 0, norms, 1)
 
 
 def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -104,3 +117,7 @@ def round_scores(scores: np.ndarray) -> np.ndarray:
     """Scores rounded as SQL rounds them, halves away from zero."""
     scale = 10.0**SCORE_DECIMALS
     return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale + 0.0
+
+
+def _squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)

@@ -132,12 +132,12 @@ def probes_for_recall(
 ) -> int | None:
     """The fewest probes that reach ``recall``, or None if an exact search is the better way.
 
-    It is measured, not assumed: some hundred queries, drawn by hash, are searched exactly.
+    It is measured, not assumed: some hundred queries, drawn at random, are searched exactly.
     """
     if recall >= 1:
         return None
     usable = queries.select(key, "query_vector").where(is_usable("query_vector", cells.dim))
-    drawn = usable.orderBy(F.xxhash64(key), key).limit(_TUNING_QUERIES)
+    drawn = usable.sample(_TUNING_QUERIES / max(_TUNING_QUERIES, usable.count()), seed=0)
     probing = materialize(cells.probe(drawn, key, _MOST_TUNED_PROBES))
     depths = _true_neighbour_depths(probing, entries, key, k, cells.dim)
     depth = F.coalesce("depth", F.lit(_MOST_TUNED_PROBES + 1))

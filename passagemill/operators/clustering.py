@@ -26,18 +26,27 @@ _MOST_ROUNDS = 100
 # The share that moved is measured on at least this many points of each batch.
 _WATCHED_POINTS = 2000
 _DIRECTION_STEPS = 10_000
+_SPARE_LOTS = 100
 
 
-def draw_directions(points: DataFrame, count: int, seed: int, dim: int = DIMENSION) -> DataFrame:
+def draw_directions(
+    points: DataFrame, count: int | None, seed: int, dim: int = DIMENSION
+) -> DataFrame:
     """Up to ``count`` randomly chosen vectors of different directions, with a ``number`` from 0.
 
-    The choice depends on the vectors and the seed alone, and copies gain no extra chance.
+    Without a count, it is the square root of the usable points. The choice depends on the vectors
+    and the seed alone, and copies gain no extra chance.
     """
-    hashed = points.select(_direction_hash("vector", seed, dim).alias("draw"), "vector")
-    lowest = hashed.select("draw").distinct().dropna().orderBy("draw").limit(count)
-    chosen = lowest.withColumn("number", F.row_number().over(Window.orderBy("draw")) - 1)
-    drawn = hashed.join(broadcast_if_small(chosen, count), "draw")
-    return drawn.groupBy("number").agg(F.min("vector").alias("vector"))
+    lots = points.select(_direction_lot("vector", seed, dim).alias("lot"), "vector")
+    n_usable, n_directions = lots.agg(F.count("lot"), F.approx_count_distinct("lot")).first()
+    if count is None:
+        count = math.ceil(math.sqrt(n_usable))
+    # The lowest lots win. Only those that stand a chance are shuffled and sorted.
+    hopeful = lots.where(F.col("lot") * n_directions <= 2 * count + _SPARE_LOTS)
+    hopeful = materialize(hopeful.groupBy("lot").agg(F.min("vector").alias("vector")))
+    winners = hopeful.select("lot").orderBy("lot").limit(count)
+    numbered = winners.withColumn("number", F.row_number().over(Window.orderBy("lot")) - 1)
+    return hopeful.join(broadcast_if_small(numbered, count), "lot").select("number", "vector")
 
 
 def refine_cells(
@@ -50,7 +59,7 @@ def refine_cells(
     sum of their unit vectors.
     """
     with TrainingSet(points.select("point_id", "vector")) as data:
-        return _fit(data, centres, None, rounds, None, dim)
+        return _fit(data, centres, rounds, None, dim)
 
 
 def train_cells(
@@ -65,12 +74,10 @@ def train_cells(
     The result has the columns of ``refine_cells``.
     """
     with TrainingSet(points.select("point_id", "vector")) as data:
-        if n_cells is None:
-            n_cells = math.ceil(math.sqrt(data.rows.where(is_usable("vector", dim)).count()))
         seeds = draw_directions(data.rows, n_cells, seed, dim).select(
             F.col("number").cast("bigint").alias("cell_id"), F.col("vector").alias("centre")
         )
-        cells = _fit(data, seeds, n_cells, _MOST_ROUNDS, settled, dim)
+        cells = _fit(data, seeds, _MOST_ROUNDS, settled, dim)
     return cells.where(F.col("n_points") > 0)
 
 
@@ -97,14 +104,9 @@ def related_papers(
 
 
 def _fit(
-    data: TrainingSet,
-    centres: DataFrame,
-    n_centres: int | None,
-    rounds: int,
-    settled: float | None,
-    dim: int,
+    data: TrainingSet, centres: DataFrame, rounds: int, settled: float | None, dim: int
 ) -> DataFrame:
-    held = collect_vectors_if_small(centres.select("cell_id", "centre"), "centre", dim, n_centres)
+    held = collect_vectors_if_small(centres.select("cell_id", "centre"), "centre", dim)
     if held is None:
         cells = _fit_by_joins(data.rows, centres, rounds, settled, dim)
     else:
@@ -193,15 +195,16 @@ def _unit(vector: str) -> Column:
     return let(norm(vector), scaled)
 
 
-def _direction_hash(vector: str, seed: int, dim: int) -> Column:
-    """A random number that scaled copies of a vector share; null for an unusable vector."""
+def _direction_lot(vector: str, seed: int, dim: int) -> Column:
+    """A random number from 0 to 1 that scaled copies of a vector share; null if it is unusable."""
 
-    @F.arrow_udf("bigint")
-    def direction_hash(column: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def direction_lot(column: pa.Array) -> pa.Array:
         vectors = Vectors.usable(column, dim)
-        steps = np.rint(vectors.unit(np.float32) * _DIRECTION_STEPS).astype(np.int64)
+        steps = np.rint(vectors.unit() * _DIRECTION_STEPS).astype(np.int64)
         factors = np.random.default_rng(seed).integers(1 << 63, size=dim) | 1
-        return scatter(pa.array(steps @ factors), vectors.rows, len(column))
+        hashes = (steps @ factors).view(np.uint64)
+        return scatter(pa.array(hashes / 2.0**64), vectors.rows, len(column))
 
     # Catalyst would copy a deterministic call into each later filter on its result.
-    return direction_hash.asNondeterministic()(vector)
+    return direction_lot.asNondeterministic()(vector)

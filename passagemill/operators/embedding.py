@@ -2,15 +2,16 @@
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill.defaults import DIMENSION, EMBED_BATCH
+from passagemill.functions.json_values import encode_record_with, encode_vector
 from passagemill.functions.text import has_text, or_empty, strip_text
 from passagemill.functions.vectors import is_valid
 from passagemill.kernels.vectors import scatter, to_lists
@@ -21,38 +22,46 @@ from passagemill.schemas import PAYLOAD_FIELDS
 log = logging.getLogger(__name__)
 
 
-def with_embedding(
-    rows: DataFrame,
-    text: Column | str,
+def embedding_udf(
+    spark: SparkSession,
     encoder: Encoder,
-    output: str = "embedding",
     batch_size: int = EMBED_BATCH,
     batch_counter: Accumulator | None = None,
-) -> DataFrame:
-    """Add the vector of ``text``, or null for a row that the encoder fails on.
+) -> Callable[[Column | str], Column]:
+    """A function from non-null text to its vector, or to null where the encoder fails.
 
     Only the text crosses to Python, and each worker loads the encoder once. A text that repeats
     within an Arrow batch, as a notice shared by many papers does, is encoded once.
     """
-    shared_encoder = share(rows.sparkSession, encoder)
+    shared_encoder = share(spark, encoder)
 
     @F.arrow_udf("array<float>")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = shared_encoder()
-        for column in columns:
-            distinct = column.dictionary_encode()
-            texts = distinct.dictionary.to_pylist()
-            vectors = np.empty((len(texts), model.dim), np.float32)
-            for start in range(0, len(texts), batch_size):
-                batch = slice(start, start + batch_size)
-                vectors[batch] = _encode_or_skip(model, texts[batch])
-            if batch_counter is not None:
-                batch_counter.add(math.ceil(len(texts) / batch_size))
-            done = np.flatnonzero(np.isfinite(vectors).all(axis=1))
-            yield scatter(to_lists(vectors[done]), done, len(texts)).take(distinct.indices)
+    def encode(column: pa.Array) -> pa.Array:
+        model, distinct = shared_encoder(), column.dictionary_encode()
+        texts = distinct.dictionary.to_pylist()
+        vectors = np.empty((len(texts), model.dim), np.float32)
+        for start in range(0, len(texts), batch_size):
+            batch = slice(start, start + batch_size)
+            vectors[batch] = _encode_or_skip(model, texts[batch])
+        if batch_counter is not None:
+            batch_counter.add(math.ceil(len(texts) / batch_size))
+        done = np.flatnonzero(np.isfinite(vectors).all(axis=1))
+        return scatter(to_lists(vectors[done]), done, len(texts)).take(distinct.indices)
 
     # Catalyst would copy a deterministic call into each later filter on its result.
-    return rows.withColumn(output, encode.asNondeterministic()(or_empty(text)))
+    return encode.asNondeterministic()
+
+
+def with_embedding(
+    rows: DataFrame,
+    text: Column | str,
+    encoder: Encoder,
+    output: str = "embedding",
+    batch_size: int = EMBED_BATCH,
+) -> DataFrame:
+    """Add the vector of ``text``, or null for a row that the encoder fails on."""
+    embed = embedding_udf(rows.sparkSession, encoder, batch_size)
+    return rows.withColumn(output, embed(or_empty(text)))
 
 
 def prepare_chunks(chunks: DataFrame) -> DataFrame:
@@ -61,18 +70,25 @@ def prepare_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.where(has_text("chunk")).withColumns({**fields, "chunk": strip_text("chunk")})
 
 
-def embed_chunks(
-    chunks: DataFrame,
-    encoder: Encoder,
-    batch_size: int = EMBED_BATCH,
-    batch_counter: Accumulator | None = None,
-) -> DataFrame:
+def embed_chunks(chunks: DataFrame, encoder: Encoder, batch_size: int = EMBED_BATCH) -> DataFrame:
     """The prepared passages with an ``embedding`` of their text, less those that failed."""
-    prepared = prepare_chunks(chunks)
-    encoded = with_embedding(prepared, "chunk", encoder, "embedding", batch_size, batch_counter)
+    encoded = with_embedding(prepare_chunks(chunks), "chunk", encoder, batch_size=batch_size)
     return encoded.where(F.isnotnull("embedding"))
 
 
+def embed_chunks_as_lines(
+    chunks: DataFrame, encoder: Encoder, batch_size: int, batch_counter: Accumulator
+) -> DataFrame:
+    """Each row of ``embed_chunks`` as a ``line`` of JSON.
+
+    Spark runs the two nested UDFs in one step, so the vectors never enter the JVM as numbers.
+    """
+    embed = embedding_udf(chunks.sparkSession, encoder, batch_size, batch_counter)
+    encoded = prepare_chunks(chunks).withColumn("embedding", encode_vector(embed("chunk")))
+    line = encode_record_with(chunks.columns, "embedding", "embedding")
+    return encoded.where(F.isnotnull("embedding")).select(line.alias("line"))
+
+
 def embed_points(points: DataFrame, encoder: Encoder) -> DataFrame:
     """The points with the ``vector`` of their payload's text, less those that failed."""
     return with_embedding(points, "payload.chunk", encoder, "vector").where(F.isnotnull("vector"))

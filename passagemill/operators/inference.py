@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -30,33 +32,42 @@ from passagemill.plans.skew import lookup
 
 _CALLS_PER_QUESTION = 2 * len(ARMS)
 HOSTED_CONCURRENCY = 4
-_CALLS_PER_SAVE_AND_TASK = 100
+_CALLS_PER_SAVE_AND_CALLER = 100
+# A hosted call mostly waits, so one core can have several under way.
+_HOSTED_CALLERS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class Pacing:
     """How hard a model may be driven.
 
-    ``concurrency`` tasks each make one call at a time and wait ``pause`` seconds after it; None
-    uses the whole cluster. Jobs save their progress every ``calls_per_save`` calls, or once.
+    At most ``concurrency`` callers each make one call at a time and wait ``pause`` seconds after
+    it; None uses the whole cluster. Up to ``callers_per_task`` of them are threads of one task.
+    Jobs save their progress every ``calls_per_save`` calls, or once.
     """
 
     concurrency: int | None = None
     pause: float = 0.0
     calls_per_save: int | None = None
+    callers_per_task: int = 1
+
+    @staticmethod
+    def hosted(pause: float, concurrency: int = HOSTED_CONCURRENCY) -> Pacing:
+        """For slow, paid calls: many callers to a core, and frequent saves."""
+        calls_per_save = concurrency * _CALLS_PER_SAVE_AND_CALLER
+        return Pacing(concurrency, pause, calls_per_save, _HOSTED_CALLERS_PER_TASK)
 
     @staticmethod
     def per_minute(calls: float, concurrency: int = HOSTED_CONCURRENCY) -> Pacing:
         """Keep the whole cluster at or under a provider's limit of calls per minute."""
-        return Pacing(concurrency, 60 * concurrency / calls, concurrency * _CALLS_PER_SAVE_AND_TASK)
+        return Pacing.hosted(60 * concurrency / calls, concurrency)
 
     @staticmethod
     def per_question(
         seconds: float = HOSTED_PAUSE_PER_QUESTION, concurrency: int = HOSTED_CONCURRENCY
     ) -> Pacing:
         """Pause ``seconds`` for each question, shared among its two answers and two verdicts."""
-        pause = seconds / _CALLS_PER_QUESTION
-        return Pacing(concurrency, pause, concurrency * _CALLS_PER_SAVE_AND_TASK)
+        return Pacing.hosted(seconds / _CALLS_PER_QUESTION, concurrency)
 
     @staticmethod
     def default_for(model: ChatModel | Judge) -> Pacing:
@@ -79,7 +90,10 @@ def guarded_inference(
     calls the model again, so save it before reading it twice.
     """
     shared_call = share(requests.sparkSession, call)
-    pause = pacing.pause
+    pause, threads = pacing.pause, pacing.callers_per_task
+    if pacing.concurrency is not None:
+        tasks = math.ceil(pacing.concurrency / pacing.callers_per_task)
+        requests, threads = requests.repartition(tasks), pacing.concurrency // tasks
 
     def attempt(arguments: Sequence[str]) -> dict[str, str]:
         try:
@@ -94,12 +108,12 @@ def guarded_inference(
     def infer(*columns: pa.Array) -> pa.Array:
         # A model that cannot be unpickled must stop the job, not turn into error text.
         shared_call()
-        outcomes = map(attempt, zip(*(column.to_pylist() for column in columns), strict=True))
+        rows = zip(*(column.to_pylist() for column in columns), strict=True)
+        with ThreadPoolExecutor(threads) as pool:
+            outcomes = list(pool.map(attempt, rows) if threads > 1 else map(attempt, rows))
         encoded = [{k: v.encode(errors="replace") for k, v in one.items()} for one in outcomes]
         return pa.array(encoded, pa.struct({"reply": pa.string(), "error": pa.string()}))
 
-    if pacing.concurrency is not None:
-        requests = requests.repartition(pacing.concurrency)
     called = requests.withColumn("_call", infer.asNondeterministic()(*map(or_empty, inputs)))
     outcome = {output: F.col("_call.reply"), "error": F.col("_call.error")}
     return called.withColumns(outcome).drop("_call")

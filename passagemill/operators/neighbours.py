@@ -18,13 +18,7 @@ from passagemill.functions.vectors import vector_hash
 from passagemill.kernels.scan import Search, scan_points
 from passagemill.operators.hits import rank_hits
 from passagemill.plans.scratch import materialize
-from passagemill.plans.sizing import (
-    bound_tasks,
-    collect_vectors_if_small,
-    has_at_most,
-    share,
-    vector_room,
-)
+from passagemill.plans.sizing import bound_tasks, has_at_most, share, vector_room
 from passagemill.plans.skew import lookup
 from passagemill.plans.tiles import choose_layout, score_tiles
 
@@ -62,60 +56,64 @@ def nearest(
     queries = queries.select(*query_key, "query_vector", *(["cells"] if by_cell else []))
     if by_cell:
         points = points.where(F.isnotnull("cell_id"))
-    few = min(_MOST_HITS_IN_ONE_STEP // k, vector_room(points.sparkSession, dim))
+    sized = queries.where(F.size("query_vector") == dim)
+    few = min(_MOST_HITS_IN_ONE_STEP // k, vector_room(queries, "query_vector", dim))
     if has_at_most(queries, few):
-        hits = _search(queries, few, points, search)
+        hits = _rank(_score_in_place(sized, points, search), search)
     else:
-        hits = _search_distinct_vectors(queries, points, search)
+        hits = _search_each_vector_once(sized, points, search)
     return hits.select(*query_key, "score", *points.drop("vector").columns, "rank")
 
 
-def _search_distinct_vectors(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
+def _search_each_vector_once(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
     """Search once per distinct query, however often it is asked, and hand each asker the hits."""
     content = queries.drop(*search.query_key).columns
-    sized = queries.where(F.size("query_vector") == search.dim)
-    askers = materialize(sized.withColumn("_query", vector_hash(*content)))
+    askers = materialize(queries.withColumn("_query", vector_hash(*content)))
     distinct = askers.select("_query", *content).dropDuplicates(["_query"])
 
     scored = {*search.point_key, "vector", search.one_per, "cell_id" if search.by_cell else None}
     payload = [name for name in points.columns if name not in scored]
     by_hash = replace(search, query_key=("_query",))
-    hits = _search(distinct, distinct.count(), points.drop(*payload), by_hash)
+    hits = _rank(_score_many(distinct, points.drop(*payload), by_hash), by_hash)
     if payload:
         hits = lookup(hits, points.select(*search.point_key, *payload), *search.point_key)
     return lookup(askers.drop(*content), hits, "_query", how="inner")
 
 
-def _search(queries: DataFrame, n_queries: int, points: DataFrame, search: Search) -> DataFrame:
-    """The ranked hits of at most ``n_queries`` queries."""
-    keys = [queries.schema[name] for name in search.query_key]
-    fields = [*keys, StructField("score", DoubleType()), *points.drop("vector").schema]
-    schema = StructType(fields).toNullable()
+def _score_many(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
+    """Measure the queries, and broadcast them or lay out tiles."""
+    n_cells = F.size("cells") if search.by_cell else F.lit(0)
+    n_queries, most_cells = queries.agg(F.count("*"), F.max(n_cells)).first()
+    if n_queries <= vector_room(queries, "query_vector", search.dim, most_cells or 0):
+        return _score_in_place(queries, points, search)
+    layout = choose_layout(queries, n_queries, points, search.by_cell)
+    return score_tiles(layout, search, _candidate_schema(queries, points, search))
 
-    held = collect_vectors_if_small(queries, "query_vector", search.dim, n_queries)
-    if held is None:
-        layout = choose_layout(queries, n_queries, points, search.by_cell)
-        candidates = score_tiles(layout, search, schema)
-    else:
-        candidates = _score_in_place(held, points, search, schema)
 
-    if search.one_per is not None:
-        by_query = candidates.repartition(*search.query_key)
-        group_key = [*search.query_key, search.one_per]
-        candidates = rank_hits(by_query, 1, group_key, search.point_key).drop("rank")
-    return rank_hits(candidates, search.k, search.query_key, search.point_key)
-
-
-def _score_in_place(
-    queries: pa.Table, points: DataFrame, search: Search, schema: StructType
-) -> DataFrame:
-    shared_queries = share(points.sparkSession, queries)
+def _score_in_place(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
+    """Broadcast queries that have passed a size check, and scan the points where they lie."""
+    held = queries.toArrow()
+    shared_queries = share(points.sparkSession, held.combine_chunks())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return scan_points(shared_queries(), batches, search)
 
     if search.by_cell:
         # On a stored index this prunes the folders of the cells that no query probes.
-        probed = ", ".join(map(str, pc.list_flatten(queries["cells"]).unique().to_pylist()))
+        probed = ", ".join(map(str, pc.list_flatten(held["cells"]).unique().to_pylist()))
         points = points.where(f"cell_id in ({probed})" if probed else "false")
-    return bound_tasks(points).mapInArrow(score, schema)
+    return bound_tasks(points).mapInArrow(score, _candidate_schema(queries, points, search))
+
+
+def _candidate_schema(queries: DataFrame, points: DataFrame, search: Search) -> StructType:
+    keys = [queries.schema[name] for name in search.query_key]
+    fields = [*keys, StructField("score", DoubleType()), *points.drop("vector").schema]
+    return StructType(fields).toNullable()
+
+
+def _rank(candidates: DataFrame, search: Search) -> DataFrame:
+    if search.one_per is not None:
+        by_query = candidates.repartition(*search.query_key)
+        group_key = [*search.query_key, search.one_per]
+        candidates = rank_hits(by_query, 1, group_key, search.point_key).drop("rank")
+    return rank_hits(candidates, search.k, search.query_key, search.point_key)

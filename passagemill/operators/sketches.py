@@ -20,7 +20,7 @@ def profile_chunks(chunks: DataFrame) -> DataFrame:
     """Per year: the passages, and estimates of their papers, texts and lengths."""
     lengths = F.percentile_approx(F.length("chunk"), [0.5, 0.99], _QUANTILE_ACCURACY)
     return (
-        chunks.where(F.col("chunk") != "")
+        bound_tasks(chunks.where(F.col("chunk") != ""))
         .groupBy(or_empty("year").alias("year"))
         .agg(
             F.count("*").alias("n_chunks"),

@@ -9,17 +9,17 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 T = TypeVar("T")
 
 BROADCAST_BYTES = "spark.passagemill.broadcastBytes"
 TILE_ROWS = "spark.passagemill.tileRows"
 WINDOW_ROWS = "spark.passagemill.windowRows"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 128 << 20, TILE_ROWS: 65_536, WINDOW_ROWS: 2_000_000}
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 256 << 20, TILE_ROWS: 65_536, WINDOW_ROWS: 2_000_000}
 
-# The room that one row of ids, and one value of a vector, take in a broadcast.
-_ID_ROW_BYTES = 128
-_VALUE_BYTES = 8
+# The room that one row of ids takes in a broadcast hash table.
+_ID_ROW_BYTES = 256
 
 _SMALLEST_TASK_BYTES = 128 << 10
 # Spark cuts files into splits of 4 MB or more, so half that per core leaves half the cores idle.
@@ -39,9 +39,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def vector_room(spark: SparkSession, dim: int) -> int:
-    """How many vectors of ``dim`` values may be broadcast."""
-    return size_limit(spark, BROADCAST_BYTES) // (_VALUE_BYTES * dim)
+def vector_room(rows: DataFrame, vector: str, dim: int, n_ids: int = 0) -> int:
+    """How many rows may be broadcast that each have a vector and a list of ``n_ids`` numbers."""
+    value_bytes = 4 if rows.schema[vector].dataType.elementType == FloatType() else 8
+    row_bytes = _ID_ROW_BYTES + value_bytes * dim + 8 * n_ids
+    return size_limit(rows.sparkSession, BROADCAST_BYTES) // row_bytes
 
 
 def has_at_most(rows: DataFrame, count: int) -> bool:
@@ -55,15 +57,9 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if fits else rows
 
 
-def collect_vectors_if_small(
-    rows: DataFrame, vector: str, dim: int, count: int | None = None
-) -> pa.Table | None:
-    """The rows whose vector has ``dim`` values, or None if they are too many to broadcast.
-
-    ``count`` is an upper bound on the rows, if the caller already has one.
-    """
-    room = vector_room(rows.sparkSession, dim)
-    fits = has_at_most(rows, room) if count is None else count <= room
+def collect_vectors_if_small(rows: DataFrame, vector: str, dim: int) -> pa.Table | None:
+    """The rows whose vector has ``dim`` values, or None if they are too many to broadcast."""
+    fits = has_at_most(rows, vector_room(rows, vector, dim))
     return rows.where(F.size(vector) == dim).toArrow() if fits else None
 
 

@@ -23,6 +23,8 @@ _TILE = ("_grid", "_query_block", "_point_block")
 _SIDE = (*_TILE, "_is_point")
 # Where all queries meet all points, a block of points is this much longer than one of queries.
 _POINT_BLOCK_FACTOR = 8
+# A copy of a query costs more than one of a point, as it also sends hits to the final merge.
+_QUERY_COPY_COST = 2
 _MOST_TASKS = 200_000
 
 
@@ -49,14 +51,18 @@ def choose_layout(queries: DataFrame, n_queries: int, points: DataFrame, by_cell
 def one_grid(queries: DataFrame, n_queries: int, points: DataFrame, n_points: int) -> Layout:
     """Every block of queries meets every block of points.
 
-    The queries are cut finer until the tiles fill whole waves of tasks. Cutting the points
-    instead would multiply the hits that must be merged.
+    Blocks are cut finer than memory demands until the tiles fill whole waves of tasks, in the
+    shape that copies the least.
     """
     spark = points.sparkSession
     block_rows, cores = size_limit(spark, TILE_ROWS), core_count(spark)
-    query_blocks = max(1, math.ceil(n_queries / block_rows))
-    point_blocks = max(1, math.ceil(n_points / (_POINT_BLOCK_FACTOR * block_rows)))
-    query_blocks = math.ceil(query_blocks * point_blocks / cores) * cores // point_blocks
+    fewest_query_blocks = max(1, math.ceil(n_queries / block_rows))
+    fewest_point_blocks = max(1, math.ceil(n_points / (_POINT_BLOCK_FACTOR * block_rows)))
+    n_tasks = math.ceil(fewest_query_blocks * fewest_point_blocks / cores) * cores
+    cheapest = round(math.sqrt(n_tasks * n_points / max(1, _QUERY_COPY_COST * n_queries)))
+    point_blocks = min(max(cheapest, fewest_point_blocks), n_tasks // fewest_query_blocks)
+    query_blocks = n_tasks // point_blocks
+    point_blocks = n_tasks // query_blocks
     grid = {"_grid": 0, "_query_blocks": query_blocks, "_point_blocks": point_blocks}
     columns = {name: F.lit(value).cast("bigint") for name, value in grid.items()}
     return Layout(

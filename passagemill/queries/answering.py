@@ -110,7 +110,7 @@ def _answer_logged_asks(spark: SparkSession, tables_dir: str, models: Models) ->
 
 def _judge_stored_answers(spark: SparkSession, tables_dir: str, models: Models) -> DataFrame:
     answers = answers_to_judge(*_answers_asks_and_passages(spark, tables_dir))
-    return save_verdicts(spread(answers), models, scratch_path(spark, "verdicts"))
+    return save_verdicts(spread(answers, for_model=True), models, scratch_path(spark, "verdicts"))
 
 
 def _answers_asks_and_passages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:

@@ -1,12 +1,9 @@
 """Queries that encode passages and questions, or check the records that result."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill import schemas
-from passagemill.functions.text import has_text
 from passagemill.jobs import indexes, ingest
 from passagemill.jobs.configured import configured_encoder
 from passagemill.models.encoders import HashingEncoder
@@ -18,8 +15,6 @@ from passagemill.plans.sizing import spread
 from passagemill.sources import jsonl
 from passagemill.sources.tables import read_table, read_tables, write_table
 
-log = logging.getLogger(__name__)
-
 
 def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage with its stand-in vector, encoded from files and read back as saved."""
@@ -32,8 +27,8 @@ def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embed_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged question that is not blank, with its stand-in vector."""
     asks = read_table(spark, tables_dir, "question_log").select("ask_id", "question")
-    log.info("Rejected %d blank questions", asks.where(~has_text("question")).count())
-    return with_embedding(valid_questions(asks), "question", HashingEncoder())
+    encoded, _ = ingest.embed_valid_questions(asks, HashingEncoder())
+    return encoded.withColumnRenamed("query_vector", "embedding")
 
 
 def embed_chunks_neural(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Rows hold hundreds of floats, and smaller batches of them stay in the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A speculative copy of a task would pay for its model calls a second time.
     "spark.speculation": "false",
     # No stream drops late rows, so state keeps growing and belongs on disk.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagemill import schemas
-from passagemill.functions.json_values import encode_embedded_record, encode_record
+from passagemill.functions.json_values import encode_record, encode_record_with, encode_vector
 from passagemill.operators.dump import dump_records, well_typed_papers
 from passagemill.plans.counting import RowCounts
 from passagemill.sources.files import replacing
@@ -53,9 +53,8 @@ def read_embedded(spark: SparkSession, path: str) -> DataFrame:
 
 def encode_records(rows: DataFrame) -> DataFrame:
     """Each row as one ``line`` of JSON, with nulls written out."""
-    *fields, (last, last_type) = rows.dtypes
-    if fields and (last, last_type) == ("embedding", "array<float>"):
-        line = encode_embedded_record(*rows.columns)
+    if rows.dtypes[-1] == ("embedding", "array<float>"):
+        line = encode_record_with(rows.columns[:-1], "embedding", encode_vector("embedding"))
     else:
         line = encode_record("*")
     return rows.select(line.alias("line"))

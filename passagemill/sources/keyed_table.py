@@ -108,7 +108,7 @@ class KeyedTable:
     def _commit(self, kind: str, rows: DataFrame) -> int:
         number = max(self._folder_numbers(), default=0) + 1
         counts = RowCounts()
-        stored = counts.watch(rows.to(self._stored_schema()), "rows")
+        stored = counts.watch(_conform(rows, self._stored_schema()), "rows")
         stored.write.partitionBy(*self.partition_by).parquet(self._folder(number))
         count = counts.result()["rows"]
         if count or kind == "snapshot":
@@ -128,7 +128,7 @@ class KeyedTable:
         schema = self._stored_schema().add("version", "long")
         folders = [self._folder(version.number) for version in versions if version.rows]
         if not folders:
-            return self.spark.range(0).select().to(schema).limit(0)
+            return _conform(self.spark.range(0).select(), schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _stored_schema(self) -> StructType:
@@ -140,3 +140,10 @@ class KeyedTable:
     def _folder_numbers(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
         return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+
+
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, null where absent. ``DataFrame.to`` would rebuild every vector."""
+    absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+    typed = (F.col(field.name).cast(field.dataType) for field in schema)
+    return rows.withColumns(absent).select(*typed)

@@ -11,7 +11,7 @@ from passagemill.models.encoders import HashingEncoder
 from passagemill.operators.cells import Cells, probe_search
 from passagemill.operators.corpus import chunk_papers, filter_category
 from passagemill.operators.dump import well_typed_papers
-from passagemill.operators.embedding import embed_chunks
+from passagemill.operators.embedding import embed_chunks, embed_chunks_as_lines
 from passagemill.operators.retrieval import knn_join
 from passagemill.plans.scratch import scratch_path, scratch_root
 from passagemill.plans.skew import lookup, with_previous, with_row_number
@@ -49,8 +49,10 @@ def test_a_dump_line_is_parsed_once(spark, tables_dir):
 
 
 def test_a_passage_is_encoded_once(spark, tables_dir):
-    plan = plan_of(embed_chunks(read_table(spark, tables_dir, "chunks"), HashingEncoder()))
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    chunks, encoder = read_table(spark, tables_dir, "chunks"), HashingEncoder()
+    lines = embed_chunks_as_lines(chunks, encoder, 64, spark.sparkContext.accumulator(0))
+    for plan in map(plan_of, [embed_chunks(chunks, encoder), lines]):
+        assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_few_questions_are_searched_without_moving_a_point(spark, tables_dir):
