@@ -7,20 +7,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passagemill.defaults import CATEGORY, EMBED_BATCH, TOP_K
+from passagemill.defaults import CATEGORY, DIMENSION, EMBED_BATCH, TOP_K
 from passagemill.jobs import configured, evaluation, indexes, ingest, loading, maintenance
 from passagemill.jobs.configured import configured_encoder, configured_models
 from passagemill.jobs.retriever import Retriever
 from passagemill.operators.cells import DEFAULT_PROBES, Cells
 from passagemill.operators.clustering import train_cells
-from passagemill.operators.points import describe_points
+from passagemill.operators.points import describe_points, vector_dimension
+from passagemill.operators.results import mean_scores, question_scores
 from passagemill.operators.topics import distinct_texts
 from passagemill.queries.catalog import all_queries, batch_queries, stream_queries
 from passagemill.session import build_session
 from passagemill.sources.cell_index import CellIndex
 from passagemill.sources.collection import Collection
 from passagemill.sources.jsonl import encode_records, read_chunks, read_embedded, write_jsonl
-from passagemill.sources.reports import load_questions, read_report_files
+from passagemill.sources.reports import load_questions, read_report, read_report_files
 from passagemill.sources.tables import write_table
 from passagemill.streaming.runner import Run
 
@@ -37,6 +38,8 @@ _MODEL_SETTINGS = {
 _ARGUMENTS = {
     "source": {"help": "JSON Lines input"},
     "papers": {"help": "a JSON Lines dump, or with --parquet a table of papers"},
+    "points": {"help": "a Parquet table of points"},
+    "report": {"help": "the folder that an evaluation wrote"},
     "writes": {"help": "a Parquet table of point writes"},
     "reports": {"help": "files that each hold one JSON array of results"},
     "collection": {"help": "the folder of a collection"},
@@ -161,6 +164,14 @@ def _index(spark: SparkSession, args: Namespace) -> dict:
     return loading.index_corpus(spark, papers, args.collection, encoder, args.category)
 
 
+@_command("restore", "points", "collection")
+def _restore(spark: SparkSession, args: Namespace) -> dict:
+    """Make a collection hold exactly a table of points, under their own ids."""
+    points = spark.read.parquet(args.points)
+    dim = vector_dimension(points) or DIMENSION
+    return {"points": loading.copy_points(points, args.collection, dim).size()}
+
+
 @_command("describe", "collection")
 def _describe(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a collection's size and health."""
@@ -184,6 +195,12 @@ def _compact(spark: SparkSession, args: Namespace) -> dict:
     return {"removed": maintenance.compact_collection(collection.points(), collection).count()}
 
 
+@_command("unused", "collection")
+def _unused(spark: SparkSession, args: Namespace) -> dict:
+    """List a collection's superseded folders, which may be removed once nothing reads them."""
+    return {"folders": Collection.open(spark, args.collection).table.unused_folders()}
+
+
 @_command("export", "collection", "output", "--replace")
 def _export(spark: SparkSession, args: Namespace) -> dict:
     """Write a collection as embedded records."""
@@ -252,9 +269,17 @@ def _evaluate_corpus(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(f"{args.output}/mean_scores")
 
 
+@_command("scores", "report", "output")
+def _scores(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save an evaluation's scores per question, and show each arm's mean scores."""
+    report = read_report(spark, args.report)
+    write_jsonl(question_scores(report), args.output, replace=True)
+    return mean_scores(report)
+
+
 @_command("summarize", "reports", "output")
 def _summarize(spark: SparkSession, args: Namespace) -> dict:
-    """Save the scores in reports, and a list of the unreadable ones."""
+    """Save the scores in single-file reports, and a list of the unreadable ones."""
     reports = read_report_files(spark, args.reports)
     scores = evaluation.summarize_report_files(reports, f"{args.output}/unreadable")
     return {"scores": write_jsonl(scores, f"{args.output}/scores", replace=True)}

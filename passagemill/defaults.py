@@ -8,6 +8,7 @@ CHUNK_SENTENCES = 2
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
 DIMENSION = 384
 EMBED_BATCH = 64
+LARGE_EMBED_BATCH = 512
 UPLOAD_BATCH = 100
 SHARDS = 2
 

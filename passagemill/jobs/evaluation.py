@@ -18,11 +18,12 @@ from passagemill.operators.hits import build_context, with_context, with_referen
 from passagemill.operators.inference import expand_arms, with_prompt
 from passagemill.operators.results import (
     assemble_results,
+    mean_scores,
     owed_calls,
     parse_reports,
     summarize_reports,
 )
-from passagemill.operators.scores import latest_answers, parse_scores, score_summary
+from passagemill.operators.scores import latest_answers
 from passagemill.plans.scratch import materialize, scratch_path
 from passagemill.sources import files
 from passagemill.sources.collection import create_collection
@@ -108,9 +109,7 @@ def evaluate_corpus(
     _run_once(spark, run_dir, "contexts", find_contexts)
     results = _answer_and_judge(spark.read.parquet(f"{run_dir}/contexts"), models, run_dir)
     report = write_report(results, f"{run_dir}/report")
-
-    verdicts = report.unpivot([], list(ARMS), "arm", "outcome").select("arm", "outcome.evaluation")
-    write_table(score_summary(parse_scores(verdicts)), f"{run_dir}/mean_scores")
+    write_table(mean_scores(report), f"{run_dir}/mean_scores")
     overalls = (overall_score(f"{arm}.evaluation").alias(f"{arm}_overall") for arm in ARMS)
     return report.select("question_id", "n_hits", "top_score", "context", *overalls)
 

@@ -10,11 +10,11 @@ from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagemill.defaults import DIMENSION, EMBED_BATCH
+from passagemill.defaults import DIMENSION, EMBED_BATCH, LARGE_EMBED_BATCH
 from passagemill.functions.json_values import encode_record_with, encode_vector
 from passagemill.functions.text import has_text, or_empty, strip_text
 from passagemill.functions.vectors import is_valid
-from passagemill.kernels.vectors import scatter, to_lists
+from passagemill.kernels.vectors import scatter, to_lists, unit_rows
 from passagemill.models.encoders import Encoder, ModelUnavailable
 from passagemill.plans.sizing import share
 from passagemill.schemas import PAYLOAD_FIELDS
@@ -37,21 +37,36 @@ def embedding_udf(
 
     @F.arrow_udf("array<float>")
     def encode(column: pa.Array) -> pa.Array:
-        model, distinct = shared_encoder(), column.dictionary_encode()
-        texts = distinct.dictionary.to_pylist()
-        vectors = np.empty((len(texts), model.dim), np.float32)
-        for start in range(0, len(texts), batch_size):
-            batch = slice(start, start + batch_size)
-            vectors[batch] = _encode_or_skip(model, texts[batch])
+        vectors, of_row = _encode_distinct(shared_encoder(), column, batch_size)
         if batch_counter is not None:
-            batch_counter.add(math.ceil(len(texts) / batch_size))
+            batch_counter.add(math.ceil(len(vectors) / batch_size))
         done = np.flatnonzero(np.isfinite(vectors).all(axis=1))
-        return scatter(to_lists(vectors[done]), done, len(texts)).take(distinct.indices)
+        return scatter(to_lists(vectors[done]), done, len(vectors)).take(of_row)
 
     # Catalyst would copy a deterministic call into each later filter on its result.
     return encode.asNondeterministic()
 
 
+def similarity_udf(
+    spark: SparkSession, encoder: Encoder, batch_size: int = LARGE_EMBED_BATCH
+) -> Callable[..., Column]:
+    """A function from non-null texts to the first one's cosine with each of the others.
+
+    It gives null where the encoder fails on any of them. A zero vector has cosine 0.
+    """
+    shared_encoder = share(spark, encoder)
+
+    @F.arrow_udf("array<double>")
+    def similarities(*columns: pa.Array) -> pa.Array:
+        vectors, of_row = _encode_distinct(shared_encoder(), pa.concat_arrays(columns), batch_size)
+        first, *others = np.split(unit_rows(vectors)[of_row], len(columns))
+        cosines = np.column_stack([np.vecdot(first, other) for other in others]).astype(np.float64)
+        done = np.flatnonzero(np.isfinite(cosines).all(axis=1))
+        return scatter(to_lists(cosines[done]), done, len(cosines))
+
+    return similarities.asNondeterministic()
+
+
 def with_embedding(
     rows: DataFrame,
     text: Column | str,
@@ -118,6 +133,19 @@ def pending_chunks(chunks: DataFrame, embedded: DataFrame, dim: int = DIMENSION)
     )
 
 
+def _encode_distinct(
+    encoder: Encoder, column: pa.Array, batch_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of a column's distinct texts, and which of them each row has."""
+    distinct = column.dictionary_encode()
+    texts = distinct.dictionary.to_pylist()
+    vectors = np.empty((len(texts), encoder.dim), np.float32)
+    for start in range(0, len(texts), batch_size):
+        batch = slice(start, start + batch_size)
+        vectors[batch] = _encode_or_skip(encoder, texts[batch])
+    return vectors, np.asarray(distinct.indices)
+
+
 def _encode_or_skip(encoder: Encoder, texts: Sequence[str]) -> np.ndarray:
     """Encode a batch. If it fails, encode each text alone and give NaN to those that fail."""
     try:

@@ -14,7 +14,7 @@ from passagemill.functions.verdicts import (
 )
 from passagemill.operators.embedding import valid_questions
 from passagemill.operators.hits import drop_empty_hits, with_passages
-from passagemill.operators.scores import latest_answers, latest_by_arm
+from passagemill.operators.scores import latest_answers, latest_by_arm, parse_scores, score_summary
 from passagemill.plans.skew import with_previous
 
 
@@ -100,22 +100,38 @@ def parse_reports(files: DataFrame) -> DataFrame:
     return parsed.withColumn("results", F.transform(elements("results"), result))
 
 
+def scores_by_result(results: DataFrame) -> DataFrame:
+    """Turn the evaluation under each arm's name into its score, one row per scored ``metric``."""
+    metrics = F.explode(F.array_union(F.map_keys(NO_CONTEXT), F.map_keys(WITH_CONTEXT)))
+    return (
+        results.withColumns({arm: verdict_scores(arm) for arm in ARMS})
+        .withColumn("metric", metrics)
+        .withColumns({arm: F.col(arm)[F.col("metric")] for arm in ARMS})
+    )
+
+
+def question_scores(report: DataFrame) -> DataFrame:
+    """Both arms' scores per question and metric of nested results: a bar chart's numbers."""
+    verdicts = (F.col(f"{arm}.evaluation").alias(arm) for arm in ARMS)
+    scores = scores_by_result(report.select("question_id", "question", *verdicts))
+    return scores.select("question_id", "question", "metric", *ARMS)
+
+
+def mean_scores(report: DataFrame) -> DataFrame:
+    """Each arm's mean score per metric over nested results: a radar chart's numbers."""
+    verdicts = report.unpivot([], list(ARMS), "arm", "outcome").select("arm", "outcome.evaluation")
+    return score_summary(parse_scores(verdicts))
+
+
 def summarize_reports(reports: DataFrame) -> DataFrame:
     """Both arms' scores per result and metric, beside their means over the whole report."""
-    metrics = F.explode(F.array_union(F.map_keys(NO_CONTEXT), F.map_keys(WITH_CONTEXT)))
+    listed = reports.select("report_id", F.posexplode("results").alias("place", "result"))
+    results = listed.select("report_id", (F.col("place") + 1).alias("position"), "result.*")
     # A report arrives as a single row, so this window is no larger than that row.
     in_report = Window.partitionBy("report_id", "metric")
     return (
-        reports.select("report_id", F.posexplode("results").alias("place", "result"))
-        .withColumns({arm: verdict_scores(f"result.{arm}") for arm in ARMS})
-        .withColumn("metric", metrics)
-        .select(
-            "report_id",
-            (F.col("place") + 1).alias("position"),
-            "metric",
-            "result.question",
-            *(F.col(arm)[F.col("metric")].alias(arm) for arm in ARMS),
-        )
+        scores_by_result(results)
+        .select("report_id", "position", "metric", "question", *ARMS)
         .withColumns({f"{arm}_mean": F.avg(arm).over(in_report) for arm in ARMS})
     )
 

@@ -17,10 +17,11 @@ from passagemill.queries import (
     scores,
     search,
     streams,
+    validation,
 )
 
 _INDEXING = (dump, corpus, embedding, collection, indexes)
-_SERVING = (search, contexts, answering, scores)
+_SERVING = (search, contexts, answering, scores, validation)
 
 
 def batch_queries() -> dict[str, Callable[..., DataFrame]]:

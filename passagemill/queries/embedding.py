@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill import schemas
+from passagemill.defaults import LARGE_EMBED_BATCH
 from passagemill.jobs import indexes, ingest
 from passagemill.jobs.configured import configured_encoder
 from passagemill.models.encoders import HashingEncoder
@@ -67,4 +68,4 @@ def fit_text_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn and store an encoder from the passages, and encode each distinct one with it."""
     texts = materialize(spread(distinct_texts(read_table(spark, tables_dir, "chunks"))))
     encoder = indexes.fit_text_encoder(texts, scratch_path(spark, "encoder"))
-    return with_embedding(texts, "chunk", encoder, batch_size=1024)
+    return with_embedding(texts, "chunk", encoder, batch_size=LARGE_EMBED_BATCH)

@@ -159,6 +159,7 @@ DISTINCT_ANSWERS = "select distinct * from judged_answers"
 LATEST_ANSWERS = """
     select * from judged_answers
     qualify row_number() over (partition by ask_id, arm order by answer_id desc) = 1"""
+SUCCESSFUL_ANSWERS = f"from ({LATEST_ANSWERS}) where not starts_with(answer, 'Error: ')"
 
 
 def scores(verdicts: str) -> str:

@@ -5,6 +5,7 @@ from passagemill.queries.rules_sql import (
     LATEST_ANSWERS,
     LOGGED_HITS,
     NEEDED_ANSWERS,
+    SUCCESSFUL_ANSWERS,
     clean,
     nearest_cells,
     score_pairs,
@@ -13,8 +14,6 @@ from passagemill.queries.rules_sql import (
     words,
 )
 
-_SUCCESSFUL_ANSWERS = f"from ({LATEST_ANSWERS}) where not starts_with(answer, 'Error: ')"
-
 _REPORT_VERDICTS = """
 with reports as (
     select report_id, saved_at,
@@ -85,7 +84,7 @@ WIN_RATES = f"""
 select metric, count(*) as n_pairs, count(*) filter (lift > 0) as wins,
     count(*) filter (lift = 0) as ties, count(*) filter (lift < 0) as losses,
     wins / n_pairs as win_rate, avg(lift) as mean_lift
-from ({score_pairs(_SUCCESSFUL_ANSWERS)}) group by metric"""
+from ({score_pairs(SUCCESSFUL_ANSWERS)}) group by metric"""
 
 NESTED_RESULTS = f"""
 with latest as (
@@ -112,7 +111,7 @@ ANSWER_ATTRIBUTION = f"""
 with overlaps_by_hit as (
     select ask_id, arm, said, rank, point_id,
         coalesce(list_intersect(said, {words("chunk")}), []) as shared
-    from (select *, list_distinct({words("answer")}) as said {_SUCCESSFUL_ANSWERS})
+    from (select *, list_distinct({words("answer")}) as said {SUCCESSFUL_ANSWERS})
     left join ({with_text(LOGGED_HITS)}) using (ask_id)
 )
 select ask_id, arm, max(len(said))::int as n_words,

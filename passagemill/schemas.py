@@ -11,6 +11,11 @@ EMBEDDED = f"{CHUNK}, embedding array<float>"
 POINT = f"point_id string, vector array<float>, payload struct<{CHUNK}>"
 POINT_WRITE = f"write_id bigint, {POINT}, sent_at timestamp"
 
+_ARM_RESULT = "struct<answer string, evaluation string>"
+RESULT = (
+    f"question_id bigint, question string, no_context {_ARM_RESULT}, with_context {_ARM_RESULT}"
+)
+
 _QUESTION = "question string, query_vector array<float>"
 
 # The tables that the queries read, by name.

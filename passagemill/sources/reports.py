@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagemill import schemas
 from passagemill.sources.files import empty_files
 from passagemill.sources.jsonl import read_jsonl, write_jsonl
 
@@ -29,6 +30,11 @@ def write_report(results: DataFrame, path: str, key: str = "question_id") -> Dat
     return read_jsonl(results.sparkSession, path, results.schema)
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The nested results that an evaluation saved with ``write_report``."""
+    return read_jsonl(spark, path, schemas.RESULT)
+
+
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Reports saved as one multi-line JSON array per file. A file's path is its ``report_id``."""
     filled = spark.read.text(path, wholetext=True).select(

@@ -6,6 +6,9 @@ from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS, WINDOW_ROWS
 from passagemill.session import build_session
 from tests.odd_tables import write_odd_tables
 
+# Tiny jobs end before the JVM's optimising compiler has paid for itself.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

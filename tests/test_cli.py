@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from passagemill.cli import main
+from passagemill.defaults import METRICS
 from passagemill.jobs import configured
 from passagemill.queries.catalog import all_queries
 from tests.odd_tables import to_table
@@ -39,12 +40,15 @@ def test_the_stages_one_by_one_from_dump_to_report(run):
     assert run("embed @chunks @embedded") == [{"chunks": 2, "batches": 1, "embeddings": 2}]
     assert run("load @embedded @papers") == run("load @embedded @papers")
     assert run("compact @papers") == [{"removed": 2}]
+    assert len(run("unused @papers")[0]["folders"]) == 2
     assert run("export @papers @backup") == [{"written": 2, "left_out": 0}]
     assert run("reload @backup @papers") == [{"action": "present", "count": 2}]
     assert run("describe @papers")[0]["n_points"] == 2
     assert run("ask @papers", QUESTION)[0]["with_context"]["answer"] == ABSTRACTS[0]
     [counts] = run("evaluate @papers @report --question Agents? --question", QUESTION)
     assert counts == {"results": 2}
+    means = {row["metric"]: row["mean_with_context"] for row in run("scores @report @scores")}
+    assert means.keys() == set(METRICS)
 
 
 def test_searching_a_learned_index_with_a_learned_encoder(run):
@@ -58,6 +62,12 @@ def test_searching_a_learned_index_with_a_learned_encoder(run):
     assert [hit["chunk"] for hit in hits] == ABSTRACTS[:1]
 
 
+def test_restoring_takes_the_dimension_from_the_points(run, tmp_path):
+    pq.write_table(to_table("points", [("a", [1.0, 2.0], None)]), tmp_path / "points")
+    assert run("restore @points @papers") == [{"points": 1}]
+    assert run("describe @papers")[0]["dim"] == 2
+
+
 def test_a_named_query_saves_its_result(run, data_dir):
     assert run(f"query stage_counts {data_dir}/sf0.001 @counts") == [{"rows": 6}]
 

@@ -13,10 +13,10 @@ from passagemill.jobs.loading import index_corpus
 from passagemill.jobs.retriever import Retriever
 from passagemill.models.encoders import HashingEncoder
 from passagemill.operators.hits import retrieved_passages
-from passagemill.operators.results import owed_calls
+from passagemill.operators.results import owed_calls, question_scores
 from passagemill.queries import answering
 from passagemill.sources.collection import Collection
-from passagemill.sources.reports import read_report_files
+from passagemill.sources.reports import read_report, read_report_files
 from passagemill.sources.tables import read_tables
 from tests.comparison import column, rows_of
 from tests.fakes import CallLog, FussyEncoder, RecordingModel
@@ -87,6 +87,8 @@ def test_a_batch_makes_four_calls_per_question_and_judges_failures(
     numbered = [(one["question_id"], one["question"]) for one in results]
     assert numbered == list(enumerate(questions, 1))
     assert results[1]["with_context"] == {"answer": "Error: boom", "evaluation": "- Overall: 4/5"}
+    scores = question_scores(read_report(spark, str(report)))
+    assert rows_of(scores) == [(*asked, "Overall", 4, 4) for asked in numbered]
 
     again = evaluation.evaluate_batch(spark, questions[:1], retriever, models, str(report))
     assert [row.asDict(recursive=True) for row in again.collect()] == results[:1]

@@ -23,6 +23,8 @@ from passagemill.queries import (
     search_sql,
     streams,
     streams_sql,
+    validation,
+    validation_sql,
 )
 from tests.comparison import assert_matches_sql
 
@@ -85,6 +87,7 @@ EXPECTED = {
     scores.repeated_question_spread: scores_sql.OVERALL_SPREAD,
     scores.lift_by_topic: scores_sql.TOPIC_LIFTS,
     scores.calibrate_context_benefit: scores_sql.BENEFIT_CURVE,
+    validation.length_adjusted_lift: validation_sql.LENGTH_ADJUSTED_LIFTS,
     indexes.build_ann_index: indexes_sql.CELL_MEMBERS,
     indexes.probe_search: indexes_sql.PROBED_NEIGHBOURS,
     indexes.ann_recall_sweep: indexes_sql.RECALL_BY_PROBES,
