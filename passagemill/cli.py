@@ -34,6 +34,9 @@ _MODEL_SETTINGS = {
     "answer_model": configured.ANSWER_MODEL,
     "judge_model": configured.JUDGE_MODEL,
     "calls_per_minute": configured.CALLS_PER_MINUTE,
+    "pause": configured.PAUSE,
+    "concurrency": configured.CONCURRENCY,
+    "retry_failed": configured.RETRY_FAILED,
 }
 _ARGUMENTS = {
     "source": {"help": "JSON Lines input"},
@@ -62,6 +65,9 @@ _ARGUMENTS = {
     "--answer-model": {"help": "the endpoint's name for the model that answers"},
     "--judge-model": {"help": "the endpoint's name for the model that judges"},
     "--calls-per-minute": {"help": "the endpoint's rate limit, kept by the whole cluster"},
+    "--pause": {"help": "without a rate limit, the seconds to wait per question"},
+    "--concurrency": {"help": "how many calls may be under way at once"},
+    "--retry-failed": {"action": "store_true", "help": "repeat an earlier run's failed calls"},
     "--question": {"action": "append", "help": "a question; may be given many times"},
     "--questions": {"help": "a Parquet table with question_id and question"},
     "--index": {"help": "search through this cell index instead of exactly"},
@@ -71,7 +77,8 @@ _ARGUMENTS = {
     "--seed": {"type": int, "default": 0},
 }
 _SEARCH = ("--encoder", "-k", "--index", "--probes")
-_CHAT = ("--chat-url", "--answer-model", "--judge-model", "--calls-per-minute")
+_PACING = ("--calls-per-minute", "--pause", "--concurrency", "--retry-failed")
+_CHAT = ("--chat-url", "--answer-model", "--judge-model", *_PACING)
 _QUESTIONS = ("--question", "--questions")
 _PAPERS = ("--parquet", "--category", "--encoder")
 _TRIGGER = ("--interval", "--max-lateness")
@@ -88,7 +95,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = dict(setting.split("=", 1) for setting in args.conf)
     for option, setting in _MODEL_SETTINGS.items():
         if value := getattr(args, option, None):
-            settings[setting] = value
+            settings[setting] = str(value)
     result = args.handler(build_session(settings), args)
     if isinstance(result, dict):
         print(json.dumps(result))

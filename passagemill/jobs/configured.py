@@ -1,10 +1,11 @@
 """The models that a session's settings name. Where it names none, a stand-in takes the place."""
 
 import logging
+from importlib.util import find_spec
 
 from pyspark.sql import SparkSession
 
-from passagemill.defaults import DIMENSION, SENTENCE_MODEL
+from passagemill.defaults import DIMENSION, HOSTED_PAUSE_PER_QUESTION, SENTENCE_MODEL
 from passagemill.jobs.calls import Models
 from passagemill.models.chat import ChatJudge, HostedChatModel
 from passagemill.models.encoders import (
@@ -25,6 +26,8 @@ ANSWER_MODEL = "spark.passagemill.chat.answerModel"
 JUDGE_MODEL = "spark.passagemill.chat.judgeModel"
 CALLS_PER_MINUTE = "spark.passagemill.chat.callsPerMinute"
 CONCURRENCY = "spark.passagemill.chat.concurrency"
+PAUSE = "spark.passagemill.chat.pausePerQuestion"
+RETRY_FAILED = "spark.passagemill.chat.retryFailed"
 
 
 def configured_encoder(spark: SparkSession) -> Encoder:
@@ -46,6 +49,13 @@ def configured_encoder(spark: SparkSession) -> Encoder:
     raise ValueError(f"{ENCODER} names an unknown kind of encoder: {kind}")
 
 
+def pretrained_encoder(spark: SparkSession) -> Encoder:
+    """``configured_encoder``, but by default the sentence model if its package is installed."""
+    if spark.conf.get(ENCODER, None) is None and find_spec("sentence_transformers"):
+        return SentenceTransformerEncoder()
+    return configured_encoder(spark)
+
+
 def configured_models(spark: SparkSession) -> Models:
     """The answer model and the judge at the configured endpoint, within its rate limit."""
     url = spark.conf.get(CHAT_URL, None)
@@ -56,7 +66,9 @@ def configured_models(spark: SparkSession) -> Models:
     if rate := spark.conf.get(CALLS_PER_MINUTE, None):
         pacing = Pacing.per_minute(float(rate), concurrency)
     else:
-        pacing = Pacing.per_question(concurrency=concurrency)
+        pause = float(spark.conf.get(PAUSE, str(HOSTED_PAUSE_PER_QUESTION)))
+        pacing = Pacing.per_question(pause, concurrency)
     answerer = HostedChatModel(url, spark.conf.get(ANSWER_MODEL))
     judge = ChatJudge(HostedChatModel(url, spark.conf.get(JUDGE_MODEL)))
-    return Models(answerer, judge, pacing=pacing)
+    retry_failed = spark.conf.get(RETRY_FAILED, "false").lower() == "true"
+    return Models(answerer, judge, pacing=pacing, retry_failed=retry_failed)

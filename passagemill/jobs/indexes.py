@@ -13,7 +13,7 @@ from passagemill.models.topic_encoder import TopicEncoder
 from passagemill.operators.cells import Cells
 from passagemill.operators.quantization import encode_vectors, fit_codec
 from passagemill.operators.topics import fit_topic_encoder
-from passagemill.operators.writes import unapplied_writes, winning_writes
+from passagemill.operators.writes import unapplied_writes
 from passagemill.plans.counting import RowCounts
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import broadcast_if_small, core_count
@@ -50,7 +50,7 @@ def index_cells(index: CellIndex) -> Cells:
 def update_ann_index(index: CellIndex, writes: DataFrame) -> DataFrame:
     """Apply writes as the collection does, and return each changed point's old and new cell."""
     before = index.table.read()
-    winners = unapplied_writes(winning_writes(writes.drop("payload"), index.dim), before)
+    winners = unapplied_writes(writes.drop("payload"), before, index.dim)
     entries = materialize(index_cells(index).assign(winners))
     index.table.merge(_by_cell(entries))
 

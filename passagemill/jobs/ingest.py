@@ -31,7 +31,11 @@ log = logging.getLogger(__name__)
 def filter_dump(
     spark: SparkSession, source: str, output: str, category: str = CATEGORY
 ) -> dict[str, int]:
-    """Save one category's records from a JSON Lines dump, unchanged, in place of earlier output."""
+    """Save one category's records from a JSON Lines dump, unchanged, in place of earlier output.
+
+    Each line's schema is inferred as it is parsed, so the job is one pass and loses no key.
+    ``convert_dump`` reads with one schema for the whole dump.
+    """
     require_apart(spark, source, output)
     lines = lines_that_may_name(jsonl.read_lines(spark, source), category)
     kept = filter_category(dump_records(lines), category)

@@ -13,7 +13,7 @@ from passagemill.operators.corpus import chunk_papers, filter_category
 from passagemill.operators.embedding import embed_points
 from passagemill.operators.points import flatten_points, passage_points
 from passagemill.operators.upkeep import fingerprint_points, redundant_copies
-from passagemill.operators.writes import invalid_writes, unapplied_writes, winning_writes
+from passagemill.operators.writes import invalid_writes, unapplied_writes
 from passagemill.plans.counting import RowCounts
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import broadcast_if_small
@@ -38,7 +38,7 @@ def upsert_points(collection: Collection, writes: DataFrame) -> dict[str, int]:
     """
     dim = collection.settings.dim
     rejected = rejected_writes(collection.spark, collection.path).merge(invalid_writes(writes, dim))
-    applied = collection.upsert(unapplied_writes(winning_writes(writes, dim), collection.points()))
+    applied = collection.upsert(unapplied_writes(writes, collection.points(), dim))
     counts = {"applied": applied, "rejected": rejected}
     log.info("Merged writes into %s: %s", collection.path, counts)
     return counts

@@ -58,6 +58,7 @@ class Sieve:
         self.queries = queries
         self.k = k
         self.floors = np.full(len(queries), -np.inf, np.float32)
+        self._directions = queries.unit(np.float32)
         # The most by which two rough scores can misjudge their exact, rounded order.
         self._slack = queries.values.shape[1] * np.finfo(np.float32).eps + 2 * _SCORE_STEP
 
@@ -76,17 +77,12 @@ class Sieve:
         found = []
         for start in range(0, len(asking), step):
             part = asking[start : start + step]
-            queries = self.queries[part]
-            rough = queries.unit(np.float32) @ directions
-            floors = np.maximum(_score_reached_by(self.k, rough, lanes), self.floors[part])
-            if len(lanes) >= self.k:
-                self.floors[part] = floors
-            passing = np.flatnonzero(rough >= (floors - self._slack)[:, None])
-            row, point = np.divmod(passing, len(points))
-            if len(passing) > _DENSE_SHARE * rough.size:
-                cosines = _all_cosines(queries, points)[row, point]
+            rough = self._directions.take(part, axis=0) @ directions
+            row, point = np.divmod(np.flatnonzero(self._passing(part, rough, lanes)), len(points))
+            if len(row) > _DENSE_SHARE * rough.size:
+                cosines = _all_cosines(self.queries[part], points)[row, point]
             else:
-                cosines = paired_cosines(queries, row, points, point)
+                cosines = paired_cosines(self.queries, part[row], points, point)
             found.append(Matches(part[row], point, round_scores(cosines)))
         return Matches.joined(found)
 
@@ -96,6 +92,17 @@ class Sieve:
         full = counts == self.k
         self.floors[full] = best.score[np.cumsum(counts)[full] - 1]
 
+    def _passing(self, asking: np.ndarray, rough: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+        """The rough scores that clear their floors. If too many do, they raise the floors first."""
+        floors = self.floors[asking]
+        passing = rough >= (floors - self._slack)[:, None]
+        if np.count_nonzero(passing) <= self.k * len(asking):
+            return passing
+        floors = np.maximum(floors, _score_reached_by(self.k, rough, lanes))
+        if len(lanes) >= self.k:
+            self.floors[asking] = floors
+        return rough >= (floors - self._slack)[:, None]
+
 
 def best_matches(queries: Vectors, points: Vectors, k: int) -> Matches:
     """Each query's best ``k`` points, by query and then rank. The earlier point wins a tie."""

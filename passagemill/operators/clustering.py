@@ -93,7 +93,7 @@ def related_papers(
     sums = sum_unit_vectors(owned.where(F.col("point_id") != ""), "point_id", dim)
     papers = materialize(sums.select("point_id", F.col("total").alias("vector")))
     cells = Cells(train_cells(papers, seed=seed, dim=dim, settled=ROUGHLY_SETTLED_SHARE), dim)
-    entries = materialize(cells.assign(papers))
+    entries = materialize(cells.assign(papers).sortWithinPartitions("cell_id"))
     # Every paper finds itself, so one more hit is fetched, and that sure hit earns no credit.
     recall_with_self = (k * recall + 1) / (k + 1)
     queries = papers.toDF("id", "query_vector")

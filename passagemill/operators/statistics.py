@@ -111,7 +111,11 @@ def fit_judge_weights(judged: DataFrame) -> DataFrame:
 
 
 def calibrate_context_benefit(candidates: DataFrame, judged: DataFrame) -> DataFrame:
-    """Per best retrieval score, the chance that context wins, as a non-decreasing fit."""
+    """Per best retrieval score, the chance that context wins, as a non-decreasing fit.
+
+    Each task fits its own range of scores, and only the steps of those fits are merged in one
+    place. A task's steps are distinct ratios of wins to asks, so n asks give about n^(2/3) at most.
+    """
     top_scores = candidates.groupBy("ask_id").agg(F.max("score").alias("top_score"))
     won = F.col(WITH_CONTEXT) > F.col(NO_CONTEXT)
     outcomes = materialize(

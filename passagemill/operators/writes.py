@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from passagemill.defaults import DIMENSION
 from passagemill.functions.vectors import is_valid
+from passagemill.plans.sizing import ids_fit_broadcast
 
 # Of several writes to one point, the greatest in this order wins.
 _PRECEDENCE = ("sent_at", "write_id")
@@ -26,13 +27,18 @@ def winning_writes(writes: DataFrame, dim: int = DIMENSION) -> DataFrame:
     )
 
 
-def unapplied_writes(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """The winners that are later than the write, if any, that last set their stored point."""
-    applied = stored.where(F.isnotnull("write_id")).select(
-        F.col("point_id").alias("applied_to"), F.struct(*_PRECEDENCE).alias("applied")
-    )
-    same_point = F.col("point_id") == F.col("applied_to")
-    return winners.join(applied, [same_point, F.struct(*_PRECEDENCE) <= F.col("applied")], "anti")
+def unapplied_writes(writes: DataFrame, stored: DataFrame, dim: int = DIMENSION) -> DataFrame:
+    """The winning writes that are later than the one, if any, that last set their stored point.
+
+    A small batch first picks out the points that it names, so that the others are not shuffled.
+    """
+    written = stored.where(F.isnotnull("write_id"))
+    if ids_fit_broadcast(writes.sparkSession, writes.count()):
+        written = written.join(F.broadcast(writes.select("point_id")), "point_id", "semi")
+    precedence = F.struct(*_PRECEDENCE)
+    applied = written.select(F.col("point_id").alias("applied_to"), precedence.alias("applied"))
+    overtaken = [F.col("point_id") == F.col("applied_to"), precedence <= F.col("applied")]
+    return winning_writes(writes, dim).join(applied, overtaken, "anti")
 
 
 def with_action(after: DataFrame, before: DataFrame) -> DataFrame:

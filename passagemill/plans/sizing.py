@@ -51,10 +51,14 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
     return rows.select().offset(count).isEmpty()
 
 
+def ids_fit_broadcast(spark: SparkSession, count: int) -> bool:
+    """Whether ``count`` rows of ids may be broadcast."""
+    return count * _ID_ROW_BYTES <= size_limit(spark, BROADCAST_BYTES)
+
+
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``count`` rows of ids for a broadcast join if they fit, or leave them to a shuffle."""
-    fits = count * _ID_ROW_BYTES <= size_limit(rows.sparkSession, BROADCAST_BYTES)
-    return F.broadcast(rows) if fits else rows
+    return F.broadcast(rows) if ids_fit_broadcast(rows.sparkSession, count) else rows
 
 
 def collect_vectors_if_small(rows: DataFrame, vector: str, dim: int) -> pa.Table | None:

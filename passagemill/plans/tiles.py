@@ -121,7 +121,9 @@ def score_tiles(layout: Layout, search: Search, schema: StructType) -> DataFrame
         .withColumn("_is_point", F.lit(1))
     )
     tiles = _deal_tiles(queries.unionByName(points, allowMissingColumns=True), layout)
-    return tiles.sortWithinPartitions(*_SIDE).mapInArrow(score, schema)
+    # Points in order of their cells make few large matrix products instead of many small ones.
+    order = [*_SIDE, "cell_id"] if search.by_cell else _SIDE
+    return tiles.sortWithinPartitions(*order).mapInArrow(score, schema)
 
 
 def _own_block(key: Sequence[str], blocks: str) -> Column:

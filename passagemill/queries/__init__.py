@@ -1,6 +1,7 @@
 """The jobs and studies, ready to run on a folder of Parquet tables.
 
-Every public function takes ``(spark, tables_dir)`` and returns a DataFrame. Whatever it stores
-goes to a new folder under ``spark.checkpoint.dir``. A module ``*_sql`` beside each one states the
-same results in DuckDB's SQL, and the tests compare the two.
+Every public function takes ``(spark, tables_dir)`` and returns a DataFrame. It uses the models that
+the session names, or else stand-ins, and whatever it stores goes to a new folder under
+``spark.checkpoint.dir``. A module ``*_sql`` beside each one states the results with the stand-ins
+in DuckDB's SQL, and the tests compare the two.
 """

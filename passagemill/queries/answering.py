@@ -1,4 +1,4 @@
-"""Queries that call answer models and judges. Stand-ins take their place unless noted."""
+"""Queries that call answer models and judges."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,10 @@ from passagemill.defaults import METRICS
 from passagemill.functions.verdicts import overall_score, verdict_scores
 from passagemill.jobs import evaluation
 from passagemill.jobs.calls import Models, save_answers, save_verdicts
-from passagemill.jobs.configured import configured_models
+from passagemill.jobs.configured import configured_encoder, configured_models
 from passagemill.jobs.indexes import build_ann_index
 from passagemill.jobs.retriever import Retriever
 from passagemill.models.chat import EchoModel
-from passagemill.models.encoders import HashingEncoder
 from passagemill.operators.cells import Cells
 from passagemill.operators.hits import build_context, retrieved_passages
 from passagemill.operators.inference import answers_to_judge, expand_arms
@@ -24,21 +23,22 @@ from passagemill.sources.tables import read_tables
 def ask_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each standing question: both answers, their verdicts, the comparison and citations."""
     questions, points = read_tables(spark, tables_dir, "questions", "points")
-    return evaluation.ask(spark, questions, Retriever(points), Models())
+    return evaluation.ask(spark, questions, Retriever(points), configured_models(spark))
 
 
 def evaluate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved report of answering and judging every standing question in both arms."""
     questions, points = read_tables(spark, tables_dir, "questions", "points")
-    report = scratch_path(spark, "report")
-    return evaluation.evaluate_batch(spark, questions, Retriever(points), Models(), report)
+    models, report = configured_models(spark), scratch_path(spark, "report")
+    return evaluation.evaluate_batch(spark, questions, Retriever(points), models, report)
 
 
 def evaluate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole system in one run, from raw papers to each question's two Overall scores."""
     papers, questions = read_tables(spark, tables_dir, "papers", "questions")
-    run_dir, encoder = scratch_path(spark, "evaluation"), HashingEncoder()
-    return evaluation.evaluate_corpus(spark, spread(papers), questions, run_dir, encoder, Models())
+    run_dir = scratch_path(spark, "evaluation")
+    encoder, models = configured_encoder(spark), configured_models(spark)
+    return evaluation.evaluate_corpus(spark, spread(papers), questions, run_dir, encoder, models)
 
 
 def evaluate_through_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,25 +47,25 @@ def evaluate_through_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, report = scratch_path(spark, "index"), scratch_path(spark, "report")
     build_ann_index(spread(points), Cells(centres), path)
     retriever = Retriever(points, index=CellIndex.open(spark, path))
-    questions = asks.withColumnRenamed("ask_id", "question_id")
-    return evaluation.evaluate_batch(spark, questions, retriever, Models(), report)
+    questions = spread(asks).withColumnRenamed("ask_id", "question_id")
+    return evaluation.evaluate_batch(spark, questions, retriever, configured_models(spark), report)
 
 
 def finish_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The answers and verdicts that the log still lacks, made without repeating any good call."""
     judged, asks, passages = _answers_asks_and_passages(spark, tables_dir)
     calls_dir = scratch_path(spark, "calls")
-    return evaluation.finish_evaluation(asks, judged, passages, Models(), calls_dir)
+    return evaluation.finish_evaluation(asks, judged, passages, configured_models(spark), calls_dir)
 
 
 def generate_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both arms of every logged ask, answered by a model that fails on long prompts."""
+    """Both arms of every logged ask, answered by a stand-in that fails on long prompts."""
     models = Models(EchoModel(), template="{context}\n\n{question}")
     return _answer_logged_asks(spark, tables_dir, models)
 
 
 def judge_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A fresh verdict on every stored answer, against its ask's retrieved context."""
+    """The stand-in judge's verdict on every stored answer, against its ask's context."""
     return _judge_stored_answers(spark, tables_dir, Models()).select(
         "answer_id",
         "evaluation",

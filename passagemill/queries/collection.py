@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from passagemill import schemas
 from passagemill.jobs import loading, maintenance
-from passagemill.models.encoders import HashingEncoder
+from passagemill.jobs.configured import configured_encoder
 from passagemill.operators import upkeep
 from passagemill.operators.points import describe_points
 from passagemill.operators.writes import with_action
@@ -30,7 +30,7 @@ def index_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collection that filtering, chunking, encoding and loading the papers gives."""
     path = scratch_path(spark, "collection")
     papers = spread(read_table(spark, tables_dir, "papers"))
-    loading.index_corpus(spark, papers, path, HashingEncoder())
+    loading.index_corpus(spark, papers, path, configured_encoder(spark))
     points = Collection.open(spark, path).points()
     paper = ("payload.id", "payload.title", "payload.authors", "payload.year")
     return points.select("point_id", *paper, "chunk_idx", "payload.chunk", "vector")
@@ -85,9 +85,9 @@ def plan_reindex(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reembed_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The collection moved to the stand-in encoder, with its ids and payloads kept."""
+    """The collection moved to the session's encoder, with its ids and payloads kept."""
     points, path = read_table(spark, tables_dir, "points"), scratch_path(spark, "collection")
-    moved = loading.reembed_collection(points, path, HashingEncoder())
+    moved = loading.reembed_collection(points, path, configured_encoder(spark))
     return moved.points().select("point_id", "payload.*", "vector")
 
 

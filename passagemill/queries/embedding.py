@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from passagemill import schemas
 from passagemill.defaults import LARGE_EMBED_BATCH
 from passagemill.jobs import indexes, ingest
-from passagemill.jobs.configured import configured_encoder
-from passagemill.models.encoders import HashingEncoder
+from passagemill.jobs.configured import configured_encoder, pretrained_encoder
 from passagemill.operators.embedding import prepare_chunks, valid_questions, with_embedding
 from passagemill.operators.points import first_dimension, with_faults
 from passagemill.operators.topics import distinct_texts
@@ -18,26 +17,26 @@ from passagemill.sources.tables import read_table, read_tables, write_table
 
 
 def embed_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every passage with its stand-in vector, encoded from files and read back as saved."""
+    """Every passage with its vector, encoded from files and read back as saved."""
     source, output = scratch_path(spark, "chunks"), scratch_path(spark, "embedded")
     jsonl.write_jsonl(spread(read_table(spark, tables_dir, "chunks")), source)
-    ingest.embed_chunk_files(spark, source, output, HashingEncoder())
+    ingest.embed_chunk_files(spark, source, output, configured_encoder(spark))
     return jsonl.read_jsonl(spark, output, schemas.EMBEDDED)
 
 
 def embed_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every logged question that is not blank, with its stand-in vector."""
+    """Every logged question that is not blank, with its vector."""
     asks = read_table(spark, tables_dir, "question_log").select("ask_id", "question")
-    encoded, _ = ingest.embed_valid_questions(asks, HashingEncoder())
+    encoded, _ = ingest.embed_valid_questions(asks, configured_encoder(spark))
     return encoded.withColumnRenamed("query_vector", "embedding")
 
 
 def embed_chunks_neural(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct passage and question, encoded by the session's pretrained model and saved.
 
-    Column ``encoder`` names the model that ran. It is the stand-in if the session sets none.
+    Column ``encoder`` names the model that ran. It is the stand-in if no model is at hand.
     """
-    encoder = configured_encoder(spark)
+    encoder = pretrained_encoder(spark)
     passages = prepare_chunks(read_table(spark, tables_dir, "chunks"))
     questions = valid_questions(read_table(spark, tables_dir, "questions"))
     texts = (

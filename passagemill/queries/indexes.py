@@ -26,7 +26,7 @@ def build_ann_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def probe_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged ask's nearest points within its few nearest cells."""
     asks, cells = read_table(spark, tables_dir, "question_log"), _given_cells(spark, tables_dir)
-    entries = cells.assign(_vectors(spark, tables_dir))
+    entries = cells.assign(_vectors(spark, tables_dir)).sortWithinPartitions("cell_id")
     return cell_search.probe_search(spread(asks), entries, cells, "ask_id")
 
 

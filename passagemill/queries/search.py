@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill.functions.vectors import is_usable
-from passagemill.models.encoders import HashingEncoder
+from passagemill.jobs.configured import configured_encoder
 from passagemill.operators import retrieval
 from passagemill.operators.corpus import chunk_texts
 from passagemill.operators.embedding import with_embedding
@@ -36,13 +36,14 @@ def replay_logged_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chunk and encode long texts, and find the best passages for each benchmark text."""
     documents, items = read_tables(spark, tables_dir, "documents", "benchmark")
-    encoder = HashingEncoder()
+    encoder = configured_encoder(spark)
     chunks = chunk_texts(spread(documents, for_model=True), "text")
     hits = nearest(
         with_embedding(items, "text", encoder, "query_vector"),
         with_embedding(chunks, "chunk", encoder, "vector"),
         query_key=["item_id"],
         point_key=["doc_id", "chunk_idx"],
+        dim=encoder.dim,
     )
     return hits.select("item_id", "rank", "doc_id", "chunk_idx", "chunk", "score")
 

@@ -123,7 +123,13 @@ def test_the_configured_pretrained_model_encodes_all_texts(spark, odd_dir, onnx_
     assert np.allclose(vectors, OnnxEncoder(onnx_folder, dim=4).encode(texts))
 
 
-def test_without_a_configured_model_the_rows_name_the_stand_in(spark, odd_dir):
+def test_an_installed_sentence_model_is_the_default_pretrained_encoder(spark, monkeypatch):
+    monkeypatch.setattr(configured, "find_spec", lambda _: object())
+    assert isinstance(configured.pretrained_encoder(spark), SentenceTransformerEncoder)
+
+
+def test_without_any_model_the_rows_name_the_stand_in(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(configured, "find_spec", lambda _: None)
     assert set(column(embed_chunks_neural(spark, odd_dir), "encoder")) == {HashingEncoder().name}
 
 

@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from passagemill.jobs import configured
 from passagemill.jobs.calls import Models, save_answers
@@ -95,11 +96,35 @@ def test_the_whole_cluster_keeps_to_a_rate_limit(spark, log):
     assert (times[2:] - times[:-2]).min() >= 0.2
 
 
+def test_hosted_callers_share_a_task_without_exceeding_their_number(spark, log):
+    prompts = prompts_of(spark, *map(str, range(60))).coalesce(1)
+    answers = generate_answers(prompts, RecordingModel(log), pacing=Pacing.hosted(0.5, 20))
+    tasks = {row.task for row in answers.withColumn("task", F.spark_partition_id()).collect()}
+    times = np.array([call["at"] for call in log.calls()])
+    assert len(tasks) == 2 and len(times) == 60
+    assert (times[9:] - times[:-9]).min() < 0.5 <= (times[20:] - times[:-20]).min()
+
+
 def test_only_hosted_models_are_paced_by_default():
     assert Pacing.default_for(EchoModel()) == Pacing()
     assert 4 * Pacing.default_for(ChatJudge(HostedChatModel(ENDPOINT, "judge"))).pause == 2
 
 
+def test_the_session_sets_the_pause_and_whether_failures_are_retried(spark, configure):
+    configure(
+        {
+            configured.CHAT_URL: ENDPOINT,
+            configured.ANSWER_MODEL: "small",
+            configured.JUDGE_MODEL: "strict",
+            configured.PAUSE: 6,
+            configured.CONCURRENCY: 1,
+            configured.RETRY_FAILED: True,
+        }
+    )
+    models = configured.configured_models(spark)
+    assert (models.pacing.pause, models.pacing.concurrency, models.retry_failed) == (1.5, 1, True)
+
+
 def test_the_client_sends_one_user_message_with_the_key_from_the_environment(monkeypatch):
     sent = []
 

@@ -27,6 +27,7 @@ from passagemill.queries import (
     validation_sql,
 )
 from tests.comparison import assert_matches_sql
+from tests.odd_tables import write_odd_tables
 
 EXPECTED = {
     dump.filter_dump: dump_sql.FILTERED_DUMP,
@@ -104,6 +105,7 @@ EXPECTED = {
 }
 # The streams meet the odd rows in their own tests, batch by batch.
 BATCH_QUERIES = [query for query in EXPECTED if query.__module__ != streams.__name__]
+SEARCHES = [query for query in EXPECTED if query.__module__ in (search.__name__, indexes.__name__)]
 
 
 def name_of(query):
@@ -119,3 +121,9 @@ def test_on_the_sample_tables(spark, tables_dir, query):
 @pytest.mark.parametrize("query", BATCH_QUERIES, ids=name_of)
 def test_on_odd_rows_when_nothing_fits(spark, odd_dir, query):
     assert_matches_sql(query(spark, odd_dir), EXPECTED[query], odd_dir)
+
+
+@pytest.mark.parametrize("query", SEARCHES, ids=name_of)
+def test_on_an_empty_collection(spark, tmp_path, query):
+    folder = write_odd_tables(tmp_path, empty=("points", "documents"))
+    assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
