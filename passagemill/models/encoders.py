@@ -1,8 +1,10 @@
 """Text encoders: the interface, an offline stand-in and adapters for pretrained models."""
 
+from __future__ import annotations
+
 import os
 from collections.abc import Sequence
-from typing import Protocol
+from typing import TYPE_CHECKING, Protocol
 
 import numpy as np
 from pyspark import SparkFiles
@@ -11,6 +13,10 @@ from passagemill.defaults import DIMENSION, SENTENCE_MODEL
 from passagemill.kernels.vectors import unit_rows
 from passagemill.models.words import WordHashes
 
+if TYPE_CHECKING:
+    from onnxruntime import InferenceSession
+    from tokenizers import Tokenizer
+
 
 class Encoder(Protocol):
     """Turns texts into vectors. It is pickled and sent to each Python worker once.
@@ -99,7 +105,7 @@ class OnnxEncoder:
         return unit_rows(totals)
 
     @staticmethod
-    def _sum_token_vectors(session, token_ids: Sequence[list[int]]) -> np.ndarray:
+    def _sum_token_vectors(session: InferenceSession, token_ids: Sequence[list[int]]) -> np.ndarray:
         lengths = np.array([len(ids) for ids in token_ids])
         mask = np.arange(max(1, lengths.max())) < lengths[:, None]
         padded = np.zeros(mask.shape, np.int64)
@@ -112,13 +118,13 @@ class OnnxEncoder:
         vectors = session.run(None, {node.name: inputs[node.name] for node in session.get_inputs()})
         return (vectors[0] * mask[:, :, None]).sum(axis=1)
 
-    def _load(self):
+    def _load(self) -> tuple[Tokenizer, InferenceSession]:
         try:
             import onnxruntime
-            from tokenizers import Tokenizer
+            import tokenizers
 
             folder = self.folder if os.path.isdir(self.folder) else SparkFiles.get(self.folder)
-            tokenizer = Tokenizer.from_file(os.path.join(folder, "tokenizer.json"))
+            tokenizer = tokenizers.Tokenizer.from_file(os.path.join(folder, "tokenizer.json"))
             tokenizer.no_padding()
             tokenizer.enable_truncation(self.window)
             options = onnxruntime.SessionOptions()

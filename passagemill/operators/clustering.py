@@ -1,52 +1,46 @@
 """Spherical k-means: learning the centres of a cell index from the points themselves."""
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.defaults import DIMENSION, TOP_K
+from passagemill.defaults import DIMENSION
 from passagemill.functions.binding import let
 from passagemill.functions.vectors import is_usable, norm
 from passagemill.kernels.top_k import best_matches
-from passagemill.kernels.vectors import Vectors, add_rows, scatter, to_lists, unit_rows
-from passagemill.operators.cells import DEFAULT_RECALL, Cells, ann_join
+from passagemill.kernels.vectors import Vectors, add_rows, to_lists, unit_rows
+from passagemill.operators.cells import Cells
+from passagemill.operators.seeding import draw_directions
 from passagemill.operators.vector_sums import sum_unit_vectors
 from passagemill.plans.scratch import materialize
-from passagemill.plans.sizing import broadcast_if_small, collect_vectors_if_small, share
+from passagemill.plans.sizing import collect_vectors_if_small, share
 from passagemill.plans.training import TrainingSet
 
 # Training ends once one more round would move no more than this share of the points.
 SETTLED_SHARE = 0.08
-# This takes less than half the rounds, and a search then scans only about a tenth more.
+# This takes less than half the rounds, and a search then scans about a fifth more points.
 ROUGHLY_SETTLED_SHARE = 0.2
 _MOST_ROUNDS = 100
 # The share that moved is measured on at least this many points of each batch.
 _WATCHED_POINTS = 2000
-_DIRECTION_STEPS = 10_000
-_SPARE_LOTS = 100
 
 
-def draw_directions(
-    points: DataFrame, count: int | None, seed: int, dim: int = DIMENSION
-) -> DataFrame:
-    """Up to ``count`` randomly chosen vectors of different directions, with a ``number`` from 0.
+class _Stop(NamedTuple):
+    """Stop after ``rounds``, or before the first that moves at most the ``settled`` share."""
 
-    Without a count, it is the square root of the usable points. The choice depends on the vectors
-    and the seed alone, and copies gain no extra chance.
-    """
-    lots = points.select(_direction_lot("vector", seed, dim).alias("lot"), "vector")
-    n_usable, n_directions = lots.agg(F.count("lot"), F.approx_count_distinct("lot")).first()
-    if count is None:
-        count = math.ceil(math.sqrt(n_usable))
-    # The lowest lots win. Only those that stand a chance are shuffled and sorted.
-    hopeful = lots.where(F.col("lot") * n_directions <= 2 * count + _SPARE_LOTS)
-    hopeful = materialize(hopeful.groupBy("lot").agg(F.min("vector").alias("vector")))
-    winners = hopeful.select("lot").orderBy("lot").limit(count)
-    numbered = winners.withColumn("number", F.row_number().over(Window.orderBy("lot")) - 1)
-    return hopeful.join(broadcast_if_small(numbered, count), "lot").select("number", "vector")
+    rounds: int
+    settled: float | None = None
+
+
+class _Tally(NamedTuple):
+    """Each cell's sum of unit vectors and number of points, and how many points changed cell."""
+
+    totals: np.ndarray
+    counts: np.ndarray
+    moved: int
 
 
 def refine_cells(
@@ -59,7 +53,7 @@ def refine_cells(
     sum of their unit vectors.
     """
     with TrainingSet(points.select("point_id", "vector")) as data:
-        return _fit(data, centres, rounds, None, dim)
+        return _fit(data, centres, _Stop(rounds), dim)
 
 
 def train_cells(
@@ -77,96 +71,72 @@ def train_cells(
         seeds = draw_directions(data.rows, n_cells, seed, dim).select(
             F.col("number").cast("bigint").alias("cell_id"), F.col("vector").alias("centre")
         )
-        cells = _fit(data, seeds, _MOST_ROUNDS, settled, dim)
+        cells = _fit(data, seeds, _Stop(_MOST_ROUNDS, settled), dim)
     return cells.where(F.col("n_points") > 0)
 
 
-def related_papers(
-    points: DataFrame,
-    k: int = TOP_K,
-    recall: float = DEFAULT_RECALL,
-    seed: int = 0,
-    dim: int = DIMENSION,
-) -> DataFrame:
-    """Nearly each paper's ``k`` most similar other papers, by the sums of their unit vectors."""
-    owned = points.select(F.col("payload.id").alias("point_id"), "vector")
-    sums = sum_unit_vectors(owned.where(F.col("point_id") != ""), "point_id", dim)
-    papers = materialize(sums.select("point_id", F.col("total").alias("vector")))
-    cells = Cells(train_cells(papers, seed=seed, dim=dim, settled=ROUGHLY_SETTLED_SHARE), dim)
-    entries = materialize(cells.assign(papers).sortWithinPartitions("cell_id"))
-    # Every paper finds itself, so one more hit is fetched, and that sure hit earns no credit.
-    recall_with_self = (k * recall + 1) / (k + 1)
-    queries = papers.toDF("id", "query_vector")
-    hits = ann_join(queries, entries, cells, "id", k + 1, recall_with_self)
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("rank"))
-    others = hits.where(F.col("id") != F.col("point_id")).withColumn("rank", rank)
-    return others.where(F.col("rank") <= k).withColumnRenamed("point_id", "related_id")
-
-
-def _fit(
-    data: TrainingSet, centres: DataFrame, rounds: int, settled: float | None, dim: int
-) -> DataFrame:
+def _fit(data: TrainingSet, centres: DataFrame, stop: _Stop, dim: int) -> DataFrame:
     held = collect_vectors_if_small(centres.select("cell_id", "centre"), "centre", dim)
     if held is None:
-        cells = _fit_by_joins(data.rows, centres, rounds, settled, dim)
+        cells = _fit_by_joins(data.rows, centres, stop, dim)
     else:
-        cells = _fit_by_broadcast(data, held.sort_by("cell_id"), rounds, settled, dim)
+        cells = _fit_by_broadcast(data, held.sort_by("cell_id"), stop, dim)
     products = F.zip_with("centre", "total", lambda x, y: x * y)
     along_centre = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
     similarity = F.try_divide(along_centre, "n_points").alias("mean_similarity")
     return cells.select("cell_id", "centre", "n_points", similarity, "total")
 
 
-def _fit_by_broadcast(
-    data: TrainingSet, start: pa.Table, rounds: int, settled: float | None, dim: int
-) -> DataFrame:
+def _fit_by_broadcast(data: TrainingSet, start: pa.Table, stop: _Stop, dim: int) -> DataFrame:
     """One pass per round that assigns and sums in the same task. No point is shuffled."""
     usable = Vectors.usable(start["centre"], dim)
     centres = usable.unit()
-    totals, counts, _ = _tally(data, centres, None)
-    for _ in range(rounds):
-        moved_centres = np.where(totals.any(axis=1, keepdims=True), unit_rows(totals), centres)
-        new_totals, new_counts, moved = _tally(data, moved_centres, centres if settled else None)
-        if settled and moved <= settled * counts.sum():
+    tally = _tally(data, centres, None)
+    for _ in range(stop.rounds):
+        has_direction = tally.totals.any(axis=1, keepdims=True)
+        moved_centres = np.where(has_direction, unit_rows(tally.totals), centres)
+        moved_tally = _tally(data, moved_centres, centres if stop.settled else None)
+        if stop.settled and moved_tally.moved <= stop.settled * tally.counts.sum():
             break
-        centres, totals, counts = moved_centres, new_totals, new_counts
+        centres, tally = moved_centres, moved_tally
     cells = {
         "cell_id": start["cell_id"].take(usable.rows),
         "centre": to_lists(centres),
-        "total": to_lists(totals),
-        "n_points": counts,
+        "total": to_lists(tally.totals),
+        "n_points": tally.counts,
     }
     return data.rows.sparkSession.createDataFrame(pa.table(cells))
 
 
-def _tally(
-    data: TrainingSet, centres: np.ndarray, earlier: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """Each cell's sum and count, and how many points the ``earlier`` centres put elsewhere."""
+def _tally(data: TrainingSet, centres: np.ndarray, earlier: np.ndarray | None) -> _Tally:
+    """One pass over the points. Moves are counted against the ``earlier`` centres, if given."""
     n_cells, dim = centres.shape
     shared = share(data.rows.sparkSession, (centres, earlier))
 
+    def parts(total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return total[:, :dim], total[:, dim], total[:, dim + 1]
+
     def cell_of(points: Vectors, among: np.ndarray) -> np.ndarray:
         return best_matches(points, Vectors.usable(to_lists(among), dim), 1).point
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        sums, counts, arrivals = parts(total)
         now, before = shared()
         points = Vectors.usable(batch["vector"], dim)
         cell = cell_of(points, now)
-        add_rows(total[:, :dim], cell, points.unit())
-        np.add.at(total[:, dim], cell, 1)
+        add_rows(sums, cell, points.unit())
+        np.add.at(counts, cell, 1)
         if before is not None:
             step = max(1, len(points) // _WATCHED_POINTS)
-            total[0, dim + 1] += step * np.sum(cell[::step] != cell_of(points[::step], before))
+            has_moved = cell[::step] != cell_of(points[::step], before)
+            np.add.at(arrivals, cell[::step][has_moved], step)
 
     shape = (n_cells, dim + 2)
-    tally = data.add_up(add, shape) if n_cells else np.zeros(shape)
-    return tally[:, :dim], tally[:, dim].astype(np.int64), int(tally[:, dim + 1].sum())
+    sums, counts, arrivals = parts(data.add_up(add, shape) if n_cells else np.zeros(shape))
+    return _Tally(sums, counts.astype(np.int64), int(arrivals.sum()))
 
 
-def _fit_by_joins(
-    points: DataFrame, start: DataFrame, rounds: int, settled: float | None, dim: int
-) -> DataFrame:
+def _fit_by_joins(points: DataFrame, start: DataFrame, stop: _Stop, dim: int) -> DataFrame:
     """The same rounds for centres too many to broadcast, with each round's state checkpointed."""
 
     def tally(centres: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -178,9 +148,10 @@ def _fit_by_joins(
     usable = start.where(is_usable("centre", dim))
     cells, members = tally(materialize(usable.select("cell_id", _unit("centre").alias("centre"))))
     moved_centre = F.coalesce(_unit("total"), "centre").alias("centre")
-    for _ in range(rounds):
+    for _ in range(stop.rounds):
         new_cells, new_members = tally(cells.select("cell_id", moved_centre))
-        if settled and new_members.exceptAll(members).count() <= settled * members.count():
+        moved = new_members.exceptAll(members)
+        if stop.settled and moved.count() <= stop.settled * members.count():
             break
         cells, members = new_cells, new_members
     return cells
@@ -193,18 +164,3 @@ def _unit(vector: str) -> Column:
         return F.when(length > 0, F.transform(vector, lambda value: value / length))
 
     return let(norm(vector), scaled)
-
-
-def _direction_lot(vector: str, seed: int, dim: int) -> Column:
-    """A random number from 0 to 1 that scaled copies of a vector share; null if it is unusable."""
-
-    @F.arrow_udf("double")
-    def direction_lot(column: pa.Array) -> pa.Array:
-        vectors = Vectors.usable(column, dim)
-        steps = np.rint(vectors.unit() * _DIRECTION_STEPS).astype(np.int64)
-        factors = np.random.default_rng(seed).integers(1 << 63, size=dim) | 1
-        hashes = (steps @ factors).view(np.uint64)
-        return scatter(pa.array(hashes / 2.0**64), vectors.rows, len(column))
-
-    # Catalyst would copy a deterministic call into each later filter on its result.
-    return direction_lot.asNondeterministic()(vector)

@@ -9,9 +9,9 @@ from passagemill.defaults import DIMENSION, TOP_K
 from passagemill.functions.vectors import cosine_similarity
 from passagemill.kernels.vectors import Vectors, scatter, to_lists
 from passagemill.models.codec import Codec
-from passagemill.operators.clustering import draw_directions
 from passagemill.operators.hits import rank_hits
 from passagemill.operators.neighbours import nearest
+from passagemill.operators.seeding import draw_directions
 from passagemill.plans.sizing import share
 from passagemill.plans.skew import fetch
 from passagemill.plans.training import TrainingSet

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.plans.scratch import scratch_path
+from passagemill.plans.sizing import core_count
 
 _MOST_INSTALMENTS = 1024
 
@@ -31,4 +32,6 @@ def instalments(
         numbered.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(path)
         saved = spark.read.schema(numbered.schema).parquet(path)
         for number in range(count):
-            yield saved.where(F.col("instalment") == number).drop("instalment")
+            part = saved.where(F.col("instalment") == number).drop("instalment")
+            # A part has too few row groups to keep a large cluster busy.
+            yield part.repartition(core_count(spark))

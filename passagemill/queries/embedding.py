@@ -46,7 +46,7 @@ def embed_chunks_neural(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .withColumn("encoder", F.lit(encoder.name))
     )
-    encoded = with_embedding(spread(texts), "text", encoder)
+    encoded = with_embedding(spread(texts, for_model=True), "text", encoder)
     return write_table(encoded, scratch_path(spark, "vectors"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from passagemill.functions.vectors import cosine_similarity
 from passagemill.jobs import indexes
 from passagemill.operators import cells as cell_search
-from passagemill.operators import clustering
+from passagemill.operators import clustering, related
 from passagemill.operators.cells import Cells
 from passagemill.operators.quantization import decode_vectors, search_codes
 from passagemill.plans.scratch import scratch_path
@@ -70,7 +70,7 @@ def ann_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def related_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearly every paper's most similar other papers, to extend a reference list."""
-    return clustering.related_papers(spread(read_table(spark, tables_dir, "points")))
+    return related.related_papers(spread(read_table(spark, tables_dir, "points")))
 
 
 def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from passagemill.cli import main
 from passagemill.defaults import METRICS
 from passagemill.jobs import configured
 from passagemill.queries.catalog import all_queries
-from tests.odd_tables import to_table
+from tests.odd_tables import START, to_table
 
 QUESTION = "Why do deep trees overfit?"
 # Made-up papers.
@@ -62,10 +62,18 @@ def test_searching_a_learned_index_with_a_learned_encoder(run):
     assert [hit["chunk"] for hit in hits] == ABSTRACTS[:1]
 
 
-def test_restoring_takes_the_dimension_from_the_points(run, tmp_path):
+def test_a_restored_collection_has_the_dimension_of_its_points_and_takes_writes(run, tmp_path):
+    writes = [(1, "b", [0.0, 1.0], None, START), (2, "c", [1.0], None, START)]
+    pq.write_table(to_table("point_writes", writes), tmp_path / "writes")
     pq.write_table(to_table("points", [("a", [1.0, 2.0], None)]), tmp_path / "points")
     assert run("restore @points @papers") == [{"points": 1}]
     assert run("describe @papers")[0]["dim"] == 2
+    assert run("upsert @writes @papers") == [{"applied": 1, "rejected": 1}]
+
+
+def test_the_whole_system_in_one_command(run):
+    means = run("evaluate-corpus @dump @run --question", QUESTION)
+    assert {row["metric"]: row["lift"] for row in means}["Overall"] == 4
 
 
 def test_a_named_query_saves_its_result(run, data_dir):

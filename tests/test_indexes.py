@@ -12,9 +12,10 @@ from passagemill.jobs.loading import copy_points
 from passagemill.jobs.maintenance import compact_collection, upsert_points
 from passagemill.models.words import words
 from passagemill.operators import vector_sums
-from passagemill.operators.cells import Cells, ann_join, probe_search
-from passagemill.operators.clustering import draw_directions, refine_cells, train_cells
+from passagemill.operators.cells import Cells, ann_join, probe_search, probes_for_recall
+from passagemill.operators.clustering import refine_cells, train_cells
 from passagemill.operators.retrieval import knn_join
+from passagemill.operators.seeding import draw_directions
 from passagemill.queries import indexes
 from passagemill.queries.embedding import fit_text_encoder
 from passagemill.sources.cell_index import CellIndex
@@ -127,6 +128,17 @@ def test_the_approximate_join_probes_further_where_vectors_have_no_clusters(spar
     assert_nearly_nearest(hits, *sides)
 
 
+def test_a_higher_recall_probes_more_cells(spark, tables_dir):
+    names = ("questions", "points", "index_cells")
+    questions, points, centres = read_tables(spark, tables_dir, *names)
+    cells = Cells(centres)
+    half, most, whole = (
+        probes_for_recall(questions, cells.assign(points), cells, "question_id", 7, recall)
+        for recall in (0.5, 0.95, 1)
+    )
+    assert 1 <= half < most < centres.count() and whole is None
+
+
 def test_related_papers_are_nearly_the_most_similar_others(spark, any_dir):
     points, sums = units(any_dir), defaultdict(float)
     for row in table_rows(any_dir, "points"):

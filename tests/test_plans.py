@@ -13,13 +13,15 @@ from passagemill.operators.corpus import chunk_papers, filter_category
 from passagemill.operators.dump import well_typed_papers
 from passagemill.operators.embedding import embed_chunks, embed_chunks_as_lines
 from passagemill.operators.retrieval import knn_join
+from passagemill.plans.instalments import instalments
 from passagemill.plans.scratch import scratch_path, scratch_root
+from passagemill.plans.sizing import core_count
 from passagemill.plans.skew import lookup, with_previous, with_row_number
 from passagemill.plans.training import TrainingSet
 from passagemill.queries import contexts, search
 from passagemill.sources.cell_index import CellIndex
 from passagemill.sources.tables import read_table, read_tables
-from tests.comparison import rows_of
+from tests.comparison import column, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -123,6 +125,12 @@ def test_large_totals_are_summed_through_a_shuffle(spark):
     assert total[::20_000].tolist() == [100] * 10 and total.sum() == 1000
 
 
+def test_instalments_hold_every_row_once_and_each_fills_the_cluster(spark):
+    parts = list(instalments(spark.range(1000), "id", 400))
+    assert sorted(number for part in parts for number in column(part, "id")) == list(range(1000))
+    assert [part.rdd.getNumPartitions() for part in parts] == [core_count(spark)] * 3
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     assert scratch_path(spark, "label").startswith(spark.conf.get("spark.checkpoint.dir"))
 
