@@ -6,9 +6,6 @@ from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS, WINDOW_ROWS
 from passagemill.session import build_session
 from tests.odd_tables import write_odd_tables
 
-# Tiny jobs end before the JVM's optimising compiler has paid for itself.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +13,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -66,17 +62,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def lowest_limits():
+    """Settings under which small tables take the paths meant for large ones."""
+    return {
+        BROADCAST_BYTES: 0,
+        TILE_ROWS: 32,
+        WINDOW_ROWS: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 9,
+        "spark.sql.shuffle.partitions": 4,
+    }
+
+
 @pytest.fixture
-def nothing_fits(configure):
-    """Lowers every size limit, so that small tables take the paths meant for large ones."""
-    configure(
-        {
-            BROADCAST_BYTES: 0,
-            TILE_ROWS: 32,
-            WINDOW_ROWS: 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 9,
-            "spark.sql.shuffle.partitions": 4,
-        }
-    )
+def nothing_fits(configure, lowest_limits):
+    configure(lowest_limits)

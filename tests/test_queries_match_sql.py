@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from passagemill.queries import (
@@ -26,7 +28,7 @@ from passagemill.queries import (
     validation,
     validation_sql,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import write_odd_tables
 
 EXPECTED = {
@@ -112,18 +114,48 @@ def name_of(query):
     return query.__name__
 
 
+def run_side_by_side(request, spark, folder):
+    """Spark's and DuckDB's rows for each selected query. One alone leaves most cores idle."""
+
+    def both_results(query):
+        expected = run_sql(EXPECTED[query], folder)
+        return query(spark, folder).select(*expected.column_names).toArrow(), expected
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(both_results, query) for query in queries}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, tables_dir):
+    return run_side_by_side(request, spark, tables_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir, lowest_limits):
+    cramped = spark.newSession()
+    for name, value in lowest_limits.items():
+        cramped.conf.set(name, str(value))
+    return run_side_by_side(request, cramped, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    folder = write_odd_tables(tmp_path_factory.mktemp("empty"), empty=("points", "documents"))
+    return run_side_by_side(request, spark, folder)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=name_of)
-def test_on_the_sample_tables(spark, tables_dir, query):
-    assert_matches_sql(query(spark, tables_dir), EXPECTED[query], tables_dir)
+def test_on_the_sample_tables(sample_results, query):
+    assert_same_rows(*sample_results[query].result())
 
 
-@pytest.mark.usefixtures("nothing_fits")
 @pytest.mark.parametrize("query", BATCH_QUERIES, ids=name_of)
-def test_on_odd_rows_when_nothing_fits(spark, odd_dir, query):
-    assert_matches_sql(query(spark, odd_dir), EXPECTED[query], odd_dir)
+def test_on_odd_rows_when_nothing_fits(odd_results, query):
+    assert_same_rows(*odd_results[query].result())
 
 
 @pytest.mark.parametrize("query", SEARCHES, ids=name_of)
-def test_on_an_empty_collection(spark, tmp_path, query):
-    folder = write_odd_tables(tmp_path, empty=("points", "documents"))
-    assert_matches_sql(query(spark, folder), EXPECTED[query], folder)
+def test_on_an_empty_collection(empty_results, query):
+    assert_same_rows(*empty_results[query].result())
