@@ -1,3 +1,5 @@
+"""Tests of passagemill."""
+
 import sys
 
 from pyspark import cloudpickle

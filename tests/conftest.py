@@ -1,3 +1,5 @@
+"""The session, the tables and the settings that the tests share."""
+
 import os
 
 import pytest

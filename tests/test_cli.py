@@ -1,4 +1,7 @@
+"""The commands, run in this process."""
+
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -92,3 +95,8 @@ def test_the_list_gives_every_query_a_purpose(capsys):
     main(["list"])
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert purposes.keys() == all_queries().keys() and all(purposes.values())
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []

@@ -1,3 +1,5 @@
+"""Loading, updating, compacting and exporting a collection."""
+
 import json
 import uuid
 from datetime import UTC, datetime

@@ -1,3 +1,5 @@
+"""Encoders and the embedding job. The damaged lines are made up for the tests."""
+
 import hashlib
 import json
 import sys

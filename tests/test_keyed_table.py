@@ -1,3 +1,5 @@
+"""Upserts, deletes and stopped writes on a keyed table."""
+
 import pytest
 
 from passagemill.sources import keyed_table

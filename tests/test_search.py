@@ -1,3 +1,5 @@
+"""Exact search, vector checks and contexts on a handful of points."""
+
 import pytest
 from pyspark.sql import functions as F
 

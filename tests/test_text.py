@@ -1,3 +1,5 @@
+"""Cleaning, splitting and templates. The jumbled texts are made up for the tests."""
+
 import random
 
 import pytest
