@@ -31,11 +31,12 @@ _DENSITY_PLACES = 32
 
 def signatures(sets: Ragged) -> np.ndarray:
     """Sixteen bits of each set's minwise token under every hash function. Empty sets get zeros."""
-    factors = (mix(np.arange(1, SIGNATURE_SIZE + 1, dtype=np.uint64) * ODD) | 1).astype(np.uint32)
+    functions = mix(np.arange(1, SIGNATURE_SIZE + 1, dtype=np.uint64) * ODD).view(np.uint32)
     tokens, filled = sets.values.astype(np.uint32), np.flatnonzero(sets.lengths)
     result = np.zeros((len(sets.lengths), SIGNATURE_SIZE), np.int16)
-    for place, factor in enumerate(factors):
-        result[filled, place] = np.minimum.reduceat(tokens * factor, sets.offsets[filled])
+    for place, (salt, factor) in enumerate(functions.reshape(-1, 2)):
+        ranks = (tokens ^ salt) * (factor | 1)
+        result[filled, place] = np.minimum.reduceat(ranks, sets.offsets[filled])
     return result
 
 
