@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, given: str | None) -> str:
+    """Where a run keeps what a restart reuses: the folder ``given``, or else a new shared one."""
+    return given.rstrip("/") if given else scratch_path(spark, "run")
+
+
+@contextmanager
+def working_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as Parquet in a new shared folder, which is removed when the block ends.
+
+    Unlike a checkpoint, it is compressed and can be read column by column.
+    """
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "working")
+    rows.write.parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, so that later reads repeat no work."""
     scratch_root(rows.sparkSession)
