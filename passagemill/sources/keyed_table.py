@@ -1,14 +1,16 @@
 """A Parquet table that takes upserts and stays readable while it is written."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagemill.plans.counting import RowCounts
-from passagemill.plans.sizing import broadcast_if_small
+from passagemill.plans.sizing import ids_fit_broadcast
 from passagemill.sources import files
 
 # Changes are folded into a new snapshot once they amount to this share of the table. Each folder
@@ -16,6 +18,11 @@ from passagemill.sources import files
 _FOLD_SHARE = 0.25
 _FOLDER_ROWS = 10_000
 _FEWEST_ROWS_TO_FOLD = 300_000
+# A Bloom filter of changed keys has at most this many 64-bit words, however many keys there are.
+_FILTER_WORDS = 1 << 21
+_FILTER_BITS_PER_KEY = 3
+# Beyond this many keys, over a twentieth of the other rows would pass the filter.
+_MOST_UNFOLDED_KEYS = 8 * _FILTER_WORDS
 
 
 class _Version(NamedTuple):
@@ -27,10 +34,10 @@ class _Version(NamedTuple):
 class KeyedTable:
     """Rows with a unique, non-null key, stored as a snapshot and the changes made since.
 
-    Each write goes to a new folder ``version=N`` and takes effect when its marker appears in
-    ``_commits``. Files are never changed or removed, so a write costs what it changes, a stopped
-    write is invisible, and a DataFrame keeps showing the table as it was when it was read. There
-    may be only one writer at a time.
+    Each write goes to a new folder ``version=N`` and takes effect when the next numbered file in
+    ``_commits`` lists it among the live ones. Files are never changed or removed, so a write costs
+    what it changes, a stopped write is invisible, and a DataFrame keeps showing the table as it was
+    when it was read. There may be only one writer at a time.
     """
 
     def __init__(
@@ -49,22 +56,34 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._live_versions())
+        return files.exists(self.spark, self._commit_path(1))
+
+    def last_commit(self) -> int:
+        """A number that grows with every change to the table; 0 before the first."""
+        return _last_number(0, lambda number: files.exists(self.spark, self._commit_path(number)))
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows.
+
+        Changed keys that are too many to broadcast are joined only with the rows that pass their
+        Bloom filter, so the bulk of the table is never shuffled.
+        """
         live = self._live_versions()
         rows = self._scan(live)
         merges = [version for version in live if version.kind == "merge"]
-        if merges:
-            newest = self._scan(merges).groupBy(*self.key).agg(F.max("version").alias("_newest"))
-            newest = broadcast_if_small(newest, sum(merge.rows for merge in merges))
-            is_current = F.col("version") >= F.coalesce("_newest", F.lit(0))
-            rows = rows.join(newest, self.key, "left").where(is_current & F.isnull("_deleted"))
-        return rows.select(*self.schema.names)
+        if not merges:
+            return rows.select(*self.schema.names)
+        newest = self._scan(merges).groupBy(*self.key).agg(F.max("version").alias("_newest"))
+        if ids_fit_broadcast(self.spark, sum(merge.rows for merge in merges)):
+            return self._current(rows, F.broadcast(newest))
+        word, bits = _filter_place(self.key)
+        words = self._scan(merges).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+        untouched = rows.join(F.broadcast(words), passes, "anti").select(*self.schema.names)
+        return untouched.union(self._current(rows.join(F.broadcast(words), passes, "semi"), newest))
 
     def count(self) -> int:
-        """The number of current rows. The markers tell it, unless there are merges to resolve."""
+        """The number of current rows. The commit tells it, unless there are merges to resolve."""
         live = self._live_versions()
         if any(version.kind == "merge" for version in live):
             return self.read().count()
@@ -93,36 +112,43 @@ class KeyedTable:
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which may be removed once no reader needs them."""
         live = {version.number for version in self._live_versions()}
-        unused = set(self._folder_numbers()) - live
+        names = (name for name in files.list_names(self.spark, self.path) if "=" in name)
+        unused = {int(name.removeprefix("version=")) for name in names} - live
         return [self._folder(number) for number in sorted(unused) if number < max(live, default=0)]
 
+    def _current(self, rows: DataFrame, newest: DataFrame) -> DataFrame:
+        is_current = (F.col("version") >= F.coalesce("_newest", F.lit(0))) & F.isnull("_deleted")
+        return rows.join(newest, self.key, "left").where(is_current).select(*self.schema.names)
+
     def _change(self, kind: str, rows: DataFrame) -> int:
         count = self._commit(kind, rows)
         live = self._live_versions()
         merged = sum(version.rows for version in live if version.kind == "merge")
         total = sum(version.rows for version in live)
-        if merged + _FOLDER_ROWS * len(live) > max(_FOLD_SHARE * total, _FEWEST_ROWS_TO_FOLD):
+        most = max(_FOLD_SHARE * total, _FEWEST_ROWS_TO_FOLD)
+        if merged + _FOLDER_ROWS * len(live) > most or merged > _MOST_UNFOLDED_KEYS:
             self.overwrite(self.read())
         return count
 
     def _commit(self, kind: str, rows: DataFrame) -> int:
-        number = max(self._folder_numbers(), default=0) + 1
+        live = self._live_versions()
+        committed = live[-1].number if live else 0
+        number = _last_number(committed, lambda n: files.exists(self.spark, self._folder(n))) + 1
         counts = RowCounts()
         stored = counts.watch(_conform(rows, self._stored_schema()), "rows")
         stored.write.partitionBy(*self.partition_by).parquet(self._folder(number))
         count = counts.result()["rows"]
         if count or kind == "snapshot":
-            files.create_marker(self.spark, f"{self.path}/_commits/{number:010d}-{kind}-{count}")
+            live = [*([] if kind == "snapshot" else live), _Version(number, kind, count)]
+            commit = self._commit_path(self.last_commit() + 1)
+            files.write_small_text(self.spark, commit, json.dumps(live))
         return count
 
     def _live_versions(self) -> list[_Version]:
-        live: list[_Version] = []
-        for name in files.list_names(self.spark, f"{self.path}/_commits"):
-            number, kind, rows = name.split("-")
-            if kind == "snapshot":
-                live.clear()
-            live.append(_Version(int(number), kind, int(rows)))
-        return live
+        if not (commit := self.last_commit()):
+            return []
+        listed = json.loads(files.read_small_text(self.spark, self._commit_path(commit)))
+        return [_Version(*version) for version in listed]
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
         schema = self._stored_schema().add("version", "long")
@@ -137,9 +163,26 @@ class KeyedTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/version={number}"
 
-    def _folder_numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
+
+def _last_number(known: int, exists: Callable[[int], bool]) -> int:
+    """The end of an unbroken run of numbers from ``known``, in log n probes and no listing."""
+    step = 1
+    while exists(known + step):
+        known, step = known + step, 2 * step
+    while step := step // 2:
+        if exists(known + step):
+            known += step
+    return known
+
+
+def _filter_place(key: Sequence[str]) -> tuple[Column, Column]:
+    """A key's word in the Bloom filter, and its bits there."""
+    draws = (F.hash(*key, F.lit(number)) for number in range(_FILTER_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), draw) for draw in draws)
+    return F.pmod(F.xxhash64(*key), F.lit(_FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streams that watch the judged answers: winners, daily scores, outages and missed asks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,10 @@ from passagemill.streaming.runner import Run
 _SECONDS_PER_DAY = 86_400
 _MICROS_PER_MINUTE = 60_000_000
 _ASK_AND_ARM = ["ask_id", "arm"]
+_MODEL_AND_STAGE = ["answer_model", "stage"]
+_BURST = (
+    "answer_model string, stage string, first_at timestamp, last_at timestamp, n_failures bigint"
+)
 
 
 def pairs_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -77,11 +81,7 @@ def daily_scores_stream(judged: DataFrame, daily: KeyedTable, run: Run) -> Strea
 
 def bursts_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``failure_bursts_stream`` keeps."""
-    schema = (
-        "answer_model string, stage string, "
-        "first_at timestamp, last_at timestamp, n_failures bigint"
-    )
-    return KeyedTable(spark, path, schema, ["answer_model", "stage", "first_at"])
+    return KeyedTable(spark, path, _BURST, [*_MODEL_AND_STAGE, "first_at"])
 
 
 def failure_bursts_stream(
@@ -90,9 +90,29 @@ def failure_bursts_stream(
     """Keep the runs of failed calls, per model and stage, that have no gap above ``gap_minutes``.
 
     A few models hold all failures, so a session window would gather each model's in one task.
-    They are counted per time slot of one gap instead: a slot's failures surely share a burst, and
-    the slots, a few dozen a day, are cheap to chain again when a late row arrives.
+    They are counted per time slot of one gap instead: a slot's failures surely share a burst. The
+    slots are kept in the run's folder. A batch chains again only those of the bursts next to its
+    own, and writes only the bursts that changed.
     """
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    schema, key = f"{_BURST}, slot timestamp", [*_MODEL_AND_STAGE, "slot"]
+    stored = KeyedTable(judged.sparkSession, f"{run.folder}/slots", schema, key)
+
+    def update(changed: DataFrame) -> None:
+        changed = materialize(changed)
+        if changed.isEmpty():
+            return
+        stored.merge(changed)
+        first, last = _time_span(changed)
+        touching = (F.col("last_at") >= first - gap) & (F.col("first_at") <= last + gap)
+        before = materialize(bursts.read().where(touching))
+        spans = before.union(changed.select(before.columns)).groupBy(*_MODEL_AND_STAGE)
+        spans = spans.agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+        nearby = stored.read().join(spans, _MODEL_AND_STAGE)
+        nearby = nearby.where("first_at between since and until")
+        after = materialize(_chain_slots(nearby, gap_minutes).select(before.columns))
+        bursts.merge(after.exceptAll(before), deleted=before.join(after, bursts.key, "anti"))
+
     answer_stage = F.when(answer_failed("answer"), "answer")
     judge_stage = F.when(verdict_failed("evaluation"), "judge")
     stage = F.explode(F.array_compact(F.array(answer_stage, judge_stage))).alias("stage")
@@ -106,9 +126,7 @@ def failure_bursts_stream(
             F.count("*").alias("n_failures"),
         )
     )
-    return run.for_each_batch(
-        slots, lambda batch: bursts.overwrite(_chain_slots(batch, gap_minutes)), "complete"
-    )
+    return run.for_each_batch(slots.withColumn("slot", F.col("window.start")), update, "update")
 
 
 def unanswered_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -155,6 +173,11 @@ def unanswered_questions_stream(
     return run.for_each_batch(needed.unionByName(answered, allowMissingColumns=True), update)
 
 
+def _time_span(slots: DataFrame) -> list[Column]:
+    ends = slots.agg(F.unix_micros(F.min("first_at")), F.unix_micros(F.max("last_at"))).first()
+    return [F.timestamp_micros(F.lit(micros)) for micros in ends]
+
+
 def _chain_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
     in_time = Window.partitionBy("answer_model", "stage").orderBy("first_at")
     gap = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_time))

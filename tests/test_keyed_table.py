@@ -1,5 +1,7 @@
 """Upserts, deletes and stopped writes on a keyed table."""
 
+import re
+
 import pytest
 
 from passagemill.sources import keyed_table
@@ -42,13 +44,13 @@ def test_a_reader_keeps_the_state_that_it_started_from(table, rows):
     assert rows_of(table.read()) == []
 
 
-def test_a_write_that_stops_before_its_marker_is_invisible(table, rows, monkeypatch):
+def test_a_write_that_stops_before_its_commit_is_invisible(table, rows, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
 
     table.overwrite(rows((1, "old", 0)))
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(keyed_table.files, "create_marker", stop)
+        patched.setattr(keyed_table.files, "write_small_text", stop)
         table.merge(rows((1, "lost", 0)))
     table.append(rows((2, "new", 0)))
     assert rows_of(table.read()) == [(1, "old", 0), (2, "new", 0)]
@@ -63,3 +65,27 @@ def test_piled_up_changes_are_folded_into_one_snapshot(table, rows, monkeypatch)
     assert rows_of(table.read()) == [(1, "x", 0), (3, "y", 0)]
     assert all("version=4" in path for path in table.read().inputFiles())
     assert len(table.unused_folders()) == 3
+
+
+@pytest.mark.usefixtures("nothing_fits")
+def test_a_read_after_a_large_merge_shuffles_only_the_changed_rows(spark, table, rows):
+    table.overwrite(spark.range(5000).selectExpr("id as key", "'old' as value", "0 as part"))
+    table.merge(rows((1, "new", 1), (9000, "new", 0)), deleted=rows((2, None, None)))
+    current = table.read()
+    expected = {key: "old" for key in range(5000) if key != 2} | {1: "new", 9000: "new"}
+    assert sorted(row[:2] for row in current.collect()) == sorted(expected.items())
+    plan = spark._jvm.PythonSQLUtils.explainString(current._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)
+    assert 0 < max(map(float, shuffled)) <= 5
+
+
+def test_opening_a_table_probes_a_few_of_its_commits(table, rows, tmp_path, monkeypatch):
+    table.overwrite(rows((1, "a", 0)))
+    [first] = (tmp_path / "_commits").glob("0*.json")
+    for number in range(2, 3001):
+        first.with_name(f"{number:010d}.json").write_text(first.read_text())
+    probed, exists = [], keyed_table.files.exists
+    monkeypatch.setattr(keyed_table.files, "exists", lambda *at: probed.append(at) or exists(*at))
+    monkeypatch.delattr(keyed_table.files, "list_names")
+    assert rows_of(table.read()) == [(1, "a", 0)] and len(probed) < 30
+    assert table.last_commit() == 3000
