@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.defaults import DIMENSION
-from passagemill.functions.vectors import vector_hash
+from passagemill.functions.vectors import is_usable, vector_hash
 from passagemill.models.codec import Codec
 from passagemill.models.topic_encoder import TopicEncoder
 from passagemill.operators.cells import Cells
 from passagemill.operators.quantization import encode_vectors, fit_codec
 from passagemill.operators.topics import fit_topic_encoder
 from passagemill.operators.writes import unapplied_writes
-from passagemill.plans.counting import RowCounts
+from passagemill.plans.counting import RowCounts, fingerprint
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import broadcast_if_small, core_count
+from passagemill.plans.skew import lookup
 from passagemill.sources import fitted
 from passagemill.sources.cell_index import CellIndex
 from passagemill.sources.tables import write_table
@@ -29,11 +30,7 @@ _MOST_ENTRIES_PER_TASK = 500_000
 
 def build_ann_index(points: DataFrame, cells: Cells, path: str) -> dict[str, int]:
     """Store the points by cell. An index is never rebuilt in place, as it may be in use."""
-    spark = points.sparkSession
-    if CellIndex.exists(spark, path):
-        raise FileExistsError(f"There is already an index at {path}")
-    index, rows = CellIndex(spark, path, cells.dim), RowCounts()
-    index.centres.overwrite(cells.centres)
+    index, rows = _new_index(cells.centres, path, cells.dim), RowCounts()
     entries = _by_cell(materialize(cells.assign(points.drop("payload"))))
     stored = index.table.overwrite(rows.watch(entries, "left_out", F.isnull("cell_id")))
     index.publish()
@@ -42,6 +39,23 @@ def build_ann_index(points: DataFrame, cells: Cells, path: str) -> dict[str, int
     return counts
 
 
+def copy_index(
+    entries: DataFrame, centres: DataFrame, path: str, dim: int = DIMENSION
+) -> CellIndex:
+    """Store tables of entries and centres, exactly as they are, as a new index."""
+    index = _new_index(centres, path, dim)
+    index.table.overwrite(_by_cell(entries))
+    index.publish()
+    return index
+
+
+def require_current(index: CellIndex, points: DataFrame) -> None:
+    """Fail unless the index holds exactly the usable points. Both are scanned but not shuffled."""
+    usable = points.select("point_id", "vector").where(is_usable("vector", index.dim))
+    if fingerprint(usable) != fingerprint(index.entries().select(usable.columns)):
+        raise ValueError(f"The index at {index.path} is out of date; synchronise it first")
+
+
 def index_cells(index: CellIndex) -> Cells:
     """The cells of a stored index."""
     return Cells(index.centres.read(), index.dim)
@@ -69,24 +83,25 @@ def update_ann_index(index: CellIndex, writes: DataFrame) -> DataFrame:
     )
 
 
-def sync_ann_index(index: CellIndex, points: DataFrame) -> dict[str, int]:
+def sync_ann_index(index: CellIndex, points: DataFrame) -> DataFrame:
     """Make an index match its collection again after loads, revisions or a compaction.
 
-    The two are compared by ids and hashes, and only new and changed vectors are assigned.
+    Returns each point's old and new cell, and whether it was 'removed', 'added', 'kept' or
+    'reassigned'. The two are compared by ids and hashes. Only new and changed vectors, and those
+    whose cell is gone, are assigned; the others stay where they are.
     """
-    wanted = points.select("point_id", vector_hash("vector").alias("wanted"))
-    held = index.table.read().select("point_id", vector_hash("vector").alias("held"))
-    compared = wanted.join(held, "point_id", "full")
-    changes = compared.where(~F.col("wanted").eqNullSafe(F.col("held")))
-    changes = materialize(changes.select("point_id", F.isnull("wanted").alias("gone")))
-    n_changes, n_gone = changes.agg(F.count("*"), F.count_if("gone")).first()
-
-    fresh = points.drop("payload").join(broadcast_if_small(changes, n_changes), "point_id", "semi")
-    entries = materialize(index_cells(index).assign(fresh))
-    index.table.merge(_by_cell(entries), deleted=changes.where("gone"))
-    counts = {"assigned": n_changes - n_gone, "removed": n_gone}
+    plan = materialize(_plan_sync(index, points))
+    counts = dict(plan.groupBy("action").count().collect())
+    to_assign = plan.where(F.col("action").isin("added", "reassigned")).select("point_id")
+    to_assign = broadcast_if_small(to_assign, counts.get("added", 0) + counts.get("reassigned", 0))
+    fresh = points.drop("payload").join(to_assign, "point_id", "semi")
+    entries = materialize(index_cells(index).assign(fresh).where(F.isnotnull("cell_id")))
+    outdated = plan.where(F.col("action").isin("removed", "reassigned"))
+    index.table.merge(_by_cell(entries), deleted=outdated.join(entries, "point_id", "anti"))
     log.info("Synchronised the index at %s: %s", index.path, counts)
-    return counts
+    cells = index.entries().select("point_id", F.col("cell_id").alias("new_cell_id"))
+    outcomes = plan.join(cells, "point_id", "left")
+    return outcomes.select("point_id", "old_cell_id", "new_cell_id", "action")
 
 
 def compress_vectors(
@@ -109,6 +124,32 @@ def fit_text_encoder(
     return encoder
 
 
+def _new_index(centres: DataFrame, path: str, dim: int) -> CellIndex:
+    if CellIndex.exists(centres.sparkSession, path):
+        raise FileExistsError(f"There is already an index at {path}")
+    index = CellIndex(centres.sparkSession, path, dim)
+    index.centres.overwrite(centres)
+    return index
+
+
+def _plan_sync(index: CellIndex, points: DataFrame) -> DataFrame:
+    usable = points.where(is_usable("vector", index.dim))
+    wanted = usable.select("point_id", vector_hash("vector").alias("wanted"))
+    # A row that only remembers a write is no entry.
+    entries = index.table.read().where(F.isnotnull("cell_id") | F.isnull("write_id"))
+    held = entries.select("point_id", "cell_id", vector_hash("vector").alias("held"))
+    centres = index.centres.read().where(is_usable("centre", index.dim))
+    held = lookup(held, centres.select("cell_id", F.lit(True).alias("has_centre")), "cell_id")
+    action = (
+        F.when(F.isnull("wanted"), "removed")
+        .when(F.isnull("held"), "added")
+        .when((F.col("wanted") == F.col("held")) & F.col("has_centre"), "kept")
+        .otherwise("reassigned")
+    )
+    compared = wanted.join(held, "point_id", "full").withColumn("action", action)
+    return compared.select("point_id", F.col("cell_id").alias("old_cell_id"), "action")
+
+
 def _by_cell(entries: DataFrame) -> DataFrame:
     """Gather a small cell into one file, and split a large one over many tasks.
 

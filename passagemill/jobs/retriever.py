@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from passagemill.defaults import DIMENSION, TOP_K
-from passagemill.jobs.indexes import index_cells
+from passagemill.jobs.indexes import index_cells, require_current
 from passagemill.models.encoders import Encoder
-from passagemill.operators.cells import DEFAULT_PROBES, probe_search
+from passagemill.operators.cells import DEFAULT_RECALL, ann_join
 from passagemill.operators.embedding import embed_questions
 from passagemill.operators.hits import drop_empty_hits, with_passages
 from passagemill.operators.neighbours import nearest
@@ -23,14 +23,15 @@ class Retriever:
     """A collection, or a plain table of points, and the way to search it.
 
     With an ``encoder``, which must be the collection's own, questions are encoded from their text;
-    otherwise they need a ``query_vector``. The search is exact unless an ``index`` is given.
+    otherwise they need a ``query_vector``. The search is exact unless an ``index`` is given. It
+    then aims for the share ``recall`` of the true hits, and refuses an index that is out of date.
     """
 
     collection: Collection | DataFrame
     encoder: Encoder | None = None
     k: int = TOP_K
     index: CellIndex | None = None
-    n_probe: int = DEFAULT_PROBES
+    recall: float = DEFAULT_RECALL
 
     def __post_init__(self) -> None:
         if self.encoder and isinstance(self.collection, Collection):
@@ -55,8 +56,11 @@ class Retriever:
         if self.index is None:
             hits = nearest(queries, points, self.k, query_key=[key], point_key=ties, dim=dim)
         else:
+            stored = isinstance(self.collection, Collection)
+            if not (stored and self.index.known_to_match(self.collection)):
+                require_current(self.index, points)
             entries, cells = self.index.entries(), index_cells(self.index)
-            found = probe_search(queries, entries, cells, key, self.k, self.n_probe)
+            found = ann_join(queries, entries, cells, key, self.k, self.recall)
             hits = fetch(found, points.drop("vector"), "point_id")
         return with_passages(questions.drop("query_vector"), drop_empty_hits(hits), key)
 

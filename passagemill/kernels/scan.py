@@ -1,6 +1,6 @@
 """One task's share of a neighbour search: a block of queries against a run of point batches."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ class Search:
     point_key: tuple[str, ...]
     one_per: str | None = None
     by_cell: bool = False
+    decode: Callable[[pa.Array], pa.Array] | None = None
 
 
 def scan_points(
@@ -55,7 +56,8 @@ def _contenders(
 ) -> Matches:
     """The pairs of one batch that pass the sieve, each point named by its row."""
     ties, groups = _ties_and_groups(batch, search)
-    points = Vectors.usable(batch["vector"], search.dim)
+    stored = batch["vector"]
+    points = Vectors.usable(search.decode(stored) if search.decode else stored, search.dim)
     if groups is not None:
         points = points[np.argsort(groups[points.rows], kind="stable")]
     if probers is None:

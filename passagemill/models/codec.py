@@ -39,4 +39,6 @@ class Codec:
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
         """The vectors that the codes stand for."""
-        return self.codebooks[np.arange(self.parts), codes].reshape(len(codes), self.dim)
+        parts, size, width = self.codebooks.shape
+        pieces = self.codebooks.reshape(-1, width).take(codes + size * np.arange(parts), axis=0)
+        return pieces.reshape(len(codes), self.dim)

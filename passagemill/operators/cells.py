@@ -4,7 +4,9 @@ This is the inverted file of Jégou, Douze and Schmid, "Product Quantization for
 Search" (2011), with exact scores inside the probed cells.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.defaults import DIMENSION, TOP_K
-from passagemill.functions.vectors import is_usable
+from passagemill.functions.vectors import is_usable, vector_hash
+from passagemill.kernels.routing import Router
+from passagemill.kernels.scan import Search
 from passagemill.kernels.top_k import best_matches
-from passagemill.kernels.vectors import Vectors, scatter
-from passagemill.operators.neighbours import nearest
+from passagemill.kernels.vectors import Vectors, paired_cosines, round_scores, scatter
+from passagemill.operators.neighbours import nearest, search_distinct
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import collect_vectors_if_small, share
 from passagemill.plans.skew import lookup
 
 DEFAULT_PROBES = 4
-DEFAULT_RECALL = 0.96
-_TUNING_QUERIES = 400
-_MOST_TUNED_PROBES = 2048
+DEFAULT_RECALL = 0.95
+# The first wave is long enough for a query whose hits all lie in this many nearest cells.
+_FIRST_DEPTH = 4
 
 
 class Cells:
@@ -31,15 +35,21 @@ class Cells:
 
     A vector's cells are ordered by rounded cosine, ties to the lowest id. Centres that pass a size
     check are broadcast, which makes assignment a narrow step; others go through a neighbour join.
+
+    Unless ``exact``, vectors are assigned through two levels of centres. That is far cheaper with
+    many cells, and good enough for ``ann_join``, but a few vectors miss their nearest centre.
     """
 
-    def __init__(self, centres: DataFrame, dim: int = DIMENSION):
+    def __init__(self, centres: DataFrame, dim: int = DIMENSION, exact: bool = True):
         self.centres = centres.select("cell_id", "centre")
         self.dim = dim
         held = collect_vectors_if_small(self.centres, "centre", dim)
         self._shared = None
         if held is not None:
-            self._shared = share(centres.sparkSession, held.sort_by("cell_id"))
+            held = held.sort_by("cell_id")
+            usable = Vectors.usable(held["centre"], dim)
+            cell_ids = np.asarray(held["cell_id"], dtype=np.int64)[usable.rows]
+            self._shared = share(centres.sparkSession, (cell_ids, Router(usable, exact)))
 
     def assign(self, rows: DataFrame, key: str = "point_id", vector: str = "vector") -> DataFrame:
         """Add each row's ``cell_id`` and its ``similarity`` to the centre; null if it has none."""
@@ -71,10 +81,13 @@ class Cells:
 
         @F.arrow_udf("array<struct<cell_id bigint, similarity double>>")
         def closest(column: pa.Array) -> pa.Array:
-            vectors, centres = Vectors.usable(column, dim), Vectors.usable(shared()["centre"], dim)
-            owner, centre, score = best_matches(vectors, centres, count)
-            cell_ids = np.asarray(shared()["cell_id"], dtype=np.int64)[centres.rows[centre]]
-            cells = pa.StructArray.from_arrays([cell_ids, score], ["cell_id", "similarity"])
+            vectors, (cell_ids, router) = Vectors.usable(column, dim), shared()
+            if router.exact or count > 1:
+                owner, centre, score = best_matches(vectors, router.centres, count)
+            else:
+                owner, centre = np.arange(len(vectors)), router.nearest(vectors)
+                score = round_scores(paired_cosines(vectors, owner, router.centres, centre))
+            cells = pa.StructArray.from_arrays([cell_ids[centre], score], ["cell_id", "similarity"])
             offsets = np.searchsorted(owner, np.arange(len(vectors) + 1)).astype(np.int32)
             return scatter(pa.ListArray.from_arrays(offsets, cells), vectors.rows, len(column))
 
@@ -115,34 +128,60 @@ def ann_join(
 ) -> DataFrame:
     """Nearly each query's ``k`` nearest entries, with exact scores.
 
-    ``recall`` trades quality for work: it is the share of true neighbours to find. At least ``k``
-    cells are probed, so a query gets k hits as long as no cell is empty.
-    """
-    n_probe = probes_for_recall(queries, entries, cells, key, k, recall)
-    if n_probe is None:
-        points = entries.select("point_id", "vector")
-        hits = nearest(queries, points, k, query_key=[key], dim=cells.dim)
-    else:
-        hits = probe_search(queries, entries, cells, key, k, max(k, n_probe))
-    return hits.select(key, "rank", "point_id", "score")
-
+    Every query probes its cells from the nearest outwards, in waves, until further ones have
+    stopped improving its hits: it must get a multiple of the way to its farthest hit's cell. So a
+    query in a clear cluster stops early, and one short of k hits goes on to the last cell.
 
-def probes_for_recall(
-    queries: DataFrame, entries: DataFrame, cells: Cells, key: str, k: int, recall: float
-) -> int | None:
-    """The fewest probes that reach ``recall``, or None if an exact search is the better way.
-
-    It is measured, not assumed: some hundred queries, drawn at random, are searched exactly.
+    ``recall`` is the share of true neighbours to aim for, and sets that multiple. The chance that a
+    neighbour lies beyond the d-th cell is taken to fall as 1 / d.
     """
-    if recall >= 1:
-        return None
+    if not 0 < recall < 1:
+        raise ValueError(f"The recall must lie between 0 and 1, not {recall}")
+    patience = 1 + 0.5 / (k * (1 - recall))
     usable = queries.select(key, "query_vector").where(is_usable("query_vector", cells.dim))
-    drawn = usable.sample(_TUNING_QUERIES / max(_TUNING_QUERIES, usable.count()), seed=0)
-    probing = materialize(cells.probe(drawn, key, _MOST_TUNED_PROBES))
-    depths = _true_neighbour_depths(probing, entries, key, k, cells.dim)
-    depth = F.coalesce("depth", F.lit(_MOST_TUNED_PROBES + 1))
-    needed = depths.agg(F.ceil(F.percentile(depth, recall))).first()[0] or 1
-    return needed if needed <= _MOST_TUNED_PROBES else None
+    askers = materialize(usable.withColumn("_probe", vector_hash("query_vector")))
+    farthest = math.ceil(patience * _FIRST_DEPTH)
+    start = {"probed": F.lit(0), "reach": F.lit(farthest), "hits": F.array()}
+    going, finished = askers.drop(key).dropDuplicates(["_probe"]).withColumns(start), []
+    while farthest:
+        probing = materialize(cells.probe(going, "_probe", farthest + 1))
+        state = materialize(_probe_further(probing, entries, k, patience, cells.dim))
+        going = state.where(F.isnotnull("reach"))
+        finished.append(state.where(F.isnull("reach")))
+        farthest = going.agg(F.max("reach")).first()[0]
+    hits = reduce(DataFrame.union, finished).select("_probe", F.posexplode("hits"))
+    return lookup(askers.drop("query_vector"), hits, "_probe", how="inner").select(
+        key, (F.col("pos") + 1).alias("rank"), "col.point_id", "col.score"
+    )
+
+
+def _probe_further(
+    probing: DataFrame, entries: DataFrame, k: int, patience: float, dim: int
+) -> DataFrame:
+    """Search each query's ``cells`` from ``probed`` to ``reach``, and set its next, or null."""
+    probed, reach = F.col("probed"), F.col("reach")
+    fresh = F.slice("cells", probed + 1, reach - probed).alias("cells")
+    search = Search(k, dim, ("_probe",), ("point_id",), by_cell=True)
+    members = entries.select("point_id", "vector", "cell_id").where(F.isnotnull("cell_id"))
+    found = search_distinct(probing.select("_probe", "query_vector", fresh), members, search)
+    hit = F.struct((-F.col("score")).alias("order"), "point_id", "score", "cell_id")
+    found = found.groupBy("_probe").agg(F.collect_list(hit).alias("found"))
+
+    best = F.slice(F.sort_array(F.concat("hits", F.coalesce("found", F.array()))), 1, k)
+    depths = F.transform("hits", lambda hit: F.array_position("cells", hit["cell_id"]))
+    wanted = F.ceil(patience * F.when(F.size("hits") == k, F.array_max(depths)).otherwise(reach))
+    goes_on = (wanted > reach) & (F.size("cells") > reach)
+    return (
+        probing.join(found, "_probe", "left")
+        .withColumn("hits", best)
+        .select(
+            "_probe",
+            F.when(goes_on, F.col("query_vector")).alias("query_vector"),
+            reach.alias("probed"),
+            F.when(goes_on, F.greatest(wanted, 2 * reach).cast("int")).alias("reach"),
+            "hits",
+        )
+    )
 
 
 def recall_by_probes(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from passagemill.defaults import DIMENSION
 from passagemill.functions.binding import let
 from passagemill.functions.vectors import is_usable, norm
-from passagemill.kernels.top_k import best_matches
+from passagemill.kernels.routing import GROUPS_SEARCHED, Router
 from passagemill.kernels.vectors import Vectors, add_rows, to_lists, unit_rows
 from passagemill.operators.cells import Cells
 from passagemill.operators.seeding import draw_directions
@@ -22,10 +22,7 @@ from passagemill.plans.training import TrainingSet
 # Training ends once one more round would move no more than this share of the points.
 SETTLED_SHARE = 0.08
 # This takes less than half the rounds, and a search then scans about a fifth more points.
-ROUGHLY_SETTLED_SHARE = 0.2
-_MOST_ROUNDS = 100
-# The share that moved is measured on at least this many points of each batch.
-_WATCHED_POINTS = 2000
+_ROUGHLY_SETTLED_SHARE = 0.2
 
 
 class _Stop(NamedTuple):
@@ -34,6 +31,10 @@ class _Stop(NamedTuple):
     rounds: int
     settled: float | None = None
 
+    def out_of_rounds(self) -> None:
+        if self.settled is not None:
+            raise RuntimeError(f"The cells have not settled within {self.rounds} rounds")
+
 
 class _Tally(NamedTuple):
     """Each cell's sum of unit vectors and number of points, and how many points changed cell."""
@@ -53,7 +54,7 @@ def refine_cells(
     sum of their unit vectors.
     """
     with TrainingSet(points.select("point_id", "vector")) as data:
-        return _fit(data, centres, _Stop(rounds), dim)
+        return _fit(data, centres, _Stop(rounds), dim, [True])
 
 
 def train_cells(
@@ -62,43 +63,55 @@ def train_cells(
     seed: int = 0,
     dim: int = DIMENSION,
     settled: float = SETTLED_SHARE,
+    max_rounds: int = 100,
+    exact: bool = True,
 ) -> DataFrame:
     """Learn non-empty cells, by default as many as the square root of the usable points.
 
+    Rounds use all points and assign them through two levels of centres, until at most the
+    ``settled`` share moves. With ``exact``, that must then also hold when every point tries every
+    centre. Cells that take more than ``max_rounds`` raise an error.
+
     The result has the columns of ``refine_cells``.
     """
     with TrainingSet(points.select("point_id", "vector")) as data:
         seeds = draw_directions(data.rows, n_cells, seed, dim).select(
             F.col("number").cast("bigint").alias("cell_id"), F.col("vector").alias("centre")
         )
-        cells = _fit(data, seeds, _Stop(_MOST_ROUNDS, settled), dim)
+        phases = [False, True] if exact else [False]
+        cells = _fit(data, seeds, _Stop(max_rounds, settled), dim, phases)
     return cells.where(F.col("n_points") > 0)
 
 
-def _fit(data: TrainingSet, centres: DataFrame, stop: _Stop, dim: int) -> DataFrame:
+def search_cells(points: DataFrame, seed: int = 0, dim: int = DIMENSION) -> Cells:
+    """Roughly settled cells that no point is compared with in full, which suffice for a search."""
+    centres = train_cells(points, seed=seed, dim=dim, settled=_ROUGHLY_SETTLED_SHARE, exact=False)
+    return Cells(centres, dim, exact=False)
+
+
+def _fit(
+    data: TrainingSet, centres: DataFrame, stop: _Stop, dim: int, phases: list[bool]
+) -> DataFrame:
+    """``phases`` tells for each run of rounds whether it assigns points exactly."""
     held = collect_vectors_if_small(centres.select("cell_id", "centre"), "centre", dim)
     if held is None:
         cells = _fit_by_joins(data.rows, centres, stop, dim)
     else:
-        cells = _fit_by_broadcast(data, held.sort_by("cell_id"), stop, dim)
+        cells = _fit_by_broadcast(data, held.sort_by("cell_id"), stop, dim, phases)
     products = F.zip_with("centre", "total", lambda x, y: x * y)
     along_centre = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
     similarity = F.try_divide(along_centre, "n_points").alias("mean_similarity")
     return cells.select("cell_id", "centre", "n_points", similarity, "total")
 
 
-def _fit_by_broadcast(data: TrainingSet, start: pa.Table, stop: _Stop, dim: int) -> DataFrame:
+def _fit_by_broadcast(
+    data: TrainingSet, start: pa.Table, stop: _Stop, dim: int, phases: list[bool]
+) -> DataFrame:
     """One pass per round that assigns and sums in the same task. No point is shuffled."""
     usable = Vectors.usable(start["centre"], dim)
     centres = usable.unit()
-    tally = _tally(data, centres, None)
-    for _ in range(stop.rounds):
-        has_direction = tally.totals.any(axis=1, keepdims=True)
-        moved_centres = np.where(has_direction, unit_rows(tally.totals), centres)
-        moved_tally = _tally(data, moved_centres, centres if stop.settled else None)
-        if stop.settled and moved_tally.moved <= stop.settled * tally.counts.sum():
-            break
-        centres, tally = moved_centres, moved_tally
+    for exact in phases if len(centres) > GROUPS_SEARCHED**2 else [True]:
+        centres, tally = _settle(data, centres, stop, exact)
     cells = {
         "cell_id": start["cell_id"].take(usable.rows),
         "centre": to_lists(centres),
@@ -108,28 +121,43 @@ def _fit_by_broadcast(data: TrainingSet, start: pa.Table, stop: _Stop, dim: int)
     return data.rows.sparkSession.createDataFrame(pa.table(cells))
 
 
-def _tally(data: TrainingSet, centres: np.ndarray, earlier: np.ndarray | None) -> _Tally:
+def _settle(
+    data: TrainingSet, centres: np.ndarray, stop: _Stop, exact: bool
+) -> tuple[np.ndarray, _Tally]:
+    def router(directions: np.ndarray) -> Router:
+        return Router(Vectors.usable(to_lists(directions), directions.shape[1]), exact)
+
+    current, watching = router(centres), stop.settled is not None
+    tally = _tally(data, current, None)
+    for _ in range(stop.rounds):
+        has_direction = tally.totals.any(axis=1, keepdims=True)
+        moved_centres = np.where(has_direction, unit_rows(tally.totals), centres)
+        moved = router(moved_centres)
+        moved_tally = _tally(data, moved, current if watching else None)
+        if watching and moved_tally.moved <= stop.settled * tally.counts.sum():
+            return centres, tally
+        centres, current, tally = moved_centres, moved, moved_tally
+    stop.out_of_rounds()
+    return centres, tally
+
+
+def _tally(data: TrainingSet, router: Router, earlier: Router | None) -> _Tally:
     """One pass over the points. Moves are counted against the ``earlier`` centres, if given."""
-    n_cells, dim = centres.shape
-    shared = share(data.rows.sparkSession, (centres, earlier))
+    n_cells, dim = router.centres.values.shape
+    shared = share(data.rows.sparkSession, (router, earlier))
 
     def parts(total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return total[:, :dim], total[:, dim], total[:, dim + 1]
 
-    def cell_of(points: Vectors, among: np.ndarray) -> np.ndarray:
-        return best_matches(points, Vectors.usable(to_lists(among), dim), 1).point
-
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         sums, counts, arrivals = parts(total)
         now, before = shared()
         points = Vectors.usable(batch["vector"], dim)
-        cell = cell_of(points, now)
+        cell = now.nearest(points)
         add_rows(sums, cell, points.unit())
         np.add.at(counts, cell, 1)
         if before is not None:
-            step = max(1, len(points) // _WATCHED_POINTS)
-            has_moved = cell[::step] != cell_of(points[::step], before)
-            np.add.at(arrivals, cell[::step][has_moved], step)
+            np.add.at(arrivals, cell[cell != before.nearest(points)], 1)
 
     shape = (n_cells, dim + 2)
     sums, counts, arrivals = parts(data.add_up(add, shape) if n_cells else np.zeros(shape))
@@ -151,9 +179,10 @@ def _fit_by_joins(points: DataFrame, start: DataFrame, stop: _Stop, dim: int) ->
     for _ in range(stop.rounds):
         new_cells, new_members = tally(cells.select("cell_id", moved_centre))
         moved = new_members.exceptAll(members)
-        if stop.settled and moved.count() <= stop.settled * members.count():
-            break
+        if stop.settled is not None and moved.count() <= stop.settled * members.count():
+            return cells
         cells, members = new_cells, new_members
+    stop.out_of_rounds()
     return cells
 
 

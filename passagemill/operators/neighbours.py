@@ -4,7 +4,7 @@ Pairs are scored by matrix products inside tasks and never become rows: a task e
 hits per query, and a window merges the tasks' hits.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from passagemill.kernels.scan import Search, scan_points
 from passagemill.operators.hits import rank_hits
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import bound_tasks, has_at_most, share, vector_room
-from passagemill.plans.skew import lookup
+from passagemill.plans.skew import fetch, lookup
 from passagemill.plans.tiles import choose_layout, score_tiles
 
 # A search with no more hits than this runs as a single scan. With more, the scoring costs so much
@@ -37,6 +37,7 @@ def nearest(
     one_per: str | None = None,
     by_cell: bool = False,
     dim: int = DIMENSION,
+    decode: Callable[[pa.Array], pa.Array] | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest points: its key, ``score``, the point's columns and ``rank``.
 
@@ -45,14 +46,15 @@ def nearest(
     point key. Vectors that are not ``dim`` finite values, or are all zero, take no part.
 
     With ``one_per``, only the best point for each value of that non-null column counts. With
-    ``by_cell``, a query meets only the points whose ``cell_id`` is in its array ``cells``.
+    ``by_cell``, a query meets only the points whose ``cell_id`` is in its array ``cells``. With
+    ``decode``, ``vector`` holds codes, which that function expands inside the scoring task.
 
     Queries that pass a size check are broadcast, and the points are scanned where they lie.
     Otherwise both sides are cut into blocks, and each pair of blocks is scored as one tile.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    search = Search(k, dim, tuple(query_key), tuple(point_key), one_per, by_cell)
+    search = Search(k, dim, tuple(query_key), tuple(point_key), one_per, by_cell, decode)
     queries = queries.select(*query_key, "query_vector", *(["cells"] if by_cell else []))
     if by_cell:
         points = points.where(F.isnotnull("cell_id"))
@@ -74,20 +76,26 @@ def _search_each_vector_once(queries: DataFrame, points: DataFrame, search: Sear
     scored = {*search.point_key, "vector", search.one_per, "cell_id" if search.by_cell else None}
     payload = [name for name in points.columns if name not in scored]
     by_hash = replace(search, query_key=("_query",))
-    hits = _rank(_score_many(distinct, points.drop(*payload), by_hash), by_hash)
+    hits = search_distinct(distinct, points.drop(*payload), by_hash)
     if payload:
-        hits = lookup(hits, points.select(*search.point_key, *payload), *search.point_key)
+        hits = fetch(hits, points.select(*search.point_key, *payload), *search.point_key)
     return lookup(askers.drop(*content), hits, "_query", how="inner")
 
 
-def _score_many(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
-    """Measure the queries, and broadcast them or lay out tiles."""
+def search_distinct(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
+    """``nearest`` for queries without repeats. Their size decides between broadcast and tiles."""
     n_cells = F.size("cells") if search.by_cell else F.lit(0)
     n_queries, most_cells = queries.agg(F.count("*"), F.max(n_cells)).first()
     if n_queries <= vector_room(queries, "query_vector", search.dim, most_cells or 0):
-        return _score_in_place(queries, points, search)
+        return _rank(_score_in_place(queries, points, search), search)
     layout = choose_layout(queries, n_queries, points, search.by_cell)
-    return score_tiles(layout, search, _candidate_schema(queries, points, search))
+    return _rank(score_tiles(layout, search, _candidate_schema(queries, points, search)), search)
+
+
+def in_cells(points: DataFrame, cell_ids: pa.Array | pa.ChunkedArray) -> DataFrame:
+    """The points of some cells. On a stored index, the other cells' folders are not read."""
+    listed = ", ".join(map(str, cell_ids.to_pylist()))
+    return points.where(f"cell_id in ({listed})" if listed else "false")
 
 
 def _score_in_place(queries: DataFrame, points: DataFrame, search: Search) -> DataFrame:
@@ -99,9 +107,7 @@ def _score_in_place(queries: DataFrame, points: DataFrame, search: Search) -> Da
         return scan_points(shared_queries(), batches, search)
 
     if search.by_cell:
-        # On a stored index this prunes the folders of the cells that no query probes.
-        probed = ", ".join(map(str, pc.list_flatten(held["cells"]).unique().to_pylist()))
-        points = points.where(f"cell_id in ({probed})" if probed else "false")
+        points = in_cells(points, pc.list_flatten(held["cells"]).unique())
     return bound_tasks(points).mapInArrow(score, _candidate_schema(queries, points, search))
 
 

@@ -1,8 +1,10 @@
 """Learning a codec from a collection's vectors, and storing them as its short codes."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill.defaults import DIMENSION, TOP_K
@@ -10,10 +12,11 @@ from passagemill.functions.vectors import cosine_similarity
 from passagemill.kernels.vectors import Vectors, scatter, to_lists
 from passagemill.models.codec import Codec
 from passagemill.operators.hits import rank_hits
-from passagemill.operators.neighbours import nearest
+from passagemill.operators.neighbours import in_cells, nearest
 from passagemill.operators.seeding import draw_directions
-from passagemill.plans.sizing import share
-from passagemill.plans.skew import fetch
+from passagemill.plans.scratch import materialize
+from passagemill.plans.sizing import broadcast_if_small, ids_fit_broadcast, share
+from passagemill.plans.skew import lookup
 from passagemill.plans.training import TrainingSet
 
 VALUES_PER_BYTE = 4
@@ -35,7 +38,7 @@ def fit_codec(points: DataFrame, rounds: int = 4, seed: int = 0, dim: int = DIME
 
 
 def encode_vectors(points: DataFrame, codec: Codec) -> DataFrame:
-    """Each usable point's ``code``, and the ``squared_error`` that it leaves in the unit vector."""
+    """Each usable point with a ``code`` for its unit vector, and its ``squared_error``."""
     shared_codec = share(points.sparkSession, codec)
 
     @F.arrow_udf("code binary, squared_error double")
@@ -50,41 +53,59 @@ def encode_vectors(points: DataFrame, codec: Codec) -> DataFrame:
         return scatter(coded, vectors.rows, len(column))
 
     # Catalyst would copy a deterministic call into the filter on its result.
-    coded = points.select("point_id", encode.asNondeterministic()("vector").alias("coded"))
-    return coded.where(F.isnotnull("coded")).select("point_id", "coded.*")
+    coded = points.withColumn("coded", encode.asNondeterministic()("vector"))
+    return coded.where(F.isnotnull("coded")).select(*points.drop("vector").columns, "coded.*")
 
 
 def decode_vectors(coded: DataFrame, codec: Codec, output: str = "decoded") -> DataFrame:
     """Add the vector that each ``code`` stands for."""
-    shared_codec = share(coded.sparkSession, codec)
+    decode = F.arrow_udf(_decoder(coded.sparkSession, codec), "array<float>")
+    return coded.withColumn(output, decode("code"))
 
-    @F.arrow_udf("array<float>")
-    def decode(column: pa.Array) -> pa.Array:
-        model = shared_codec()
-        codes = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
-        return to_lists(model.decode(codes.reshape(-1, model.parts)))
 
-    return coded.withColumn(output, decode("code"))
+def shortlist_by_code(questions: DataFrame, codes: DataFrame, codec: Codec, size: int) -> DataFrame:
+    """Each question's nearest codes. One scan reads and scores them, and no vector enters Spark."""
+    stored = codes.drop("squared_error").withColumnRenamed("code", "vector")
+    decode = _decoder(codes.sparkSession, codec)
+    return nearest(questions, stored, size, dim=codec.dim, decode=decode)
 
 
 def search_codes(
     questions: DataFrame,
     codes: DataFrame,
     codec: Codec,
-    points: DataFrame,
+    entries: DataFrame,
     k: int = TOP_K,
-    shortlist: int = 5 * TOP_K,
+    shortlist: int = 3 * TOP_K,
 ) -> DataFrame:
-    """Nearly each question's ``k`` nearest points: a shortlist by code, ranked by true cosine."""
-    decoded = decode_vectors(codes, codec, "vector").select("point_id", "vector")
-    near = nearest(questions, decoded, shortlist, dim=codec.dim).select("question_id", "point_id")
-    pairs = fetch(near, points.select("point_id", "vector"), "point_id")
+    """Nearly each question's ``k`` nearest points: a shortlist by code, ranked by true cosine.
+
+    ``codes`` were made from the ``entries`` of a cell index and keep their ``cell_id``, so true
+    vectors are read only from the cells that the shortlists name.
+    """
+    near = materialize(shortlist_by_code(questions, codes, codec, shortlist).drop("score", "rank"))
+    count = near.count()
+    if ids_fit_broadcast(codes.sparkSession, count):
+        entries = in_cells(entries, near.select("cell_id").distinct().toArrow()["cell_id"])
+    vectors = entries.select("point_id", "vector")
+    pairs = lookup(broadcast_if_small(near, count), vectors, "point_id", how="inner")
     pairs = pairs.join(questions.select("question_id", "query_vector"), "question_id")
     score = cosine_similarity("query_vector", "vector", codec.dim).alias("score")
     hits = rank_hits(pairs.select("question_id", "point_id", score), k)
     return hits.select("question_id", "rank", "point_id", "score")
 
 
+def _decoder(spark: SparkSession, codec: Codec) -> Callable[[pa.Array], pa.Array]:
+    shared_codec = share(spark, codec)
+
+    def decode(column: pa.Array) -> pa.Array:
+        model = shared_codec()
+        codes = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
+        return to_lists(model.decode(codes.reshape(-1, model.parts)))
+
+    return decode
+
+
 def _improve(codec: Codec, data: TrainingSet) -> Codec:
     """Move each byte's values to the mean of the pieces that it encodes, if there are any."""
     shared_codec = share(data.rows.sparkSession, codec)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagemill.defaults import DIMENSION, TOP_K
-from passagemill.operators.cells import DEFAULT_RECALL, Cells, ann_join
-from passagemill.operators.clustering import ROUGHLY_SETTLED_SHARE, train_cells
+from passagemill.operators.cells import DEFAULT_RECALL, ann_join
+from passagemill.operators.clustering import search_cells
 from passagemill.operators.vector_sums import sum_unit_vectors
 from passagemill.plans.scratch import materialize
 
@@ -26,7 +26,7 @@ def related_papers(
     """Nearly each paper's ``k`` most similar other papers, through a cell index of the papers."""
     papers = materialize(paper_vectors(points, dim))
     as_points, as_queries = papers.toDF("point_id", "vector"), papers.toDF("id", "query_vector")
-    cells = Cells(train_cells(as_points, seed=seed, dim=dim, settled=ROUGHLY_SETTLED_SHARE), dim)
+    cells = search_cells(as_points, seed, dim)
     entries = materialize(cells.assign(as_points).sortWithinPartitions("cell_id"))
 
     # Every paper finds itself, so one more hit is fetched, and that sure hit earns no credit.

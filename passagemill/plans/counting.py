@@ -1,4 +1,4 @@
-"""Row counts taken while a write or checkpoint runs, without a pass of their own."""
+"""Row counts taken while a write or checkpoint runs, and fingerprints of whole tables."""
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,3 +23,11 @@ class RowCounts:
     def result(self) -> dict[str, int]:
         """The counts, once the actions have finished."""
         return {name: seen.get["rows"] for name, seen in self._observations.items()}
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with the rows but not with their order. One scan, no shuffle."""
+    columns = [rows[name] for name in sorted(rows.columns)]
+    hashes = F.xxhash64(*columns, *(column.isNull() for column in columns))
+    count, total = rows.agg(F.count("*"), F.sum(hashes.cast("decimal(28, 0)"))).first()
+    return f"{count}-{int(total or 0) % (1 << 64):016x}"

@@ -21,13 +21,13 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def fetch(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def fetch(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """An inner ``lookup`` in a table that may be far larger than ``rows``.
 
     The rows are computed and counted first. If they are few, the table is scanned but not shuffled.
     """
     rows = materialize(rows)
-    return lookup(broadcast_if_small(rows, rows.count()), table, key, how="inner")
+    return lookup(broadcast_if_small(rows, rows.count()), table, *keys, how="inner")
 
 
 def with_row_number(

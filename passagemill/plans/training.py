@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from passagemill.plans.sizing import BROADCAST_BYTES, bound_tasks, size_limit
 
 _MOST_COLLECTED_BYTES = 32 << 20
-_PIECE_VALUES = 1 << 16
+_PIECE_VALUES = 1 << 12
 _PIECES = "start bigint, data binary"
 
 
@@ -37,7 +37,8 @@ class TrainingSet:
     ) -> np.ndarray:
         """Run ``add(total, batch)`` over every batch and return the sum of the tasks' totals.
 
-        If the totals together are too much for one machine, a shuffle sums them piece by piece.
+        A task hands on only the pieces that it added to. If the totals together are too much for
+        one machine, a shuffle sums them piece by piece.
         """
 
         def add_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +46,8 @@ class TrainingSet:
             for batch in batches:
                 add(total, batch)
             for start in range(0, total.size, _PIECE_VALUES):
-                yield _piece(start, total.ravel()[start : start + _PIECE_VALUES])
+                if (values := total.ravel()[start : start + _PIECE_VALUES]).any():
+                    yield _piece(start, values)
 
         def add_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start, values in _sum_pieces(batches, dtype).items():

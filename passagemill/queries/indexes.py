@@ -12,7 +12,7 @@ from passagemill.plans.scratch import scratch_path
 from passagemill.plans.sizing import spread
 from passagemill.plans.skew import lookup
 from passagemill.sources.cell_index import CellIndex
-from passagemill.sources.tables import read_table, write_table
+from passagemill.sources.tables import read_table, read_tables, write_table
 
 _REFINING_ROUNDS = 10
 
@@ -43,6 +43,13 @@ def update_ann_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indexes.update_ann_index(index, read_table(spark, tables_dir, "point_writes"))
 
 
+def sync_ann_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring an index that has fallen behind in line with the collection, and show what moved."""
+    entries, centres = read_tables(spark, tables_dir, "index_entries", "index_cells")
+    index = indexes.copy_index(entries, centres, scratch_path(spark, "index"))
+    return indexes.sync_ann_index(index, _vectors(spark, tables_dir))
+
+
 def refine_index_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored centres after ten rounds of k-means from the given ones, with each cell's fit."""
     centres = read_table(spark, tables_dir, "index_cells")
@@ -63,7 +70,7 @@ def train_ann_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ann_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearly every logged ask's nearest points, through a learned and stored index."""
     asks, points = read_table(spark, tables_dir, "question_log"), _vectors(spark, tables_dir)
-    cells = Cells(clustering.train_cells(points, settled=clustering.ROUGHLY_SETTLED_SHARE))
+    cells = clustering.search_cells(points)
     entries = _stored_index(points, cells).entries()
     return cell_search.ann_join(spread(asks), entries, cells, "ask_id")
 
@@ -82,9 +89,10 @@ def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_compressed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearly every standing question's nearest points, shortlisted by their short codes."""
-    questions, points = read_table(spark, tables_dir, "questions"), _vectors(spark, tables_dir)
-    codec, codes = indexes.compress_vectors(points, scratch_path(spark, "codes"))
-    return search_codes(questions, codes, codec, points)
+    index = _stored_index(_vectors(spark, tables_dir), _given_cells(spark, tables_dir))
+    entries = index.entries().drop("similarity")
+    codec, codes = indexes.compress_vectors(entries, scratch_path(spark, "codes"))
+    return search_codes(read_table(spark, tables_dir, "questions"), codes, codec, entries)
 
 
 def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

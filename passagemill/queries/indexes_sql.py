@@ -51,3 +51,19 @@ select point_id, earlier.cell_id as old_cell_id, later.cell_id as new_cell_id,
 from ({WINNING_WRITES})
 left join ({_POINT_CELLS}) earlier using (point_id)
 left join ({nearest_cells(WINNING_WRITES, "point_id", "vector")}) later using (point_id)"""
+
+SYNC_ACTIONS = f"""
+with compared as (
+    select point_id, e.cell_id as old_cell_id,
+        case
+            when p.point_id is null then 'removed'
+            when e.point_id is null then 'added'
+            when e.vector = p.vector
+                and e.cell_id in (select cell_id from index_cells where {usable("centre")})
+                then 'kept'
+            else 'reassigned'
+        end as action
+    from (from points where {usable("vector")}) p full join index_entries e using (point_id)
+)
+select point_id, old_cell_id, if(action = 'kept', old_cell_id, cell_id) as new_cell_id, action
+from compared left join ({_POINT_CELLS}) using (point_id)"""

@@ -4,6 +4,10 @@ PAPER_FIELDS = ("id", "title", "abstract", "authors", "categories", "update_date
 PAYLOAD_FIELDS = ("id", "title", "authors", "year", "chunk")
 
 PAPER = ", ".join(f"{field} string" for field in PAPER_FIELDS)
+DUMP_RECORD = (
+    f"{PAPER}, submitter string, comments string, `journal-ref` string, "
+    "versions array<struct<version string, size_kb bigint>>"
+)
 CHUNK = ", ".join(f"{field} string" for field in PAYLOAD_FIELDS)
 NUMBERED_CHUNK = "id string, title string, authors string, year string, chunk_idx int, chunk string"
 EMBEDDED = f"{CHUNK}, embedding array<float>"
@@ -27,6 +31,7 @@ TABLES = {
     "points": POINT,
     "point_writes": POINT_WRITE,
     "index_cells": "cell_id bigint, centre array<float>",
+    "index_entries": "point_id string, vector array<float>, cell_id bigint",
     "questions": f"question_id bigint, {_QUESTION}",
     "question_log": f"ask_id bigint, asked_at timestamp, {_QUESTION}",
     "search_hits": "ask_id bigint, shard int, point_id string, score double",

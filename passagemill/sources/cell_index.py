@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill.sources import files
+from passagemill.sources.collection import Collection
 from passagemill.sources.keyed_table import KeyedTable
 
 _CENTRE = "cell_id bigint, centre array<double>"
@@ -49,6 +51,20 @@ class CellIndex:
         indexed = self.table.read().where(F.isnotnull("cell_id"))
         return indexed.select("point_id", "vector", "cell_id", "similarity")
 
+    def note_match(self, collection: Collection) -> None:
+        """Record that the index holds the collection's points, until either of them changes."""
+        if not self.known_to_match(collection):
+            files.create_marker(self.spark, self._match_marker(collection))
+
+    def known_to_match(self, collection: Collection) -> bool:
+        """Whether neither has changed since ``note_match``."""
+        return files.exists(self.spark, self._match_marker(collection))
+
+    def _match_marker(self, collection: Collection) -> str:
+        source = hashlib.sha256(collection.path.encode()).hexdigest()[:16]
+        commits = f"{collection.table.last_commit()}-{self.table.last_commit()}"
+        return f"{self.path}/_matches/{source}-{commits}"
+
 
 def _settings_path(path: str) -> str:
     return f"{path}/index.json"

@@ -38,6 +38,7 @@ SCHEMAS = {
     "report_files": {"report_id": LONG, "saved_at": TIME, "body": TEXT},
     "documents": {"doc_id": LONG, "text": TEXT},
     "benchmark": {"item_id": LONG, "text": TEXT},
+    "index_entries": {"point_id": TEXT, "vector": VECTOR, "cell_id": LONG},
 }
 
 START = datetime(2025, 3, 3, 22, tzinfo=UTC)
@@ -172,6 +173,10 @@ class OddRows:
     def benchmark(self):
         return [(n, self._question()) for n in range(15)]
 
+    def index_entries(self):
+        ids, cells = [*(f"p{n}" for n in range(20, 125)), "bad2"], [40, 33, 5, -30, 999, None]
+        return [(point_id, self._vector(None), self._mostly_first(cells)) for point_id in ids]
+
     def _mostly_first(self, values):
         return values[0] if self._random.random() < 1 / 3 else self._pick(values)
 

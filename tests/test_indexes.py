@@ -1,7 +1,7 @@
 """Cell indexes, codecs and learned encoders, against brute force and on held-out rows."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,13 +10,17 @@ import pytest
 from passagemill.jobs import indexes as jobs
 from passagemill.jobs.loading import copy_points
 from passagemill.jobs.maintenance import compact_collection, upsert_points
+from passagemill.jobs.retriever import Retriever
+from passagemill.kernels.routing import Router
+from passagemill.kernels.vectors import Vectors, to_lists
 from passagemill.models.words import words
+from passagemill.operators import cells as cell_search
 from passagemill.operators import vector_sums
-from passagemill.operators.cells import Cells, ann_join, probe_search, probes_for_recall
+from passagemill.operators.cells import Cells, ann_join, probe_search
 from passagemill.operators.clustering import refine_cells, train_cells
 from passagemill.operators.retrieval import knn_join
 from passagemill.operators.seeding import draw_directions
-from passagemill.queries import indexes
+from passagemill.queries import answering, indexes
 from passagemill.queries.embedding import fit_text_encoder
 from passagemill.sources.cell_index import CellIndex
 from passagemill.sources.fitted import load_codec, load_topic_encoder
@@ -128,15 +132,78 @@ def test_the_approximate_join_probes_further_where_vectors_have_no_clusters(spar
     assert_nearly_nearest(hits, *sides)
 
 
-def test_a_higher_recall_probes_more_cells(spark, tables_dir):
+def test_each_query_probes_as_far_as_it_needs_and_further_for_a_higher_recall(
+    spark, tables_dir, monkeypatch
+):
     names = ("questions", "points", "index_cells")
     questions, points, centres = read_tables(spark, tables_dir, *names)
-    cells = Cells(centres)
-    half, most, whole = (
-        probes_for_recall(questions, cells.assign(points), cells, "question_id", 7, recall)
-        for recall in (0.5, 0.95, 1)
-    )
-    assert 1 <= half < most < centres.count() and whole is None
+    cells, search = Cells(centres), cell_search.search_distinct
+
+    def probes(recall):
+        counts = Counter()
+
+        def counting(queries, *rest):
+            counts.update(dict(queries.selectExpr("_probe", "size(cells)").collect()))
+            return search(queries, *rest)
+
+        monkeypatch.setattr(cell_search, "search_distinct", counting)
+        ann_join(questions, cells.assign(points), cells, "question_id", recall=recall)
+        return np.array(list(counts.values()))
+
+    half, most = probes(0.5), probes(0.95)
+    assert half.mean() < most.mean() < centres.count() and most.min() < most.max()
+
+
+def test_a_query_goes_on_past_empty_cells_until_it_has_its_hits(spark):
+    angles = np.linspace(0, 3, 40)
+    ring = np.column_stack([np.cos(angles), np.sin(angles)])
+    centres = vector_table(spark, ring).selectExpr("bigint(point_id) cell_id", "vector centre")
+    cells = Cells(centres, 2)
+    query = vector_table(spark, ring[:1], "q string, query_vector array<float>")
+    hits = ann_join(query, cells.assign(vector_table(spark, ring[-3:])), cells, "q")
+    assert sorted(column(hits, "rank")) == [1, 2, 3]
+
+
+def test_an_evaluation_through_the_index_judges_nearly_the_true_passages(spark, tables_dir):
+    points, asks = units(tables_dir), units(tables_dir, "question_log", "ask_id", "query_vector")
+    rows = {row["point_id"]: row["payload"] or {} for row in table_rows(tables_dir, "points")}
+    matrix, chunks = np.array(list(points.values())), [rows[key].get("chunk") for key in points]
+    good = []
+    for result in answering.evaluate_through_index(spark, tables_dir).collect():
+        if result.question_id in asks and not result.context.endswith("..."):
+            best = np.argsort(-np.round(matrix @ asks[result.question_id], 6), kind="stable")[:7]
+            good += [chunks[place] in result.context for place in best if chunks[place]]
+    assert len(good) > 5 * len(asks) and np.mean(good) >= 0.9
+
+
+def test_an_index_that_has_fallen_behind_is_refused(spark, odd_dir, tmp_path):
+    names = ("questions", "points", "point_writes", "index_cells")
+    questions, points, writes, centres = read_tables(spark, odd_dir, *names)
+    collection = copy_points(points, str(tmp_path / "collection"))
+    jobs.build_ann_index(points, Cells(centres), str(tmp_path / "index"))
+    index = CellIndex.open(spark, str(tmp_path / "index"))
+    index.note_match(collection)
+    upsert_points(collection, writes)
+    with pytest.raises(ValueError, match="out of date"):
+        Retriever(collection, index=index).retrieve(questions)
+
+
+def test_two_levels_of_centres_nearly_always_lead_to_the_nearest(tables_dir):
+    matrix = np.array(list(units(tables_dir).values()))
+    centres, vectors = (Vectors.usable(to_lists(part), 384) for part in np.split(matrix, [400]))
+    routed, exact = (Router(centres, exact).nearest(vectors) for exact in (False, True))
+    gaps = np.vecdot(vectors.unit(), centres.unit()[exact] - centres.unit()[routed])
+    assert np.mean(gaps < 1e-6) >= 0.9
+    assert len(Router(centres, False).nearest(vectors[:0])) == 0
+
+
+def test_training_counts_every_moved_point_and_fails_if_they_keep_moving(spark):
+    angles = np.concatenate([np.zeros(4001), [0.4, 0.7], np.ones(3998)])
+    points = vector_table(spark, np.column_stack([np.cos(angles), np.sin(angles)])).coalesce(1)
+    starts = (sorted(column(draw_directions(points, 2, seed, 2), "vector")) for seed in range(20))
+    seed = next(n for n, (far, near) in enumerate(starts) if far[0] > 0.9 or near[0] < 0.8)
+    with pytest.raises(RuntimeError, match="not settled within 1 rounds"):
+        train_cells(points, 2, seed, dim=2, settled=0, max_rounds=1)
 
 
 def test_related_papers_are_nearly_the_most_similar_others(spark, any_dir):
@@ -194,11 +261,14 @@ def test_a_synchronised_index_equals_one_built_afresh(spark, odd_dir, tmp_path):
     jobs.build_ann_index(collection.points(), Cells(centres), rebuilt)
 
     index = CellIndex.open(spark, synced)
-    counts = jobs.sync_ann_index(index, collection.points())
+    counts = Counter(column(jobs.sync_ann_index(index, collection.points()), "action"))
 
-    assert 0 < counts["assigned"] < collection.size() and counts["removed"] > 0
+    assert 0 < counts["added"] + counts["reassigned"] < collection.size() and counts["removed"] > 0
     assert rows_of(index.entries()) == rows_of(CellIndex.open(spark, rebuilt).entries())
-    assert jobs.sync_ann_index(index, collection.points()) == {"assigned": 0, "removed": 0}
+    assert index.table.count() == index.entries().count()
+    commit = index.table.last_commit()
+    assert set(column(jobs.sync_ann_index(index, collection.points()), "action")) == {"kept"}
+    assert index.table.last_commit() == commit
 
 
 def test_codes_are_short_and_decode_closely(spark, any_dir):
