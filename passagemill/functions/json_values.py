@@ -1,13 +1,16 @@
 """Strict JSON parsing that keeps each value's type, and JSON encoding of rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from passagemill.functions.binding import once
+from passagemill.functions.binding import let, once
 
 # Compact spellings of the JSON values that stand for "nothing here".
 _EMPTY_VALUES = ("null", "0", "0.0", "-0.0", "false", "[]", "{}")
@@ -67,6 +70,42 @@ def is_string_or_empty(value: Column) -> Column:
     return value.isNull() | is_string(value) | F.to_json(value).isin(*_EMPTY_VALUES)
 
 
+def fits_type(value: Column, data_type: T.DataType) -> Column:
+    """Whether a value is absent, null or of the type all the way down. Nothing is coerced.
+
+    Keys that a struct does not name are ignored. A whole number has no fraction or exponent.
+    """
+
+    def fields_fit(fields: Column) -> Column:
+        checks = (fits_type(fields[field.name], field.dataType) for field in data_type)
+        return reduce(and_, checks, fields.isNotNull())
+
+    def all_fit(values: Column, element_type: T.DataType) -> Column:
+        return F.forall(values, lambda element: fits_type(element, element_type))
+
+    def converts() -> Column:
+        return F.try_variant_get(value, "$", data_type.simpleString()).isNotNull()
+
+    match data_type:
+        case T.StructType():
+            fits = let(members(value), fields_fit)
+        case T.ArrayType():
+            fits = all_fit(elements(value), data_type.elementType)
+        case T.MapType():
+            fits = all_fit(F.map_values(members(value)), data_type.valueType)
+        case T.VariantType():
+            fits = F.lit(True)
+        case T.StringType() | T.BooleanType():
+            fits = F.schema_of_variant(value) == data_type.typeName().upper()
+        case T.IntegralType():
+            fits = (F.schema_of_variant(value) == "BIGINT") & converts()
+        case T.NumericType():
+            fits = (json_type(value) == "number") & converts()
+        case _:
+            fits = is_string(value) & converts()
+    return value.isNull() | F.is_variant_null(value) | F.coalesce(fits, F.lit(False))
+
+
 def as_string(value: Column) -> Column:
     """The decoded text of a JSON string; null for every other value."""
     return F.when(is_string(value), value.cast("string"))

@@ -7,39 +7,48 @@ from pyspark.sql import functions as F
 
 from passagemill.defaults import CATEGORY, DIMENSION, EMBED_BATCH
 from passagemill.functions.text import has_text
-from passagemill.models.encoders import Encoder
+from passagemill.models.encoders import Encoder, ModelUnavailable
 from passagemill.operators.categories import count_by_category, match_all_categories
 from passagemill.operators.corpus import chunk_papers, filter_category
-from passagemill.operators.dump import audit_lines, dump_records, lines_that_may_name
+from passagemill.operators.dump import audit_lines, dump_records, lines_that_may_name, with_record
 from passagemill.operators.embedding import (
     embed_chunks_as_lines,
     embed_questions,
     pending_chunks,
+    prepare_chunks,
     valid_questions,
 )
 from passagemill.plans.counting import RowCounts
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import core_count
+from passagemill.plans.skew import lookup
 from passagemill.schemas import PAYLOAD_FIELDS
 from passagemill.sources import jsonl
-from passagemill.sources.files import require_apart
+from passagemill.sources.files import exists, replacing, require_apart
 from passagemill.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
 def filter_dump(
-    spark: SparkSession, source: str, output: str, category: str = CATEGORY
+    spark: SparkSession,
+    source: str,
+    output: str,
+    category: str = CATEGORY,
+    schema: str | None = None,
 ) -> dict[str, int]:
     """Save one category's records from a JSON Lines dump, unchanged, in place of earlier output.
 
-    Each line's schema is inferred as it is parsed, so the job is one pass and loses no key.
-    ``convert_dump`` reads with one schema for the whole dump.
+    Without a ``schema``, each line's own is inferred as it is parsed. With one, the category's
+    records that do not fit it go to ``OUTPUT.set_aside``. No saved record loses a key.
     """
     require_apart(spark, source, output)
     lines = lines_that_may_name(jsonl.read_lines(spark, source), category)
-    kept = filter_category(dump_records(lines), category)
-    counts = {"papers": jsonl.write_lines(kept, output, replace=True)}
+    kept, counts = filter_category(dump_records(lines), category), {}
+    if schema is not None:
+        checked = with_record(kept, jsonl.corpus_schema(spark, source, schema))
+        kept, counts = checked.where(F.isnotnull("record")), _set_misfits_aside(checked, output)
+    counts = {"papers": jsonl.write_lines(kept, output, replace=True), **counts}
     log.info("Filtered %s into %s: %s", source, output, counts)
     return counts
 
@@ -51,11 +60,16 @@ def convert_dump(
     category: str | None = None,
     schema: str | None = None,
 ) -> dict[str, int]:
-    """Save a dump's papers, or one category's, as Parquet of the given or an inferred schema."""
+    """Save a dump's papers, or one category's, as Parquet of the given or an inferred schema.
+
+    Nothing is coerced. Every line that does not fit goes unchanged to ``OUTPUT.set_aside``.
+    """
     require_apart(spark, source, output)
-    papers = jsonl.read_corpus(spark, source, schema)
+    columns = jsonl.corpus_schema(spark, source, schema)
+    papers = jsonl.read_corpus(spark, source, columns, strict=True)
     kept = papers if category is None else filter_category(papers, category)
     counts = {"papers": write_table(kept, output).count()}
+    counts |= _set_misfits_aside(with_record(jsonl.read_lines(spark, source), columns), output)
     log.info("Converted %s into %s: %s", source, output, counts)
     return counts
 
@@ -71,13 +85,24 @@ def chunk_dump(spark: SparkSession, source: str, output: str) -> dict[str, int]:
 def embed_chunk_files(
     spark: SparkSession, source: str, output: str, encoder: Encoder, batch_size: int = EMBED_BATCH
 ) -> dict[str, int]:
-    """Encode JSON Lines passages and save the embedded records in place of earlier output."""
+    """Encode JSON Lines passages and save the embedded records in place of earlier output.
+
+    Passages that the encoder fails on go to ``OUTPUT.failed``, as input for another run. If it
+    fails on all, the earlier output stays. The folder notes the encoder's name for a later load.
+    """
     require_apart(spark, source, output)
     rows, batches = RowCounts(), spark.sparkContext.accumulator(0)
-    chunks = rows.watch(jsonl.read_chunks(spark, source), "chunks")
-    lines = embed_chunks_as_lines(chunks, encoder, batch_size, batches)
-    saved = jsonl.write_lines(lines, output, replace=True)
-    counts = {**rows.result(), "batches": batches.value, "embeddings": saved}
+    chunks = jsonl.read_chunks(spark, source)
+    counted = rows.watch(rows.watch(chunks, "chunks"), "wanted", has_text("chunk"))
+    lines = embed_chunks_as_lines(counted, encoder, batch_size, batches)
+    with replacing(spark, output) as folder:
+        saved = jsonl.write_lines(lines, folder)
+        counts = {**rows.result(), "batches": batches.value, "embeddings": saved}
+        counts["failed"] = counts.pop("wanted") - saved
+        if counts["failed"] and not saved:
+            raise ModelUnavailable(f"{encoder.name} failed on all {counts['failed']} passages")
+        jsonl.name_encoder(spark, folder, encoder.name)
+    _save_failed_chunks(chunks, output, counts["failed"])
     log.info("Embedded %s into %s: %s", source, output, counts)
     return counts
 
@@ -119,6 +144,22 @@ def write_pending_chunks(
     return pending
 
 
+def _save_failed_chunks(chunks: DataFrame, output: str, count: int) -> None:
+    """Replace the list of failures. Only if there are any is the output searched for them."""
+    spark, path = chunks.sparkSession, f"{output.rstrip('/')}.failed"
+    if count:
+        done = jsonl.read_chunks(spark, output).select("chunk").distinct()
+        failed = lookup(prepare_chunks(chunks), done, "chunk", how="left_anti")
+        jsonl.write_jsonl(failed, path, replace=True)
+    elif exists(spark, path):
+        jsonl.write_jsonl(chunks.limit(0), path, replace=True)
+
+
+def _set_misfits_aside(checked: DataFrame, output: str) -> dict[str, int]:
+    misfits, path = checked.where(F.isnull("record")), f"{output.rstrip('/')}.set_aside"
+    return {"set_aside": jsonl.write_lines(misfits, path, replace=True)}
+
+
 def _repeat(rows: DataFrame, times: str, run: int = 10_000) -> DataFrame:
     """Each row ``times`` over. The copies of a very common row are made by many tasks."""
     count = F.col(times)

@@ -14,7 +14,7 @@ from passagemill.operators.points import first_dimension, passage_points, to_poi
 from passagemill.operators.upkeep import plan_reload
 from passagemill.plans.counting import RowCounts
 from passagemill.plans.instalments import instalments
-from passagemill.plans.scratch import materialize
+from passagemill.plans.scratch import materialize, working_table
 from passagemill.plans.sizing import spread
 from passagemill.sources import jsonl
 from passagemill.sources.collection import Collection, create_collection
@@ -31,20 +31,21 @@ def load_collection(
 
     A new collection takes its dimension from the first embedding. Bad records are saved under
     ``rejects``. Without that folder the load is strict: one of them stops it before any write.
+    The collection takes over the encoder's name that the files carry, or refuses another one.
     """
-    records = materialize(jsonl.read_embedded(spark, source))
-    known = Collection.exists(spark, path)
-    dim = Collection.open(spark, path).settings.dim if known else first_dimension(records)
-    checked = with_faults(records, dim)
-    bad = checked.where(F.isnotnull("reason")).select(*records.columns, "reason")
-    counts = {"points": 0, "rejected": 0}
-    if rejects is not None:
-        counts["rejected"] = jsonl.write_jsonl(bad, rejects, replace=True)
-    elif fault := bad.select("id", "reason").first():
-        raise ValueError(f"A record of paper {fault.id} cannot be loaded: {fault.reason}")
-    if dim is not None:
-        points = to_points(checked.where(F.isnull("reason")), ids="random")
-        counts["points"] = create_collection(spark, path, dim).add(points)
+    encoder, counts = jsonl.encoder_of(spark, source), {"points": 0, "rejected": 0}
+    with working_table(jsonl.read_embedded(spark, source)) as records:
+        known = Collection.exists(spark, path)
+        dim = Collection.open(spark, path).settings.dim if known else first_dimension(records)
+        checked = with_faults(records, dim)
+        bad = checked.where(F.isnotnull("reason")).select(*records.columns, "reason")
+        if rejects is not None:
+            counts["rejected"] = jsonl.write_jsonl(bad, rejects, replace=True)
+        elif fault := bad.select("id", "reason").first():
+            raise ValueError(f"A record of paper {fault.id} cannot be loaded: {fault.reason}")
+        if dim is not None:
+            points = to_points(checked.where(F.isnull("reason")), ids="random")
+            counts["points"] = create_collection(spark, path, dim, encoder).add(points)
     log.info("Loaded %s into %s: %s", source, path, counts)
     return counts
 
@@ -88,8 +89,8 @@ def index_corpus(
     chunks = materialize(rows.watch(chunk_papers(filtered), "chunks"))
     counts = rows.result()
     points = passage_points(chunks.distinct())
-    added = _encode_absent(collection, points, counts["chunks"], encoder, points_per_save)
-    counts.update(embedded=added, points=collection.size())
+    counts |= _encode_absent(collection, points, counts["chunks"], encoder, points_per_save)
+    counts["points"] = collection.size()
     log.info("Indexed papers into %s: %s", path, counts)
     return counts
 
@@ -100,17 +101,26 @@ def reembed_collection(
     """Encode the points that have text afresh into another collection, under the same ids."""
     collection = create_collection(points.sparkSession, path, encoder.dim, encoder.name)
     texts = points.where(has_text("payload.chunk")).drop("vector")
-    added = _encode_absent(collection, texts, points.count(), encoder, points_per_save)
-    log.info("Encoded %d points into %s with %s", added, path, encoder.name)
+    counts = _encode_absent(collection, texts, points.count(), encoder, points_per_save)
+    log.info("Encoded points into %s with %s: %s", path, encoder.name, counts)
     return collection
 
 
 def _encode_absent(
     collection: Collection, points: DataFrame, at_most: int, encoder: Encoder, points_per_save: int
-) -> int:
-    """Give vectors to the points that the collection lacks and add them, in instalments."""
+) -> dict[str, int]:
+    """Give vectors to the points that the collection lacks and add them, in instalments.
+
+    Those that the encoder fails on are noted in the collection's ``failed_points``.
+    """
+    counts = {"embedded": 0, "failed": 0}
     absent = points.join(collection.points(), "point_id", "anti")
-    return sum(
-        collection.add(embed_points(spread(part, for_model=True), encoder))
-        for part in instalments(absent, "point_id", points_per_save, at_most)
-    )
+    for part in instalments(absent, "point_id", points_per_save, at_most):
+        rows, encoded = RowCounts(), embed_points(spread(part, for_model=True), encoder)
+        encoded = rows.watch(encoded, "failed", F.isnull("vector"))
+        counts["embedded"] += collection.add(encoded.where(F.isnotnull("vector")))
+        counts["failed"] += rows.result()["failed"]
+    if counts["failed"]:
+        collection.note_failed(points.join(collection.points(), "point_id", "anti"))
+        log.warning("%s failed on %d points of %s", encoder.name, counts["failed"], collection.path)
+    return counts

@@ -19,7 +19,7 @@ from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import broadcast_if_small
 from passagemill.plans.skew import lookup
 from passagemill.sources.collection import Collection
-from passagemill.sources.jsonl import write_jsonl
+from passagemill.sources.jsonl import name_encoder, write_jsonl
 from passagemill.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -49,15 +49,20 @@ def replace_papers(
 ) -> int:
     """Make each given paper's points those of its record; returns the points added or deleted.
 
-    ``records`` has one row per id. Passages that are stored already are not encoded again.
+    ``records`` has one row per id. Passages that are stored already are not encoded again. A paper
+    keeps its old points if the encoder fails on any of its new ones, which the collection notes.
     """
     records = materialize(records)
     ids = broadcast_if_small(records.select("id"), records.count())
     stored = collection.points().select("point_id", "payload.id")
-    held = materialize(lookup(stored, ids, "id", how="left_semi").select("point_id"))
+    held = materialize(lookup(stored, ids, "id", how="left_semi"))
     wanted = passage_points(chunk_papers(filter_category(records, category)))
-    fresh = embed_points(wanted.join(held, "point_id", "anti"), encoder)
-    return collection.upsert(fresh, deleted=held.join(wanted, "point_id", "anti"))
+    fresh = materialize(embed_points(wanted.join(held, "point_id", "anti"), encoder))
+    failed, outdated = fresh.where(F.isnull("vector")), held.join(wanted, "point_id", "anti")
+    if not failed.isEmpty():
+        log.warning("%s failed on %d points", encoder.name, collection.note_failed(failed))
+        outdated = lookup(outdated, failed.select("payload.id").distinct(), "id", how="left_anti")
+    return collection.upsert(fresh.where(F.isnotnull("vector")), deleted=outdated)
 
 
 def compact_collection(points: DataFrame, target: Collection) -> DataFrame:
@@ -72,12 +77,15 @@ def compact_collection(points: DataFrame, target: Collection) -> DataFrame:
     return removed
 
 
-def export_collection(points: DataFrame, output: str, replace: bool = False) -> dict[str, int]:
+def export_collection(
+    points: DataFrame, output: str, replace: bool = False, encoder: str | None = None
+) -> dict[str, int]:
     """Write the points as embedded records in JSON Lines, less those that JSON cannot express."""
     rows = RowCounts()
     finite = flatten_points(rows.watch(points, "points")).where(is_finite("vector"))
     records = finite.select("point_id", *schemas.PAYLOAD_FIELDS, F.col("vector").alias("embedding"))
     written = write_jsonl(records, output, replace)
+    name_encoder(points.sparkSession, output, encoder)
     counts = {"written": written, "left_out": rows.result()["points"] - written}
     log.info("Exported points to %s: %s", output, counts)
     return counts

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import pairwise
 from typing import TYPE_CHECKING, Protocol
 
 import numpy as np
@@ -17,6 +20,9 @@ if TYPE_CHECKING:
     from onnxruntime import InferenceSession
     from tokenizers import Tokenizer
 
+# Room in a window for the special tokens, and for a word that is spelled anew after a cut.
+_SPARE_TOKENS = 8
+
 
 class Encoder(Protocol):
     """Turns texts into vectors. It is pickled and sent to each Python worker once.
@@ -46,11 +52,15 @@ class HashingEncoder:
 
 
 class ModelUnavailable(RuntimeError):
-    """A model could not be loaded. Unlike a failure on one text, this stops the job."""
+    """A model cannot be loaded or is broken. Unlike a failure on one text, this stops the job."""
 
 
 class SentenceTransformerEncoder:
-    """A pretrained model run by the ``sentence-transformers`` package, which executors need."""
+    """A pretrained model run by the ``sentence-transformers`` package, which executors need.
+
+    The package cuts a text at the model's window of tokens. A longer text is therefore encoded in
+    pieces that fit, and gets the direction of their mean, weighted by their tokens.
+    """
 
     def __init__(self, model: str = SENTENCE_MODEL, dim: int = DIMENSION):
         self.name = model
@@ -68,7 +78,21 @@ class SentenceTransformerEncoder:
                 self._model = SentenceTransformer(self.name)
             except Exception as error:
                 raise ModelUnavailable(f"Cannot load {self.name}: {error}") from error
-        return self._model.encode(list(texts), batch_size=len(texts), show_progress_bar=False)
+        owners, sizes, pieces = zip(*self._pieces(texts), strict=True)
+        vectors = self._model.encode(list(pieces), batch_size=len(texts), show_progress_bar=False)
+        totals = np.zeros((len(texts), vectors.shape[1]))
+        np.add.at(totals, list(owners), vectors * np.array(sizes)[:, None])
+        return unit_rows(totals)
+
+    def _pieces(self, texts: Sequence[str]) -> Iterator[tuple[int, int, str]]:
+        """Each text's position, with the token count and the text of each of its pieces."""
+        options = {"add_special_tokens": False, "return_offsets_mapping": True, "verbose": False}
+        offsets = self._model.tokenizer(list(texts), **options)["offset_mapping"]
+        window = self._model.max_seq_length - _SPARE_TOKENS
+        for position, (text, tokens) in enumerate(zip(texts, offsets, strict=True)):
+            cuts = [0, *(start for start, _ in tokens[window::window]), len(text)]
+            for number, (start, end) in enumerate(pairwise(cuts)):
+                yield position, max(1, min(window, len(tokens) - number * window)), text[start:end]
 
 
 class OnnxEncoder:
@@ -77,15 +101,24 @@ class OnnxEncoder:
     ``folder`` holds ``model.onnx`` and ``tokenizer.json``. It is a path that all executors see,
     or the name of a folder shipped with ``--archives`` or ``SparkContext.addFile``. A text longer
     than the model's ``window`` of tokens is pooled over as many windows as it needs.
+
+    The encoder is named by the content of the two files, wherever they lie.
     """
 
     def __init__(self, folder: str, dim: int = DIMENSION, window: int = 256):
-        self.name = os.path.basename(folder.rstrip("/"))
         self.dim = dim
         self.folder = folder
         self.window = window
         self._runtime = None
 
+    @cached_property
+    def name(self) -> str:
+        content = hashlib.sha256()
+        for part in ("model.onnx", "tokenizer.json"):
+            with open(self._file(part), "rb") as file:
+                content.update(hashlib.file_digest(file, "sha256").digest())
+        return f"onnx:{content.hexdigest()[:16]}"
+
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_runtime": None}
 
@@ -123,14 +156,16 @@ class OnnxEncoder:
             import onnxruntime
             import tokenizers
 
-            folder = self.folder if os.path.isdir(self.folder) else SparkFiles.get(self.folder)
-            tokenizer = tokenizers.Tokenizer.from_file(os.path.join(folder, "tokenizer.json"))
+            tokenizer = tokenizers.Tokenizer.from_file(self._file("tokenizer.json"))
             tokenizer.no_padding()
             tokenizer.enable_truncation(self.window)
             options = onnxruntime.SessionOptions()
             # Spark sets this variable to the number of cores that a task may use.
             options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", "1"))
-            model = os.path.join(folder, "model.onnx")
-            return tokenizer, onnxruntime.InferenceSession(model, options)
+            return tokenizer, onnxruntime.InferenceSession(self._file("model.onnx"), options)
         except Exception as error:
             raise ModelUnavailable(f"Cannot load {self.folder}: {error}") from error
+
+    def _file(self, name: str) -> str:
+        folder = self.folder if os.path.isdir(self.folder) else SparkFiles.get(self.folder)
+        return os.path.join(folder, name)

@@ -6,11 +6,13 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from passagemill.defaults import MIN_SENTENCES
-from passagemill.functions.binding import once
+from passagemill.functions.binding import let, once
 from passagemill.functions.json_values import (
     as_string,
+    fits_type,
     is_string,
     is_string_or_empty,
     json_type,
@@ -25,6 +27,9 @@ from passagemill.schemas import PAPER_FIELDS
 _TEXT_FIELDS = tuple(field for field in PAPER_FIELDS if field != "id")
 # JSON can spell such a code only as it stands or with escapes that start '\u00'.
 _PLAIN_CATEGORY = re.compile(r"[a-z]+[.-][A-Za-z.-]+")
+_NUMBER = r"-?[0-9][0-9.eE+-]*"
+# Variant types that a Parquet table spells differently or cannot hold, with their stand-ins.
+_TABLE_TYPES = {"OBJECT<>": "MAP<STRING, STRING>", "OBJECT<": "STRUCT<", "VOID": "STRING"}
 
 
 def lines_that_may_name(lines: DataFrame, category: str) -> DataFrame:
@@ -57,6 +62,33 @@ def well_typed_papers(lines: DataFrame) -> DataFrame:
     return papers.withColumns({"id": _as_text("id"), **fields}).drop("_members")
 
 
+def with_record(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the ``record`` of each line that is one JSON object and fits the schema, else null."""
+    value = F.col("_value")
+    fits = ~F.is_variant_null(value) & fits_type(value, schema)
+    typed = F.when(fits, value.try_cast(schema.toNullable()))
+    return with_json(lines, "line", "_value").withColumn("record", once(typed)).drop("_value")
+
+
+def infer_schema(lines: DataFrame) -> StructType:
+    """Every top-level key with the type that most of its values have, in the order of the keys.
+
+    A few faulty lines thus do not turn a column into text. Of keys that differ only in case, the
+    most common spelling is taken.
+    """
+    values = _objects(lines).select(F.explode("_members"))
+    kinds = values.groupBy("key", json_type("value")).agg(
+        F.count_if(~F.is_variant_null("value")).alias("n"),
+        F.schema_of_variant_agg("value").alias("type"),
+    )
+    usual = kinds.groupBy(F.lower("key")).agg(F.max(F.struct("n", "key", "type")).alias("usual"))
+    schema = StructType()
+    for key, spelled in sorted(usual.select("usual.key", "usual.type").collect()):
+        spelled = re.sub(r"OBJECT<>?|\bVOID\b(?!:)", lambda name: _TABLE_TYPES[name[0]], spelled)
+        schema.add(key, DataType.fromDDL(spelled))
+    return schema
+
+
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Add what chunking makes of each line: ``outcome``, ``n_sentences`` and ``n_chunks``."""
     fault = (
@@ -113,4 +145,12 @@ def _as_text(field: str) -> Column:
     value = _member(field)
     compact = F.expr(f"from_json(line, '{field} string').{field}")
     decoded = F.when(is_string(value), value.cast("string"))
-    return decoded.when(value.isNotNull() & ~F.is_variant_null(value), compact)
+    # Reading gives very large and very small numbers an exponent, so those are taken as written.
+    spellings = F.regexp_extract_all("line", F.lit(rf'"{field}"\s*:\s*({_NUMBER})'), 1)
+    equal = F.filter(spellings, lambda text: text.try_cast("double") == value.try_cast("double"))
+
+    def plain(text: Column) -> Column:
+        respelled = (json_type(value) == "number") & text.rlike("E|Infinity")
+        return F.coalesce(F.when(respelled, F.try_element_at(equal, F.lit(-1))), text)
+
+    return decoded.when(value.isNotNull() & ~F.is_variant_null(value), let(compact, plain))

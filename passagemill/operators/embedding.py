@@ -21,6 +21,8 @@ from passagemill.schemas import PAYLOAD_FIELDS
 
 log = logging.getLogger(__name__)
 
+_PLAIN_TEXT = "A working encoder can encode this sentence."
+
 
 def embedding_udf(
     spark: SparkSession,
@@ -32,6 +34,9 @@ def embedding_udf(
 
     Only the text crosses to Python, and each worker loads the encoder once. A text that repeats
     within an Arrow batch, as a notice shared by many papers does, is encoded once.
+
+    Every failure is logged. An encoder that fails on a whole batch and then on a plain sentence is
+    broken, and stops the job before it can commit anything.
     """
     shared_encoder = share(spark, encoder)
 
@@ -105,8 +110,8 @@ def embed_chunks_as_lines(
 
 
 def embed_points(points: DataFrame, encoder: Encoder) -> DataFrame:
-    """The points with the ``vector`` of their payload's text, less those that failed."""
-    return with_embedding(points, "payload.chunk", encoder, "vector").where(F.isnotnull("vector"))
+    """The points with the ``vector`` of their payload's text, which is null where that failed."""
+    return with_embedding(points, "payload.chunk", encoder, "vector")
 
 
 def valid_questions(questions: DataFrame) -> DataFrame:
@@ -143,13 +148,16 @@ def _encode_distinct(
     for start in range(0, len(texts), batch_size):
         batch = slice(start, start + batch_size)
         vectors[batch] = _encode_or_skip(encoder, texts[batch])
+        all_failed = np.isnan(vectors[batch, 0]).all()
+        if all_failed and np.isnan(_encode_or_skip(encoder, [_PLAIN_TEXT])).any():
+            raise ModelUnavailable(f"{encoder.name} fails on every text, even a plain one")
     return vectors, np.asarray(distinct.indices)
 
 
 def _encode_or_skip(encoder: Encoder, texts: Sequence[str]) -> np.ndarray:
-    """Encode a batch. If it fails, encode each text alone and give NaN to those that fail."""
+    """Encode a batch. If it fails, encode each text alone. A text without a vector gets NaN."""
     try:
-        vectors = np.asarray(encoder.encode(texts))
+        vectors = np.array(encoder.encode(texts), np.float32)
     except (ModelUnavailable, MemoryError):
         raise
     except Exception as error:
@@ -159,4 +167,7 @@ def _encode_or_skip(encoder: Encoder, texts: Sequence[str]) -> np.ndarray:
         return np.full((1, encoder.dim), np.nan)
     if vectors.shape != (len(texts), encoder.dim):
         raise ValueError(f"{encoder.name} gave shape {vectors.shape}, not dimension {encoder.dim}")
+    for row in np.flatnonzero(~np.isfinite(vectors).all(axis=1)):
+        log.warning("%s gave a non-finite vector for the text %.60r", encoder.name, texts[row])
+        vectors[row] = np.nan
     return vectors

@@ -18,6 +18,13 @@ def filter_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump_records(jsonl.read_lines(spark, output)).drop("line")
 
 
+def convert_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump's lines that fit the usual schema of a record, read back from a typed table."""
+    output = scratch_path(spark, "papers")
+    ingest.convert_dump(spark, _dump_files(spark, tables_dir), output, schema=schemas.DUMP_RECORD)
+    return spark.read.parquet(output).withColumnRenamed("journal-ref", "journal_ref")
+
+
 def chunk_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The passages of every well-formed paper in the dump's files, read back as saved."""
     output = scratch_path(spark, "chunks")

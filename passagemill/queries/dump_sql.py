@@ -28,6 +28,32 @@ from (
 )
 where {IN_CATEGORY}"""
 
+_TEXT_KEYS = (*_FIELDS, "submitter", "comments", "journal-ref")
+
+
+def _is(value: str, key: str, kind: str) -> str:
+    return f"coalesce(json_type({value}, '/{key}'), 'NULL') in ('NULL', {kind})"
+
+
+TYPED_RECORDS = f"""
+select {", ".join(f"record ->> '/{key}' as {key.replace('-', '_')}" for key in _TEXT_KEYS)},
+    list_transform(
+        listed,
+        lambda v: {{version: (v ->> 'version'), size_kb: try_cast(v ->> 'size_kb' as bigint)}}
+    ) as versions
+from (
+    select record,
+        if(json_type(record, 'versions') = 'ARRAY', json_extract(record, '$.versions[*]'), null)
+            as listed
+    {_OBJECTS}
+)
+where {" and ".join(_is("record", key, "'VARCHAR'") for key in _TEXT_KEYS)}
+    and {_is("record", "versions", "'ARRAY'")}
+    and len(list_filter(coalesce(listed, []), lambda v: not (
+        json_type(v) in ('NULL', 'OBJECT') and {_is("v", "version", "'VARCHAR'")}
+        and {_is("v", "size_kb", "'BIGINT', 'UBIGINT'")}
+    ))) = 0"""
+
 DUMP_CHUNKS = paper_chunks(WELL_TYPED_PAPERS)
 
 DUMP_KEY_PROFILE = f"""

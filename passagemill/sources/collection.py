@@ -15,6 +15,7 @@ from passagemill.sources.keyed_table import KeyedTable
 
 # write_id and sent_at name the write that last set a point, so that a late older one loses.
 _STORED_POINT = f"{schemas.POINT}, chunk_idx int, write_id bigint, sent_at timestamp, shard int"
+_FAILED_POINT = f"point_id string, payload struct<{schemas.CHUNK}>"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,7 @@ class Collection:
         self.path = path
         self.settings = settings
         self.table = KeyedTable(spark, f"{path}/points", _STORED_POINT, ["point_id"], ["shard"])
+        self._failed = KeyedTable(spark, f"{path}/failed_points", _FAILED_POINT, ["point_id"])
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -80,6 +82,14 @@ class Collection:
         """Make the collection an exact copy of ``points``, faulty vectors included."""
         return self.table.overwrite(self._sharded(points))
 
+    def note_failed(self, points: DataFrame) -> int:
+        """Keep the ids and payloads of points that the encoder failed on; returns their number."""
+        return self._failed.merge(points)
+
+    def failed_points(self) -> DataFrame:
+        """The points that the encoder failed on and that have not been stored since."""
+        return self._failed.read().join(self.points(), "point_id", "anti")
+
     def _checked(self, points: DataFrame) -> DataFrame:
         dim = self.settings.dim
         fault = F.format_string(f"The vector of point %s does not have {dim} values", "point_id")

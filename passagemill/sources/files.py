@@ -6,8 +6,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Data files, markers, checksums and partition folders, as Spark's writers name them.
 _WRITER_OUTPUT = re.compile(r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|\w+=.*")
@@ -27,17 +28,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The zero-byte data files that a path or pattern covers. Spark's readers pass over them."""
+def covered_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that a path or pattern names or, if it names files, the folders of those."""
     system, location = _locate(spark, pattern)
     matches = system.globStatus(location) or []
-    found = (
-        status
-        for match in matches
-        for status in (system.listStatus(match.getPath()) if match.isDirectory() else [match])
-    )
-    paths = (status.getPath() for status in found if status.getLen() == 0 and status.isFile())
-    return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
+    if len(matches) and matches[0].isFile():
+        matches = system.globStatus(location.getParent())
+    return [match.getPath().toString() for match in matches]
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file behind the rows, from the listing that Spark already holds."""
+    spark = rows.sparkSession
+    # DataFrame.inputFiles would fetch the names from the JVM one by one.
+    listing = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    paths = pa.array(listing.replace(":///", ":/").splitlines(), pa.string())
+    return spark.createDataFrame(pa.table({"file_path": paths}))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

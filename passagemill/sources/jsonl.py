@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 from passagemill import schemas
 from passagemill.functions.json_values import encode_record, encode_record_with, encode_vector
-from passagemill.operators.dump import dump_records, well_typed_papers
+from passagemill.operators.dump import dump_records, infer_schema, well_typed_papers, with_record
 from passagemill.plans.counting import RowCounts
-from passagemill.sources.files import replacing
+from passagemill.sources import files
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,16 +18,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def corpus_schema(spark: SparkSession, path: str, given: str | StructType | None) -> StructType:
+    """The ``given`` schema, or one inferred from the dump, which costs a pass of its own."""
+    if given is None:
+        return infer_schema(read_lines(spark, path))
+    return StructType.fromDDL(given) if isinstance(given, str) else given
+
+
 def read_corpus(
-    spark: SparkSession, path: str, schema: str | StructType | None = None
+    spark: SparkSession, path: str, schema: str | StructType | None = None, strict: bool = False
 ) -> DataFrame:
     """A dump's JSON objects as a table of the given schema, or of an inferred one with every key.
 
-    Inference costs a pass of its own. A value that does not suit its column becomes null.
+    A value that does not suit its column becomes null. If ``strict``, its line is left out.
     """
-    schema = schema or spark.read.json(path, mode="DROPMALFORMED").schema
-    objects = dump_records(read_lines(spark, path))
-    return objects.select(F.inline(F.array(F.from_json("line", schema))))
+    schema, lines = corpus_schema(spark, path, schema), read_lines(spark, path)
+    if strict:
+        return with_record(lines, schema).where(F.isnotnull("record")).select("record.*")
+    return dump_records(lines).select(F.inline(F.array(F.from_json("line", schema))))
 
 
 def read_papers_lenient(spark: SparkSession, path: str) -> DataFrame:
@@ -51,6 +59,21 @@ def read_embedded(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("line_no", F.coalesce("line_no", F.monotonically_increasing_id()))
 
 
+def name_encoder(spark: SparkSession, folder: str, encoder: str | None) -> None:
+    """Note in a new folder of embedded records which encoder made them, if that is known."""
+    if encoder:
+        files.write_small_text(spark, f"{folder}/_encoder", encoder)
+
+
+def encoder_of(spark: SparkSession, path: str) -> str | None:
+    """The encoder noted for the records that a path or pattern covers. Two are an error."""
+    notes = (f"{folder}/_encoder" for folder in files.covered_folders(spark, path))
+    names = {files.read_small_text(spark, note) for note in notes if files.exists(spark, note)}
+    if len(names) > 1:
+        raise ValueError(f"{path} mixes the vectors of {' and '.join(sorted(names))}")
+    return min(names, default=None)
+
+
 def encode_records(rows: DataFrame) -> DataFrame:
     """Each row as one ``line`` of JSON, with nulls written out."""
     if rows.dtypes[-1] == ("embedding", "array<float>"):
@@ -67,7 +90,7 @@ def write_lines(lines: DataFrame, path: str, replace: bool = False) -> int:
     folder is the output of an earlier write.
     """
     counts = RowCounts()
-    with replacing(lines.sparkSession, path) if replace else nullcontext(path) as folder:
+    with files.replacing(lines.sparkSession, path) if replace else nullcontext(path) as folder:
         counts.watch(lines.select("line"), "lines").write.text(folder)
     return counts.result()["lines"]
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill import schemas
-from passagemill.sources.files import empty_files
+from passagemill.defaults import ARMS
+from passagemill.plans.skew import lookup, with_row_number
+from passagemill.sources.files import listed_files
 from passagemill.sources.jsonl import read_jsonl, write_jsonl
 
 
@@ -35,13 +37,33 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return read_jsonl(spark, path, schemas.RESULT)
 
 
+def read_report_folders(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row for each result in the folders of ``write_report``, given as paths or patterns.
+
+    A folder's path is its ``report_id``, and its newest file gives ``saved_at``. Each arm's column
+    holds its evaluation, and ``position`` counts a report's questions from 1.
+    """
+    results = spark.read.json(list(paths), schemas.RESULT, mode="FAILFAST").select(
+        F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("report_id"),
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        "question_id",
+        "question",
+        *(F.col(f"{arm}.evaluation").alias(arm) for arm in ARMS),
+    )
+    results = with_row_number(results, "report_id", ["question_id"], "position")
+    times = results.groupBy("report_id").agg(F.max("saved_at").alias("saved_at"))
+    return lookup(results.drop("saved_at", "question_id"), times, "report_id")
+
+
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Reports saved as one multi-line JSON array per file. A file's path is its ``report_id``."""
-    filled = spark.read.text(path, wholetext=True).select(
+    texts = spark.read.text(path, wholetext=True)
+    filled = texts.select(
         F.col("_metadata.file_path").alias("report_id"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("body"),
     )
-    empty = [(name, "") for name in empty_files(spark, path)]
-    unseen = spark.createDataFrame(empty, "report_id string, body string")
-    return filled.unionByName(unseen, allowMissingColumns=True)
+    # A zero-byte file gives no row, so it is found among the files that Spark has listed.
+    unseen = listed_files(texts).join(filled, F.col("file_path") == F.col("report_id"), "anti")
+    empty = unseen.select(F.col("file_path").alias("report_id"), F.lit("").alias("body"))
+    return filled.unionByName(empty, allowMissingColumns=True)

@@ -122,6 +122,30 @@ def test_encoding_resumes_after_a_stop_without_repeating_saved_work(spark, tmp_p
     assert rows_of(collection.points().select(kept)) == rows_of(points.select(kept))
 
 
+def test_points_that_the_encoder_fails_on_are_noted_until_they_are_stored(spark, tmp_path, path):
+    points, fussy = points_of(spark, fine=[], poison=[]), FussyEncoder(CallLog(tmp_path / "calls"))
+    for _ in range(2):
+        collection = loading.reembed_collection(points, path, fussy)
+        assert column(collection.points(), "point_id") == ["fine"]
+        assert column(collection.failed_points(), "point_id") == ["poison"]
+    assert loading.reembed_collection(points, path, HashingEncoder(8)).failed_points().count() == 0
+
+
+def test_a_paper_keeps_its_points_while_its_revision_cannot_be_encoded(spark, tmp_path, path):
+    def revision(*words):
+        abstracts = (f"This sentence is about {word}. " * 2 for word in words)
+        rows = [(str(n), "", text, "", "cs.AI", "") for n, text in enumerate(abstracts)]
+        return spark.createDataFrame(rows, schemas.PAPER)
+
+    encoder = FussyEncoder(CallLog(tmp_path / "calls"))
+    collection = create_collection(spark, path, encoder.dim, encoder.name)
+    maintenance.replace_papers(collection, revision("old", "old"), encoder)
+    maintenance.replace_papers(collection, revision("poison", "new"), encoder)
+    stored = collection.points().selectExpr("payload.id", "right(payload.chunk, 4)")
+    assert rows_of(stored) == [("0", "old."), ("1", "new.")]
+    assert column(collection.failed_points(), "payload.id") == ["0"]
+
+
 def test_repeated_and_late_older_writes_change_nothing(spark, path):
     collection = loading.copy_points(points_of(spark, a=[1.0], b=[1.0]), path, dim=1)
     writes = writes_of(spark, (1, "a", [2.0], 5), (2, "c", [3.0], 5), (3, "b", [], 5))

@@ -2,6 +2,8 @@
 
 import hashlib
 import json
+import re
+import shutil
 import sys
 from types import SimpleNamespace
 
@@ -13,10 +15,13 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from passagemill import schemas
 from passagemill.jobs import configured
 from passagemill.jobs.ingest import embed_chunk_files
+from passagemill.jobs.loading import load_collection
+from passagemill.jobs.retriever import Retriever
 from passagemill.models.encoders import HashingEncoder, OnnxEncoder, SentenceTransformerEncoder
-from passagemill.operators.embedding import embed_chunks
+from passagemill.operators.embedding import _encode_or_skip, embed_chunks
 from passagemill.queries.embedding import embed_chunks_neural
-from passagemill.sources.jsonl import read_embedded
+from passagemill.sources.collection import Collection
+from passagemill.sources.jsonl import read_chunks, read_embedded
 from tests.comparison import column, rows_of
 from tests.fakes import CallLog, FussyEncoder
 
@@ -76,11 +81,40 @@ def test_a_failing_text_is_skipped_and_the_rest_of_its_batch_is_kept(spark, tmp_
 
     counts = embed_chunk_files(spark, source, output, FussyEncoder(log))
 
-    assert counts == {"chunks": 130, "batches": 3, "embeddings": 129}
+    assert counts == {"chunks": 130, "batches": 3, "embeddings": 129, "failed": 1}
+    assert column(read_chunks(spark, f"{output}.failed"), "chunk") == ["poison"]
     assert set(texts) - set(column(read_embedded(spark, output), "chunk")) == {"text 70"}
     assert max(len(call["texts"]) for call in log.calls()) == 64
 
 
+@pytest.mark.parametrize("fault", [lambda _: 1 / 0, lambda texts: np.full((len(texts), 2), np.inf)])
+def test_a_broken_encoder_leaves_the_earlier_output_in_place(spark, tmp_path, fault):
+    source, output = write_chunks(tmp_path, '{"chunk": "fine"}'), str(tmp_path / "embedded")
+    embed_chunk_files(spark, source, output, HashingEncoder())
+    with pytest.raises(PythonException, match="fails on every text"):
+        embed_chunk_files(spark, source, output, SimpleNamespace(name="x", dim=2, encode=fault))
+    assert column(read_embedded(spark, output), "chunk") == ["fine"]
+
+
+def test_a_vector_that_is_not_finite_is_logged_and_counts_as_a_failure(caplog):
+    encoder = SimpleNamespace(name="x", dim=2, encode=lambda _: [[1, 2], [1, np.inf]])
+    assert np.isnan(_encode_or_skip(encoder, ["good", "bad"])).tolist() == [[0, 0], [1, 1]]
+    assert "'bad'" in caplog.text and "'good'" not in caplog.text
+
+
+def test_the_encoders_name_travels_from_embedding_to_the_collection(spark, tmp_path):
+    source, path = write_chunks(tmp_path, '{"chunk": "fine"}'), str(tmp_path / "collection")
+    first, other = HashingEncoder(), HashingEncoder()
+    other.name = "another"
+    embed_chunk_files(spark, source, f"{tmp_path}/first", first)
+    embed_chunk_files(spark, source, f"{tmp_path}/other", other)
+    load_collection(spark, f"{tmp_path}/first", path)
+    with pytest.raises(ValueError, match="not another"):
+        Retriever(Collection.open(spark, path), other)
+    with pytest.raises(ValueError, match="not another"):
+        load_collection(spark, f"{tmp_path}/other/part-*", path)
+
+
 def test_a_repeated_text_is_encoded_once_and_keeps_all_its_rows(spark, tmp_path):
     lines = [json.dumps({"chunk": text}) for text in ["notice", "own words", "notice "] * 50]
     log, output = CallLog(tmp_path / "calls"), str(tmp_path / "embedded")
@@ -114,12 +148,19 @@ def test_the_onnx_encoder_pools_whole_texts_without_their_padding(onnx_folder):
     assert np.allclose(vectors, [[0, 0, 0, 1], [0, 0.6, 0.8, 0], [0, 0, 0, 0]])
 
 
+def test_an_onnx_model_is_named_by_its_content(onnx_folder, tmp_path):
+    copy = shutil.copytree(onnx_folder, tmp_path / "elsewhere" / "one-hot")
+    assert OnnxEncoder(str(copy)).name == OnnxEncoder(onnx_folder).name
+    (copy / "model.onnx").write_bytes(b"other weights")
+    assert OnnxEncoder(str(copy)).name != OnnxEncoder(onnx_folder).name
+
+
 def test_the_configured_pretrained_model_encodes_all_texts(spark, odd_dir, onnx_folder, configure):
     configure({configured.ENCODER: f"onnx:{onnx_folder}", configured.ENCODER_DIMENSION: 4})
     encoded = embed_chunks_neural(spark, odd_dir)
     assert rows_of(encoded.select("kind", "encoder").distinct()) == [
-        ("passage", "one-hot"),
-        ("question", "one-hot"),
+        ("passage", OnnxEncoder(onnx_folder).name),
+        ("question", OnnxEncoder(onnx_folder).name),
     ]
     texts, vectors = zip(*rows_of(encoded.select("text", "embedding")), strict=True)
     assert np.allclose(vectors, OnnxEncoder(onnx_folder, dim=4).encode(texts))
@@ -135,15 +176,34 @@ def test_without_any_model_the_rows_name_the_stand_in(spark, odd_dir, monkeypatc
     assert set(column(embed_chunks_neural(spark, odd_dir), "encoder")) == {HashingEncoder().name}
 
 
-def test_a_sentence_transformer_is_loaded_once_and_never_pickled(monkeypatch):
-    loaded = []
+@pytest.fixture
+def loaded(monkeypatch):
+    """The names loaded from a made-up package, whose model counts the first twelve words."""
+    names = []
+
+    def tokenizer(texts, **_):
+        return {"offset_mapping": [[m.span() for m in re.finditer(r"\S+", one)] for one in texts]}
+
+    def encode(texts, **_):
+        return HashingEncoder().encode([" ".join(text.split()[:12]) for text in texts])
 
     def load(name):
-        loaded.append(name)
-        return SimpleNamespace(encode=lambda texts, **_: np.ones((len(texts), 384)))
+        names.append(name)
+        return SimpleNamespace(tokenizer=tokenizer, encode=encode, max_seq_length=12)
 
     package = SimpleNamespace(SentenceTransformer=load)
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    return names
+
+
+@pytest.mark.usefixtures("loaded")
+def test_a_sentence_transformer_sees_every_word_of_a_long_text():
+    texts = [" ".join(f"word{n}" for n in range(30)), "short", ""]
+    vectors = SentenceTransformerEncoder().encode(texts)
+    assert np.array_equal(vectors > 0, HashingEncoder().encode(texts) > 0)
+
+
+def test_a_sentence_transformer_is_loaded_once_and_never_pickled(loaded):
     encoder = SentenceTransformerEncoder()
     assert [encoder.encode(["a", "b"]).shape for _ in range(2)] == [(2, 384)] * 2
     assert loaded == [encoder.name]

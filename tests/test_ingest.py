@@ -75,6 +75,48 @@ def test_other_values_appear_as_compact_json_in_their_own_key_order(spark):
     assert rows_of(found) == [("2.0", '{"z":["é",null],"a":true}', None)]
 
 
+def test_numeric_ids_keep_their_plain_spelling(spark):
+    numbers = ["12345678.5", "0.00012", "1e400", "-2.5E-9", "704.001", "12345678901234567890"]
+    lines = lines_of(spark, *(f'{{"x": {{"id": 1e30}}, "id" : {number}}}' for number in numbers))
+    assert column(dump_records(lines), "id") == column(well_typed_papers(lines), "id") == numbers
+
+
+def test_converting_coerces_nothing_and_sets_other_lines_aside(spark, tmp_path):
+    def sized(number):
+        return f'{{"versions": [{{"size_kb": {number}}}]}}'
+
+    fitting = ['{"id": 1, "id": "a", "ID": 2, "versions": [null, {"x": 1}]}', sized(-(2**63)), "{}"]
+    others = ["", " ", "null", "[]", "{} x", paper(id=7), paper(title=False), paper(versions={})]
+    others += [paper(versions=[1]), *map(sized, ["1.0", "1e2", 2**63, '"1"'])]
+    (tmp_path / "dump").write_text("\n".join(fitting + others))
+    source, output = str(tmp_path / "dump"), str(tmp_path / "table")
+
+    counts = ingest.convert_dump(spark, source, output, schema=schemas.DUMP_RECORD)
+
+    assert counts == {"papers": 3, "set_aside": len(others)}
+    assert column(read_lines(spark, f"{output}.set_aside"), "line") == others
+    saved = spark.read.parquet(output).select("id", "versions").collect()
+    assert saved == [("a", [None, (None, None)]), (None, [(None, -(2**63))]), (None, None)]
+
+
+def test_an_inferred_column_has_the_type_of_most_of_its_values(spark, tmp_path):
+    lines = [paper(tags=[{"a b": 1}], none=None, bare={})] * 2 + [paper(tags="x", Id=1)]
+    (tmp_path / "dump").write_text("\n".join(lines))
+    counts = ingest.convert_dump(spark, str(tmp_path / "dump"), str(tmp_path / "table"))
+    assert counts == {"papers": 2, "set_aside": 1}
+    assert column(spark.read.parquet(str(tmp_path / "table")), "tags") == [[{"a b": 1}]] * 2
+
+
+def test_filtering_with_a_schema_keeps_whole_the_records_that_fit_it(spark, tmp_path):
+    lines = [paper(extra=1), paper(id=2), paper(id=3, categories="math")]
+    (tmp_path / "dump").write_text("\n".join(lines))
+    source, output = str(tmp_path / "dump"), str(tmp_path / "filtered")
+    counts = ingest.filter_dump(spark, source, output, schema="id string")
+    assert counts == {"papers": 1, "set_aside": 1}
+    assert column(read_lines(spark, output), "line") == lines[:1]
+    assert column(read_lines(spark, f"{output}.set_aside"), "line") == lines[1:2]
+
+
 def test_filtering_saves_records_unchanged_and_replaces_its_earlier_output(spark, dump, tmp_path):
     output = str(tmp_path / "filtered")
     ingest.filter_dump(spark, dump, output, "math")
