@@ -40,8 +40,8 @@ class Models:
         return generate_answers(prompts, self.answerer, *options)
 
     def assess(self, answers: DataFrame) -> DataFrame:
-        """``judge_answers`` with these settings."""
-        return judge_answers(answers, self.judge, self.pacing)
+        """``judge_answers`` with these settings. The bulky context is not handed on."""
+        return judge_answers(answers, self.judge, self.pacing).drop("context")
 
 
 def save_answers(prompts: DataFrame, models: Models, path: str) -> DataFrame:
@@ -57,7 +57,7 @@ def save_answers(prompts: DataFrame, models: Models, path: str) -> DataFrame:
 def save_verdicts(answers: DataFrame, models: Models, path: str) -> DataFrame:
     """Have each distinct row's ``answer`` judged against its ``question`` and ``context``.
 
-    Returns the saved rows with ``evaluation`` and the judge's ``error``.
+    Returns the saved rows with ``evaluation`` and the judge's ``error`` in place of the context.
     """
     keyed = _keyed(answers.drop("error"), models.judge.name)
     pacing = models.pacing or Pacing.default_for(models.judge)

@@ -18,17 +18,21 @@ from passagemill.operators.hits import build_context, with_context, with_referen
 from passagemill.operators.inference import expand_arms, with_prompt
 from passagemill.operators.results import (
     assemble_results,
+    compare_reports,
+    list_results,
     mean_scores,
     owed_calls,
     parse_reports,
     summarize_reports,
 )
 from passagemill.operators.scores import latest_answers
+from passagemill.plans.counting import fingerprint
 from passagemill.plans.scratch import materialize, scratch_path
+from passagemill.plans.sizing import spread
 from passagemill.sources import files
 from passagemill.sources.collection import create_collection
-from passagemill.sources.jsonl import write_jsonl
-from passagemill.sources.reports import load_questions, write_report
+from passagemill.sources.jsonl import read_lines, write_jsonl
+from passagemill.sources.reports import load_questions, read_report, write_report
 from passagemill.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -52,7 +56,7 @@ def ask(
     found = retriever.retrieve(valid_questions(load_questions(spark, questions)))
     contexts = with_references(with_context(found, max_chars))
     shown = contexts.select("question_id", "question", "context", "citations")
-    results = _answer_and_judge(shown, models, scratch_path(spark, "ask"))
+    results = _answer_and_judge(materialize(shown), models, scratch_path(spark, "ask"))
     bare, grounded = (verdict_scores(f"{arm}.evaluation") for arm in ARMS)
     comparison = let(grounded, lambda scores: compare_verdicts(bare, scores))
     return results.withColumn("comparison", comparison)
@@ -76,7 +80,12 @@ def evaluate_batch(
     found = retriever.retrieve(asked, fields=["chunk"])
     contexts = with_context(found, max_chars).select("question_id", "question", "context")
     calls_dir = calls_dir or f"{report_path.rstrip('/')}.calls"
-    return write_report(_answer_and_judge(contexts, models, calls_dir), report_path)
+    return write_report(_answer_and_judge(materialize(contexts), models, calls_dir), report_path)
+
+
+def compare_runs(spark: SparkSession, earlier_report: str, later_report: str) -> DataFrame:
+    """``compare_reports`` for two saved report folders. It searches nothing and calls no model."""
+    return compare_reports(read_report(spark, earlier_report), read_report(spark, later_report))
 
 
 def evaluate_corpus(
@@ -90,24 +99,29 @@ def evaluate_corpus(
 ) -> DataFrame:
     """Index papers and evaluate questions on them; returns each question's hits and Overalls.
 
-    ``run_dir`` receives ``collection``, ``report`` and ``mean_scores``. It stands for one run:
-    starting again with the same folder skips the stages that have finished.
+    ``run_dir`` receives ``collection``, ``report`` and ``mean_scores``. Starting again with the
+    same folder skips the stages that have finished on the same input. Changed questions are
+    searched anew. Changed papers are refused, as the collection would keep the old ones too.
     """
     collection = create_collection(spark, f"{run_dir}/collection", encoder.dim, encoder.name)
     retriever = Retriever(collection, encoder)
+    asked = load_questions(spark, questions).select("question_id", "question").fillna("")
+    records = read_lines(spark, papers) if isinstance(papers, str) else papers
+    _require_same_corpus(spark, run_dir, f"{category} {fingerprint(records)}")
+    contexts = f"contexts-{fingerprint(asked)}"
 
     def index_papers() -> None:
         index_corpus(spark, papers, collection.path, encoder, category)
 
     def find_contexts() -> None:
-        asked = load_questions(spark, questions).select("question_id", "question").fillna("")
         found = retriever.retrieve(asked, fields=["chunk"], ties=["chunk", "point_id"])
         facts = {"n_hits": F.size("passages"), "top_score": F.array_max("passages.score")}
-        write_table(with_context(found.withColumns(facts)).drop("passages"), f"{run_dir}/contexts")
+        shown = with_context(found.withColumns(facts)).drop("passages")
+        write_table(shown, f"{run_dir}/{contexts}")
 
     _run_once(spark, run_dir, "index", index_papers)
-    _run_once(spark, run_dir, "contexts", find_contexts)
-    results = _answer_and_judge(spark.read.parquet(f"{run_dir}/contexts"), models, run_dir)
+    _run_once(spark, run_dir, contexts, find_contexts)
+    results = _answer_and_judge(spark.read.parquet(f"{run_dir}/{contexts}"), models, run_dir)
     report = write_report(results, f"{run_dir}/report")
     write_table(mean_scores(report), f"{run_dir}/mean_scores")
     overalls = (overall_score(f"{arm}.evaluation").alias(f"{arm}_overall") for arm in ARMS)
@@ -140,13 +154,24 @@ def summarize_report_files(report_files: DataFrame, unreadable_path: str) -> Dat
     unreadable = reports.where(F.isnull("results")).drop("results")
     if count := write_jsonl(unreadable, unreadable_path, replace=True):
         log.warning("%d unreadable reports are listed in %s", count, unreadable_path)
-    return summarize_reports(reports)
+    return summarize_reports(list_results(reports))
 
 
 def _answer_and_judge(contexts: DataFrame, models: Models, calls_dir: str) -> DataFrame:
-    answers = save_answers(expand_arms(contexts, models.template), models, f"{calls_dir}/answers")
-    verdicts = save_verdicts(answers, models, f"{calls_dir}/verdicts")
-    return assemble_results(verdicts, *contexts.columns)
+    """``contexts`` is stored already. The saved calls and their grouping carry no copy of it."""
+    prompts = expand_arms(contexts, models.template).select("question_id", "arm", "prompt")
+    answers = save_answers(prompts, models, f"{calls_dir}/answers")
+    asked = answers.join(contexts.select("question_id", "question", "context"), "question_id")
+    verdicts = save_verdicts(spread(asked, for_model=True), models, f"{calls_dir}/verdicts")
+    return contexts.join(assemble_results(verdicts, "question_id"), "question_id")
+
+
+def _require_same_corpus(spark: SparkSession, run_dir: str, corpus: str) -> None:
+    path = f"{run_dir}/_corpus"
+    if not files.exists(spark, path):
+        files.write_small_text(spark, path, corpus)
+    elif files.read_small_text(spark, path) != corpus:
+        raise ValueError(f"{run_dir} was started on other papers or another category")
 
 
 def _run_once(spark: SparkSession, run_dir: str, stage: str, run: Callable[[], object]) -> None:

@@ -27,7 +27,7 @@ from passagemill.functions.text import or_empty
 from passagemill.models.chat import ChatModel, Judge
 from passagemill.models.templates import ANSWER_TEMPLATE
 from passagemill.operators.hits import build_context
-from passagemill.plans.sizing import share
+from passagemill.plans.sizing import core_count, share
 from passagemill.plans.skew import lookup
 
 _CALLS_PER_QUESTION = 2 * len(ARMS)
@@ -42,8 +42,9 @@ class Pacing:
     """How hard a model may be driven.
 
     At most ``concurrency`` callers each make one call at a time and wait ``pause`` seconds after
-    it; None uses the whole cluster. Up to ``callers_per_task`` of them are threads of one task.
-    Jobs save their progress every ``calls_per_save`` calls, or once.
+    it; None uses the whole cluster. Each has its own task while there are cores for that, and
+    beyond, up to ``callers_per_task`` are threads of one. Jobs save their progress every
+    ``calls_per_save`` calls, or once.
     """
 
     concurrency: int | None = None
@@ -66,8 +67,8 @@ class Pacing:
     def per_question(
         seconds: float = HOSTED_PAUSE_PER_QUESTION, concurrency: int = HOSTED_CONCURRENCY
     ) -> Pacing:
-        """Pause ``seconds`` for each question, shared among its two answers and two verdicts."""
-        return Pacing.hosted(seconds / _CALLS_PER_QUESTION, concurrency)
+        """Let the whole cluster take ``seconds`` for a question's two answers and two verdicts."""
+        return Pacing.hosted(seconds * concurrency / _CALLS_PER_QUESTION, concurrency)
 
     @staticmethod
     def default_for(model: ChatModel | Judge) -> Pacing:
@@ -92,8 +93,8 @@ def guarded_inference(
     shared_call = share(requests.sparkSession, call)
     pause, threads = pacing.pause, pacing.callers_per_task
     if pacing.concurrency is not None:
-        tasks = math.ceil(pacing.concurrency / pacing.callers_per_task)
-        requests, threads = requests.repartition(tasks), pacing.concurrency // tasks
+        threads = min(threads, math.ceil(pacing.concurrency / core_count(requests.sparkSession)))
+        requests = requests.repartition(pacing.concurrency // threads)
 
     def attempt(arguments: Sequence[str]) -> dict[str, str]:
         try:

@@ -1,6 +1,6 @@
 """Nested per-question results: assembling them, finishing them and reading saved reports."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.defaults import ARMS, NO_CONTEXT, WITH_CONTEXT
@@ -15,7 +15,7 @@ from passagemill.functions.verdicts import (
 from passagemill.operators.embedding import valid_questions
 from passagemill.operators.hits import drop_empty_hits, with_passages
 from passagemill.operators.scores import latest_answers, latest_by_arm, parse_scores, score_summary
-from passagemill.plans.skew import with_previous
+from passagemill.plans.skew import lookup, with_previous
 
 
 def assemble_results(verdicts: DataFrame, *shared: str) -> DataFrame:
@@ -100,6 +100,39 @@ def parse_reports(files: DataFrame) -> DataFrame:
     return parsed.withColumn("results", F.transform(elements("results"), result))
 
 
+def list_results(reports: DataFrame) -> DataFrame:
+    """One row for each result of ``parse_reports``, with its ``position`` from 1."""
+    listed = reports.select("report_id", "saved_at", F.posexplode("results"))
+    return listed.select("report_id", "saved_at", (F.col("pos") + 1).alias("position"), "col.*")
+
+
+def compare_reports(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per question and arm of two nested reports: both Overalls, and what became of the answer.
+
+    The ``outcome`` is 'worse', 'same' or 'better', or 'unscored' if a run has no Overall for it.
+    """
+
+    def by_arm(report: DataFrame, run: str) -> DataFrame:
+        arms = report.unpivot(["question_id", "question"], list(ARMS), "arm", "result")
+        overall = overall_score("result.evaluation").alias("overall")
+        facts = F.struct("question", "result.answer", overall)
+        return arms.select("question_id", "arm", facts.alias(run))
+
+    before, after = F.col("before"), F.col("after")
+    change = after["overall"] - before["overall"]
+    outcome = F.when(change < 0, "worse").when(change == 0, "same").when(change > 0, "better")
+    both = by_arm(earlier, "before").join(by_arm(later, "after"), ["question_id", "arm"], "full")
+    return both.select(
+        "question_id",
+        "arm",
+        F.coalesce(after["question"], before["question"], F.lit("")).alias("question"),
+        before["overall"].alias("previous_overall"),
+        after["overall"].alias("overall"),
+        outcome.otherwise("unscored").alias("outcome"),
+        (~after["answer"].eqNullSafe(before["answer"])).alias("answer_changed"),
+    )
+
+
 def scores_by_result(results: DataFrame) -> DataFrame:
     """Turn the evaluation under each arm's name into its score, one row per scored ``metric``."""
     metrics = F.explode(F.array_union(F.map_keys(NO_CONTEXT), F.map_keys(WITH_CONTEXT)))
@@ -123,27 +156,25 @@ def mean_scores(report: DataFrame) -> DataFrame:
     return score_summary(parse_scores(verdicts))
 
 
-def summarize_reports(reports: DataFrame) -> DataFrame:
-    """Both arms' scores per result and metric, beside their means over the whole report."""
-    listed = reports.select("report_id", F.posexplode("results").alias("place", "result"))
-    results = listed.select("report_id", (F.col("place") + 1).alias("position"), "result.*")
-    # A report arrives as a single row, so this window is no larger than that row.
-    in_report = Window.partitionBy("report_id", "metric")
-    return (
-        scores_by_result(results)
-        .select("report_id", "position", "metric", "question", *ARMS)
-        .withColumns({f"{arm}_mean": F.avg(arm).over(in_report) for arm in ARMS})
-    )
+def summarize_reports(results: DataFrame) -> DataFrame:
+    """Both arms' scores per result and metric, beside their means over the whole report.
+
+    ``results`` come from ``list_results`` or from ``sources.reports.read_report_folders``.
+    """
+    scores = scores_by_result(results).select("report_id", "position", "metric", "question", *ARMS)
+    means = scores.groupBy("report_id", "metric")
+    means = means.agg(*(F.avg(arm).alias(f"{arm}_mean") for arm in ARMS))
+    return lookup(scores, means, "report_id", "metric")
 
 
-def report_regressions(reports: DataFrame) -> DataFrame:
+def report_regressions(results: DataFrame) -> DataFrame:
     """Where a question's grounded Overall fell below that of its preceding report.
 
-    A standing question is in every report, so its history is split over tasks when it is long.
+    ``results`` are as for ``summarize_reports``. A standing question is in every report, so its
+    history is split over tasks when it is long.
     """
     history = (
-        reports.select("report_id", "saved_at", F.inline_outer("results"))
-        .groupBy("question", "saved_at", "report_id")
+        results.groupBy("question", "saved_at", "report_id")
         .agg(F.avg(overall_score(WITH_CONTEXT)).alias("overall"))
         .dropna(subset=["question", "overall"])
     )

@@ -3,13 +3,14 @@
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.plans.scratch import scratch_path
 from passagemill.plans.sizing import core_count
 
-_MOST_INSTALMENTS = 1024
+# One write makes at most this many folders. A folder with too many rows is split again.
+_FOLDERS_PER_SPLIT = 1024
 
 
 def instalments(
@@ -17,21 +18,26 @@ def instalments(
 ) -> Iterator[DataFrame]:
     """Disjoint parts that together are all the rows, of about ``size`` rows each.
 
-    Parts grow beyond ``size`` rather than become so many that starting them costs more than
-    they save. Without a size, or if the known bound ``at_most`` fits it, the rows are one part
-    and are not counted.
+    Without a size, or if the known bound ``at_most`` fits it, the rows are one part and are not
+    counted.
     """
-    fits = size is None or at_most <= size
-    count = 1 if fits else min(_MOST_INSTALMENTS, math.ceil(rows.count() / size))
-    if count == 1:
+    if size is None or at_most <= size:
         yield rows
-    elif count > 1:
-        spark = rows.sparkSession
-        path = scratch_path(spark, "instalments")
-        numbered = rows.withColumn("instalment", F.pmod(F.hash(key), F.lit(count)))
-        numbered.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(path)
-        saved = spark.read.schema(numbered.schema).parquet(path)
-        for number in range(count):
-            part = saved.where(F.col("instalment") == number).drop("instalment")
-            # A part has too few row groups to keep a large cluster busy.
-            yield part.repartition(core_count(spark))
+    elif count := math.ceil(rows.count() / size):
+        yield from _split(rows, F.pmod(F.hash(key), F.lit(count)), range(count))
+
+
+def _split(rows: DataFrame, number: Column, numbers: range) -> Iterator[DataFrame]:
+    if len(numbers) == 1:
+        yield rows
+        return
+    spark, width = rows.sparkSession, math.ceil(len(numbers) / _FOLDERS_PER_SPLIT)
+    path = scratch_path(spark, "instalments")
+    filed = rows.withColumn("_folder", F.floor((number - numbers.start) / width))
+    filed.hint("rebalance", "_folder").write.partitionBy("_folder").parquet(path)
+    saved = spark.read.schema(filed.schema).parquet(path)
+    for folder, start in enumerate(range(0, len(numbers), width)):
+        part = saved.where(F.col("_folder") == folder).drop("_folder")
+        # A folder has too few row groups to keep a large cluster busy.
+        part = part.repartition(core_count(spark))
+        yield from _split(part, number, numbers[start : start + width])

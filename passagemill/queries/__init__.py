@@ -2,6 +2,7 @@
 
 Every public function takes ``(spark, tables_dir)`` and returns a DataFrame. It uses the models that
 the session names, or else stand-ins, and whatever it stores goes to a new folder under
-``spark.checkpoint.dir``. A module ``*_sql`` beside each one states the results with the stand-ins
-in DuckDB's SQL, and the tests compare the two.
+``spark.checkpoint.dir``. Those that pay for model calls also take a ``run_dir``, and a second run
+with the same one makes only the calls that are missing. A module ``*_sql`` beside each one states
+the results with the stand-ins in DuckDB's SQL, and the tests compare the two.
 """

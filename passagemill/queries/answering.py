@@ -9,16 +9,20 @@ from passagemill.jobs import evaluation
 from passagemill.jobs.calls import Models, save_answers, save_verdicts
 from passagemill.jobs.configured import configured_encoder, configured_models
 from passagemill.jobs.indexes import build_ann_index
+from passagemill.jobs.loading import copy_points
+from passagemill.jobs.maintenance import upsert_points
 from passagemill.jobs.retriever import Retriever
 from passagemill.models.chat import EchoModel
 from passagemill.operators.cells import Cells
 from passagemill.operators.hits import build_context, retrieved_passages
 from passagemill.operators.inference import answers_to_judge, expand_arms
-from passagemill.plans.scratch import scratch_path
+from passagemill.plans.scratch import run_folder, scratch_path
 from passagemill.plans.sizing import spread
 from passagemill.sources.cell_index import CellIndex
 from passagemill.sources.tables import read_tables
 
+_ECHOING = Models(EchoModel(), template="{context}\n\n{question}")
+
 
 def ask_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each standing question: both answers, their verdicts, the comparison and citations."""
@@ -26,42 +30,57 @@ def ask_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.ask(spark, questions, Retriever(points), configured_models(spark))
 
 
-def evaluate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_batch(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The saved report of answering and judging every standing question in both arms."""
     questions, points = read_tables(spark, tables_dir, "questions", "points")
-    models, report = configured_models(spark), scratch_path(spark, "report")
+    models, report = configured_models(spark), f"{run_folder(spark, run_dir)}/report"
     return evaluation.evaluate_batch(spark, questions, Retriever(points), models, report)
 
 
-def evaluate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_corpus(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The whole system in one run, from raw papers to each question's two Overall scores."""
     papers, questions = read_tables(spark, tables_dir, "papers", "questions")
-    run_dir = scratch_path(spark, "evaluation")
+    run_dir = run_folder(spark, run_dir)
     encoder, models = configured_encoder(spark), configured_models(spark)
     return evaluation.evaluate_corpus(spark, spread(papers), questions, run_dir, encoder, models)
 
 
-def evaluate_through_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_through_index(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None
+) -> DataFrame:
     """The report for the whole question log, with passages found through a stored cell index."""
     asks, points, centres = read_tables(spark, tables_dir, "question_log", "points", "index_cells")
-    path, report = scratch_path(spark, "index"), scratch_path(spark, "report")
+    path, report = scratch_path(spark, "index"), f"{run_folder(spark, run_dir)}/report"
     build_ann_index(spread(points), Cells(centres), path)
     retriever = Retriever(points, index=CellIndex.open(spark, path))
     questions = spread(asks).withColumnRenamed("ask_id", "question_id")
     return evaluation.evaluate_batch(spark, questions, retriever, configured_models(spark), report)
 
 
-def finish_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_evaluation_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which answers to the standing questions get worse or better through the pending writes."""
+    names = ("questions", "points", "point_writes")
+    questions, points, writes = read_tables(spark, tables_dir, *names)
+    earlier, later = scratch_path(spark, "report"), scratch_path(spark, "report")
+    collection = copy_points(points, scratch_path(spark, "collection"))
+    evaluation.evaluate_batch(spark, questions, Retriever(collection), _ECHOING, earlier)
+    upsert_points(collection, writes)
+    evaluation.evaluate_batch(spark, questions, Retriever(collection), _ECHOING, later)
+    return evaluation.compare_runs(spark, earlier, later)
+
+
+def finish_evaluation(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None
+) -> DataFrame:
     """The answers and verdicts that the log still lacks, made without repeating any good call."""
     judged, asks, passages = _answers_asks_and_passages(spark, tables_dir)
-    calls_dir = scratch_path(spark, "calls")
+    calls_dir = run_folder(spark, run_dir)
     return evaluation.finish_evaluation(asks, judged, passages, configured_models(spark), calls_dir)
 
 
 def generate_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both arms of every logged ask, answered by a stand-in that fails on long prompts."""
-    models = Models(EchoModel(), template="{context}\n\n{question}")
-    return _answer_logged_asks(spark, tables_dir, models)
+    return _answer_logged_asks(spark, tables_dir, _ECHOING)
 
 
 def judge_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,23 +93,27 @@ def judge_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def generate_answers_hosted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def generate_answers_hosted(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None
+) -> DataFrame:
     """Both arms of every logged ask, answered at the session's endpoint within its rate limit.
 
     Column ``model`` names the model that ran. It is a stand-in if the session sets no endpoint.
     """
     models = configured_models(spark)
-    answers = _answer_logged_asks(spark, tables_dir, models)
+    answers = _answer_logged_asks(spark, tables_dir, models, run_dir)
     return answers.withColumn("model", F.lit(models.answerer.name))
 
 
-def judge_answers_hosted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def judge_answers_hosted(
+    spark: SparkSession, tables_dir: str, run_dir: str | None = None
+) -> DataFrame:
     """The five scores and the explanation that the session's judge gives every stored answer.
 
     Column ``model`` names the judge that ran. It is a stand-in if the session sets no endpoint.
     """
     models = configured_models(spark)
-    verdicts = _judge_stored_answers(spark, tables_dir, models)
+    verdicts = _judge_stored_answers(spark, tables_dir, models, run_dir)
     return verdicts.withColumn("scores", verdict_scores("evaluation")).select(
         "answer_id",
         *(F.col("scores")[metric].alias(metric.lower()) for metric in METRICS),
@@ -100,17 +123,22 @@ def judge_answers_hosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _answer_logged_asks(spark: SparkSession, tables_dir: str, models: Models) -> DataFrame:
+def _answer_logged_asks(
+    spark: SparkSession, tables_dir: str, models: Models, run_dir: str | None = None
+) -> DataFrame:
     names = ("question_log", "search_hits", "points")
     asks, candidates, points = read_tables(spark, tables_dir, *names)
     contexts = build_context(asks, retrieved_passages(candidates, points), "ask_id")
     prompts = expand_arms(contexts, models.template).select("ask_id", "arm", "prompt")
-    return save_answers(prompts, models, scratch_path(spark, "answers"))
+    return save_answers(prompts, models, f"{run_folder(spark, run_dir)}/answers")
 
 
-def _judge_stored_answers(spark: SparkSession, tables_dir: str, models: Models) -> DataFrame:
+def _judge_stored_answers(
+    spark: SparkSession, tables_dir: str, models: Models, run_dir: str | None = None
+) -> DataFrame:
     answers = answers_to_judge(*_answers_asks_and_passages(spark, tables_dir))
-    return save_verdicts(spread(answers, for_model=True), models, scratch_path(spark, "verdicts"))
+    path = f"{run_folder(spark, run_dir)}/verdicts"
+    return save_verdicts(spread(answers, for_model=True), models, path)
 
 
 def _answers_asks_and_passages(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:

@@ -7,6 +7,7 @@ from passagemill.queries.rules_sql import (
     DISTINCT_ANSWERS,
     JOINED_CHUNKS,
     LOGGED_CONTEXTS,
+    MERGED_POINTS,
     clean,
     cut,
     nearest,
@@ -61,3 +62,34 @@ from (
         {words(cut("joined", 4000))} as known
     from ({DISTINCT_ANSWERS}) left join ({LOGGED_CONTEXTS}) using (ask_id)
 )"""
+
+
+def _echoed_run(points: str) -> str:
+    """Each standing question's ``answer`` and ``overall`` per arm, searching the given points."""
+    return f"""
+    select *, (1 + 4 * len(list_intersect(said, known)) // nullif(len(said), 0))::int as overall
+    from (
+        select question_id, arm, question, {words("context")} as known,
+            if(arm = 'no_context', question, context || {BLANK_LINE} || question) as prompt,
+            if(length(prompt) > 4000, 'Error: prompt too long', {strip("left(prompt, 512)")})
+                as answer,
+            list_distinct({words("answer")}) as said
+        from (
+            select question_id, coalesce(question, '') as question,
+                {cut("joined", 4000)} as context, unnest(['no_context', 'with_context']) as arm
+            from questions left join (
+                select question_id, {JOINED_CHUNKS} as joined
+                from ({nearest("from questions", "question_id", points)})
+                join (select point_id, payload.chunk from ({points})) using (point_id)
+                where chunk <> '' group by question_id
+            ) using (question_id)
+        )
+    )"""
+
+
+RUN_COMPARISON = f"""
+select question_id, arm, b.question, a.overall as previous_overall, b.overall,
+    coalesce(['worse', 'same', 'better'][sign(b.overall - a.overall) + 2], 'unscored') as outcome,
+    a.answer <> b.answer as answer_changed
+from ({_echoed_run("from points")}) a
+join ({_echoed_run(MERGED_POINTS)}) b using (question_id, arm)"""

@@ -66,7 +66,7 @@ def summarize_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The questions whose grounded answer scored worse than in the previous evaluation."""
     report_files = spread(read_table(spark, tables_dir, "report_files"))
-    return results.report_regressions(results.parse_reports(report_files))
+    return results.report_regressions(results.list_results(results.parse_reports(report_files)))
 
 
 def repeated_question_spread(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from passagemill.operators.hits import retrieved_passages
 from passagemill.operators.inference import answers_to_judge
 from passagemill.operators.scores import collect_scores, parse_scores
 from passagemill.operators.topics import distinct_texts, fit_topic_encoder
-from passagemill.plans.scratch import scratch_path
+from passagemill.plans.scratch import run_folder
 from passagemill.plans.sizing import spread
 from passagemill.sources.tables import read_table, read_tables
 
@@ -27,12 +27,12 @@ def select_evaluation_questions(spark: SparkSession, tables_dir: str) -> DataFra
     return validation.select_evaluation_questions(spread(asks), standing)
 
 
-def judge_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def judge_agreement(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """How well the session's judge agrees with the stored verdicts, before it replaces theirs."""
     names = ("judged_answers", "question_log", "search_hits", "points")
     judged, asks, candidates, points = read_tables(spark, tables_dir, *names)
     answers = answers_to_judge(judged, asks, retrieved_passages(candidates, points))
-    models, path = configured_models(spark), scratch_path(spark, "verdicts")
+    models, path = configured_models(spark), f"{run_folder(spark, run_dir)}/verdicts"
     fresh = save_verdicts(spread(answers, for_model=True), models, path)
     return validation.judge_agreement(collect_scores(judged), parse_scores(fresh))
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from passagemill.defaults import DIMENSION, INTERACTIVE_CONTEXT_CHARS, TOP_K
 from passagemill.functions.prompts import rag_prompt
-from passagemill.jobs.calls import Models
+from passagemill.jobs.calls import Models, save_answers
 from passagemill.jobs.retriever import Retriever
 from passagemill.operators.embedding import valid_questions
 from passagemill.operators.hits import rank_hits, with_context
@@ -29,7 +29,10 @@ def answer_questions_stream(
     run: Run,
     max_chars: int = INTERACTIVE_CONTEXT_CHARS,
 ) -> StreamingQuery:
-    """Answer each arriving question that is not blank from its retrieved context, once."""
+    """Answer each arriving question that is not blank from its retrieved context, once.
+
+    A batch saves its calls in the run's folder as it goes, so a replay makes only the missing ones.
+    """
 
     def answer(batch: DataFrame) -> None:
         first, last = batch.agg(F.min("ask_id"), F.max("ask_id")).first()
@@ -45,7 +48,7 @@ def answer_questions_stream(
             "context",
             rag_prompt("context", "question", models.template).alias("prompt"),
         )
-        answers.append(models.answer(prompts))
+        answers.append(save_answers(prompts, models, f"{run.folder}/calls/asks_{first}_{last}"))
 
     return run.for_each_batch(valid_questions(asks), answer)
 

@@ -68,3 +68,13 @@ class RecordingModel:
     def _maybe_fail(self, text):
         if self.fails_on and self.fails_on in text:
             raise RuntimeError("boom")
+
+
+def then_stop(write):
+    """``write``, after which the job is cut off."""
+
+    def write_then_stop(*arguments):
+        write(*arguments)
+        raise OSError("stopped on purpose")
+
+    return write_then_stop

@@ -13,10 +13,15 @@ from passagemill.jobs.loading import index_corpus
 from passagemill.jobs.retriever import Retriever
 from passagemill.models.encoders import HashingEncoder
 from passagemill.operators.hits import retrieved_passages
-from passagemill.operators.results import owed_calls, question_scores
+from passagemill.operators.results import (
+    owed_calls,
+    question_scores,
+    report_regressions,
+    summarize_reports,
+)
 from passagemill.queries import answering
 from passagemill.sources.collection import Collection
-from passagemill.sources.reports import read_report, read_report_files
+from passagemill.sources.reports import read_report, read_report_files, read_report_folders
 from passagemill.sources.tables import read_tables
 from tests.comparison import column, rows_of
 from tests.fakes import CallLog, FussyEncoder, RecordingModel
@@ -103,18 +108,42 @@ def test_stand_in_verdicts_keep_the_requested_format(spark, odd_dir):
     assert len({result.no_context.answer for result in results}) == 1
 
 
-def test_a_restarted_run_skips_its_finished_stages(spark, papers, models, tmp_path):
+def test_a_restarted_run_skips_the_stages_whose_input_is_the_same(
+    spark, papers, models, tmp_path, monkeypatch
+):
     run_dir, encoder = str(tmp_path / "run"), FussyEncoder(CallLog(tmp_path / "encoder-calls"))
     first = rows_of(evaluation.evaluate_corpus(spark, papers, ["Trees?"], run_dir, encoder, models))
     logs = (encoder.log, models.answerer.log, models.judge.log)
     calls = [len(log) for log in logs]
 
-    gone = str(tmp_path / "no-such-dump")
-    second = evaluation.evaluate_corpus(spark, gone, ["Trees?"], run_dir, encoder, models)
+    monkeypatch.delattr(evaluation, "index_corpus")
+    second = evaluation.evaluate_corpus(spark, papers, ["Trees?"], run_dir, encoder, models)
 
     assert rows_of(second) == first and first[0][-2:] == (4, 4)
     assert [len(log) for log in logs] == calls
     assert rows_of(spark.read.parquet(f"{run_dir}/mean_scores")) == [("Overall", 1, 1, 4, 4, 0)]
+    third = evaluation.evaluate_corpus(spark, papers, ["Agents?", ""], run_dir, encoder, models)
+    assert [row[:2] for row in rows_of(third)] == [(1, 2), (2, 0)]
+    with pytest.raises(ValueError, match="other papers"):
+        evaluation.evaluate_corpus(spark, papers.limit(1), ["Trees?"], run_dir, encoder, models)
+
+
+def test_a_drop_is_found_between_two_reports_that_evaluations_wrote(spark, retriever, tmp_path):
+    vague = Models(RecordingModel(CallLog(tmp_path / "calls")))
+    for name, models in (("a.report", Models()), ("b.report", vague)):
+        report = f"{tmp_path}/{name}"
+        evaluation.evaluate_batch(spark, ["", "Deep trees?"], retriever, models, report)
+
+    results = read_report_folders(spark, f"{tmp_path}/*.report")
+
+    [drop] = report_regressions(results).collect()
+    assert (drop.question, drop.previous_overall, drop.overall) == ("Deep trees?", 5, 1)
+    assert drop.previous_report_id.endswith("/a.report") and drop.report_id.endswith("/b.report")
+    overalls = summarize_reports(results).where("metric = 'Overall' and question != ''")
+    assert rows_of(overalls.select("position", "with_context")) == [(2, 1), (2, 5)]
+    compared = evaluation.compare_runs(spark, f"{tmp_path}/a.report", f"{tmp_path}/b.report")
+    worse = compared.where("outcome = 'worse'")
+    assert rows_of(worse) == [(2, "with_context", "Deep trees?", 5, 1, "worse", True)]
 
 
 def test_finishing_makes_exactly_the_owed_calls(spark, odd_dir, models, tmp_path):

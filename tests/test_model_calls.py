@@ -12,11 +12,17 @@ from passagemill.jobs import configured
 from passagemill.jobs.calls import Models, save_answers
 from passagemill.models.chat import ChatJudge, EchoModel, HostedChatModel
 from passagemill.operators.inference import Pacing, generate_answers
-from passagemill.queries.answering import generate_answers_hosted, judge_answers_hosted
+from passagemill.plans.sizing import core_count
+from passagemill.queries.answering import (
+    finish_evaluation,
+    generate_answers_hosted,
+    judge_answers_hosted,
+)
+from passagemill.queries.validation import judge_agreement
 from passagemill.sources.keyed_table import KeyedTable
 from passagemill.sources.tables import read_table
 from tests.comparison import rows_of
-from tests.fakes import CallLog, RecordingModel
+from tests.fakes import CallLog, RecordingModel, then_stop
 
 ENDPOINT = "https://models.invalid/v1/"
 
@@ -73,14 +79,8 @@ def test_failed_calls_are_repeated_only_on_request(spark, log, saved):
 def test_a_stop_between_instalments_loses_no_finished_call(spark, log, saved, monkeypatch):
     prompts = prompts_of(spark, *"abcdefghijkl")
     models = Models(RecordingModel(log), pacing=Pacing(calls_per_save=4))
-    append = KeyedTable.append
-
-    def append_then_stop(table, rows):
-        append(table, rows)
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(KeyedTable, "append", append_then_stop)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped on purpose"):
+        patched.setattr(KeyedTable, "append", then_stop(KeyedTable.append))
         save_answers(prompts, models, saved)
     assert 0 < len(log) < 12
 
@@ -96,18 +96,45 @@ def test_the_whole_cluster_keeps_to_a_rate_limit(spark, log):
     assert (times[2:] - times[:-2]).min() >= 0.2
 
 
-def test_hosted_callers_share_a_task_without_exceeding_their_number(spark, log):
-    prompts = prompts_of(spark, *map(str, range(60))).coalesce(1)
-    answers = generate_answers(prompts, RecordingModel(log), pacing=Pacing.hosted(0.5, 20))
+def test_more_callers_than_cores_share_tasks_without_exceeding_their_number(spark, log):
+    callers = 2 * core_count(spark)
+    prompts = prompts_of(spark, *map(str, range(3 * callers))).coalesce(1)
+    answers = generate_answers(prompts, RecordingModel(log), pacing=Pacing.hosted(0.5, callers))
+    tasks = {row.task for row in answers.withColumn("task", F.spark_partition_id()).collect()}
+    times = np.array([call["at"] for call in log.calls()])
+    assert len(tasks) == core_count(spark) and len(times) == 3 * callers
+    assert np.diff(times).min() < 0.5 <= (times[callers:] - times[:-callers]).min()
+
+
+def test_several_tasks_together_keep_the_pause_per_question(spark, log):
+    prompts = prompts_of(spark, *map(str, range(16))).coalesce(1)
+    answers = generate_answers(prompts, RecordingModel(log), pacing=Pacing.per_question(0.6))
     tasks = {row.task for row in answers.withColumn("task", F.spark_partition_id()).collect()}
     times = np.array([call["at"] for call in log.calls()])
-    assert len(tasks) == 2 and len(times) == 60
-    assert (times[9:] - times[:-9]).min() < 0.5 <= (times[20:] - times[:-20]).min()
+    assert len(tasks) > 1 and (times[4:] - times[:-4]).min() >= 0.6
 
 
 def test_only_hosted_models_are_paced_by_default():
     assert Pacing.default_for(EchoModel()) == Pacing()
-    assert 4 * Pacing.default_for(ChatJudge(HostedChatModel(ENDPOINT, "judge"))).pause == 2
+    hosted = Pacing.default_for(ChatJudge(HostedChatModel(ENDPOINT, "judge")))
+    assert 4 * hosted.pause / hosted.concurrency == 2
+
+
+@pytest.mark.parametrize(
+    "query", [generate_answers_hosted, judge_answers_hosted, finish_evaluation, judge_agreement]
+)
+def test_a_stopped_query_repeats_no_saved_call(spark, odd_dir, log, saved, monkeypatch, query):
+    models = Models(RecordingModel(log), RecordingModel(log), pacing=Pacing(calls_per_save=70))
+    monkeypatch.setattr(f"{query.__module__}.configured_models", lambda _: models)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped on purpose"):
+        patched.setattr(KeyedTable, "append", then_stop(KeyedTable.append))
+        query(spark, odd_dir, saved)
+    paid = len(log)
+
+    query(spark, odd_dir, saved).count()
+
+    outcomes = spark.read.schema("error string").parquet(f"{saved}/*/version=*/part-*")
+    assert 0 < paid < len(log) == outcomes.count()
 
 
 def test_the_session_sets_the_pause_and_whether_failures_are_retried(spark, configure):

@@ -71,6 +71,17 @@ def test_many_questions_are_searched_in_tiles_without_a_broadcast(spark, odd_dir
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
+def test_thousands_of_questions_fetch_their_payloads_without_shuffling_any(
+    spark, tables_dir, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    questions, points = read_tables(spark, tables_dir, "questions", "points")
+    copies = F.explode(F.sequence(15 * F.col("question_id"), 15 * F.col("question_id") + 14))
+    plan = plan_of(knn_join(questions.withColumn("question_id", copies), points))
+    above_payloads = plan[: plan.index("FileScan parquet")].rpartition("BroadcastHashJoin")
+    assert above_payloads[1] and "Exchange hashpartitioning" not in above_payloads[2]
+
+
 def test_payload_filters_and_pruning_reach_the_scan(spark, tables_dir):
     recent = plan_of(search.search_recent_papers(spark, tables_dir))
     assert "GreaterThanOrEqual(payload.year,2022)" in recent
@@ -131,6 +142,13 @@ def test_instalments_hold_every_row_once_and_each_fills_the_cluster(spark):
     assert [part.rdd.getNumPartitions() for part in parts] == [core_count(spark)] * 3
 
 
+def test_instalments_keep_their_size_when_one_write_cannot_hold_them_all(spark, monkeypatch):
+    monkeypatch.setattr("passagemill.plans.instalments._FOLDERS_PER_SPLIT", 2)
+    parts = [column(part, "id") for part in instalments(spark.range(1000), "id", 200)]
+    assert sorted(number for part in parts for number in part) == list(range(1000))
+    assert len(parts) == 5 and max(map(len, parts)) < 250
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     assert scratch_path(spark, "label").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -15,15 +15,17 @@ from passagemill.jobs.loading import copy_points
 from passagemill.jobs.maintenance import rejected_writes
 from passagemill.jobs.retriever import Retriever
 from passagemill.models.encoders import HashingEncoder
+from passagemill.operators.inference import Pacing
 from passagemill.queries import streams, streams_sql
 from passagemill.queries.collection_sql import POINTS_AFTER_WRITES
 from passagemill.queries.rules_sql import valid
 from passagemill.sources.collection import create_collection
+from passagemill.sources.keyed_table import KeyedTable
 from passagemill.sources.tables import read_table, stream_table
 from passagemill.streaming import ingest, monitoring, serving
 from passagemill.streaming.runner import Run
 from tests.comparison import assert_matches_sql, column
-from tests.fakes import CallLog, RecordingModel
+from tests.fakes import CallLog, RecordingModel, then_stop
 from tests.odd_tables import START, to_table
 
 BATCHES = 3
@@ -111,6 +113,36 @@ def test_each_question_is_answered_once(spark, feed, odd_dir, output, tmp_path):
     assert len(models.answerer.log) == answers.count()
 
 
+def test_a_stop_within_a_batch_repeats_no_saved_answer(spark, odd_dir, tmp_path, monkeypatch):
+    models = Models(RecordingModel(CallLog(tmp_path / "calls")), pacing=Pacing(calls_per_save=15))
+    monkeypatch.setattr(streams, "configured_models", lambda _: models)
+    run = Run(str(tmp_path / "run"))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(KeyedTable, "append", then_stop(KeyedTable.append))
+        streams.stream_answer_questions(spark, odd_dir, run)
+    paid = len(models.answerer.log)
+    answers = streams.stream_answer_questions(spark, odd_dir, run)
+    assert 0 < paid < len(models.answerer.log) == answers.count()
+
+
+def test_a_late_failure_rewrites_only_the_bursts_that_it_joins(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+    run = Run(str(tmp_path / "run"))
+    (tmp_path / "judged_answers.parquet").mkdir()
+
+    def deliver(*minutes):
+        failure = ("no_context", "small", "Error: timeout", None)
+        rows = [(n, n, *failure, START + timedelta(minutes=n)) for n in minutes]
+        path = tmp_path / "judged_answers.parquet" / f"{minutes[0]}.parquet"
+        pq.write_table(to_table("judged_answers", rows), path)
+        bursts = streams.stream_failure_bursts(spark, str(tmp_path), run)
+        return sorted(column(bursts, "n_failures"))
+
+    assert deliver(0, 200, 225, 250, 310, 335, 600) == [1, 1, 2, 3]
+    assert deliver(280) == [1, 1, 6]
+    assert spark.read.parquet(f"{run.folder}/table/version=2").count() == 2
+
+
 def test_standing_questions_keep_their_best_points(spark, feed, odd_dir, output):
     questions = read_table(spark, odd_dir, "questions")
     best = serving.best_passages_table(spark, output)
