@@ -72,9 +72,14 @@ def group_sentences(sentences: Column | str, size: Column | int = CHUNK_SENTENCE
     return F.when(F.size(sentences) > 0, groups).otherwise(F.array())
 
 
+def all_words(text: Column | str) -> Column:
+    """The runs of Unicode letters and numbers in the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
 def distinct_words(text: Column | str) -> Column:
-    """The different runs of Unicode letters and numbers in the lower-cased text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
+    """Each of ``all_words`` once."""
+    return F.array_distinct(all_words(text))
 
 
 def has_word(text: Column | str) -> Column:

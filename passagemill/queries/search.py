@@ -1,17 +1,21 @@
 """Exact searches of the collection."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill.functions.vectors import is_usable
 from passagemill.jobs.configured import configured_encoder
-from passagemill.operators import retrieval
+from passagemill.operators import hybrid, relevance, retrieval
 from passagemill.operators.corpus import chunk_texts
 from passagemill.operators.embedding import with_embedding
 from passagemill.operators.neighbours import nearest
 from passagemill.plans.sizing import spread
 from passagemill.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 _EARLIEST_RECENT_YEAR = 2022
 
 
@@ -60,6 +64,20 @@ def search_distinct_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retrieval.nearest_papers(*read_tables(spark, tables_dir, "questions", "points"))
 
 
+def search_hybrid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every standing question's best passages when keyword and vector ranks are fused."""
+    questions, points = read_tables(spark, tables_dir, "questions", "points")
+    return hybrid.search_hybrid(questions, spread(points))
+
+
+def score_retrieval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall, reciprocal rank and nDCG of searching the collection for each paper's title."""
+    [points] = read_tables(spark, tables_dir, "points")
+    scores = relevance.score_title_searches(points, configured_encoder(spark))
+    log.info("Searching by title scores %s", relevance.mean_measures(scores))
+    return scores
+
+
 def rescore_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged candidate with its true cosine, and each ask's candidates reordered by it."""
     tables = read_tables(spark, tables_dir, "search_hits", "question_log", "points")

@@ -9,6 +9,7 @@ from passagemill.queries.rules_sql import (
     passages,
     usable,
     with_word_counts,
+    words,
 )
 
 _FIRST_QUESTION = f"from questions where {usable('query_vector')} order by question_id limit 1"
@@ -102,3 +103,57 @@ select k, mean_score, avg(n_papers) as mean_papers, avg(chars) as mean_chars,
     count(*) filter (chars > 4000) as n_over_limit
 from contexts join (select k, avg(score) as mean_score from hits group by k) using (k)
 group by all"""
+
+FUSED_HITS = f"""
+with worded as (
+    from (select point_id, {words("payload.chunk")} as words from points) where len(words) > 0
+),
+postings as (
+    select *, count(*) over (partition by word) as n
+    from (
+        select point_id, word, length, count(*) as f
+        from (select point_id, unnest(words) as word, len(words) as length from worded) group by all
+    )
+),
+by_keyword as (
+    select question_id, point_id, row_number() over (
+        partition by question_id
+        order by round(sum(ln(1 + (total - n + 0.5) / (n + 0.5))
+            * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean))), 6) desc, point_id
+    ) as keyword_rank
+    from (select question_id, unnest(list_distinct({words("question")})) as word from questions)
+    join postings using (word), (select count(*) as total, avg(len(words)) as mean from worded)
+    group by question_id, point_id
+),
+fused as (
+    select question_id, point_id, keyword_rank, rank::bigint as vector_rank,
+        round(coalesce(1 / (60 + keyword_rank), 0) + coalesce(1 / (60 + rank), 0), 12) as score
+    from by_keyword
+    full join ({nearest("from questions", "question_id", k=2**31 - 1)})
+        using (question_id, point_id)
+)
+select question_id,
+    row_number() over (partition by question_id order by score desc, point_id)::int as rank,
+    point_id, score, keyword_rank, vector_rank
+from fused qualify rank <= 7"""
+
+_PASSAGES = "select point_id, payload.id, payload.title, payload.chunk from points"
+_TITLES = "select id, title, count(*) as n_relevant from passages where id <> '' group by all"
+
+TITLE_SEARCH_SCORES = f"""
+with passages as materialized (
+    from ({with_word_counts(_PASSAGES, "chunk", "vector")}) where len({words("chunk")}) > 0
+),
+titles as materialized (
+    from ({with_word_counts(_TITLES, "title", "query_vector")}) where len({words("title")}) > 0
+),
+found as (
+    select id, title, rank
+    from ({nearest("from titles", "id, title", "select point_id, vector from passages")})
+    join passages using (id, title, point_id)
+)
+select id, title, n_relevant, count(rank)::int as n_found, count(rank) / n_relevant as recall,
+    coalesce(1 / min(rank), 0) as reciprocal_rank,
+    coalesce(sum(1 / log2(rank + 1)), 0)
+        / list_sum(list_transform(range(least(7, n_relevant)), lambda r: 1 / log2(r + 2))) as ndcg
+from titles left join found using (id, title) group by id, title, n_relevant"""

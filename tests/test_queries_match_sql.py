@@ -33,6 +33,7 @@ from tests.odd_tables import write_odd_tables
 
 EXPECTED = {
     dump.filter_dump: dump_sql.FILTERED_DUMP,
+    dump.convert_dump: dump_sql.TYPED_RECORDS,
     dump.chunk_dump: dump_sql.DUMP_CHUNKS,
     dump.profile_dump_keys: dump_sql.DUMP_KEY_PROFILE,
     dump.audit_dump_lines: dump_sql.DUMP_LINE_OUTCOMES,
@@ -62,6 +63,8 @@ EXPECTED = {
     search.search_documents: search_sql.DOCUMENT_NEIGHBOURS,
     search.search_recent_papers: search_sql.RECENT_NEIGHBOURS,
     search.search_distinct_papers: search_sql.NEAREST_PAPERS,
+    search.search_hybrid: search_sql.FUSED_HITS,
+    search.score_retrieval: search_sql.TITLE_SEARCH_SCORES,
     search.rescore_hits: search_sql.RESCORED_HITS,
     search.retrieval_drift: search_sql.RETRIEVAL_DRIFT,
     search.retrieval_depth_sweep: search_sql.DEPTH_FIGURES,
@@ -75,6 +78,7 @@ EXPECTED = {
     answering.ask_questions: answering_sql.CITED_CONTEXTS,
     answering.evaluate_batch: answering_sql.BATCH_CONTEXTS,
     answering.evaluate_corpus: answering_sql.CORPUS_CONTEXTS,
+    answering.compare_evaluation_runs: answering_sql.RUN_COMPARISON,
     answering.generate_answers: answering_sql.ECHOED_ANSWERS,
     answering.judge_answers: answering_sql.WORD_OVERLAP_SCORES,
     scores.parse_scores: scores_sql.PARSED_SCORES,
@@ -95,6 +99,7 @@ EXPECTED = {
     indexes.probe_search: indexes_sql.PROBED_NEIGHBOURS,
     indexes.ann_recall_sweep: indexes_sql.RECALL_BY_PROBES,
     indexes.update_ann_index: indexes_sql.CELL_MOVES,
+    indexes.sync_ann_index: indexes_sql.SYNC_ACTIONS,
     streams.stream_chunk_dump: streams_sql.CHUNKS_BY_LINE,
     streams.stream_index_papers: streams_sql.NEWEST_PASSAGES,
     streams.stream_upsert_points: collection_sql.POINTS_AFTER_WRITES,
