@@ -1,5 +1,6 @@
 """The command line. Each command runs one job and prints its counts or rows as JSON Lines."""
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -11,17 +12,24 @@ from passagemill.defaults import CATEGORY, DIMENSION, EMBED_BATCH, TOP_K
 from passagemill.jobs import configured, evaluation, indexes, ingest, loading, maintenance
 from passagemill.jobs.configured import configured_encoder, configured_models
 from passagemill.jobs.retriever import Retriever
-from passagemill.operators.cells import DEFAULT_PROBES, Cells
+from passagemill.operators import results
+from passagemill.operators.cells import DEFAULT_RECALL, Cells
 from passagemill.operators.clustering import train_cells
 from passagemill.operators.points import describe_points, vector_dimension
-from passagemill.operators.results import mean_scores, question_scores
+from passagemill.operators.relevance import mean_measures, score_hits
 from passagemill.operators.topics import distinct_texts
 from passagemill.queries.catalog import all_queries, batch_queries, stream_queries
 from passagemill.session import build_session
+from passagemill.sources import reports
 from passagemill.sources.cell_index import CellIndex
 from passagemill.sources.collection import Collection
-from passagemill.sources.jsonl import encode_records, read_chunks, read_embedded, write_jsonl
-from passagemill.sources.reports import load_questions, read_report, read_report_files
+from passagemill.sources.jsonl import (
+    encode_records,
+    encoder_of,
+    read_chunks,
+    read_embedded,
+    write_jsonl,
+)
 from passagemill.sources.tables import write_table
 from passagemill.streaming.runner import Run
 
@@ -44,7 +52,10 @@ _ARGUMENTS = {
     "points": {"help": "a Parquet table of points"},
     "report": {"help": "the folder that an evaluation wrote"},
     "writes": {"help": "a Parquet table of point writes"},
-    "reports": {"help": "files that each hold one JSON array of results"},
+    "earlier": {"help": "the folder that an earlier evaluation wrote"},
+    "reports": {"help": "files that each hold one JSON array of results, or report folders"},
+    "hits": {"help": "a Parquet table with question_id, point_id and rank"},
+    "relevant": {"help": "a Parquet table with the question_id and point_id of each right answer"},
     "collection": {"help": "the folder of a collection"},
     "index": {"help": "the folder of a cell index"},
     "tables": {"help": "a folder of Parquet tables, each named TABLE.parquet"},
@@ -54,6 +65,7 @@ _ARGUMENTS = {
     "--category": {"default": CATEGORY, "help": "a substring of categories (%(default)s)"},
     "--only": {"metavar": "CATEGORY", "help": "keep only this category's papers"},
     "--schema": {"help": "the columns, as in 'id string, title string'; by default inferred"},
+    "--folders": {"action": "store_true", "help": "the pattern names evaluations' own folders"},
     "--parquet": {"action": "store_true", "help": "the papers are a Parquet table"},
     "--interval": {"help": "keep running and look for files this often, as in '1 minute'"},
     "--max-lateness": {"help": "bound the state by dropping later verdicts, as in '7 days'"},
@@ -71,12 +83,12 @@ _ARGUMENTS = {
     "--question": {"action": "append", "help": "a question; may be given many times"},
     "--questions": {"help": "a Parquet table with question_id and question"},
     "--index": {"help": "search through this cell index instead of exactly"},
-    "--probes": {"type": int, "default": DEFAULT_PROBES, "help": "cells to search per question"},
+    "--recall": {"type": float, "default": DEFAULT_RECALL, "help": "share of true hits to aim for"},
     "-k": {"type": int, "default": TOP_K, "help": "passages per question"},
     "--cells": {"type": int, "help": "by default the square root of the number of points"},
     "--seed": {"type": int, "default": 0},
 }
-_SEARCH = ("--encoder", "-k", "--index", "--probes")
+_SEARCH = ("--encoder", "-k", "--index", "--recall")
 _PACING = ("--calls-per-minute", "--pause", "--concurrency", "--retry-failed")
 _CHAT = ("--chat-url", "--answer-model", "--judge-model", *_PACING)
 _QUESTIONS = ("--question", "--questions")
@@ -125,15 +137,15 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("filter", "source", "output", "--category")
+@_command("filter", "source", "output", "--category", "--schema")
 def _filter(spark: SparkSession, args: Namespace) -> dict:
     """Save one category's papers from a dump."""
-    return ingest.filter_dump(spark, args.source, args.output, args.category)
+    return ingest.filter_dump(spark, args.source, args.output, args.category, args.schema)
 
 
 @_command("convert", "source", "output", "--only", "--schema")
 def _convert(spark: SparkSession, args: Namespace) -> dict:
-    """Save a dump's papers as a Parquet table."""
+    """Save a dump's papers as a Parquet table, and set aside the lines that do not fit it."""
     return ingest.convert_dump(spark, args.source, args.output, args.only, args.schema)
 
 
@@ -160,6 +172,7 @@ def _load(spark: SparkSession, args: Namespace) -> dict:
 def _reload(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add only the embedded passages that a collection does not hold yet."""
     collection = Collection.open(spark, args.collection)
+    collection.require_space(collection.settings.dim, encoder_of(spark, args.source))
     plan = loading.reload_collection(collection, read_embedded(spark, args.source))
     return plan.groupBy("action").count()
 
@@ -188,10 +201,14 @@ def _describe(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("upsert", "writes", "collection", "--index")
 def _upsert(spark: SparkSession, args: Namespace) -> dict:
     """Apply point writes to a collection, and to its cell index if one is named."""
-    writes = spark.read.parquet(args.writes)
-    counts = maintenance.upsert_points(Collection.open(spark, args.collection), writes)
-    if args.index:
-        indexes.update_ann_index(CellIndex.open(spark, args.index), writes)
+    writes, collection = spark.read.parquet(args.writes), Collection.open(spark, args.collection)
+    index = CellIndex.open(spark, args.index) if args.index else None
+    matched = index and index.known_to_match(collection)
+    counts = maintenance.upsert_points(collection, writes)
+    if index:
+        indexes.update_ann_index(index, writes)
+    if matched:
+        index.note_match(collection)
     return counts
 
 
@@ -211,15 +228,17 @@ def _unused(spark: SparkSession, args: Namespace) -> dict:
 @_command("export", "collection", "output", "--replace")
 def _export(spark: SparkSession, args: Namespace) -> dict:
     """Write a collection as embedded records."""
-    points = Collection.open(spark, args.collection).points()
-    return maintenance.export_collection(points, args.output, args.replace)
+    collection = Collection.open(spark, args.collection)
+    points, encoder = collection.points(), collection.settings.encoder
+    return maintenance.export_collection(points, args.output, args.replace, encoder)
 
 
 @_command("reembed", "collection", "output", "--encoder")
 def _reembed(spark: SparkSession, args: Namespace) -> dict:
     """Encode a collection's passages afresh into a new collection."""
     points, encoder = Collection.open(spark, args.collection).points(), configured_encoder(spark)
-    return {"points": loading.reembed_collection(points, args.output, encoder).size()}
+    moved = loading.reembed_collection(points, args.output, encoder)
+    return {"points": moved.size(), "failed": moved.failed_points().count()}
 
 
 @_command("train-index", "collection", "output", "--cells", "--seed")
@@ -227,15 +246,19 @@ def _train_index(spark: SparkSession, args: Namespace) -> dict:
     """Learn and store a cell index of a collection."""
     collection = Collection.open(spark, args.collection)
     points, dim = collection.points(), collection.settings.dim
-    cells = Cells(train_cells(points, args.cells, args.seed, dim), dim)
-    return indexes.build_ann_index(points, cells, args.output)
+    cells = Cells(train_cells(points, args.cells, args.seed, dim, exact=False), dim, exact=False)
+    counts = indexes.build_ann_index(points, cells, args.output)
+    CellIndex.open(spark, args.output).note_match(collection)
+    return counts
 
 
 @_command("sync-index", "collection", "index")
 def _sync_index(spark: SparkSession, args: Namespace) -> dict:
     """Bring a cell index up to date after loads or a compaction."""
-    points = Collection.open(spark, args.collection).points()
-    return indexes.sync_ann_index(CellIndex.open(spark, args.index), points)
+    collection, index = Collection.open(spark, args.collection), CellIndex.open(spark, args.index)
+    outcomes = indexes.sync_ann_index(index, collection.points())
+    index.note_match(collection)
+    return dict(outcomes.groupBy("action").count().collect())
 
 
 @_command("fit-encoder", "source", "output", "--seed")
@@ -248,7 +271,7 @@ def _fit_encoder(spark: SparkSession, args: Namespace) -> dict:
 @_command("search", "collection", "question", *_SEARCH)
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the passages nearest to a question."""
-    found = _retriever(spark, args).retrieve(load_questions(spark, args.question))
+    found = _retriever(spark, args).retrieve(reports.load_questions(spark, args.question))
     return found.selectExpr("inline(passages)")
 
 
@@ -279,24 +302,54 @@ def _evaluate_corpus(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("scores", "report", "output")
 def _scores(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save an evaluation's scores per question, and show each arm's mean scores."""
-    report = read_report(spark, args.report)
-    write_jsonl(question_scores(report), args.output, replace=True)
-    return mean_scores(report)
+    report = reports.read_report(spark, args.report)
+    write_jsonl(results.question_scores(report), args.output, replace=True)
+    return results.mean_scores(report)
 
 
-@_command("summarize", "reports", "output")
+@_command("compare", "earlier", "report", "output")
+def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save how each answer's score changed between two evaluations, and count the outcomes."""
+    changes = write_table(evaluation.compare_runs(spark, args.earlier, args.report), args.output)
+    return changes.groupBy("arm", "outcome").count()
+
+
+@_command("summarize", "reports", "output", "--folders")
 def _summarize(spark: SparkSession, args: Namespace) -> dict:
-    """Save the scores in single-file reports, and a list of the unreadable ones."""
-    reports = read_report_files(spark, args.reports)
-    scores = evaluation.summarize_report_files(reports, f"{args.output}/unreadable")
+    """Save the scores in many reports, and a list of the unreadable files."""
+    if args.folders:
+        scores = results.summarize_reports(reports.read_report_folders(spark, args.reports))
+    else:
+        files = reports.read_report_files(spark, args.reports)
+        scores = evaluation.summarize_report_files(files, f"{args.output}/unreadable")
     return {"scores": write_jsonl(scores, f"{args.output}/scores", replace=True)}
 
 
+@_command("regressions", "reports", "output", "--folders")
+def _regressions(spark: SparkSession, args: Namespace) -> dict:
+    """Save the questions whose grounded answer scored worse than in the report before."""
+    if args.folders:
+        listed = reports.read_report_folders(spark, args.reports)
+    else:
+        files = reports.read_report_files(spark, args.reports)
+        listed = results.list_results(results.parse_reports(files))
+    return {"drops": write_jsonl(results.report_regressions(listed), args.output, replace=True)}
+
+
+@_command("score-hits", "hits", "relevant", "output", "-k")
+def _score_hits(spark: SparkSession, args: Namespace) -> dict:
+    """Save each question's recall, reciprocal rank and nDCG, and show their means."""
+    hits, relevant = spark.read.parquet(args.hits), spark.read.parquet(args.relevant)
+    return mean_measures(write_table(score_hits(hits, relevant, k=args.k), args.output))
+
+
 @_command("query", "query", "tables", "output", "--encoder", *_CHAT)
 def _query(spark: SparkSession, args: Namespace) -> dict:
-    """Run a named query on a folder of Parquet tables and save its result."""
-    result = batch_queries()[args.query](spark, args.tables)
-    return {"rows": write_table(result, args.output).count()}
+    """Run a named query and save its result. Model calls are kept in OUTPUT.run for a restart."""
+    query, options = batch_queries()[args.query], {}
+    if "run_dir" in inspect.signature(query).parameters:
+        options["run_dir"] = f"{args.output.rstrip('/')}.run"
+    return {"rows": write_table(query(spark, args.tables, **options), args.output).count()}
 
 
 @_command("stream", "stream", "tables", "output", *_TRIGGER, "--encoder", *_CHAT)
@@ -325,4 +378,4 @@ def _questions(spark: SparkSession, args: Namespace) -> DataFrame | list[str]:
 def _retriever(spark: SparkSession, args: Namespace) -> Retriever:
     collection = Collection.open(spark, args.collection)
     index = CellIndex.open(spark, args.index) if args.index else None
-    return Retriever(collection, configured_encoder(spark), args.k, index, args.probes)
+    return Retriever(collection, configured_encoder(spark), args.k, index, args.recall)

@@ -1,8 +1,10 @@
 """The commands, run in this process."""
 
 import json
+import math
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -38,9 +40,10 @@ def run(spark, capsys, configure, tmp_path):
 
 def test_the_stages_one_by_one_from_dump_to_report(run):
     assert run("filter @dump @filtered") == [{"papers": 2}]
-    assert run("convert @dump @table --only math") == [{"papers": 1}]
+    assert run("convert @dump @table --only math") == [{"papers": 1, "set_aside": 0}]
     assert run("chunk @filtered @chunks") == [{"chunks": 2}]
-    assert run("embed @chunks @embedded") == [{"chunks": 2, "batches": 1, "embeddings": 2}]
+    [counts] = run("embed @chunks @embedded")
+    assert counts == {"chunks": 2, "batches": 1, "embeddings": 2, "failed": 0}
     assert run("load @embedded @papers") == run("load @embedded @papers")
     assert run("compact @papers") == [{"removed": 2}]
     assert len(run("unused @papers")[0]["folders"]) == 2
@@ -52,6 +55,17 @@ def test_the_stages_one_by_one_from_dump_to_report(run):
     assert counts == {"results": 2}
     means = {row["metric"]: row["mean_with_context"] for row in run("scores @report @scores")}
     assert means.keys() == set(METRICS)
+    assert {row["outcome"] for row in run("compare @report @report @changes")} == {"same"}
+    assert run("summarize --folders @report @summary") == [{"scores": 2 * len(METRICS)}]
+    assert run("regressions --folders @report @drops") == [{"drops": 0}]
+
+
+def test_any_hits_can_be_scored_against_relevant_points(run, tmp_path):
+    hits = {"question_id": [1, 1, 3], "point_id": ["x", "a", "a"], "rank": [1, 2, 1]}
+    pq.write_table(pa.table(hits), tmp_path / "hits")
+    pq.write_table(pa.table({"question_id": [1, 2], "point_id": ["a", "a"]}), tmp_path / "relevant")
+    expected = {"questions": 2, "recall": 0.5, "reciprocal_rank": 0.25, "ndcg": 0.5 / math.log2(3)}
+    assert run("score-hits @hits @relevant @scores") == [pytest.approx(expected)]
 
 
 def test_searching_a_learned_index_with_a_learned_encoder(run):
@@ -60,8 +74,8 @@ def test_searching_a_learned_index_with_a_learned_encoder(run):
     run("fit-encoder @chunks @encoder")
     assert run("reembed @papers @moved --encoder fitted:@encoder") == [{"points": 2}]
     assert run("train-index @moved @index") == [{"indexed": 2, "left_out": 0}]
-    assert run("sync-index @moved @index") == [{"assigned": 0, "removed": 0}]
-    hits = run("search --encoder fitted:@encoder --index @index --probes 1 @moved", QUESTION)
+    assert run("sync-index @moved @index") == [{"kept": 2}]
+    hits = run("search --encoder fitted:@encoder --index @index --recall 0.9 -k 1 @moved", QUESTION)
     assert [hit["chunk"] for hit in hits] == ABSTRACTS[:1]
 
 
