@@ -2,8 +2,8 @@
 
 Every node of a random tree picks a few places of the MinHash signature and sends each of its
 documents to the child named by the minwise token there. A pair of similarity s follows a pick
-together with probability s, so with 1 / threshold picks a node, pairs above the threshold tend to
-stay together while the others part. Small nodes are compared exhaustively.
+together with probability s, so with over 1 / threshold picks a node, pairs above the threshold tend
+to stay together while the others part. Small nodes are compared exhaustively.
 """
 
 import math
@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from passagemill.llm.arrays import ODD, Ragged, blocks, mix, ranges
 from passagemill.llm.components import merge_labels
 from passagemill.llm.groups import map_groups
-from passagemill.plans.scratch import materialize
+from passagemill.llm.stored import Stored
 from passagemill.plans.skew import lookup
 
 SIGNATURE_SIZE = 128
-# The nodes near a root are large in any corpus, so the first levels are not counted.
-_FIRST_LEVELS = 3
-_USUAL_DEPTH = 5
+# Nodes are counted only every few levels, as each count is a shuffle.
+_LEVELS_PER_STEP = 3
+_USUAL_DEPTH = 3 * _LEVELS_PER_STEP
 _DENSITY_PLACES = 32
+_MEMBER = ["doc_id", "weight", "n_paths"]
+_GROUPS = "doc_id bigint, weight double, n_paths bigint, leader bigint"
 
 
 def signatures(sets: Ragged) -> np.ndarray:
@@ -50,8 +52,9 @@ class ChosenPaths:
     seed: int
 
     def groups(self, sets: DataFrame) -> DataFrame:
-        """From ``(doc_id, signature)``, rows ``(doc_id, leader)`` that name groups of candidates.
+        """Groups of candidates among ``(doc_id, signature, weight)``, each named by its ``leader``.
 
+        ``n_paths`` counts how often a member was found there, which is highest for a typical one.
         Deeper trees lose more pairs, so trees are added until there are enough for the depth that
         the corpus turned out to need.
         """
@@ -63,9 +66,10 @@ class ChosenPaths:
 
     def trees_needed(self, depth: int) -> int:
         """How many trees keep a pair at the threshold together for ``depth`` levels."""
-        least = self.least_agreement()
+        if not (least := self.least_agreement()):
+            raise ValueError(f"Signatures cannot tell a similarity as low as {self.threshold}")
         share = np.arange(least, SIGNATURE_SIZE + 1) / SIGNATURE_SIZE
-        extra, picks = math.modf(1 / self.threshold)
+        extra, picks = math.modf(self._mean_picks())
         lost = np.zeros_like(share)
         for _ in range(depth):
             fails = 1 - share * (1 - lost)
@@ -79,43 +83,56 @@ class ChosenPaths:
         """In how many places two signatures must agree for their sets to be compared."""
         return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) / 2))
 
+    def _mean_picks(self) -> float:
+        """Enough to sustain, at any depth, a pair whose signatures agree just enough."""
+        return SIGNATURE_SIZE / self.least_agreement()
+
     def _agreement_chances(self) -> np.ndarray:
         n, p = SIGNATURE_SIZE, self.threshold
         return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
     def _grow(self, sets: DataFrame, trees: range) -> tuple[list[DataFrame], int]:
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in trees))
-        level = self._branch(sets.withColumn("nodes", roots), _FIRST_LEVELS)
-        leaves, dense_groups, depth = [], [], _FIRST_LEVELS
+        crowded, leaves, dense_groups, depth = sets.withColumn("nodes", roots), [], [], 0
         while True:
-            sizes = level.groupBy("node").count().where("count > 1")
-            members = materialize(lookup(level, sizes, "node", how="inner"))
-            leaves.append(members.where(F.col("count") <= self.node_size).drop("count"))
-            crowded = members.where(F.col("count") > self.node_size).drop("count")
-            if crowded.isEmpty():
+            members, depth = self._shared_nodes(self._branch(crowded)), depth + _LEVELS_PER_STEP
+            signed = lookup(members.side, sets, "doc_id", how="inner")
+            leaves.append(signed.where("NOT crowded"))
+            if not members.counts["crowded"]:
                 break
-            crowded = lookup(crowded, sets, "doc_id", how="inner")
-            crowded = materialize(lookup(crowded, self._dense_nodes(crowded), "node"))
-            dense_groups.append(crowded.where("leader IS NOT NULL").select("doc_id", "leader"))
-            mixed = crowded.where("leader IS NULL")
-            if mixed.isEmpty():
+            nodes = Stored(self._leaders(signed.where("crowded")), mixed=F.isnull("leader"))
+            crowded = lookup(signed.where("crowded"), nodes.side, "node", how="inner")
+            dense_groups.append(crowded.where("leader IS NOT NULL").select(*_MEMBER, "leader"))
+            if not nodes.counts["mixed"]:
                 break
-            level, depth = self._branch(mixed.withColumn("nodes", F.array("node")), 1), depth + 1
-        small = lookup(reduce(DataFrame.unionByName, leaves), sets, "doc_id", how="inner")
-        schema = "doc_id bigint, leader bigint"
-        compared = map_groups(small, ["node", "doc_id"], "signature", self._compare, schema)
+            crowded = crowded.where("leader IS NULL").withColumn("nodes", F.array("node"))
+        small = reduce(DataFrame.unionByName, leaves)
+        compared = map_groups(small, ["node", "doc_id"], "signature", self._compare, _GROUPS)
         return [compared, *dense_groups], depth
 
-    def _branch(self, members: DataFrame, levels: int) -> DataFrame:
-        """The nodes that each document reaches, ``levels`` below those it is in."""
+    def _shared_nodes(self, level: DataFrame) -> Stored:
+        """The members of the nodes that have several.
+
+        The trees find the same few documents again and again, so small nodes with the same first
+        member become one, under that member's id.
+        """
+        sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+        members = lookup(level, sizes.where("n > 1"), "node", how="inner")
+        crowded = F.col("n") > self.node_size
+        node = F.when(crowded, F.col("node")).otherwise(F.col("first"))
+        members = members.groupBy(node.alias("node"), crowded.alias("crowded"), "doc_id")
+        return Stored(members.agg(F.count("*").alias("n_paths")), crowded=F.col("crowded"))
+
+    def _branch(self, members: DataFrame) -> DataFrame:
+        """The nodes that each document reaches, one step below those it is in."""
 
         def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (batch[block] for batch in batches for block in blocks(batch["signature"])):
                 tokens = _matrix(part["signature"]).astype(np.uint64)
                 start = Ragged.of_lists(part["nodes"])
                 nodes, rows = start.values.astype(np.uint64), start.owners
-                for _ in range(levels):
-                    picks = (1 / self.threshold + (nodes >> 11) / 2**53).astype(np.int64)
+                for _ in range(_LEVELS_PER_STEP):
+                    picks = (self._mean_picks() + (nodes >> 11) / 2**53).astype(np.int64)
                     draws = mix(np.repeat(nodes, picks) + ranges(1, picks).astype(np.uint64) * ODD)
                     rows = np.repeat(rows, picks)
                     nodes = mix(draws ^ tokens[rows, draws % SIGNATURE_SIZE])
@@ -125,18 +142,15 @@ class ChosenPaths:
         members = members.select("doc_id", "signature", "nodes")
         return members.mapInArrow(descend, "node bigint, doc_id bigint")
 
-    def _dense_nodes(self, members: DataFrame) -> DataFrame:
-        """Nodes whose members are so alike on average that branching would only copy them.
+    def _leaders(self, members: DataFrame) -> DataFrame:
+        """Each node with a ``leader`` if it is so uniform that branching would only copy it.
 
         With one bit of a token as +1 or -1, the squared mean estimates the mean similarity.
         """
         signs = (F.col("signature")[i].bitwiseAND(1) * 2 - 1 for i in range(_DENSITY_PLACES))
         similarity = sum(F.avg(sign) ** 2 for sign in signs) / _DENSITY_PLACES
-        nodes = members.groupBy("node").agg(
-            F.min("doc_id").alias("leader"), similarity.alias("similarity")
-        )
-        dense = F.col("similarity") >= self.least_agreement() / SIGNATURE_SIZE
-        return nodes.where(dense).drop("similarity")
+        dense = similarity >= self.least_agreement() / SIGNATURE_SIZE
+        return members.groupBy("node").agg(F.when(dense, F.min("doc_id")).alias("leader"))
 
     def _compare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Compare the signatures within each node, and name each connected set by its first id."""
@@ -150,8 +164,8 @@ class ChosenPaths:
             alike = apart[(tokens[apart] == tokens[apart - distance]).sum(axis=1) >= least]
             labels = merge_labels(labels, alike, alike - distance)
         linked = np.bincount(labels)[labels] > 1
-        doc_ids = batch["doc_id"].to_numpy()
-        return pa.record_batch({"doc_id": doc_ids[linked], "leader": doc_ids[labels[linked]]})
+        groups = batch.select(_MEMBER).append_column("leader", batch["doc_id"].take(labels))
+        return groups.filter(linked)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

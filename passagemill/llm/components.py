@@ -1,27 +1,51 @@
 """Connected components, across a cluster and within one task."""
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.plans.scratch import materialize
+from passagemill.llm.stored import ROWS_PER_TASK, Stored
 from passagemill.plans.skew import lookup
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> Stored:
     """From pairs of ids, each ``child`` with its ``parent``, the smallest id that it can reach.
 
     The smallest ids themselves get no row. Large-star and small-star steps alternate until every
     component is a star (Kiveris et al., 2014), which takes about log n rounds. Each step is a
-    minimum and a join, so no task gathers the neighbours of a hub.
+    minimum and a join, so no task gathers the neighbours of a hub. Before a round, every task
+    turns the edges that it happens to hold into stars, which saves most of the rounds.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
+    links = links.toDF("child", "parent").where("child != parent")
+    contract = partial(_contract, most_edges=edges_per_task)
     while True:
-        edges = materialize(edges.where("child != parent").distinct())
-        if _are_stars(edges):
+        edges = Stored(links)
+        tasks = max(1, math.ceil(edges.count / edges_per_task))
+        edges = Stored(edges.rows.coalesce(tasks).mapInArrow(contract, links.schema).distinct())
+        if _are_stars(edges.rows):
             return edges
-        edges = _small_star(_large_star(edges))
+        links = _small_star(_large_star(edges.rows))
+
+
+def _contract(batches: Iterable[pa.RecordBatch], most_edges: int) -> Iterator[pa.RecordBatch]:
+    def stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+        ids, ends = np.unique(np.stack(edges.columns), return_inverse=True)
+        roots = ids[merge_labels(np.arange(len(ids)), *ends)]
+        return pa.record_batch({"child": ids[ids != roots], "parent": roots[ids != roots]})
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= most_edges:
+            yield stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield stars(pa.concat_batches(held))
 
 
 def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:
@@ -42,7 +66,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("child", "parent")))
     roles = ends.groupBy("col").agg(F.count("*").alias("degree"), F.min("pos").alias("role"))
-    return roles.where("degree > 1 AND role = 0").isEmpty()
+    return roles.where("degree > 1 AND role = 0").count() == 0
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

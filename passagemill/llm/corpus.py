@@ -1,19 +1,14 @@
 """A table of documents as the operators that compare documents see it."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.plans.scratch import materialize, scratch_path
-from passagemill.plans.sizing import broadcast_if_small
+from passagemill.llm.stored import Stored
+from passagemill.plans.scratch import materialize
 from passagemill.plans.skew import lookup
 
-# So many small structs in a list take the room of one row in a broadcast.
-_ITEMS_PER_ROW = 4
-
 
 class Corpus:
     """One text per integer id, and the way back from results per id to the caller's rows.
@@ -27,10 +22,10 @@ class Corpus:
         doc_id, text = F.col(id_column).cast("bigint"), F.col(text_column)
         self._rows = rows.withColumn(self._id, doc_id)
         counts = self._rows.where(doc_id.isNotNull()).groupBy(self._id).count()
-        repeated = materialize(counts.where("count > 1").select(self._id))
+        repeated = Stored(counts.where("count > 1").select(self._id))
         self._distinct = self._rows
-        if not repeated.isEmpty():
-            self._resolve(repeated, text)
+        if repeated.count:
+            self._resolve(repeated.side, text)
         self.texts = self._distinct.select(F.col(self._id).alias("doc_id"), text.alias("text"))
         self.texts = self.texts.where(F.col("doc_id").isNotNull())
 
@@ -66,26 +61,3 @@ class Corpus:
 def unused_name() -> str:
     """A name for a working column that no column of the caller's has."""
     return f"_{uuid.uuid4().hex}"
-
-
-def join_side(rows: DataFrame, list_column: str | None = None) -> DataFrame:
-    """Compute and count narrow rows, and mark them for a broadcast only if they fit.
-
-    The other side of the join is then scanned and not shuffled. Items of ``list_column`` count too.
-    """
-    rows = materialize(rows)
-    room = F.lit(1) if list_column is None else 1 + F.size(list_column) / _ITEMS_PER_ROW
-    return broadcast_if_small(rows, int(rows.agg(F.sum(room)).first()[0] or 0))
-
-
-@contextmanager
-def working_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows as Parquet in a new shared folder, which is removed when the block ends."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "working")
-    rows.write.parquet(folder)
-    try:
-        yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

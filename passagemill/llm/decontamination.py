@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import by_blocks, code_points, ranges, strings
-from passagemill.llm.corpus import join_side, unused_name
+from passagemill.llm.corpus import unused_name
 from passagemill.llm.edit_distance import best_match, least_edits
 from passagemill.llm.seeds import CODE_POINTS, SPACE, FoldedTexts, Seeds
+from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import share, spread
 from passagemill.plans.skew import lookup
@@ -67,7 +68,7 @@ def mark_leaks(
         part = materialize(part.select(digest, F.explode(leaks).alias(leaks)))
         found = part if found is None else found.unionByName(part)
     found = found.groupBy(digest).agg(F.sort_array(F.collect_set(leaks)).alias(leaks))
-    marked = lookup(docs, join_side(found, leaks), digest)
+    marked = lookup(docs, Stored(found, leaks).side, digest)
     return marked.withColumn(output, F.coalesce(leaks, F.array())).drop(digest, leaks)
 
 

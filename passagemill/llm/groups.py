@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import blocks
-from passagemill.llm.corpus import join_side
+from passagemill.llm.stored import Stored
 from passagemill.plans.skew import lookup
 
 
@@ -26,7 +26,7 @@ def pivot_tiles(members: DataFrame, order: Column) -> DataFrame:
     sizes = members.groupBy("group").agg(
         F.ceil(F.sum("weight")).alias("n_blocks"), F.min(order).alias("pivot")
     )
-    dealt = lookup(members, join_side(sizes.where("n_blocks > 1")), "group")
+    dealt = lookup(members, Stored(sizes.where("n_blocks > 1")).side, "group")
     is_pivot, n_blocks = order.eqNullSafe(F.col("pivot")), F.coalesce("n_blocks", F.lit(1))
     own_block = F.array(F.pmod(F.xxhash64(order), n_blocks))
     dealt = dealt.select(

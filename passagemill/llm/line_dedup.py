@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from passagemill.functions.binding import let, once
 from passagemill.llm.arrays import by_blocks, code_points, run_starts, strings
-from passagemill.llm.corpus import Corpus, join_side, unused_name, working_table
+from passagemill.llm.corpus import Corpus, unused_name
 from passagemill.llm.edit_distance import within_edits
 from passagemill.llm.groups import map_groups, open_tiles, pivot_tiles
 from passagemill.llm.segments import edit_budgets, segment_keys
-from passagemill.plans.scratch import materialize
+from passagemill.llm.stored import Stored
+from passagemill.plans.scratch import working_table
 from passagemill.plans.sizing import spread
 from passagemill.plans.skew import lookup
 
@@ -77,10 +78,10 @@ def repeated_lines(
     with working_table(described) as lines:
         place = F.struct(*_PLACE)
         firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        lines = lookup(lines, join_side(firsts.where("n > 1").drop("n")), "digest")
+        lines = lookup(lines, Stored(firsts.where("n > 1").drop("n")).side, "digest")
         is_copy = F.coalesce(F.col("first") != place, F.lit(False))
-        copies = materialize(lines.where(is_copy).select(*_PLACE))
-        members = materialize(_sharing_segments(lines.where(~is_copy)))
+        copies = Stored(lines.where(is_copy).select(*_PLACE)).rows
+        members = Stored(_sharing_segments(lines.where(~is_copy))).rows
     verify = partial(_verify, max_edits=max_edits, chars_per_edit=chars_per_edit)
     near = _near_repeats(members, texts, verify).withColumn("exact", F.lit(False))
     return copies.withColumn("exact", F.lit(True)).unionByName(near)
@@ -101,7 +102,7 @@ def _removals(texts: DataFrame, settings: dict[str, int]) -> DataFrame:
         F.count_if("exact").alias("n_exact_lines"),
         F.count_if(~F.col("exact")).alias("n_near_lines"),
     )
-    return join_side(removals, "line_nos")
+    return Stored(removals, "line_nos").side
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:
@@ -119,7 +120,7 @@ def _sharing_segments(lines: DataFrame) -> DataFrame:
     sizes = postings.groupBy("group").agg(
         F.count("*").alias("n"), F.min(F.col("key").bitwiseAND(1)).alias("only_probed")
     )
-    shared = join_side(sizes.where("n > 1 AND only_probed = 0").select("group"))
+    shared = Stored(sizes.where("n > 1 AND only_probed = 0").select("group")).side
     return lookup(postings.drop("key"), shared, "group", how="inner")
 
 
@@ -130,12 +131,12 @@ def _near_repeats(members: DataFrame, texts: DataFrame, verify: partial) -> Data
         wanted = tiles.groupBy("doc_id").agg(
             F.collect_list(F.struct("line_no", "tile", "open")).alias("wanted")
         )
-        fetched = lookup(join_side(wanted, "wanted"), texts, "doc_id", how="inner")
+        fetched = lookup(Stored(wanted, "wanted").side, texts, "doc_id", how="inner")
         fetched = fetched.select("doc_id", "wanted", once(_lines("text")).alias("lines"))
         fetched = fetched.select("doc_id", "lines", F.inline("wanted"))
         rows = fetched.withColumn("line", F.col("lines")[F.col("line_no")]).drop("lines")
         found = map_groups(rows, ["tile", *_PLACE], "line", verify, "doc_id bigint, line_no int")
-        return materialize(found.distinct())
+        return Stored(found.distinct()).rows
 
     tiles = pivot_tiles(members, F.struct(*_PLACE))
     found = compare(tiles.withColumn("open", F.lit(True)))
@@ -143,7 +144,7 @@ def _near_repeats(members: DataFrame, texts: DataFrame, verify: partial) -> Data
     if crowded.isEmpty():
         return found
     crowded = lookup(crowded.distinct(), found.withColumn("open", F.lit(False)), *_PLACE)
-    crowded = materialize(crowded.fillna({"open": True}))
+    crowded = Stored(crowded.fillna({"open": True})).rows
     return found.unionByName(compare(open_tiles(crowded, F.struct(*_PLACE))))
 
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from passagemill.llm.arrays import Ragged, blocks, mix, run_starts, shingles, word_hashes
 from passagemill.llm.chosen_path import SIGNATURE_SIZE, ChosenPaths, signatures
 from passagemill.llm.components import connected_components, merge_labels
-from passagemill.llm.corpus import Corpus, join_side, unused_name, working_table
+from passagemill.llm.corpus import Corpus, unused_name
 from passagemill.llm.groups import map_groups, open_tiles, pivot_tiles
-from passagemill.plans.scratch import materialize
+from passagemill.llm.stored import Stored
+from passagemill.plans.scratch import working_table
 from passagemill.plans.sizing import spread
-from passagemill.plans.skew import fetch, lookup
+from passagemill.plans.skew import lookup
 
 _BLOCK_SHINGLES = 500_000
 _MATRIX_COLUMNS = 8192
@@ -39,8 +40,7 @@ def near_duplicate_classes(
     corpus = Corpus(docs, id_column, text_column)
     columns = {name: corpus.result(name) for name in ("n_shingles", "component_id")}
     kept = F.coalesce(corpus.result("component_id") == F.col(id_column), F.lit(True))
-    classes = link_texts(corpus.texts, **settings)
-    return corpus.attach(join_side(classes), {**columns, "kept": kept})
+    return corpus.attach(link_texts(corpus.texts, **settings).side, {**columns, "kept": kept})
 
 
 def drop_near_duplicates(
@@ -48,7 +48,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, unchanged. A repeated row stays once."""
     corpus, first = Corpus(docs, id_column, text_column), unused_name()
-    dropped = join_side(link_texts(corpus.texts, **settings).where("doc_id != component_id"))
+    dropped = Stored(link_texts(corpus.texts, **settings).rows.where("doc_id != component_id")).side
     marked = corpus.attach(dropped, {first: corpus.result("component_id")}, distinct=True)
     return marked.where(F.col(first).isNull()).drop(first)
 
@@ -61,7 +61,7 @@ def link_texts(
     node_size: int = 256,
     block_size: int = 128,
     seed: int = 0,
-) -> DataFrame:
+) -> Stored:
     """From ``(doc_id, text)`` with unique ids, ``(doc_id, n_shingles, component_id)``.
 
     Words are parted by ASCII white space, with A to Z in lower case. A text's set holds its runs of
@@ -78,17 +78,16 @@ def link_texts(
     sketch = partial(_sketch, shingle_words=shingle_words)
     with working_table(spread(texts).mapInArrow(sketch, _SKETCHES)) as sketches:
         equal = sketches.where("n_shingles > 0").groupBy("fingerprint", "n_shingles", "signature")
-        sets = materialize(equal.agg(F.min("doc_id").alias("doc_id")))
-        paths = ChosenPaths(threshold, recall, node_size, seed)
-        members = _merge_groups(paths.groups(sets.select("doc_id", "signature")))
         weight = F.greatest(F.lit(1 / block_size), F.col("n_shingles") / _BLOCK_SHINGLES)
-        members = lookup(members, sets.select("doc_id", weight.alias("weight")), "doc_id")
-        links = _confirm(materialize(members), texts, shingle_words, threshold)
+        sets = equal.agg(F.min("doc_id").alias("doc_id"), weight.alias("weight"))
+        sets = Stored(sets, "signature").rows
+        paths = ChosenPaths(threshold, recall, node_size, seed)
+        members = _merge_groups(paths.groups(sets.select("doc_id", "signature", "weight")))
+        components = connected_components(_confirm(members, texts, shingle_words, threshold))
         firsts = sets.select("fingerprint", F.col("doc_id").alias("child"))
-        firsts = lookup(firsts, connected_components(links), "child")
-        classes = lookup(sketches.drop("signature"), firsts, "fingerprint")
+        classes = lookup(sketches, lookup(firsts, components.side, "child"), "fingerprint")
         component = F.coalesce("parent", "child", "doc_id").alias("component_id")
-        return materialize(classes.select("doc_id", "n_shingles", component))
+        return Stored(classes.select("doc_id", "n_shingles", component))
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -114,13 +113,12 @@ def _sketch(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[p
 def _merge_groups(groups: DataFrame) -> DataFrame:
     """Fold the many trees' groups of the same documents into one, so that a text travels once.
 
-    A group moves as a whole to the lowest leader that its own leader has. ``n_paths`` counts how
-    often a member was found there, which is highest for the most typical one.
+    A group moves as a whole to the lowest leader that its own leader has.
     """
-    found = materialize(groups.groupBy("doc_id", "leader").count())
-    homes = found.groupBy("doc_id").agg(F.min("leader").alias("group"))
-    moved = lookup(found, homes.withColumnRenamed("doc_id", "leader"), "leader")
-    return moved.groupBy("group", "doc_id").agg(F.sum("count").alias("n_paths"))
+    found = Stored(groups).rows
+    homes = found.groupBy(F.col("doc_id").alias("leader")).agg(F.min("leader").alias("group"))
+    moved = lookup(found, homes, "leader").groupBy("group", "doc_id", "weight")
+    return Stored(moved.agg(F.sum("n_paths").alias("n_paths"))).rows
 
 
 def _confirm(
@@ -130,15 +128,15 @@ def _confirm(
     link = partial(_link_tiles, shingle_words=shingle_words, threshold=Fraction(str(threshold)))
 
     def compare(tiles: DataFrame) -> DataFrame:
-        tiles = fetch(tiles, texts, "doc_id")
-        return materialize(map_groups(tiles, ["tile", "doc_id"], "text", link, _CONFIRMED))
+        tiles = lookup(Stored(tiles).side, texts, "doc_id", how="inner")
+        return map_groups(tiles, ["tile", "doc_id"], "text", link, _CONFIRMED)
 
     most_typical = F.struct((-F.col("n_paths")).alias("rank"), "doc_id")
-    confirmed = compare(pivot_tiles(members, most_typical))
-    if not confirmed.where("crowded AND open").isEmpty():
-        crowded = confirmed.where("crowded").drop("root").distinct()
-        tiles = open_tiles(crowded, F.col("doc_id")).withColumn("is_pivot", F.lit(False))
-        confirmed = confirmed.unionByName(compare(tiles))
+    first = Stored(compare(pivot_tiles(members, most_typical)), open=F.expr("crowded AND open"))
+    confirmed = first.rows
+    if first.counts["open"]:
+        tiles = open_tiles(first.rows.where("crowded").drop("root").distinct(), F.col("doc_id"))
+        confirmed = confirmed.unionByName(compare(tiles.withColumn("is_pivot", F.lit(False))))
     return confirmed.select("doc_id", "root")
 
 

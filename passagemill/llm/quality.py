@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import Ragged, by_blocks
-from passagemill.llm.corpus import join_side, unused_name
+from passagemill.llm.corpus import unused_name
+from passagemill.llm.stored import Stored
 from passagemill.llm.text_statistics import STATISTICS, text_statistics
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import spread
@@ -80,7 +81,7 @@ def fit_quality_model(
     known = known.groupBy(F.col(id_column).alias("id"))
     known = known.agg(((F.min(label) + F.max(label)) / 2).alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    examples = spread(lookup(texts, join_side(known), "id", how="inner")).select(
+    examples = spread(lookup(texts, Stored(known).side, "id", how="inner")).select(
         "label",
         F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"),
         by_blocks(_statistics_lists, "array<double>")("text").alias("statistics"),

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.functions.binding import let, once
-from passagemill.llm.corpus import join_side, unused_name
+from passagemill.llm.corpus import unused_name
+from passagemill.llm.stored import Stored
 from passagemill.llm.trigram_query import EVERY_TEXT, Query, trigram_query
 from passagemill.plans.sizing import spread
 from passagemill.plans.skew import lookup
@@ -97,7 +98,7 @@ def scan_secrets(
         index = build_trigram_index(docs, id_column, text_column, needed)
     key, bitmaps = unused_name(), unused_name()
     block, bit = _posting_place(id_column)
-    candidates = join_side(_candidates(index, queries, needed).toDF(key, bitmaps), bitmaps)
+    candidates = Stored(_candidates(index, queries, needed).toDF(key, bitmaps), bitmaps).side
     rows = lookup(spread(docs).withColumn(key, block), candidates, key)
 
     found = [F.array().cast("array<struct<start:int,rule:int,end:int,kind:string>>")]

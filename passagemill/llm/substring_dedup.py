@@ -20,8 +20,9 @@ from passagemill.llm.arrays import (
     word_hashes,
 )
 from passagemill.llm.compact_windows import compact_windows, shared_passages
-from passagemill.llm.corpus import Corpus, join_side, unused_name, working_table
-from passagemill.plans.scratch import materialize
+from passagemill.llm.corpus import Corpus, unused_name
+from passagemill.llm.stored import Stored
+from passagemill.plans.scratch import working_table
 from passagemill.plans.sizing import spread
 from passagemill.plans.skew import lookup
 
@@ -51,7 +52,7 @@ def dedup_substrings(
     found = found.agg(F.sort_array(F.collect_list(F.struct(*_PASSAGE.names))).alias("passages"))
     passages = corpus.result("passages")
     cutting = by_blocks(_cut, _CUT_TYPE)(F.when(passages.isNotNull(), text), passages)
-    rows = corpus.attach(join_side(found, "passages"), {cut: cutting})
+    rows = corpus.attach(Stored(found, "passages").side, {cut: cutting})
     columns = {text_column: F.coalesce(F.col(cut)["text"], text), "passages": F.col(cut)["passages"]}
     return rows.withColumns(columns).drop(cut)
 
@@ -91,9 +92,9 @@ class PassageSearch:
         """From ``(doc_id, text)`` with unique ids, a row per passage, its range given in words."""
         windows = spread(texts).mapInArrow(self._windows, _WINDOWS)
         with working_table(_with_first_document(windows)) as shared:
-            pairs = materialize(self._candidates(shared.where("doc_id != source_id")))
-            verified = materialize(self._verify(join_side(pairs), texts))
-            rest = join_side(self._left_over(shared, pairs, verified), "firsts")
+            pairs = Stored(self._candidates(shared.where("doc_id != source_id")))
+            verified = Stored(self._verify(pairs.side, texts)).rows
+            rest = Stored(self._left_over(shared, pairs.rows, verified), "firsts").side
         runs = lookup(rest, texts, "doc_id", how="inner")
         runs = runs.mapInArrow(self._runs, "key bigint, doc_id bigint, start int")
         return verified.unionByName(self._merge_runs(_with_first_document(runs)))
@@ -161,7 +162,8 @@ class PassageSearch:
         )
         windows = lookup(shared.where("key % 2 = 0"), spans, "doc_id")
         windows = windows.where(~F.coalesce(inside, F.lit(False))).drop("spans")
-        windows = materialize(lookup(windows, pairs.withColumn("compared", F.lit(True)), *pairs.columns))
+        compared = pairs.withColumn("compared", F.lit(True))
+        windows = Stored(lookup(windows, compared, *pairs.columns)).rows
         follower = F.when(F.col("doc_id") != F.col("source_id"), F.col("doc_id"))
         keys = windows.groupBy("key").agg(
             (F.min(follower) < F.max(follower)).alias("several"),

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.functions.binding import once
-from passagemill.llm.corpus import join_side, unused_name
+from passagemill.llm.corpus import unused_name
+from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import materialize
 from passagemill.plans.skew import lookup
 
@@ -100,12 +101,12 @@ def fit_url_model(
     longest = _with_grams(examples.where(~held_out), order).groupBy("gram")
     longest = longest.agg(*(F.count_if(F.col("verdict") == v).alias(v) for v in _VERDICTS))
     grams = _with_suffixes(longest, order).groupBy("suffix")
-    grams = join_side(grams.agg(*(F.sum(v).alias(v) for v in _VERDICTS)))
+    grams = Stored(grams.agg(*(F.sum(v).alias(v) for v in _VERDICTS))).side
     contexts = grams.groupBy(_context()).agg(
         *(F.sum(v).alias(f"{v}_total") for v in _VERDICTS),
         *(F.count_if(F.col(v) > 0).alias(f"{v}_kinds") for v in _VERDICTS),
     )
-    model = UrlModel(grams, join_side(contexts), order)
+    model = UrlModel(grams, Stored(contexts).side, order)
 
     tested = score_urls(examples.where(held_out), model)
     bins = tested.groupBy(F.round("log_ratio", 2), F.col("verdict") == ALLOW).count()
@@ -122,10 +123,10 @@ def score_urls(pages: DataFrame, model: UrlModel, url_column: str = "url") -> Da
     key, ratio = unused_name(), unused_name()
     urls = materialize(pages.select(_text(url_column)).distinct())
     places = _with_grams(urls.withColumn(key, F.unhex(F.md5("url"))), model.order)
-    gram_ratios = join_side(_gram_ratios(places.select("gram").distinct(), model))
+    gram_ratios = Stored(_gram_ratios(places.select("gram").distinct(), model)).side
     ratios = lookup(places, gram_ratios, "gram").groupBy(key)
     ratios = ratios.agg(F.round(F.avg("log_ratio"), 6).alias(ratio))
-    scored = lookup(pages.withColumn(key, F.unhex(F.md5(_text(url_column)))), join_side(ratios), key)
+    scored = lookup(pages.withColumn(key, F.unhex(F.md5(_text(url_column)))), Stored(ratios).side, key)
     chance = F.round(1 / (1 + F.exp(-model.slope * F.col(ratio) - model.intercept)), 6)
     return scored.withColumns({"log_ratio": F.col(ratio), "allow_chance": chance}).drop(key, ratio)
 

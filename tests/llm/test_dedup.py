@@ -25,10 +25,11 @@ from tests.llm.texts import (
 )
 
 
+@pytest.mark.usefixtures("nothing_fits")
 def test_components_follow_long_chains_and_hubs(spark):
     ids = random.Random(0).sample(range(-50, 400), 300)
     links = [*zip(ids[:40], ids[1:41]), *((ids[50], other) for other in ids[50:200])]
-    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint").coalesce(2))
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), 50).rows
     expected = smallest_reachable(ids, links)
     assert dict(found.collect()) == {one: least for one, least in expected.items() if one != least}
 
