@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Tasks work on this much text at a time, so that their temporary arrays stay small.
 BLOCK_BYTES = 1 << 20
+CODE_POINTS = 0x110000
 # The step and the multipliers of the SplitMix64 generator.
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -104,17 +105,21 @@ def blocks(column: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(column)])
 
 
-def by_blocks(function: Callable[..., pa.Array], data_type: str) -> Callable[..., Column]:
+def by_blocks(
+    function: Callable[..., pa.Array], data_type: str, fusable: bool = False
+) -> Callable[..., Column]:
     """A column function that applies ``function`` block by block, sized by its first argument.
 
-    It is declared nondeterministic only so that a later filter does not run it a second time.
+    If ``fusable``, Spark may run it in one step with a function of its result. Otherwise it is
+    declared nondeterministic, so that a later filter on its result does not run it a second time.
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [function(*(column[block] for column in columns)) for block in blocks(columns[0])]
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(apply, data_type).asNondeterministic()
+    udf = F.arrow_udf(apply, data_type)
+    return udf if fusable else udf.asNondeterministic()
 
 
 def strings(texts: pa.Array) -> list[str]:

@@ -2,37 +2,19 @@
 
 import base64
 import heapq
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import Ragged, by_blocks, hash_bytes, strings, utf8
 from passagemill.llm.perfect_hash import PerfectHash
+from passagemill.llm.pre_tokens import SPLIT_PATTERN, PatternSplitter, StandardSplitter
 from passagemill.plans.sizing import share, spread
 
-# The split into pre-tokens that the 50,000-token byte vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Letters and numbers assigned after Unicode 16. The regex library knows them and tiktoken does
-# not, so they are split as symbols to give the same ids.
-_NEWER_CHARACTERS = (
-    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
-    "꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
-    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
-    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
-    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
-    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
-    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
-    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed"
-    "\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
-    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
-)
 _MEMO_ENTRIES = 400_000
 _MEMO_PIECE_BYTES = 64
 
@@ -47,7 +29,8 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        self._ranks = ranks
+        self._split = StandardSplitter() if pattern == SPLIT_PATTERN else PatternSplitter(pattern)
         self._memo: dict[bytes, bytes] = {}
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
@@ -63,11 +46,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text."""
-        unusual = pc.match_substring_regex(texts, _NEWER_CHARACTERS).to_pylist()
-        split = list(map(self._split, strings(texts), unusual))
-        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        pieces, first_pieces = self._split(strings(texts))
+        pieces = pieces.dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices.to_numpy())
-        first_pieces = np.cumsum([0, *map(len, split)])
         return Ragged(ids.values, ids.offsets[first_pieces]).to_lists()
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
@@ -79,17 +60,13 @@ class Vocabulary:
         data = utf8(tokens)
         return Ragged(data.values, data.offsets[ids.offsets]).to_binary()
 
-    def _split(self, text: str, unusual: bool | None) -> list[str]:
-        if not (unusual or self._pattern.groups):
-            return self._pattern.findall(text)
-        matches = self._pattern.finditer(regex.sub(_NEWER_CHARACTERS, "�", text))
-        return [text[match.start() : match.end()] for match in matches]
-
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         guesses = self._slot_ids[self._slot(_keys(pieces))]
         missed = pc.not_equal(self._tokens.take(guesses), pieces)
+        # Frequent pre-tokens are met early, so the newest entries are the ones to forget.
         if len(self._memo) > _MEMO_ENTRIES:
-            self._memo.clear()
+            while len(self._memo) > _MEMO_ENTRIES // 2:
+                self._memo.popitem()
         recall = self._memo.get
         merged = [recall(piece) or self._merge(piece) for piece in pieces.filter(missed).to_pylist()]
         whole = Ragged(guesses, np.arange(len(guesses) + 1)).to_binary()
@@ -131,7 +108,7 @@ def encode(
     pre-token of n bytes takes n log n steps.
     """
     shared = share(docs.sparkSession, vocabulary)
-    encoding = by_blocks(lambda texts: shared().encode(texts), "array<int>")
+    encoding = by_blocks(lambda texts: shared().encode(texts), "array<int>", fusable=True)
     return spread(docs).withColumn(output, encoding(F.col(text_column)))
 
 
@@ -143,7 +120,7 @@ def decode(
     A null or empty list gives no bytes. An id that is null or unknown raises an error.
     """
     shared = share(rows.sparkSession, vocabulary)
-    decoding = by_blocks(lambda token_ids: shared().decode(token_ids), "binary")
+    decoding = by_blocks(lambda token_ids: shared().decode(token_ids), "binary", fusable=True)
     return rows.withColumn(output, decoding(F.col(ids_column)))
 
 

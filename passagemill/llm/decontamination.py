@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.llm.arrays import by_blocks, code_points, ranges, strings
+from passagemill.llm.arrays import CODE_POINTS, by_blocks, code_points, ranges, strings
 from passagemill.llm.corpus import unused_name
 from passagemill.llm.edit_distance import best_match, least_edits
-from passagemill.llm.seeds import CODE_POINTS, SPACE, FoldedTexts, Seeds
+from passagemill.llm.seeds import SPACE, FoldedTexts, Seeds
 from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import share, spread

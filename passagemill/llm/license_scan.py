@@ -9,9 +9,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.llm.arrays import by_blocks, strings
+from passagemill.llm.arrays import CODE_POINTS, by_blocks, strings
 from passagemill.llm.corpus import unused_name
-from passagemill.llm.seeds import CODE_POINTS, SPACE, FoldedTexts, Region, Seeds
+from passagemill.llm.seeds import SPACE, FoldedTexts, Region, Seeds
 from passagemill.plans.sizing import share, spread
 
 

@@ -4,6 +4,7 @@ Each query applies one operator with its defaults to a whole table and returns a
 """
 
 import os
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from passagemill.llm.secret_scan import GENERIC_RULES, scan_secrets
 from passagemill.llm.substring_dedup import dedup_substrings
 from passagemill.llm.top_k_search import build_index, quantise, search_index
 from passagemill.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from passagemill.plans.sizing import share
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 URL_RULES = (
@@ -28,6 +30,7 @@ URL_RULES = (
     UrlRule(BLOCK, "net", "/es/"),
     UrlRule(BLOCK, "net", "/fr/"),
 )
+_DIGESTS = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,13 +70,11 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = read_vocabulary(tokenizer_dir)
-    rows = bpe.decode(bpe.encode(_texts(spark, tables_dir), vocabulary), vocabulary)
-    return rows.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(by_blocks(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    shared = share(spark, vocabulary)
+    digest = by_blocks(lambda ids: _digests(ids, shared().decode(ids)), _DIGESTS, fusable=True)
+    encoded = bpe.encode(_texts(spark, tables_dir), vocabulary)
+    digested = encoded.select("doc_id", digest("token_ids").alias("digests"))
+    return digested.select("doc_id", F.inline(F.array("digests")))
 
 
 def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,6 +160,9 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def _little_endian(token_ids: pa.Array) -> pa.Array:
+def _digests(token_ids: pa.Array, decoded: pa.Array) -> pa.Array:
     ids = Ragged.of_lists(token_ids)
-    return Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
+    packed = Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
+    hashes = ([sha256(data).hexdigest() for data in part.to_pylist()] for part in (packed, decoded))
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    return pa.StructArray.from_arrays([ids.lengths, *hashes], names)

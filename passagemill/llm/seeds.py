@@ -14,7 +14,6 @@ import numpy as np
 from passagemill.llm.arrays import Ragged, code_points, ranges, run_starts
 
 SPACE = ord(" ")
-CODE_POINTS = 0x110000
 
 
 class FoldedTexts:

@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from passagemill.llm import bpe, queries
+from passagemill.llm.pre_tokens import SPLIT_PATTERN, PatternSplitter, StandardSplitter
 from passagemill.llm.top_k_search import build_index, quantise, search_index
 from tests.comparison import rows_of
 
@@ -30,10 +31,15 @@ def vocabulary():
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    options = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
+@pytest.fixture(scope="module")
+def splitters():
+    return StandardSplitter(), PatternSplitter(SPLIT_PATTERN)
+
+
 def assert_round_trip(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [expected_ids(text or "") for text in texts]
@@ -41,7 +47,7 @@ def assert_round_trip(vocabulary, expected_ids, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text() | st.text("ab 's1=\n\x1c\xa0"), min_size=1, max_size=5))
+@given(st.lists(st.none() | st.text() | st.text("ab ''strevmld1=\n\x1c\xa0"), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_tiktoken(vocabulary, expected_ids, texts):
     assert_round_trip(vocabulary, expected_ids, texts)
 
@@ -52,6 +58,13 @@ def test_long_pre_tokens_and_all_scripts_get_the_ids_of_tiktoken(vocabulary, exp
     assert_round_trip(vocabulary, expected_ids, texts)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("é 'srel1-\n", max_size=25), min_size=1, max_size=4))
+def test_the_array_splitter_equals_its_pattern(splitters, texts):
+    (ours, our_offsets), (theirs, their_offsets) = (split(texts) for split in splitters)
+    assert ours.to_pylist() == theirs.to_pylist() and list(our_offsets) == list(their_offsets)
+
+
 def test_an_unknown_id_is_refused():
     sparse = bpe.Vocabulary({bytes([byte]): 2 * byte for byte in range(256)})
     with pytest.raises(ValueError, match="not in the vocabulary"):
@@ -66,6 +79,7 @@ def test_the_query_digests_every_documents_ids_and_text(spark, tables_dir, expec
     docs = queries.read_table(spark, tables_dir, "documents").select("doc_id", "text").collect()
     found = queries.token_round_trip(spark, tables_dir)
     assert sorted(rows_of(found)) == sorted(digests(*doc) for doc in docs)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") == 1
 
 
 @pytest.mark.parametrize("cramped", [False, True], ids=["broadcast", "grid"])
