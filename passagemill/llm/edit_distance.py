@@ -19,9 +19,8 @@ def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether ``limit`` edits turn one text into the other, on a band of 2 * limit + 1 bits."""
     if abs(len(left) - len(right)) > limit:
         return False
-    for _ in range(2):
-        same = _common_prefix(left, right)
-        left, right = left[same:][::-1], right[same:][::-1]
+    head, tail = common_ends(left, right)
+    left, right = left[head : len(left) - tail], right[head : len(right) - tail]
     # Bit b of the band stands for the character of `left` that lies b - limit after the column's.
     top, band = 2 * limit, (2 << 2 * limit) - 1
     goal = 1 << (limit + len(left) - len(right))
@@ -42,6 +41,12 @@ def within_edits(left: str, right: str, limit: int) -> bool:
     return True
 
 
+def common_ends(left: str, right: str) -> tuple[int, int]:
+    """How many characters two texts share at their start, and how many more at their end."""
+    head = _common_prefix(left, right)
+    return head, _common_prefix(left[head:][::-1], right[head:][::-1])
+
+
 def _common_prefix(left: str, right: str) -> int:
     low, high = 0, min(len(left), len(right))
     while low < high:

@@ -1,41 +1,27 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or within a few edits."""
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.functions.binding import let, once
-from passagemill.llm.arrays import by_blocks, code_points, run_starts, strings
+from passagemill.functions.binding import let
 from passagemill.llm.corpus import Corpus, unused_name
-from passagemill.llm.edit_distance import within_edits
-from passagemill.llm.groups import map_groups, open_tiles, pivot_tiles
-from passagemill.llm.segments import edit_budgets, segment_keys
+from passagemill.llm.line_join import LineJoin, has_content, split_lines
 from passagemill.llm.stored import Stored
-from passagemill.plans.scratch import working_table
-from passagemill.plans.sizing import spread
-from passagemill.plans.skew import lookup
 
-_PLACE = ["doc_id", "line_no"]
-_BLOCK_CHARS = 2 << 20
-_LETTER_BINS = 32
+_COUNTS = ("n_exact_lines", "n_near_lines")
 
 
 def dedup_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **settings: int
 ) -> DataFrame:
-    """Take the lines that ``repeated_lines`` finds with ``settings`` out of the texts.
+    """Take the lines that ``LineJoin(**settings)`` finds out of the texts.
 
     Adds ``n_exact_lines`` and ``n_near_lines``, the numbers removed. All rows stay, also those
     that lose every line. Null and empty texts, and rows that take no part (see ``Corpus``), are
     unchanged and count 0.
     """
     corpus = Corpus(docs, id_column, text_column)
-    counts = {
-        name: F.coalesce(corpus.result(name), F.lit(0)) for name in ("n_exact_lines", "n_near_lines")
-    }
+    counts = {name: F.coalesce(corpus.result(name), F.lit(0)) for name in _COUNTS}
     text = _without_lines(F.col(text_column), corpus.result("line_nos"))
     return corpus.attach(_removals(corpus.texts, settings), {text_column: text, **counts})
 
@@ -48,55 +34,11 @@ def drop_repeated_lines(
     line_nos, changed = corpus.result("line_nos"), unused_name()
     columns = {text_column: _without_lines(F.col(text_column), line_nos), changed: line_nos}
     cleaned = corpus.attach(_removals(corpus.texts, settings), columns)
-    return cleaned.where(F.col(changed).isNull() | _has_content(text_column)).drop(changed)
-
-
-def repeated_lines(
-    texts: DataFrame, max_edits: int = 3, chars_per_edit: int = 10, block_size: int = 256
-) -> DataFrame:
-    """From ``(doc_id, text)`` with unique ids, ``(doc_id, line_no, exact)`` of each repeat.
-
-    Lines end at a line feed and are ordered by id and number, from 0. A line is a repeat if an
-    earlier one, itself a repeat or not, lies within the pair's budget of character edits: one per
-    ``chars_per_edit`` characters of the shorter line, and ``max_edits`` at most. Blank lines are
-    never repeats.
-
-    The result is exact. Equal lines are merged by digest. The distinct ones are joined on segment
-    keys, and only those that share a key are read again and compared, ``block_size`` at a time.
-    """
-
-    def keys(lines: pa.Array) -> pa.Array:
-        return segment_keys(code_points(strings(lines)), max_edits, chars_per_edit).to_lists()
-
-    split = spread(texts).select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
-    described = split.where(_has_content("line")).select(
-        *_PLACE,
-        F.unhex(F.md5("line")).alias("digest"),
-        F.greatest(F.lit(1 / block_size), F.octet_length("line") / _BLOCK_CHARS).alias("weight"),
-        by_blocks(keys, "array<bigint>")("line").alias("keys"),
-    )
-    with working_table(described) as lines:
-        place = F.struct(*_PLACE)
-        firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        lines = lookup(lines, Stored(firsts.where("n > 1").drop("n")).side, "digest")
-        is_copy = F.coalesce(F.col("first") != place, F.lit(False))
-        copies = Stored(lines.where(is_copy).select(*_PLACE)).rows
-        members = Stored(_sharing_segments(lines.where(~is_copy))).rows
-    verify = partial(_verify, max_edits=max_edits, chars_per_edit=chars_per_edit)
-    near = _near_repeats(members, texts, verify).withColumn("exact", F.lit(False))
-    return copies.withColumn("exact", F.lit(True)).unionByName(near)
-
-
-def _lines(text: Column | str) -> Column:
-    return F.split(text, "\n")
-
-
-def _has_content(text: str) -> Column:
-    return F.col(text).rlike(r"\S")
+    return cleaned.where(F.col(changed).isNull() | has_content(text_column)).drop(changed)
 
 
 def _removals(texts: DataFrame, settings: dict[str, int]) -> DataFrame:
-    removals = repeated_lines(texts, **settings).groupBy("doc_id")
+    removals = LineJoin(**settings).repeats(texts).groupBy("doc_id")
     removals = removals.agg(
         F.collect_list("line_no").alias("line_nos"),
         F.count_if("exact").alias("n_exact_lines"),
@@ -110,66 +52,4 @@ def _without_lines(text: Column, line_nos: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    return F.when(line_nos.isNull(), text).otherwise(let(_lines(text), rest))
-
-
-def _sharing_segments(lines: DataFrame) -> DataFrame:
-    """Groups of the lines that hold or probe the same segment, if at least one holds it."""
-    postings = lines.select(*_PLACE, "weight", F.explode("keys").alias("key"))
-    postings = postings.withColumn("group", F.shiftright("key", 1))
-    sizes = postings.groupBy("group").agg(
-        F.count("*").alias("n"), F.min(F.col("key").bitwiseAND(1)).alias("only_probed")
-    )
-    shared = Stored(sizes.where("n > 1 AND only_probed = 0").select("group")).side
-    return lookup(postings.drop("key"), shared, "group", how="inner")
-
-
-def _near_repeats(members: DataFrame, texts: DataFrame, verify: partial) -> DataFrame:
-    """The members that lie within their budget of an earlier one in the same group."""
-
-    def compare(tiles: DataFrame) -> DataFrame:
-        wanted = tiles.groupBy("doc_id").agg(
-            F.collect_list(F.struct("line_no", "tile", "open")).alias("wanted")
-        )
-        fetched = lookup(Stored(wanted, "wanted").side, texts, "doc_id", how="inner")
-        fetched = fetched.select("doc_id", "wanted", once(_lines("text")).alias("lines"))
-        fetched = fetched.select("doc_id", "lines", F.inline("wanted"))
-        rows = fetched.withColumn("line", F.col("lines")[F.col("line_no")]).drop("lines")
-        found = map_groups(rows, ["tile", *_PLACE], "line", verify, "doc_id bigint, line_no int")
-        return Stored(found.distinct()).rows
-
-    tiles = pivot_tiles(members, F.struct(*_PLACE))
-    found = compare(tiles.withColumn("open", F.lit(True)))
-    crowded = tiles.where("crowded").select(*members.columns)
-    if crowded.isEmpty():
-        return found
-    crowded = lookup(crowded.distinct(), found.withColumn("open", F.lit(False)), *_PLACE)
-    crowded = Stored(crowded.fillna({"open": True})).rows
-    return found.unionByName(compare(open_tiles(crowded, F.struct(*_PLACE))))
-
-
-def _verify(batch: pa.RecordBatch, max_edits: int, chars_per_edit: int) -> pa.RecordBatch:
-    """Try each open line against the earlier ones of its tile, until one is near enough.
-
-    An edit adds at most one letter and removes at most one, so letter counts rule out most pairs.
-    """
-    lines = strings(batch["line"])
-    letters = code_points(lines)
-    bins = letters.owners * _LETTER_BINS + letters.values % _LETTER_BINS
-    counts = np.bincount(bins, minlength=len(lines) * _LETTER_BINS).astype(np.int32)
-    counts, lengths = counts.reshape(len(lines), _LETTER_BINS), letters.lengths
-    budgets, rows = edit_budgets(lengths, max_edits, chars_per_edit), np.arange(len(lines))
-    partners = np.maximum.accumulate(np.where(run_starts(batch["tile"].to_numpy()), rows, 0))
-    is_open, repeats = batch["open"].to_numpy(zero_copy_only=False).copy(), []
-    while (going := is_open[rows] & (partners < rows)).any():
-        rows, partners = rows[going], partners[going]
-        limits = np.minimum(budgets[rows], budgets[partners])
-        gaps = np.abs(lengths[rows] - lengths[partners])
-        close = np.flatnonzero(gaps <= limits)
-        moved = np.abs(counts[rows[close]] - counts[partners[close]]).sum(axis=1)
-        for pair in close[moved + gaps[close] <= 2 * limits[close]]:
-            if within_edits(lines[rows[pair]], lines[partners[pair]], int(limits[pair])):
-                repeats.append(rows[pair])
-                is_open[rows[pair]] = False
-        partners = partners + 1
-    return batch.select(_PLACE).take(np.array(repeats, np.int64))
+    return F.when(line_nos.isNull(), text).otherwise(let(split_lines(text), rest))

@@ -18,38 +18,52 @@ def edit_budgets(lengths: np.ndarray, max_edits: int, chars_per_edit: int) -> np
     return np.minimum(lengths // chars_per_edit, max_edits)
 
 
-def segment_keys(lines: Ragged, max_edits: int, chars_per_edit: int) -> Ragged:
-    """Each line's distinct keys. The lowest bit is 0 for its own segments and 1 for its probes."""
-    powers = np.cumprod(np.full(len(lines.values), ODD))
-    prefixes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(powers * lines.values)])
-    columns = []
+def segment_keys(
+    lines: Ragged,
+    max_edits: int,
+    chars_per_edit: int,
+    head: np.ndarray | int = 0,
+    tail: np.ndarray | int = 0,
+) -> Ragged:
+    """Each line's distinct keys. The lowest bit is 0 for its own segments and 1 for its probes.
+
+    The segments avoid the first ``head`` and last ``tail`` characters. That loses no pair among
+    lines that are trimmed alike, whatever those characters are.
+    """
+    hashes, columns = _SpanHashes(lines.values), [np.full(len(lines.lengths), _NO_KEY)]
     for gap in range(max_edits + 1):
-        shorter = lines.lengths - gap
-        budgets = edit_budgets(shorter, max_edits, chars_per_edit)
-        dropped = np.maximum(np.frexp(shorter)[1] - _CLASS_BITS, 0)
-        classes = shorter >> dropped << dropped
+        budgets = edit_budgets(lines.lengths - gap, max_edits, chars_per_edit)
+        inner = np.maximum(lines.lengths - gap - head - tail, 0)
+        dropped = np.maximum(np.frexp(inner)[1] - _CLASS_BITS, 0)
+        classes = inner >> dropped << dropped
         widths = classes // np.maximum(budgets + 1, 1)
         layouts = mix((classes * (max_edits + 1) + budgets).astype(np.uint64))
         for segment in range(max_edits + 1):
-            for shift in range(-segment, segment + 1):
-                if (least_budget := max(1, segment + abs(gap - shift))) > max_edits:
-                    continue
-                rows = np.flatnonzero(budgets >= least_budget)
-                place = np.where(segment == budgets, shorter - widths, segment * widths)
-                starts = (lines.offsets[:-1] + place + shift)[rows]
-                content = (prefixes[starts + widths[rows]] - prefixes[starts]) * _inverse(powers[starts])
+            place = np.where(segment == budgets, inner - widths, segment * widths)
+            starts = lines.offsets[:-1] + head + place
+            for shift in range(max(-segment, gap + segment - max_edits), segment + 1):
+                rows = np.flatnonzero(budgets >= max(1, segment + abs(gap - shift)))
+                content = hashes(starts[rows] + shift, widths[rows])
                 hashed = mix(mix(content) + layouts[rows] + np.uint64(segment)).view(np.int64)
-                columns.append(np.full(len(shorter), _NO_KEY))
+                columns.append(columns[0].copy())
                 columns[-1][rows] = hashed << 1 | (gap > 0 or shift != 0)
-    keys = np.sort(np.column_stack([*columns, np.full(len(lines.lengths), _NO_KEY)]), axis=1)
+    keys = np.sort(np.column_stack(columns), axis=1)
     fresh = keys != _NO_KEY
     fresh[:, 1:] &= keys[:, 1:] >> 1 != keys[:, :-1] >> 1
     return Ragged.of_lengths(keys[fresh], fresh.sum(axis=1))
 
 
-def _inverse(odd: np.ndarray) -> np.ndarray:
-    """The inverses of odd numbers modulo 2 ** 64, by Newton's iteration."""
-    inverse = odd
-    for _ in range(5):
-        inverse = inverse * (2 - odd * inverse)
-    return inverse
+class _SpanHashes:
+    """Polynomial hashes of any spans of a sequence, each from two prefix sums."""
+
+    def __init__(self, values: np.ndarray):
+        self._powers = np.cumprod(np.full(len(values) + 1, ODD))
+        self._sums = np.cumulative_sum(self._powers[:-1] * values, include_initial=True)
+
+    def __call__(self, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        starts = np.where(widths > 0, starts, 0)
+        power = inverse = self._powers[starts]
+        # Newton's iteration inverts an odd number modulo 2 ** 64.
+        for _ in range(5):
+            inverse = inverse * (2 - power * inverse)
+        return (self._sums[starts + widths] - self._sums[starts]) * inverse

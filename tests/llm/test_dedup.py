@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from passagemill.llm import line_join
 from passagemill.llm.components import connected_components
 from passagemill.llm.groups import open_tiles
 from passagemill.llm.line_dedup import dedup_lines
@@ -35,7 +36,7 @@ def test_components_follow_long_chains_and_hubs(spark):
 
 
 def test_an_open_member_meets_its_whole_group_in_small_tiles(spark):
-    members = spark.range(200).selectExpr("id", "id % 2 AS group", "id < 50 AS open", "0.1d AS weight")
+    members = spark.range(200).selectExpr("id", "id % 2 AS group", "id < 50 open", "0.1d weight")
     tiles = defaultdict(list)
     for row in open_tiles(members, F.col("id")).collect():
         tiles[row.tile].append(row.id)
@@ -58,7 +59,9 @@ def near_copies():
     return chance.sample(texts, len(texts)) + [f"{templated[3]} more"]
 
 
-@pytest.mark.parametrize("settings", [{}, {"node_size": 12, "block_size": 8}], ids=["roomy", "split"])
+@pytest.mark.parametrize(
+    "settings", [{}, {"node_size": 12, "block_size": 8}], ids=["roomy", "split"]
+)
 def test_near_duplicate_classes_equal_all_pairs(spark, request, settings):
     if settings:
         request.getfixturevalue("nothing_fits")
@@ -74,14 +77,16 @@ def test_near_duplicate_classes_equal_all_pairs(spark, request, settings):
     assert by_id(found) == [(n, len(own), least[n], least[n] == n) for n, own in enumerate(sets)]
 
 
-@pytest.mark.parametrize("block_size", [256, 6], ids=["roomy", "split"])
+@pytest.mark.parametrize("block_size", [256, 3], ids=["roomy", "split"])
 def test_line_dedup_equals_comparing_with_every_earlier_line(spark, request, block_size):
     if block_size < 256:
         request.getfixturevalue("nothing_fits")
     chance = random.Random(0)
     bases = [prose(n, count) for n, count in enumerate([1, 2, 4, 6, 8, 8, 12])]
     lines = [with_typos(chance.choice(bases), chance.randrange(6), chance) for _ in range(170)]
-    lines += [f"The same long opening, then {prose(n, 2)}" for n in range(40)] + ["", " \r"] * 5
+    templated = (f"The same long opening, then {prose(n % 70, 3)}." for n in range(100))
+    lines += [with_typos(line, chance.randrange(9) // 3, chance) for line in templated]
+    lines += ["", " \r"] * 5
     chance.shuffle(lines)
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
 
@@ -102,6 +107,20 @@ def test_line_dedup_equals_comparing_with_every_earlier_line(spark, request, blo
     assert by_id(dedup_lines(documents(spark, texts), block_size=block_size)) == expected
 
 
+def test_lines_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    def counting(*arguments):
+        tiles = open_tiles(*arguments)
+        sizes.append(tiles.count())
+        return tiles
+
+    sizes, lines = [], [f"{prose('opening', 30)} {prose(n, 5)} and the end" for n in range(1500)]
+    lines += [f"{line[:-20]}é{line[-20:]}" for line in lines[::50]]
+    monkeypatch.setattr(line_join, "open_tiles", counting)
+    cleaned = dedup_lines(documents(spark, lines), block_size=16)
+    assert [row.doc_id for row in by_id(cleaned) if not row.text] == list(range(1500, 1530))
+    assert sum(sizes) < len(lines)
+
+
 def test_passages_are_cut_from_later_documents_only(spark):
     passage, long = prose("passage", 50), words("long", 200)
     edited = " ".join([*long[:40], "odd", *long[41:80], *long[81:120], "x", "y", *long[120:160]])

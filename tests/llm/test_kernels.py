@@ -55,11 +55,12 @@ def test_both_bit_parallel_distances_equal_the_table(text, chance, typos, limit)
 @pytest.mark.parametrize(("max_edits", "chars_per_edit"), [(1, 2), (3, 10), (5, 3)])
 def test_a_near_line_always_probes_a_segment_of_the_shorter(max_edits, chars_per_edit):
     chance = random.Random(0)
-    for _ in range(300):
+    for _ in range(600):
         line = "".join(chance.choices("abcdé", k=chance.randrange(1, 70)))
         pair = sorted([line, with_typos(line, chance.randint(1, max_edits), chance)], key=len)
         if 0 < edit_distance(*pair) <= min(max_edits, len(pair[0]) // chars_per_edit):
-            keys = segment_keys(arrays.code_points(pair), max_edits, chars_per_edit)
+            trims = chance.choice([(), (chance.randrange(30), chance.randrange(30))])
+            keys = segment_keys(arrays.code_points(pair), max_edits, chars_per_edit, *trims)
             own = keys.row(0)[keys.row(0) & 1 == 0]
             assert np.isin(own >> 1, keys.row(1) >> 1).any()
 
