@@ -37,8 +37,8 @@ class BitSlices(NamedTuple):
             sums = self._weighted_sums(some)
             queries, rows = _highest(sums, _pack(eligible), k)
             scores = self._constants(some)[queries] + _read(sums, queries, rows)
-            found.append(np.column_stack([start + queries, self.ids[rows], scores.astype(np.int64)]))
-        return np.concatenate(found)
+            found.append(np.stack([start + queries, self.ids[rows], scores.astype(np.int64)]))
+        return np.hstack(found).T
 
     def _weighted_sums(self, weights: np.ndarray) -> list[np.ndarray]:
         """The slices of every query's scores, less a constant, from the lowest bit up.

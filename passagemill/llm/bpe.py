@@ -67,8 +67,8 @@ class Vocabulary:
         if len(self._memo) > _MEMO_ENTRIES:
             while len(self._memo) > _MEMO_ENTRIES // 2:
                 self._memo.popitem()
-        recall = self._memo.get
-        merged = [recall(piece) or self._merge(piece) for piece in pieces.filter(missed).to_pylist()]
+        recall, misses = self._memo.get, pieces.filter(missed).to_pylist()
+        merged = [recall(piece) or self._merge(piece) for piece in misses]
         whole = Ragged(guesses, np.arange(len(guesses) + 1)).to_binary()
         packed = utf8(pc.replace_with_mask(whole, missed, pa.array(merged, pa.binary())))
         return Ragged(packed.values.view(np.int32), packed.offsets // 4)

@@ -70,7 +70,8 @@ def _similar_stretches(
         low, high = parts.pop()
         if high - low < threshold * length or here[high - 1] + 1 - here[low] < length:
             continue
-        ours, theirs = tokens[here[low] : here[high - 1] + 1], source[there[low] : there[high - 1] + 1]
+        ours = tokens[here[low] : here[high - 1] + 1]
+        theirs = source[there[low] : there[high - 1] + 1]
         if high - low >= threshold * (len(ours) + len(theirs) - (high - low)):
             ours, theirs = set(ours.tolist()), set(theirs.tolist())
             common = len(ours & theirs)

@@ -31,8 +31,8 @@ class Corpus:
 
     def _resolve(self, repeated: DataFrame, text: Column) -> None:
         chosen = unused_name()
-        contested = self._rows.join(repeated, self._id, "left_semi")
-        greatest = contested.groupBy(self._id).agg(F.struct(F.max(text).alias("text")).alias(chosen))
+        contested = self._rows.join(repeated, self._id, "left_semi").groupBy(self._id)
+        greatest = contested.agg(F.struct(F.max(text).alias("text")).alias(chosen))
         stands = F.col(chosen).isNull() | text.eqNullSafe(F.col(chosen)["text"])
         marked = lookup(self._rows, materialize(greatest), self._id)
         marked = marked.withColumn(self._id, F.when(stands, F.col(self._id)))

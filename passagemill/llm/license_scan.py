@@ -88,7 +88,8 @@ class _Scanner:
 
     def __init__(self, notices: Sequence[Notice]):
         self._folding = np.arange(CODE_POINTS, dtype=np.uint32)
-        self._folding[:128] = [ord(c.lower()) if c.isalnum() else SPACE for c in map(chr, range(128))]
+        for code, character in enumerate(map(chr, range(128))):
+            self._folding[code] = ord(character.lower()) if character.isalnum() else SPACE
         folded = FoldedTexts([notice.phrase for notice in notices], self._folding)
         self._notices, self._phrases = notices, [folded.row(row) for row in range(len(notices))]
         self._seeds = Seeds(self._phrases, [notice.max_edits for notice in notices])
@@ -123,11 +124,12 @@ class _Scanner:
         """``(edits, first word, last word)`` of each run of words in the region that matches."""
         verifiers, size = self._verifiers[region.pattern], len(self._phrases[region.pattern])
         budget = len(verifiers) - 1
-        for first in range(*word_starts.searchsorted([region.start, region.end - size + budget + 1])):
+        starts = [region.start, region.end - size + budget + 1]
+        for first in range(*word_starts.searchsorted(starts)):
             start = word_starts[first]
             ends = [start + size - budget, min(start + size + budget, region.end) + 1]
             for last in range(*word_ends.searchsorted(ends)):
                 words = folded.text[start : word_ends[last]]
                 if words == self._phrases[region.pattern] or verifiers[-1].fullmatch(words):
-                    fits = (edits for edits, check in enumerate(verifiers) if check.fullmatch(words))
+                    fits = (n for n, check in enumerate(verifiers) if check.fullmatch(words))
                     yield next(fits), first, last

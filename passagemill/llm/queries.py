@@ -61,8 +61,9 @@ def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the long passages that earlier ones have, and where those were."""
     cleaned = dedup_substrings(_texts(spark, tables_dir))
-    count = F.size("passages")
-    return cleaned.withColumns({"n_passages": count, "has_repeats": count > 0})
+    count, sources = F.size("passages"), F.sort_array(F.array_distinct("passages.source_id"))
+    summary = {"n_passages": count, "has_repeats": count > 0, "source_doc_ids": sources}
+    return cleaned.withColumns(summary)
 
 
 def token_round_trip(
@@ -105,7 +106,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, and which ones where."""
     marked = mark_leaks(_texts(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
     count = F.size("leaks")
-    return marked.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_items"), "leaks")
+    return marked.withColumns({"n_items": count, "contaminated": count > 0}).drop("text")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ places as (
     join names on first = phrase[1] and w[i:i + len(phrase) - 1] = phrase
 )
 select doc_id, len(w) as n_words, count(word) as n_base, min(word) as first_word,
-    max(word) as last_word, coalesce(string_agg(distinct label, ',' order by label), '') as base_labels
+    max(word) as last_word,
+    coalesce(string_agg(distinct label, ',' order by label), '') as base_labels
 from words left join places using (doc_id) group by doc_id, n_words"""
 
 URL_RULE_MATCHES = f"""

@@ -31,7 +31,8 @@ class Rule(NamedTuple):
 GENERIC_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         min_chars=8,
         group=2,
     ),
@@ -104,8 +105,8 @@ def scan_secrets(
     found = [F.array().cast("array<struct<start:int,rule:int,end:int,kind:string>>")]
     for number, (rule, query) in enumerate(zip(rules, queries, strict=True)):
         listed = F.col(bitmaps)[number].bitwiseAND(bit) != 0
-        spans = F.when(listed | F.lit(query == EVERY_TEXT), _spans(F.col(text_column), rule, number))
-        found.append(F.coalesce(spans, F.array()))
+        spans = _spans(F.col(text_column), rule, number)
+        found.append(F.coalesce(spans if query == EVERY_TEXT else F.when(listed, spans), F.array()))
     secrets = F.transform(
         F.sort_array(F.concat(*found)),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
@@ -161,11 +162,11 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
 
 
 def _running_sums(values: Column) -> Column:
-    """Prefix sums of a non-empty array in n log n steps, adding from twice as far back each time."""
+    """Prefix sums of a non-empty array in n log n steps, from twice as far back each time."""
 
     def add_earlier(sums: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda value, i: value + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - reach), F.lit(0)))
 
     return let(
         values,

@@ -26,7 +26,8 @@ class FoldedTexts:
         raw = code_points([f"{text} " for text in texts])
         folded = folding.take(raw.values)
         in_word = folded != SPACE
-        self._origins, self._raw_offsets = np.flatnonzero(in_word | np.roll(in_word, 1)), raw.offsets
+        self._origins = np.flatnonzero(in_word | np.roll(in_word, 1))
+        self._raw_offsets = raw.offsets
         self.codes = folded.take(self._origins)
         self.offsets = np.searchsorted(self._origins, raw.offsets)
         self.text = self.codes.tobytes().decode("utf-32-le")
@@ -84,7 +85,9 @@ class Seeds:
         sizes = (self.ends - self.starts)[pieces.values]
         return pieces.values, np.repeat(lasts + 1, pieces.lengths) - sizes
 
-    def regions(self, texts: FoldedTexts, pieces: np.ndarray, places: np.ndarray) -> Iterator[Region]:
+    def regions(
+        self, texts: FoldedTexts, pieces: np.ndarray, places: np.ndarray
+    ) -> Iterator[Region]:
         """The spans that the patterns could cover around some hits, merged where they overlap."""
         patterns = self.owners[pieces]
         rows = np.searchsorted(texts.offsets, places, side="right") - 1

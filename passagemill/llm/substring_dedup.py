@@ -33,7 +33,8 @@ _PASSAGE = pa.struct(
 )
 _CUT = pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)})
 _CUT_TYPE = (
-    "struct<text:string,passages:array<struct<start:int,end:int,source_id:bigint,similarity:double>>>"
+    "struct<text:string,"
+    "passages:array<struct<start:int,end:int,source_id:bigint,similarity:double>>>"
 )
 
 
@@ -53,7 +54,7 @@ def dedup_substrings(
     passages = corpus.result("passages")
     cutting = by_blocks(_cut, _CUT_TYPE)(F.when(passages.isNotNull(), text), passages)
     rows = corpus.attach(Stored(found, "passages").side, {cut: cutting})
-    columns = {text_column: F.coalesce(F.col(cut)["text"], text), "passages": F.col(cut)["passages"]}
+    columns = {text_column: F.coalesce(f"{cut}.text", text), "passages": F.col(f"{cut}.passages")}
     return rows.withColumns(columns).drop(cut)
 
 
@@ -137,9 +138,9 @@ class PassageSearch:
             for part in (part[block] for part in parts for block in blocks(part["source"])):
                 tokens, sources = self._tokens(part["text"]), self._tokens(part["source"])
                 found = [
-                    {**ids, "start": start, "end": end + self.shingle_words - 1, "similarity": alike}
+                    {**ids, "start": start, "end": end + self.shingle_words - 1, "similarity": s}
                     for row, ids in enumerate(part.select(["doc_id", "source_id"]).to_pylist())
-                    for start, end, alike in shared_passages(
+                    for start, end, s in shared_passages(
                         tokens.row(row), sources.row(row), self._min_tokens, self.threshold
                     )
                 ]
@@ -154,13 +155,14 @@ class PassageSearch:
 
         These are windows outside all passages, if two documents have them that were not compared.
         """
-        spans = verified.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        spans = F.collect_list(F.struct("start", "end")).alias("spans")
         inside = F.exists(
             "spans",
             lambda span: (span["start"] <= F.col("first"))
             & (F.col("last") + self.min_words <= span["end"]),
         )
-        windows = lookup(shared.where("key % 2 = 0"), spans, "doc_id")
+        windows = shared.where("key % 2 = 0")
+        windows = lookup(windows, verified.groupBy("doc_id").agg(spans), "doc_id")
         windows = windows.where(~F.coalesce(inside, F.lit(False))).drop("spans")
         compared = pairs.withColumn("compared", F.lit(True))
         windows = Stored(lookup(windows, compared, *pairs.columns)).rows

@@ -30,7 +30,8 @@ def quantise(
         F.col(vector_column).cast("array<double>").alias("vector"),
     )
     usable = F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf)
-    return rows.where(usable).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+    whole = F.transform("vector", lambda x: F.floor(x * scale))
+    return rows.where(usable).withColumn("vector", whole)
 
 
 def build_index(vectors: DataFrame) -> DataFrame:

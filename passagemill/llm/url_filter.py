@@ -125,8 +125,8 @@ def score_urls(pages: DataFrame, model: UrlModel, url_column: str = "url") -> Da
     places = _with_grams(urls.withColumn(key, F.unhex(F.md5("url"))), model.order)
     gram_ratios = Stored(_gram_ratios(places.select("gram").distinct(), model)).side
     ratios = lookup(places, gram_ratios, "gram").groupBy(key)
-    ratios = ratios.agg(F.round(F.avg("log_ratio"), 6).alias(ratio))
-    scored = lookup(pages.withColumn(key, F.unhex(F.md5(_text(url_column)))), Stored(ratios).side, key)
+    ratios = Stored(ratios.agg(F.round(F.avg("log_ratio"), 6).alias(ratio)))
+    scored = lookup(pages.withColumn(key, F.unhex(F.md5(_text(url_column)))), ratios.side, key)
     chance = F.round(1 / (1 + F.exp(-model.slope * F.col(ratio) - model.intercept)), 6)
     return scored.withColumns({"log_ratio": F.col(ratio), "allow_chance": chance}).drop(key, ratio)
 
@@ -167,7 +167,8 @@ def _gram_ratios(grams: DataFrame, model: UrlModel) -> DataFrame:
     def log_chance(verdict: str) -> Column:
         def refine(shorter: Column, level: Column) -> Column:
             total, kinds = level[f"{verdict}_total"], level[f"{verdict}_kinds"]
-            return F.coalesce(F.try_divide(level[verdict] + kinds * shorter, total + kinds), shorter)
+            blended = F.try_divide(level[verdict] + kinds * shorter, total + kinds)
+            return F.coalesce(blended, shorter)
 
         return F.log(F.aggregate("levels", F.lit(1 / _ALPHABET_SIZE), refine))
 

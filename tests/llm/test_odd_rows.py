@@ -14,7 +14,7 @@ from passagemill.llm.near_dedup import near_duplicate_classes
 from passagemill.llm.quality import score_quality
 from passagemill.llm.secret_scan import scan_secrets
 from passagemill.llm.substring_dedup import dedup_substrings
-from tests.llm.texts import prose
+from tests.llm.texts import DOCUMENTS, prose
 
 TEXT, ITEM = prose("text", 80), prose("item", 12)
 LONG = f"{prose('long', 250_000)}\n{TEXT}\n{ITEM} MIT License token=made-up-value"
@@ -57,7 +57,7 @@ def results(spark, tmp_path_factory):
     tables = {
         "labels": ([(1, 1), (3, 0), (6, 1), (None, None)], "doc_id bigint, quality int"),
         "benchmark": ([(None, ITEM), (1, None)], "item_id bigint, text string"),
-        "documents": ([(c, *row) for c, row in ROWS.items()], "case string, doc_id long, text string"),
+        "documents": ([(case, *row) for case, row in ROWS.items()], f"case string, {DOCUMENTS}"),
     }
     for name, table in tables.items():
         spark.createDataFrame(*table).coalesce(1).write.parquet(f"{folder}/{name}.parquet")

@@ -54,7 +54,8 @@ def test_a_saved_index_serves_new_rules_and_decides_what_is_read(spark, tmp_path
     docs = documents(spark, ["é pin:1234", "PIN:1234", "pin:9999"])
     build_trigram_index(docs.where("doc_id < 2")).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    scanned = scan_secrets(docs, rules=[Rule("pin", r"pin:\d+"), Rule("code", r"\d{4}")], index=index)
+    rules = [Rule("pin", r"pin:\d+"), Rule("code", r"\d{4}")]
+    scanned = scan_secrets(docs, rules=rules, index=index)
     kinds = [[span.kind for span in row.secrets] for row in by_id(scanned)]
     assert kinds == [["pin", "code"], ["code"], ["code"]]
 

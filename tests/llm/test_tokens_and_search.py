@@ -4,7 +4,6 @@ import base64
 import hashlib
 import math
 import os
-import sys
 from pathlib import Path
 
 import numpy as np
@@ -47,14 +46,14 @@ def assert_round_trip(vocabulary, expected_ids, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text() | st.text("ab ''strevmld1=\n\x1c\xa0"), min_size=1, max_size=5))
+@given(st.lists(st.none() | st.text() | st.text("ab ''strevmld1=\n\x1c\xa0"), min_size=1))
 def test_any_text_gets_the_ids_of_tiktoken(vocabulary, expected_ids, texts):
     assert_round_trip(vocabulary, expected_ids, texts)
 
 
 def test_long_pre_tokens_and_all_scripts_get_the_ids_of_tiktoken(vocabulary, expected_ids):
     characters = (chr(code) for code in range(0, 0x40000, 3) if not 0xD800 <= code < 0xE000)
-    texts = ["'s".join(characters), "a" * 20_001, " " * 5000 + "x", "<|endoftext|>", chr(sys.maxunicode)]
+    texts = ["'s".join(characters), "a" * 20_001, " " * 5000 + "x", "<|endoftext|>\U0010ffff"]
     assert_round_trip(vocabulary, expected_ids, texts)
 
 
@@ -89,20 +88,22 @@ def test_the_search_equals_brute_force_on_ties_and_odd_vectors(spark, request, c
     values = (np.random.default_rng(0).integers(-9, 9, (90, 4)) / 7).astype(np.float32).tolist()
     usable = list(enumerate([*values, *values[:1] * 45, [0.0] * 4, [], [0.5], [1e3] * 6], -10))
     odd = [None, [1.0, None], [math.nan], [-math.inf]]
-    vectors = quantise(spark.createDataFrame([*usable, *enumerate(odd, 500), (None, [9.0])], EMBEDDINGS))
+    rows = [*usable, *enumerate(odd, 500), (None, [9.0])]
+    vectors = quantise(spark.createDataFrame(rows, EMBEDDINGS))
 
     hits = search_index(build_index(vectors), vectors, skip_own_id=True, block_queries=50)
 
     whole = {key: [math.floor(1024 * x) for x in vector] for key, vector in usable}
     expected = []
     for query, ours in whole.items():
-        scores = ((-sum(map(math.prod, zip(ours, v))), key) for key, v in whole.items() if key != query)
-        expected += [(query, n, key, -score) for n, (score, key) in enumerate(sorted(scores)[:10], 1)]
+        scores = {key: sum(map(math.prod, zip(ours, theirs))) for key, theirs in whole.items()}
+        best = sorted(scores.keys() - {query}, key=lambda key: (-scores[key], key))[:10]
+        expected += [(query, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
     assert sorted(rows_of(hits)) == expected
 
 
 @pytest.mark.parametrize(("count", "n_hits"), [(0, 0), (1, 0), (3, 6)])
 def test_a_small_table_gives_all_its_other_rows(spark, count, n_hits):
-    rows = spark.range(count).selectExpr("id AS vec_id", "array(1f) AS embedding", "'' AS vector", "id")
+    rows = spark.range(count).selectExpr("id vec_id", "array(1f) embedding", "'' AS vector", "id")
     vectors = quantise(rows)
     assert search_index(build_index(vectors), vectors, skip_own_id=True).count() == n_hits
