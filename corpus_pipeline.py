@@ -1,9 +1,11 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-Its output is written as Parquet and read again, so a lost executor repeats part of one stage at most.
+Its output is written as Parquet and read again, so a failure repeats part of one stage at most.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from passagemill.llm.near_dedup import drop_near_duplicates
 from passagemill.llm.quality import drop_low_quality
 from passagemill.llm.queries import learn_quality, read_table, read_vocabulary
 from passagemill.plans.scratch import scratch_path
+from passagemill.session import build_session
+
+# A line of a test item that is this long, about thirteen words, gives the item away by itself.
+TELLING_LINE_CHARS = 80
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +41,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of ``benchmark``, or a long line of one.
+
+    Line dedup may have taken an item's other lines out of the document already.
+    """
+    items = read_table(spark, sf_dir, "benchmark").select("item_id", "text")
+    lines = items.withColumn("text", F.explode(F.split("text", "\n")))
+    return drop_contaminated(docs, items.union(lines.where(F.length("text") >= TELLING_LINE_CHARS)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{output_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the stages' outputs")
+    arguments = parser.parse_args()
+    print(run(build_session(), arguments.tables, arguments.output).count(), "documents encoded")
