@@ -23,12 +23,11 @@ from passagemill.llm.stored import Stored
 from passagemill.plans.skew import lookup
 
 SIGNATURE_SIZE = 128
-# Nodes are counted only every few levels, as each count is a shuffle.
-_LEVELS_PER_STEP = 3
-_USUAL_DEPTH = 3 * _LEVELS_PER_STEP
-_DENSITY_PLACES = 32
-_MEMBER = ["doc_id", "weight", "n_paths"]
-_GROUPS = "doc_id bigint, weight double, n_paths bigint, leader bigint"
+# Counting nodes takes a shuffle, so trees grow until the paths have multiplied about this much.
+_GROWTH_PER_STEP = 4
+_USUAL_DEPTH = 9
+_SKETCH_BITS = 32
+_GROUPS = "doc_id bigint, n_paths bigint, leader bigint"
 
 
 def signatures(sets: Ragged) -> np.ndarray:
@@ -52,17 +51,21 @@ class ChosenPaths:
     seed: int
 
     def groups(self, sets: DataFrame) -> DataFrame:
-        """Groups of candidates among ``(doc_id, signature, weight)``, each named by its ``leader``.
+        """Groups of candidates among ``(doc_id, signature)``, each named by its ``leader``.
 
         ``n_paths`` counts how often a member was found there, which is highest for a typical one.
         Deeper trees lose more pairs, so trees are added until there are enough for the depth that
         the corpus turned out to need.
         """
-        found, grown, depth = [], 0, _USUAL_DEPTH
+        leaves, grown, depth = [], 0, _USUAL_DEPTH
         while grown < (needed := self.trees_needed(depth)):
-            groups, reached = self._grow(sets, range(grown, needed))
-            found, grown, depth = [*found, *groups], needed, max(depth, reached)
-        return reduce(DataFrame.unionByName, found)
+            more, reached = self._grow(sets, range(grown, needed))
+            leaves, grown, depth = [*leaves, *more], needed, max(depth, reached)
+        members = reduce(DataFrame.unionByName, leaves).groupBy("leader", "crowded", "doc_id")
+        members = Stored(members.agg(F.sum("n_paths").alias("n_paths")))
+        small = lookup(members.side.where("NOT crowded"), sets, "doc_id", how="inner")
+        compared = map_groups(small, ["leader", "doc_id"], "signature", self._compare, _GROUPS)
+        return compared.unionByName(members.rows.where("crowded").drop("crowded"))
 
     def trees_needed(self, depth: int) -> int:
         """How many trees keep a pair at the threshold together for ``depth`` levels."""
@@ -87,74 +90,80 @@ class ChosenPaths:
         """Enough to sustain, at any depth, a pair whose signatures agree just enough."""
         return SIGNATURE_SIZE / self.least_agreement()
 
+    def _levels_per_step(self) -> int:
+        return max(1, int(math.log(_GROWTH_PER_STEP, max(self._mean_picks(), 1.2))))
+
     def _agreement_chances(self) -> np.ndarray:
         n, p = SIGNATURE_SIZE, self.threshold
         return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
     def _grow(self, sets: DataFrame, trees: range) -> tuple[list[DataFrame], int]:
+        """The members of the trees' leaves, by the leaf's first id, and the greatest depth.
+
+        A leaf is small, or ``crowded`` but so uniform that branching would only copy it.
+        """
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in trees))
-        crowded, leaves, dense_groups, depth = sets.withColumn("nodes", roots), [], [], 0
+        growing, leaves, depth = sets.withColumn("nodes", roots), [], 0
         while True:
-            members, depth = self._shared_nodes(self._branch(crowded)), depth + _LEVELS_PER_STEP
-            signed = lookup(members.side, sets, "doc_id", how="inner")
-            leaves.append(signed.where("NOT crowded"))
+            members = self._shared_nodes(self._branch(growing))
+            depth += self._levels_per_step()
             if not members.counts["crowded"]:
-                break
-            nodes = Stored(self._leaders(signed.where("crowded")), mixed=F.isnull("leader"))
-            crowded = lookup(signed.where("crowded"), nodes.side, "node", how="inner")
-            dense_groups.append(crowded.where("leader IS NOT NULL").select(*_MEMBER, "leader"))
-            if not nodes.counts["mixed"]:
-                break
-            crowded = crowded.where("leader IS NULL").withColumn("nodes", F.array("node"))
-        small = reduce(DataFrame.unionByName, leaves)
-        compared = map_groups(small, ["node", "doc_id"], "signature", self._compare, _GROUPS)
-        return [compared, *dense_groups], depth
+                return [*leaves, members.rows], depth
+            mixed = Stored(self._mixed_nodes(members.rows.where("crowded")))
+            leaves.append(lookup(members.rows, mixed.side, "node", how="left_anti"))
+            if not mixed.count:
+                return leaves, depth
+            going = lookup(members.rows, mixed.side, "node", how="left_semi").groupBy("doc_id")
+            going = Stored(going.agg(F.collect_list("node").alias("nodes")), "nodes")
+            growing = lookup(going.side, sets, "doc_id", how="inner")
 
     def _shared_nodes(self, level: DataFrame) -> Stored:
         """The members of the nodes that have several.
 
         The trees find the same few documents again and again, so small nodes with the same first
-        member become one, under that member's id.
+        member become one. That member has few paths, which keeps the union small too.
         """
-        sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+        sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader"))
         members = lookup(level, sizes.where("n > 1"), "node", how="inner")
         crowded = F.col("n") > self.node_size
-        node = F.when(crowded, F.col("node")).otherwise(F.col("first"))
-        members = members.groupBy(node.alias("node"), crowded.alias("crowded"), "doc_id")
+        node = F.when(crowded, F.col("node")).otherwise(F.col("leader")).alias("node")
+        members = members.groupBy(node, crowded.alias("crowded"), "leader", "doc_id", "sketch")
         return Stored(members.agg(F.count("*").alias("n_paths")), crowded=F.col("crowded"))
 
     def _branch(self, members: DataFrame) -> DataFrame:
-        """The nodes that each document reaches, one step below those it is in."""
+        """The nodes that each document reaches in one step, with a one-bit ``sketch`` of it."""
+        mean_picks, levels = self._mean_picks(), self._levels_per_step()
 
         def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (batch[block] for batch in batches for block in blocks(batch["signature"])):
                 tokens = _matrix(part["signature"]).astype(np.uint64)
+                sketches = np.packbits(tokens[:, :_SKETCH_BITS] & 1).view(np.int32)
                 start = Ragged.of_lists(part["nodes"])
                 nodes, rows = start.values.astype(np.uint64), start.owners
-                for _ in range(_LEVELS_PER_STEP):
-                    picks = (self._mean_picks() + (nodes >> 11) / 2**53).astype(np.int64)
+                for _ in range(levels):
+                    picks = (mean_picks + (nodes >> 11) / 2**53).astype(np.int64)
                     draws = mix(np.repeat(nodes, picks) + ranges(1, picks).astype(np.uint64) * ODD)
                     rows = np.repeat(rows, picks)
                     nodes = mix(draws ^ tokens[rows, draws % SIGNATURE_SIZE])
-                doc_ids = part["doc_id"].take(rows)
-                yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": doc_ids})
+                columns = [nodes.view(np.int64), part["doc_id"].take(rows), sketches[rows]]
+                yield pa.record_batch(columns, names=["node", "doc_id", "sketch"])
 
         members = members.select("doc_id", "signature", "nodes")
-        return members.mapInArrow(descend, "node bigint, doc_id bigint")
+        return members.mapInArrow(descend, "node bigint, doc_id bigint, sketch int")
 
-    def _leaders(self, members: DataFrame) -> DataFrame:
-        """Each node with a ``leader`` if it is so uniform that branching would only copy it.
+    def _mixed_nodes(self, members: DataFrame) -> DataFrame:
+        """The nodes whose members are, on average, too unlike to be candidates.
 
-        With one bit of a token as +1 or -1, the squared mean estimates the mean similarity.
+        With a bit of the sketch as +1 or -1, its squared mean estimates the mean similarity.
         """
-        signs = (F.col("signature")[i].bitwiseAND(1) * 2 - 1 for i in range(_DENSITY_PLACES))
-        similarity = sum(F.avg(sign) ** 2 for sign in signs) / _DENSITY_PLACES
-        dense = similarity >= self.least_agreement() / SIGNATURE_SIZE
-        return members.groupBy("node").agg(F.when(dense, F.min("doc_id")).alias("leader"))
+        signs = (F.getbit("sketch", F.lit(bit)) * 2 - 1 for bit in range(_SKETCH_BITS))
+        similarity = sum(F.avg(sign) ** 2 for sign in signs) / _SKETCH_BITS
+        nodes = members.groupBy("node").agg(similarity.alias("similarity"))
+        return nodes.where(F.col("similarity") * self._mean_picks() < 1).select("node")
 
     def _compare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Compare the signatures within each node, and name each connected set by its first id."""
-        nodes, tokens = batch["node"].to_numpy(), _matrix(batch["signature"])
+        nodes, tokens = batch["leader"].to_numpy(), _matrix(batch["signature"])
         labels, rows, least = np.arange(len(nodes)), np.arange(len(nodes)), self.least_agreement()
         for distance in range(1, len(nodes)):
             rows = rows[(rows >= distance) & (nodes[rows] == nodes[rows - distance])]
@@ -164,8 +173,8 @@ class ChosenPaths:
             alike = apart[(tokens[apart] == tokens[apart - distance]).sum(axis=1) >= least]
             labels = merge_labels(labels, alike, alike - distance)
         linked = np.bincount(labels)[labels] > 1
-        groups = batch.select(_MEMBER).append_column("leader", batch["doc_id"].take(labels))
-        return groups.filter(linked)
+        members = batch.select(["doc_id", "n_paths"])
+        return members.append_column("leader", batch["doc_id"].take(labels)).filter(linked)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

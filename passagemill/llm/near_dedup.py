@@ -82,8 +82,9 @@ def link_texts(
         sets = equal.agg(F.min("doc_id").alias("doc_id"), weight.alias("weight"))
         sets = Stored(sets, "signature").rows
         paths = ChosenPaths(threshold, recall, node_size, seed)
-        members = _merge_groups(paths.groups(sets.select("doc_id", "signature", "weight")))
-        components = connected_components(_confirm(members, texts, shingle_words, threshold))
+        members = _merge_groups(paths.groups(sets.select("doc_id", "signature"))).side
+        members = Stored(lookup(members, sets.select("doc_id", "weight"), "doc_id", how="inner"))
+        components = connected_components(_confirm(members.rows, texts, shingle_words, threshold))
         firsts = sets.select("fingerprint", F.col("doc_id").alias("child"))
         classes = lookup(sketches, lookup(firsts, components.side, "child"), "fingerprint")
         component = F.coalesce("parent", "child", "doc_id").alias("component_id")
@@ -110,15 +111,15 @@ def _sketch(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[p
         )
 
 
-def _merge_groups(groups: DataFrame) -> DataFrame:
+def _merge_groups(groups: DataFrame) -> Stored:
     """Fold the many trees' groups of the same documents into one, so that a text travels once.
 
     A group moves as a whole to the lowest leader that its own leader has.
     """
     found = Stored(groups).rows
     homes = found.groupBy(F.col("doc_id").alias("leader")).agg(F.min("leader").alias("group"))
-    moved = lookup(found, homes, "leader").groupBy("group", "doc_id", "weight")
-    return Stored(moved.agg(F.sum("n_paths").alias("n_paths"))).rows
+    moved = lookup(found, homes, "leader").groupBy("group", "doc_id")
+    return Stored(moved.agg(F.sum("n_paths").alias("n_paths")))
 
 
 def _confirm(
@@ -163,7 +164,8 @@ def _intersection_sizes(sets: Ragged) -> np.ndarray:
     shared = ~(first & np.append(first[1:], True))
     rows, columns = sets.owners[order[shared]], np.cumsum(first[shared]) - 1
     common = np.zeros((len(sets.lengths),) * 2, np.int64)
-    for start, end in pairwise([*np.flatnonzero(run_starts(columns // _MATRIX_COLUMNS)), len(rows)]):
+    slices = np.flatnonzero(run_starts(columns // _MATRIX_COLUMNS))
+    for start, end in pairwise([*slices, len(rows)]):
         places = columns[start:end] - columns[start]
         incidence = np.zeros((len(common), places[-1] + 1), np.float32)
         incidence[rows[start:end], places] = 1
