@@ -5,13 +5,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import CODE_POINTS, by_blocks, code_points, ranges, strings
 from passagemill.llm.corpus import unused_name
 from passagemill.llm.edit_distance import best_match, least_edits
-from passagemill.llm.seeds import SPACE, FoldedTexts, Seeds
+from passagemill.llm.seeds import SPACE, FoldedTexts, Region, Seeds
 from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import share, spread
@@ -23,7 +23,6 @@ _LEAK = pa.struct(
 _LEAKS = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
 _WORD_BITS = 64
 _LETTER_BINS = 32
-_HITS_AT_ONCE = 4096
 
 
 def mark_leaks(
@@ -54,7 +53,7 @@ def mark_leaks(
     n_shards = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / shard_chars)
     docs, text, folding = spread(docs), F.col(text_column), _letters_and_digits()
 
-    def leaks_of(shard: int):
+    def leaks_of(shard: int) -> Column:
         some = items.where(F.pmod(F.hash("item_id"), F.lit(n_shards)) == shard).distinct().toArrow()
         matcher = share(docs.sparkSession, _Matcher(some, folding, error_rate, min_chars))
         return by_blocks(lambda texts: matcher().leaks(texts), _LEAKS)(text)
@@ -111,10 +110,8 @@ class _Matcher:
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         folded = FoldedTexts(strings(texts), self._folding)
-        pieces, places = self._seeds.hits(folded)
-        likely = np.concatenate([np.zeros(0, bool), *self._teams_match(folded, pieces, places)])
         best: list[dict] = [{} for _ in range(len(texts))]
-        for row, item, low, high in self._seeds.regions(folded, pieces[likely], places[likely]):
+        for row, item, low, high in self._candidates(folded):
             budget, item_id = int(self._seeds.budgets[item]), self._item_ids[item]
             region = folded.text[low : min(high, folded.offsets[row + 1] - 1)]
             if match := best_match(self._items[item], region, budget):
@@ -122,17 +119,16 @@ class _Matcher:
                 best[row][item_id] = min(leak, best[row].get(item_id, leak))
         return pa.array(list(map(_in_item_order, best)), pa.list_(_LEAK))
 
-    def _teams_match(
-        self, texts: FoldedTexts, pieces: np.ndarray, places: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """Whether each hit's team is near. Letters share bins, which can only let more pass."""
+    def _candidates(self, texts: FoldedTexts) -> Iterator[Region]:
+        """The regions of hits whose team is near. Letters share bins, which only lets more pass."""
         bins = (texts.codes % _LETTER_BINS).astype(np.uint8)
-        for start in range(0, len(pieces), _HITS_AT_ONCE):
-            some, found_at = (column[start : start + _HITS_AT_ONCE] for column in (pieces, places))
-            sizes, errors = self._team_sizes[some], self._team_errors[some]
+        for pieces, places in self._seeds.hits(texts):
+            sizes, errors = self._team_sizes[pieces], self._team_errors[pieces]
             columns = np.arange((sizes + 2 * errors).max())[:, None]
-            window = bins.take(found_at - self._team_leads[some] + columns, mode="clip")
-            yield least_edits(self._team_masks.take(some * _LETTER_BINS + window), sizes) <= errors
+            window = bins.take(places - self._team_leads[pieces] + columns, mode="clip")
+            equal = self._team_masks.take(pieces * _LETTER_BINS + window)
+            near = least_edits(equal, sizes) <= errors
+            yield from self._seeds.regions(texts, pieces[near], places[near])
 
 
 def _in_item_order(best: dict) -> list[tuple]:

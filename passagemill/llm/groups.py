@@ -1,7 +1,7 @@
 """Comparing the members of groups inside tasks, however large a group is.
 
 Members have a ``group`` and a ``weight``, their share of what one block may hold. A group is dealt
-into blocks, and a task sees a *tile* of one or two blocks. The first round compares within each
+into blocks, and a task sees a *tile* of one or two blocks. The first pass compares within each
 block and with the group's pivot, which settles most members of a group of near copies in linear
 time. Only members still open after that meet the other blocks.
 """

@@ -106,16 +106,20 @@ class _Scanner:
         word_ends = np.flatnonzero(folded.codes == SPACE)
         word_starts = np.concatenate([[0], word_ends + 1])
         first_words = np.searchsorted(word_ends, folded.offsets)
-        found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for region in self._seeds.regions(folded, *self._seeds.hits(folded)):
-            label, phrase, _ = self._notices[region.pattern]
-            taken: set[int] = set()
-            for edits, first, last in sorted(self._verify(folded, region, word_starts, word_ends)):
-                if edits == 0 or taken.isdisjoint(range(first, last + 1)):
-                    taken.update(range(first, last + 1))
-                    span = folded.original_span(region.row, word_starts[first], word_ends[last])
-                    word = first - first_words[region.row]
-                    found[region.row].append((*span, word, label, phrase, edits))
+        matches = {
+            (*match, region.pattern, region.row)
+            for hits in self._seeds.hits(folded)
+            for region in self._seeds.regions(folded, *hits)
+            for match in self._verify(folded, region, word_starts, word_ends)
+        }
+        found, taken = [[] for _ in range(len(texts))], set()
+        for edits, first, last, notice, row in sorted(matches):
+            words = {(notice, word) for word in range(first, last + 1)}
+            if edits == 0 or taken.isdisjoint(words):
+                taken |= words
+                label, phrase, _ = self._notices[notice]
+                span = folded.original_span(row, word_starts[first], word_ends[last])
+                found[row].append((*span, first - first_words[row], label, phrase, edits))
         return pa.array(list(zip(np.diff(first_words), map(sorted, found), strict=True)), _SCAN)
 
     def _verify(

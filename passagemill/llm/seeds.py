@@ -5,7 +5,7 @@ So an exact search for the pieces finds every place worth checking.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import ahocorasick
@@ -14,6 +14,7 @@ import numpy as np
 from passagemill.llm.arrays import Ragged, code_points, ranges, run_starts
 
 SPACE = ord(" ")
+_HITS_AT_ONCE = 4096
 
 
 class FoldedTexts:
@@ -77,13 +78,15 @@ class Seeds:
         """For each piece, the offset at which piece ``numbers`` of the same pattern starts."""
         return numbers * self.lengths[self.owners] // (self.budgets[self.owners] + 1)
 
-    def hits(self, texts: FoldedTexts) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence of a piece: which piece, and where in the joined text it starts."""
-        found = self._automaton.iter(texts.text) if len(self.owners) else ()
-        lasts, spellings = np.fromiter(chain.from_iterable(found), np.int64).reshape(-1, 2).T
-        pieces = self._pieces.take(spellings)
-        sizes = (self.ends - self.starts)[pieces.values]
-        return pieces.values, np.repeat(lasts + 1, pieces.lengths) - sizes
+    def hits(self, texts: FoldedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every occurrence of a piece, some thousands at a time: which one, and where it starts."""
+        found = chain.from_iterable(self._automaton.iter(texts.text) if len(self.owners) else ())
+        while len(some := np.fromiter(islice(found, 2 * _HITS_AT_ONCE), np.int64)):
+            pieces = self._pieces.take(some[1::2])
+            sizes = self.ends[pieces.values] - self.starts[pieces.values]
+            places = np.repeat(some[::2] + 1, pieces.lengths) - sizes
+            cuts = range(_HITS_AT_ONCE, len(places) - _HITS_AT_ONCE // 2, _HITS_AT_ONCE)
+            yield from zip(np.split(pieces.values, cuts), np.split(places, cuts), strict=True)
 
     def regions(
         self, texts: FoldedTexts, pieces: np.ndarray, places: np.ndarray

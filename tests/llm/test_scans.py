@@ -105,3 +105,8 @@ def test_leaks_equal_the_edit_distance_table(spark, shard_chars):
         assert [(leak.item_id, leak.edits) for leak in row.leaks] == expected
         for leak in (leak for leak in row.leaks if leak.edits == 0):
             assert fold(row.text[leak.start : leak.end]) == items[leak.item_id]
+
+
+def test_an_empty_benchmark_leaks_nowhere(spark):
+    benchmark = spark.range(0).selectExpr("id AS item_id", "'' AS text")
+    assert by_id(mark_leaks(documents(spark, ["some text"]), benchmark)) == [(0, "some text", [])]
