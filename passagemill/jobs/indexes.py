@@ -51,7 +51,8 @@ def copy_index(
 
 def require_current(index: CellIndex, points: DataFrame) -> None:
     """Fail unless the index holds exactly the usable points. Both are scanned but not shuffled."""
-    usable = points.select("point_id", "vector").where(is_usable("vector", index.dim))
+    stored = points.select("point_id", F.col("vector").cast("array<float>"))
+    usable = stored.where(is_usable("vector", index.dim))
     if fingerprint(usable) != fingerprint(index.entries().select(usable.columns)):
         raise ValueError(f"The index at {index.path} is out of date; synchronise it first")
 

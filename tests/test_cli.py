@@ -72,7 +72,7 @@ def test_searching_a_learned_index_with_a_learned_encoder(run):
     assert run("index @dump @papers")[0]["points"] == 2
     run("chunk @dump @chunks")
     run("fit-encoder @chunks @encoder")
-    assert run("reembed @papers @moved --encoder fitted:@encoder") == [{"points": 2}]
+    assert run("reembed @papers @moved --encoder fitted:@encoder") == [{"points": 2, "failed": 0}]
     assert run("train-index @moved @index") == [{"indexed": 2, "left_out": 0}]
     assert run("sync-index @moved @index") == [{"kept": 2}]
     hits = run("search --encoder fitted:@encoder --index @index --recall 0.9 -k 1 @moved", QUESTION)
