@@ -10,60 +10,68 @@ import pyarrow.compute as pc
 from passagemill.defaults import SCORE_DECIMALS
 from passagemill.kernels.vectors import Vectors, positions_by_value, round_scores
 
+RANKINGS = ("keyword", "vector")
 # The score of a point that a ranking leaves out. All others are whole millionths.
 UNRANKED = -2 * 10**SCORE_DECIMALS
 # The customary constants of BM25: how soon repeats saturate, and how much length counts.
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
-_SCORES_AT_ONCE = 1 << 21
+_QUESTIONS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class HybridScorer:
-    """Questions by position. ``askers[t]`` are those that have word t of the ``vocabulary``."""
+    """Questions by position, each with its ``terms``: the places of its words in ``vocabulary``.
 
-    n_questions: int
-    vectors: Vectors
+    ``directions`` holds their unit vectors, and NaN for those that have none.
+    """
+
+    terms: list[list[int]]
+    directions: np.ndarray
     vocabulary: pa.Array
-    askers: list[np.ndarray]
     rarities: np.ndarray
     mean_words: float
 
-    def leaders(self, batch: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
+    def leaders(self, batch: pa.RecordBatch, depth: int) -> pa.RecordBatch:
         """Both scores of the pairs among a question's first ``depth`` in either ranking."""
-        for ids, scores in self._scored_parts(batch):
-            order = _sort_keys(scores, np.arange(len(ids)), len(ids))
-            last = min(depth, len(ids)) - 1
-            leading = order <= np.partition(order, last)[:, :, last, None]
-            questions, points = np.nonzero((leading & (scores != UNRANKED)).any(axis=0))
-            columns = [questions, ids.take(points), *scores[:, questions, points]]
-            yield pa.record_batch(columns, names=["asker", "point_id", "keyword", "vector"])
+        batch, last = batch.sort_by("point_id"), min(depth, len(batch)) - 1
+        found = [np.zeros((4, 0), np.int64)]
+        for asker, scores in enumerate(self._scores(batch)):
+            order = _sort_keys(scores, np.arange(len(batch)), len(batch))
+            leading = order <= np.partition(order, last)[:, last, None]
+            points = np.flatnonzero((leading & (scores != UNRANKED)).any(axis=0))
+            found.append(np.vstack([np.full(len(points), asker), points, scores[:, points]]))
+        askers, points, *scores = np.hstack(found)
+        columns = [askers, batch["point_id"].take(points), *scores]
+        return pa.record_batch(columns, names=["asker", "point_id", *RANKINGS])
 
     def count_ahead(self, batch: pa.RecordBatch, pairs: pa.Table) -> np.ndarray:
         """For each ranking and each of the scored ``pairs``, the batch's points that precede it."""
-        counts = np.zeros((2, len(pairs)), np.int64)
-        own_scores = np.stack([pairs["keyword"], pairs["vector"]])
-        own_ids = pairs["point_id"].combine_chunks().dictionary_encode()
+        batch, counts = batch.sort_by("point_id"), np.zeros((2, len(pairs)), np.int64)
+        places = np.searchsorted(np.asarray(batch["point_id"]), np.asarray(pairs["point_id"]))
+        own = _sort_keys(np.stack([pairs[name] for name in RANKINGS]), places, len(batch))
         by_asker = positions_by_value(np.asarray(pairs["asker"]))
-        for ids, scores in self._scored_parts(batch):
-            lower = np.searchsorted(np.asarray(ids), np.asarray(own_ids.dictionary))
-            own = _sort_keys(own_scores, lower[own_ids.indices], len(ids))
-            order = np.sort(_sort_keys(scores, np.arange(len(ids)), len(ids)))
-            for asker, at in by_asker.items():
-                for ranking in range(2):
-                    counts[ranking, at] += order[ranking, asker].searchsorted(own[ranking, at])
+        for asker, scores in enumerate(self._scores(batch)):
+            at = by_asker.get(asker, [])
+            for ranking, order in enumerate(_sort_keys(scores, np.arange(len(batch)), len(batch))):
+                counts[ranking, at] = np.sort(order).searchsorted(own[ranking, at])
         return counts
 
-    def _scored_parts(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray]]:
-        """Sorted point ids, with their scores by ranking, question and point."""
-        step = max(1, _SCORES_AT_ONCE // max(1, self.n_questions))
-        for start in range(0, len(batch), step):
-            part = batch[start : start + step].sort_by("point_id")
-            scores = np.stack([self._keyword_scores(part["words"]), self._cosines(part["vector"])])
-            whole = np.rint(round_scores(scores) * 10**SCORE_DECIMALS)
-            yield part["point_id"], np.where(np.isnan(whole), UNRANKED, whole).astype(np.int64)
-
-    def _keyword_scores(self, words: pa.Array) -> np.ndarray:
-        scores = np.zeros((self.n_questions, len(words)))
+    def _scores(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """For each question, its scores by ranking and point."""
+        postings = self._postings(batch["words"])
+        units = unit_or_nan(batch["vector"], self.directions.shape[1])
+        for start in range(0, len(self.terms), _QUESTIONS_AT_ONCE):
+            some = slice(start, start + _QUESTIONS_AT_ONCE)
+            for terms, cosines in zip(self.terms[some], self.directions[some] @ units.T):
+                keyword = np.zeros(len(batch))
+                for points, gains in (postings[term] for term in terms if term in postings):
+                    keyword[points] += gains
+                scores = np.stack([np.where(keyword > 0, keyword, np.nan), cosines])
+                whole = np.rint(round_scores(scores) * 10**SCORE_DECIMALS)
+                yield np.where(np.isnan(whole), UNRANKED, whole).astype(np.int64)
+
+    def _postings(self, words: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """For each term, the points that have it and what it adds to their scores."""
         terms = np.asarray(pc.index_in(words.flatten(), self.vocabulary).fill_null(-1), np.int64)
         lengths = np.asarray(words.value_lengths())
         found = (terms * len(words) + np.repeat(np.arange(len(words)), lengths))[terms >= 0]
@@ -72,15 +80,14 @@ class HybridScorer:
         damping = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths[points] / self.mean_words
         saturated = (_SATURATION + 1) * repeats / (repeats + _SATURATION * damping)
         gains = self.rarities[terms] * saturated
-        for term, at in positions_by_value(terms).items():
-            scores[self.askers[term][:, None], points[at]] += gains[at]
-        return np.where(scores > 0, scores, np.nan)
-
-    def _cosines(self, column: pa.Array) -> np.ndarray:
-        scores = np.full((self.n_questions, len(column)), np.nan)
-        points = Vectors.usable(column, self.vectors.values.shape[1])
-        scores[self.vectors.rows[:, None], points.rows] = self.vectors.unit() @ points.unit().T
-        return scores
+        return {term: (points[at], gains[at]) for term, at in positions_by_value(terms).items()}
+
+
+def unit_or_nan(column: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
+    """Each vector at length 1, or all NaN if it is not usable."""
+    usable, units = Vectors.usable(column, dim), np.full((len(column), dim), np.nan)
+    units[usable.rows] = usable.unit()
+    return units
 
 
 def _sort_keys(scores: np.ndarray, places: np.ndarray, n_places: int) -> np.ndarray:

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 
 from passagemill.defaults import DIMENSION, TOP_K
 from passagemill.functions.text import all_words, distinct_words, or_empty
-from passagemill.kernels.hybrid import UNRANKED, HybridScorer
+from passagemill.kernels.hybrid import RANKINGS, UNRANKED, HybridScorer, unit_or_nan
 from passagemill.kernels.top_k import first_k
-from passagemill.kernels.vectors import Vectors, positions_by_value
 from passagemill.operators.hits import rank_hits
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import BROADCAST_BYTES, bound_tasks, share, size_limit
 from passagemill.plans.training import TrainingSet
 
 RANK_OFFSET = 60
-_RANKINGS = ("keyword", "vector")
 _PAIRS = "asker bigint, point_id string, keyword bigint, vector bigint"
 _HITS = "question_id bigint, point_id string, keyword_rank bigint, vector_rank bigint"
 _PAIR_BYTES = 128
@@ -51,7 +49,7 @@ def search_hybrid(
     worded = points.withColumn("words", all_words(or_empty("payload.chunk")))
     worded = worded.select("point_id", "vector", "words")
     parts = [_contenders(asked.where(block == n), worded, depth, dim) for n in range(n_blocks)]
-    shares = (F.coalesce(1 / (RANK_OFFSET + F.col(f"{name}_rank")), F.lit(0)) for name in _RANKINGS)
+    shares = (F.coalesce(1 / (RANK_OFFSET + F.col(f"{name}_rank")), F.lit(0)) for name in RANKINGS)
     fused = reduce(DataFrame.union, parts).withColumn("score", F.round(sum(shares), 12))
     hits = rank_hits(fused, k)
     return hits.select("question_id", "rank", "point_id", "score", "keyword_rank", "vector_rank")
@@ -64,8 +62,8 @@ def _contenders(questions: DataFrame, points: DataFrame, depth: int, dim: int) -
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[pa.RecordBatch] = []
-        for found in (found for batch in batches for found in scorer().leaders(batch, depth)):
-            best = [_leading(pa.concat_batches([*best, found]), depth)]
+        for batch in batches:
+            best = [_leading(pa.concat_batches([*best, scorer().leaders(batch, depth)]), depth)]
         yield from best
 
     def place(name: str) -> Column:
@@ -73,7 +71,7 @@ def _contenders(questions: DataFrame, points: DataFrame, depth: int, dim: int) -
         return F.when(F.col(name) != UNRANKED, F.row_number().over(order))
 
     pairs = bound_tasks(points).mapInArrow(scan, _PAIRS)
-    pairs = pairs.withColumn("place", F.least(*map(place, _RANKINGS)))
+    pairs = pairs.withColumn("place", F.least(*map(place, RANKINGS)))
     pairs = pairs.where(F.col("place") <= depth).toArrow()
     shared_pairs = share(spark, pairs)
 
@@ -82,7 +80,7 @@ def _contenders(questions: DataFrame, points: DataFrame, depth: int, dim: int) -
 
     ranks = 1 + TrainingSet(points).add_up(add, (2, len(pairs)), np.int64)
     hits = {"question_id": held["question_id"].take(pairs["asker"]), "point_id": pairs["point_id"]}
-    for name, rank in zip(_RANKINGS, ranks, strict=True):
+    for name, rank in zip(RANKINGS, ranks, strict=True):
         hits[f"{name}_rank"] = pa.array(rank, mask=np.asarray(pairs[name]) == UNRANKED)
     return materialize(spark.createDataFrame(pa.table(hits), _HITS))
 
@@ -97,18 +95,18 @@ def _scorer(held: pa.Table, questions: DataFrame, points: DataFrame, dim: int) -
     having = {word: n_points for word, n_points, _ in counts}
     n_points, n_words = next((row[1:] for row in counts if not row.word), (0, 0))
 
-    terms = pc.list_flatten(held["words"]).combine_chunks().dictionary_encode()
-    owners = np.asarray(pc.list_parent_indices(held["words"]))
-    askers = [owners[at] for at in positions_by_value(np.asarray(terms.indices)).values()]
-    n = np.array([having.get(word, 0) for word in terms.dictionary.to_pylist()])
+    places: dict[str, int] = {}
+    asked = held["words"].to_pylist()
+    terms = [[places.setdefault(word, len(places)) for word in words] for words in asked]
+    n = np.array([having.get(word, 0) for word in places])
     rarities, mean_words = np.log1p((n_points - n + 0.5) / (n + 0.5)), n_words / max(n_points, 1)
-    vectors = Vectors.usable(held["query_vector"], dim)
-    return HybridScorer(len(held), vectors, terms.dictionary, askers, rarities, mean_words)
+    directions = unit_or_nan(held["query_vector"], dim)
+    return HybridScorer(terms, directions, pa.array(places, pa.string()), rarities, mean_words)
 
 
 def _leading(pairs: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     askers, kept = np.asarray(pairs["asker"]), []
-    for name in _RANKINGS:
+    for name in RANKINGS:
         keys = [("asker", "ascending"), (name, "descending"), ("point_id", "ascending")]
         kept.append(first_k(depth, np.asarray(pc.sort_indices(pairs, keys)), askers, None))
     return pairs.take(np.union1d(*kept))
