@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.llm.stored import Stored
-from passagemill.plans.scratch import materialize
 from passagemill.plans.skew import lookup
 
 
@@ -30,11 +29,12 @@ class Corpus:
         self.texts = self.texts.where(F.col("doc_id").isNotNull())
 
     def _resolve(self, repeated: DataFrame, text: Column) -> None:
+        """Take the id from the rows that do not stand for it, and keep one of those that do."""
         chosen = unused_name()
         contested = self._rows.join(repeated, self._id, "left_semi").groupBy(self._id)
-        greatest = contested.agg(F.struct(F.max(text).alias("text")).alias(chosen))
-        stands = F.col(chosen).isNull() | text.eqNullSafe(F.col(chosen)["text"])
-        marked = lookup(self._rows, materialize(greatest), self._id)
+        greatest = Stored(contested.agg(F.struct(F.md5(F.max(text)).alias("digest")).alias(chosen)))
+        stands = F.col(chosen).isNull() | F.md5(text).eqNullSafe(F.col(chosen)["digest"])
+        marked = lookup(self._rows, greatest.side, self._id)
         marked = marked.withColumn(self._id, F.when(stands, F.col(self._id)))
         is_copy = F.col(chosen).isNotNull() & F.col(self._id).isNotNull()
         once = marked.where(is_copy).dropDuplicates([self._id])
