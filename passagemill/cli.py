@@ -162,10 +162,11 @@ def _embed(spark: SparkSession, args: Namespace) -> dict:
     return ingest.embed_chunk_files(spark, args.source, args.output, encoder, args.batch_size)
 
 
-@_command("load", "source", "collection", "--rejects")
+@_command("load", "source", "collection", "--rejects", "--encoder")
 def _load(spark: SparkSession, args: Namespace) -> dict:
     """Add every embedded record to a collection as a new point."""
-    return loading.load_collection(spark, args.source, args.collection, args.rejects)
+    encoder = _stated_encoder(spark, args)
+    return loading.load_collection(spark, args.source, args.collection, args.rejects, encoder)
 
 
 @_command("reload", "source", "collection")
@@ -184,12 +185,12 @@ def _index(spark: SparkSession, args: Namespace) -> dict:
     return loading.index_corpus(spark, papers, args.collection, encoder, args.category)
 
 
-@_command("restore", "points", "collection")
+@_command("restore", "points", "collection", "--encoder")
 def _restore(spark: SparkSession, args: Namespace) -> dict:
     """Make a collection hold exactly a table of points, under their own ids."""
     points = spark.read.parquet(args.points)
-    dim = vector_dimension(points) or DIMENSION
-    return {"points": loading.copy_points(points, args.collection, dim).size()}
+    dim, encoder = vector_dimension(points) or DIMENSION, _stated_encoder(spark, args)
+    return {"points": loading.copy_points(points, args.collection, dim, encoder).size()}
 
 
 @_command("describe", "collection")
@@ -365,6 +366,11 @@ def _list_queries() -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
+def _stated_encoder(spark: SparkSession, args: Namespace) -> str | None:
+    """The name of the encoder that the user says has made the given vectors."""
+    return configured_encoder(spark).name if args.encoder else None
+
+
 def _papers(spark: SparkSession, args: Namespace) -> DataFrame | str:
     return spark.read.parquet(args.papers) if args.parquet else args.papers
 

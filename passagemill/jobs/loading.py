@@ -25,15 +25,21 @@ POINTS_PER_SAVE = 20_000_000
 
 
 def load_collection(
-    spark: SparkSession, source: str, path: str, rejects: str | None = None
+    spark: SparkSession,
+    source: str,
+    path: str,
+    rejects: str | None = None,
+    encoder: str | None = None,
 ) -> dict[str, int]:
     """Add every embedded record in JSON Lines files as a new point, creating the collection.
 
     A new collection takes its dimension from the first embedding. Bad records are saved under
     ``rejects``. Without that folder the load is strict: one of them stops it before any write.
-    The collection takes over the encoder's name that the files carry, or refuses another one.
+
+    A new collection takes the encoder's name that the files carry, or else ``encoder``. An existing
+    one refuses another name.
     """
-    encoder, counts = jsonl.encoder_of(spark, source), {"points": 0, "rejected": 0}
+    encoder, counts = jsonl.encoder_of(spark, source) or encoder, {"points": 0, "rejected": 0}
     with working_table(jsonl.read_embedded(spark, source)) as records:
         known = Collection.exists(spark, path)
         dim = Collection.open(spark, path).settings.dim if known else first_dimension(records)

@@ -59,8 +59,9 @@ class Collection:
         own = self.settings
         if dim != own.dim:
             raise ValueError(f"{self.path} holds vectors of {own.dim} values, not {dim}")
-        if encoder and own.encoder and encoder != own.encoder:
-            raise ValueError(f"{self.path} was encoded with {own.encoder}, not {encoder}")
+        if encoder and encoder != own.encoder:
+            origin = own.encoder or "an unnamed encoder"
+            raise ValueError(f"{self.path} was encoded with {origin}, not {encoder}")
 
     def points(self) -> DataFrame:
         """The points as they are now."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from passagemill import schemas
 from passagemill.jobs import loading, maintenance
+from passagemill.jobs.retriever import Retriever
 from passagemill.models.encoders import HashingEncoder
 from passagemill.operators.points import vector_dimension
 from passagemill.operators.writes import with_action
@@ -105,6 +106,15 @@ def test_a_collection_refuses_another_encoder(spark, odd_dir, path):
         loading.index_corpus(spark, read_table(spark, odd_dir, "papers"), path, HashingEncoder())
 
 
+def test_vectors_of_unknown_origin_are_searched_by_text_only_if_it_is_stated(spark, tmp_path, path):
+    source, encoder = write_records(tmp_path, [1, 0]), HashingEncoder(2)
+    loading.load_collection(spark, source, path)
+    loading.load_collection(spark, source, f"{path}-named", encoder=encoder.name)
+    Retriever(Collection.open(spark, f"{path}-named"), encoder)
+    with pytest.raises(ValueError, match="an unnamed encoder"):
+        Retriever(Collection.open(spark, path), encoder)
+
+
 def test_encoding_resumes_after_a_stop_without_repeating_saved_work(spark, tmp_path, path):
     points = points_of(spark, **{f"p{n}": [] for n in range(30)})
     in_last_instalment = points.where(F.pmod(F.hash("point_id"), F.lit(3)) == 2).first()
