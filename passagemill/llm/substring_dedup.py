@@ -1,37 +1,15 @@
 """Removal of long passages that repeat, exactly or nearly, a passage of an earlier document."""
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.llm.arrays import (
-    Ragged,
-    blocks,
-    by_blocks,
-    code_points,
-    ranges,
-    shingles,
-    strings,
-    word_bounds,
-    word_hashes,
-)
-from passagemill.llm.compact_windows import compact_windows, shared_passages
+from passagemill.llm.arrays import by_blocks, code_points, strings, word_bounds
 from passagemill.llm.corpus import Corpus, unused_name
+from passagemill.llm.passage_search import PASSAGE, PassageSearch
 from passagemill.llm.stored import Stored
-from passagemill.plans.scratch import working_table
-from passagemill.plans.sizing import spread
-from passagemill.plans.skew import lookup
 
-_WINDOWS = "key bigint, doc_id bigint, first int, last int"
-_PASSAGES = "doc_id bigint, start int, end int, source_id bigint, similarity double"
-_PASSAGE = pa.struct(
-    {"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()}
-)
-_CUT = pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)})
+_CUT = pa.struct({"text": pa.string(), "passages": pa.list_(PASSAGE)})
 _CUT_TYPE = (
     "struct<text:string,"
     "passages:array<struct<start:int,end:int,source_id:bigint,similarity:double>>>"
@@ -50,7 +28,7 @@ def dedup_substrings(
     """
     corpus, cut, text = Corpus(docs, id_column, text_column), unused_name(), F.col(text_column)
     found = PassageSearch(**settings).passages(corpus.texts).groupBy("doc_id")
-    found = found.agg(F.sort_array(F.collect_list(F.struct(*_PASSAGE.names))).alias("passages"))
+    found = found.agg(F.sort_array(F.collect_list(F.struct(*PASSAGE.names))).alias("passages"))
     passages = corpus.result("passages")
     cutting = by_blocks(_cut, _CUT_TYPE)(F.when(passages.isNotNull(), text), passages)
     rows = corpus.attach(Stored(found, "passages").side, {cut: cutting})
@@ -58,157 +36,6 @@ def dedup_substrings(
     return rows.withColumns(columns).drop(cut)
 
 
-@dataclass(frozen=True)
-class PassageSearch:
-    """Finds passages of ``min_words`` words or more that a document with a smaller id also has.
-
-    Tokens are shingles of ``shingle_words`` words, read as in near dedup. Two passages match if
-    their tokens have a Jaccard similarity of at least ``threshold``.
-
-    Under each of ``hashes`` functions, every compact window is joined to the first document that
-    has its min-hash, so a passage in a million documents makes a million links and no pairs. Where
-    the windows of ``votes`` functions overlap and name the same source, the two texts are compared.
-
-    A phrase that is common may name a source that has nothing else of the passage. Windows left
-    over in this way are joined by their full content. So no exact run of ``min_words`` words
-    outside the passages is in two documents, while inexact repeats are found only with high
-    probability.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hashes: int = 4
-    votes: int = 2
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.votes <= self.hashes):
-            raise ValueError("A shingle must fit in a passage, and the votes in the hashes")
-
-    @property
-    def _min_tokens(self) -> int:
-        return self.min_words - self.shingle_words + 1
-
-    def passages(self, texts: DataFrame) -> DataFrame:
-        """From ``(doc_id, text)`` with unique ids, a row per passage, its range given in words."""
-        windows = spread(texts).mapInArrow(self._windows, _WINDOWS)
-        with working_table(_with_first_document(windows)) as shared:
-            pairs = Stored(self._candidates(shared.where("doc_id != source_id")))
-            verified = Stored(self._verify(pairs.side, texts)).rows
-            rest = Stored(self._left_over(shared, pairs.rows, verified), "firsts").side
-        runs = lookup(rest, texts, "doc_id", how="inner")
-        runs = runs.mapInArrow(self._runs, "key bigint, doc_id bigint, start int")
-        return verified.unionByName(self._merge_runs(_with_first_document(runs)))
-
-    def _tokens(self, texts: pa.Array) -> Ragged:
-        words = word_hashes(texts)
-        long_enough = np.repeat(words.lengths >= self.min_words, words.lengths)
-        return shingles(words.where(long_enough), self.shingle_words)
-
-    def _windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A key is the min-hash. It is even under the first function and odd under the others."""
-        for part in (batch[block] for batch in batches for block in blocks(batch["text"])):
-            tokens = self._tokens(part["text"])
-            for function in range(self.hashes):
-                rows, hashes, firsts, lasts = compact_windows(tokens, self._min_tokens, function)
-                yield pa.record_batch(
-                    {
-                        "key": hashes.view(np.int64) << 1 | (function > 0),
-                        "doc_id": part["doc_id"].take(rows),
-                        "first": firsts.astype(np.int32),
-                        "last": lasts.astype(np.int32),
-                    }
-                )
-
-    def _candidates(self, links: DataFrame) -> DataFrame:
-        """The interval join: pairs for which some subsequence lies in ``votes`` linked windows.
-
-        One function's windows never overlap. With starts and ends sorted apart, v windows overlap
-        exactly if some start is no later than the end v - 1 places before its own.
-        """
-        ends = (F.sort_array(F.collect_list(end)).alias(end) for end in ("first", "last"))
-        pairs = links.groupBy("doc_id", "source_id").agg(*ends)
-        later = F.slice("first", self.votes, F.size("first"))
-        overlaps = F.zip_with(later, "last", lambda first, last: first <= last)
-        return pairs.where(F.array_contains(overlaps, True)).select("doc_id", "source_id")
-
-    def _verify(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (batch[block] for batch in batches for block in blocks(batch["text"]))
-            for part in (part[block] for part in parts for block in blocks(part["source"])):
-                tokens, sources = self._tokens(part["text"]), self._tokens(part["source"])
-                found = [
-                    {**ids, "start": start, "end": end + self.shingle_words - 1, "similarity": s}
-                    for row, ids in enumerate(part.select(["doc_id", "source_id"]).to_pylist())
-                    for start, end, s in shared_passages(
-                        tokens.row(row), sources.row(row), self._min_tokens, self.threshold
-                    )
-                ]
-                yield pa.RecordBatch.from_pylist(found, pa.schema([("doc_id", "int64"), *_PASSAGE]))
-
-        ours = lookup(pairs, texts, "doc_id", how="inner")
-        theirs = lookup(pairs, texts.toDF("source_id", "source"), "source_id", how="inner")
-        return ours.join(theirs.hint("merge"), pairs.columns).mapInArrow(compare, _PASSAGES)
-
-    def _left_over(self, shared: DataFrame, pairs: DataFrame, verified: DataFrame) -> DataFrame:
-        """Per document, the first function's windows that may still hide an exact repeat.
-
-        These are windows outside all passages, if two documents have them that were not compared.
-        """
-        spans = F.collect_list(F.struct("start", "end")).alias("spans")
-        inside = F.exists(
-            "spans",
-            lambda span: (span["start"] <= F.col("first"))
-            & (F.col("last") + self.min_words <= span["end"]),
-        )
-        windows = shared.where("key % 2 = 0")
-        windows = lookup(windows, verified.groupBy("doc_id").agg(spans), "doc_id")
-        windows = windows.where(~F.coalesce(inside, F.lit(False))).drop("spans")
-        compared = pairs.withColumn("compared", F.lit(True))
-        windows = Stored(lookup(windows, compared, *pairs.columns)).rows
-        follower = F.when(F.col("doc_id") != F.col("source_id"), F.col("doc_id"))
-        keys = windows.groupBy("key").agg(
-            (F.min(follower) < F.max(follower)).alias("several"),
-            F.bool_or(follower.isNotNull() & F.col("compared").isNull()).alias("needs_source"),
-        )
-        windows = lookup(windows, keys.where("several OR needs_source"), "key", how="inner")
-        windows = windows.where(follower.isNotNull() | F.col("needs_source")).groupBy("doc_id")
-        return windows.agg(
-            F.sort_array(F.collect_list("first")).alias("firsts"),
-            F.sort_array(F.collect_list("last")).alias("lasts"),
-        )
-
-    def _runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A hash of the full content of each subsequence in the given windows."""
-        for part in (batch[block] for batch in batches for block in blocks(batch["text"])):
-            runs = shingles(word_hashes(part["text"]), self.min_words)
-            firsts = Ragged.of_lists(part["firsts"])
-            counts = Ragged.of_lists(part["lasts"]).values - firsts.values + 1
-            rows, starts = np.repeat(firsts.owners, counts), ranges(firsts.values, counts)
-            yield pa.record_batch(
-                {
-                    "key": runs.values[runs.offsets[rows] + starts].view(np.int64),
-                    "doc_id": part["doc_id"].take(rows),
-                    "start": starts.astype(np.int32),
-                }
-            )
-
-    def _merge_runs(self, runs: DataFrame) -> DataFrame:
-        """One passage for each series of repeated runs that start at consecutive words."""
-        rank = F.row_number().over(Window.partitionBy("doc_id", "source_id").orderBy("start"))
-        series = runs.where("doc_id != source_id").withColumn("series", F.col("start") - rank)
-        passages = series.groupBy("doc_id", "source_id", "series").agg(
-            F.min("start").alias("start"), (F.max("start") + self.min_words).alias("end")
-        )
-        return passages.drop("series").withColumn("similarity", F.lit(1.0))
-
-
-def _with_first_document(rows: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is in several documents, with the first of those as ``source_id``."""
-    keys = rows.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("end"))
-    return lookup(rows, keys.where("source_id < end").drop("end"), "key", how="inner")
-
-
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
     """The texts without their passages, and the passages' ranges in characters."""
     texts = strings(texts)

@@ -140,6 +140,14 @@ def test_passages_are_cut_from_later_documents_only(spark):
     assert rows[2].passages == [(2, 2 + len(edited), 0, len(ours & theirs) / len(ours | theirs))]
 
 
+def test_quotations_of_a_long_text_are_found_across_its_parts(spark):
+    book = words("book", 1500)
+    quotes = [" ".join(book[start : start + 60]) for start in range(0, 1440, 37)]
+    texts = [" ".join(book), *(f"a {quote} z" for quote in quotes), " ".join(book[100:900])]
+    rows = by_id(dedup_substrings(documents(spark, texts), part_words=128))
+    assert [row.text for row in rows] == [texts[0], *["a z"] * len(quotes), ""]
+
+
 @pytest.mark.usefixtures("nothing_fits")
 def test_exact_repeats_are_found_although_earlier_fragments_draw_their_windows(spark):
     chance, stock = random.Random(0), words("stock", 240)
