@@ -114,12 +114,19 @@ def by_blocks(
     declared nondeterministic, so that a later filter on its result does not run it a second time.
     """
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = [function(*(column[block] for column in columns)) for block in blocks(columns[0])]
-        return pa.concat_arrays(parts)
+    def of_several(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for block in blocks(columns[0]):
+                yield function(*(column[block] for column in columns))
 
-    udf = F.arrow_udf(apply, data_type)
-    return udf if fusable else udf.asNondeterministic()
+    def of_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return of_several(zip(batches))
+
+    def call(*columns: Column | str) -> Column:
+        udf = F.arrow_udf(of_one if len(columns) == 1 else of_several, data_type)
+        return (udf if fusable else udf.asNondeterministic())(*columns)
+
+    return call
 
 
 def strings(texts: pa.Array) -> list[str]:
