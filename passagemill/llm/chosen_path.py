@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import ODD, Ragged, blocks, mix, ranges
 from passagemill.llm.components import merge_labels
-from passagemill.llm.groups import map_groups
+from passagemill.llm.groups import map_groups, open_tiles
 from passagemill.llm.stored import Stored
 from passagemill.plans.skew import lookup
 
@@ -62,10 +62,13 @@ class ChosenPaths:
             more, reached = self._grow(sets, range(grown, needed))
             leaves, grown, depth = [*leaves, *more], needed, max(depth, reached)
         members = reduce(DataFrame.unionByName, leaves).groupBy("leader", "crowded", "doc_id")
-        members = Stored(members.agg(F.sum("n_paths").alias("n_paths")))
-        small = lookup(members.side.where("NOT crowded"), sets, "doc_id", how="inner")
-        compared = map_groups(small, ["leader", "doc_id"], "signature", self._compare, _GROUPS)
-        return compared.unionByName(members.rows.where("crowded").drop("crowded"))
+        members = Stored(members.agg(F.sum("n_paths").alias("n_paths"))).rows
+        facts = {"group": F.col("leader"), "weight": F.lit(1 / self.node_size), "open": F.lit(True)}
+        tiles = open_tiles(members.where("NOT crowded").withColumns(facts), F.col("doc_id"))
+        tiles = Stored(tiles.select("tile", "doc_id", "n_paths"))
+        signed = lookup(tiles.side, sets, "doc_id", how="inner")
+        compared = map_groups(signed, ["tile", "doc_id"], "signature", self._compare, _GROUPS)
+        return compared.unionByName(members.where("crowded").drop("crowded"))
 
     def trees_needed(self, depth: int) -> int:
         """How many trees keep a pair at the threshold together for ``depth`` levels."""
@@ -121,7 +124,7 @@ class ChosenPaths:
         """The members of the nodes that have several.
 
         The trees find the same few documents again and again, so small nodes with the same first
-        member become one. That member has few paths, which keeps the union small too.
+        member become one.
         """
         sizes = level.groupBy("node").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader"))
         members = lookup(level, sizes.where("n > 1"), "node", how="inner")
@@ -162,8 +165,8 @@ class ChosenPaths:
         return nodes.where(F.col("similarity") * self._mean_picks() < 1).select("node")
 
     def _compare(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Compare the signatures within each node, and name each connected set by its first id."""
-        nodes, tokens = batch["leader"].to_numpy(), _matrix(batch["signature"])
+        """Compare the signatures within each tile, and name each connected set by its first id."""
+        nodes, tokens = batch["tile"].to_numpy(), _matrix(batch["signature"])
         labels, rows, least = np.arange(len(nodes)), np.arange(len(nodes)), self.least_agreement()
         for distance in range(1, len(nodes)):
             rows = rows[(rows >= distance) & (nodes[rows] == nodes[rows - distance])]
