@@ -81,4 +81,5 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="a new folder for the stages' outputs")
     arguments = parser.parse_args()
-    print(run(build_session(), arguments.tables, arguments.output).count(), "documents encoded")
+    session = build_session({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    print(run(session, arguments.tables, arguments.output).count(), "documents encoded")
