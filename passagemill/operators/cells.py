@@ -28,6 +28,8 @@ DEFAULT_PROBES = 4
 DEFAULT_RECALL = 0.95
 # The first wave is long enough for a query whose hits all lie in this many nearest cells.
 _FIRST_DEPTH = 4
+# Each wave scans the index, so a query that goes on widens its reach at least this much.
+_LEAST_GROWTH = 3
 
 
 class Cells:
@@ -178,7 +180,7 @@ def _probe_further(
             "_probe",
             F.when(goes_on, F.col("query_vector")).alias("query_vector"),
             reach.alias("probed"),
-            F.when(goes_on, F.greatest(wanted, 2 * reach).cast("int")).alias("reach"),
+            F.when(goes_on, F.greatest(wanted, _LEAST_GROWTH * reach).cast("int")).alias("reach"),
             "hits",
         )
     )
