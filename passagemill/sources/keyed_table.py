@@ -2,14 +2,14 @@
 
 import json
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagemill.plans.counting import RowCounts
+from passagemill.plans.key_filter import KeyFilter, false_pass_share
 from passagemill.plans.sizing import ids_fit_broadcast
 from passagemill.sources import files
 
@@ -18,11 +18,8 @@ from passagemill.sources import files
 _FOLD_SHARE = 0.25
 _FOLDER_ROWS = 10_000
 _FEWEST_ROWS_TO_FOLD = 300_000
-# A Bloom filter of changed keys has at most this many 64-bit words, however many keys there are.
-_FILTER_WORDS = 1 << 21
-_FILTER_BITS_PER_KEY = 3
-# Beyond this many keys, over a twentieth of the other rows would pass the filter.
-_MOST_UNFOLDED_KEYS = 8 * _FILTER_WORDS
+# They are also folded before this share of the untouched rows would pass their Bloom filter.
+_MOST_FALSE_PASSES = 0.03
 
 
 class _Version(NamedTuple):
@@ -74,13 +71,12 @@ class KeyedTable:
         if not merges:
             return rows.select(*self.schema.names)
         newest = self._scan(merges).groupBy(*self.key).agg(F.max("version").alias("_newest"))
-        if ids_fit_broadcast(self.spark, sum(merge.rows for merge in merges)):
+        n_changes = sum(merge.rows for merge in merges)
+        if ids_fit_broadcast(self.spark, n_changes):
             return self._current(rows, F.broadcast(newest))
-        word, bits = _filter_place(self.key)
-        words = self._scan(merges).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-        untouched = rows.join(F.broadcast(words), passes, "anti").select(*self.schema.names)
-        return untouched.union(self._current(rows.join(F.broadcast(words), passes, "semi"), newest))
+        changed = KeyFilter(self._scan(merges), self.key, n_changes)
+        untouched = changed.failing(rows).select(*self.schema.names)
+        return untouched.union(self._current(changed.passing(rows), newest))
 
     def count(self) -> int:
         """The number of current rows. The commit tells it, unless there are merges to resolve."""
@@ -126,7 +122,8 @@ class KeyedTable:
         merged = sum(version.rows for version in live if version.kind == "merge")
         total = sum(version.rows for version in live)
         most = max(_FOLD_SHARE * total, _FEWEST_ROWS_TO_FOLD)
-        if merged + _FOLDER_ROWS * len(live) > most or merged > _MOST_UNFOLDED_KEYS:
+        is_blurred = false_pass_share(merged) > _MOST_FALSE_PASSES
+        if merged + _FOLDER_ROWS * len(live) > most or is_blurred:
             self.overwrite(self.read())
         return count
 
@@ -178,13 +175,6 @@ def _last_number(known: int, exists: Callable[[int], bool]) -> int:
     return known
 
 
-def _filter_place(key: Sequence[str]) -> tuple[Column, Column]:
-    """A key's word in the Bloom filter, and its bits there."""
-    draws = (F.hash(*key, F.lit(number)) for number in range(_FILTER_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), draw) for draw in draws)
-    return F.pmod(F.xxhash64(*key), F.lit(_FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
-
-
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, null where absent. ``DataFrame.to`` would rebuild every vector."""
     absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}

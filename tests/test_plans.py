@@ -14,6 +14,7 @@ from passagemill.operators.dump import well_typed_papers
 from passagemill.operators.embedding import embed_chunks, embed_chunks_as_lines
 from passagemill.operators.retrieval import knn_join
 from passagemill.plans.instalments import instalments
+from passagemill.plans.key_filter import KeyFilter, false_pass_share
 from passagemill.plans.scratch import scratch_path, scratch_root
 from passagemill.plans.sizing import core_count
 from passagemill.plans.skew import lookup, with_previous, with_row_number
@@ -158,3 +159,12 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_key_filter_passes_every_key_and_few_other_rows(spark):
+    table = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "id AS _word", "0 AS _bits")
+    known = KeyFilter(table.where("_word % 10 = 0"), ["key"], 2000)
+    passing, failing = (column(part(table), "_word") for part in (known.passing, known.failing))
+    assert sorted([*passing, *failing]) == list(range(20_000))
+    assert set(passing) >= set(range(0, 20_000, 10)) and len(passing) < 2300
+    assert false_pass_share(0) == 0 < false_pass_share(2000) < 0.01 < false_pass_share(10**8)
