@@ -65,8 +65,7 @@ class ChosenPaths:
         members = Stored(members.agg(F.sum("n_paths").alias("n_paths"))).rows
         facts = {"group": F.col("leader"), "weight": F.lit(1 / self.node_size), "open": F.lit(True)}
         tiles = open_tiles(members.where("NOT crowded").withColumns(facts), F.col("doc_id"))
-        tiles = Stored(tiles.select("tile", "doc_id", "n_paths"))
-        signed = lookup(tiles.side, sets, "doc_id", how="inner")
+        signed = Stored(tiles.select("tile", "doc_id", "n_paths")).fetch(sets, "doc_id")
         compared = map_groups(signed, ["tile", "doc_id"], "signature", self._compare, _GROUPS)
         return compared.unionByName(members.where("crowded").drop("crowded"))
 
@@ -118,7 +117,7 @@ class ChosenPaths:
                 return leaves, depth
             going = lookup(members.rows, mixed.side, "node", how="left_semi").groupBy("doc_id")
             going = Stored(going.agg(F.collect_list("node").alias("nodes")), "nodes")
-            growing = lookup(going.side, sets, "doc_id", how="inner")
+            growing = going.fetch(sets, "doc_id")
 
     def _shared_nodes(self, level: DataFrame) -> Stored:
         """The members of the nodes that have several.

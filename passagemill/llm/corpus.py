@@ -46,15 +46,13 @@ class Corpus:
         return F.col(self._result)[name]
 
     def attach(
-        self, results: DataFrame, columns: dict[str, Column], distinct: bool = False
+        self, results: Stored, columns: dict[str, Column], distinct: bool = False
     ) -> DataFrame:
-        """The caller's rows with ``columns`` set from ``results``, which has a row per ``doc_id``.
+        """The caller's rows with ``columns`` set from ``results``, which begin with a unique id.
 
         With ``distinct``, rows that are one document come back once.
         """
-        values = F.struct(*(name for name in results.columns if name != "doc_id"))
-        packed = results.select(F.col("doc_id").alias(self._id), values.alias(self._result))
-        rows = lookup(self._distinct if distinct else self._rows, packed, self._id)
+        rows = results.add_to(self._distinct if distinct else self._rows, self._id, self._result)
         return rows.withColumns(columns).drop(self._id, self._result)
 
 

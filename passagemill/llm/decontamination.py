@@ -15,7 +15,6 @@ from passagemill.llm.seeds import SPACE, FoldedTexts, Region, Seeds
 from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import share, spread
-from passagemill.plans.skew import lookup
 
 _LEAK = pa.struct(
     {"item_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "edits": pa.int32()}
@@ -67,8 +66,9 @@ def mark_leaks(
         part = materialize(part.select(digest, F.explode(leaks).alias(leaks)))
         found = part if found is None else found.unionByName(part)
     found = found.groupBy(digest).agg(F.sort_array(F.collect_set(leaks)).alias(leaks))
-    marked = lookup(docs, Stored(found, leaks).side, digest)
-    return marked.withColumn(output, F.coalesce(leaks, F.array())).drop(digest, leaks)
+    marked = Stored(found, leaks).add_to(docs, digest, leaks)
+    marked = marked.withColumn(output, F.coalesce(F.col(leaks)[leaks], F.array()))
+    return marked.drop(digest, leaks)
 
 
 def drop_contaminated(

@@ -37,14 +37,14 @@ def drop_repeated_lines(
     return cleaned.where(F.col(changed).isNull() | has_content(text_column)).drop(changed)
 
 
-def _removals(texts: DataFrame, settings: dict[str, int]) -> DataFrame:
+def _removals(texts: DataFrame, settings: dict[str, int]) -> Stored:
     removals = LineJoin(**settings).repeats(texts).groupBy("doc_id")
     removals = removals.agg(
         F.collect_list("line_no").alias("line_nos"),
         F.count_if("exact").alias("n_exact_lines"),
         F.count_if(~F.col("exact")).alias("n_near_lines"),
     )
-    return Stored(removals, "line_nos").side
+    return Stored(removals, "line_nos")
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:

@@ -64,7 +64,8 @@ class LineJoin:
         with working_table(split.withColumns(facts).drop("line")) as lines:
             place = F.struct(*_PLACE)
             firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), _count())
-            lines = lookup(lines, Stored(firsts.where("n > 1").drop("n")).side, "digest")
+            firsts = Stored(firsts.where("n > 1").select("digest", "first.*"))
+            lines = firsts.add_to(lines, "digest", "first")
             is_copy = F.coalesce(F.col("first") != place, F.lit(False))
             copies = Stored(lines.where(is_copy).select(*_PLACE)).rows
             members = Stored(_sharing_segments(lines.where(~is_copy))).rows
@@ -170,14 +171,13 @@ def _sharing_segments(lines: DataFrame) -> DataFrame:
     postings = lines.select(*_PLACE, "weight", F.explode("keys").alias("key"))
     postings = postings.withColumn("group", _segment())
     shared = Stored(postings.groupBy("group").agg(_is_shared()).where("shared").select("group"))
-    return lookup(postings.drop("key"), shared.side, "group", how="inner")
+    return shared.fetch(postings.drop("key"), "group")
 
 
 def _with_lines(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each row's ``line``, splitting a document only once."""
     wanted = F.collect_list(F.struct(*rows.drop("doc_id").columns)).alias("wanted")
-    wanted = Stored(rows.groupBy("doc_id").agg(wanted), "wanted")
-    fetched = lookup(wanted.side, texts, "doc_id", how="inner")
+    fetched = Stored(rows.groupBy("doc_id").agg(wanted), "wanted").fetch(texts, "doc_id")
     fetched = fetched.select("doc_id", "wanted", once(split_lines("text")).alias("lines"))
     fetched = fetched.select("doc_id", "lines", F.inline("wanted"))
     return fetched.withColumn("line", F.col("lines")[F.col("line_no")]).drop("lines")

@@ -40,7 +40,7 @@ def near_duplicate_classes(
     corpus = Corpus(docs, id_column, text_column)
     columns = {name: corpus.result(name) for name in ("n_shingles", "component_id")}
     kept = F.coalesce(corpus.result("component_id") == F.col(id_column), F.lit(True))
-    return corpus.attach(link_texts(corpus.texts, **settings).side, {**columns, "kept": kept})
+    return corpus.attach(link_texts(corpus.texts, **settings), {**columns, "kept": kept})
 
 
 def drop_near_duplicates(
@@ -48,7 +48,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_classes`` keeps, unchanged. A repeated row stays once."""
     corpus, first = Corpus(docs, id_column, text_column), unused_name()
-    dropped = Stored(link_texts(corpus.texts, **settings).rows.where("doc_id != component_id")).side
+    dropped = Stored(link_texts(corpus.texts, **settings).rows.where("doc_id != component_id"))
     marked = corpus.attach(dropped, {first: corpus.result("component_id")}, distinct=True)
     return marked.where(F.col(first).isNull()).drop(first)
 
@@ -129,7 +129,7 @@ def _confirm(
     link = partial(_link_tiles, shingle_words=shingle_words, threshold=Fraction(str(threshold)))
 
     def compare(tiles: DataFrame) -> DataFrame:
-        tiles = lookup(Stored(tiles).side, texts, "doc_id", how="inner")
+        tiles = Stored(tiles).fetch(texts, "doc_id")
         return map_groups(tiles, ["tile", "doc_id"], "text", link, _CONFIRMED)
 
     most_typical = F.struct((-F.col("n_paths")).alias("rank"), "doc_id")

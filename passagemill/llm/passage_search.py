@@ -69,9 +69,9 @@ class PassageSearch:
             source_part = F.min_by("origin", "doc_id").alias("source_origin")
             with working_table(_with_first_document(windows, source_part)) as shared:
                 pairs = Stored(self._candidates(shared.where("doc_id != source_id")))
-                verified = Stored(self._verify(pairs.side, parts)).rows
-                rest = Stored(self._left_over(shared, pairs.rows, verified), "firsts").side
-            runs = lookup(rest, parts, *_PART, how="inner")
+                verified = Stored(self._verify(pairs, parts)).rows
+                rest = Stored(self._left_over(shared, pairs.rows, verified), "firsts")
+            runs = rest.fetch(parts, *_PART)
             runs = runs.mapInArrow(self._runs, "doc_id bigint, key bigint, start int")
             exact = self._merge_runs(_with_first_document(runs))
             return Stored(exact.unionByName(verified.drop("origin"))).rows
@@ -120,7 +120,7 @@ class PassageSearch:
         overlaps = F.zip_with(later, "last", lambda first, last: first <= last)
         return pairs.where(F.array_contains(overlaps, True)).select(*_PART, *_SOURCE)
 
-    def _verify(self, pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    def _verify(self, pairs: Stored, parts: DataFrame) -> DataFrame:
         """The passages of each pair, with the ``origin`` of the part that they were found in."""
         fields = pa.struct([("doc_id", pa.int64()), *PASSAGE, ("origin", pa.int32())])
 
@@ -129,8 +129,8 @@ class PassageSearch:
             for some in (run[block] for run in runs for block in blocks(run["source"])):
                 yield pa.RecordBatch.from_struct_array(pa.array(list(self._shared(some)), fields))
 
-        ours = lookup(parts, pairs.select(*_PART), *_PART, how="left_semi")
-        theirs = lookup(pairs, parts.toDF(*_SOURCE, "source"), *_SOURCE, how="inner")
+        ours = pairs.thin_out(parts, *_PART)
+        theirs = pairs.fetch(parts.toDF(*_SOURCE, "source"), *_SOURCE)
         both = lookup(theirs, ours.hint("merge"), *_PART, how="inner")
         return both.mapInArrow(compare, f"{_PASSAGES}, origin int")
 

@@ -17,7 +17,6 @@ from passagemill.llm.stored import Stored
 from passagemill.llm.text_statistics import STATISTICS, text_statistics
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import spread
-from passagemill.plans.skew import lookup
 from passagemill.plans.training import TrainingSet
 from passagemill.sources.tables import read_arrays, write_arrays
 
@@ -77,11 +76,11 @@ def fit_quality_model(
     half for each. With one class only, every score is that class; with no labels, it is 0.5.
     """
     label = F.col(label_column).cast("double")
-    known = labels.where(label.isin(0, 1) & F.col(id_column).isNotNull())
-    known = known.groupBy(F.col(id_column).alias("id"))
-    known = known.agg(((F.min(label) + F.max(label)) / 2).alias("label"))
+    known = labels.where(label.isin(0, 1))
+    known = known.groupBy(F.col(id_column).try_cast(docs.schema[id_column].dataType).alias("id"))
+    known = known.agg(((F.min(label) + F.max(label)) / 2).alias("label")).dropna()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    examples = spread(lookup(texts, Stored(known).side, "id", how="inner")).select(
+    examples = spread(Stored(known).fetch(texts, "id")).select(
         "label",
         F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold"),
         by_blocks(_statistics_lists, "array<double>")("text").alias("statistics"),

@@ -5,12 +5,16 @@ import math
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from passagemill.plans.key_filter import KeyFilter, false_pass_share
 from passagemill.plans.scratch import materialize
-from passagemill.plans.sizing import broadcast_if_small, core_count
+from passagemill.plans.sizing import broadcast_if_small, core_count, ids_fit_broadcast
+from passagemill.plans.skew import lookup
 
 ROWS_PER_TASK = 1_000_000
 # So many small structs in a list take the room of one row.
 _ITEMS_PER_ROW = 4
+# A filter that lets more than this share of a table through is not worth its cost.
+_MOST_PASSING = 0.5
 
 
 class Stored:
@@ -34,3 +38,38 @@ class Stored:
     def side(self) -> DataFrame:
         """The rows as one side of a join: broadcast if they fit, so that the other stays put."""
         return broadcast_if_small(self.rows, self._size)
+
+    def fetch(self, table: DataFrame, *key: str) -> DataFrame:
+        """An inner join with a far larger table, of which hardly a row is shuffled in vain."""
+        table = table if self._fits_broadcast() else self.thin_out(table, *key)
+        return lookup(self.side, table, *key, how="inner")
+
+    def thin_out(self, table: DataFrame, *key: str) -> DataFrame:
+        """The table less most rows whose ``key`` is not among these. It takes no shuffle."""
+        if self._fits_broadcast():
+            return lookup(table, self.side.select(*key), *key, how="left_semi")
+        if self._fits_filter():
+            return KeyFilter(self.rows, key, self.count).passing(table)
+        return table
+
+    def add_to(self, table: DataFrame, key: str, output: str) -> DataFrame:
+        """A left join of the table's ``key`` to the first column, with the others as one struct.
+
+        Where most of the table has no match, that part goes around the shuffle.
+        """
+        first, *others = self.rows.columns
+        columns = F.col(first).alias(key), F.struct(*others).alias(output)
+        packed = self.side.select(*columns)
+        wants_filter = self._fits_filter() and not self._fits_broadcast()
+        if not wants_filter or self.count > _MOST_PASSING * table.count():
+            return lookup(table, packed, key)
+        known = KeyFilter(packed, [key], self.count)
+        nothing = F.lit(None).cast(packed.schema[output].dataType)
+        unmatched = known.failing(table).withColumn(output, nothing)
+        return lookup(known.passing(table), packed, key).union(unmatched)
+
+    def _fits_broadcast(self) -> bool:
+        return ids_fit_broadcast(self.rows.sparkSession, self._size)
+
+    def _fits_filter(self) -> bool:
+        return false_pass_share(self.count) <= _MOST_PASSING

@@ -31,7 +31,7 @@ def dedup_substrings(
     found = found.agg(F.sort_array(F.collect_list(F.struct(*PASSAGE.names))).alias("passages"))
     passages = corpus.result("passages")
     cutting = by_blocks(_cut, _CUT_TYPE)(F.when(passages.isNotNull(), text), passages)
-    rows = corpus.attach(Stored(found, "passages").side, {cut: cutting})
+    rows = corpus.attach(Stored(found, "passages"), {cut: cutting})
     columns = {text_column: F.coalesce(f"{cut}.text", text), "passages": F.col(f"{cut}.passages")}
     return rows.withColumns(columns).drop(cut)
 
