@@ -39,6 +39,12 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def vector_room(rows: DataFrame, vector: str, dim: int, n_ids: int = 0) -> int:
     """How many rows may be broadcast that each have a vector and a list of ``n_ids`` numbers."""
     value_bytes = 4 if rows.schema[vector].dataType.elementType == FloatType() else 8
