@@ -200,4 +200,4 @@ def _with_first_document(rows: DataFrame, *facts: Column) -> DataFrame:
     """The rows whose ``key`` is in several documents, with the first of those as ``source_id``."""
     ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
     keys = rows.groupBy("key").agg(*ends, *facts).where("source_id < last_id").drop("last_id")
-    return lookup(rows, keys, "key", how="inner")
+    return Stored(keys).fetch(rows, "key")
