@@ -4,6 +4,9 @@ Members have a ``group`` and a ``weight``, their share of what one block may hol
 into blocks, and a task sees a *tile* of one or two blocks. The first pass compares within each
 block and with the group's pivot, which settles most members of a group of near copies in linear
 time. Only members still open after that meet the other blocks.
+
+A group's tiles have consecutive numbers and go to the tasks in turn. A hash would leave some tasks
+idle and give others several.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import blocks
 from passagemill.llm.stored import Stored
+from passagemill.plans.sizing import shuffle_width
 from passagemill.plans.skew import lookup
 
 
@@ -35,7 +39,7 @@ def pivot_tiles(members: DataFrame, order: Column) -> DataFrame:
         (n_blocks > 1).alias("crowded"),
         F.explode(F.when(is_pivot, F.sequence(F.lit(0), n_blocks - 1)).otherwise(own_block)),
     )
-    return dealt.withColumn("tile", F.xxhash64("group", "col")).drop("col")
+    return dealt.withColumn("tile", _tile(F.col("col"))).drop("col")
 
 
 def open_tiles(members: DataFrame, identity: Column) -> DataFrame:
@@ -51,8 +55,13 @@ def open_tiles(members: DataFrame, identity: Column) -> DataFrame:
         {"own": own, "partner": F.explode(F.sequence(F.lit(0), n_partners - 1))}
     )
     paired = paired.where((F.col("own") != F.col("partner")) | (n_open + n_settled == 1))
-    tile = F.xxhash64("group", F.least("own", "partner"), F.greatest("own", "partner"))
-    return paired.select(*members.columns, tile.alias("tile"))
+    low, high = F.least("own", "partner"), F.greatest("own", "partner")
+    earlier_pairs = low * (n_open + n_settled) - F.shiftright(low * (low + 1), 1)
+    return paired.select(*members.columns, _tile(earlier_pairs + high - low).alias("tile"))
+
+
+def _tile(number: Column) -> Column:
+    return F.shiftright(F.xxhash64("group"), 1) + number
 
 
 def map_groups(
@@ -81,4 +90,6 @@ def map_groups(
         if held:
             yield function(pa.concat_batches(held))
 
-    return rows.repartition(key).sortWithinPartitions(*order).mapInArrow(whole_groups, schema)
+    n_tasks = shuffle_width(rows.sparkSession)
+    dealt = rows.repartitionById(n_tasks, F.pmod(key, F.lit(n_tasks)).cast("int"))
+    return dealt.sortWithinPartitions(*order).mapInArrow(whole_groups, schema)

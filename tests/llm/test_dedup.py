@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from passagemill.llm import line_join
 from passagemill.llm.components import connected_components
-from passagemill.llm.groups import open_tiles
+from passagemill.llm.groups import map_groups, open_tiles, pivot_tiles
 from passagemill.llm.line_dedup import dedup_lines
 from passagemill.llm.near_dedup import near_duplicate_classes
 from passagemill.llm.substring_dedup import dedup_substrings
@@ -45,6 +45,16 @@ def test_an_open_member_meets_its_whole_group_in_small_tiles(spark):
     assert max(map(len, tiles.values())) < 40
 
 
+@pytest.mark.parametrize("cut", [open_tiles, pivot_tiles])
+def test_the_tiles_of_a_large_group_are_spread_evenly_over_the_tasks(spark, cut):
+    members = spark.range(1024).selectExpr("id", "7 group", "true open", "1 / 64 weight", "'' text")
+    tiles = cut(members, F.col("id")).select("tile", "text")
+    seen = map_groups(tiles, ["tile"], "text", lambda batch: batch, "tile bigint, text string")
+    per_task = seen.withColumn("task", F.spark_partition_id()).groupBy("task")
+    counts = [row[1] for row in per_task.agg(F.count_distinct("tile")).collect()]
+    assert len(counts) == 8 and len(set(counts)) == 1
+
+
 def near_copies():
     chance, base, shared = random.Random(0), prose("base", 150), prose("shared", 70)
     drifting = [prose("drift", 200)]
