@@ -5,15 +5,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import Ragged, blocks, ranges, shingles, utf8, word_bounds, word_hashes
 from passagemill.llm.compact_windows import compact_windows, shared_passages
+from passagemill.llm.probes import probes
 from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import working_table
 from passagemill.plans.sizing import spread
-from passagemill.plans.skew import lookup
+from passagemill.plans.skew import lookup, with_row_number
 
 PASSAGE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()}
@@ -21,8 +22,11 @@ PASSAGE = pa.struct(
 _PASSAGES = "doc_id bigint, start int, end int, source_id bigint, similarity double"
 _PARTS = "doc_id bigint, origin int, text string"
 _WINDOWS = "doc_id bigint, origin int, key bigint, first int, last int"
+_TOKENS = "doc_id bigint, origin int, key bigint, place int, fresh boolean"
+_PROBES = "doc_id bigint, origin int, group bigint, start int, end int"
 _PART, _SOURCE = ["doc_id", "origin"], ["source_id", "source_origin"]
 _BYTES_PER_WORD = 8
+_FIRST_WAVE, _WAVE_GROWTH = 8, 32
 
 
 @dataclass(frozen=True)
@@ -38,10 +42,10 @@ class PassageSearch:
     A long text is handled in overlapping parts of ``part_words``, each named by its ``origin``, so
     that a book which many documents quote does not travel whole to each of them.
 
-    A phrase that is common may name a source that has nothing else of the passage. Windows left
-    over in this way are joined by their full content. So no exact run of ``min_words`` words
-    outside the passages is in two documents, while inexact repeats are found only with high
-    probability.
+    The first document may have nothing of the passage but that phrase. So a window that is not yet
+    cut goes on to the other earlier holders of its min-hash, until it is cut or none is left. Only
+    holders that lack the tokens for a match are passed over (see ``probes``). Every exact repeat
+    is found, and an inexact one unless it shares too few min-hashes with its source.
     """
 
     min_words: int = 50
@@ -67,14 +71,14 @@ class PassageSearch:
             parts = whole.union(cut)
             windows = parts.mapInArrow(self._windows, _WINDOWS)
             source_part = F.min_by("origin", "doc_id").alias("source_origin")
-            with working_table(_with_first_document(windows, source_part)) as shared:
+            with working_table(_with_first_document(windows, source_part, _count())) as shared:
                 pairs = Stored(self._candidates(shared.where("doc_id != source_id")))
                 verified = Stored(self._verify(pairs, parts)).rows
                 rest = Stored(self._left_over(shared, pairs.rows, verified), "firsts")
-            runs = rest.fetch(parts, *_PART)
-            runs = runs.mapInArrow(self._runs, "doc_id bigint, key bigint, start int")
-            exact = self._merge_runs(_with_first_document(runs))
-            return Stored(exact.unionByName(verified.drop("origin"))).rows
+            if rest.count:
+                asking, holders = self._other_holders(rest.fetch(parts, *_PART), verified)
+                verified = self._try_in_waves(asking, holders, pairs.rows, verified, parts)
+            return verified.drop("origin")
 
     def _parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut texts so that each run of ``min_words`` words lies in exactly one part."""
@@ -144,56 +148,117 @@ class PassageSearch:
                 yield doc_id, origin + start, origin + end, source_id, similarity, origin
 
     def _left_over(self, shared: DataFrame, pairs: DataFrame, verified: DataFrame) -> DataFrame:
-        """Per part, the first function's windows that may still hide an exact repeat.
+        """Per part, the windows whose key may still hide a repeat.
 
-        These are windows outside all passages, if two parts have them that were not compared.
+        Such a key has a window that is not cut, and an earlier holder that it has not met.
         """
-
-        def holds_window(span: Column) -> Column:
-            start, end = span["start"] - F.col("origin"), span["end"] - F.col("origin")
-            return (start <= F.col("first")) & (F.col("last") + self.min_words <= end)
-
-        spans = F.collect_list(F.struct("start", "end")).alias("spans")
-        windows = lookup(shared.where("key % 2 = 0"), verified.groupBy(*_PART).agg(spans), *_PART)
-        windows = windows.where(~F.coalesce(F.exists("spans", holds_window), F.lit(False)))
-        compared = pairs.withColumn("compared", F.lit(True))
-        windows = Stored(lookup(windows.drop("spans"), compared, *pairs.columns)).rows
-        follows = F.expr("doc_id != source_id OR origin != source_origin")
-        follower = F.when(follows, F.col("doc_id"))
-        keys = windows.groupBy("key").agg(
-            (F.min(follower) < F.max(follower)).alias("several"),
-            F.bool_or(follows & F.col("compared").isNull()).alias("needs_source"),
-        )
-        windows = lookup(windows, keys.where("several OR needs_source"), "key", how="inner")
-        windows = windows.where(follows | F.col("needs_source")).groupBy(*_PART)
-        return windows.agg(
+        words = {"start": F.col("first"), "end": F.col("last") + self.min_words}
+        uncut = _not_cut(shared.where("doc_id != source_id").withColumns(words), verified)
+        uncut = lookup(uncut, pairs.withColumn("compared", F.lit(True)), *pairs.columns)
+        keys = Stored(uncut.where("n > 2 OR compared IS NULL").select("key").distinct())
+        windows = keys.fetch(shared.select(*_PART, "key", "first", "last"), "key")
+        return windows.groupBy(*_PART).agg(
             F.sort_array(F.collect_list("first")).alias("firsts"),
             F.sort_array(F.collect_list("last")).alias("lasts"),
         )
 
-    def _runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A hash of the full content of each subsequence in the given windows."""
+    def _other_holders(self, rest: DataFrame, verified: DataFrame) -> tuple[Stored, DataFrame]:
+        """The stretches that a ``group`` of parts may hold, and each group's parts by ``rank``.
+
+        Tokens that the same parts have make one group, so a shared passage is looked up once.
+        """
+        group = F.bit_xor(F.when(F.col("fresh"), F.xxhash64(*_PART))).alias("group")
+        n_parts = F.count_if("fresh").alias("n")
+        with (
+            working_table(rest.mapInArrow(self._tokens_around, _TOKENS)) as tokens,
+            working_table(_with_first_document(tokens, group, n_parts).drop("key")) as shared,
+        ):
+            known = F.sort_array(F.collect_list(F.struct("place", "group", "n"))).alias("known")
+            later = shared.where("doc_id != source_id").groupBy(*_PART).agg(known)
+            later = later.where(F.size("known") >= self.threshold * self._min_tokens)
+            later = later.select(*_PART, "known.place", "known.group", "known.n")
+            asking = Stored(_not_cut(later.mapInArrow(self._probes, _PROBES), verified))
+            holders = asking.thin_out(shared.select("group", *_PART), "group").distinct()
+            holders = with_row_number(holders.select("group", *_PART), "group", _PART, "rank")
+            return asking, Stored(holders.select("group", "rank", *_PART)).rows
+
+    def _tokens_around(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The tokens in and near the given windows. A part's first of each value is ``fresh``.
+
+        The margin holds a passage's ends where a window begins or ends in changed words.
+        """
+        margin = self._min_tokens // 2
         for some in (batch[block] for batch in batches for block in blocks(batch["text"])):
-            runs = shingles(word_hashes(some["text"]), self.min_words)
-            firsts = Ragged.of_lists(some["firsts"])
-            counts = Ragged.of_lists(some["lasts"]).values - firsts.values + 1
-            rows, starts = np.repeat(firsts.owners, counts), ranges(firsts.values, counts)
+            tokens, firsts = self._tokens(some["text"]), Ragged.of_lists(some["firsts"])
+            starts = np.maximum(firsts.values - margin, 0)
+            ends = Ragged.of_lists(some["lasts"]).values + self._min_tokens + margin
+            counts = np.minimum(ends, tokens.lengths[firsts.owners]) - starts
+            wanted = np.zeros(len(tokens.values), bool)
+            wanted[ranges(tokens.offsets[firsts.owners] + starts, counts)] = True
+            rows, keys = tokens.owners[wanted], tokens.values[wanted].view(np.int64)
+            fresh = np.zeros(len(keys), bool)
+            fresh[np.unique(keys + rows, return_index=True)[1]] = True
             yield pa.record_batch(
                 {
-                    "doc_id": some["doc_id"].take(rows),
-                    "key": runs.values[runs.offsets[rows] + starts].view(np.int64),
-                    "start": (some["origin"].to_numpy()[rows] + starts).astype(np.int32),
+                    **{name: some[name].take(rows) for name in _PART},
+                    "key": keys,
+                    "place": (np.flatnonzero(wanted) - tokens.offsets[rows]).astype(np.int32),
+                    "fresh": fresh,
                 }
             )
 
-    def _merge_runs(self, runs: DataFrame) -> DataFrame:
-        """One passage for each series of repeated runs that start at consecutive words."""
-        rank = F.row_number().over(Window.partitionBy("doc_id", "source_id").orderBy("start"))
-        series = runs.where("doc_id != source_id").withColumn("series", F.col("start") - rank)
-        passages = series.groupBy("doc_id", "source_id", "series").agg(
-            F.min("start").alias("start"), (F.max("start") + self.min_words).alias("end")
-        )
-        return passages.drop("series").withColumn("similarity", F.lit(1.0))
+    def _probes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The result of ``probes`` for each part, with the ranges in words."""
+        for batch in batches:
+            known = [Ragged.of_lists(batch[name]) for name in ("place", "group", "n")]
+            found = [
+                (row, *probe)
+                for row in range(len(batch))
+                for probe in probes(*(k.row(row) for k in known), self._min_tokens, self.threshold)
+            ]
+            rows, groups, starts, ends = np.array(found, np.int64).reshape(-1, 4).T
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(rows) for name in _PART},
+                    "group": groups,
+                    "start": starts.astype(np.int32),
+                    "end": (ends + self.shingle_words - 1).astype(np.int32),
+                }
+            )
+
+    def _try_in_waves(
+        self, asking: Stored, holders: DataFrame, met: DataFrame, found: DataFrame, parts: DataFrame
+    ) -> DataFrame:
+        """Add to ``found`` by comparing each stretch with ever more holders while it is not cut."""
+        tried, reach = 0, _FIRST_WAVE
+        while asking.count:
+            wave = holders.where(F.col("rank").between(tried + 1, reach))
+            pairs = lookup(asking.rows, wave.toDF("group", "rank", *_SOURCE), "group", how="inner")
+            pairs = pairs.where("source_id < doc_id").select(*_PART, *_SOURCE).distinct()
+            pairs = Stored(lookup(pairs, met, *met.columns, how="left_anti"))
+            if pairs.count:
+                found = found.union(Stored(self._verify(pairs, parts)).rows)
+                met = met.union(pairs.rows)
+            later = holders.where(F.col("rank") > reach + 1)
+            waiting = lookup(asking.rows, later, "group", *_PART, how="left_semi")
+            asking, tried, reach = Stored(_not_cut(waiting, found)), reach, reach * _WAVE_GROWTH
+        return found
+
+
+def _count() -> Column:
+    return F.count("*").alias("n")
+
+
+def _not_cut(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The rows whose words, from ``start`` to ``end`` of their part, are not all in passages."""
+
+    def extend(reach: Column, span: Column) -> Column:
+        return F.when(span["start"] <= reach, F.greatest(reach, span["end"])).otherwise(reach)
+
+    span = F.struct(*((F.col(end) - F.col("origin")).alias(end) for end in ("start", "end")))
+    spans = passages.groupBy(*_PART).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    reach = F.coalesce(F.aggregate("spans", F.col("start"), extend), "start")
+    return lookup(rows, spans, *_PART).where(reach < F.col("end")).drop("spans")
 
 
 def _with_first_document(rows: DataFrame, *facts: Column) -> DataFrame:
