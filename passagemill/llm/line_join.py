@@ -14,6 +14,7 @@ from passagemill.functions.binding import once
 from passagemill.llm.arrays import by_blocks, code_points, run_starts, strings
 from passagemill.llm.edit_distance import common_ends, within_edits
 from passagemill.llm.groups import map_groups, open_tiles, pivot_tiles
+from passagemill.llm.segment_scan import near_earlier
 from passagemill.llm.segments import edit_budgets, segment_keys
 from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import working_table
@@ -23,6 +24,9 @@ from passagemill.plans.skew import lookup
 _PLACE = ["doc_id", "line_no"]
 _PLACES = "doc_id bigint, line_no int"
 _BLOCK_BYTES = 2 << 20
+_SCAN_BYTES = 16 << 20
+# The longest line of a length class is this many times as long as its shortest.
+_CLASS_RATIO = 1.25
 _LETTER_BINS = 32
 # Partitioning a group again copies each line about ten times, as tiles do for this many blocks.
 _BLOCKS_WORTH_PARTITIONING = 12
@@ -44,23 +48,34 @@ class LineJoin:
     """Finds every line that lies within a few character edits of an earlier one.
 
     Lines are ordered by document id and number, from 0. A pair's budget is one edit per
-    ``chars_per_edit`` characters of the shorter line, and ``max_edits`` at most. The earlier line
+    ``chars_per_edit`` characters of the shorter line, however long that is. The earlier line
     may itself be a repeat. Blank lines take no part.
 
-    The result is exact. Equal lines are merged by digest. The distinct ones are joined on segment
-    keys, and only those that share a key are read again and compared, ``block_size`` at a time.
+    The result is exact. Equal lines are merged by digest. The distinct ones meet all others of a
+    similar length, in blocks of ``block_size`` squared, and each task joins them on segments.
+
+    A caller who wants typing errors only may set ``max_edits``, which is far cheaper. Lines then
+    have few segment keys, and only those that share one are compared, ``block_size`` at a time.
     """
 
-    max_edits: int = 3
+    max_edits: int | None = None
     chars_per_edit: int = 10
     block_size: int = 256
 
+    def __post_init__(self) -> None:
+        if self.max_edits is None and self.chars_per_edit < 2:
+            raise ValueError("Without max_edits, chars_per_edit must be at least 2")
+
     def repeats(self, texts: DataFrame) -> DataFrame:
         """From ``(doc_id, text)`` with unique ids, ``(doc_id, line_no, exact)`` of each repeat."""
         numbered = F.posexplode(split_lines("text")).alias("line_no", "line")
         split = spread(texts).select("doc_id", numbered).where(has_content("line"))
-        weight = F.greatest(F.lit(1 / self.block_size), F.octet_length("line") / _BLOCK_BYTES)
-        facts = {"digest": F.unhex(F.md5("line")), "weight": weight, "keys": self._keys()}
+        capped = self.max_edits is not None
+        rows = self.block_size if capped else self.block_size**2
+        size = _BLOCK_BYTES if capped else _SCAN_BYTES
+        weight = F.greatest(F.lit(1 / rows), F.octet_length("line") / size)
+        facts = {"digest": F.unhex(F.md5("line")), "weight": weight}
+        facts |= {"keys": self._keys()} if capped else {"length": F.length("line")}
         with working_table(split.withColumns(facts).drop("line")) as lines:
             place = F.struct(*_PLACE)
             firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), _count())
@@ -68,10 +83,42 @@ class LineJoin:
             lines = firsts.add_to(lines, "digest", "first")
             is_copy = F.coalesce(F.col("first") != place, F.lit(False))
             copies = Stored(lines.where(is_copy).select(*_PLACE)).rows
-            members = Stored(_sharing_segments(lines.where(~is_copy))).rows
-        near = self._near_repeats(members, texts).withColumn("exact", F.lit(False))
+            grouped = _sharing_segments if capped else self._length_classes
+            members = Stored(grouped(lines.where(~is_copy))).rows
+        near = self._near_repeats(members, texts) if capped else self._scan(members, texts)
+        near = near.withColumn("exact", F.lit(False))
         return copies.withColumn("exact", F.lit(True)).unionByName(near)
 
+    def _length_classes(self, lines: DataFrame) -> DataFrame:
+        """Put each line in every class that may hold a near one. It is ``open`` in its own."""
+
+        def class_of(length: Column) -> Column:
+            return F.floor(F.log(_CLASS_RATIO, length))
+
+        length = F.col("length")
+        budget = F.floor(length / self.chars_per_edit)
+        classes = F.sequence(class_of(length - budget), class_of(length + budget))
+        members = lines.where(budget > 0).withColumn("group", F.explode(classes))
+        is_own = F.col("group") == class_of(length)
+        return members.select(*_PLACE, "weight", "group", is_own.alias("open"))
+
+    def _scan(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The open members that lie within their budget of an earlier one in the same class."""
+
+        def scan_tiles(batch: pa.RecordBatch) -> pa.RecordBatch:
+            is_open = batch["open"].to_numpy(zero_copy_only=False)
+            starts = np.flatnonzero(run_starts(batch["tile"].to_numpy())).tolist()
+            repeats = [
+                low + near_earlier(batch["line"][low:high], is_open[low:high], self.chars_per_edit)
+                for low, high in pairwise([*starts, len(batch)])
+            ]
+            return batch.select(_PLACE).take(np.concatenate(repeats))
+
+        tiles = open_tiles(members, F.struct(*_PLACE)).select("tile", *_PLACE, "open")
+        tiles = _with_lines(tiles, texts)
+        found = map_groups(tiles, ["tile", *_PLACE], "line", scan_tiles, _PLACES)
+        return Stored(found.distinct()).rows
+
     def _keys(self, *trims: str) -> Column:
         def keys(lines: pa.Array, *ends: pa.Array) -> pa.Array:
             characters, ends = code_points(strings(lines)), map(np.asarray, ends)

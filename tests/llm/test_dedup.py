@@ -87,8 +87,9 @@ def test_near_duplicate_classes_equal_all_pairs(spark, request, settings):
     assert by_id(found) == [(n, len(own), least[n], least[n] == n) for n, own in enumerate(sets)]
 
 
+@pytest.mark.parametrize("cap", [{}, {"max_edits": 3}], ids=["default", "capped"])
 @pytest.mark.parametrize("block_size", [256, 3], ids=["roomy", "split"])
-def test_line_dedup_equals_comparing_with_every_earlier_line(spark, request, block_size):
+def test_line_dedup_equals_comparing_with_every_earlier_line(spark, request, block_size, cap):
     if block_size < 256:
         request.getfixturevalue("nothing_fits")
     chance = random.Random(0)
@@ -101,7 +102,7 @@ def test_line_dedup_equals_comparing_with_every_earlier_line(spark, request, blo
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
 
     def is_near(line, other):
-        budget = min(3, len(line) // 10, len(other) // 10)
+        budget = min(*cap.values(), len(line) // 10, len(other) // 10)
         return abs(len(line) - len(other)) <= budget and edit_distance(line, other) <= budget
 
     seen, expected = set(), []
@@ -114,7 +115,7 @@ def test_line_dedup_equals_comparing_with_every_earlier_line(spark, request, blo
             n_exact, n_near = n_exact + exact, n_near + near
             seen |= {line} if line.strip() else set()
         expected.append((doc_id, "\n".join(kept), n_exact, n_near))
-    assert by_id(dedup_lines(documents(spark, texts), block_size=block_size)) == expected
+    assert by_id(dedup_lines(documents(spark, texts), block_size=block_size, **cap)) == expected
 
 
 def test_lines_of_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
@@ -126,7 +127,7 @@ def test_lines_of_one_template_are_not_all_compared_with_each_other(spark, monke
     sizes, lines = [], [f"{prose('opening', 30)} {prose(n, 5)} and the end" for n in range(1500)]
     lines += [f"{line[:-20]}é{line[-20:]}" for line in lines[::50]]
     monkeypatch.setattr(line_join, "open_tiles", counting)
-    cleaned = dedup_lines(documents(spark, lines), block_size=16)
+    cleaned = dedup_lines(documents(spark, lines), max_edits=3, block_size=16)
     assert [row.doc_id for row in by_id(cleaned) if not row.text] == list(range(1500, 1530))
     assert sum(sizes) < len(lines)
 
