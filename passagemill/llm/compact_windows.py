@@ -5,11 +5,11 @@ on either side below it. All subsequences that lie in a node's subtree and conta
 that node as their min-hash, so one *compact window* stands for them all (Feng and Deng, 2021).
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from passagemill.llm.arrays import ODD, Ragged, mix, run_hashes
+from passagemill.llm.chains import similar_stretches
+from passagemill.llm.probes import dense_stretches
 
 # Equal hashes are ordered by a scrambled position, which keeps the tree of a run of them shallow.
 _SCRAMBLE = 0x9E3779B1
@@ -48,47 +48,35 @@ def shared_passages(
 
     Together they cover every run of that length that occurs there exactly.
     """
-    passages = list(_similar_stretches(tokens, source, length, threshold))
-    repeated = _places(run_hashes(tokens, length), run_hashes(source, length)) >= 0
+    matched = np.flatnonzero(_occur(tokens, source))
+    if not len(matched) or len(matched) < threshold * length:
+        return []
+    unsettled = np.zeros(len(tokens), bool)
+    for start, end in dense_stretches(matched, length, threshold):
+        unsettled[start:end] = True
+    if not unsettled.any():
+        return []
+    repeated = _occur(run_hashes(tokens, length), run_hashes(source, length))
+    for start, end, _ in _exact_passages(repeated, length):
+        unsettled[start:end] = False
+    passages = list(similar_stretches(tokens, source, unsettled, length, threshold))
     for start, end, _ in passages:
         repeated[start : end - length + 1] = False
+    return passages + _exact_passages(repeated, length)
+
+
+def _exact_passages(repeated: np.ndarray, length: int) -> list[tuple[int, int, float]]:
+    """One passage for each series of ``repeated`` runs that start at consecutive tokens."""
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
-    return passages + [(start, end + length - 1, 1.0) for start, end in edges.tolist()]
+    return [(start, end + length - 1, 1.0) for start, end in edges.tolist()]
 
 
-def _similar_stretches(
-    tokens: np.ndarray, source: np.ndarray, length: int, threshold: float
-) -> Iterator[tuple[int, int, float]]:
-    """Split the matched tokens at their widest gaps until each part is similar enough or short."""
-    places = _places(tokens, source)
-    here = np.flatnonzero(places >= 0)
-    there = places[here]
-    gaps = np.diff(here) + np.abs(np.diff(there))
-    breaks = (np.flatnonzero((gaps > length) | (np.diff(there) <= 0)) + 1).tolist()
-    parts = list(zip([0, *breaks], [*breaks, len(here)], strict=True))
-    while parts:
-        low, high = parts.pop()
-        if high - low < threshold * length or here[high - 1] + 1 - here[low] < length:
-            continue
-        ours = tokens[here[low] : here[high - 1] + 1]
-        theirs = source[there[low] : there[high - 1] + 1]
-        if high - low >= threshold * (len(ours) + len(theirs) - (high - low)):
-            ours, theirs = set(ours.tolist()), set(theirs.tolist())
-            common = len(ours & theirs)
-            if (similarity := common / (len(ours) + len(theirs) - common)) >= threshold:
-                yield int(here[low]), int(here[high - 1]) + 1, similarity
-                continue
-        cut = low + 1 + int(gaps[low : high - 1].argmax())
-        parts += [(low, cut), (cut, high)]
-
-
-def _places(values: np.ndarray, source: np.ndarray) -> np.ndarray:
-    """Where each value first occurs in ``source``, or -1."""
-    known, firsts = np.unique(source, return_index=True)
+def _occur(values: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """Whether each value is in ``source``."""
+    known = np.sort(source)
     if not len(known):
-        return np.full(len(values), -1)
-    nearest = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[nearest] == values, firsts[nearest], -1)
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
