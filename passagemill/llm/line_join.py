@@ -14,7 +14,7 @@ from passagemill.functions.binding import once
 from passagemill.llm.arrays import by_blocks, code_points, run_starts, strings
 from passagemill.llm.edit_distance import common_ends, within_edits
 from passagemill.llm.groups import map_groups, open_tiles, pivot_tiles
-from passagemill.llm.segment_scan import near_earlier
+from passagemill.llm.length_blocks import length_bands, near_lines
 from passagemill.llm.segments import edit_budgets, segment_keys
 from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import working_table
@@ -25,8 +25,6 @@ _PLACE = ["doc_id", "line_no"]
 _PLACES = "doc_id bigint, line_no int"
 _BLOCK_BYTES = 2 << 20
 _SCAN_BYTES = 16 << 20
-# The longest line of a length class is this many times as long as its shortest.
-_CLASS_RATIO = 1.25
 _LETTER_BINS = 32
 # Partitioning a group again copies each line about ten times, as tiles do for this many blocks.
 _BLOCKS_WORTH_PARTITIONING = 12
@@ -83,42 +81,19 @@ class LineJoin:
             lines = firsts.add_to(lines, "digest", "first")
             is_copy = F.coalesce(F.col("first") != place, F.lit(False))
             copies = Stored(lines.where(is_copy).select(*_PLACE)).rows
-            grouped = _sharing_segments if capped else self._length_classes
-            members = Stored(grouped(lines.where(~is_copy))).rows
-        near = self._near_repeats(members, texts) if capped else self._scan(members, texts)
+            if capped:
+                members = Stored(_sharing_segments(lines.where(~is_copy))).rows
+            else:
+                has_budget = F.col("length") >= self.chars_per_edit
+                bands = length_bands(lines.where(~is_copy & has_budget))
+        if capped:
+            near = self._near_repeats(members, texts)
+        else:
+            whole = firsts.add_to(split.withColumns(facts).where(has_budget), "digest", "first")
+            near = near_lines(whole.where(~is_copy), bands, self.chars_per_edit)
         near = near.withColumn("exact", F.lit(False))
         return copies.withColumn("exact", F.lit(True)).unionByName(near)
 
-    def _length_classes(self, lines: DataFrame) -> DataFrame:
-        """Put each line in every class that may hold a near one. It is ``open`` in its own."""
-
-        def class_of(length: Column) -> Column:
-            return F.floor(F.log(_CLASS_RATIO, length))
-
-        length = F.col("length")
-        budget = F.floor(length / self.chars_per_edit)
-        classes = F.sequence(class_of(length - budget), class_of(length + budget))
-        members = lines.where(budget > 0).withColumn("group", F.explode(classes))
-        is_own = F.col("group") == class_of(length)
-        return members.select(*_PLACE, "weight", "group", is_own.alias("open"))
-
-    def _scan(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """The open members that lie within their budget of an earlier one in the same class."""
-
-        def scan_tiles(batch: pa.RecordBatch) -> pa.RecordBatch:
-            is_open = batch["open"].to_numpy(zero_copy_only=False)
-            starts = np.flatnonzero(run_starts(batch["tile"].to_numpy())).tolist()
-            repeats = [
-                low + near_earlier(batch["line"][low:high], is_open[low:high], self.chars_per_edit)
-                for low, high in pairwise([*starts, len(batch)])
-            ]
-            return batch.select(_PLACE).take(np.concatenate(repeats))
-
-        tiles = open_tiles(members, F.struct(*_PLACE)).select("tile", *_PLACE, "open")
-        tiles = _with_lines(tiles, texts)
-        found = map_groups(tiles, ["tile", *_PLACE], "line", scan_tiles, _PLACES)
-        return Stored(found.distinct()).rows
-
     def _keys(self, *trims: str) -> Column:
         def keys(lines: pa.Array, *ends: pa.Array) -> pa.Array:
             characters, ends = code_points(strings(lines)), map(np.asarray, ends)

@@ -4,12 +4,16 @@ A line that may differ by k edits is cut into more than k short segments. An edi
 most, so of any k + m segments a near line has m unchanged, each within k places of where it was.
 The rarest segments of the open lines are indexed, and every place of the earlier lines is looked
 up. Keys for all those places would be far larger than the text, so they never leave the task.
+
+Places count in half characters from a line's middle. The edits before and after a segment then add
+up to the difference of its two places or of the two lengths, whichever is greater.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from passagemill.llm.arrays import Ragged, blocks, code_points, ranges, run_starts, strings
 from passagemill.llm.edit_distance import within_edits
@@ -22,24 +26,44 @@ _HITS_AT_ONCE = 1 << 18
 _PAIRS_AT_ONCE = 1 << 11
 
 
-def near_earlier(lines: pa.Array, is_open: np.ndarray, chars_per_edit: int) -> np.ndarray:
-    """The open rows within one edit per ``chars_per_edit`` of the shorter to some earlier row."""
-    lengths, profiles = map(np.concatenate, zip(*_profiles(lines), strict=True))
+def near_earlier(
+    lines: pa.Array,
+    is_open: np.ndarray,
+    chars_per_edit: int,
+    sources: Iterable[tuple[pa.Array, np.ndarray]] | None = None,
+) -> np.ndarray:
+    """The open rows within one edit per ``chars_per_edit`` of the shorter to some earlier line.
+
+    Each of ``sources`` has lines in order, and for each the first row that follows it. By default
+    the rows are their own source.
+    """
+    parts = (code_points(strings(lines[block])) for block in blocks(lines))
+    facts = ((letters.lengths.astype(np.int32), _profiles(letters)) for letters in parts)
+    lengths, profiles = map(np.concatenate, zip(*facts, strict=True))
     budgets = lengths // chars_per_edit
-    asked = is_open & (budgets > 0) & (np.arange(len(lines)) > 0)
+    asked = is_open & (budgets > 0)
     if not asked.any():
         return np.zeros(0, np.int64)
     waiting = asked.copy()
     width = min((lengths // (budgets + 1))[asked].min(), 4 * chars_per_edit // 5)
     index = _SegmentIndex(lines, lengths, budgets, waiting, int(width))
-    for rows, partners in index.candidates():
-        limits = np.minimum(budgets[rows], budgets[partners])
-        moved = np.abs(profiles[rows].astype(np.int16) - profiles[partners]).sum(axis=1)
-        # An edit removes at most two pairs of neighbouring letters and adds at most two.
-        close = np.column_stack([rows, partners, limits])[moved <= 4 * limits]
-        for row, partner, limit in close.tolist():
-            if waiting[row] and within_edits(*strings(lines.take([row, partner])), limit):
-                waiting[row] = False
+    for others, followers in sources or [(lines, np.arange(len(lines)) + 1)]:
+        for low, letters, all_rows, all_partners in index.candidates(others, followers):
+            named, numbers = np.unique(all_partners, return_inverse=True)
+            theirs = _profiles(letters.take(named))
+            their_budgets = letters.lengths[named] // chars_per_edit
+            for start in range(0, len(numbers), _PAIRS_AT_ONCE):
+                some = start + np.flatnonzero(waiting[all_rows[start : start + _PAIRS_AT_ONCE]])
+                rows, at = all_rows[some], numbers[some]
+                limits = np.minimum(budgets[rows], their_budgets[at])
+                ours, other = profiles.take(rows, axis=0), theirs.take(at, axis=0)
+                moved = (np.maximum(ours, other) - np.minimum(ours, other)).sum(1, np.uint16)
+                # An edit removes at most two pairs of neighbouring letters and adds at most two.
+                close = np.column_stack([rows, low + named[at], limits])[moved <= 4 * limits]
+                for row, partner, limit in close.tolist():
+                    if waiting[row]:
+                        pair = _text(lines[row]), _text(others[partner])
+                        waiting[row] = not within_edits(*pair, limit)
     return np.flatnonzero(asked & ~waiting)
 
 
@@ -71,47 +95,59 @@ class _SegmentIndex:
         order = np.argsort(entries[0])
         for column in entries:
             column[:] = column[order]
+        self._whole = entries
         self._set(entries)
 
-    def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Waiting rows, each with an earlier row that has enough of its segments in place."""
-        ends, n_rows = np.cumsum(self._lengths), len(self._lengths)
+    def candidates(
+        self, others: pa.Array, followers: np.ndarray
+    ) -> Iterator[tuple[int, Ragged, np.ndarray, np.ndarray]]:
+        """Waiting rows, each with an earlier line that has enough of its segments in place.
+
+        They come per run of ``others``: its start, its letters, the rows and their lines in it.
+        """
+        if self._entries is not self._whole:
+            self._whole = self._whole.compress(self._waiting[self._whole[1]], axis=1)
+            self._set(self._whole)
+        ends = np.cumsum(pc.binary_length(others).to_numpy())
         low, step, stale = 0, 1, 0
-        while self._waiting[low + 1 :].any():
+        while low < len(others) and self._waiting[followers[low] :].any():
             high = min(low + step, int(np.searchsorted(ends, ends[low] + _CHARS_AT_ONCE)))
-            pairs, counts, n_hits, n_stale = self._matches(low, high)
-            partners, rows = np.divmod(pairs, n_rows)
-            enough = np.flatnonzero(counts >= self._needed[rows])
-            for start in range(0, len(enough), _PAIRS_AT_ONCE):
-                some = enough[start : start + _PAIRS_AT_ONCE]
-                some = some[self._waiting[rows[some]]]
-                yield rows[some], partners[some]
+            letters = code_points(strings(others[low:high]))
+            pairs, counts, n_hits, n_stale = self._matches(letters, followers[low:high])
+            partners, rows = np.divmod(pairs, len(self._lengths))
+            if len(enough := np.flatnonzero(counts >= self._needed[rows])):
+                yield low, letters, rows[enough], partners[enough]
             step = 2 * (high - low) if n_hits < _HITS_AT_ONCE else (high - low + 1) // 2
             low, stale = high, stale + n_stale
             if stale > len(self._offsets):
                 owners = self._entries[1]
-                self._set(self._entries.compress((owners > low) & self._waiting[owners], axis=1))
+                live = (owners >= followers[low - 1]) & self._waiting[owners]
+                self._set(self._entries.compress(live, axis=1))
                 stale = 0
 
-    def _matches(self, low: int, high: int) -> tuple[np.ndarray, np.ndarray, int, int]:
-        """The pairs of these rows and their common segments; the hits, and how many were stale."""
-        letters = code_points(strings(self._lines[low:high]))
-        owners, places = letters.owners + low, ranges(0, letters.lengths).astype(np.int32)
-        slots = self._slots(_gram_hashes(letters, self._width), places // self._zone)
-        firsts = self._offsets[slots]
-        sizes = self._offsets[1:][slots] - firsts
-        hit = np.flatnonzero(sizes)
+    def _matches(
+        self, letters: Ragged, followers: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, int, int]:
+        """The pairs of these lines and their common segments; the hits, and how many were stale."""
+        owners, lengths = letters.owners, letters.lengths.astype(np.int32)
+        middles = (2 * letters.offsets[:-1] + lengths).astype(np.int32)
+        places = np.arange(0, 2 * len(owners), 2, dtype=np.int32) - np.repeat(middles, lengths)
+        slots = self._slots(_gram_hashes(letters, self._width), places // self._zone).astype(int)
+        firsts = self._offsets.take(slots)
+        sizes = self._offsets[1:].take(slots) - firsts
+        hit = np.flatnonzero(sizes > 0)
         cuts = np.flatnonzero(run_starts(np.cumsum(sizes[hit]) // _HITS_AT_ONCE))[1:]
         found, n_stale = [], 0
         for some in np.split(hit, cuts):
             at, entries = np.repeat(some, sizes[some]), ranges(firsts[some], sizes[some])
-            rows = self._entries[1][entries]
-            live = np.flatnonzero((rows > owners[at]) & self._waiting[rows])
-            n_stale += len(rows) - len(live)
-            at, rows, entries = at[live], rows[live], entries[live]
-            partners, shifts = owners[at], places[at] - self._entries[2][entries]
-            edits = np.abs(shifts) + np.abs(self._lengths[partners] - self._lengths[rows] - shifts)
-            pairs = (partners * len(self._lengths) + rows)[edits <= self._budgets[rows]]
+            rows, partners = self._entries[1].take(entries).astype(int), owners.take(at)
+            live = (rows >= followers.take(partners)) & self._waiting.take(rows)
+            n_stale += len(rows) - np.count_nonzero(live)
+            shifts = np.abs(places.take(at) - self._entries[2].take(entries))
+            close = np.flatnonzero(live & (shifts <= self._budgets.take(rows)))
+            rows, partners = rows[close], partners[close]
+            fitting = np.abs(lengths[partners] - self._lengths[rows]) <= self._budgets[rows]
+            pairs = (partners * len(self._lengths) + rows)[fitting]
             found.append(np.unique(pairs, return_counts=True))
         pairs, counts = map(np.concatenate, zip(*found, strict=True))
         if len(found) > 1:
@@ -134,8 +170,9 @@ class _SegmentIndex:
         """The slot, row and place of the chosen segments, in each zone that they may move to."""
         order = np.argsort(rows.astype(np.int64) << 32 | frequencies[self._slots(hashes, 0)])
         chosen = order[places // self._width < self._budgets[rows] + self._needed[rows]]
-        rows, places, hashes = rows[chosen], places[chosen], hashes[chosen]
-        low = np.maximum(places - self._budgets[rows], 0) // self._zone
+        rows, hashes = rows[chosen], hashes[chosen]
+        places = 2 * places[chosen] - self._lengths[rows]
+        low = (places - self._budgets[rows]) // self._zone
         high = (places + self._budgets[rows]) // self._zone
         lower, upper = (np.stack([self._slots(hashes, one), rows, places]) for one in (low, high))
         return np.hstack([lower, upper[:, high > low]])
@@ -149,15 +186,16 @@ class _SegmentIndex:
         np.cumsum(self._offsets, out=self._offsets)
 
 
-def _profiles(lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block by block, each line's length and its hashed counts of pairs of neighbouring letters."""
-    for block in blocks(lines):
-        letters = code_points(strings(lines[block]))
-        bins = letters.owners << _PAIR_BITS | _gram_hashes(letters, 2) >> 32 - _PAIR_BITS
-        counts = np.bincount(bins, minlength=len(letters.lengths) << _PAIR_BITS)
-        counts[bins[letters.offsets[1:][letters.lengths > 0] - 1]] -= 1
-        counts = np.minimum(counts, 255).astype(np.uint8).reshape(-1, 1 << _PAIR_BITS)
-        yield letters.lengths.astype(np.int32), counts
+def _text(line: pa.Scalar) -> str:
+    return line.as_buffer().to_pybytes().decode(errors="replace")
+
+
+def _profiles(letters: Ragged) -> np.ndarray:
+    """Each line's hashed counts of pairs of neighbouring letters."""
+    bins = letters.owners << _PAIR_BITS | _gram_hashes(letters, 2) >> 32 - _PAIR_BITS
+    counts = np.bincount(bins, minlength=len(letters.lengths) << _PAIR_BITS)
+    counts[bins[letters.offsets[1:][letters.lengths > 0] - 1]] -= 1
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, 1 << _PAIR_BITS)
 
 
 def _gram_hashes(letters: Ragged, width: int) -> np.ndarray:

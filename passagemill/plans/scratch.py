@@ -32,14 +32,14 @@ def run_folder(spark: SparkSession, given: str | None) -> str:
 
 
 @contextmanager
-def working_table(rows: DataFrame) -> Iterator[DataFrame]:
+def working_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """The rows as Parquet in a new shared folder, which is removed when the block ends.
 
-    Unlike a checkpoint, it is compressed and can be read column by column.
+    Unlike a checkpoint, it is compressed and can be read column by column, or folder by folder.
     """
     spark = rows.sparkSession
     folder = scratch_path(spark, "working")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     try:
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
