@@ -49,8 +49,8 @@ class LineJoin:
     ``chars_per_edit`` characters of the shorter line, however long that is. The earlier line
     may itself be a repeat. Blank lines take no part.
 
-    The result is exact. Equal lines are merged by digest. The distinct ones meet all others of a
-    similar length, in blocks of ``block_size`` squared, and each task joins them on segments.
+    The result is exact. Equal lines are merged by digest. The distinct ones are stored once, in
+    blocks of ``block_size`` squared, and tasks join the blocks of similar length on segments.
 
     A caller who wants typing errors only may set ``max_edits``, which is far cheaper. Lines then
     have few segment keys, and only those that share one are compared, ``block_size`` at a time.

@@ -2,6 +2,7 @@
 
 from corpus_pipeline import remove_repeated_lines
 from passagemill.llm import line_join
+from passagemill.llm.line_dedup import dedup_lines
 from tests.llm.texts import by_id, documents, prose
 from tests.measuring import task_figures
 
@@ -17,3 +18,17 @@ def test_smaller_blocks_do_not_make_the_pipeline_shuffle_more_lines(spark, monke
 
     assert [row.text for row in kept] == texts
     assert 0 < figures.shuffled < 3 * sum(map(len, texts))
+
+
+def test_near_lines_meet_across_blocks_at_the_edge_of_their_budget(spark, monkeypatch):
+    lines = [prose(n, 200)[: 400 + n % 100] for n in range(1200)]
+    longer = [line + "#" * (len(line) // 10) for line in lines[:100]]
+    too_long = [line + "#" * (len(line) // 10 + 1) for line in lines[100:200]]
+    texts = ["\n".join(part) for part in (longer[::2], lines, longer[1::2], too_long)]
+    monkeypatch.setattr(line_join, "_SCAN_BYTES", 40_000)
+
+    with task_figures(spark) as figures:
+        rows = by_id(dedup_lines(documents(spark, texts)))
+
+    assert [row.n_near_lines for row in rows] == [0, 50, 50, 0]
+    assert 0 < figures.shuffled < 3 * sum(map(len, texts))
