@@ -60,6 +60,24 @@ def open_tiles(members: DataFrame, identity: Column) -> DataFrame:
     return paired.select(*members.columns, _tile(earlier_pairs + high - low).alias("tile"))
 
 
+def cross_tiles(members: DataFrame, identity: Column) -> DataFrame:
+    """Add ``tile``, copying members so that each ``open`` one meets those that are not."""
+    sizes = members.groupBy("group").agg(
+        F.ceil(F.sum(F.when(F.col("open"), F.col("weight")))).alias("n_open"),
+        F.ceil(F.sum(F.when(~F.col("open"), F.col("weight")))).alias("n_settled"),
+    )
+
+    def blocks_of(is_own: Column, count: str) -> Column:
+        own = F.array(F.pmod(F.xxhash64(identity), F.col(count)))
+        return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    paired = lookup(members, sizes.dropna(), "group", how="inner")
+    paired = paired.withColumn("row", blocks_of(F.col("open"), "n_open"))
+    paired = paired.withColumn("column", blocks_of(~F.col("open"), "n_settled"))
+    number = F.col("row") * F.col("n_settled") + F.col("column")
+    return paired.select(*members.columns, _tile(number).alias("tile"))
+
+
 def _tile(number: Column) -> Column:
     return F.shiftright(F.xxhash64("group"), 1) + number
 

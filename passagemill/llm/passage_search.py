@@ -2,14 +2,26 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.llm.arrays import Ragged, blocks, ranges, shingles, utf8, word_bounds, word_hashes
+from passagemill.llm.arrays import (
+    Ragged,
+    blocks,
+    ranges,
+    run_starts,
+    shingles,
+    utf8,
+    word_bounds,
+    word_hashes,
+)
 from passagemill.llm.compact_windows import compact_windows, shared_passages
+from passagemill.llm.gains import SourceIndex
+from passagemill.llm.groups import cross_tiles, map_groups
 from passagemill.llm.probes import probes
 from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import working_table
@@ -26,7 +38,9 @@ _TOKENS = "doc_id bigint, origin int, key bigint, place int, fresh boolean"
 _PROBES = "doc_id bigint, origin int, group bigint, start int, end int"
 _PART, _SOURCE = ["doc_id", "origin"], ["source_id", "source_origin"]
 _BYTES_PER_WORD = 8
-_FIRST_WAVE, _WAVE_GROWTH = 8, 32
+_FIRST_HOLDERS = 8
+_BLOCK_BYTES = 4 << 20
+_FOUND = pa.struct([("doc_id", pa.int64()), *PASSAGE, ("origin", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -44,8 +58,9 @@ class PassageSearch:
 
     The first document may have nothing of the passage but that phrase. So a window that is not yet
     cut goes on to the other earlier holders of its min-hash, until it is cut or none is left. Only
-    holders that lack the tokens for a match are passed over (see ``probes``). Every exact repeat
-    is found, and an inexact one unless it shares too few min-hashes with its source.
+    holders that lack the tokens for a match (see ``probes``) are passed over, and after the first
+    few those that could cut nothing more (see ``gains``). Every exact repeat is found, and an
+    inexact one unless it shares too few min-hashes with its source.
     """
 
     min_words: int = 50
@@ -77,7 +92,7 @@ class PassageSearch:
                 rest = Stored(self._left_over(shared, pairs.rows, verified), "firsts")
             if rest.count:
                 asking, holders = self._other_holders(rest.fetch(parts, *_PART), verified)
-                verified = self._try_in_waves(asking, holders, pairs.rows, verified, parts)
+                verified = self._try_holders(asking, holders, pairs.rows, verified, parts)
             return verified.drop("origin")
 
     def _parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,12 +141,11 @@ class PassageSearch:
 
     def _verify(self, pairs: Stored, parts: DataFrame) -> DataFrame:
         """The passages of each pair, with the ``origin`` of the part that they were found in."""
-        fields = pa.struct([("doc_id", pa.int64()), *PASSAGE, ("origin", pa.int32())])
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = (batch[block] for batch in batches for block in blocks(batch["text"]))
             for some in (run[block] for run in runs for block in blocks(run["source"])):
-                yield pa.RecordBatch.from_struct_array(pa.array(list(self._shared(some)), fields))
+                yield pa.RecordBatch.from_struct_array(pa.array(list(self._shared(some)), _FOUND))
 
         ours = pairs.thin_out(parts, *_PART)
         theirs = pairs.fetch(parts.toDF(*_SOURCE, "source"), *_SOURCE)
@@ -226,23 +240,81 @@ class PassageSearch:
                 }
             )
 
-    def _try_in_waves(
+    def _try_holders(
         self, asking: Stored, holders: DataFrame, met: DataFrame, found: DataFrame, parts: DataFrame
     ) -> DataFrame:
-        """Add to ``found`` by comparing each stretch with ever more holders while it is not cut."""
-        tried, reach = 0, _FIRST_WAVE
-        while asking.count:
-            wave = holders.where(F.col("rank").between(tried + 1, reach))
-            pairs = lookup(asking.rows, wave.toDF("group", "rank", *_SOURCE), "group", how="inner")
-            pairs = pairs.where("source_id < doc_id").select(*_PART, *_SOURCE).distinct()
-            pairs = Stored(lookup(pairs, met, *met.columns, how="left_anti"))
-            if pairs.count:
-                found = found.union(Stored(self._verify(pairs, parts)).rows)
-                met = met.union(pairs.rows)
-            later = holders.where(F.col("rank") > reach + 1)
-            waiting = lookup(asking.rows, later, "group", *_PART, how="left_semi")
-            asking, tried, reach = Stored(_not_cut(waiting, found)), reach, reach * _WAVE_GROWTH
-        return found
+        """Add to ``found`` from each stretch's first holders, then from all if it is not cut."""
+        if not asking.count:
+            return found
+        first = holders.where(F.col("rank") <= _FIRST_HOLDERS).toDF("group", "rank", *_SOURCE)
+        pairs = lookup(asking.rows, first, "group", how="inner")
+        pairs = pairs.where("source_id < doc_id").select(*_PART, *_SOURCE).distinct()
+        pairs = Stored(lookup(pairs, met, *met.columns, how="left_anti"))
+        if pairs.count:
+            found = found.union(Stored(self._verify(pairs, parts)).rows)
+        later = holders.where(F.col("rank") > _FIRST_HOLDERS + 1)
+        waiting = lookup(asking.rows, later, "group", *_PART, how="left_semi")
+        waiting = Stored(_not_cut(waiting, found))
+        if not waiting.count:
+            return found
+        members = _circles(waiting.rows, holders, found)
+        sizes = parts.select(*_PART, (F.octet_length("text") / _BLOCK_BYTES).alias("weight"))
+        members = Stored(Stored(members, "spans").fetch(sizes, *_PART)).rows
+        tiles = cross_tiles(members, F.struct(*_PART)).select("tile", "open", *_PART, "spans")
+        tiles = Stored(tiles, "spans").fetch(parts, *_PART)
+        order, schema = ["tile", "open", *_PART], f"{_PASSAGES}, origin int"
+        return found.union(Stored(map_groups(tiles, order, "text", self._cut_more, schema)).rows)
+
+    def _cut_more(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        starts = np.flatnonzero(run_starts(batch["tile"].to_numpy())).tolist()
+        tiles = (batch[low:high] for low, high in pairwise([*starts, len(batch)]))
+        found = [passage for tile in tiles for passage in self._gains(tile)]
+        return pa.RecordBatch.from_struct_array(pa.array(found, _FOUND))
+
+    def _gains(self, tile: pa.RecordBatch) -> Iterator[tuple]:
+        """The passages that cut a further word from an open part. Its sources come first."""
+        n_sources = len(tile) - tile["open"].true_count
+        if not n_sources:
+            return
+        theirs, ours = tile[:n_sources], tile[n_sources:]
+        sources, source_ids = self._tokens(theirs["text"]), theirs["doc_id"].to_numpy()
+        index = SourceIndex(sources, self._min_tokens, self.shingle_words, self.threshold)
+        for some in (ours[block] for block in blocks(ours["text"])):
+            tokens = self._tokens(some["text"])
+            for row, part in enumerate(some.select([*_PART, "spans"]).to_pylist()):
+                doc_id, origin, spans = part.values()
+                uncut = np.ones(len(tokens.row(row)) + self.shingle_words - 1, bool)
+                for span in spans or []:
+                    uncut[span["start"] : span["end"]] = False
+                n_earlier = int(np.searchsorted(source_ids, doc_id))
+                for source in index.promising(tokens.row(row), uncut, n_earlier):
+                    sides = tokens.row(row), sources.row(source)
+                    shared = shared_passages(*sides, self._min_tokens, self.threshold)
+                    for start, end, similarity in shared:
+                        end += self.shingle_words - 1
+                        if uncut[start:end].any():
+                            uncut[start:end] = False
+                            span = origin + start, origin + end
+                            yield doc_id, *span, source_ids[source], similarity, origin
+
+
+def _circles(waiting: DataFrame, holders: DataFrame, found: DataFrame) -> DataFrame:
+    """The waiting parts, ``open`` and each in one ``group``, with the holders of all they ask for.
+
+    A part goes by the earliest of those holders, so near copies gather and share their sources.
+    """
+    leaders = holders.where("rank = 1").select("group", F.struct(*_PART).alias("leader"))
+    asks = lookup(waiting.select("group", *_PART), leaders, "group", how="inner")
+    circle = F.xxhash64(F.min("leader")).alias("circle")
+    askers = asks.groupBy(*_PART).agg(circle, F.collect_set("group").alias("groups"))
+    wanted = askers.select("circle", "doc_id", F.explode("groups").alias("group"))
+    wanted = wanted.groupBy("circle", "group").agg(F.max("doc_id").alias("last_id"))
+    sources = lookup(holders, wanted, "group", how="inner").where("doc_id < last_id")
+    sources = sources.select("circle", *_PART).distinct().withColumn("open", F.lit(False))
+    askers = lookup(askers.drop("groups"), _cut_spans(found), *_PART)
+    members = askers.withColumn("open", F.lit(True)).unionByName(sources, allowMissingColumns=True)
+    spans = F.coalesce("spans", F.array()).alias("spans")
+    return members.select(F.col("circle").alias("group"), "open", *_PART, spans)
 
 
 def _count() -> Column:
@@ -255,10 +327,14 @@ def _not_cut(rows: DataFrame, passages: DataFrame) -> DataFrame:
     def extend(reach: Column, span: Column) -> Column:
         return F.when(span["start"] <= reach, F.greatest(reach, span["end"])).otherwise(reach)
 
-    span = F.struct(*((F.col(end) - F.col("origin")).alias(end) for end in ("start", "end")))
-    spans = passages.groupBy(*_PART).agg(F.sort_array(F.collect_list(span)).alias("spans"))
     reach = F.coalesce(F.aggregate("spans", F.col("start"), extend), "start")
-    return lookup(rows, spans, *_PART).where(reach < F.col("end")).drop("spans")
+    return lookup(rows, _cut_spans(passages), *_PART).where(reach < F.col("end")).drop("spans")
+
+
+def _cut_spans(passages: DataFrame) -> DataFrame:
+    """Per part, the sorted ``spans`` of its words that lie in passages."""
+    span = F.struct(*((F.col(end) - F.col("origin")).alias(end) for end in ("start", "end")))
+    return passages.groupBy(*_PART).agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def _with_first_document(rows: DataFrame, *facts: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from passagemill.plans.key_filter import KeyFilter, false_pass_share
-from passagemill.plans.scratch import materialize
+from passagemill.plans.scratch import materialize, short_lived_shuffles
 from passagemill.plans.sizing import broadcast_if_small, core_count, ids_fit_broadcast
 from passagemill.plans.skew import lookup
 
@@ -27,8 +27,9 @@ class Stored:
         items = F.size(list_column) if list_column else F.lit(0)
         tallies = (F.count_if(condition).alias(name) for name, condition in conditions.items())
         seen = Observation()
-        rows = rows.observe(seen, F.count("*").alias("rows"), F.sum(items).alias("items"), *tallies)
-        rows = materialize(rows)
+        totals = F.count("*").alias("rows"), F.sum(items).alias("items")
+        with short_lived_shuffles(rows.sparkSession):
+            rows = materialize(rows.observe(seen, *totals, *tallies))
         self.counts, self.count = seen.get, seen.get["rows"]
         self._size = self.count + (self.counts["items"] or 0) // _ITEMS_PER_ROW
         tasks = max(core_count(rows.sparkSession), math.ceil(self._size / ROWS_PER_TASK))

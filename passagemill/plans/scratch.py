@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -39,7 +41,8 @@ def working_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     folder = scratch_path(spark, "working")
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    with short_lived_shuffles(spark):
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     try:
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
@@ -47,6 +50,20 @@ def working_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a query that is built and run here as soon as it ends.
+
+    Otherwise they stay until the driver happens to collect its garbage.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, so that later reads repeat no work."""
     scratch_root(rows.sparkSession)

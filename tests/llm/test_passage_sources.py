@@ -1,7 +1,17 @@
 """Near repeats whose lines also stand in other documents. All texts are made up."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from passagemill.llm import passage_search
+from passagemill.llm.arrays import shingles, word_hashes
+from passagemill.llm.compact_windows import shared_passages
+from passagemill.llm.gains import SourceIndex
 from passagemill.llm.substring_dedup import dedup_substrings
-from tests.llm.texts import by_id, documents, prose, words
+from tests.llm.texts import by_id, documents, prose, reworded, words
 
 
 def test_a_near_repeat_is_cut_although_many_earlier_documents_have_its_lines(spark):
@@ -12,3 +22,35 @@ def test_a_near_repeat_is_cut_although_many_earlier_documents_have_its_lines(spa
     copies = [" ".join([*one[:40], "odd", *one[41:]]) for one in passages]
     rows = by_id(dedup_substrings(documents(spark, earlier + sources + copies)))
     assert [row.text for row in rows] == earlier + sources + [""] * len(copies)
+
+
+def test_a_family_of_texts_is_cut_in_full_without_listing_every_pair(spark, monkeypatch):
+    left, right = prose("left", 80), prose("right", 30)
+    halves = [f"{left} {prose(n, 60)}" for n in range(60)]
+    joints = [f"{prose(n, 60)} {left.split(' ', 65)[-1]} {right}" for n in range(100, 160)]
+    texts = [*halves, *joints, *[f"{left} {right}"] * 2]
+    monkeypatch.setattr(passage_search, "_BLOCK_BYTES", 20_000)
+    rows = by_id(dedup_substrings(documents(spark, texts)))
+    assert [row.text for row in rows[-2:]] == [right, ""]
+    assert max(len(row.passages) for row in rows) < 20
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_source_that_would_cut_more_is_passed_over(seed):
+    chance, base = random.Random(seed), [*words("a", 70), *["la"] * 20, *words("a", 110)]
+
+    def variant():
+        start, gap = chance.randrange(len(base)), chance.randrange(-6, 7)
+        return reworded(" ".join(base[:start] + base[start + gap :]), chance.randrange(16), chance)
+
+    tokens = shingles(word_hashes(pa.array([variant() for _ in range(25)])), 5)
+    index, n_passed = SourceIndex(tokens, 46, 5, 0.8), 0
+    for row in range(25):
+        uncut = np.zeros(tokens.lengths[row] + 4, bool)
+        uncut[chance.choice([0, -1, chance.randrange(len(uncut))])] = True
+        passed = set(index.promising(tokens.row(row), uncut, row))
+        for source in set(range(row)) - passed:
+            found = shared_passages(tokens.row(row), tokens.row(source), 46, 0.8)
+            assert not any(uncut[start : end + 4].any() for start, end, _ in found)
+        n_passed += len(passed)
+    assert 0 < n_passed < 25 * 24 // 2
