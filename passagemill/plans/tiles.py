@@ -1,7 +1,8 @@
 """Cutting a search between two large tables into tiles that each suit one task.
 
 A tile is a block of queries, which the task holds, and a block of points, which streams past it.
-Rows are hashed to blocks by their unique keys, so no vector or cell can overfill a tile.
+Rows are dealt to blocks by their unique keys, so no vector or cell can overfill a tile. Where all
+blocks meet, each is stored once and read by its tiles, and only a grid per cell shuffles copies.
 """
 
 import itertools
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagemill.kernels.scan import Search, scan_points
-from passagemill.plans.scratch import materialize
+from passagemill.plans.packed import pack, pair_up, unpack
+from passagemill.plans.scratch import materialize, short_lived_shuffles
 from passagemill.plans.sizing import TILE_ROWS, broadcast_if_small, core_count, size_limit
 
 _TILE = ("_grid", "_query_block", "_point_block")
@@ -25,7 +27,11 @@ _SIDE = (*_TILE, "_is_point")
 _POINT_BLOCK_FACTOR = 8
 # A copy of a query costs more than one of a point, as it also sends hits to the final merge.
 _QUERY_COPY_COST = 2
+# A shuffled copy of a vector is written, sorted and often spilled, unlike one that is read again.
+_SHUFFLED_COPY_COST = 16
 _MOST_TASKS = 200_000
+# Spark numbers each partition's rows from a multiple of this.
+_PARTITION_ROWS = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -35,17 +41,20 @@ class Layout:
     queries: DataFrame
     points: DataFrame
     n_tiles: int
-    n_shuffled: int
+    n_read: int  # the vectors that all tiles read together
+    blocks: tuple[int, int] | None = None  # of queries and of points, if there is only one grid
 
 
 def choose_layout(queries: DataFrame, n_queries: int, points: DataFrame, by_cell: bool) -> Layout:
-    """The layout that shuffles the fewest vectors."""
+    """The layout whose copies of vectors cost the least."""
     if not by_cell:
         return one_grid(queries, n_queries, points, points.count())
     sizes = materialize(points.groupBy("cell_id").agg(F.count("*").alias("n_points")))
     n_points = sizes.agg(F.sum("n_points")).first()[0] or 0
-    layouts = one_grid(queries, n_queries, points, n_points), grid_per_cell(queries, points, sizes)
-    return min(layouts, key=lambda layout: layout.n_shuffled)
+    whole = one_grid(queries, n_queries, points, n_points)
+    per_cell, once = grid_per_cell(queries, points, sizes), n_queries + n_points
+    is_cheaper = _SHUFFLED_COPY_COST * (per_cell.n_read - once) < whole.n_read - once
+    return per_cell if is_cheaper else whole
 
 
 def one_grid(queries: DataFrame, n_queries: int, points: DataFrame, n_points: int) -> Layout:
@@ -69,7 +78,8 @@ def one_grid(queries: DataFrame, n_queries: int, points: DataFrame, n_points: in
         queries.withColumns(columns),
         points.withColumns(columns),
         n_tiles=query_blocks * point_blocks,
-        n_shuffled=n_queries * point_blocks + n_points * query_blocks,
+        n_read=n_queries * point_blocks + n_points * query_blocks,
+        blocks=(query_blocks, point_blocks),
     )
 
 
@@ -100,6 +110,9 @@ def score_tiles(layout: Layout, search: Search, schema: StructType) -> DataFrame
     """The result of ``scan_points`` for every tile of the layout."""
     query_columns = [*search.query_key, "query_vector", *(["cells"] if search.by_cell else [])]
     point_columns = [*schema.names[len(search.query_key) + 1 :], "vector"]
+    if layout.blocks:
+        sides = layout.queries.select(query_columns), layout.points.select(point_columns)
+        return _score_stored(*sides, *layout.blocks, search, schema)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_tile, held_queries = None, None
@@ -126,6 +139,45 @@ def score_tiles(layout: Layout, search: Search, schema: StructType) -> DataFrame
     return tiles.sortWithinPartitions(*order).mapInArrow(score, schema)
 
 
+def _score_stored(
+    queries: DataFrame,
+    points: DataFrame,
+    query_blocks: int,
+    point_blocks: int,
+    search: Search,
+    schema: StructType,
+) -> DataFrame:
+    """Store both sides once, and give each pair of blocks a task of its own."""
+
+    def pack_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield pa.record_batch({"queries": [pack(pa.Table.from_batches(held), "lz4")]})
+
+    def pack_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"points": [pack(batch, "lz4")]}) for batch in batches)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            runs = (run for batch in itertools.chain([first], batches) for run in batch["points"])
+            yield from scan_points(pa.table(unpack(first["queries"][0])), map(unpack, runs), search)
+
+    n_runs = point_blocks * _POINT_BLOCK_FACTOR
+    if search.by_cell:
+        runs = points.repartitionByRange(n_runs, "cell_id", *search.point_key)
+        runs = runs.sortWithinPartitions("cell_id")
+    else:
+        runs = points.repartition(n_runs, *search.point_key)
+    block = F.pmod(F.xxhash64(*search.query_key), F.lit(query_blocks)).cast("int")
+    dealt = queries.repartitionById(query_blocks, block)
+    with short_lived_shuffles(points.sparkSession):
+        held = materialize(dealt.mapInArrow(pack_whole, "queries binary"))
+        streamed = materialize(runs.mapInArrow(pack_each, "points binary"))
+    tiles = pair_up(streamed.coalesce(point_blocks), held)
+    opens_task = F.monotonically_increasing_id() % _PARTITION_ROWS == 0
+    tiles = tiles.withColumn("queries", F.when(opens_task, F.col("queries")))
+    return tiles.mapInArrow(score, schema)
+
+
 def _own_block(key: Sequence[str], blocks: str) -> Column:
     return F.pmod(F.xxhash64(*key), F.col(blocks))
 
@@ -137,7 +189,7 @@ def _every_block(blocks: str) -> Column:
 def _deal_tiles(rows: DataFrame, layout: Layout) -> DataFrame:
     """Deal a grid's tiles out in turn. A hash would leave some tasks idle and give others three."""
     spark = rows.sparkSession
-    by_size = max(core_count(spark), layout.n_shuffled // size_limit(spark, TILE_ROWS))
+    by_size = max(core_count(spark), layout.n_read // size_limit(spark, TILE_ROWS))
     n_tasks = min(by_size, layout.n_tiles, _MOST_TASKS)
     turn = F.hash("_grid") + F.col("_query_block") * F.col("_point_blocks") + F.col("_point_block")
     return rows.repartitionById(n_tasks, F.pmod(turn, F.lit(n_tasks)).cast("int"))
