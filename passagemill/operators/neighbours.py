@@ -18,7 +18,14 @@ from passagemill.functions.vectors import vector_hash
 from passagemill.kernels.scan import Search, scan_points
 from passagemill.operators.hits import rank_hits
 from passagemill.plans.scratch import materialize
-from passagemill.plans.sizing import bound_tasks, has_at_most, share, vector_room
+from passagemill.plans.sizing import (
+    TILE_ROWS,
+    bound_tasks,
+    has_at_most,
+    share,
+    size_limit,
+    vector_room,
+)
 from passagemill.plans.skew import fetch, lookup
 from passagemill.plans.tiles import choose_layout, score_tiles
 
@@ -86,7 +93,9 @@ def search_distinct(queries: DataFrame, points: DataFrame, search: Search) -> Da
     """``nearest`` for queries without repeats. Their size decides between broadcast and tiles."""
     n_cells = F.size("cells") if search.by_cell else F.lit(0)
     n_queries, most_cells = queries.agg(F.count("*"), F.max(n_cells)).first()
-    if n_queries <= vector_room(queries, "query_vector", search.dim, most_cells or 0):
+    room = vector_room(queries, "query_vector", search.dim, most_cells or 0)
+    # Every task holds all broadcast queries and their hits, so they may be no more than a tile's.
+    if n_queries <= min(room, size_limit(points.sparkSession, TILE_ROWS)):
         return _rank(_score_in_place(queries, points, search), search)
     layout = choose_layout(queries, n_queries, points, search.by_cell)
     return _rank(score_tiles(layout, search, _candidate_schema(queries, points, search)), search)

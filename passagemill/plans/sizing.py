@@ -16,7 +16,7 @@ T = TypeVar("T")
 BROADCAST_BYTES = "spark.passagemill.broadcastBytes"
 TILE_ROWS = "spark.passagemill.tileRows"
 WINDOW_ROWS = "spark.passagemill.windowRows"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 256 << 20, TILE_ROWS: 65_536, WINDOW_ROWS: 2_000_000}
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 256 << 20, TILE_ROWS: 16_384, WINDOW_ROWS: 2_000_000}
 
 # The room that one row of ids takes in a broadcast hash table.
 _ID_ROW_BYTES = 256

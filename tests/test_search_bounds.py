@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from passagemill.kernels.vectors import to_lists
 from passagemill.operators import neighbours
 from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS
-from tests.comparison import rows_of
+from passagemill.queries import search, search_sql
+from tests.comparison import assert_matches_sql, rows_of
 from tests.measuring import task_figures
 
 
@@ -23,3 +25,22 @@ def test_a_self_join_over_many_cells_shuffles_each_vector_once_per_side(spark, c
     with task_figures(spark) as figures:
         assert rows_of(neighbours.nearest(queries, points, by_cell=True)) == expected
     assert 0 < figures.shuffled < 6 * values.nbytes
+
+
+@pytest.fixture
+def small_tiles(configure, monkeypatch):
+    """Makes every search a large one, and fails it if it broadcasts more than a tile of queries."""
+
+    def share_few(session, queries, share=neighbours.share):
+        assert len(queries) <= 64
+        return share(session, queries)
+
+    configure({TILE_ROWS: 64})
+    monkeypatch.setattr(neighbours, "_MOST_HITS_IN_ONE_STEP", 0)
+    monkeypatch.setattr(neighbours, "share", share_few)
+
+
+@pytest.mark.usefixtures("small_tiles")
+def test_a_replay_gives_no_task_all_asks(spark, tables_dir):
+    replayed = search.replay_logged_searches(spark, tables_dir)
+    assert_matches_sql(replayed, search_sql.REPLAYED_SEARCHES, tables_dir)
