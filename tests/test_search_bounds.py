@@ -7,7 +7,7 @@ import pytest
 from passagemill.kernels.vectors import to_lists
 from passagemill.operators import neighbours
 from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS
-from passagemill.queries import search, search_sql
+from passagemill.queries import search, search_sql, streams
 from tests.comparison import assert_matches_sql, rows_of
 from tests.measuring import task_figures
 
@@ -44,3 +44,9 @@ def small_tiles(configure, monkeypatch):
 def test_a_replay_gives_no_task_all_asks(spark, tables_dir):
     replayed = search.replay_logged_searches(spark, tables_dir)
     assert_matches_sql(replayed, search_sql.REPLAYED_SEARCHES, tables_dir)
+
+
+def test_a_stream_gives_no_task_all_asks_of_a_batch(spark, tables_dir, request):
+    expected = rows_of(streams.stream_answer_questions(spark, tables_dir))
+    request.getfixturevalue("small_tiles")
+    assert rows_of(streams.stream_answer_questions(spark, tables_dir)) == expected
