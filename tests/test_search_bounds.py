@@ -7,6 +7,7 @@ import pytest
 from passagemill.kernels.vectors import to_lists
 from passagemill.operators import neighbours
 from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS
+from passagemill.plans.tiles import one_grid
 from passagemill.queries import search, search_sql, streams
 from tests.comparison import assert_matches_sql, rows_of
 from tests.measuring import task_figures
@@ -50,3 +51,11 @@ def test_a_stream_gives_no_task_all_asks_of_a_batch(spark, tables_dir, request):
     expected = rows_of(streams.stream_answer_questions(spark, tables_dir))
     request.getfixturevalue("small_tiles")
     assert rows_of(streams.stream_answer_questions(spark, tables_dir)) == expected
+
+
+@pytest.mark.parametrize("n_titles", [200_000, 1_200_000])
+def test_a_task_scores_a_bounded_number_of_pairs(spark, n_titles):
+    n_points = 4 * n_titles
+    layout = one_grid(spark.range(n_titles), n_titles, spark.range(n_points), n_points)
+    query_blocks, point_blocks = layout.blocks
+    assert n_titles / query_blocks * n_points / point_blocks <= 2**31
