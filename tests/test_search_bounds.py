@@ -8,7 +8,7 @@ from passagemill.kernels.vectors import to_lists
 from passagemill.operators import neighbours
 from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS
 from passagemill.plans.tiles import one_grid
-from passagemill.queries import search, search_sql, streams
+from passagemill.queries import indexes, search, search_sql, streams
 from tests.comparison import assert_matches_sql, rows_of
 from tests.measuring import task_figures
 
@@ -59,3 +59,9 @@ def test_a_task_scores_a_bounded_number_of_pairs(spark, n_titles):
     layout = one_grid(spark.range(n_titles), n_titles, spark.range(n_points), n_points)
     query_blocks, point_blocks = layout.blocks
     assert n_titles / query_blocks * n_points / point_blocks <= 2**31
+
+
+def test_the_waves_of_an_approximate_join_collect_few_queries(spark, tables_dir, request):
+    expected = rows_of(indexes.ann_join(spark, tables_dir))
+    request.getfixturevalue("small_tiles")
+    assert rows_of(indexes.ann_join(spark, tables_dir)) == expected
