@@ -8,7 +8,7 @@ from passagemill.kernels.vectors import to_lists
 from passagemill.operators import neighbours
 from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS
 from passagemill.plans.tiles import one_grid
-from passagemill.queries import indexes, indexes_sql, search, search_sql, streams
+from passagemill.queries import answering, indexes, indexes_sql, search, search_sql, streams
 from tests.comparison import assert_matches_sql, rows_of
 from tests.measuring import task_figures
 
@@ -71,3 +71,9 @@ def test_the_waves_of_an_approximate_join_collect_few_queries(spark, tables_dir,
 def test_a_probed_search_gives_no_task_all_asks(spark, tables_dir):
     hits = indexes.probe_search(spark, tables_dir)
     assert_matches_sql(hits, indexes_sql.PROBED_NEIGHBOURS, tables_dir)
+
+
+def test_an_evaluation_through_an_index_collects_few_queries(spark, tables_dir, request):
+    expected = rows_of(answering.evaluate_through_index(spark, tables_dir))
+    request.getfixturevalue("small_tiles")
+    assert rows_of(answering.evaluate_through_index(spark, tables_dir)) == expected
