@@ -15,7 +15,7 @@ from passagemill.operators.points import flatten_points
 from passagemill.operators.writes import winning_writes
 from passagemill.plans.scratch import materialize
 from passagemill.plans.sizing import broadcast_if_small
-from passagemill.plans.skew import lookup, with_row_number
+from passagemill.plans.skew import lookup_vectors, with_row_number
 
 
 def knn_join(
@@ -78,8 +78,8 @@ def rescore_hits(
 ) -> DataFrame:
     """Every logged candidate with its true cosine and its rank by that, or null without one."""
     pairs = best_scores(logged).withColumnRenamed("score", "logged_score")
-    pairs = lookup(pairs, points.select("point_id", "vector"), "point_id")
-    pairs = lookup(pairs, asks.select("ask_id", "query_vector"), "ask_id")
+    pairs = lookup_vectors(pairs, points, "point_id", "vector", dim)
+    pairs = lookup_vectors(pairs, asks, "ask_id", "query_vector", dim)
     scored = pairs.withColumn("similarity", cosine_similarity("query_vector", "vector", dim))
     order = [F.desc_nulls_last("similarity"), "point_id"]
     ranked = with_row_number(scored.drop("query_vector", "vector"), "ask_id", order, "place")

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagemill.plans.scratch import materialize
-from passagemill.plans.sizing import WINDOW_ROWS, broadcast_if_small, has_at_most, size_limit
+from passagemill.plans.sizing import (
+    WINDOW_ROWS,
+    broadcast_if_small,
+    has_at_most,
+    shuffle_width,
+    size_limit,
+    vector_room,
+)
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -21,6 +28,17 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def lookup_vectors(rows: DataFrame, table: DataFrame, key: str, vector: str, dim: int) -> DataFrame:
+    """A ``lookup`` of the table's ``vector``, which is null unless it has ``dim`` values.
+
+    A sort-merge join spills the vectors of both sides. While a task's share of the table passes a
+    size check, it is hashed instead, and the rows stream past it.
+    """
+    fits = has_at_most(table, shuffle_width(rows.sparkSession) * vector_room(table, vector, dim))
+    table = table.select(key, F.when(F.size(vector) == dim, F.col(vector)).alias(vector))
+    return lookup(rows, table.hint("shuffle_hash") if fits else table, key)
+
+
 def fetch(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """An inner ``lookup`` in a table that may be far larger than ``rows``.
 

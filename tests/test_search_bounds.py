@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from passagemill.kernels.vectors import to_lists
-from passagemill.operators import neighbours
+from passagemill.operators import neighbours, retrieval
 from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS
 from passagemill.plans.tiles import one_grid
 from passagemill.queries import answering, indexes, indexes_sql, search, search_sql, streams
@@ -77,3 +77,15 @@ def test_an_evaluation_through_an_index_collects_few_queries(spark, tables_dir,
     expected = rows_of(answering.evaluate_through_index(spark, tables_dir))
     request.getfixturevalue("small_tiles")
     assert rows_of(answering.evaluate_through_index(spark, tables_dir)) == expected
+
+
+def test_rescoring_sorts_no_vectors(spark, tables_dir, configure, monkeypatch, capsys):
+    def explain_and_number(rows, *arguments, number=retrieval.with_row_number):
+        rows.explain()
+        return number(rows, *arguments)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(retrieval, "with_row_number", explain_and_number)
+    assert_matches_sql(search.rescore_hits(spark, tables_dir), search_sql.RESCORED_HITS, tables_dir)
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
