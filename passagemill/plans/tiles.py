@@ -2,7 +2,7 @@
 
 A tile is a block of queries, which the task holds, and a block of points, which streams past it.
 Rows are dealt to blocks by their unique keys, so no vector or cell can overfill a tile. Where all
-blocks meet, each is stored once and read by its tiles, and only a grid per cell shuffles copies.
+blocks of a large search meet, each is stored once and read by its tiles instead of being shuffled.
 """
 
 import itertools
@@ -42,7 +42,7 @@ class Layout:
     points: DataFrame
     n_tiles: int
     n_read: int  # the vectors that all tiles read together
-    blocks: tuple[int, int] | None = None  # of queries and of points, if there is only one grid
+    blocks: tuple[int, int] | None = None  # of queries and of points, if they are to be stored
 
 
 def choose_layout(queries: DataFrame, n_queries: int, points: DataFrame, by_cell: bool) -> Layout:
@@ -61,7 +61,8 @@ def one_grid(queries: DataFrame, n_queries: int, points: DataFrame, n_points: in
     """Every block of queries meets every block of points.
 
     Blocks are cut finer than memory demands until the tiles fill whole waves of tasks, in the
-    shape that copies the least.
+    shape that copies the least. They are stored, unless the whole search would fit one tile and
+    its shuffle is thus bounded.
     """
     spark = points.sparkSession
     block_rows, cores = size_limit(spark, TILE_ROWS), core_count(spark)
@@ -72,6 +73,7 @@ def one_grid(queries: DataFrame, n_queries: int, points: DataFrame, n_points: in
     point_blocks = min(max(cheapest, fewest_point_blocks), n_tasks // fewest_query_blocks)
     query_blocks = n_tasks // point_blocks
     point_blocks = n_tasks // query_blocks
+    fits_one_tile = fewest_query_blocks == fewest_point_blocks == 1
     grid = {"_grid": 0, "_query_blocks": query_blocks, "_point_blocks": point_blocks}
     columns = {name: F.lit(value).cast("bigint") for name, value in grid.items()}
     return Layout(
@@ -79,7 +81,7 @@ def one_grid(queries: DataFrame, n_queries: int, points: DataFrame, n_points: in
         points.withColumns(columns),
         n_tiles=query_blocks * point_blocks,
         n_read=n_queries * point_blocks + n_points * query_blocks,
-        blocks=(query_blocks, point_blocks),
+        blocks=None if fits_one_tile else (query_blocks, point_blocks),
     )
 
 
