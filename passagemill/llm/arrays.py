@@ -97,11 +97,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def blocks(column: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of about ``BLOCK_BYTES``. A longer row stays whole."""
+def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut texts or lists into runs of about ``size`` bytes. A longer row stays whole."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     sizes = measure(column).fill_null(0).to_numpy() + _ROW_BYTES
-    starts = np.flatnonzero(run_starts(np.cumsum(sizes) // BLOCK_BYTES)).tolist()
+    starts = np.flatnonzero(run_starts(np.cumsum(sizes) // size)).tolist()
     return map(slice, starts, [*starts[1:], len(column)])
 
 

@@ -2,10 +2,20 @@
 
 Bit i of ``rises`` or ``falls`` says that the column's value grows or shrinks by one from row i to
 the next (Myers, 1999). The banded form slides its bits along the diagonal (Hyyrö, 2003).
+Many pairs at once instead follow the farthest point reached on each diagonal (Ukkonen, 1985).
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
+from passagemill.llm.arrays import CODE_POINTS, code_points
+
+# Following diagonals costs the square of the limit, and pays only if enough pairs share its steps.
+_MOST_EDITS_BY_DIAGONALS = 256
+_FEWEST_PAIRS_BY_DIAGONALS = 16
+_CELLS_AT_ONCE = 1 << 16
+
 
 def character_masks(pattern: str) -> dict[str, int]:
     """For each character, the bits of the places where the pattern has it."""
@@ -41,6 +51,77 @@ def within_edits(left: str, right: str, limit: int) -> bool:
     return True
 
 
+def pairs_within_edits(
+    texts: Sequence[str], lefts: np.ndarray, rights: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """``within_edits`` for many pairs of the numbered texts, each with its own limit."""
+    near, together = np.zeros(len(limits), bool), limits <= _MOST_EDITS_BY_DIAGONALS
+    together &= np.count_nonzero(together) >= _FEWEST_PAIRS_BY_DIAGONALS
+    for pair in np.flatnonzero(~together):
+        near[pair] = within_edits(texts[lefts[pair]], texts[rights[pair]], int(limits[pair]))
+    if not together.any():
+        return near
+    letters = code_points([f"{text} " for text in texts])
+    starts, lengths = letters.offsets, letters.lengths - 1
+    # The two sides end their texts with different marks, so that no match runs past an end.
+    sides = np.stack([letters.values, letters.values])
+    sides[:, starts[1:] - 1] = [[CODE_POINTS], [CODE_POINTS + 1]]
+    shorter, longer = np.where(lengths[lefts] <= lengths[rights], [lefts, rights], [rights, lefts])
+    gaps = lengths[longer] - lengths[shorter]
+    facts = starts[shorter], starts[longer], lengths[shorter], gaps, limits, np.arange(len(near))
+    pairs = np.flatnonzero(together & (gaps <= limits))
+    pairs = pairs[np.argsort(gaps[pairs])]
+    step = _CELLS_AT_ONCE // (1 + limits[together].max())
+    for start in range(0, len(pairs), step):
+        some = pairs[start : start + step]
+        near[_follow_diagonals(sides, np.stack([fact[some] for fact in facts]))] = True
+    return near
+
+
+def _follow_diagonals(sides: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The numbers of the pairs that reach the end of both texts within their limit.
+
+    A pair is a column: its two starts, the shorter length, the gap in length, its limit and number.
+    """
+    middle, found = int(pairs[4].max()) + 1, []
+    fronts = np.full((2 * middle + 1, pairs.shape[1]), -2 * middle, np.int32)
+    fronts[middle] = -1
+    going = np.ones(pairs.shape[1], bool)
+    for edits in range(middle):
+        ours, theirs, lengths, gaps, limits, numbers = pairs
+        low = middle + max(-edits, (gaps - limits).min() + edits)
+        high = middle + min(edits, (gaps + limits).max() - edits) + 1
+        diagonals = np.arange(low - middle, high - middle)[:, None]
+        reach = np.maximum(fronts[low:high], fronts[low + 1 : high + 1]) + 1
+        reach = np.maximum(reach, fronts[low - 1 : high - 1])
+        reach = np.minimum(np.minimum(reach, lengths), lengths + gaps - diagonals)
+        matched = _matching(sides, (ours + reach).ravel(), (theirs + diagonals + reach).ravel())
+        fronts[low:high] = reach + matched.reshape(reach.shape)
+        arrived = going & (fronts[middle + gaps, np.arange(len(gaps))] >= lengths)
+        found.append(numbers[arrived])
+        going &= ~arrived & (limits > edits)
+        if not going.any():
+            break
+        if np.count_nonzero(going) < 0.8 * len(going):
+            pairs, fronts = pairs.compress(going, axis=1), fronts.compress(going, axis=1)
+            going = going[going]
+    return np.concatenate(found)
+
+
+def _matching(sides: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For how many characters the two sides agree from each pair of places on."""
+    equal = sides[0].take(ours, mode="clip") == sides[1].take(theirs, mode="clip")
+    going, matched, done = np.flatnonzero(equal), equal.astype(np.int32), 1
+    while len(going):
+        steps = np.arange(done, done + min(8 * done - 5, 1 + _CELLS_AT_ONCE // len(going)))
+        left, right = ours[going, None] + steps, theirs[going, None] + steps
+        equal = sides[0].take(left, mode="clip") == sides[1].take(right, mode="clip")
+        stops = equal.argmin(axis=1)
+        matched[going] = done + stops
+        going, done = going[equal[:, 0] & (stops == 0)], done + len(steps)
+    return matched
+
+
 def common_ends(left: str, right: str) -> tuple[int, int]:
     """How many characters two texts share at their start, and how many more at their end."""
     head = _common_prefix(left, right)

@@ -1,14 +1,14 @@
 """Bringing every line together with all lines of a similar length, with one copy of each on disk.
 
-Lines are dealt into blocks in order of length. A task indexes one block and reads the blocks within
-its reach from the same stored table.
+Lines are dealt into blocks in order of length. A task indexes one block and reads the later blocks
+within its reach from the same stored table, so two blocks meet once.
 """
 
 import math
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain, groupby
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import run_starts
 from passagemill.llm.groups import map_groups
-from passagemill.llm.segment_scan import near_earlier
+from passagemill.llm.segment_scan import SegmentScan
 from passagemill.llm.stored import Stored
 from passagemill.plans.packed import pack, pair_up, unpack
-from passagemill.plans.scratch import working_table
+from passagemill.plans.scratch import small_batches, working_table
 
 _PLACE = ["doc_id", "line_no"]
+_BLOCKS = "block bigint, band bigint, rows binary"
 # Lengths are tallied in steps of this ratio, which makes about two thousand steps at most.
 _STEP_RATIO = 1.01
 # The longest line of a block is at most this many times as long as its shortest.
@@ -71,8 +72,8 @@ def near_lines(lines: DataFrame, bands: list[Band], chars_per_edit: int) -> Data
     block = F.col("start") + F.pmod(F.xxhash64(*_PLACE), F.col("n_blocks"))
     dealt = lines.withColumn("step", _step()).join(steps, "step")
     dealt = dealt.select(block.alias("block"), "band", *_PLACE, "length", "line")
-    packed = map_groups(dealt, ["block", *_PLACE], "line", _pack_blocks, "band bigint, rows binary")
-    with working_table(packed, "band") as stored:
+    packed = map_groups(dealt, ["block", *_PLACE], "line", _pack_blocks, _BLOCKS)
+    with small_batches(lines.sparkSession), working_table(packed, "band") as stored:
         tiles = reduce(DataFrame.union, _tiles(stored, bands, chars_per_edit))
         scan = partial(_scan_tiles, chars_per_edit=chars_per_edit)
         return Stored(tiles.mapInArrow(scan, "doc_id bigint, line_no int").distinct()).rows
@@ -82,62 +83,76 @@ def _step() -> Column:
     return F.floor(F.log(_STEP_RATIO, F.col("length")))
 
 
-def _reach(shortest: int, longest: int, chars_per_edit: int) -> tuple[int, int]:
-    """The least and the greatest length that may be near one in the given range."""
-    return shortest - shortest // (chars_per_edit + 1), longest + longest // chars_per_edit
+def _reach(longest: int, chars_per_edit: int) -> int:
+    """The greatest length that may be near one of at most ``longest``."""
+    return longest + longest // chars_per_edit
 
 
 def _pack_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
     starts = np.flatnonzero(run_starts(batch["block"].to_numpy()))
     rows = batch.drop_columns(["block", "band"])
     spans = map(slice, starts, [*starts[1:], len(batch)])
-    packed = [pack(rows[span], "zstd") for span in spans]
-    return pa.record_batch({"band": batch["band"].take(starts), "rows": packed})
+    packed = pa.array([pack(rows[span], "zstd") for span in spans])
+    return batch.select(["block", "band"]).take(starts).append_column("rows", packed)
 
 
 def _tiles(stored: DataFrame, bands: list[Band], chars_per_edit: int) -> Iterator[DataFrame]:
-    """For one run of bands after another, each block's ``rows`` beside the ``others`` in reach."""
-    shortest, longest = [band.shortest for band in bands], [band.longest for band in bands]
-    reaches = [_reach(band.shortest, band.longest, chars_per_edit) for band in bands]
-    firsts = [bisect_left(longest, least) for least, _ in reaches]
-    lasts = [bisect_right(shortest, most) - 1 for _, most in reaches]
+    """For one run of bands after another, each block's ``rows`` beside later ``others`` in reach.
+
+    Where a block meets itself, ``others`` is null.
+    """
+    shortest = [band.shortest for band in bands]
+    lasts = [bisect_right(shortest, _reach(band.longest, chars_per_edit)) - 1 for band in bands]
     weights = np.cumsum([0, *(band.weight for band in bands)])
 
     def read_by(low: int, high: int) -> float:
-        return weights[lasts[high] + 1] - weights[firsts[low]]
+        return weights[lasts[high] + 1] - weights[low]
 
-    band, low = F.col("band"), 0
+    band, block, other_block, low = F.col("band"), F.col("block"), F.col("other_block"), 0
     while low < len(bands):
         room, high = max(_BLOCKS_PER_TASK, (1 + _SURPLUS_READ) * read_by(low, low)), low
         while high + 1 < len(bands) and read_by(low, high + 1) <= room:
             high += 1
         own = stored.where(band.between(low, high))
-        others = stored.where(band.between(firsts[low], lasts[high]))
-        others = others.select(band.alias("other_band"), F.col("rows").alias("others"))
+        others = stored.where(band.between(low, lasts[high]))["block", "band", "rows"]
+        others = others.toDF("other_block", "other_band", "others")
         others = others.coalesce(math.ceil(read_by(low, high) / _BLOCKS_PER_TASK))
-        first, last = (F.lit(ends[low : high + 1])[band - low] for ends in (firsts, lasts))
-        yield pair_up(own, others, F.col("other_band").between(first, last))["rows", "others"]
+        in_reach = F.col("other_band") <= F.lit(lasts[low : high + 1])[band - low]
+        tiles = pair_up(own, others, in_reach & (other_block >= block))
+        yield tiles.select(block, "rows", F.when(other_block > block, tiles.others).alias("others"))
         low = high + 1
 
 
 def _scan_tiles(batches: Iterable[pa.RecordBatch], chars_per_edit: int) -> Iterator[pa.RecordBatch]:
     """Index a block once for all consecutive tiles that have it."""
     tiles = (tile for batch in batches for tile in zip(*batch.columns, strict=True))
-    for _, same in groupby(tiles, lambda tile: tile[0].as_buffer()):
-        first = next(same)
-        rows = unpack(first[0])
-        others = (unpack(tile[1]) for tile in chain([first], same))
-        sources = (_in_reach(block, rows, chars_per_edit) for block in others)
-        found = near_earlier(rows["line"], np.ones(len(rows), bool), chars_per_edit, sources)
-        yield rows.select(_PLACE).take(found)
-
-
-def _in_reach(
-    others: pa.RecordBatch, rows: pa.RecordBatch, chars_per_edit: int
-) -> tuple[pa.Array, np.ndarray]:
-    """The other lines whose length suits some of ``rows``, and the first row that follows each."""
-    own, lengths = rows["length"].to_numpy(), others["length"].to_numpy()
-    least, most = _reach(int(own.min()), int(own.max()), chars_per_edit)
-    others = others.filter((least <= lengths) & (lengths <= most))
+    for _, same in groupby(tiles, lambda tile: tile[0].as_py()):
+        yield from _scan_block(same, chars_per_edit)
+        pa.default_memory_pool().release_unused()
+
+
+def _scan_block(tiles: Iterable[tuple], chars_per_edit: int) -> Iterator[pa.RecordBatch]:
+    """The later line of each near pair in the tiles of one block, whichever side it is on."""
+    scan = None
+    for _, own, other in tiles:
+        if scan is None:
+            rows = unpack(own)
+            scan = SegmentScan(rows["line"], True, chars_per_edit)
+        if other.is_valid:
+            reach = _reach(int(rows["length"].to_numpy().max()), chars_per_edit)
+            yield _meet(scan, rows, _no_longer_than(unpack(other), reach))
+        else:
+            scan.meet(rows["line"], np.arange(len(rows)) + 1, mutual=False)
+    yield rows.select(_PLACE).take(scan.rows.found())
+
+
+def _no_longer_than(lines: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    fitting = lines["length"].to_numpy() <= length
+    return lines if fitting.all() else lines.filter(fitting)
+
+
+def _meet(scan: SegmentScan, rows: pa.RecordBatch, others: pa.RecordBatch) -> pa.RecordBatch:
+    """Let the rows meet the other lines, and give the places of those near an earlier row."""
     order = np.lexsort([np.concatenate([rows[name], others[name]]) for name in reversed(_PLACE)])
-    return others["line"], np.flatnonzero(order >= len(rows)) - np.arange(len(others))
+    followers = np.flatnonzero(order >= len(rows)) - np.arange(len(others))
+    return others.select(_PLACE).take(scan.meet(others["line"], followers, mutual=True))

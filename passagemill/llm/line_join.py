@@ -73,7 +73,7 @@ class LineJoin:
         size = _BLOCK_BYTES if capped else _SCAN_BYTES
         weight = F.greatest(F.lit(1 / rows), F.octet_length("line") / size)
         facts = {"digest": F.unhex(F.md5("line")), "weight": weight}
-        facts |= {"keys": self._keys()} if capped else {"length": F.length("line")}
+        facts |= {"keys": self._keys()} if capped else {"length": once(F.length("line"))}
         with working_table(split.withColumns(facts).drop("line")) as lines:
             place = F.struct(*_PLACE)
             firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), _count())

@@ -2,7 +2,7 @@
 
 A line that may differ by k edits is cut into more than k short segments. An edit spoils one at
 most, so of any k + m segments a near line has m unchanged, each within k places of where it was.
-The rarest segments of the open lines are indexed, and every place of the earlier lines is looked
+The rarest segments of the open lines are indexed, and every place of the other lines is looked
 up. Keys for all those places would be far larger than the text, so they never leave the task.
 
 Places count in half characters from a line's middle. The edits before and after a segment then add
@@ -10,20 +10,28 @@ up to the difference of its two places or of the two lengths, whichever is great
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from passagemill.llm.arrays import Ragged, blocks, code_points, ranges, run_starts, strings
-from passagemill.llm.edit_distance import within_edits
+from passagemill.llm.arrays import ODD, Ragged, blocks, ranges, run_starts
+from passagemill.llm.line_pairs import Lines, letters_of, settle
 
-_STEP = np.uint32(0x9E3779B1)
-_PAIR_BITS = 8
 _MOST_SLOT_BITS = 23
-_CHARS_AT_ONCE = 1 << 17
+# A slot tells how many entries it has up to this number. Longer runs are measured by a search.
+_FULL_SLOT = 0xFF
+# A segment is read as one integer with a byte for each letter.
+_WIDEST = 8
+# The stable sort of numpy takes linear time on integers up to this size.
+_RADIX_SORT_BYTES = 2
+_CHARS_AT_ONCE = 1 << 16
 _HITS_AT_ONCE = 1 << 18
-_PAIRS_AT_ONCE = 1 << 11
+_SLOTS_AT_ONCE = 1 << 17
+_PAIRS_AT_ONCE = 1 << 16
+# One hit in so many is kept to estimate how many were in vain.
+_HITS_PER_SAMPLE = 61
 
 
 def near_earlier(
@@ -37,171 +45,215 @@ def near_earlier(
     Each of ``sources`` has lines in order, and for each the first row that follows it. By default
     the rows are their own source.
     """
-    parts = (code_points(strings(lines[block])) for block in blocks(lines))
-    facts = ((letters.lengths.astype(np.int32), _profiles(letters)) for letters in parts)
-    lengths, profiles = map(np.concatenate, zip(*facts, strict=True))
-    budgets = lengths // chars_per_edit
-    asked = is_open & (budgets > 0)
-    if not asked.any():
-        return np.zeros(0, np.int64)
-    waiting = asked.copy()
-    width = min((lengths // (budgets + 1))[asked].min(), 4 * chars_per_edit // 5)
-    index = _SegmentIndex(lines, lengths, budgets, waiting, int(width))
+    scan = SegmentScan(lines, is_open, chars_per_edit)
     for others, followers in sources or [(lines, np.arange(len(lines)) + 1)]:
-        for low, letters, all_rows, all_partners in index.candidates(others, followers):
-            named, numbers = np.unique(all_partners, return_inverse=True)
-            theirs = _profiles(letters.take(named))
-            their_budgets = letters.lengths[named] // chars_per_edit
-            for start in range(0, len(numbers), _PAIRS_AT_ONCE):
-                some = start + np.flatnonzero(waiting[all_rows[start : start + _PAIRS_AT_ONCE]])
-                rows, at = all_rows[some], numbers[some]
-                limits = np.minimum(budgets[rows], their_budgets[at])
-                ours, other = profiles.take(rows, axis=0), theirs.take(at, axis=0)
-                moved = (np.maximum(ours, other) - np.minimum(ours, other)).sum(1, np.uint16)
-                # An edit removes at most two pairs of neighbouring letters and adds at most two.
-                close = np.column_stack([rows, low + named[at], limits])[moved <= 4 * limits]
-                for row, partner, limit in close.tolist():
-                    if waiting[row]:
-                        pair = _text(lines[row]), _text(others[partner])
-                        waiting[row] = not within_edits(*pair, limit)
-    return np.flatnonzero(asked & ~waiting)
+        scan.meet(others, followers, mutual=False)
+    return scan.rows.found()
+
+
+class SegmentScan:
+    """Indexed ``rows`` that meet one run of other lines after another."""
+
+    def __init__(self, lines: pa.Array, is_open: np.ndarray | bool, chars_per_edit: int):
+        self.rows, self._chars_per_edit = Lines(lines, is_open, chars_per_edit), chars_per_edit
+        self._index = _SegmentIndex(self.rows, chars_per_edit) if self.rows.waiting.any() else None
+
+    def meet(self, texts: pa.Array, followers: np.ndarray, mutual: bool) -> np.ndarray:
+        """Settle the rows near an earlier text. ``followers`` has the first row after each text.
+
+        If ``mutual``, the same lookups find the texts near an earlier open row, which are returned.
+        Among many near copies most hits are in vain. The index is then thinned out to the rows that
+        still wait, and the remaining texts get an index of their own.
+        """
+        others = Lines(texts, mutual, self._chars_per_edit)
+        if self._index is None:
+            return others.found()
+        rows, index, thinned_at, in_vain = self.rows, self._index, len(texts), 0
+        index.restore()
+
+        def split(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The pairs whose row waits for the text, and those whose text waits for the row."""
+            row_is_later = pairs[0] >= followers[pairs[1]]
+            text_waits = others.waiting[pairs[1]] & (pairs[1] < thinned_at) & ~row_is_later
+            return pairs[:, rows.waiting[pairs[0]] & row_is_later], pairs[::-1, text_waits]
+
+        for done, candidates, sample in index.candidates(others):
+            for_rows, for_texts = split(candidates)
+            settle(rows, others, for_rows)
+            settle(others, rows, for_texts)
+            n_useful = sum(pairs.shape[1] for pairs in split(sample))
+            in_vain += _HITS_PER_SAMPLE * (sample.shape[1] - n_useful)
+            if in_vain > 2 * index.n_slots and done < len(texts):
+                index.keep(rows.waiting & (np.arange(len(rows.waiting)) >= followers[done]))
+                thinned_at, in_vain = min(thinned_at, done), 0
+        if others.waiting[rest := slice(thinned_at, None)].any():
+            after = np.searchsorted(followers[rest], np.arange(len(rows.waiting)), "right")
+            source = [(rows.texts, after)]
+            found = near_earlier(texts[rest], others.waiting[rest], self._chars_per_edit, source)
+            others.waiting[thinned_at + found] = False
+        return others.found()
+
+
+class _Hits(NamedTuple):
+    """A row for each segment found in consecutive lines, and where each line's rows end."""
+
+    rows: np.ndarray
+    ends: np.ndarray
+    first_line: int
+
+    def pairs(self, which: np.ndarray) -> np.ndarray:
+        """The rows of some hits above their lines."""
+        lines = self.first_line + np.searchsorted(self.ends, which, "right")
+        return np.stack([self.rows[which], lines])
 
 
 class _SegmentIndex:
-    """The rarest segments of the rows that are ``waiting``, by content and rough place.
+    """The rarest segments of the waiting rows, by content and rough place.
 
-    The caller clears ``waiting`` as it finds partners, so near copies do not all meet each other.
+    An entry has its slot in the upper and its row in the lower 32 bits. A table tells for each slot
+    where its entries begin and how many they are, so that most lookups read memory only once.
     """
 
-    def __init__(
-        self,
-        lines: pa.Array,
-        lengths: np.ndarray,
-        budgets: np.ndarray,
-        waiting: np.ndarray,
-        width: int,
-    ):
-        self._lines, self._lengths, self._budgets = lines, lengths, budgets
-        self._waiting, self._width = waiting, width
-        counts = np.where(waiting, lengths // width, 0)
-        self._needed = np.minimum(counts - budgets, 2 + (counts - budgets) // 4)
-        self._bits = min(int(counts.sum()).bit_length() + 2, _MOST_SLOT_BITS)
-        self._zone = 2 * int(budgets[waiting].max())
-        frequencies = np.zeros(1 << self._bits, np.int32)
-        segments = list(self._segments(counts))
-        for _, _, hashes in segments:
-            np.add.at(frequencies, self._slots(hashes, 0), np.int32(1))
-        entries = np.hstack([self._rarest(*segments.pop(), frequencies) for _ in blocks(lines)])
-        order = np.argsort(entries[0])
-        for column in entries:
-            column[:] = column[order]
-        self._whole = entries
-        self._set(entries)
-
-    def candidates(
-        self, others: pa.Array, followers: np.ndarray
-    ) -> Iterator[tuple[int, Ragged, np.ndarray, np.ndarray]]:
-        """Waiting rows, each with an earlier line that has enough of its segments in place.
-
-        They come per run of ``others``: its start, its letters, the rows and their lines in it.
-        """
+    def __init__(self, rows: Lines, chars_per_edit: int):
+        self._lengths, self._budgets = rows.lengths, rows.budgets
+        room = (rows.lengths // (rows.budgets + 1))[rows.waiting].min()
+        self._width = int(min(room, 4 * chars_per_edit // 5, _WIDEST))
+        self._counts = np.where(rows.waiting, rows.lengths // self._width, 0)
+        spare = self._counts - rows.budgets
+        self._needed = np.minimum(spare, 2 + spare // 4)
+        self._fewest_needed = int(self._needed[rows.waiting].min())
+        self._bits = min(int(self._counts.sum()).bit_length() + 3, _MOST_SLOT_BITS)
+        self._row_type = np.min_scalar_type(len(rows.lengths))
+        self._zone = 2 * int(rows.budgets[rows.waiting].max())
+        self.n_slots = 1 << self._bits
+        most_entries = 2 * int((rows.budgets + self._needed).sum())
+        self._table = np.zeros(self.n_slots, np.min_scalar_type(most_entries << 8))
+        self._whole = self._sorted_entries(rows.texts, most_entries)
+        self._set(self._whole)
+
+    def keep(self, rows: np.ndarray) -> None:
+        """Look up only the marked rows from now on."""
+        self._set(self._entries[rows[self._entries.astype(np.int32)]])
+
+    def restore(self) -> None:
+        """Look up all rows again."""
         if self._entries is not self._whole:
-            self._whole = self._whole.compress(self._waiting[self._whole[1]], axis=1)
             self._set(self._whole)
-        ends = np.cumsum(pc.binary_length(others).to_numpy())
-        low, step, stale = 0, 1, 0
-        while low < len(others) and self._waiting[followers[low] :].any():
-            high = min(low + step, int(np.searchsorted(ends, ends[low] + _CHARS_AT_ONCE)))
-            letters = code_points(strings(others[low:high]))
-            pairs, counts, n_hits, n_stale = self._matches(letters, followers[low:high])
-            partners, rows = np.divmod(pairs, len(self._lengths))
-            if len(enough := np.flatnonzero(counts >= self._needed[rows])):
-                yield low, letters, rows[enough], partners[enough]
-            step = 2 * (high - low) if n_hits < _HITS_AT_ONCE else (high - low + 1) // 2
-            low, stale = high, stale + n_stale
-            if stale > len(self._offsets):
-                owners = self._entries[1]
-                live = (owners >= followers[low - 1]) & self._waiting[owners]
-                self._set(self._entries.compress(live, axis=1))
-                stale = 0
-
-    def _matches(
-        self, letters: Ragged, followers: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, int, int]:
-        """The pairs of these lines and their common segments; the hits, and how many were stale."""
-        owners, lengths = letters.owners, letters.lengths.astype(np.int32)
-        middles = (2 * letters.offsets[:-1] + lengths).astype(np.int32)
-        places = np.arange(0, 2 * len(owners), 2, dtype=np.int32) - np.repeat(middles, lengths)
-        slots = self._slots(_gram_hashes(letters, self._width), places // self._zone).astype(int)
-        firsts = self._offsets.take(slots)
-        sizes = self._offsets[1:].take(slots) - firsts
-        hit = np.flatnonzero(sizes > 0)
-        cuts = np.flatnonzero(run_starts(np.cumsum(sizes[hit]) // _HITS_AT_ONCE))[1:]
-        found, n_stale = [], 0
-        for some in np.split(hit, cuts):
-            at, entries = np.repeat(some, sizes[some]), ranges(firsts[some], sizes[some])
-            rows, partners = self._entries[1].take(entries).astype(int), owners.take(at)
-            live = (rows >= followers.take(partners)) & self._waiting.take(rows)
-            n_stale += len(rows) - np.count_nonzero(live)
-            shifts = np.abs(places.take(at) - self._entries[2].take(entries))
-            close = np.flatnonzero(live & (shifts <= self._budgets.take(rows)))
-            rows, partners = rows[close], partners[close]
-            fitting = np.abs(lengths[partners] - self._lengths[rows]) <= self._budgets[rows]
-            pairs = (partners * len(self._lengths) + rows)[fitting]
-            found.append(np.unique(pairs, return_counts=True))
-        pairs, counts = map(np.concatenate, zip(*found, strict=True))
-        if len(found) > 1:
-            pairs, numbers = np.unique(pairs, return_inverse=True)
-            counts = np.bincount(numbers, counts)
-        return pairs, counts, int(sizes.sum()), n_stale
-
-    def _segments(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Block by block, the row, place and hash of each row's first ``counts`` segments."""
-        for block in blocks(self._lines):
-            letters = code_points(strings(self._lines[block]))
-            rows = np.repeat(np.arange(len(counts[block]), dtype=np.int32), counts[block])
-            places = (ranges(0, counts[block]) * self._width).astype(np.int32)
-            hashes = _gram_hashes(letters, self._width)[letters.offsets[rows] + places]
-            yield rows + block.start, places, hashes
-
-    def _rarest(
-        self, rows: np.ndarray, places: np.ndarray, hashes: np.ndarray, frequencies: np.ndarray
-    ) -> np.ndarray:
-        """The slot, row and place of the chosen segments, in each zone that they may move to."""
-        order = np.argsort(rows.astype(np.int64) << 32 | frequencies[self._slots(hashes, 0)])
-        chosen = order[places // self._width < self._budgets[rows] + self._needed[rows]]
-        rows, hashes = rows[chosen], hashes[chosen]
-        places = 2 * places[chosen] - self._lengths[rows]
-        low = (places - self._budgets[rows]) // self._zone
-        high = (places + self._budgets[rows]) // self._zone
-        lower, upper = (np.stack([self._slots(hashes, one), rows, places]) for one in (low, high))
-        return np.hstack([lower, upper[:, high > low]])
 
-    def _slots(self, hashes: np.ndarray, zones: np.ndarray | int) -> np.ndarray:
-        return ((hashes + np.uint32(zones)) * _STEP >> 32 - self._bits).view(np.int32)
+    def candidates(self, others: Lines) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Rows above other lines that have enough of their segments in place.
 
-    def _set(self, entries: np.ndarray) -> None:
-        self._entries, self._offsets = entries, np.zeros((1 << self._bits) + 1, np.int32)
-        np.add.at(self._offsets[1:], entries[0], np.int32(1))
-        np.cumsum(self._offsets, out=self._offsets)
+        They come in instalments, after the number of lines done and before a sample of all hits.
+        """
+        ends = np.cumsum(others.lengths)
+        low, found, samples, n_pairs, n_hits = 0, [], [], 0, 0
+        while low < len(ends):
+            high = int(np.searchsorted(ends, ends[low] + _CHARS_AT_ONCE))
+            for hits in self._hits(letters_of(others.texts[low:high]), low):
+                rows, lines = pairs = self._frequent(hits)
+                gaps = np.abs(others.lengths[lines] - self._lengths[rows])
+                found.append(pairs[:, gaps <= self._budgets[rows]])
+                samples.append(hits.pairs(np.arange(0, len(hits.rows), _HITS_PER_SAMPLE)))
+                low = hits.first_line + len(hits.ends)
+                n_pairs, n_hits = n_pairs + len(rows), n_hits + len(hits.rows)
+                if low == len(ends) or n_pairs > _PAIRS_AT_ONCE or n_hits > self.n_slots:
+                    yield low, np.hstack(found), np.hstack(samples)
+                    found, samples, n_pairs, n_hits = [], [], 0, 0
+                    # The caller may have thinned out the index, so the rest is looked up anew.
+                    break
 
+    def _hits(self, letters: Ragged, first_line: int) -> Iterator[_Hits]:
+        """The hits of some whole lines at a time."""
+        bounds, firsts, sizes = self._look_up(letters)
+        before = np.cumulative_sum(sizes, include_initial=True)
+        totals = before[bounds]
+        cuts = np.flatnonzero(run_starts(totals[:-1] // _HITS_AT_ONCE)).tolist()
+        for low, high in pairwise([*cuts, len(bounds) - 1]):
+            some = slice(bounds[low], bounds[high])
+            entries = np.repeat(firsts[some] - before[some], sizes[some])
+            entries += np.arange(totals[low], totals[high])
+            rows = self._entries.take(entries, mode="wrap").astype(self._row_type)
+            yield _Hits(rows, totals[low + 1 : high + 1] - totals[low], first_line + low)
 
-def _text(line: pa.Scalar) -> str:
-    return line.as_buffer().to_pybytes().decode(errors="replace")
+    def _look_up(self, letters: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each line's filled slots begin, and the first entry and the size of each."""
+        middles = (2 * letters.offsets[:-1] + letters.lengths).astype(np.int32)
+        places = np.arange(0, 2 * len(letters.values), 2, dtype=np.int32)
+        places -= np.repeat(middles, letters.lengths)
+        slots = self._slots(self._hashes(letters, slice(None)), places // self._zone)
+        spans = self._table.take(slots, mode="wrap")
+        hit = np.flatnonzero(spans > 0)
+        spans, bounds = spans.take(hit).astype(int), np.searchsorted(hit, letters.offsets)
+        firsts, sizes = spans >> 8, spans & _FULL_SLOT
+        full = np.flatnonzero(sizes == _FULL_SLOT)
+        sizes[full] = 0
+        # A repetitive line names a slot many times, but one visit counts all its segments.
+        visits = np.searchsorted(bounds, full, "right") << 32 | slots[hit[full]]
+        full = full[np.unique(visits, return_index=True)[1]]
+        sizes[full] = np.searchsorted(self._entries, slots[hit[full]] + 1 << 32) - firsts[full]
+        return bounds, firsts, sizes
 
+    def _frequent(self, hits: _Hits) -> np.ndarray:
+        """The pairs that are hit as often as their row needs."""
+        kind = "stable" if hits.rows.itemsize <= _RADIX_SORT_BYTES else None
+        for low, high in pairwise([0, *hits.ends.tolist()]):
+            hits.rows[low:high].sort(kind=kind)
+        later = hits.rows[self._fewest_needed - 1 :]
+        rows, lines = pairs = hits.pairs(np.flatnonzero(later == hits.rows[: len(later)]))
+        starts = np.flatnonzero(run_starts(lines << 32 | rows))
+        counts = np.diff(starts, append=len(rows)) + self._fewest_needed - 1
+        return pairs[:, starts[counts >= self._needed[rows[starts]]]]
 
-def _profiles(letters: Ragged) -> np.ndarray:
-    """Each line's hashed counts of pairs of neighbouring letters."""
-    bins = letters.owners << _PAIR_BITS | _gram_hashes(letters, 2) >> 32 - _PAIR_BITS
-    counts = np.bincount(bins, minlength=len(letters.lengths) << _PAIR_BITS)
-    counts[bins[letters.offsets[1:][letters.lengths > 0] - 1]] -= 1
-    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, 1 << _PAIR_BITS)
+    def _sorted_entries(self, texts: pa.Array, most: int) -> np.ndarray:
+        """The entries of all rows. Meanwhile the table counts how often each segment occurs."""
+        hashed = []
+        for block in blocks(texts, 4 * _CHARS_AT_ONCE):
+            letters, (rows, places) = letters_of(texts[block]), self._segments(block)
+            hashes = self._hashes(letters, letters.offsets[rows] + places)
+            np.add.at(self._table, hashes, self._table.dtype.type(1))
+            hashed.append((block, hashes.astype(np.int32)))
+        entries, count = np.empty(most, np.int64), 0
+        while hashed:
+            chosen = self._rarest(*hashed.pop())
+            entries[count : count + len(chosen)] = chosen
+            count += len(chosen)
+        entries[:count].sort()
+        return entries[:count]
 
+    def _segments(self, block: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The row within the block and the place of each of its segments."""
+        counts = self._counts[block]
+        return np.repeat(np.arange(len(counts)), counts), ranges(0, counts) * self._width
 
-def _gram_hashes(letters: Ragged, width: int) -> np.ndarray:
-    """A hash of the ``width`` letters from each place on, heedless of where lines end."""
-    hashes = letters.values * _STEP
-    for offset in range(1, width):
-        hashes[:-offset] += letters.values[offset:]
-        hashes *= _STEP
-    return hashes ^ hashes >> 15
+    def _rarest(self, block: slice, hashes: np.ndarray) -> np.ndarray:
+        """The entries of the chosen segments, one for each zone that they may move to."""
+        rows, places = self._segments(block)
+        ranks = rows << 48 | np.minimum(self._table.take(hashes).astype(int), 0xFFFF) << 32
+        order = np.sort(ranks | np.arange(len(rows))) & 0xFFFFFFFF
+        rows += block.start
+        chosen = order[places < self._width * (self._budgets[rows] + self._needed[rows])]
+        rows, hashes = rows[chosen], hashes[chosen]
+        places, budgets = 2 * places[chosen] - self._lengths[rows], self._budgets[rows]
+        low, high = (places - budgets) // self._zone, (places + budgets) // self._zone
+        lower, upper = (self._slots(hashes, zones) << 32 | rows for zones in (low, high))
+        return np.concatenate([lower, upper[high > low]])
+
+    def _hashes(self, letters: Ragged, places: np.ndarray | slice) -> np.ndarray:
+        """A hash of the segments that begin at these places, heedless of where lines end."""
+        padded = np.concatenate([letters.values, np.zeros(_WIDEST, np.uint8)])
+        eights = np.ndarray(len(letters.values), "<u8", padded, strides=(1,))
+        hashes = eights[places] * (ODD << np.uint64(8 * (_WIDEST - self._width)))
+        hashes >>= 64 - self._bits
+        return hashes.view(np.int64)
+
+    def _slots(self, hashes: np.ndarray, zones: np.ndarray) -> np.ndarray:
+        return hashes + zones & self.n_slots - 1
+
+    def _set(self, entries: np.ndarray) -> None:
+        self._entries, self._table[:] = entries, 0
+        cuts = np.searchsorted(entries, np.arange(0, self.n_slots, _SLOTS_AT_ONCE) << 32)
+        for low, high in pairwise([*cuts, len(entries)]):
+            slots = entries[low:high] >> 32
+            firsts = np.flatnonzero(run_starts(slots))
+            sizes = np.minimum(np.diff(firsts, append=len(slots)), _FULL_SLOT)
+            self._table[slots[firsts]] = low + firsts << 8 | sizes
