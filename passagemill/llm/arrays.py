@@ -92,9 +92,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= _MIXERS[0]
+    values ^= values >> 27
+    values *= _MIXERS[1]
+    values ^= values >> 31
+    return values
 
 
 def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -152,12 +155,18 @@ def code_points(texts: Sequence[str]) -> Ragged:
 def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of ``data``, read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    counts = (lengths + 7) >> 3
-    skipped = ranges(0, counts) << 3
-    left = (np.repeat(lengths, counts) - skipped).astype(np.uint64)
-    chunks = eights[np.repeat(starts, counts) + skipped] << (8 * (8 - np.minimum(left, 8)))
-    return Ragged.of_lengths(mix(mix(chunks) + left * ODD), counts).sums()
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+    def of_chunks(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.astype(np.uint64)
+        return mix(mix(eights[places] << (8 - np.minimum(left, 8) << 3)) + left * ODD)
+
+    hashes, long = of_chunks(starts, lengths), np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) >> 3
+    spans, skipped = np.repeat(long, counts), ranges(1, counts) << 3
+    rest = of_chunks(starts[spans] + skipped, lengths[spans] - skipped)
+    hashes[long] += Ragged.of_lengths(rest, counts).sums()
+    return hashes
 
 
 def word_bounds(text: Ragged) -> tuple[Ragged, np.ndarray]:

@@ -9,30 +9,38 @@ from heapq import heappop, heappush
 
 import numpy as np
 
-from passagemill.llm.arrays import Ragged, ranges
+from passagemill.llm.arrays import Ragged, ranges, run_starts
 
 _RUNS_AT_ONCE = 4096
 _ROUNDING = 1e-6
 
 
 def similar_stretches(
-    tokens: np.ndarray, source: np.ndarray, unsettled: np.ndarray, length: int, threshold: float
+    tokens: np.ndarray,
+    source: np.ndarray,
+    unsettled: np.ndarray,
+    length: int,
+    threshold: float,
+    runs: tuple[np.ndarray, ...] | None = None,
 ) -> Iterator[tuple[int, int, float]]:
     """From each run on, the longest similar stretch, if it adds an ``unsettled`` token.
 
     A stretch has ``length`` tokens or more, and a Jaccard similarity of at least ``threshold``.
+    The common ``runs`` are worked out unless they are given.
     """
     if not unsettled.any():
         return
-    unsettled, runs = unsettled.copy(), _common_runs(tokens, source)
+    flags, runs = bytearray(unsettled), runs or _common_runs(tokens, source)
     followers, gains = _links(*runs, length, threshold)
     starts, ends, shifts = (column.tolist() for column in runs)
+    all_links = list(zip(followers.values.tolist(), gains.values.tolist(), strict=True))
+    offsets, linked = followers.offsets.tolist(), np.flatnonzero(followers.lengths)
 
-    def links(run: int) -> Iterator[tuple[int, float]]:
-        return zip(followers.row(run).tolist(), gains.row(run).tolist(), strict=True)
+    def links(run: int) -> list[tuple[int, float]]:
+        return all_links[offsets[run] : offsets[run + 1]]
 
     best_gain, reach = [0.0] * len(ends), list(ends)
-    for run in np.argsort(-runs[1]).tolist():
+    for run in linked[np.argsort(-runs[1][linked])].tolist():
         for follower, gain in links(run):
             best_gain[run] = max(best_gain[run], gain + best_gain[follower])
             reach[run] = max(reach[run], reach[follower])
@@ -51,23 +59,35 @@ def similar_stretches(
         good = (run for run, score in scores.items() if score >= 0)
         return sorted(good, key=lambda run: (-ends[run], -scores[run]))
 
-    for first in np.lexsort((-runs[1], runs[0])).tolist():
+    firsts = np.flatnonzero(np.array(reach) - runs[0] >= length)
+    for first in firsts[np.lexsort((-runs[1][firsts], runs[0][firsts]))].tolist():
         start = starts[first]
-        if reach[first] - start < length or not unsettled[start : reach[first]].any():
+        if (next_unsettled := flags.find(1, start)) < 0:
+            return
+        if next_unsettled >= reach[first]:
             continue
         for last in last_runs(first):
             end = ends[last]
-            if end - start < length or not unsettled[start:end].any():
+            if end - start < length or next_unsettled >= end:
                 break
             ours = set(tokens[start:end].tolist())
             theirs = set(source[start + shifts[first] : end + shifts[last]].tolist())
             common = len(ours & theirs)
             if (similarity := common / (len(ours) + len(theirs) - common)) >= threshold:
-                unsettled[start:end] = False
+                flags[start:end] = bytes(end - start)
                 yield start, end, similarity
                 break
 
 
+def runs_of_matches(places: np.ndarray, source_places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The common runs of two sequences, from every pair of places at which their tokens agree."""
+    base = places.max() + 2
+    keys = np.sort((source_places - places) * base + places)
+    bounds = np.append(np.flatnonzero(run_starts(keys - np.arange(len(keys)))), len(keys))
+    shifts, starts = np.divmod(keys[bounds[:-1]], base)
+    return starts, starts + bounds[1:] - bounds[:-1], shifts
+
+
 def _common_runs(tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, ...]:
     """The start, end and shift into ``source`` of every maximal common run, by shift and start."""
     numbers = np.unique(np.concatenate([tokens, source]), return_inverse=True)[1]
@@ -94,16 +114,21 @@ def _links(
     starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray, length: int, threshold: float
 ) -> tuple[Ragged, Ragged]:
     """Each run's followers, fewer than ``length`` skipped tokens away, and what they add."""
-    base, turns, found = ends.max() + length, np.arange(1 - length, length), []
+    base, diagonals, found = ends.max() + length, shifts[run_starts(shifts)], []
     keys = shifts * base + ends
     for low in range(0, len(keys), _RUNS_AT_ONCE):
-        some = slice(low, low + _RUNS_AT_ONCE)
-        wanted, earliest = shifts[some, None] + turns, ends[some, None] + np.maximum(-turns, 0)
-        nexts = np.minimum(np.searchsorted(keys, wanted * base + earliest, "right"), len(keys) - 1)
+        some = np.arange(low, min(low + _RUNS_AT_ONCE, len(keys)))
+        nearest = diagonals.searchsorted(shifts[some] - length, "right")
+        counts = diagonals.searchsorted(shifts[some] + length) - nearest
+        runs, wanted = some.repeat(counts), diagonals[ranges(nearest, counts)]
+        turns = wanted - shifts[runs]
+        earliest = ends[runs] + np.maximum(-turns, 0)
+        nexts = np.minimum(keys.searchsorted(wanted * base + earliest, "right"), len(keys) - 1)
         entries = np.maximum(starts[nexts], earliest)
-        skipped, matched = 2 * (entries - ends[some, None]) + turns, ends[nexts] - entries
+        skipped, matched = 2 * (entries - ends[runs]) + turns, ends[nexts] - entries
         linked = (shifts[nexts] == wanted) & (matched > 0) & (skipped < length)
         gains = (1 - threshold) * matched[linked] - threshold * skipped[linked]
-        found.append((nexts[linked], gains, linked.sum(axis=1)))
-    followers, gains, counts = map(np.concatenate, zip(*found, strict=True))
-    return Ragged.of_lengths(followers, counts), Ragged.of_lengths(gains, counts)
+        found.append((nexts[linked], gains, runs[linked]))
+    followers, gains, runs = map(np.concatenate, zip(*found, strict=True))
+    offsets = runs.searchsorted(np.arange(len(keys) + 1))
+    return Ragged(followers, offsets), Ragged(gains, offsets)

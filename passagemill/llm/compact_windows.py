@@ -7,14 +7,18 @@ that node as their min-hash, so one *compact window* stands for them all (Feng a
 
 import numpy as np
 
-from passagemill.llm.arrays import ODD, Ragged, mix, run_hashes
-from passagemill.llm.chains import similar_stretches
+from passagemill.llm.arrays import ODD, Ragged, mix, ranges, run_hashes
+from passagemill.llm.chains import runs_of_matches, similar_stretches
 from passagemill.llm.probes import dense_stretches
 
 # Equal hashes are ordered by a scrambled position, which keeps the tree of a run of them shallow.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _LOW_HALF = (1 << 32) - 1
+# Up to so many matches per token are listed. Repetitive texts have their square.
+_MATCHES_PER_TOKEN = 8
+# Two texts are repetitive if they have more matches than this per distinct common token.
+_REPETITIVE = 1.5
 
 
 def compact_windows(tokens: Ragged, length: int, function: int) -> tuple[np.ndarray, ...]:
@@ -48,7 +52,14 @@ def shared_passages(
 
     Together they cover every run of that length that occurs there exactly.
     """
-    matched = np.flatnonzero(_occur(tokens, source))
+    if not len(source):
+        return []
+    if len(tokens) >= length and np.array_equal(tokens, source):
+        return [(0, len(tokens), 1.0)]
+    order = source.argsort()
+    known = source[order]
+    lows = known.searchsorted(tokens)
+    matched = np.flatnonzero(known.take(lows, mode="clip") == tokens)
     if not len(matched) or len(matched) < threshold * length:
         return []
     unsettled = np.zeros(len(tokens), bool)
@@ -56,10 +67,28 @@ def shared_passages(
         unsettled[start:end] = True
     if not unsettled.any():
         return []
-    repeated = _occur(run_hashes(tokens, length), run_hashes(source, length))
+    matched = matched[unsettled[matched]]
+    common, lows, runs = tokens[matched], lows[matched], None
+    counts = known.searchsorted(common, "right") - lows
+    # A phrase that either side repeats counts only where the source has a dense stretch too.
+    if counts.sum() > _REPETITIVE * np.count_nonzero(np.bincount(lows)):
+        dense, theirs = np.zeros(len(source), bool), np.sort(order[_occur(known, common)])
+        for start, end in dense_stretches(theirs, int(threshold * length), threshold):
+            dense[start:end] = True
+        if not dense.any():
+            return []
+        known, order = known[dense[order]], order[dense[order]]
+        lows = known.searchsorted(common)
+        counts = known.searchsorted(common, "right") - lows
+    if counts.sum() <= _MATCHES_PER_TOKEN * (len(tokens) + len(source)):
+        runs = runs_of_matches(matched.repeat(counts), order[ranges(lows, counts)])
+        repeated = np.zeros(len(tokens) - length + 1, bool)
+        repeated[ranges(runs[0], np.maximum(runs[1] - runs[0] - length + 1, 0))] = True
+    else:
+        repeated = _occur(run_hashes(tokens, length), run_hashes(source, length))
     for start, end, _ in _exact_passages(repeated, length):
         unsettled[start:end] = False
-    passages = list(similar_stretches(tokens, source, unsettled, length, threshold))
+    passages = list(similar_stretches(tokens, source, unsettled, length, threshold, runs))
     for start, end, _ in passages:
         repeated[start : end - length + 1] = False
     return passages + _exact_passages(repeated, length)
@@ -67,7 +96,8 @@ def shared_passages(
 
 def _exact_passages(repeated: np.ndarray, length: int) -> list[tuple[int, int, float]]:
     """One passage for each series of ``repeated`` runs that start at consecutive tokens."""
-    edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.concatenate([[False], repeated, [False]])
+    edges = np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
     return [(start, end + length - 1, 1.0) for start, end in edges.tolist()]
 
 

@@ -11,7 +11,9 @@ from itertools import pairwise
 import numpy as np
 
 from passagemill.llm.arrays import Ragged, ranges, run_starts
+from passagemill.llm.probes import dense_stretches
 
+_CELLS_PER_TOKEN = 8
 _MATCHES_AT_ONCE = 1 << 15
 _ROUNDING = 1e-3
 
@@ -25,15 +27,23 @@ class SourceIndex:
     def __init__(self, sources: Ragged, length: int, width: int, threshold: float):
         self._length, self._width, self._threshold = length, width, threshold
         self._n_sources = len(sources.lengths)
-        order = np.argsort(sources.values, kind="stable")
-        tokens, owners = sources.values[order], sources.owners[order]
+        # Places take over the tokens' lowest bits, as sorting values is far faster than ordering
+        # them. Tokens that thereby become equal only raise the bound.
+        self._bits = len(sources.values).bit_length()
+        marked = sources.values >> self._bits << self._bits
+        marked = np.sort(marked | np.arange(len(marked), dtype=np.uint64))
+        order = (marked & (1 << self._bits) - 1).astype(int)
+        tokens, owners = marked >> self._bits, sources.owners[order]
         fresh = run_starts(tokens)
         keys = (np.cumsum(fresh) - 1) * self._n_sources + owners
         bounds = np.append(np.flatnonzero(run_starts(keys)), len(keys))
         places = (order - sources.offsets[owners]).astype(np.int32)
         self._tokens, self._keys = tokens[fresh], keys[bounds[:-1]]
+        self._first_owners = owners[fresh]
         self._owners = owners[bounds[:-1]].astype(np.min_scalar_type(self._n_sources))
         self._firsts, self._lasts = places[bounds[:-1]], places[bounds[1:] - 1]
+        self._maybe_known = np.zeros(_CELLS_PER_TOKEN << len(self._tokens).bit_length(), bool)
+        self._maybe_known[self._cells(self._tokens)] = True
 
     def promising(self, tokens: np.ndarray, uncut: np.ndarray, count: int) -> Iterator[int]:
         """Those of the first ``count`` sources that may have a passage with an ``uncut`` word.
@@ -42,9 +52,14 @@ class SourceIndex:
         """
         if not (count and len(self._tokens) and len(tokens)):
             return
-        numbers = np.minimum(np.searchsorted(self._tokens, tokens), len(self._tokens) - 1)
-        places = np.flatnonzero(self._tokens[numbers] == tokens)
-        bases = numbers[places] * self._n_sources
+        tokens = tokens >> self._bits
+        places = np.flatnonzero(self._maybe_known[self._cells(tokens)])
+        numbers = np.minimum(np.searchsorted(self._tokens, tokens[places]), len(self._tokens) - 1)
+        known = (self._tokens[numbers] == tokens[places]) & (self._first_owners[numbers] < count)
+        known[known] = self._near_uncut(places[known], uncut)
+        if not known.any():
+            return
+        places, bases = places[known], numbers[known] * self._n_sources
         lows, highs = np.searchsorted(self._keys, [bases, bases + count])
         step = max(1, count * _MATCHES_AT_ONCE // max(1, int((highs - lows).sum())))
         cuts = [np.searchsorted(self._keys, bases + cut) for cut in range(step, count, step)]
@@ -55,6 +70,16 @@ class SourceIndex:
             if not uncut.any():
                 return
 
+    def _cells(self, tokens: np.ndarray) -> np.ndarray:
+        return tokens.view(np.int64) & len(self._maybe_known) - 1
+
+    def _near_uncut(self, places: np.ndarray, uncut: np.ndarray) -> np.ndarray:
+        """Which places lie in a dense stretch with an uncut word, as a useful passage must."""
+        inside = np.zeros(len(uncut), bool)
+        for start, end in dense_stretches(places, self._length, self._threshold):
+            inside[start:end] = uncut[start : end + self._width - 1].any()
+        return inside[places]
+
     def _among(self, entries: np.ndarray, places: np.ndarray, uncut: np.ndarray) -> Iterator[int]:
         """The promising owners of these matches, judged anew whenever something was cut."""
         owners = self._owners[entries]

@@ -1,12 +1,13 @@
 """Finding the long passages of a corpus that repeat, exactly or nearly, an earlier document."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import (
@@ -23,23 +24,26 @@ from passagemill.llm.compact_windows import compact_windows, shared_passages
 from passagemill.llm.gains import SourceIndex
 from passagemill.llm.groups import cross_tiles, map_groups
 from passagemill.llm.probes import probes
+from passagemill.llm.shared_keys import Columns, shared_keys
 from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import working_table
 from passagemill.plans.sizing import spread
-from passagemill.plans.skew import lookup, with_row_number
+from passagemill.plans.skew import lookup
 
 PASSAGE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64(), "similarity": pa.float64()}
 )
 _PASSAGES = "doc_id bigint, start int, end int, source_id bigint, similarity double"
 _PARTS = "doc_id bigint, origin int, text string"
-_WINDOWS = "doc_id bigint, origin int, key bigint, first int, last int"
-_TOKENS = "doc_id bigint, origin int, key bigint, place int, fresh boolean"
-_PROBES = "doc_id bigint, origin int, group bigint, start int, end int"
+_GROUPS = "doc_id bigint, origin int, start int, end int, groups array<bigint>"
 _PART, _SOURCE = ["doc_id", "origin"], ["source_id", "source_origin"]
+_WINDOWS = [*_PART, "key", "first", "last", *_SOURCE, "n"]
+_TOKENS = [*_PART, "place", "source_id", "group", "n"]
 _BYTES_PER_WORD = 8
 _FIRST_HOLDERS = 8
 _BLOCK_BYTES = 4 << 20
+# The arrays made from so much text stay in the processor's cache.
+_BYTES_IN_CACHE = 1 << 17
 _FOUND = pa.struct([("doc_id", pa.int64()), *PASSAGE, ("origin", pa.int32())])
 
 
@@ -84,15 +88,16 @@ class PassageSearch:
         whole = spread(texts).where(~is_long).select("doc_id", F.lit(0).alias("origin"), "text")
         with working_table(texts.where(is_long).mapInArrow(self._parts, _PARTS)) as cut:
             parts = whole.union(cut)
-            windows = parts.mapInArrow(self._windows, _WINDOWS)
-            source_part = F.min_by("origin", "doc_id").alias("source_origin")
-            with working_table(_with_first_document(windows, source_part, _count())) as shared:
+            n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
+            n_windows = 2 * self.hashes * n_words / (self._min_tokens + 1)
+            with shared_keys(parts, self._windows, n_windows, _WINDOWS) as windows:
+                shared = windows.rows()
                 pairs = Stored(self._candidates(shared.where("doc_id != source_id")))
                 verified = Stored(self._verify(pairs, parts)).rows
                 rest = Stored(self._left_over(shared, pairs.rows, verified), "firsts")
             if rest.count:
-                asking, holders = self._other_holders(rest.fetch(parts, *_PART), verified)
-                verified = self._try_holders(asking, holders, pairs.rows, verified, parts)
+                with self._other_holders(rest, parts, verified) as (asking, holders):
+                    verified = self._try_holders(asking, holders, pairs.rows, verified, parts)
             return verified.drop("origin")
 
     def _parts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,24 +113,30 @@ class PassageSearch:
             yield pa.record_batch(columns, names=[*_PART, "text"])
 
     def _tokens(self, texts: pa.Array) -> Ragged:
-        words = word_hashes(texts)
-        long_enough = np.repeat(words.lengths >= self.min_words, words.lengths)
-        return shingles(words.where(long_enough), self.shingle_words)
-
-    def _windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, lengths = [], []
+        for block in blocks(texts, _BYTES_IN_CACHE):
+            words = word_hashes(texts[block])
+            long_enough = words.lengths >= self.min_words
+            kept = words.values[np.repeat(long_enough, words.lengths)]
+            words = Ragged.of_lengths(kept, words.lengths * long_enough)
+            some = shingles(words, self.shingle_words)
+            values.append(some.values)
+            lengths.append(some.lengths)
+        return Ragged.of_lengths(np.concatenate(values), np.concatenate(lengths))
+
+    def _windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """A key is the min-hash. It is even under the first function and odd under the others."""
         for some in (batch[block] for batch in batches for block in blocks(batch["text"])):
             tokens = self._tokens(some["text"])
             for function in range(self.hashes):
                 rows, hashes, firsts, lasts = compact_windows(tokens, self._min_tokens, function)
-                yield pa.record_batch(
-                    {
-                        **{name: some[name].take(rows) for name in _PART},
-                        "key": hashes.view(np.int64) << 1 | (function > 0),
-                        "first": firsts.astype(np.int32),
-                        "last": lasts.astype(np.int32),
-                    }
-                )
+                yield {
+                    **{name: some[name].to_numpy()[rows] for name in _PART},
+                    "key": hashes.view(np.int64) << 1 | (function > 0),
+                    "fresh": np.ones(len(rows), bool),
+                    "first": firsts,
+                    "last": lasts,
+                }
 
     def _candidates(self, links: DataFrame) -> DataFrame:
         """The interval join: pairs for which some subsequence lies in ``votes`` linked windows.
@@ -153,10 +164,11 @@ class PassageSearch:
         return both.mapInArrow(compare, f"{_PASSAGES}, origin int")
 
     def _shared(self, pairs: pa.RecordBatch) -> Iterator[tuple]:
-        tokens, sources = self._tokens(pairs["text"]), self._tokens(pairs["source"])
+        texts = pa.concat_arrays([pairs["text"], pairs["source"]]).dictionary_encode()
+        tokens, numbers = self._tokens(texts.dictionary), texts.indices.to_numpy().reshape(2, -1)
         names = zip(*(pairs[name].to_pylist() for name in (*_PART, "source_id")), strict=True)
         for row, (doc_id, origin, source_id) in enumerate(names):
-            sides = tokens.row(row), sources.row(row)
+            sides = map(tokens.row, numbers[:, row])
             for start, end, similarity in shared_passages(*sides, self._min_tokens, self.threshold):
                 end += self.shingle_words - 1
                 yield doc_id, origin + start, origin + end, source_id, similarity, origin
@@ -176,27 +188,24 @@ class PassageSearch:
             F.sort_array(F.collect_list("last")).alias("lasts"),
         )
 
-    def _other_holders(self, rest: DataFrame, verified: DataFrame) -> tuple[Stored, DataFrame]:
-        """The stretches that a ``group`` of parts may hold, and each group's parts by ``rank``.
+    @contextmanager
+    def _other_holders(
+        self, rest: Stored, parts: DataFrame, verified: DataFrame
+    ) -> Iterator[tuple[Stored, DataFrame]]:
+        """The stretches that some ``groups`` of parts may hold, and the parts of each ``group``.
 
         Tokens that the same parts have make one group, so a shared passage is looked up once.
         """
-        group = F.bit_xor(F.when(F.col("fresh"), F.xxhash64(*_PART))).alias("group")
-        n_parts = F.count_if("fresh").alias("n")
-        with (
-            working_table(rest.mapInArrow(self._tokens_around, _TOKENS)) as tokens,
-            working_table(_with_first_document(tokens, group, n_parts).drop("key")) as shared,
-        ):
-            known = F.sort_array(F.collect_list(F.struct("place", "group", "n"))).alias("known")
-            later = shared.where("doc_id != source_id").groupBy(*_PART).agg(known)
-            later = later.where(F.size("known") >= self.threshold * self._min_tokens)
-            later = later.select(*_PART, "known.place", "known.group", "known.n")
-            asking = Stored(_not_cut(later.mapInArrow(self._probes, _PROBES), verified))
-            holders = asking.thin_out(shared.select("group", *_PART), "group").distinct()
-            holders = with_row_number(holders.select("group", *_PART), "group", _PART, "rank")
-            return asking, Stored(holders.select("group", "rank", *_PART)).rows
-
-    def _tokens_around(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = F.array_max("lasts") - F.array_min("firsts") + 2 * self._min_tokens
+        most = F.sum(F.least(span, 3 * self._min_tokens * F.size("firsts")))
+        texts, n_tokens = rest.fetch(parts, *_PART), rest.rows.agg(most).first()[0]
+        with ExitStack() as tables:
+            with shared_keys(texts, self._tokens_around, n_tokens, _TOKENS) as tokens:
+                groups = tables.enter_context(working_table(tokens.map(self._groups, _GROUPS)))
+            asking = Stored(_not_cut(groups.where(F.isnotnull("start")), verified), "groups")
+            yield asking, _each_group(groups.where(F.isnull("start")))
+
+    def _tokens_around(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """The tokens in and near the given windows. A part's first of each value is ``fresh``.
 
         The margin holds a passage's ends where a window begins or ends in changed words.
@@ -212,33 +221,30 @@ class PassageSearch:
             rows, keys = tokens.owners[wanted], tokens.values[wanted].view(np.int64)
             fresh = np.zeros(len(keys), bool)
             fresh[np.unique(keys + rows, return_index=True)[1]] = True
-            yield pa.record_batch(
-                {
-                    **{name: some[name].take(rows) for name in _PART},
-                    "key": keys,
-                    "place": (np.flatnonzero(wanted) - tokens.offsets[rows]).astype(np.int32),
-                    "fresh": fresh,
-                }
-            )
-
-    def _probes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The result of ``probes`` for each part, with the ranges in words."""
-        for batch in batches:
-            known = [Ragged.of_lists(batch[name]) for name in ("place", "group", "n")]
-            found = [
-                (row, *probe)
-                for row in range(len(batch))
-                for probe in probes(*(k.row(row) for k in known), self._min_tokens, self.threshold)
-            ]
-            rows, groups, starts, ends = np.array(found, np.int64).reshape(-1, 4).T
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(rows) for name in _PART},
-                    "group": groups,
-                    "start": starts.astype(np.int32),
-                    "end": (ends + self.shingle_words - 1).astype(np.int32),
-                }
-            )
+            yield {
+                **{name: some[name].to_numpy()[rows] for name in _PART},
+                "key": keys,
+                "place": np.flatnonzero(wanted) - tokens.offsets[rows],
+                "fresh": fresh,
+            }
+
+    def _groups(self, tokens: Columns) -> Iterator[pa.RecordBatch]:
+        """Per part, its ``probes`` with their ranges in words, and without a range all it holds."""
+        order = np.lexsort([tokens[name] for name in ("place", "origin", "doc_id")])
+        ids, origins, places, sources, groups, counts = (tokens[name][order] for name in _TOKENS)
+        bounds = np.append(np.flatnonzero(run_starts(ids) | run_starts(origins)), len(ids))
+        held = Ragged(groups, bounds).distinct()
+        found = [(first, None, None, held.row(part)) for part, first in enumerate(bounds[:-1])]
+        later = Ragged(np.arange(len(ids)), bounds).where(ids != sources)
+        for part in np.flatnonzero(later.lengths >= self.threshold * self._min_tokens):
+            known = (column[later.row(part)] for column in (places, groups, counts))
+            for asked, start, end in probes(*known, self._min_tokens, self.threshold):
+                found.append((bounds[part], start, end + self.shingle_words - 1, asked))
+        rows, starts, ends, lists = map(list, zip(*found, strict=True))
+        spans = pa.array(starts, pa.int32()), pa.array(ends, pa.int32())
+        lists = Ragged.of_lengths(np.concatenate(lists), [len(one) for one in lists]).to_lists()
+        names = [*_PART, "start", "end", "groups"]
+        yield pa.record_batch([ids[rows], origins[rows], *spans, lists], names=names)
 
     def _try_holders(
         self, asking: Stored, holders: DataFrame, met: DataFrame, found: DataFrame, parts: DataFrame
@@ -246,18 +252,22 @@ class PassageSearch:
         """Add to ``found`` from each stretch's first holders, then from all if it is not cut."""
         if not asking.count:
             return found
-        first = holders.where(F.col("rank") <= _FIRST_HOLDERS).toDF("group", "rank", *_SOURCE)
-        pairs = lookup(asking.rows, first, "group", how="inner")
+        asks = _each_group(asking.rows)
+        holders = Stored(asks.select("group").distinct()).thin_out(holders, "group")
+        # With the limit on the rank, each task passes on only its own first holders of a group.
+        rank = F.row_number().over(Window.partitionBy("group").orderBy(*_PART))
+        leading = Stored(holders.withColumn("rank", rank).where(f"rank <= {_FIRST_HOLDERS + 1}"))
+        first = leading.side.where(F.col("rank") <= _FIRST_HOLDERS).toDF("group", *_SOURCE, "rank")
+        pairs = lookup(asks, first, "group", how="inner")
         pairs = pairs.where("source_id < doc_id").select(*_PART, *_SOURCE).distinct()
         pairs = Stored(lookup(pairs, met, *met.columns, how="left_anti"))
         if pairs.count:
             found = found.union(Stored(self._verify(pairs, parts)).rows)
-        later = holders.where(F.col("rank") > _FIRST_HOLDERS + 1)
-        waiting = lookup(asking.rows, later, "group", *_PART, how="left_semi")
-        waiting = Stored(_not_cut(waiting, found))
+        waiting = _each_group(_not_cut(asking.rows, found))
+        waiting = Stored(lookup(waiting, leading.side, "group", *_PART, how="left_anti"))
         if not waiting.count:
             return found
-        members = _circles(waiting.rows, holders, found)
+        members = _circles(waiting.rows, holders, leading.side.where("rank = 1"), found)
         sizes = parts.select(*_PART, (F.octet_length("text") / _BLOCK_BYTES).alias("weight"))
         members = Stored(Stored(members, "spans").fetch(sizes, *_PART)).rows
         tiles = cross_tiles(members, F.struct(*_PART)).select("tile", "open", *_PART, "spans")
@@ -298,12 +308,14 @@ class PassageSearch:
                             yield doc_id, *span, source_ids[source], similarity, origin
 
 
-def _circles(waiting: DataFrame, holders: DataFrame, found: DataFrame) -> DataFrame:
+def _circles(
+    waiting: DataFrame, holders: DataFrame, leaders: DataFrame, found: DataFrame
+) -> DataFrame:
     """The waiting parts, ``open`` and each in one ``group``, with the holders of all they ask for.
 
     A part goes by the earliest of those holders, so near copies gather and share their sources.
     """
-    leaders = holders.where("rank = 1").select("group", F.struct(*_PART).alias("leader"))
+    leaders = leaders.select("group", F.struct(*_PART).alias("leader"))
     asks = lookup(waiting.select("group", *_PART), leaders, "group", how="inner")
     circle = F.xxhash64(F.min("leader")).alias("circle")
     askers = asks.groupBy(*_PART).agg(circle, F.collect_set("group").alias("groups"))
@@ -317,8 +329,8 @@ def _circles(waiting: DataFrame, holders: DataFrame, found: DataFrame) -> DataFr
     return members.select(F.col("circle").alias("group"), "open", *_PART, spans)
 
 
-def _count() -> Column:
-    return F.count("*").alias("n")
+def _each_group(rows: DataFrame) -> DataFrame:
+    return rows.select(F.explode("groups").alias("group"), *_PART)
 
 
 def _not_cut(rows: DataFrame, passages: DataFrame) -> DataFrame:
@@ -335,10 +347,3 @@ def _cut_spans(passages: DataFrame) -> DataFrame:
     """Per part, the sorted ``spans`` of its words that lie in passages."""
     span = F.struct(*((F.col(end) - F.col("origin")).alias(end) for end in ("start", "end")))
     return passages.groupBy(*_PART).agg(F.sort_array(F.collect_set(span)).alias("spans"))
-
-
-def _with_first_document(rows: DataFrame, *facts: Column) -> DataFrame:
-    """The rows whose ``key`` is in several documents, with the first of those as ``source_id``."""
-    ends = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    keys = rows.groupBy("key").agg(*ends, *facts).where("source_id < last_id").drop("last_id")
-    return Stored(keys).fetch(rows, "key")

@@ -12,8 +12,8 @@ import numpy as np
 
 def probes(
     places: np.ndarray, groups: np.ndarray, counts: np.ndarray, length: int, threshold: float
-) -> Iterator[tuple[int, int, int]]:
-    """``(group, start, end)``: the texts of that group may hold a passage within those tokens.
+) -> Iterator[tuple[np.ndarray, int, int]]:
+    """``(groups, start, end)``: the texts of those groups may hold a passage within those tokens.
 
     The tokens that earlier texts have are given by their rising ``places``, each with the group of
     all texts that have it and their number.
@@ -24,8 +24,8 @@ def probes(
         if len(common) < threshold * length:
             return
         for start, end in dense_stretches(common, length, threshold):
-            for group in np.unique(groups[own & (start <= places) & (places < end)]).tolist():
-                yield group, start, end
+            if len(within := groups[own & (start <= places) & (places < end)]):
+                yield np.unique(within), start, end
 
 
 def dense_stretches(places: np.ndarray, length: int, share: float) -> Iterator[tuple[int, int]]:

@@ -35,7 +35,9 @@ def run_folder(spark: SparkSession, given: str | None) -> str:
 
 
 @contextmanager
-def working_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+def working_table(
+    rows: DataFrame, *partition_by: str, compression: str | None = None
+) -> Iterator[DataFrame]:
     """The rows as Parquet in a new shared folder, which is removed when the block ends.
 
     Unlike a checkpoint, it is compressed and can be read column by column, or folder by folder.
@@ -43,7 +45,7 @@ def working_table(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = scratch_path(spark, "working")
     with short_lived_shuffles(spark):
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None, compression=compression)
     try:
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
