@@ -1,7 +1,7 @@
 """Lines of a similar length meet without being copied. All lines and their damage are made up."""
 
 from corpus_pipeline import remove_repeated_lines
-from passagemill.llm import line_join
+from passagemill.llm import length_blocks, line_join
 from passagemill.llm.line_dedup import dedup_lines
 from tests.llm.texts import by_id, documents, prose
 from tests.measuring import task_figures
@@ -32,3 +32,20 @@ def test_near_lines_meet_across_blocks_at_the_edge_of_their_budget(spark, monkey
 
     assert [row.n_near_lines for row in rows] == [0, 50, 50, 0]
     assert 0 < figures.shuffled < 3 * sum(map(len, texts))
+
+
+def test_the_pipeline_hands_a_task_one_pair_of_large_blocks_at_a_time(spark, monkeypatch):
+    def scan_few(batches, scan=length_blocks._scan_tiles, **settings):
+        def checked(batch):
+            if batch[:-1].nbytes > 3_000_000:
+                raise MemoryError(f"{len(batch)} tiles of {batch.nbytes} bytes came at once")
+            return batch
+
+        return scan(map(checked, batches), **settings)
+
+    line = "concat(sha2(string(id), 512), sha2(string(-id - 1), 512))"
+    docs = spark.range(0, 36_000, numPartitions=4).selectExpr("id doc_id", f"{line} text")
+    monkeypatch.setattr(line_join, "_SCAN_BYTES", 3_200_000)
+    monkeypatch.setattr(length_blocks, "_scan_tiles", scan_few)
+
+    assert remove_repeated_lines(spark, docs, "").count() == 36_000
