@@ -1,7 +1,8 @@
 """Bringing every line together with all lines of a similar length, with one copy of each on disk.
 
 Lines are dealt into blocks in order of length. A task indexes one block and reads the later blocks
-within its reach from the same stored table, so two blocks meet once.
+within its reach from the same stored table, so two blocks meet once. Blocks pass through the join
+in small pieces: Spark copies a row at every step, and keeps buffers the size of the widest.
 """
 
 import math
@@ -9,6 +10,7 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +22,12 @@ from passagemill.llm.arrays import run_starts
 from passagemill.llm.groups import map_groups
 from passagemill.llm.segment_scan import SegmentScan
 from passagemill.llm.stored import Stored
-from passagemill.plans.packed import pack, pair_up, unpack
+from passagemill.plans.packed import opens_partition, pack, pair_up, unpack
 from passagemill.plans.scratch import small_batches, working_table
 
 _PLACE = ["doc_id", "line_no"]
-_BLOCKS = "block bigint, band bigint, rows binary"
+_BLOCKS = "block bigint, band bigint, pieces array<binary>"
+_PIECE_BYTES = 128 << 10
 # Lengths are tallied in steps of this ratio, which makes about two thousand steps at most.
 _STEP_RATIO = 1.01
 # The longest line of a block is at most this many times as long as its shortest.
@@ -73,7 +76,8 @@ def near_lines(lines: DataFrame, bands: list[Band], chars_per_edit: int) -> Data
     dealt = lines.withColumn("step", _step()).join(steps, "step")
     dealt = dealt.select(block.alias("block"), "band", *_PLACE, "length", "line")
     packed = map_groups(dealt, ["block", *_PLACE], "line", _pack_blocks, _BLOCKS)
-    with small_batches(lines.sparkSession), working_table(packed, "band") as stored:
+    table = working_table(packed, "band", compression="uncompressed")
+    with small_batches(lines.sparkSession), table as stored:
         tiles = reduce(DataFrame.union, _tiles(stored, bands, chars_per_edit))
         scan = partial(_scan_tiles, chars_per_edit=chars_per_edit)
         return Stored(tiles.mapInArrow(scan, "doc_id bigint, line_no int").distinct()).rows
@@ -92,14 +96,21 @@ def _pack_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
     starts = np.flatnonzero(run_starts(batch["block"].to_numpy()))
     rows = batch.drop_columns(["block", "band"])
     spans = map(slice, starts, [*starts[1:], len(batch)])
-    packed = pa.array([pack(rows[span], "zstd") for span in spans])
-    return batch.select(["block", "band"]).take(starts).append_column("rows", packed)
+    packed = pa.array([_in_pieces(pack(rows[span], "zstd")) for span in spans])
+    return batch.select(["block", "band"]).take(starts).append_column("pieces", packed)
+
+
+def _in_pieces(packed: bytes) -> list[bytes | None]:
+    """The pieces of a block, and a null that marks its end."""
+    starts = range(0, len(packed), _PIECE_BYTES)
+    return [*(packed[start : start + _PIECE_BYTES] for start in starts), None]
 
 
 def _tiles(stored: DataFrame, bands: list[Band], chars_per_edit: int) -> Iterator[DataFrame]:
-    """For one run of bands after another, each block's ``rows`` beside later ``others`` in reach.
+    """For one run of bands after another, each ``block`` and then the later ones in its reach.
 
-    Where a block meets itself, ``others`` is null.
+    A row has one ``piece``. The block's own come once per task and have no ``other_block``.
+    Where a block meets itself, only its end mark follows.
     """
     shortest = [band.shortest for band in bands]
     lasts = [bisect_right(shortest, _reach(band.longest, chars_per_edit)) - 1 for band in bands]
@@ -109,41 +120,54 @@ def _tiles(stored: DataFrame, bands: list[Band], chars_per_edit: int) -> Iterato
         return weights[lasts[high] + 1] - weights[low]
 
     band, block, other_block, low = F.col("band"), F.col("block"), F.col("other_block"), 0
+    own_ended, other_ended = F.isnull("piece"), F.isnull("other_piece")
+    is_due = (other_block > block) | (other_block == block) & other_ended
     while low < len(bands):
         room, high = max(_BLOCKS_PER_TASK, (1 + _SURPLUS_READ) * read_by(low, low)), low
         while high + 1 < len(bands) and read_by(low, high + 1) <= room:
             high += 1
-        own = stored.where(band.between(low, high))
-        others = stored.where(band.between(low, lasts[high]))["block", "band", "rows"]
-        others = others.toDF("other_block", "other_band", "others")
+        own = _pieces(stored, low, high)
+        others = _pieces(stored, low, lasts[high]).toDF("other_block", "other_band", "other_piece")
         others = others.coalesce(math.ceil(read_by(low, high) / _BLOCKS_PER_TASK))
+        others = others.withColumn("is_first", opens_partition())
         in_reach = F.col("other_band") <= F.lit(lasts[low : high + 1])[band - low]
-        tiles = pair_up(own, others, in_reach & (other_block >= block))
-        yield tiles.select(block, "rows", F.when(other_block > block, tiles.others).alias("others"))
+        is_sent = F.when(own_ended, in_reach & is_due).otherwise(F.col("is_first"))
+        tiles = pair_up(own, others, is_sent)
+        piece = F.coalesce("piece", "other_piece").alias("piece")
+        yield tiles.select(block, F.when(own_ended, other_block).alias("other_block"), piece)
         low = high + 1
 
 
+def _pieces(stored: DataFrame, first_band: int, last_band: int) -> DataFrame:
+    wanted = stored.where(F.col("band").between(first_band, last_band))
+    return wanted.select("block", "band", F.explode_outer("pieces").alias("piece"))
+
+
 def _scan_tiles(batches: Iterable[pa.RecordBatch], chars_per_edit: int) -> Iterator[pa.RecordBatch]:
     """Index a block once for all consecutive tiles that have it."""
-    tiles = (tile for batch in batches for tile in zip(*batch.columns, strict=True))
-    for _, same in groupby(tiles, lambda tile: tile[0].as_py()):
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for _, same in groupby(pieces, itemgetter("block")):
         yield from _scan_block(same, chars_per_edit)
         pa.default_memory_pool().release_unused()
 
 
-def _scan_block(tiles: Iterable[tuple], chars_per_edit: int) -> Iterator[pa.RecordBatch]:
+def _scan_block(pieces: Iterable[dict], chars_per_edit: int) -> Iterator[pa.RecordBatch]:
     """The later line of each near pair in the tiles of one block, whichever side it is on."""
-    scan = None
-    for _, own, other in tiles:
-        if scan is None:
-            rows = unpack(own)
-            scan = SegmentScan(rows["line"], True, chars_per_edit)
-        if other.is_valid:
-            reach = _reach(int(rows["length"].to_numpy().max()), chars_per_edit)
-            yield _meet(scan, rows, _no_longer_than(unpack(other), reach))
-        else:
+    scan, sides = None, groupby(pieces, itemgetter("block", "other_block"))
+    rows = _put_together(next(sides)[1])
+    reach = _reach(int(rows["length"].to_numpy().max()), chars_per_edit)
+    for (block, other_block), other in sides:
+        scan = scan or SegmentScan(rows["line"], True, chars_per_edit)
+        if other_block == block:
             scan.meet(rows["line"], np.arange(len(rows)) + 1, mutual=False)
-    yield rows.select(_PLACE).take(scan.rows.found())
+        else:
+            yield _meet(scan, rows, _no_longer_than(_put_together(other), reach))
+    if scan:
+        yield rows.select(_PLACE).take(scan.rows.found())
+
+
+def _put_together(pieces: Iterable[dict]) -> pa.RecordBatch:
+    return unpack(b"".join(row["piece"] or b"" for row in pieces))
 
 
 def _no_longer_than(lines: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -153,6 +177,7 @@ def _no_longer_than(lines: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 def _meet(scan: SegmentScan, rows: pa.RecordBatch, others: pa.RecordBatch) -> pa.RecordBatch:
     """Let the rows meet the other lines, and give the places of those near an earlier row."""
+    pa.default_memory_pool().release_unused()
     order = np.lexsort([np.concatenate([rows[name], others[name]]) for name in reversed(_PLACE)])
     followers = np.flatnonzero(order >= len(rows)) - np.arange(len(others))
     return others.select(_PLACE).take(scan.meet(others["line"], followers, mutual=True))

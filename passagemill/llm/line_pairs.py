@@ -14,7 +14,6 @@ _CHARS_PER_COUNT = 4
 _PAIRS_AT_ONCE = 1 << 10
 _CHARS_TO_PROFILE = 1 << 16
 _CHARS_TO_COMPARE = 1 << 21
-_TRAILING_BYTES = bytes(range(0x80, 0xC0))
 
 
 class Lines:
@@ -80,8 +79,7 @@ def letters_of(texts: pa.Array) -> Ragged:
     for _ in range(2):
         bits[:-1] += bits[1:] * trails[:-1]
     data[:-1] ^= bits[1:] & 0x3F
-    values = np.frombuffer(data.tobytes().translate(None, _TRAILING_BYTES), np.uint8)
-    return Ragged.of_lengths(values, pc.utf8_length(texts).to_numpy())
+    return Ragged.of_lengths(data[~trails], pc.utf8_length(texts).to_numpy())
 
 
 def _well_formed(texts: pa.Array) -> pa.Array:

@@ -24,10 +24,9 @@ _MOST_SLOT_BITS = 23
 _FULL_SLOT = 0xFF
 # A segment is read as one integer with a byte for each letter.
 _WIDEST = 8
-# The stable sort of numpy takes linear time on integers up to this size.
-_RADIX_SORT_BYTES = 2
 _CHARS_AT_ONCE = 1 << 16
 _HITS_AT_ONCE = 1 << 18
+_HITS_PER_SORT = 1 << 11
 _SLOTS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 16
 # One hit in so many is kept to estimate how many were in vain.
@@ -107,11 +106,18 @@ class _Hits(NamedTuple):
         return np.stack([self.rows[which], lines])
 
 
+class _Entries(NamedTuple):
+    """The rising slots of some segments, and the row of each."""
+
+    slots: np.ndarray
+    rows: np.ndarray
+
+
 class _SegmentIndex:
     """The rarest segments of the waiting rows, by content and rough place.
 
-    An entry has its slot in the upper and its row in the lower 32 bits. A table tells for each slot
-    where its entries begin and how many they are, so that most lookups read memory only once.
+    A table tells for each slot where its entries begin and how many they are, so that most lookups
+    read memory only once.
     """
 
     def __init__(self, rows: Lines, chars_per_edit: int):
@@ -124,16 +130,18 @@ class _SegmentIndex:
         self._fewest_needed = int(self._needed[rows.waiting].min())
         self._bits = min(int(self._counts.sum()).bit_length() + 3, _MOST_SLOT_BITS)
         self._row_type = np.min_scalar_type(len(rows.lengths))
+        self._row_bits = len(rows.lengths).bit_length()
         self._zone = 2 * int(rows.budgets[rows.waiting].max())
         self.n_slots = 1 << self._bits
         most_entries = 2 * int((rows.budgets + self._needed).sum())
-        self._table = np.zeros(self.n_slots, np.min_scalar_type(most_entries << 8))
         self._whole = self._sorted_entries(rows.texts, most_entries)
+        self._table = np.empty(self.n_slots, np.min_scalar_type(most_entries << 8))
         self._set(self._whole)
 
     def keep(self, rows: np.ndarray) -> None:
         """Look up only the marked rows from now on."""
-        self._set(self._entries[rows[self._entries.astype(np.int32)]])
+        kept = rows[self._entries.rows]
+        self._set(_Entries(*(values[kept] for values in self._entries)))
 
     def restore(self) -> None:
         """Look up all rows again."""
@@ -172,7 +180,7 @@ class _SegmentIndex:
             some = slice(bounds[low], bounds[high])
             entries = np.repeat(firsts[some] - before[some], sizes[some])
             entries += np.arange(totals[low], totals[high])
-            rows = self._entries.take(entries, mode="wrap").astype(self._row_type)
+            rows = self._entries.rows.take(entries, mode="wrap")
             yield _Hits(rows, totals[low + 1 : high + 1] - totals[low], first_line + low)
 
     def _look_up(self, letters: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,45 +198,56 @@ class _SegmentIndex:
         # A repetitive line names a slot many times, but one visit counts all its segments.
         visits = np.searchsorted(bounds, full, "right") << 32 | slots[hit[full]]
         full = full[np.unique(visits, return_index=True)[1]]
-        sizes[full] = np.searchsorted(self._entries, slots[hit[full]] + 1 << 32) - firsts[full]
+        crowded = slots[hit[full]].astype(np.int32)
+        sizes[full] = np.searchsorted(self._entries.slots, crowded, "right") - firsts[full]
         return bounds, firsts, sizes
 
     def _frequent(self, hits: _Hits) -> np.ndarray:
         """The pairs that are hit as often as their row needs."""
-        kind = "stable" if hits.rows.itemsize <= _RADIX_SORT_BYTES else None
-        for low, high in pairwise([0, *hits.ends.tolist()]):
-            hits.rows[low:high].sort(kind=kind)
-        later = hits.rows[self._fewest_needed - 1 :]
-        rows, lines = pairs = hits.pairs(np.flatnonzero(later == hits.rows[: len(later)]))
-        starts = np.flatnonzero(run_starts(lines << 32 | rows))
-        counts = np.diff(starts, append=len(rows)) + self._fewest_needed - 1
-        return pairs[:, starts[counts >= self._needed[rows[starts]]]]
-
-    def _sorted_entries(self, texts: pa.Array, most: int) -> np.ndarray:
-        """The entries of all rows. Meanwhile the table counts how often each segment occurs."""
-        hashed = []
+        kind = np.result_type(np.uint32, np.min_scalar_type(len(hits.ends) << self._row_bits))
+        lines = np.arange(len(hits.ends), dtype=kind)
+        keys = np.repeat(lines << self._row_bits, np.diff(hits.ends, prepend=0))
+        keys |= hits.rows
+        cuts = hits.ends[run_starts(hits.ends // _HITS_PER_SORT)].tolist()
+        for low, high in pairwise([0, *cuts, len(keys)]):
+            keys[low:high].sort()
+        later = keys[self._fewest_needed - 1 :]
+        repeated = later.compress(later == keys[: len(later)])
+        starts = np.flatnonzero(run_starts(repeated))
+        counts = np.diff(starts, append=len(repeated)) + self._fewest_needed - 1
+        keys = repeated[starts].astype(int)
+        rows, lines = keys & (1 << self._row_bits) - 1, hits.first_line + (keys >> self._row_bits)
+        return np.stack([rows, lines]).compress(counts >= self._needed[rows], axis=1)
+
+    def _sorted_entries(self, texts: pa.Array, most: int) -> _Entries:
+        """The entries of all rows."""
+        hashed, occurrences = [], np.zeros(self.n_slots, np.uint32)
         for block in blocks(texts, 4 * _CHARS_AT_ONCE):
             letters, (rows, places) = letters_of(texts[block]), self._segments(block)
             hashes = self._hashes(letters, letters.offsets[rows] + places)
-            np.add.at(self._table, hashes, self._table.dtype.type(1))
+            np.add.at(occurrences, hashes, np.uint32(1))
             hashed.append((block, hashes.astype(np.int32)))
         entries, count = np.empty(most, np.int64), 0
         while hashed:
-            chosen = self._rarest(*hashed.pop())
+            chosen = self._rarest(*hashed.pop(), occurrences)
             entries[count : count + len(chosen)] = chosen
             count += len(chosen)
-        entries[:count].sort()
-        return entries[:count]
+        del occurrences
+        entries = entries[:count]
+        entries.sort()
+        rows = entries.astype(self._row_type)
+        entries >>= 32
+        return _Entries(entries.astype(np.int32), rows)
 
     def _segments(self, block: slice) -> tuple[np.ndarray, np.ndarray]:
         """The row within the block and the place of each of its segments."""
         counts = self._counts[block]
         return np.repeat(np.arange(len(counts)), counts), ranges(0, counts) * self._width
 
-    def _rarest(self, block: slice, hashes: np.ndarray) -> np.ndarray:
-        """The entries of the chosen segments, one for each zone that they may move to."""
+    def _rarest(self, block: slice, hashes: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """For each zone that a chosen segment may move to, its slot above 32 bits of its row."""
         rows, places = self._segments(block)
-        ranks = rows << 48 | np.minimum(self._table.take(hashes).astype(int), 0xFFFF) << 32
+        ranks = rows << 48 | np.minimum(occurrences.take(hashes).astype(int), 0xFFFF) << 32
         order = np.sort(ranks | np.arange(len(rows))) & 0xFFFFFFFF
         rows += block.start
         chosen = order[places < self._width * (self._budgets[rows] + self._needed[rows])]
@@ -249,11 +268,11 @@ class _SegmentIndex:
     def _slots(self, hashes: np.ndarray, zones: np.ndarray) -> np.ndarray:
         return hashes + zones & self.n_slots - 1
 
-    def _set(self, entries: np.ndarray) -> None:
+    def _set(self, entries: _Entries) -> None:
         self._entries, self._table[:] = entries, 0
-        cuts = np.searchsorted(entries, np.arange(0, self.n_slots, _SLOTS_AT_ONCE) << 32)
-        for low, high in pairwise([*cuts, len(entries)]):
-            slots = entries[low:high] >> 32
+        cuts = np.searchsorted(entries.slots, np.arange(0, self.n_slots, _SLOTS_AT_ONCE, np.int32))
+        for low, high in pairwise([*cuts, len(entries.slots)]):
+            slots = entries.slots[low:high]
             firsts = np.flatnonzero(run_starts(slots))
             sizes = np.minimum(np.diff(firsts, append=len(slots)), _FULL_SLOT)
             self._table[slots[firsts]] = low + firsts << 8 | sizes

@@ -6,6 +6,10 @@ grow with the square of the input. A Cartesian join of stored blocks writes noth
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Spark numbers each partition's rows from a multiple of this.
+_PARTITION_ROWS = 1 << 33
 
 
 def pack(rows: pa.Table | pa.RecordBatch, compression: str) -> bytes:
@@ -17,10 +21,16 @@ def pack(rows: pa.Table | pa.RecordBatch, compression: str) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def unpack(block: pa.Scalar) -> pa.RecordBatch:
+def unpack(block: pa.Scalar | bytes) -> pa.RecordBatch:
     """The rows of a value that ``pack`` made of one row or more."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(block.as_buffer(), options=options).read_next_batch()
+    data = block if isinstance(block, bytes) else block.as_buffer()
+    return pa.ipc.open_stream(data, options=options).read_next_batch()
+
+
+def opens_partition() -> Column:
+    """Whether a row is the first of its partition."""
+    return F.monotonically_increasing_id() % _PARTITION_ROWS == 0
 
 
 def pair_up(streamed: DataFrame, held: DataFrame, condition: Column | None = None) -> DataFrame:

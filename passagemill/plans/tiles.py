@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagemill.kernels.scan import Search, scan_points
-from passagemill.plans.packed import pack, pair_up, unpack
+from passagemill.plans.packed import opens_partition, pack, pair_up, unpack
 from passagemill.plans.scratch import materialize, short_lived_shuffles
 from passagemill.plans.sizing import TILE_ROWS, broadcast_if_small, core_count, size_limit
 
@@ -30,8 +30,6 @@ _QUERY_COPY_COST = 2
 # A shuffled copy of a vector is written, sorted and often spilled, unlike one that is read again.
 _SHUFFLED_COPY_COST = 16
 _MOST_TASKS = 200_000
-# Spark numbers each partition's rows from a multiple of this.
-_PARTITION_ROWS = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -175,8 +173,7 @@ def _score_stored(
         held = materialize(dealt.mapInArrow(pack_whole, "queries binary"))
         streamed = materialize(runs.mapInArrow(pack_each, "points binary"))
     tiles = pair_up(streamed.coalesce(point_blocks), held)
-    opens_task = F.monotonically_increasing_id() % _PARTITION_ROWS == 0
-    tiles = tiles.withColumn("queries", F.when(opens_task, F.col("queries")))
+    tiles = tiles.withColumn("queries", F.when(opens_partition(), F.col("queries")))
     return tiles.mapInArrow(score, schema)
 
 

@@ -49,3 +49,21 @@ def test_the_pipeline_hands_a_task_one_pair_of_large_blocks_at_a_time(spark, mon
     monkeypatch.setattr(length_blocks, "_scan_tiles", scan_few)
 
     assert remove_repeated_lines(spark, docs, "").count() == 36_000
+
+
+def test_large_blocks_reach_their_task_in_narrow_rows(spark, monkeypatch):
+    def scan_narrow(batches, scan=length_blocks._scan_tiles, **settings):
+        def checked(batch):
+            if (widest := max(batch[row : row + 1].nbytes for row in range(len(batch)))) > 200_000:
+                raise MemoryError(f"A row of {widest} bytes came")
+            return batch
+
+        return scan(map(checked, batches), **settings)
+
+    line = "concat(sha2(string(id % 17500), 512), id div 17500)"
+    docs = spark.range(0, 18_000, numPartitions=4).selectExpr("id doc_id", f"{line} text")
+    monkeypatch.setattr(line_join, "_SCAN_BYTES", 800_000)
+    monkeypatch.setattr(length_blocks, "_scan_tiles", scan_narrow)
+
+    repeats = dedup_lines(docs).where("n_near_lines = 1")
+    assert [row.doc_id for row in by_id(repeats)] == list(range(17_500, 18_000))
