@@ -17,7 +17,7 @@ from passagemill.defaults import DIMENSION, TOP_K
 from passagemill.functions.vectors import vector_hash
 from passagemill.kernels.scan import Search, scan_points
 from passagemill.operators.hits import rank_hits
-from passagemill.plans.scratch import materialize
+from passagemill.plans.scratch import materialize, small_batches
 from passagemill.plans.sizing import (
     TILE_ROWS,
     bound_tasks,
@@ -98,7 +98,12 @@ def search_distinct(queries: DataFrame, points: DataFrame, search: Search) -> Da
     if n_queries <= min(room, size_limit(points.sparkSession, TILE_ROWS)):
         return _rank(_score_in_place(queries, points, search), search)
     layout = choose_layout(queries, n_queries, points, search.by_cell)
-    return _rank(score_tiles(layout, search, _candidate_schema(queries, points, search)), search)
+    hits = _rank(score_tiles(layout, search, _candidate_schema(queries, points, search)), search)
+    if not layout.blocks:
+        return hits
+    # A stored row holds thousands of points, so a usual batch would be much of a tile at once.
+    with small_batches(hits.sparkSession):
+        return materialize(hits)
 
 
 def in_cells(points: DataFrame, cell_ids: pa.Array | pa.ChunkedArray) -> DataFrame:

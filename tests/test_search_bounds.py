@@ -89,3 +89,29 @@ def test_rescoring_sorts_no_vectors(spark, tables_dir, configure, monkeypatch, c
     assert_matches_sql(search.rescore_hits(spark, tables_dir), search_sql.RESCORED_HITS, tables_dir)
     plan = capsys.readouterr().out
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+@pytest.fixture
+def streamed_points(spark, configure, monkeypatch):
+    """Points for several tiles. A search fails if a worker gets many runs of them at once."""
+    values, ids = np.random.default_rng(0).normal(size=(4000, 384)), np.arange(4000)
+    table = pa.table({"point_id": ids, "vector": to_lists(values), "cell_id": ids % 20})
+    points = spark.createDataFrame(table)
+
+    def map_checked(rows, function, schema, map_in_arrow=type(points).mapInArrow):
+        def checked(batch):
+            if "points" in batch.schema.names and batch[:-1].nbytes > 3_000_000:
+                raise MemoryError(f"{len(batch)} runs of {batch.nbytes} bytes came at once")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    configure({TILE_ROWS: 500})
+    monkeypatch.setattr(type(points), "mapInArrow", map_checked)
+    return points
+
+
+def test_the_points_of_a_tile_reach_its_worker_a_few_at_a_time(streamed_points):
+    queries = streamed_points.selectExpr("point_id question_id", "vector query_vector")
+    hits = neighbours.nearest(queries, streamed_points)
+    assert hits.where("rank = 1 AND point_id = question_id").count() == 4000
