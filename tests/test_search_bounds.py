@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from passagemill.jobs.retriever import Retriever
 from passagemill.kernels.vectors import to_lists
 from passagemill.operators import neighbours, retrieval
 from passagemill.plans.sizing import BROADCAST_BYTES, TILE_ROWS
@@ -115,3 +116,10 @@ def test_the_points_of_a_tile_reach_its_worker_a_few_at_a_time(streamed_points):
     queries = streamed_points.selectExpr("point_id question_id", "vector query_vector")
     hits = neighbours.nearest(queries, streamed_points)
     assert hits.where("rank = 1 AND point_id = question_id").count() == 4000
+
+
+def test_a_large_batch_of_asks_meets_its_points_a_few_at_a_time(streamed_points):
+    points = streamed_points.selectExpr("*", "named_struct('chunk', string(point_id)) payload")
+    asks = streamed_points.selectExpr("point_id ask_id", "vector query_vector")
+    found = Retriever(points).retrieve(asks, "ask_id", fields=["chunk"])
+    assert found.where("size(passages) = 7 AND passages[0].chunk = string(ask_id)").count() == 4000
