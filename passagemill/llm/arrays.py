@@ -139,7 +139,8 @@ def strings(texts: pa.Array) -> list[str]:
 
 def utf8(texts: pa.Array) -> Ragged:
     """The bytes of each text. Null is empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    texts = texts.cast(pa.large_binary())
+    texts = texts.fill_null(b"") if texts.null_count else texts
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from passagemill.llm.arrays import CODE_POINTS, code_points
+from passagemill.llm.arrays import Ragged, code_points
 
 # Following diagonals costs the square of the limit, and pays only if enough pairs share its steps.
 _MOST_EDITS_BY_DIAGONALS = 256
 _FEWEST_PAIRS_BY_DIAGONALS = 16
 _CELLS_AT_ONCE = 1 << 16
+_COLUMNS_AT_ONCE = 256
 
 
 def character_masks(pattern: str) -> dict[str, int]:
@@ -26,28 +27,33 @@ def character_masks(pattern: str) -> dict[str, int]:
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
-    """Whether ``limit`` edits turn one text into the other, on a band of 2 * limit + 1 bits."""
+    """Whether ``limit`` edits turn one text into the other, on a band of limit + 1 bits."""
     if abs(len(left) - len(right)) > limit:
         return False
     head, tail = common_ends(left, right)
     left, right = left[head : len(left) - tail], right[head : len(right) - tail]
-    # Bit b of the band stands for the character of `left` that lies b - limit after the column's.
-    top, band = 2 * limit, (2 << 2 * limit) - 1
-    goal = 1 << (limit + len(left) - len(right))
-    falls = (1 << limit) - 1
-    rises, distance = band ^ falls, abs(len(left) - len(right))
-    seen = {char: (mask << limit, 0) for char, mask in character_masks(left[:limit]).items()}
+    # A path must come back to the diagonal on which both texts end, so it strays half as far.
+    gap = len(left) - len(right)
+    behind, ahead = (limit - gap) // 2, (limit + gap) // 2
+    # Bit b of the band stands for the character of `left` that lies b - behind after the column's.
+    top, goal = behind + ahead, 1 << ahead
+    band, falls = (2 << top) - 1, (1 << behind) - 1
+    rises, distance = band ^ falls, abs(gap)
+    masks = {char: mask << behind for char, mask in character_masks(left[:ahead]).items()}
     for column, character in enumerate(right):
-        entering = left[column + limit : column + limit + 1]
-        mask, when = seen.get(entering, (0, 0))
-        seen[entering] = mask >> (column - when) | 1 << top, column
-        mask, when = seen.get(character, (0, 0))
-        equal = mask >> (column - when)
+        if not (moved := column % _COLUMNS_AT_ONCE):
+            if column:
+                masks = {char: rest for char in masks if (rest := masks[char] >> _COLUMNS_AT_ONCE)}
+            entering = left[column + ahead : column + ahead + _COLUMNS_AT_ONCE]
+            for char, mask in character_masks(entering).items():
+                masks[char] = masks.get(char, 0) | mask << top
+        equal = masks.get(character, 0) >> moved
         level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         if not level & goal and (distance := distance + 1) > limit:
             return False
-        grows, shrinks = falls | ~(level | rises), rises & level
-        rises, falls = (shrinks | ~(level >> 1 | grows)) & band, grows & level >> 1
+        grows, shrinks = falls | band ^ (level | rises), rises & level
+        level >>= 1
+        rises, falls = shrinks | band ^ (level | grows), grows & level
     return True
 
 
@@ -63,9 +69,7 @@ def pairs_within_edits(
         return near
     letters = code_points([f"{text} " for text in texts])
     starts, lengths = letters.offsets, letters.lengths - 1
-    # The two sides end their texts with different marks, so that no match runs past an end.
-    sides = np.stack([letters.values, letters.values])
-    sides[:, starts[1:] - 1] = [[CODE_POINTS], [CODE_POINTS + 1]]
+    sides = _sides(letters)
     shorter, longer = np.where(lengths[lefts] <= lengths[rights], [lefts, rights], [rights, lefts])
     gaps = lengths[longer] - lengths[shorter]
     facts = starts[shorter], starts[longer], lengths[shorter], gaps, limits, np.arange(len(near))
@@ -74,10 +78,25 @@ def pairs_within_edits(
     step = _CELLS_AT_ONCE // (1 + limits[together].max())
     for start in range(0, len(pairs), step):
         some = pairs[start : start + step]
-        near[_follow_diagonals(sides, np.stack([fact[some] for fact in facts]))] = True
+        near[_follow_diagonals(sides, np.array([fact[some] for fact in facts], np.int32))] = True
     return near
 
 
+def _sides(letters: Ragged) -> np.ndarray:
+    """The texts twice, in the narrowest type that tells their characters apart.
+
+    The two sides end their texts with different marks, so that no match runs past an end.
+    """
+    points = letters.values.astype(int)
+    used = np.zeros(points.max() + 1, bool)
+    used[points] = True
+    numbers = np.cumsum(used) + 1
+    sides = np.zeros((2, len(points) + 8), np.min_scalar_type(numbers[-1]).newbyteorder("<"))
+    sides[:, : len(points)] = numbers.astype(sides.dtype).take(points)
+    sides[:, letters.offsets[1:] - 1] = [[0], [1]]
+    return sides
+
+
 def _follow_diagonals(sides: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The numbers of the pairs that reach the end of both texts within their limit.
 
@@ -91,7 +110,7 @@ def _follow_diagonals(sides: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         ours, theirs, lengths, gaps, limits, numbers = pairs
         low = middle + max(-edits, (gaps - limits).min() + edits)
         high = middle + min(edits, (gaps + limits).max() - edits) + 1
-        diagonals = np.arange(low - middle, high - middle)[:, None]
+        diagonals = np.arange(low - middle, high - middle, dtype=np.int32)[:, None]
         reach = np.maximum(fronts[low:high], fronts[low + 1 : high + 1]) + 1
         reach = np.maximum(reach, fronts[low - 1 : high - 1])
         reach = np.minimum(np.minimum(reach, lengths), lengths + gaps - diagonals)
@@ -109,17 +128,25 @@ def _follow_diagonals(sides: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 
 
 def _matching(sides: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """For how many characters the two sides agree from each pair of places on."""
+    """For how many characters the two sides agree from each pair of places on.
+
+    Where the first character does, the texts are compared eight bytes at a time.
+    """
     equal = sides[0].take(ours, mode="clip") == sides[1].take(theirs, mode="clip")
-    going, matched, done = np.flatnonzero(equal), equal.astype(np.int32), 1
-    while len(going):
-        steps = np.arange(done, done + min(8 * done - 5, 1 + _CELLS_AT_ONCE // len(going)))
-        left, right = ours[going, None] + steps, theirs[going, None] + steps
-        equal = sides[0].take(left, mode="clip") == sides[1].take(right, mode="clip")
-        stops = equal.argmin(axis=1)
-        matched[going] = done + stops
-        going, done = going[equal[:, 0] & (stops == 0)], done + len(steps)
-    return matched
+    going, matched, done = np.flatnonzero(equal), np.zeros(len(equal), np.int32), 1
+    width, last = 8 // sides.itemsize, sides.shape[1] - 8
+    left, right = np.ndarray((2, last + 1), "<u8", sides, strides=sides.strides)
+    skipped, differences = 0, left[ours[going]] ^ right[theirs[going]]
+    while True:
+        agreeing_bits = np.bitwise_count(differences - 1 & ~differences)
+        matched[going] = skipped + agreeing_bits // (8 * sides.itemsize)
+        if not len(going := going.compress(differences == 0)):
+            return matched
+        steps = width * np.arange(done, done + min(8 * done, 1 + _CELLS_AT_ONCE // len(going)))
+        here, there = (np.minimum(places[going, None] + steps, last) for places in (ours, theirs))
+        differences = left[here] ^ right[there]
+        stops, done = (differences > 0).argmax(axis=1), done + len(steps)
+        skipped, differences = steps[stops], differences[np.arange(len(going)), stops]
 
 
 def common_ends(left: str, right: str) -> tuple[int, int]:

@@ -18,21 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.llm.arrays import run_starts
-from passagemill.llm.groups import map_groups
+from passagemill.functions.binding import once
+from passagemill.llm.line_blocks import PLACE, deal_lines
 from passagemill.llm.segment_scan import SegmentScan
 from passagemill.llm.stored import Stored
-from passagemill.plans.packed import opens_partition, pack, pair_up, unpack
-from passagemill.plans.scratch import small_batches, working_table
+from passagemill.plans.packed import opens_partition, pair_up, unpack
+from passagemill.plans.scratch import shared_code, small_batches, whole_files, working_table
 
-_PLACE = ["doc_id", "line_no"]
-_BLOCKS = "block bigint, band bigint, pieces array<binary>"
-_PIECE_BYTES = 128 << 10
 # Lengths are tallied in steps of this ratio, which makes about two thousand steps at most.
 _STEP_RATIO = 1.01
 # The longest line of a block is at most this many times as long as its shortest.
 _BAND_RATIO = 1.25
-_BLOCKS_PER_TASK = 4
+# Each task indexes its block anew, which costs about as much as meeting another.
+_BLOCKS_PER_TASK = 8
 # Bands share one join while that adds no more than this share to the blocks that each reads.
 _SURPLUS_READ = 0.25
 
@@ -40,47 +38,42 @@ _SURPLUS_READ = 0.25
 class Band(NamedTuple):
     """Consecutive steps of length. Their ``weight`` tells how many blocks the lines fill."""
 
-    steps: tuple[int, ...]
     shortest: int
     longest: int
     weight: float
 
 
 def length_bands(lines: DataFrame) -> list[Band]:
-    """Bands of rising ``length``. Only a band of a single step outweighs one block."""
-    tallies = lines.groupBy(_step()).agg(F.min("length"), F.max("length"), F.sum("weight"))
+    """Bands of rising ``length``. Only a band of a single step outweighs one block.
+
+    Copies of a ``line`` add no ``weight``. Their share is estimated, which only sizes the blocks.
+    """
+    lines = lines.select("length", "weight", once(F.xxhash64("line")).alias("hash"))
+    weight = F.avg("weight") * F.least(F.approx_count_distinct("hash"), F.count("*"))
+    tallies = lines.groupBy(_step()).agg(F.min("length"), F.max("length"), weight)
     bands: list[Band] = []
-    for step, shortest, longest, weight in sorted(tallies.collect()):
+    for _, shortest, longest, weight in sorted(tallies.collect()):
         last = bands[-1] if bands else None
         if last and last.weight + weight <= 1 and longest <= _BAND_RATIO * last.shortest:
-            bands[-1] = Band((*last.steps, step), last.shortest, longest, last.weight + weight)
+            bands[-1] = Band(last.shortest, longest, last.weight + weight)
         else:
-            bands.append(Band((step,), shortest, longest, weight))
+            bands.append(Band(shortest, longest, weight))
     return bands
 
 
-def near_lines(lines: DataFrame, bands: list[Band], chars_per_edit: int) -> DataFrame:
-    """The place of each ``line`` that lies within its budget of an earlier one."""
+def repeated_lines(lines: DataFrame, bands: list[Band], chars_per_edit: int) -> DataFrame:
+    """The place of each ``line`` within its budget of an earlier one, and if it is ``exact``."""
     if not bands:
-        return lines.select(_PLACE).limit(0)
-    steps = [
-        {"step": step, "band": number, "n_blocks": math.ceil(band.weight)}
-        for number, band in enumerate(bands)
-        for step in band.steps
-    ]
-    starts = np.cumsum([0, *(math.ceil(band.weight) for band in bands)])
-    steps = pa.Table.from_pylist(steps)
-    steps = steps.append_column("start", pa.array(starts[steps["band"].to_numpy()]))
-    steps = F.broadcast(lines.sparkSession.createDataFrame(steps))
-    block = F.col("start") + F.pmod(F.xxhash64(*_PLACE), F.col("n_blocks"))
-    dealt = lines.withColumn("step", _step()).join(steps, "step")
-    dealt = dealt.select(block.alias("block"), "band", *_PLACE, "length", "line")
-    packed = map_groups(dealt, ["block", *_PLACE], "line", _pack_blocks, _BLOCKS)
-    table = working_table(packed, "band", compression="uncompressed")
-    with small_batches(lines.sparkSession), table as stored:
+        return lines.select(*PLACE, F.lit(True).alias("exact")).limit(0)
+    n_blocks, spark = [math.ceil(band.weight) for band in bands], lines.sparkSession
+    dealt = deal_lines(lines, [band.shortest for band in bands], n_blocks)
+    table = working_table(dealt, "band", compression="uncompressed")
+    with small_batches(spark), table as stored, whole_files(spark), shared_code(spark):
+        copies = stored.where(F.isnull("band")).select(*PLACE, F.lit(True).alias("exact"))
         tiles = reduce(DataFrame.union, _tiles(stored, bands, chars_per_edit))
         scan = partial(_scan_tiles, chars_per_edit=chars_per_edit)
-        return Stored(tiles.mapInArrow(scan, "doc_id bigint, line_no int").distinct()).rows
+        near = tiles.mapInArrow(scan, "doc_id bigint, line_no int").distinct()
+        return Stored(copies.union(near.withColumn("exact", F.lit(False)))).rows
 
 
 def _step() -> Column:
@@ -92,20 +85,6 @@ def _reach(longest: int, chars_per_edit: int) -> int:
     return longest + longest // chars_per_edit
 
 
-def _pack_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
-    starts = np.flatnonzero(run_starts(batch["block"].to_numpy()))
-    rows = batch.drop_columns(["block", "band"])
-    spans = map(slice, starts, [*starts[1:], len(batch)])
-    packed = pa.array([_in_pieces(pack(rows[span], "zstd")) for span in spans])
-    return batch.select(["block", "band"]).take(starts).append_column("pieces", packed)
-
-
-def _in_pieces(packed: bytes) -> list[bytes | None]:
-    """The pieces of a block, and a null that marks its end."""
-    starts = range(0, len(packed), _PIECE_BYTES)
-    return [*(packed[start : start + _PIECE_BYTES] for start in starts), None]
-
-
 def _tiles(stored: DataFrame, bands: list[Band], chars_per_edit: int) -> Iterator[DataFrame]:
     """For one run of bands after another, each ``block`` and then the later ones in its reach.
 
@@ -123,7 +102,7 @@ def _tiles(stored: DataFrame, bands: list[Band], chars_per_edit: int) -> Iterato
     own_ended, other_ended = F.isnull("piece"), F.isnull("other_piece")
     is_due = (other_block > block) | (other_block == block) & other_ended
     while low < len(bands):
-        room, high = max(_BLOCKS_PER_TASK, (1 + _SURPLUS_READ) * read_by(low, low)), low
+        room, high = max(1, (1 + _SURPLUS_READ) * read_by(low, low)), low
         while high + 1 < len(bands) and read_by(low, high + 1) <= room:
             high += 1
         own = _pieces(stored, low, high)
@@ -163,7 +142,7 @@ def _scan_block(pieces: Iterable[dict], chars_per_edit: int) -> Iterator[pa.Reco
         else:
             yield _meet(scan, rows, _no_longer_than(_put_together(other), reach))
     if scan:
-        yield rows.select(_PLACE).take(scan.rows.found())
+        yield rows.select(PLACE).take(scan.rows.found())
 
 
 def _put_together(pieces: Iterable[dict]) -> pa.RecordBatch:
@@ -178,6 +157,6 @@ def _no_longer_than(lines: pa.RecordBatch, length: int) -> pa.RecordBatch:
 def _meet(scan: SegmentScan, rows: pa.RecordBatch, others: pa.RecordBatch) -> pa.RecordBatch:
     """Let the rows meet the other lines, and give the places of those near an earlier row."""
     pa.default_memory_pool().release_unused()
-    order = np.lexsort([np.concatenate([rows[name], others[name]]) for name in reversed(_PLACE)])
+    order = np.lexsort([np.concatenate([rows[name], others[name]]) for name in reversed(PLACE)])
     followers = np.flatnonzero(order >= len(rows)) - np.arange(len(others))
-    return others.select(_PLACE).take(scan.meet(others["line"], followers, mutual=True))
+    return others.select(PLACE).take(scan.meet(others["line"], followers, mutual=True))

@@ -1,5 +1,6 @@
 """A segment-partition edit join of all lines of a corpus with the lines before them."""
 
+import string
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -14,7 +15,7 @@ from passagemill.functions.binding import once
 from passagemill.llm.arrays import by_blocks, code_points, run_starts, strings
 from passagemill.llm.edit_distance import common_ends, within_edits
 from passagemill.llm.groups import map_groups, open_tiles, pivot_tiles
-from passagemill.llm.length_blocks import length_bands, near_lines
+from passagemill.llm.length_blocks import length_bands, repeated_lines
 from passagemill.llm.segments import edit_budgets, segment_keys
 from passagemill.llm.stored import Stored
 from passagemill.plans.scratch import working_table
@@ -38,7 +39,7 @@ def split_lines(text: Column | str) -> Column:
 
 def has_content(text: str) -> Column:
     """Whether a column holds anything but ASCII white space."""
-    return F.col(text).rlike(r"\S")
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ class LineJoin:
     ``chars_per_edit`` characters of the shorter line, however long that is. The earlier line
     may itself be a repeat. Blank lines take no part.
 
-    The result is exact. Equal lines are merged by digest. The distinct ones are stored once, in
+    The result is exact. Equal lines are merged first. The distinct ones are stored once, in
     blocks of ``block_size`` squared, and tasks join the blocks of similar length on segments.
 
     A caller who wants typing errors only may set ``max_edits``, which is far cheaper. Lines then
@@ -72,8 +73,10 @@ class LineJoin:
         rows = self.block_size if capped else self.block_size**2
         size = _BLOCK_BYTES if capped else _SCAN_BYTES
         weight = F.greatest(F.lit(1 / rows), F.octet_length("line") / size)
-        facts = {"digest": F.unhex(F.md5("line")), "weight": weight}
-        facts |= {"keys": self._keys()} if capped else {"length": once(F.length("line"))}
+        if not capped:
+            measured = split.withColumns({"weight": weight, "length": once(F.length("line"))})
+            return repeated_lines(split, length_bands(measured), self.chars_per_edit)
+        facts = {"digest": F.unhex(F.md5("line")), "weight": weight, "keys": self._keys()}
         with working_table(split.withColumns(facts).drop("line")) as lines:
             place = F.struct(*_PLACE)
             firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), _count())
@@ -81,17 +84,8 @@ class LineJoin:
             lines = firsts.add_to(lines, "digest", "first")
             is_copy = F.coalesce(F.col("first") != place, F.lit(False))
             copies = Stored(lines.where(is_copy).select(*_PLACE)).rows
-            if capped:
-                members = Stored(_sharing_segments(lines.where(~is_copy))).rows
-            else:
-                has_budget = F.col("length") >= self.chars_per_edit
-                bands = length_bands(lines.where(~is_copy & has_budget))
-        if capped:
-            near = self._near_repeats(members, texts)
-        else:
-            whole = firsts.add_to(split.withColumns(facts).where(has_budget), "digest", "first")
-            near = near_lines(whole.where(~is_copy), bands, self.chars_per_edit)
-        near = near.withColumn("exact", F.lit(False))
+            members = Stored(_sharing_segments(lines.where(~is_copy))).rows
+        near = self._near_repeats(members, texts).withColumn("exact", F.lit(False))
         return copies.withColumn("exact", F.lit(True)).unionByName(near)
 
     def _keys(self, *trims: str) -> Column:

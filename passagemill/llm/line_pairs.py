@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from passagemill.llm.arrays import Ragged, blocks, strings, utf8
+from passagemill.llm.arrays import ODD, Ragged, blocks, strings, utf8
 from passagemill.llm.edit_distance import pairs_within_edits
 
 _STEP = np.uint32(0x9E3779B1)
@@ -12,8 +12,14 @@ _PAIR_BITS = 8
 # Counts stop at the most that their type holds, which is at least one per so many characters.
 _CHARS_PER_COUNT = 4
 _PAIRS_AT_ONCE = 1 << 10
-_CHARS_TO_PROFILE = 1 << 16
+_CHARS_TO_PROFILE = 1 << 17
 _CHARS_TO_COMPARE = 1 << 21
+# A segment is read as one integer with a byte for each letter.
+WIDEST = 8
+_LEAD_BYTES = bytes(range(0xC0, 0x100))
+# From this budget on, unrelated lines of one language have nearly the same pairs of letters.
+_LARGE_BUDGET = 128
+_SHORT_SEGMENT = 5
 
 
 class Lines:
@@ -35,7 +41,7 @@ class Lines:
 
     def profiles(self, rows: np.ndarray) -> np.ndarray:
         """Per line, hashed counts of its pairs of letters. Only those of ``rows`` are sure."""
-        new = np.unique(rows[~self._profiled[rows]])
+        new = np.flatnonzero(np.bincount(rows[~self._profiled[rows]]))
         texts, self._profiled[new] = self.texts.take(new), True
         for block in blocks(texts, _CHARS_TO_PROFILE):
             counts = _pair_counts(letters_of(texts[block]))
@@ -64,6 +70,7 @@ def settle(ours: Lines, theirs: Lines, pairs: np.ndarray) -> None:
     for turn in (close[likeliest], np.sort(np.delete(close, likeliest))):
         while len(turn := turn[ours.waiting[rows[turn]]]):
             some, turn = turn[:step], turn[step:]
+            some = some[_may_be_near(ours, theirs, pairs[:, some], limits[some])]
             named, lefts = np.unique(rows[some], return_inverse=True)
             others, rights = np.unique(partners[some], return_inverse=True)
             texts = strings(ours.texts.take(named)) + strings(theirs.texts.take(others))
@@ -72,14 +79,52 @@ def settle(ours: Lines, theirs: Lines, pairs: np.ndarray) -> None:
 
 
 def letters_of(texts: pa.Array) -> Ragged:
-    """A byte for each character of well-formed texts. Equal characters get equal bytes."""
-    data = utf8(texts).values.copy()
-    trails = data.view(np.int8) < -64
-    bits = data * trails
-    for _ in range(2):
-        bits[:-1] += bits[1:] * trails[:-1]
-    data[:-1] ^= bits[1:] & 0x3F
-    return Ragged.of_lengths(data[~trails], pc.utf8_length(texts).to_numpy())
+    """The last byte of each character of well-formed texts."""
+    data, offsets = utf8(texts)
+    if (highest := data.max(initial=0)) < 0x80:
+        return Ragged(data, offsets)
+    if highest >= 0xE0:
+        data, wide = data.copy(), np.flatnonzero(data >= 0xE0)
+        data[wide + 1] = data[wide[data[wide] >= 0xF0] + 2] = _LEAD_BYTES[0]
+    letters = np.frombuffer(data.tobytes().translate(None, _LEAD_BYTES), np.uint8)
+    return Ragged.of_lengths(letters, pc.utf8_length(texts).to_numpy())
+
+
+def eights_of(letters: np.ndarray, margin: int = 0) -> np.ndarray:
+    """The letters from each place on, heedless of where lines end, between two blank margins."""
+    padded = np.zeros(len(letters) + 2 * margin + WIDEST, np.uint8)
+    padded[margin : margin + len(letters)] = letters
+    return np.ndarray(len(padded) - WIDEST, "<u8", padded, strides=(1,))
+
+
+def segment_hashes(eights: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """A hash of the first ``width`` of each eight letters."""
+    hashes = eights.flatten()
+    hashes *= ODD << np.uint64(8 * (WIDEST - width))
+    hashes >>= 64 - bits
+    return hashes.view(np.int64)
+
+
+def _may_be_near(ours: Lines, theirs: Lines, pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """False for the pairs of long lines that differ in more segments than they may have edits."""
+    possible = limits < _LARGE_BUDGET
+    if len(long := np.flatnonzero(~possible)):
+        left = letters_of(ours.texts.take(pairs[0, long]))
+        right = letters_of(theirs.texts.take(pairs[1, long]))
+        for at, limit in enumerate(limits[long].tolist()):
+            possible[long[at]] = _missing_segments(left.row(at), right.row(at), limit) <= limit
+    return possible
+
+
+def _missing_segments(left: np.ndarray, right: np.ndarray, limit: int) -> int:
+    """How many segments of one line stand nowhere in the other that ``limit`` edits could reach."""
+    bits, starts = len(right).bit_length() + 4, slice(0, 1 - _SHORT_SEGMENT, _SHORT_SEGMENT)
+    seen = np.zeros(1 << bits, bool)
+    zones = np.arange(-len(right), len(right), 2) // (2 * limit)
+    seen.put(segment_hashes(eights_of(right), _SHORT_SEGMENT, bits) + zones, True, mode="wrap")
+    zones = (np.arange(-len(left), len(left), 2)[starts] - limit) // (2 * limit)
+    slots = segment_hashes(eights_of(left)[starts], _SHORT_SEGMENT, bits) + zones
+    return np.count_nonzero(~seen.take([slots, slots + 1], mode="wrap").any(axis=0))
 
 
 def _well_formed(texts: pa.Array) -> pa.Array:

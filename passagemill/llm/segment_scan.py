@@ -1,12 +1,14 @@
 """One task's edit join of lines whose budgets grow with their lengths.
 
 A line that may differ by k edits is cut into more than k short segments. An edit spoils one at
-most, so of any k + m segments a near line has m unchanged, each within k places of where it was.
-The rarest segments of the open lines are indexed, and every place of the other lines is looked
-up. Keys for all those places would be far larger than the text, so they never leave the task.
-
-Places count in half characters from a line's middle. The edits before and after a segment then add
-up to the difference of its two places or of the two lengths, whichever is greater.
+most, so of any k + m segments a near line has m unchanged. The rarest segments of the open lines
+are indexed, and every place of the other lines is looked up. Keys for all those places would be
+far larger than the text, so they never leave the task.
+
+Going along the line, the segments passed come to outnumber the edits passed by 1, 2 and so on up to
+m. Each such step is made by an unchanged segment that has, on either side, no more edits than
+segments (Li and others, 2011). So places count from the nearer end of a line, and a segment may
+move by as many places as there are segments between it and that end.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,18 +18,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from passagemill.llm.arrays import ODD, Ragged, blocks, ranges, run_starts
-from passagemill.llm.line_pairs import Lines, letters_of, settle
-
-_MOST_SLOT_BITS = 23
-# A slot tells how many entries it has up to this number. Longer runs are measured by a search.
-_FULL_SLOT = 0xFF
-# A segment is read as one integer with a byte for each letter.
-_WIDEST = 8
-_CHARS_AT_ONCE = 1 << 16
-_HITS_AT_ONCE = 1 << 18
-_HITS_PER_SORT = 1 << 11
-_SLOTS_AT_ONCE = 1 << 17
+from passagemill.llm.arrays import Ragged, blocks, ranges, run_starts
+from passagemill.llm.line_pairs import WIDEST, Lines, eights_of, letters_of, segment_hashes, settle
+
+# The marks of one zone take a byte for each of its cells, and should fit the processor's cache.
+_MOST_CELL_BITS = 19
+_NARROWEST_ZONE = 12
+_CROWDED_SLOT = 8
+_STEP = np.uint32(0x9E3779B1)
+_CHARS_TO_INDEX = 1 << 18
+_CHARS_TO_LOOK_UP = 1 << 22
+_HITS_AT_ONCE = 1 << 16
+_CELLS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 16
 # One hit in so many is kept to estimate how many were in vain.
 _HITS_PER_SAMPLE = 61
@@ -82,7 +84,7 @@ class SegmentScan:
             settle(others, rows, for_texts)
             n_useful = sum(pairs.shape[1] for pairs in split(sample))
             in_vain += _HITS_PER_SAMPLE * (sample.shape[1] - n_useful)
-            if in_vain > 2 * index.n_slots and done < len(texts):
+            if in_vain > index.n_cells and done < len(texts):
                 index.keep(rows.waiting & (np.arange(len(rows.waiting)) >= followers[done]))
                 thinned_at, in_vain = min(thinned_at, done), 0
         if others.waiting[rest := slice(thinned_at, None)].any():
@@ -93,49 +95,58 @@ class SegmentScan:
         return others.found()
 
 
-class _Hits(NamedTuple):
-    """A row for each segment found in consecutive lines, and where each line's rows end."""
+class _Entries(NamedTuple):
+    """The rising cells of some segments, and the row and the mark of each."""
 
+    cells: np.ndarray
     rows: np.ndarray
-    ends: np.ndarray
-    first_line: int
+    marks: np.ndarray
 
-    def pairs(self, which: np.ndarray) -> np.ndarray:
-        """The rows of some hits above their lines."""
-        lines = self.first_line + np.searchsorted(self.ends, which, "right")
-        return np.stack([self.rows[which], lines])
 
+class _Visits(NamedTuple):
+    """The rising lines that found a slot, and the first entry and the size of each such slot."""
 
-class _Entries(NamedTuple):
-    """The rising slots of some segments, and the row of each."""
+    lines: np.ndarray
+    firsts: np.ndarray
+    sizes: np.ndarray
 
-    slots: np.ndarray
-    rows: np.ndarray
+    def part(self, low: int, high: int) -> list[np.ndarray]:
+        return [values[low:high] for values in self]
 
 
 class _SegmentIndex:
-    """The rarest segments of the waiting rows, by content and rough place.
+    """The rarest segments of the waiting rows, by content and by zone, which is a rough place.
 
-    A table tells for each slot where its entries begin and how many they are, so that most lookups
-    read memory only once.
+    A hash is a cell above a mark of one byte. A cell tells which bits none of its marks has, and
+    that ends most lookups. Many lines look up one zone after another, so its cells stay in the
+    cache. Two cells share a slot, which tells where their entries begin.
     """
 
     def __init__(self, rows: Lines, chars_per_edit: int):
         self._lengths, self._budgets = rows.lengths, rows.budgets
         room = (rows.lengths // (rows.budgets + 1))[rows.waiting].min()
-        self._width = int(min(room, 4 * chars_per_edit // 5, _WIDEST))
+        self._width = int(min(room, 4 * chars_per_edit // 5, WIDEST))
         self._counts = np.where(rows.waiting, rows.lengths // self._width, 0)
         spare = self._counts - rows.budgets
-        self._needed = np.minimum(spare, 2 + spare // 4)
+        self._needed = np.clip(1 + 2 * spare // 5, 2, spare)
         self._fewest_needed = int(self._needed[rows.waiting].min())
-        self._bits = min(int(self._counts.sum()).bit_length() + 3, _MOST_SLOT_BITS)
         self._row_type = np.min_scalar_type(len(rows.lengths))
         self._row_bits = len(rows.lengths).bit_length()
-        self._zone = 2 * int(rows.budgets[rows.waiting].max())
-        self.n_slots = 1 << self._bits
-        most_entries = 2 * int((rows.budgets + self._needed).sum())
+        self._n_chosen = np.where(rows.waiting, rows.budgets + self._needed, 0)
+        # How far from its end of the line a segment may come to stand, and how far it may move.
+        farthest = int((rows.lengths - self._width + self._n_chosen)[rows.waiting].max()) // 2
+        most_moved = farthest // (self._width + 1)
+        # Even zones count from the start of a line, and odd ones from its end. They are so wide
+        # that a segment has entries in three at most.
+        self._n_zones = 2 * max(1, farthest // max(most_moved, _NARROWEST_ZONE))
+        self._zone_chars = 2 * farthest // self._n_zones + 1
+        per_zone = 2 * int(self._counts.sum()) // self._n_zones
+        self._bits = min(per_zone.bit_length() + 2, _MOST_CELL_BITS)
+        self.n_cells = self._n_zones << self._bits
+        most_entries = 3 * int(self._n_chosen.sum())
         self._whole = self._sorted_entries(rows.texts, most_entries)
-        self._table = np.empty(self.n_slots, np.min_scalar_type(most_entries << 8))
+        self._absent = np.empty(self.n_cells, np.uint8)
+        self._slots = np.empty(self.n_cells // 2 + 1, np.min_scalar_type(most_entries))
         self._set(self._whole)
 
     def keep(self, rows: np.ndarray) -> None:
@@ -154,80 +165,100 @@ class _SegmentIndex:
         They come in instalments, after the number of lines done and before a sample of all hits.
         """
         ends = np.cumsum(others.lengths)
-        low, found, samples, n_pairs, n_hits = 0, [], [], 0, 0
-        while low < len(ends):
-            high = int(np.searchsorted(ends, ends[low] + _CHARS_AT_ONCE))
-            for hits in self._hits(letters_of(others.texts[low:high]), low):
-                rows, lines = pairs = self._frequent(hits)
+        done, found, samples, n_pairs, n_hits = 0, [], [], 0, 0
+        while done < len(ends):
+            low, entries = done, self._entries
+            high = int(np.searchsorted(ends, ends[low] + _CHARS_TO_LOOK_UP))
+            for n_lines, hits in self._hits(letters_of(others.texts[low:high])):
+                rows, lines = pairs = self._pairs(self._frequent(hits), low)
                 gaps = np.abs(others.lengths[lines] - self._lengths[rows])
-                found.append(pairs[:, gaps <= self._budgets[rows]])
-                samples.append(hits.pairs(np.arange(0, len(hits.rows), _HITS_PER_SAMPLE)))
-                low = hits.first_line + len(hits.ends)
-                n_pairs, n_hits = n_pairs + len(rows), n_hits + len(hits.rows)
-                if low == len(ends) or n_pairs > _PAIRS_AT_ONCE or n_hits > self.n_slots:
-                    yield low, np.hstack(found), np.hstack(samples)
+                found.append(pairs.compress(gaps <= self._budgets[rows], axis=1))
+                samples.append(self._pairs(hits[::_HITS_PER_SAMPLE], low))
+                done, n_pairs, n_hits = low + n_lines, n_pairs + len(rows), n_hits + len(hits)
+                if done == len(ends) or n_pairs > _PAIRS_AT_ONCE or n_hits > self.n_cells:
+                    yield done, np.hstack(found), np.hstack(samples)
                     found, samples, n_pairs, n_hits = [], [], 0, 0
-                    # The caller may have thinned out the index, so the rest is looked up anew.
-                    break
-
-    def _hits(self, letters: Ragged, first_line: int) -> Iterator[_Hits]:
-        """The hits of some whole lines at a time."""
-        bounds, firsts, sizes = self._look_up(letters)
-        before = np.cumulative_sum(sizes, include_initial=True)
-        totals = before[bounds]
+                    # If the caller has thinned out the index, the rest is looked up anew.
+                    if self._entries is not entries:
+                        break
+
+    def _pairs(self, hits: np.ndarray, first_line: int) -> np.ndarray:
+        """The rows of some hits above their lines."""
+        hits = hits.astype(int)
+        return np.array([hits & (1 << self._row_bits) - 1, first_line + (hits >> self._row_bits)])
+
+    def _hits(self, letters: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """How many lines are done, and their new hits: a line's number above the bits of a row."""
+        visits = list(self._look_up(letters))
+        numbers = np.arange(len(letters.offsets), dtype=np.int32)
+        bounds = [np.searchsorted(zone.lines, numbers) for zone in visits]
+        totals = np.zeros(len(numbers), int)
+        for zone, at in zip(visits, bounds):
+            totals += np.cumulative_sum(zone.sizes, dtype=int, include_initial=True)[at]
+        kind = np.result_type(np.uint32, np.min_scalar_type(len(numbers) << self._row_bits))
         cuts = np.flatnonzero(run_starts(totals[:-1] // _HITS_AT_ONCE)).tolist()
-        for low, high in pairwise([*cuts, len(bounds) - 1]):
-            some = slice(bounds[low], bounds[high])
-            entries = np.repeat(firsts[some] - before[some], sizes[some])
-            entries += np.arange(totals[low], totals[high])
-            rows = self._entries.rows.take(entries, mode="wrap")
-            yield _Hits(rows, totals[low + 1 : high + 1] - totals[low], first_line + low)
-
-    def _look_up(self, letters: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each line's filled slots begin, and the first entry and the size of each."""
-        middles = (2 * letters.offsets[:-1] + letters.lengths).astype(np.int32)
-        places = np.arange(0, 2 * len(letters.values), 2, dtype=np.int32)
-        places -= np.repeat(middles, letters.lengths)
-        slots = self._slots(self._hashes(letters, slice(None)), places // self._zone)
-        spans = self._table.take(slots, mode="wrap")
-        hit = np.flatnonzero(spans > 0)
-        spans, bounds = spans.take(hit).astype(int), np.searchsorted(hit, letters.offsets)
-        firsts, sizes = spans >> 8, spans & _FULL_SLOT
-        full = np.flatnonzero(sizes == _FULL_SLOT)
-        sizes[full] = 0
+        for low, high in pairwise([*cuts, len(numbers) - 1]):
+            parts = (zone.part(at[low], at[high]) for zone, at in zip(visits, bounds))
+            lines, firsts, sizes = map(np.concatenate, zip(*parts))
+            entries = ranges(lines.astype(int) << 32 | firsts, sizes.astype(int))
+            hits = (entries >> 32).astype(kind) << self._row_bits
+            entries &= 0xFFFFFFFF
+            hits |= self._entries.rows.take(entries, mode="wrap")
+            yield high, hits
+
+    def _look_up(self, letters: Ragged) -> Iterator[_Visits]:
+        """The visits of each zone. Where it reaches past a line's end, a few are needless."""
+        lengths, size = letters.lengths, self._zone_chars
+        padded, span = np.pad(letters.values, (size, size + WIDEST)), size + WIDEST - 1
+        stretches = np.ndarray(len(padded) - span, f"V{span}", padded, strides=(1,))
+        lasts, heads = lengths - self._width, letters.offsets[:-1] + size
+        tails, lines = heads + lasts - size + 1, np.arange(len(lengths), dtype=np.int32)
+        for zone in range(self._n_zones):
+            nearest = zone // 2 * size
+            if not (reaching := lasts >= nearest).all():
+                lasts, heads, tails, lines = (one[reaching] for one in (lasts, heads, tails, lines))
+            cut = stretches[tails - nearest if zone % 2 else heads + nearest]
+            eights = np.ndarray((len(lines), size), "<u8", cut, strides=(span, 1))
+            yield self._visits(zone, lines, eights)
+
+    def _visits(self, zone: int, lines: np.ndarray, eights: np.ndarray) -> _Visits:
+        """Look up a row of ``eights`` for each of the lines."""
+        cells = segment_hashes(eights, self._width, self._bits + 8)
+        marks = cells.astype(np.uint8)
+        cells >>= 8
+        marks &= self._absent[zone << self._bits :].take(cells, mode="wrap")
+        passed, table = np.flatnonzero(marks == 0), self._slots[zone << self._bits - 1 :]
+        slots = cells.take(passed, mode="wrap") >> 1
+        lines = lines.take(passed // eights.shape[1], mode="wrap")
+        firsts = table.take(slots, mode="wrap")
+        sizes = table[1:].take(slots, mode="wrap") - firsts
         # A repetitive line names a slot many times, but one visit counts all its segments.
-        visits = np.searchsorted(bounds, full, "right") << 32 | slots[hit[full]]
-        full = full[np.unique(visits, return_index=True)[1]]
-        crowded = slots[hit[full]].astype(np.int32)
-        sizes[full] = np.searchsorted(self._entries.slots, crowded, "right") - firsts[full]
-        return bounds, firsts, sizes
-
-    def _frequent(self, hits: _Hits) -> np.ndarray:
-        """The pairs that are hit as often as their row needs."""
-        kind = np.result_type(np.uint32, np.min_scalar_type(len(hits.ends) << self._row_bits))
-        lines = np.arange(len(hits.ends), dtype=kind)
-        keys = np.repeat(lines << self._row_bits, np.diff(hits.ends, prepend=0))
-        keys |= hits.rows
-        cuts = hits.ends[run_starts(hits.ends // _HITS_PER_SORT)].tolist()
-        for low, high in pairwise([0, *cuts, len(keys)]):
-            keys[low:high].sort()
-        later = keys[self._fewest_needed - 1 :]
-        repeated = later.compress(later == keys[: len(later)])
+        if sizes.sum() > 2 * len(cells):
+            crowded = np.flatnonzero(sizes >= _CROWDED_SLOT)
+            names = lines[crowded].astype(int) << 32 | slots[crowded]
+            sizes[np.delete(crowded, np.unique(names, return_index=True)[1])] = 0
+        return _Visits(lines, firsts, sizes)
+
+    def _frequent(self, hits: np.ndarray) -> np.ndarray:
+        """Once each, the hits that come as often as their row needs."""
+        hits = np.sort(_without_rare(hits, self._fewest_needed))
+        later = hits[self._fewest_needed - 1 :]
+        repeated = later.compress(later == hits[: len(later)])
         starts = np.flatnonzero(run_starts(repeated))
         counts = np.diff(starts, append=len(repeated)) + self._fewest_needed - 1
-        keys = repeated[starts].astype(int)
-        rows, lines = keys & (1 << self._row_bits) - 1, hits.first_line + (keys >> self._row_bits)
-        return np.stack([rows, lines]).compress(counts >= self._needed[rows], axis=1)
+        hits = repeated[starts]
+        return hits.compress(counts >= self._needed[hits & (1 << self._row_bits) - 1])
 
     def _sorted_entries(self, texts: pa.Array, most: int) -> _Entries:
         """The entries of all rows."""
-        hashed, occurrences = [], np.zeros(self.n_slots, np.uint32)
-        for block in blocks(texts, 4 * _CHARS_AT_ONCE):
+        hashed, occurrences = [], np.zeros(8 << self._bits, np.uint32)
+        for block in blocks(texts, _CHARS_TO_INDEX):
             letters, (rows, places) = letters_of(texts[block]), self._segments(block)
-            hashes = self._hashes(letters, letters.offsets[rows] + places)
-            np.add.at(occurrences, hashes, np.uint32(1))
+            eights = eights_of(letters.values)[letters.offsets[rows] + places]
+            hashes = segment_hashes(eights, self._width, self._bits + 8)
+            np.add.at(occurrences, hashes >> 5, np.uint32(1))
             hashed.append((block, hashes.astype(np.int32)))
-        entries, count = np.empty(most, np.int64), 0
+        entries, count = np.empty(most, np.uint64), 0
         while hashed:
             chosen = self._rarest(*hashed.pop(), occurrences)
             entries[count : count + len(chosen)] = chosen
@@ -235,9 +266,11 @@ class _SegmentIndex:
         del occurrences
         entries = entries[:count]
         entries.sort()
-        rows = entries.astype(self._row_type)
-        entries >>= 32
-        return _Entries(entries.astype(np.int32), rows)
+        rows = entries.astype(self._row_type) & (1 << self._row_bits) - 1
+        entries >>= self._row_bits
+        marks = entries.astype(np.uint8)
+        entries >>= 8
+        return _Entries(entries.astype(np.int32), rows, marks)
 
     def _segments(self, block: slice) -> tuple[np.ndarray, np.ndarray]:
         """The row within the block and the place of each of its segments."""
@@ -245,34 +278,41 @@ class _SegmentIndex:
         return np.repeat(np.arange(len(counts)), counts), ranges(0, counts) * self._width
 
     def _rarest(self, block: slice, hashes: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        """For each zone that a chosen segment may move to, its slot above 32 bits of its row."""
+        """Each zone that a chosen segment may move to, above its hash, above its row."""
         rows, places = self._segments(block)
-        ranks = rows << 48 | np.minimum(occurrences.take(hashes).astype(int), 0xFFFF) << 32
+        ranks = rows << 48 | np.minimum(occurrences.take(hashes >> 5).astype(int), 0xFFFF) << 32
         order = np.sort(ranks | np.arange(len(rows))) & 0xFFFFFFFF
-        rows += block.start
-        chosen = order[places < self._width * (self._budgets[rows] + self._needed[rows])]
-        rows, hashes = rows[chosen], hashes[chosen]
-        places, budgets = 2 * places[chosen] - self._lengths[rows], self._budgets[rows]
-        low, high = (places - budgets) // self._zone, (places + budgets) // self._zone
-        lower, upper = (self._slots(hashes, zones) << 32 | rows for zones in (low, high))
-        return np.concatenate([lower, upper[high > low]])
-
-    def _hashes(self, letters: Ragged, places: np.ndarray | slice) -> np.ndarray:
-        """A hash of the segments that begin at these places, heedless of where lines end."""
-        padded = np.concatenate([letters.values, np.zeros(_WIDEST, np.uint8)])
-        eights = np.ndarray(len(letters.values), "<u8", padded, strides=(1,))
-        hashes = eights[places] * (ODD << np.uint64(8 * (_WIDEST - self._width)))
-        hashes >>= 64 - self._bits
-        return hashes.view(np.int64)
-
-    def _slots(self, hashes: np.ndarray, zones: np.ndarray) -> np.ndarray:
-        return hashes + zones & self.n_slots - 1
+        n_chosen, is_chosen = self._n_chosen[block], np.empty(len(rows), bool)
+        is_chosen[order] = places < self._width * n_chosen.take(rows)
+        rows, places, hashes = (values.compress(is_chosen) for values in (rows, places, hashes))
+        before = ranges(0, n_chosen)
+        after = n_chosen.take(rows) - 1 - before
+        to_end = self._lengths[block].take(rows) - self._width - places
+        from_end = to_end + after < places + before
+        places, moves = np.where(from_end, to_end, places), np.where(from_end, after, before)
+        low, high = (places - moves) // self._zone_chars, (places + moves) // self._zone_chars
+        zone_bit, more = self._bits + 8 + self._row_bits, high - low
+        lowest = (2 * low + from_end) << zone_bit | hashes.astype(int) << self._row_bits
+        lowest |= rows + block.start
+        return np.concatenate([lowest.compress(more >= n) + (2 * n << zone_bit) for n in range(3)])
 
     def _set(self, entries: _Entries) -> None:
-        self._entries, self._table[:] = entries, 0
-        cuts = np.searchsorted(entries.slots, np.arange(0, self.n_slots, _SLOTS_AT_ONCE, np.int32))
-        for low, high in pairwise([*cuts, len(entries.slots)]):
-            slots = entries.slots[low:high]
-            firsts = np.flatnonzero(run_starts(slots))
-            sizes = np.minimum(np.diff(firsts, append=len(slots)), _FULL_SLOT)
-            self._table[slots[firsts]] = low + firsts << 8 | sizes
+        self._entries, self._absent[:], self._slots[-1] = entries, 0xFF, len(entries.cells)
+        starts = np.arange(0, self.n_cells, _CELLS_AT_ONCE, np.int32)
+        cuts = pairwise([*np.searchsorted(entries.cells, starts), len(entries.cells)])
+        for start, (low, high) in zip(starts, cuts):
+            cells, marks = entries.cells[low:high], entries.marks[low:high]
+            firsts = np.flatnonzero(run_starts(cells))
+            self._absent[cells[firsts]] = ~np.bitwise_or.reduceat(marks, firsts)
+            slots = self._slots[:-1][start // 2 : (start + _CELLS_AT_ONCE) // 2]
+            sizes = np.bincount(cells - start >> 1, minlength=len(slots))
+            slots[:] = low + np.cumsum(sizes) - sizes
+
+
+def _without_rare(hits: np.ndarray, count: int) -> np.ndarray:
+    """The hits less most that come under ``count`` times. Tallying is cheaper than sorting."""
+    bits = _HITS_AT_ONCE.bit_length()
+    bins = (hits.astype(np.uint32, copy=False) * _STEP >> 32 - bits).astype(int)
+    tallies = np.zeros(1 << bits, np.uint32)
+    np.add.at(tallies, bins, np.uint32(1))
+    return hits.compress((tallies >= count).take(bins, mode="wrap"))

@@ -69,6 +69,20 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
+def whole_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have scans that run here make one partition of each file that is small enough for one.
+
+    Otherwise Spark cuts a few small files into splits, of which most hold no row group.
+    """
+    largest = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return _setting(spark, "spark.sql.files.openCostInBytes", largest)
+
+
+def shared_code(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the like branches of a large union that runs here compiled once, not once each."""
+    return _setting(spark, "spark.sql.codegen.useIdInClassName", "false")
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     earlier = spark.conf.get(name)

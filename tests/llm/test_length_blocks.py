@@ -67,3 +67,35 @@ def test_large_blocks_reach_their_task_in_narrow_rows(spark, monkeypatch):
 
     repeats = dedup_lines(docs).where("n_near_lines = 1")
     assert [row.doc_id for row in by_id(repeats)] == list(range(17_500, 18_000))
+
+
+def test_no_task_reads_other_blocks_without_one_of_its_own(spark, configure, monkeypatch):
+    def scan_some(batches, scan=length_blocks._scan_tiles, **settings):
+        if not (batches := list(batches)):
+            raise ValueError("A task got no block")
+        return scan(batches, **settings)
+
+    docs = spark.range(2000).selectExpr("id doc_id", "sha2(string(id), 512) text")
+    configure({"spark.sql.files.openCostInBytes": 10_000, "spark.sql.files.minPartitionNum": 4})
+    monkeypatch.setattr(length_blocks, "_scan_tiles", scan_some)
+
+    assert dedup_lines(docs).where("n_near_lines = 0").count() == 2000
+
+
+def test_copies_are_merged_across_runs_and_tasks_without_filling_blocks(spark, monkeypatch):
+    def deal_few(lines, shortest, n_blocks, deal=length_blocks.deal_lines):
+        assert set(n_blocks) == {1}
+        return deal(lines, shortest, n_blocks)
+
+    text = "concat_ws('\n', repeat(sha2(string(id % 3), 512), 20), 'ok', ' \t', string(id))"
+    docs = spark.range(0, 20_000, numPartitions=2).selectExpr("19999 - id doc_id", f"{text} text")
+    monkeypatch.setattr(length_blocks, "deal_lines", deal_few)
+
+    rows = by_id(dedup_lines(docs).drop("text"))
+    lines = docs.selectExpr("doc_id", "posexplode(split(text, '\n')) AS (line_no, line)")
+    with task_figures(spark) as figures:
+        assert length_blocks.deal_lines(lines, [1], [1]).where("block IS NULL").count() == 59_995
+
+    assert [row.n_exact_lines for row in rows] == [0, 1, 1, *[2] * 19_997]
+    assert not any(row.n_near_lines for row in rows)
+    assert 0 < figures.shuffled < 3_000_000

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from passagemill.llm import segment_scan
+from passagemill.llm import line_pairs, segment_scan
 from passagemill.llm.edit_distance import pairs_within_edits, within_edits
 from passagemill.llm.segment_scan import SegmentScan, near_earlier
 from tests.llm.texts import edit_distance, prose, with_typos
@@ -79,3 +79,47 @@ def test_runs_of_one_letter_meet_although_their_counts_differ_in_type():
     source = pa.array(["=" * 1060, "-" * 1100]), np.zeros(2, int)
     found = near_earlier(pa.array(["=" * 1000, "-" * 990]), np.ones(2, bool), 10, [source])
     assert found.tolist() == [0]
+
+
+def test_unrelated_long_lines_of_one_language_are_not_compared_letter_by_letter(monkeypatch):
+    def counting(texts, lefts, rights, limits):
+        compared.extend(limits)
+        return pairs_within_edits(texts, lefts, rights, limits)
+
+    compared, texts = [], [prose(n, 2000)[:8000] for n in range(12)]
+    texts.append(with_typos(texts[3], 700, random.Random(0)))
+    lines = line_pairs.Lines(pa.array(texts), True, 10)
+    monkeypatch.setattr(line_pairs, "pairs_within_edits", counting)
+
+    line_pairs.settle(lines, lines, np.array(np.tril_indices(len(texts), -1)))
+
+    assert lines.found().tolist() == [12]
+    assert len(compared) == 1
+
+
+@pytest.mark.parametrize("length", [10, 39, 200, 1500, 3001])
+def test_lines_meet_wherever_their_whole_budget_is_spent(length):
+    line, budget = prose(length, length)[:length], length // 10
+    shift, extra = budget // 2, "#" * budget
+    near = [
+        extra + line,
+        line + extra,
+        line[: length // 3] + extra + line[length // 3 :],
+        line[shift:] + "漢" * shift,
+        "😀" * shift + line[: length - shift],
+        "".join("#" if place % 10 == 9 else letter for place, letter in enumerate(line)),
+    ]
+    for other in [*near, f"{line}{extra}#"]:
+        for pair in ([line, other], [other, line]):
+            found = near_earlier(pa.array(pair), np.ones(2, bool), 10)
+            assert found.tolist() == ([1] if other in near else [])
+
+
+def test_pairs_with_more_characters_than_a_byte_tells_apart_are_compared_exactly():
+    chance, alphabet = random.Random(0), "".join(map(chr, range(0x4E00, 0x5200)))
+    texts = [alphabet[start : start + 64] for start in range(0, len(alphabet), 64)]
+    texts += [with_typos(text, 5, chance, alphabet) for text in texts]
+    lefts, rights = np.tril_indices(len(texts))
+    distances = np.array([edit_distance(texts[a], texts[b]) for a, b in zip(lefts, rights)])
+    for limits in (distances, np.maximum(distances - 1, 0)):
+        assert (pairs_within_edits(texts, lefts, rights, limits) == (distances <= limits)).all()
