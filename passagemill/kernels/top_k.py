@@ -1,17 +1,20 @@
 """The exact best matches between two matrices of vectors.
 
 A single-precision matrix product rules out nearly all pairs. The few that could still be among
-the best are scored again in double precision, so the result is that of exact arithmetic.
+the best are scored again in double precision, so the result is that of exact arithmetic. For
+queries that are mostly zeros, an upper bound soon takes the place of the product.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from passagemill.defaults import SCORE_DECIMALS
+from passagemill.kernels.sparse import SparseBounds
 from passagemill.kernels.vectors import Vectors, paired_cosines, round_scores
 
 _QUERIES_AT_ONCE = 1024
@@ -20,6 +23,11 @@ _SCORE_STEP = 10.0**-SCORE_DECIMALS
 _LANES_PER_HIT = 4
 # Beyond this share of pairs, a second matrix product is cheaper than scoring pair by pair.
 _DENSE_SHARE = 1 / 32
+# So many points give a query a floor that is high enough for its bound to be of use.
+_POINTS_FOR_FLOOR = 2048
+_FEWEST_POINTS_TO_BOUND = 256
+# A bound that lets more than this share of the points pass saves nothing.
+_BOUNDED_SHARE = 1 / 64
 
 
 class Matches(NamedTuple):
@@ -69,7 +77,40 @@ class Sieve:
 
         With ``groups``, a sorted number per point, a floor must be reached by k different groups.
         """
-        if not len(points):
+        if len(points) < _FEWEST_POINTS_TO_BOUND or not self._bounds.n_terms[asking].any():
+            return self._by_product(asking, points, groups)
+        if len(points) <= 2 * _POINTS_FOR_FLOOR or np.isfinite(self.floors[asking]).any():
+            return self._by_bounds(asking, points, groups)
+        cut = _POINTS_FOR_FLOOR
+        first_groups, other_groups = (None, None) if groups is None else np.split(groups, [cut])
+        first = self._by_product(asking, points[:cut], first_groups)
+        others = self._by_bounds(asking, points[cut:], other_groups)
+        return Matches.joined([first, others._replace(point=cut + others.point)])
+
+    @cached_property
+    def _bounds(self) -> SparseBounds:
+        return SparseBounds.of(self.queries)
+
+    def _by_bounds(self, asking: np.ndarray, points: Vectors, groups: np.ndarray | None) -> Matches:
+        """Queries that lack a bound or a floor, or let too many points pass, get the product."""
+        bounded = (self._bounds.n_terms[asking] > 0) & (self.floors[asking] > self._slack)
+        rest, pairs = [asking[~bounded]], [np.empty((2, 0), int)]
+        floors, directions = self.floors - self._slack, points.unit(np.float32).T
+        for part, passing in self._bounds.reaching(asking[bounded], floors, directions):
+            row, point = np.divmod(np.flatnonzero(passing), len(points))
+            few = np.bincount(row, minlength=len(part)) <= _BOUNDED_SHARE * len(points)
+            rest.append(part[~few])
+            pairs.append(np.compress(few[row], [part[row], point], axis=1))
+        query, point = np.hstack(pairs)
+        scores = round_scores(paired_cosines(self.queries, query, points, point))
+        kept = scores >= floors[query]
+        found = Matches(query[kept], point[kept], scores[kept])
+        return Matches.joined([found, self._by_product(np.concatenate(rest), points, groups)])
+
+    def _by_product(
+        self, asking: np.ndarray, points: Vectors, groups: np.ndarray | None
+    ) -> Matches:
+        if not len(points) or not len(asking):
             return Matches()
         lanes = _lane_starts(self.k, len(points), groups)
         directions = points.unit(np.float32).T

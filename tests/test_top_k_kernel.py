@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from passagemill.kernels.scan import Search, scan_points
-from passagemill.kernels.vectors import Vectors, round_scores
+from passagemill.kernels.top_k import Sieve
+from passagemill.kernels.vectors import Vectors, round_scores, to_lists
 from tests.brute_force import ranked
 
 DIM = 3
@@ -82,3 +84,47 @@ def test_very_large_and_very_small_vectors_keep_their_direction():
 def test_halves_round_away_from_zero_and_zero_has_no_sign():
     rounded = round_scores(np.array([65 / 128, -65 / 128, -1e-9]))
     assert [repr(score) for score in rounded.tolist()] == ["0.507813", "-0.507813", "0.0"]
+
+
+def word_counts(random, n_rows, most_words):
+    shares = 1 / np.arange(5, 389)
+    counts = random.multinomial(random.integers(1, most_words, n_rows), shares / shares.sum())
+    return counts.astype(np.float32)
+
+
+def assert_exact_hits(asked, stored, points_per_paper=1):
+    ids = np.arange(len(stored))[::-1]
+    queries = pa.table({"question_id": np.arange(len(asked)), "query_vector": to_lists(asked)})
+    points = pa.table({"point_id": ids, "id": ids // points_per_paper, "vector": to_lists(stored)})
+    search = Search(7, 384, ("question_id",), ("point_id",), "id" if points_per_paper > 1 else None)
+
+    hits = pa.Table.from_batches(scan_points(queries, points.to_batches(5000), search))
+
+    asked, stored, expected = asked.astype(float), stored.astype(float), []
+    cosines = asked @ stored.T / np.sqrt(np.outer((asked**2).sum(1), (stored**2).sum(1)))
+    for scores in round_scores(cosines):
+        order = np.lexsort((ids, -scores))
+        best = order[np.sort(np.unique(ids[order] // points_per_paper, return_index=True)[1])[:7]]
+        expected += zip(ids[best], scores[best])
+    assert list(zip(hits["point_id"].to_pylist(), hits["score"].to_pylist())) == expected
+
+
+def test_titles_of_a_few_words_are_multiplied_with_few_points(monkeypatch):
+    def counting(sieve, asking, rough, lanes, passing=Sieve._passing):
+        multiplied.append(rough.size)
+        return passing(sieve, asking, rough, lanes)
+
+    random, multiplied = np.random.default_rng(0), []
+    monkeypatch.setattr(Sieve, "_passing", counting)
+    assert_exact_hits(word_counts(random, 100, 10), word_counts(random, 20_000, 60))
+    assert sum(multiplied) < 0.2 * 100 * 20_000
+
+
+@pytest.mark.parametrize("points_per_paper", [1, 40])
+@pytest.mark.parametrize("factors", [[1], [1, -1], [1, 1.3, -0.7], [1, 1, 1, 1e-30, 1e30]])
+def test_queries_of_any_density_sign_and_size_get_exact_hits(factors, points_per_paper):
+    random = np.random.default_rng(0)
+    asked = np.vstack([word_counts(random, 30, most_words) for most_words in (4, 12, 40, 900)])
+    stored = np.tile(word_counts(random, 4000, 12), (3, 1))
+    sides = (side * random.choice(np.float32(factors), side.shape) for side in (asked, stored))
+    assert_exact_hits(*sides, points_per_paper)
